@@ -92,7 +92,7 @@ def hot_parts(
     threshold: float = scoring.HOT_RATING,
 ) -> DataFrame:
     """The parts rated above the threshold, whether they are `watched`, and their `offer_count`."""
-    watched = watched_parts(watchlist).withColumn("watched", F.lit(True))
+    watched = watchlist.selectExpr("part_id", "true AS watched").distinct()
     stock = offers.groupBy("part_id").agg(F.count("*").alias("offer_count"))
     return (
         ratings.where(scoring.is_hot(threshold=threshold))

@@ -39,4 +39,5 @@ class InventoryCsv(Store):
 def _csv_field(name: str) -> Column:
     value = F.coalesce(F.col(name).cast("string"), F.lit(""))
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
+    # Unquoted, a U+FEFF that happens to open a file would be read as a byte order mark.
+    return F.when(value.rlike(r'[,"\r\n]|\A\uFEFF'), quoted).otherwise(value)
