@@ -18,11 +18,10 @@ from partdemand.functions.text import bare_token
 # The texts between which the site puts the payload.
 PAYLOAD_START, PAYLOAD_END = '"_dataSource":"[', ',"_layout"'
 
-_PAYLOAD = f"(?s){re.escape(PAYLOAD_START)}(.*?){re.escape(PAYLOAD_END)}"
-_STRING = r'\\"(?:[^\\]+|\\\\\\?.|\\[^"\\])*+\\"'
+_STRING = r'\\"(?>[^\\]*)(?:\\(?:\\\\?.|[^"\\])[^\\]*)*+\\"'
 _RECORD = rf"(?s)\{{(?:[^{{}}\\]+|{_STRING}|\\)*+\}}"
-_KEY = rf"(?:{_STRING}|[^:])*+:\s*"
-_LABEL = rf"((?:{_STRING}|[^,])*+)"
+_KEY = rf"\s*(?>{_STRING}\s*|[^:]*):\s*"
+_LABEL = rf"((?>{_STRING}\s*|[^,]*))"
 _DATE = r"new\s+Date\s*\(\s*(\d+)\s*,\s*(\d+)\s*,\s*(\d+)\s*(?:,[^()]*)?\)\s*"
 _COUNT = r"(-?\d{1,18})\s*"
 _POINT = rf"(?s)\A(?:\{{{_KEY}{_LABEL},{_KEY}{_DATE},{_KEY}{_COUNT}\}}\z|.+)"
@@ -33,7 +32,9 @@ def written_points(html: ColumnOrName) -> Column:
 
     All five are empty for a record without a date or without a whole count.
     """
-    records = F.regexp_extract_all(F.regexp_extract(html, _PAYLOAD, 1), F.lit(_RECORD), 0)
+    after_start = F.get(F.split(html, re.escape(PAYLOAD_START), 2), 1)
+    payload = F.try_element_at(F.split(after_start, re.escape(PAYLOAD_END), 2), F.lit(-2))
+    records = F.regexp_extract_all(payload, F.lit(_RECORD), 0)
     return F.transform(
         records, lambda record: F.split(F.regexp_replace(record, _POINT, "$2,$3,$4,$5,$1"), ",", 5)
     )

@@ -22,14 +22,13 @@ def written_links(html: ColumnOrName) -> Column:
     """
 
     def pair_up(cells: Column) -> Column:
-        # An empty text stands for the start of a table row.
         leading_cells = F.filter(cells, lambda _, at: (at == 0) | (F.get(cells, at - 1) == ""))
         links = markup.flat_map(cells, lambda cell: markup.descendants(cell, Tag("a")))
         spans = markup.flat_map(leading_cells, lambda cell: markup.outermost(cell, Tag("span")))
         counts = markup.flat_map(spans, lambda span: markup.descendants(span, Tag("span")))
         return F.array_compact(F.zip_with(links, counts, _written_link))
 
-    return let(markup.outermost(markup.document(html), RESULT_CELL, marker=Tag("tr")), pair_up)
+    return let(markup.outermost_by_row(markup.document(html), RESULT_CELL), pair_up)
 
 
 def _written_link(link: Column, count: Column) -> Column:

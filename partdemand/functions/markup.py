@@ -30,16 +30,18 @@ _TAG_OPEN, _TAG_CLOSE, _DOUBLE_QUOTE, _SINGLE_QUOTE = "\x02", "\x03", "\x04", "\
 _VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _NOT_CONTENT = "iframe|noscript|script|style|template|textarea"
 _ENDS_PARAGRAPH = "div|h[1-6]|ol|p|table|ul"
-_SECTION = "table|tbody|tfoot|thead"
+_ENDS_SECTION = "t(?:able|body|foot|head)"
+_ENDS_ROW = "t(?:r|able|body|foot|head)"
+_ENDS_CELL = "t(?:[dhr]|able|body|foot|head)"
 
 _NAME_END = r"[\s/\x03]"
 _ATTRIBUTE = r"""[\s/]*[^\s/=\x03]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s\x03]*))?"""
+# Matches comments, raw-text elements, tags (as group 2), declarations and stray stand-ins.
 _SOURCE_TAG = (
-    r"(?is)<(?:!--(?:-?>|.*?(?:--!?>|\z))"
+    r"(?is)[<\x00\x02-\x05](?:(?<!<)|!--(?:-?>|.*?(?:--!?>|\z))"
     rf"|({_NOT_CONTENT})(?=[\s/>]).*?(?:</\1\s*>|\z)"
     r"""|(/?[a-z](?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+)(?:>|\z)"""
     r"|[!?/][^>]*>)"
-    r"|[\x00\x02-\x05]"
 )
 
 
@@ -88,27 +90,28 @@ def matches(element: Column, tag: Tag) -> Column:
 
 def find(element: Column, tag: Tag) -> Column:
     """The first descendant that fits, or null."""
-    skipped = rf"\A\x02(?:[^\x02]+|(?!{tag.pattern})\x02)*+"
-    return _first(element, f"{skipped}({_element(tag.name)})")
+    return _first(element, rf"\A{_skip_to(tag.pattern)}({_element(tag.name)})")
 
 
 def descendants(element: Column, tag: Tag) -> Column:
     """All descendants that fit, in document order, even those inside one another."""
-    return _all(element, rf"(?!\A)(?={tag.pattern})(?=({_element(tag.name)}))")
+    return _all(element, rf"{_skip_to(tag.pattern)}(?=({_element(tag.name)}))\x02")
 
 
-def outermost(element: Column, tag: Tag, marker: Tag | None = None) -> Column:
-    """The descendants that fit and lie inside no other that does.
+def outermost(element: Column, tag: Tag) -> Column:
+    """The descendants that fit and lie inside no other that does."""
+    return _all(element, f"{_skip_to(tag.pattern)}({_element(tag.name)})")
 
-    With a `marker`, the array also has an empty text for each such start tag between them.
-    """
-    markers = f"|{marker.pattern}" if marker else ""
-    return _all(element, rf"(?!\A)(?={tag.pattern})({_element(tag.name)}){markers}")
+
+def outermost_by_row(element: Column, tag: Tag) -> Column:
+    """Like `outermost`, with an empty text wherever a table row starts between two of them."""
+    row = Tag("tr").pattern
+    return _all(element, f"{_skip_to(f'{row}|{tag.pattern}')}(?:{row}|({_element(tag.name)}))")
 
 
 def children(element: Column, tag: Tag) -> Column:
     """The direct children that fit. For tables, use `body_rows` and `cells`."""
-    every_child = _all(element, rf"(?!\A)({_flow_element()})")
+    every_child = _all(element, f"{_skip_to(Tag().pattern)}({_flow_element()})")
     return F.filter(every_child, lambda child: matches(child, tag))
 
 
@@ -120,12 +123,12 @@ def flat_map(elements: Column, select: Callable[[Column], Column]) -> Column:
 def head_row(table: Column) -> Column:
     """The first row of the table's own `thead`, or null."""
     to_head = rf"\A\x02{_until('table|thead')}\x02thead"
-    return _first(table, f"{to_head}{_until(f'{_SECTION}|tr')}({_element('tr')})")
+    return _first(table, f"{to_head}{_until(_ENDS_ROW)}({_element('tr')})")
 
 
 def body_rows(table: Column) -> Column:
     """The table's own body rows, whether or not `tbody` and the end tags are written."""
-    head_or_foot = rf"\x02t(?:head|foot){_NAME_END}{_until(_SECTION)}"
+    head_or_foot = rf"\x02t(?:head|foot){_NAME_END}{_until(_ENDS_SECTION)}"
     return F.array_remove(_all(table, f"({_element('tr')})|{head_or_foot}"), "")
 
 
@@ -160,10 +163,19 @@ def _seek(attribute_name: str) -> str:
     return f"(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}"
 
 
+def _content(*tags: str) -> str:
+    """Pattern for text, and for as many of the given tags as follow."""
+    return rf"(?>[^\x02]*)(?:(?:{'|'.join(tags)})[^\x02]*)*+"
+
+
+def _skip_to(start_tag: str) -> str:
+    """Pattern from the last match up to the next such tag, which is never the element's own."""
+    return r"\G(?:\A\x02)?+" + _content(rf"(?!{start_tag})\x02")
+
+
 def _up_to(names: str, *stepping_over: str) -> str:
     """Pattern for content up to the next start or end tag with one of the names."""
-    steps = (r"[^\x02]+", rf"\x02(?!/?(?:{names}){_NAME_END})", *stepping_over)
-    return f"(?:{'|'.join(steps)})*+"
+    return _content(rf"\x02(?!/?+(?:{names}){_NAME_END})", *stepping_over)
 
 
 def _balanced(names: str, depth: int = MAX_NESTING) -> str:
@@ -181,15 +193,15 @@ def _until(names: str) -> str:
 def _element(name: str | None) -> str:
     """Pattern for a whole element. Where the end tag is missing, it ends as in a browser."""
     if name is None:
-        return rf"\x02t[dh]{_NAME_END}{_until(f'{_SECTION}|t[dhr]')}|{_flow_element()}"
+        return rf"\x02t[dh]{_NAME_END}{_until(_ENDS_CELL)}|{_flow_element()}"
     if re.fullmatch(_VOID, name):
         content = r"[^\x03]*\x03"
     elif name == "table":
         content = _balanced("table")
     elif name == "tr":
-        content = _until(f"{_SECTION}|tr")
+        content = _until(_ENDS_ROW)
     elif name in ("td", "th"):
-        content = _until(f"{_SECTION}|t[dhr]")
+        content = _until(_ENDS_CELL)
     elif name == "p":
         content = _up_to(_ENDS_PARAGRAPH)
     elif name == "a":

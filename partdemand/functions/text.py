@@ -13,7 +13,8 @@ def is_filled(text: ColumnOrName) -> Column:
 
 def clean_text(text: ColumnOrName) -> Column:
     """Delete tabs and line breaks, collapse runs of spaces and trim. No-break spaces stay."""
-    return F.trim(F.regexp_replace(text, r"(?<= )[ \t\r\n]+|[\t\r\n]+", ""))
+    # White space goes if it follows a space, or if it is not a space itself.
+    return F.trim(F.regexp_replace(text, r"(?s)[ \t\r\n](?:(?<= .)[ \t\r\n]*|(?<! ))", ""))
 
 
 def collapse_whitespace(text: ColumnOrName) -> Column:

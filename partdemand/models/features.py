@@ -19,7 +19,7 @@ def total(values: ColumnOrName, sql_type: str = "double") -> Column:
 
 
 def trailing_paces(ages: Sequence[int]) -> Column:
-    """Mean searches per point in consecutive periods before `as_of`, from a timeline's `points`.
+    """Mean searches per point in consecutive periods before `as_of`, from a timeline.
 
     `ages` are the borders in days, so `(0, 7, 14)` gives this week and the one before. A period
     without points is null.
@@ -28,7 +28,7 @@ def trailing_paces(ages: Sequence[int]) -> Column:
         F.lit(list(ages[:-1])),
         F.lit(list(ages[1:])),
         lambda near, far: scoring.counts_between(
-            "points", F.date_sub("as_of", far - 1), F.date_sub("as_of", near)
+            F.date_sub("as_of", far - 1), F.date_sub("as_of", near)
         ),
     )
     return F.transform(periods, lambda counts: F.try_divide(total(counts), F.size(counts)))

@@ -47,7 +47,7 @@ def _examples(demand: DataFrame, cutoff: date) -> DataFrame:
         min(cutoffs) - timedelta(PERIOD_AGES[-1]), cutoff + timedelta(HORIZON_DAYS)
     )
     past, future = (
-        scoring.counts_between("points", F.date_add("as_of", first), F.date_add("as_of", last))
+        scoring.counts_between(F.date_add("as_of", first), F.date_add("as_of", last))
         for first, last in ((1 - HORIZON_DAYS, 0), (1, HORIZON_DAYS))
     )
     recent_pace = F.col("recent") / F.size("past")

@@ -28,7 +28,7 @@ def estimate_prices(catalog_rows: DataFrame, folds: int = 4, vocabulary: int = 8
         words = CountVectorizer(
             inputCol="words", outputCol="features", vocabSize=vocabulary, binary=True
         )
-        products = words.fit(products).transform(products).withColumn("label", F.log("price"))
+        products = materialize(words.fit(products).transform(products).drop("words"), "features")
     ridge = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
 
     def estimate_fold(fold: int) -> DataFrame:
@@ -59,6 +59,7 @@ def _described_products(catalog_rows: DataFrame, folds: int) -> DataFrame:
     return parse_prices(current_products(catalog_rows)).select(
         *PRODUCT,
         F.expr("if(price > 0, price, NULL) AS price"),
+        F.log("price").alias("label"),
         F.array_union(F.array(*facts), F.coalesce(description, F.array())).alias("words"),
         F.pmod(F.xxhash64("product_id"), F.lit(folds)).alias("fold"),
     )

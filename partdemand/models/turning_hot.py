@@ -42,7 +42,7 @@ def _examples(demand: DataFrame, month_end: date) -> DataFrame:
     judged_on = F.least(month_later, F.when(F.col("as_of") < month_end, F.lit(month_end)))
     not_hot = (
         scored_on(demand, days, until=date.max)
-        .selectExpr("part_id", "as_of", "points", "counts_6m", "explode(array(rating)) AS earlier")
+        .withColumn("earlier", F.explode(F.array("rating")))
         .where(F.isnotnull("earlier") & ~scoring.is_hot("earlier"))
         .withColumns({"paces": log_paces, "judged_on": judged_on})
     )

@@ -60,13 +60,12 @@ def ratings_from_pages(chart_pages: DataFrame, as_of: date) -> DataFrame:
 
     A page holds a whole chart, so it is scored where it is read and only the rating is shuffled.
     """
+    points = F.filter(chart_points("html"), lambda point: F.isnotnull(point["search_date"]))
     parsed = chart_pages.select(
-        F.col("page_key").alias("part_id"),
-        "seq",
-        F.sort_array(chart_points("html")).alias("points"),
+        F.col("page_key").alias("part_id"), "seq", F.sort_array(points).alias("points")
     )
-    scored = scoring.with_score(parsed, as_of).select("part_id", "seq", "rating")
-    return last_per_key(scored, ["part_id"], ["seq"]).drop("seq")
+    scored = scoring.with_score(parsed, as_of)
+    return last_per_key(scored, ["part_id"], ["seq"]).select("part_id", "rating")
 
 
 def rate_inventory_from_pages(

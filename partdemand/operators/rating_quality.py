@@ -17,15 +17,20 @@ OUTCOME_DAYS = 28
 
 
 def chart_ratings(demand: DataFrame) -> DataFrame:
-    """Every chart rated on its own, as of the day it was captured."""
+    """Every chart rated on its own, as of the day it was captured.
+
+    A chart is the content of one page, so its distinct points fit in an array.
+    """
     day = F.col("captured_at").cast("date")
-    counts = F.col("search_date").between(scoring.window_starts(day)["6m"], day)
-    # Rows that do not count become one undated point, so a chart without any points stays.
-    search_date = F.when(counts & F.isnotnull("searches"), F.col("search_date"))
-    series = demand.groupBy(*CHART, search_date.alias("search_date")).agg(
-        F.max("searches").alias("searches")
+    in_window = F.col("search_date").between(scoring.window_starts(day)["6m"], day)
+    point = F.when(in_window & F.isnotnull("searches"), F.struct("search_date", "searches"))
+    last_of_each_day = "filter(points, (p, at) -> NOT p.search_date <=> get(points, at + 1).search_date)"
+    charts = (
+        demand.groupBy(*CHART)
+        .agg(F.sort_array(F.collect_set(point)).alias("points"))
+        .withColumn("points", F.expr(last_of_each_day))
     )
-    return scoring.with_score(scoring.timelines(series, CHART), day).select(*CHART, "rating")
+    return scoring.with_score(charts, day).select(*CHART, "rating")
 
 
 def rating_history(demand: DataFrame) -> DataFrame:
@@ -67,9 +72,7 @@ def scored_on(demand: DataFrame, days: Sequence[date], until: date) -> DataFrame
 
 def rating_backtest(demand: DataFrame, days: Sequence[date]) -> DataFrame:
     """How well the ratings of past days foretold the next four weeks, by band of rating."""
-    following = scoring.counts_between(
-        "points", F.date_add("as_of", 1), F.date_add("as_of", OUTCOME_DAYS)
-    )
+    following = scoring.counts_between(F.date_add("as_of", 1), F.date_add("as_of", OUTCOME_DAYS))
     outcome = "try_divide(aggregate(following, 0D, (sum, count) -> sum + count), size(following))"
     band = F.when(F.col("dormant"), "dormant").when(scoring.is_hot(), "hot").otherwise("quiet")
     return (

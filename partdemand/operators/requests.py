@@ -84,9 +84,10 @@ def suggest_part_numbers(watchlist: DataFrame, catalog_rows: DataFrame) -> DataF
         _holes("part_id", width=1), _holes("part_id", width=0), _deletions("part_id")
     )
     growth = F.length("product_model") - F.length("part_id")
+    # Spark's size estimates ignore `explode`, so without the hint it might broadcast an index.
     return (
         unknown.select("part_id", F.explode(number_entries).alias("entry"))
-        .join(models.withColumn("entry", F.explode(model_entries)), "entry")
+        .join(models.withColumn("entry", F.explode(model_entries)).hint("merge"), "entry")
         .select("part_id", "product_model")
         .where(F.levenshtein("part_id", "product_model", 1) == 1)
         .distinct()

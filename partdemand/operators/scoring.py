@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partdemand.functions.common import ColumnOrName, as_column
+from partdemand.functions.common import ColumnOrName, let
 from partdemand.operators.ordering import last_per_key
 
 # The rating's parameters: three trailing windows, the shares of zero-search points above which a
@@ -25,6 +25,8 @@ IS_POINT = "search_date IS NOT NULL AND searches IS NOT NULL"
 
 Day = date | Column
 
+_FALLING_POWERS_OF_TWO = "transform(sequence(26, 0), exponent -> shiftleft(1, exponent))"
+
 
 def window_starts(as_of: Day) -> dict[str, Column]:
     """The first day of each trailing window. Both ends count, so a week holds eight days."""
@@ -48,17 +50,26 @@ def half_year_series(demand: DataFrame, as_of: date) -> DataFrame:
     return daily_series(demand.where(in_window))
 
 
-def timelines(
-    series: DataFrame, keys: Sequence[str] = ("part_id",), extra: Sequence[str] = ()
-) -> DataFrame:
-    """Gather a series that has one row a day into `points`, an array in date order."""
+def timelines(series: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Gather a series that has one row a day into each part's `points`, in date order."""
     points = F.sort_array(F.collect_list(F.struct("search_date", "searches", *extra)))
-    return series.groupBy(*keys).agg(points.alias("points"))
+    return series.groupBy("part_id").agg(points.alias("points"))
 
 
-def counts_between(points: ColumnOrName, first: Day, last: Day) -> Column:
+def counts_between(first: Day, last: Day, points: str = "points") -> Column:
     """The search counts of a timeline from one day to another, both included."""
-    return F.filter(points, lambda point: point["search_date"].between(first, last))["searches"]
+
+    def points_before(day: Column) -> Column:
+        """A binary search, which is many times faster than a lambda on every point."""
+
+        def advance(found: Column, step: Column) -> Column:
+            is_before = F.try_element_at(points, found + step)["search_date"] < day
+            return F.when(is_before, found + step).otherwise(found)
+
+        return F.aggregate(F.expr(_FALLING_POWERS_OF_TWO), F.lit(0), advance)
+
+    bounds = F.transform(F.array(F.lit(first), F.date_add(F.lit(last), 1)), points_before)
+    return let(bounds, lambda at: F.slice(points, at[0] + 1, at[1] - at[0])["searches"])
 
 
 def smoothing_step(level: Column, searches: Column, span: int = SPAN) -> Column:
@@ -76,20 +87,22 @@ def zero_count(counts: ColumnOrName) -> Column:
     return F.array_size(counts) - F.array_size(F.array_remove(counts, 0))
 
 
-def with_window_counts(parts: DataFrame, as_of: Day, points: ColumnOrName = "points") -> DataFrame:
+def with_window_counts(parts: DataFrame, as_of: Day, points: str = "points") -> DataFrame:
     """Add `counts_7d`, `counts_3m` and `counts_6m` to timelines. Later points are left out."""
-    return parts.withColumns(
-        {
-            f"counts_{window}": counts_between(points, start, as_of)
-            for window, start in window_starts(as_of).items()
-        }
+    starts = window_starts(as_of)
+    windows = F.transform(F.array(*starts.values()), lambda day: counts_between(day, as_of, points))
+    # As a generator the windows are cut once, whatever filters are pushed towards them.
+    return (
+        parts.withColumn("_windows", F.explode(F.array(windows)))
+        .withColumns({f"counts_{name}": F.expr(f"_windows[{at}]") for at, name in enumerate(starts)})
+        .drop("_windows")
     )
 
 
 def with_score(
     parts: DataFrame,
     as_of: Day,
-    points: ColumnOrName = "points",
+    points: str = "points",
     span: int = SPAN,
     quarter_share: float = DORMANT_QUARTER_SHARE,
     week_share: float = DORMANT_WEEK_SHARE,
@@ -137,7 +150,7 @@ def dormancy(
 
 def comparable(rating: ColumnOrName = "rating") -> Column:
     """A rating to six decimals, so that floating-point noise decides no rank or threshold."""
-    return F.round(as_column(rating), 6)
+    return F.round(rating, 6)
 
 
 def is_hot(rating: ColumnOrName = "rating", threshold: float = HOT_RATING) -> Column:
