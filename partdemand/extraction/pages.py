@@ -22,13 +22,14 @@ def page_records(pages: DataFrame, records: Column, key_name: str, number_name:
     """One row for each element of `records`, an array of structs computed from a page.
 
     Pages are parsed where they are read and copies are dropped afterwards, so the shuffle
-    carries the records and not the HTML.
+    carries the records and not the HTML. On a stream, copies stay for the sink to handle.
     """
-    return (
-        pages.select("page_key", "seq", records.alias("records"))
-        .dropDuplicates(["page_key", "seq"])
-        .selectExpr("page_key", "seq", "posexplode(records) AS (position, record)")
-        .selectExpr(f"page_key AS {key_name}", "seq", f"position + 1 AS {number_name}", "record.*")
+    parsed = pages.select("page_key", "seq", records.alias("records"))
+    if not pages.isStreaming:
+        parsed = parsed.dropDuplicates(["page_key", "seq"])
+    numbered = parsed.selectExpr("page_key", "seq", "posexplode(records) AS (position, record)")
+    return numbered.selectExpr(
+        f"page_key AS {key_name}", "seq", f"position + 1 AS {number_name}", "record.*"
     )
 
 

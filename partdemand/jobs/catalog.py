@@ -46,11 +46,10 @@ def build_catalog(
         pages = pages.where(F.col("captured_at") < F.lit(captured_before).cast("timestamp_ntz"))
 
     parsed = catalog.parse_catalog_pages(pages_for_keys(wanted, pages, "url"))
-    parsed = materialize(parsed, "listing-pages")
+    parsed = materialize(parsed.dropDuplicates(pagination.PAGE), "listing-pages")
     marked = materialize(pagination.mark_accepted(parsed.drop("rows")), "accepted-pages")
-    verdicts = report.upsert(
-        pagination.with_uncaptured(pagination.listing_verdicts(marked), wanted, "not_captured")
-    )
+    verdicts = pagination.with_uncaptured(pagination.listing_verdicts(marked), wanted)
+    verdicts = report.upsert(verdicts)
     kept_pages = pagination.keep_complete_listings(marked, verdicts)
     return store.append(catalog.catalog_from_pages(parsed, kept_pages))
 

@@ -21,8 +21,7 @@ def ingest_snapshots(tables: Tables, output: str) -> DataFrame:
     run = with_outcome(tables.read("snapshots"))
     valid = F.col("outcome") == "stored"
     for store, rows in ((pages, run.where(valid)), (quarantine, run.where(~valid))):
-        unseen = rows.join(store.read().select(*PAGE_ID), list(PAGE_ID), "left_anti")
-        store.append(unseen.dropDuplicates(PAGE_ID))
+        store.append_missing(rows, PAGE_ID)
     return pages.read().withColumn("outcome", F.lit("stored")).unionByName(quarantine.read())
 
 
@@ -43,6 +42,6 @@ def merge_demand_history(demand: DataFrame, output: str) -> DataFrame:
     spark = demand.sparkSession
     unusable = Store(spark, f"{output}/unusable_demand", schemas.DEMAND)
     faulty = demand.where(f"NOT ({scoring.IS_POINT})").select(*unusable.schema.names)
-    unusable.append(faulty.subtract(unusable.read()))
+    unusable.append(faulty.distinct().subtract(unusable.read()))
     history = Store(spark, f"{output}/demand_history", schemas.DEMAND)
     return history.replace(scoring.daily_series(history.read().unionByName(demand)))

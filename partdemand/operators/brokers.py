@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from partdemand.operators import scoring
 from partdemand.operators.joins import lookup
 from partdemand.operators.offers import with_units
-from partdemand.operators.ordering import top_per_key
 from partdemand.operators.set_similarity import similar_sets
 from partdemand.sources.scratch import materialize
 
+_ITERATIONS_PER_PLAN = 5
+
 
 def stock_lists(offers: DataFrame) -> DataFrame:
     """Each pair of `company` and `part_id` once."""
@@ -64,28 +65,29 @@ def broker_centrality(
     weight_shares = parts.select("part_id", (weight / F.col("brokers")).alias("share"))
 
     def flow(shares: DataFrame, source: str, target: str) -> DataFrame:
+        """What arrives over each link, given the `share` that each source sends down every link."""
         return lookup(links, shares, source).select(target, "share")
 
-    # What restarts bring a broker is the same in every iteration, so it is summed only once.
-    brokers = start = materialize(
+    brokers = materialize(
         flow(weight_shares, "part_id", "company")
         .groupBy("company")
         .agg(F.count("*").alias("part_count"), F.sum("share").alias("centrality")),
-        "brokers",
+        "centrality",
     )
-    restarts = start.select("company", F.col("centrality").alias("restarted"))
-    for _ in range(iterations - 1):
+    # What restarts bring a broker is the same in every iteration, so it is summed only once.
+    restarts = brokers.select("company", F.col("centrality").alias("restarted"))
+    centrality = F.sum("restarted") * restart + F.sum("share") * (1 - restart)
+    for iteration in range(1, iterations):
         shares = brokers.selectExpr("company", "centrality / part_count AS share")
-        shares = flow(shares, "company", "part_id").groupBy("part_id").agg(F.avg("share").alias("share"))
+        at_parts = flow(shares, "company", "part_id").groupBy("part_id")
         brokers = (
-            flow(shares, "part_id", "company")
+            flow(at_parts.agg(F.avg("share").alias("share")), "part_id", "company")
             .unionByName(restarts, allowMissingColumns=True)
             .groupBy("company")
-            .agg(
-                F.count("share").alias("part_count"),
-                (F.sum("restarted") * restart + F.sum("share") * (1 - restart)).alias("centrality"),
-            )
+            .agg(F.count("share").alias("part_count"), centrality.alias("centrality"))
         )
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            brokers = materialize(brokers, "centrality")
     return brokers
 
 
@@ -107,32 +109,3 @@ def mirrored_brokers(offers: DataFrame, threshold: float = 0.7, min_parts: int =
     """All pairs of brokers whose lists of parts have at least this Jaccard similarity."""
     pairs = similar_sets(stock_lists(offers).toDF("owner", "item"), threshold, min_parts)
     return pairs.toDF("company_a", "company_b", "shared_parts", "similarity")
-
-
-def recommend_parts(
-    offers: DataFrame, ratings: DataFrame, count: int = 5, min_similarity: float = 0.15
-) -> DataFrame:
-    """For each broker, the best `count` hot parts that it lacks and similar brokers stock.
-
-    Each peer that stocks a part votes with its similarity. The `score` is the sum of the votes
-    times the logarithm of the rating, so that the very hottest parts do not crowd out the rest.
-    A broker that resembles no other gets no advice.
-    """
-    links = materialize(stock_lists(offers), "stock-lists")
-    peers = mirrored_brokers(links, min_similarity).selectExpr(
-        "stack(2, company_a, company_b, company_b, company_a) AS (company, peer)", "similarity"
-    )
-    hot_stock = lookup(links, ratings.where(scoring.is_hot()), "part_id")
-    candidates = (
-        lookup(hot_stock.withColumnRenamed("company", "peer"), peers, "peer")
-        .groupBy("company", "part_id")
-        .agg(
-            F.round(F.sum("similarity") * F.log1p(F.max("rating")), 9).alias("score"),
-            F.max("rating").alias("rating"),
-            F.count("*").alias("peers"),
-            F.expr("min(struct(-similarity, peer)).peer AS closest_peer"),
-        )
-        .join(links, ["company", "part_id"], "left_anti")
-    )
-    best = top_per_key(candidates, ["company"], [F.desc("score"), "part_id"], count)
-    return best.select("company", "part_id", "place", "score", "rating", "peers", "closest_peer")

@@ -23,16 +23,13 @@ def as_catalog(products: DataFrame, *extra: str) -> DataFrame:
 
 
 def parse_catalog_pages(listing_pages: DataFrame) -> DataFrame:
-    """One row for each distinct page that has rows: its summary, `captured_at` and `rows`.
+    """One row for each captured page, with its summary, `captured_at` and product `rows`.
 
-    Judging the pages and picking the products both read this, so store it in between.
+    Judging the pages and picking the products both read this, so drop the copies of a page and
+    store it in between.
     """
-    return (
-        read_pages(listing_pages, catalog_fields)
-        .where("size(rows) > 0")
-        .dropDuplicates(pagination.PAGE)
-        .withColumns(pagination.summary_columns(F.sort_array("rows.product.product_id")))
-    )
+    summary = pagination.summary_columns(F.sort_array("rows.product.product_id"))
+    return read_pages(listing_pages, catalog_fields).withColumns(summary)
 
 
 def catalog_from_pages(parsed_pages: DataFrame, kept_pages: DataFrame) -> DataFrame:

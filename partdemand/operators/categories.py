@@ -18,12 +18,15 @@ def category_urls(categories: DataFrame, manufacturer: str | None = None) -> Dat
     return categories.select("url").dropna().distinct()
 
 
-def seen_categories(search_pages: DataFrame) -> DataFrame:
-    """Each manufacturer's categories on the pages, by their first link."""
-    links = extract_categories(search_pages)
+def first_links(links: DataFrame) -> DataFrame:
+    """One row for each manufacturer and category, from the first of its extracted links."""
     return first_per_key(links, PAIR, ["seq", "link_no"]).drop("seq", "link_no")
 
 
+def seen_categories(search_pages: DataFrame) -> DataFrame:
+    return first_links(extract_categories(search_pages))
+
+
 def new_categories(candidates: DataFrame, categories: DataFrame) -> DataFrame:
     """The candidates whose manufacturer and name are not stored yet."""
     return candidates.join(categories.select(*PAIR).distinct(), PAIR, "left_anti")

@@ -49,13 +49,16 @@ def normalize_listing_text(listing_rows: DataFrame) -> DataFrame:
 
 
 def page_fingerprints(listing_rows: DataFrame) -> DataFrame:
-    """A summary of each page with well-formed rows, plus its `row_count` and `fingerprint`."""
+    """Each page's summary, plus the `row_count` and `fingerprint` of its well-formed rows."""
+    counts = is_well_formed("headers", "cells")
     # With the row number in the set, copies of a row go while repeated ids stay.
-    ids = F.sort_array(F.collect_set(F.struct("product_id", "row_no"))["product_id"])
+    rows = F.collect_set(F.when(counts, F.struct("product_id", "row_no")))
     return (
-        keep_well_formed_rows(listing_rows)
-        .groupBy(*PAGE)
-        .agg(ids.alias("ids"), F.bool_or("has_next").alias("has_next"))
+        listing_rows.groupBy(*PAGE)
+        .agg(
+            F.sort_array(rows["product_id"]).alias("ids"),
+            F.bool_or(counts & F.col("has_next")).alias("has_next"),
+        )
         .withColumns(
             {
                 "row_count": F.size("ids").cast("bigint"),
@@ -67,14 +70,13 @@ def page_fingerprints(listing_rows: DataFrame) -> DataFrame:
     )
 
 
-def _marked_pages(listing_rows: DataFrame, *extra: str) -> DataFrame:
-    summaries = page_fingerprints(listing_rows).select(*PAGE, "has_next", "digest", "broken", *extra)
-    return pagination.mark_accepted(materialize(summaries, "page-summaries"))
+def _marked_pages(listing_rows: DataFrame) -> DataFrame:
+    return pagination.mark_accepted(materialize(page_fingerprints(listing_rows), "page-summaries"))
 
 
 def mark_stale_pages(listing_rows: DataFrame) -> DataFrame:
-    """The pages of all listings that are not broken, with `accepted` false for stale ones."""
-    marked = _marked_pages(listing_rows, "row_count", "fingerprint")
+    """The pages with rows of all unbroken listings, with `accepted` false for stale ones."""
+    marked = _marked_pages(listing_rows).where("row_count > 0")
     broken = marked.where("broken").select("listing_url").distinct()
     return lookup(marked, broken, "listing_url", "left_anti").select(
         *PAGE, "row_count", "fingerprint", "accepted"
@@ -91,15 +93,12 @@ def complete_listing_pages(listing_rows: DataFrame) -> DataFrame:
 def listing_completeness(categories: DataFrame, listing_rows: DataFrame) -> DataFrame:
     """Whether each known listing was crawled to its end, and how many pages it gave until then."""
     marked = _marked_pages(listing_rows)
-    verdicts = (
-        lookup(marked.where("accepted"), pagination.listing_verdicts(marked), "listing_url")
-        .groupBy("listing_url", "status", "end_seq")
-        .agg(F.expr("count_if(status = 'incomplete' OR seq <= end_seq) AS accepted_pages"))
-    )
-    captured = listing_rows.select("listing_url").distinct()
+    counted = F.expr("accepted AND (status = 'incomplete' OR seq <= end_seq)")
     return (
-        verdicts.transform(pagination.with_uncaptured, captured, "incomplete")
-        .transform(pagination.with_uncaptured, category_urls(categories), "not_captured")
+        lookup(marked, pagination.listing_verdicts(marked), "listing_url")
+        .groupBy("listing_url", "status", "end_seq")
+        .agg(F.count_if(counted).alias("accepted_pages"))
+        .transform(pagination.with_uncaptured, category_urls(categories))
         .fillna({"accepted_pages": 0})
     )
 
@@ -198,10 +197,10 @@ def replacement_chains(listing_rows: DataFrame) -> DataFrame:
     replacement = clean_text(cell_under(REPLACEMENT_HEADER, _cleaned("headers"), "cells"))
     steps = (
         keep_well_formed_rows(listing_rows)
-        .select(clean_text("product_model").alias("node"), F.explode(F.array(replacement)))
-        .where(is_filled("node") & is_filled("col"))
+        .select(clean_text("product_model").alias("node"), replacement.alias("named"))
         .groupBy("node")
-        .agg(F.min("col").alias("next"))
+        .agg(F.expr("min(nullif(named, '')) AS next"))
+        .where(is_filled("node") & F.isnotnull("next"))
     )
     return follow_chains(steps).selectExpr(
         "node AS product_model",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from partdemand.functions.numbers import parse_units
 from partdemand.functions.text import is_filled
+from partdemand.operators.joins import lookup
 
 # The marketplace puts three rows of headings and adverts above the offers.
 FIRST_OFFER_ROW = 4
@@ -66,7 +67,7 @@ def latest_visit_rows(result_rows: DataFrame) -> DataFrame:
     popular part spread over many tasks.
     """
     latest = result_rows.groupBy("part_id").agg(F.max("captured_at").alias("captured_at"))
-    return result_rows.join(latest, list(VISIT), "left_semi")
+    return lookup(result_rows, latest, VISIT, "left_semi")
 
 
 def current_offers(result_rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Judging a listing's crawl from the sequence of its pages.
 
-These operators work on page summaries, one row for each page that has rows: `listing_url`,
-`seq`, `has_next`, `digest` and `broken`. A listing may have any number of pages.
+These operators work on page summaries, one row for each page: `listing_url`, `seq`, `has_next`,
+`digest` and `broken`. A listing may have any number of pages.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,21 +21,27 @@ _PAGES_PER_BLOCK = 4096
 
 
 def summary_columns(sorted_ids: ColumnOrName) -> dict[str, Column]:
-    """`digest` stands for a page's product ids; `broken` marks a row without a product cell."""
+    """The summary of a page, given the sorted product ids of its well-formed rows.
+
+    `digest` stands for the ids and is null if there are none. `broken` marks a null id, which
+    comes from a row without a product cell.
+    """
+    digest = F.unhex(F.sha2(F.to_json(sorted_ids), 256))
+    broken = F.exists(sorted_ids, lambda product_id: F.isnull(product_id))
     return {
-        "digest": F.unhex(F.sha2(F.to_json(sorted_ids), 256)),
-        "broken": F.exists(sorted_ids, lambda product_id: F.isnull(product_id)),
+        "digest": F.when(F.array_size(sorted_ids) > 0, digest),
+        "broken": F.coalesce(broken, F.lit(False)),
     }
 
 
-def _with_previous_page(pages: DataFrame, value: str) -> DataFrame:
+def _with_previous_page(pages: DataFrame, value: ColumnOrName) -> DataFrame:
     block = F.expr(f"seq DIV {_PAGES_PER_BLOCK}")
     return with_previous(pages, ["listing_url"], ["seq"], block, value)
 
 
 def mark_accepted(summaries: DataFrame) -> DataFrame:
-    """Add `accepted`, which is false for a stale page: one that only repeats the page before."""
-    accepted = F.expr("NOT digest <=> previous AS accepted")
+    """Add `accepted`: the page has rows, and does not just repeat the last page that had some."""
+    accepted = F.expr("digest IS NOT NULL AND NOT digest <=> previous AS accepted")
     return _with_previous_page(summaries, "digest").select(*summaries.columns, accepted)
 
 
@@ -46,11 +52,10 @@ def listing_verdicts(marked: DataFrame, stall_seconds: int | None = None) -> Dat
     button; without one it is 'incomplete'. With `stall_seconds`, which needs `captured_at`, a
     listing that waited that long for an accepted page before its end is 'stalled'.
     """
-    pages = marked.where("accepted")
-    waited_too_long = F.lit(False)
+    stalls = F.lit(False)
     if stall_seconds is not None:
-        pages = _with_previous_page(pages, "captured_at")
-        waited_too_long = F.expr(f"captured_at - previous >= INTERVAL {stall_seconds} SECONDS")
+        marked = _with_previous_page(marked, F.expr("if(accepted, captured_at, NULL)"))
+        stalls = F.expr(f"accepted AND captured_at - previous >= INTERVAL {stall_seconds} SECONDS")
     status = (
         F.when(F.col("broken"), "broken")
         .when(F.expr("stall_seq <= coalesce(end_seq, stall_seq)"), "stalled")
@@ -58,11 +63,11 @@ def listing_verdicts(marked: DataFrame, stall_seconds: int | None = None) -> Dat
         .otherwise("complete")
     )
     return (
-        pages.groupBy("listing_url")
+        marked.groupBy("listing_url")
         .agg(
             F.bool_or("broken").alias("broken"),
-            F.expr("min(seq) FILTER (WHERE NOT has_next) AS end_seq"),
-            F.min(F.when(waited_too_long, F.col("seq"))).alias("stall_seq"),
+            F.expr("min(seq) FILTER (WHERE accepted AND NOT has_next) AS end_seq"),
+            F.min(F.when(stalls, F.col("seq"))).alias("stall_seq"),
         )
         .withColumn("status", status)
         .selectExpr("listing_url", "status", "if(status = 'complete', end_seq, NULL) AS end_seq")
@@ -81,6 +86,7 @@ def last_sightings(rows: DataFrame, kept_pages: DataFrame) -> DataFrame:
     return last_per_key(kept_rows, ["product_id", "listing_url"], ["seq", "row_no"])
 
 
-def with_uncaptured(verdicts: DataFrame, urls: DataFrame, status: str) -> DataFrame:
-    """Add a verdict with the given status for each of the distinct `urls` that has none."""
-    return urls.toDF("listing_url").join(verdicts, "listing_url", "full").fillna({"status": status})
+def with_uncaptured(verdicts: DataFrame, urls: DataFrame) -> DataFrame:
+    """Add the verdict 'not_captured' for each of the distinct `urls` that has none."""
+    listings = urls.toDF("listing_url").join(verdicts, "listing_url", "full")
+    return listings.fillna({"status": "not_captured"})

@@ -24,11 +24,15 @@ def chart_ratings(demand: DataFrame) -> DataFrame:
     day = F.col("captured_at").cast("date")
     in_window = F.col("search_date").between(scoring.window_starts(day)["6m"], day)
     point = F.when(in_window & F.isnotnull("searches"), F.struct("search_date", "searches"))
-    last_of_each_day = "filter(points, (p, at) -> NOT p.search_date <=> get(points, at + 1).search_date)"
+
+    def is_highest_of_its_day(point: Column, at: Column) -> Column:
+        return ~point["search_date"].eqNullSafe(F.get("points", at + 1)["search_date"])
+
     charts = (
-        demand.groupBy(*CHART)
-        .agg(F.sort_array(F.collect_set(point)).alias("points"))
-        .withColumn("points", F.expr(last_of_each_day))
+        demand.select(*CHART, point.alias("point"))
+        .groupBy(*CHART)
+        .agg(F.sort_array(F.collect_set("point")).alias("points"))
+        .withColumn("points", F.filter("points", is_highest_of_its_day))
     )
     return scoring.with_score(charts, day).select(*CHART, "rating")
 

@@ -38,7 +38,7 @@ def project_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted product ids of each page, and whether a row of it lacks its product cell."""
-    pages = listing_rows.page_fingerprints(_rows(spark, data_dir))
+    pages = listing_rows.page_fingerprints(_rows(spark, data_dir)).where("row_count > 0")
     return pages.select(*PAGE, "row_count", "fingerprint", "has_next", "broken")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partdemand.jobs import ingest
 from partdemand.operators import aliases, brokers, offers, phantom, scoring, supply
+from partdemand.operators.recommendations import recommend_parts
 from partdemand.plans.defaults import AS_OF
 from partdemand.sources.scratch import scratch_folder
 from partdemand.sources.tables import Tables
@@ -85,7 +86,7 @@ def mirrored_brokers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_parts_to_brokers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Five hot parts for each broker that it does not stock while similar brokers do."""
-    return brokers.recommend_parts(_current(spark, data_dir), _ratings(spark, data_dir, as_of))
+    return recommend_parts(_current(spark, data_dir), _ratings(spark, data_dir, as_of))
 
 
 def resolve_manufacturer_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,41 +126,16 @@ GROUP BY company
 QUALIFY 200 * estimated_offers >= total_offers
 """
 
-
-def _similar_brokers(offers: str, threshold: float) -> str:
-    return f"""
-    WITH lists AS (
-        SELECT *, count(*) OVER (PARTITION BY company) AS size
-        FROM (SELECT DISTINCT company, part_id FROM {offers})
-        QUALIFY size >= 5
-    )
-    SELECT a.company AS company_a, b.company AS company_b, count(*) AS shared_parts,
-           count(*) / (a.size + b.size - count(*)) AS similarity
-    FROM lists a JOIN lists b ON a.part_id = b.part_id AND a.company <> b.company
-    GROUP BY a.company, b.company, a.size, b.size
-    HAVING similarity >= {threshold}"""
-
-
 MIRRORED_BROKERS = f"""
-WITH {OFFERS}
-SELECT * FROM ({_similar_brokers('all_offers', 0.7)}) WHERE company_a < company_b
-"""
-
-RECOMMEND_PARTS_TO_BROKERS = f"""
-WITH {OFFERS}, {SCORES},
-links AS (SELECT DISTINCT company, part_id FROM current_offers),
-candidates AS (
-    SELECT company_a AS company, part_id, round(sum(similarity) * ln(1 + rating), 9) AS score, rating,
-           count(*) AS peers, first(company_b ORDER BY similarity DESC, company_b) AS closest_peer
-    FROM ({_similar_brokers('current_offers', 0.15)})
-    JOIN links ON links.company = company_b
-    JOIN scores USING (part_id)
-    WHERE round(rating, 6) > 1
-    GROUP BY company_a, part_id, rating
+WITH {OFFERS},
+lists AS (
+    SELECT *, count(*) OVER (PARTITION BY company) AS size
+    FROM (SELECT DISTINCT company, part_id FROM all_offers)
+    QUALIFY size >= 5
 )
-SELECT company, part_id,
-       row_number() OVER (PARTITION BY company ORDER BY score DESC, part_id)::INT AS place,
-       score, rating, peers, closest_peer
-FROM candidates ANTI JOIN links USING (company, part_id)
-QUALIFY place <= 5
+SELECT a.company AS company_a, b.company AS company_b, count(*) AS shared_parts,
+       count(*) / (a.size + b.size - count(*)) AS similarity
+FROM lists a JOIN lists b ON a.part_id = b.part_id AND a.company < b.company
+GROUP BY a.company, b.company, a.size, b.size
+HAVING similarity >= 0.7
 """

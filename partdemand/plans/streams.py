@@ -12,10 +12,16 @@ from partdemand.streaming import catalog, market, monitoring
 from partdemand.streaming.runner import replay
 
 
+def _replay_for_parsing(tables: Tables) -> DataFrame:
+    """The captured pages, with a file for every core in each batch."""
+    cores = tables.spark.sparkContext.defaultParallelism
+    return replay(tables, "snapshots", min_files_per_batch=cores)
+
+
 def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog of the listings that were completed without a stall."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "stream")
-    pages = replay(tables, "snapshots")
+    pages = _replay_for_parsing(tables)
     catalog.stream_catalog(pages, tables.read("categories"), output).awaitTermination()
     return catalog.read_catalog(spark, output)
 
@@ -24,7 +30,7 @@ def stream_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the arriving search pages showed for the first time."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "stream")
     catalog.stream_new_categories(
-        replay(tables, "snapshots"), tables.read("manufacturers"), tables.read("categories"), output
+        _replay_for_parsing(tables), tables.read("manufacturers"), tables.read("categories"), output
     ).awaitTermination()
     return catalog.new_category_store(spark, output).read()
 

@@ -68,6 +68,14 @@ class Store:
             self._publish(staging, f"{self.current_folder()}/batch={batch}")
         return self.read_batches().where(f"batch = {batch}").drop("batch")
 
+    def append_missing(
+        self, rows: DataFrame, key: Sequence[str], batch: int | None = None
+    ) -> DataFrame:
+        """Like `append`, but with just one row for each key that the store lacks."""
+        stored_keys = self.read().select(*key)
+        missing = rows.dropDuplicates(list(key)).join(stored_keys, list(key), "left_anti")
+        return self.append(missing, batch)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish the rows as a new version and return it. They may derive from the old one."""
         version = max(self._numbers(self.path, "version"), default=-1) + 1

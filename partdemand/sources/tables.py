@@ -19,10 +19,10 @@ def scan_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def scan_snapshots(spark: SparkSession, path: str, *kinds: str) -> DataFrame:
     """Captured pages of the given kinds. In a store split by kind, only those are opened."""
     pages = scan_table(spark, path, schemas.SNAPSHOTS)
-    return spread_pages(pages.where(F.col("kind").isin(*kinds)) if kinds else pages)
+    return _spread(pages.where(F.col("kind").isin(*kinds)) if kinds else pages)
 
 
-def spread_pages(scan: DataFrame) -> DataFrame:
+def _spread(scan: DataFrame) -> DataFrame:
     """Give every core some pages when a scan has too few splits; large scans are left alone.
 
     HTML compresses so well that a file which Spark sees as one small split is a lot of parsing.

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partdemand.extraction.pages import pages_for_keys
+from partdemand.extraction.search import extract_categories
 from partdemand.jobs.catalog import catalog_store, listing_report
 from partdemand.operators import pagination
 from partdemand.operators.catalog import catalog_from_pages, parse_catalog_pages
-from partdemand.operators.categories import category_urls, discover_categories
+from partdemand.operators.categories import category_urls, first_links, new_categories
 from partdemand.operators.joins import lookup
+from partdemand.operators.pagination import PAGE
+from partdemand.operators.registry import distinct_names
 from partdemand.sources import schemas
 from partdemand.sources.scratch import materialize
 from partdemand.sources.store import Store
-from partdemand.sources.tables import spread_pages
 from partdemand.streaming.runner import start
 
 
@@ -33,23 +35,23 @@ def stream_catalog(
     """
     spark = snapshots.sparkSession
     urls = materialize(category_urls(categories), "listing-urls")
+    parsed = parse_catalog_pages(pages_for_keys(urls, snapshots.where("kind = 'listing'"), "url"))
+    page_log = Store(spark, f"{output}/parsed_pages", parsed.schema)
     products, report = catalog_store(spark, output), listing_report(spark, output)
 
     def write_batch(pages: DataFrame, batch_no: int) -> None:
-        parsed = parse_catalog_pages(pages_for_keys(urls, spread_pages(pages), "url"))
-        page_log = Store(spark, f"{output}/parsed_pages", parsed.schema)
-        known = page_log.read().select(*pagination.PAGE)
-        added = page_log.append(parsed.join(known, pagination.PAGE, "left_anti"), batch_no)
+        added = page_log.append_missing(pages, PAGE, batch_no)
+        all_pages = page_log.read()
 
         listings = added.select("listing_url").distinct()
-        touched = lookup(page_log.read(), listings, "listing_url", "left_semi")
+        touched = lookup(all_pages, listings, "listing_url", "left_semi")
         marked = materialize(pagination.mark_accepted(touched.drop("rows")), "accepted-pages")
         verdicts = materialize(pagination.listing_verdicts(marked, stall_seconds), "verdicts")
         kept_pages = pagination.keep_complete_listings(marked, verdicts)
-        products.append(catalog_from_pages(page_log.read(), kept_pages), batch_no)
+        products.append(catalog_from_pages(all_pages, kept_pages), batch_no)
         report.upsert(verdicts, batch_no)
 
-    return start(snapshots.where("kind = 'listing'"), report, write_batch, every)
+    return start(parsed, report, write_batch, every)
 
 
 def read_catalog(spark: SparkSession, output: str) -> DataFrame:
@@ -78,9 +80,11 @@ def stream_new_categories(
 ) -> StreamingQuery:
     """Append each category of a registered manufacturer when a search page first shows it."""
     store = new_category_store(snapshots.sparkSession, output)
+    search_pages = snapshots.where("kind = 'search'")
+    pages = pages_for_keys(distinct_names(manufacturers), search_pages, "manufacturer")
 
-    def write_batch(pages: DataFrame, batch_no: int) -> None:
+    def write_batch(links: DataFrame, batch_no: int) -> None:
         known = categories.unionByName(store.read())
-        store.append(discover_categories(manufacturers, spread_pages(pages), known), batch_no)
+        store.append(new_categories(first_links(links), known), batch_no)
 
-    return start(snapshots.where("kind = 'search'"), store, write_batch, every)
+    return start(extract_categories(pages), store, write_batch, every)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partdemand.functions.dates import epoch_micros
-from partdemand.sources.scratch import materialize, scratch_folder
+from partdemand.sources.scratch import materialize, scratch_folder, scratch_scope
 from partdemand.sources.store import Store
 from partdemand.sources.tables import Tables
 
@@ -28,11 +28,12 @@ def start(
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        # Even a batch that is already published must run once, for Spark to save its state.
-        # Reading it back in the outer session turns adaptive execution on again.
-        rows = materialize(batch, "micro-batch", spark)
-        if store.last_batch() < batch_no:
-            write_batch(rows, batch_no)
+        with scratch_scope(spark):
+            # Even a batch that is already published must run once, for Spark to save its state.
+            # Reading it back in the outer session turns adaptive execution on again.
+            rows = materialize(batch, "micro-batch", spark)
+            if store.last_batch() < batch_no:
+                write_batch(rows, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -63,15 +64,16 @@ def drop_copies(
     )
 
 
-def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
+def replay(tables: Tables, name: str, batches: int = 3, min_files_per_batch: int = 1) -> DataFrame:
     """Stream a stored table in about `batches` steps, to backfill a streaming job from it.
 
-    The file source hands out whole files, so a table of too few is first copied into more.
+    The file source hands out whole files, so a table of too few is first copied into more. Its
+    rows and their order stay as they are.
     """
-    table = tables.read(name)
-    if len(table.inputFiles()) < batches:
+    table, needed = tables.read(name), batches * min_files_per_batch
+    if len(table.inputFiles()) < needed:
         inbox = scratch_folder(tables.spark, f"{name}-replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(inbox)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / needed)).parquet(inbox)
         tables = tables.with_location(name, inbox)
     files = len(tables.read(name).inputFiles())
-    return tables.stream(name, files_per_batch=max(files // batches, 1))
+    return tables.stream(name, files_per_batch=math.ceil(files / batches))

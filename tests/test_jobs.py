@@ -95,9 +95,10 @@ def test_only_whole_listings_are_stored_and_the_others_reported(spark, tmp_path)
         site.listing("cut", 1, "1", True),
         site.listing("broken", 1, "1", False),
         site.snapshot("listing", "broken", without_product_cell, seq=2),
+        site.snapshot("listing", "failed", None),
         site.listing("unwanted", 1, "1", False),
     ]
-    wanted = [("A", url, url) for url in ("whole", "whole", "cut", "broken", "missing")]
+    wanted = [("A", url, url) for url in ("whole", "whole", "cut", "broken", "failed", "missing")]
     tables = make_tables(spark, tmp_path, categories=wanted, snapshots=pages * 2)
 
     stored = catalog.build_catalog(tables, str(tmp_path)).select("product_id", "price")
@@ -106,6 +107,7 @@ def test_only_whole_listings_are_stored_and_the_others_reported(spark, tmp_path)
     assert rows_of(catalog.listing_report(spark, str(tmp_path)).read()) == [
         ("broken", "broken", None),
         ("cut", "incomplete", None),
+        ("failed", "incomplete", None),
         ("missing", "not_captured", None),
         ("whole", "complete", 50_000),
     ]

@@ -1,15 +1,20 @@
-"""Manufacturer spellings and phantom stock, on cases whose answer is known."""
+"""Spellings, phantom stock and recommendations, on known cases and on held-out data."""
+
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from partdemand.operators.aliases import resolve_manufacturer_aliases
-from partdemand.operators.offers import clean_offers
+from partdemand.operators.brokers import stock_lists
+from partdemand.operators.offers import clean_offers, current_offers
 from partdemand.operators.phantom import flag_phantom_stock
+from partdemand.operators.recommendations import SMOOTHING, peer_groups, recommend_parts
+from partdemand.operators.scoring import is_hot, ratings
 from partdemand.operators.supply import latest_suppliers
 from partdemand.plans import market
 from partdemand.plans.shared_sql import OFFERS
 from partdemand.sources.tables import Tables
-from tests.support import NOON, assert_same_rows, at, duckdb_over, frame
+from tests.support import NOON, TODAY, assert_same_rows, at, duckdb_over, frame
 
 
 def test_each_kind_of_spelling(spark):
@@ -80,3 +85,39 @@ def test_every_current_offer_gets_one_phantom_score(spark, data_dir):
     found = market.flag_phantom_stock(spark, data_dir).where("phantom_score BETWEEN 0 AND 1")
     offers = duckdb_over(data_dir).sql(f"WITH {OFFERS} SELECT part_id, row_no FROM current_offers")
     assert_same_rows(found.select("part_id", "row_no"), offers.fetchall())
+
+
+def test_recommendations_are_the_best_of_the_peer_groups_and_find_hidden_stock(spark, data_root):
+    tables = Tables(spark, str(data_root / "sf0.1"))
+    rated = ratings(tables.read("demand"), TODAY)
+    links = stock_lists(current_offers(tables.read("offers")))
+    is_hidden = F.xxhash64("company", "part_id") % 5 == 0
+    known, hidden = links.where(~is_hidden), set(links.where(is_hidden).collect())
+    found = recommend_parts(known, rated).select("company", "part_id", "place", "score").collect()
+
+    hot = dict(rated.where(is_hot()).collect())
+    stock, groups, scores = defaultdict(set), defaultdict(list), defaultdict(Counter)
+    for company, part in known.collect():
+        stock[company] |= {part} & hot.keys()
+    for member in peer_groups(known).collect():
+        groups[member.group_id].append(member.company)
+    for members in groups.values():
+        shelf = Counter(part for member in members for part in stock[member])
+        for member in members:
+            for part in shelf.keys() - stock[member]:
+                share = shelf[part] / (len(members) + SMOOTHING)
+                scores[member][part] = max(scores[member][part], share)
+    expected = [
+        (company, part, place, own[part])
+        for company, own in scores.items()
+        for place, part in enumerate(sorted(own, key=lambda p: (-own[p], -hot[p], p))[:5], 1)
+    ]
+    assert_same_rows(found, expected)
+
+    popular = Counter(part for parts in stock.values() for part in parts).most_common()
+    by_popularity = {
+        (company, part)
+        for company, parts in stock.items()
+        for part in [part for part, _ in popular if part not in parts][:5]
+    }
+    assert len(hidden & {row[:2] for row in found}) > 2 * len(hidden & by_popularity)

@@ -1,14 +1,16 @@
 """Stores publish whole batches and versions, and lose nothing when a write fails."""
 
 import csv
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from partdemand.sources import schemas
 from partdemand.sources.inventory_csv import InventoryCsv
-from partdemand.sources.scratch import materialize, scratch_folder
+from partdemand.sources.scratch import materialize, scratch_folder, scratch_scope
 from partdemand.sources.store import KeyedStore, Store
 from tests.support import TODAY, assert_same_rows, frame, rows_of
 
@@ -74,3 +76,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_a_scope_removes_only_the_tables_made_inside_it(spark):
+    def is_there(table):
+        return all(Path(urlsplit(file).path).exists() for file in table.inputFiles())
+
+    outside = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        inside = materialize(outside, "numbers")
+        assert is_there(inside)
+    assert is_there(outside) and not is_there(inside)
