@@ -93,8 +93,10 @@ def _run_job(tables: Tables, args: argparse.Namespace) -> DataFrame | StreamingQ
             arguments[name] = tables.read(name)
         elif name == "names":
             arguments[name] = listed("manufacturer", args.names)
+        elif name == "parts" and args.parts:
+            arguments[name] = listed("part_id", args.parts)
         elif name == "parts":
-            arguments[name] = listed("part_id", args.parts) if args.parts else tables.read("watchlist")
+            arguments[name] = tables.read("watchlist")
     return args.job(**arguments)
 
 

@@ -57,3 +57,8 @@ def category_links(html: ColumnOrName, base_url: str = SHOP_URL) -> Column:
 def extract_categories(search_pages: DataFrame, base_url: str = SHOP_URL) -> DataFrame:
     """One row for each category link. A missing or unreadable count is null."""
     return page_records(search_pages, category_links("html", base_url), "manufacturer", "link_no")
+
+
+def extract_written_links(search_pages: DataFrame) -> DataFrame:
+    """One row for each category link, with its `href` and `count_text` as the page has them."""
+    return page_records(search_pages, written_links("html"), "manufacturer", "link_no")

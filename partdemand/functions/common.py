@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -19,3 +19,12 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     twice, or used in a lambda, would otherwise be computed again each time.
     """
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def with_computed_once(rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
+    """Like `withColumn`, for a costly value that is filtered on later.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It does
+    not do so with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,10 @@ def total(values: ColumnOrName, sql_type: str = "double") -> Column:
     return F.aggregate(values, F.lit(0).cast(sql_type), lambda so_far, value: so_far + value)
 
 
+def with_features(rows: DataFrame, array_column: str) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col(array_column)))
+
+
 def trailing_paces(ages: Sequence[int]) -> Column:
     """Mean searches per point in consecutive periods before `as_of`, from a timeline.
 

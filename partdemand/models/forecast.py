@@ -7,12 +7,11 @@ weights are learned from what followed earlier cut-offs.
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partdemand.models.features import total, trailing_paces
+from partdemand.models.features import total, trailing_paces, with_features
 from partdemand.operators import scoring
 from partdemand.sources.scratch import materialize
 
@@ -35,7 +34,7 @@ def forecast_demand(demand: DataFrame, cutoff: date, model_path: str) -> DataFra
     model = LinearRegressionModel.load(model_path)
     current = examples.where(F.col("as_of") == cutoff)
     # Six decimals hide the order in which the training sums were added up.
-    return model.transform(current.withColumn("features", array_to_vector(F.col("paces")))).select(
+    return model.transform(with_features(current, "paces")).select(
         "part_id", "recent", F.expr("round(greatest(prediction, 0D), 6) AS forecast"), "actual"
     )
 
@@ -77,7 +76,7 @@ def _train(examples: DataFrame) -> LinearRegressionModel:
     regression = LinearRegression(
         labelCol="actual", weightCol="weight", fitIntercept=False, solver="normal"
     )
-    return regression.fit(training.withColumn("features", array_to_vector(F.col("paces"))))
+    return regression.fit(with_features(training, "paces"))
 
 
 def _prior(spark: SparkSession) -> DataFrame:

@@ -36,8 +36,8 @@ def estimate_prices(catalog_rows: DataFrame, folds: int = 4, vocabulary: int = 8
         if not priced_folds - {fold}:
             return held_out.selectExpr(*PRODUCT, "price", "1D AS estimate")
         model = ridge.fit(products.where(F.col("fold") != fold).dropna(subset="price"))
-        bounded = f"least(greatest(prediction, -{_MAX_LOG_PRICE}), {_MAX_LOG_PRICE})"
-        return model.transform(held_out).selectExpr(*PRODUCT, "price", f"exp({bounded}) AS estimate")
+        estimate = f"exp(least(greatest(prediction, -{_MAX_LOG_PRICE}), {_MAX_LOG_PRICE}))"
+        return model.transform(held_out).selectExpr(*PRODUCT, "price", f"{estimate} AS estimate")
 
     return reduce(lambda done, fold: done.union(fold), map(estimate_fold, range(folds)))
 

@@ -4,11 +4,10 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partdemand.models.features import WEEKS, total, weekly_profiles
+from partdemand.models.features import WEEKS, total, weekly_profiles, with_features
 from partdemand.sources.scratch import materialize
 
 
@@ -23,12 +22,10 @@ def cluster_demand_shapes(
     demand: DataFrame, as_of: date, max_groups: int = 6, seed: int = 1
 ) -> Clustering:
     """k-means on the weekly shares of each part's searches, so that its size does not matter."""
-    shapes = materialize(
-        weekly_profiles(demand, as_of).selectExpr(
-            "part_id", "total_searches", "transform(profile, week -> week / total_searches) AS shape"
-        ),
-        "demand-shapes",
-    ).withColumn("features", array_to_vector(F.col("shape")))
+    shapes = weekly_profiles(demand, as_of).selectExpr(
+        "part_id", "total_searches", "transform(profile, week -> week / total_searches) AS shape"
+    )
+    shapes = with_features(materialize(shapes, "demand-shapes"), "shape")
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster_no", F.lit(0))
     else:

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partdemand.models.features import trailing_paces
+from partdemand.functions.common import with_computed_once
+from partdemand.models.features import trailing_paces, with_features
 from partdemand.operators import scoring
 from partdemand.operators.rating_quality import month_ends_before, scored_on
 from partdemand.sources.scratch import materialize
@@ -27,7 +27,7 @@ def predict_turning_hot(demand: DataFrame, month_end: date, model_path: str) ->
     model = GeneralizedLinearRegressionModel.load(model_path)
     current = examples.where(F.col("as_of") == month_end)
     # Nine decimals hide the order in which the training sums were added up.
-    return model.transform(current.withColumn("features", array_to_vector(F.col("paces")))).select(
+    return model.transform(with_features(current, "paces")).select(
         "part_id", "rating", F.round("prediction", 9).alias("probability"), "turned_hot"
     )
 
@@ -42,7 +42,7 @@ def _examples(demand: DataFrame, month_end: date) -> DataFrame:
     judged_on = F.least(month_later, F.when(F.col("as_of") < month_end, F.lit(month_end)))
     not_hot = (
         scored_on(demand, days, until=date.max)
-        .withColumn("earlier", F.explode(F.array("rating")))
+        .transform(with_computed_once, "earlier", "rating")
         .where(F.isnotnull("earlier") & ~scoring.is_hot("earlier"))
         .withColumns({"paces": log_paces, "judged_on": judged_on})
     )
@@ -59,7 +59,7 @@ def _train(examples: DataFrame) -> GeneralizedLinearRegressionModel:
     known = examples.selectExpr("paces", "double(turned_hot) AS label")
     training = known.unionByName(_prior(examples.sparkSession))
     logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-4)
-    return logistic.fit(training.withColumn("features", array_to_vector(F.col("paces"))))
+    return logistic.fit(with_features(training, "paces"))
 
 
 def _prior(spark: SparkSession) -> DataFrame:

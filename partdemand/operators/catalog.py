@@ -137,3 +137,28 @@ def price_quantiles(catalog_rows: DataFrame, accuracy: int = 2000) -> DataFrame:
         .where("priced_products > 0")
         .selectExpr("supplier", "priced_products", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
     )
+
+
+def price_index(catalog_rows: DataFrame) -> DataFrame:
+    """How each supplier's prices moved in each month, comparing every product only with itself.
+
+    `price_change` is the geometric mean of the changes since each product's previous priced load,
+    so products that come or go do not move it.
+    """
+    in_order = Window.partitionBy(*_PRODUCT_SORT_KEY).orderBy("loaded_at")
+    month_start = F.trunc(F.col("loaded_at").cast("date"), "month").alias("month_start")
+    return (
+        parse_prices(catalog_rows)
+        .select(*PRODUCT, "loaded_at", "supplier", "price")
+        .where("price > 0")
+        .distinct()
+        .withColumn("previous", F.lag("price").over(in_order))
+        .where(F.isnotnull("previous") & is_filled("supplier"))
+        .groupBy("supplier", month_start)
+        .agg(
+            F.count("*").alias("compared"),
+            F.expr("count_if(price > previous) AS raised"),
+            F.expr("count_if(price < previous) AS lowered"),
+            F.expr("expm1(avg(ln(price) - ln(previous))) AS price_change"),
+        )
+    )

@@ -14,7 +14,7 @@ from partdemand.functions.numbers import parse_units
 from partdemand.operators.catalog import current_products
 from partdemand.operators.joins import lookup
 from partdemand.operators.listing_rows import ACTIVE
-from partdemand.operators.offers import VISIT, current_offers, is_offer
+from partdemand.operators.offers import current_offers, is_offer
 from partdemand.sources.scratch import materialize
 
 # The score that each sign gives on its own, at full strength.
@@ -73,8 +73,8 @@ def _sign_strengths() -> dict[str, Column]:
 
 
 def _evidence(result_rows: DataFrame, catalog_rows: DataFrame) -> DataFrame:
-    offers = current_offers(result_rows).select(*_LOT, "row_no", parse_units("quantity").alias("units"))
-    offers = materialize(offers, "current-offers")
+    offers = current_offers(result_rows).select(*_LOT, "row_no")
+    offers = materialize(offers.withColumn("units", parse_units("quantity")), "current-offers")
     copies = offers.groupBy("part_id", "units").agg(
         (F.count_distinct("company") - 1).alias("lot_copies")
     )
@@ -101,7 +101,7 @@ def _part_profiles(offers: DataFrame, result_rows: DataFrame, catalog_rows: Data
         .agg(F.when(F.count("units") >= 3, median).alias("own"))
         .select("part_id", F.coalesce("own", offers.agg(median).scalar()).alias("typical_units"))
     )
-    visits = result_rows.select(*VISIT).distinct().groupBy("part_id").agg(F.count("*").alias("visits"))
+    visits = result_rows.groupBy("part_id").agg(F.count_distinct("captured_at").alias("visits"))
     retired = (
         current_products(catalog_rows)
         .groupBy(F.col("product_model").alias("part_id"))

@@ -84,6 +84,7 @@ def suggest_part_numbers(watchlist: DataFrame, catalog_rows: DataFrame) -> DataF
         _holes("part_id", width=1), _holes("part_id", width=0), _deletions("part_id")
     )
     growth = F.length("product_model") - F.length("part_id")
+    edit_type = F.when(growth > 0, "insert").when(growth < 0, "delete").otherwise("replace")
     # Spark's size estimates ignore `explode`, so without the hint it might broadcast an index.
     return (
         unknown.select("part_id", F.explode(number_entries).alias("entry"))
@@ -91,9 +92,7 @@ def suggest_part_numbers(watchlist: DataFrame, catalog_rows: DataFrame) -> DataF
         .select("part_id", "product_model")
         .where(F.levenshtein("part_id", "product_model", 1) == 1)
         .distinct()
-        .withColumn(
-            "edit_type", F.when(growth > 0, "insert").when(growth < 0, "delete").otherwise("replace")
-        )
+        .withColumn("edit_type", edit_type)
     )
 
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partdemand.functions.common import ColumnOrName, let
+from partdemand.functions.common import ColumnOrName, let, with_computed_once
 from partdemand.operators.ordering import last_per_key
 
 # The rating's parameters: three trailing windows, the shares of zero-search points above which a
@@ -91,12 +91,8 @@ def with_window_counts(parts: DataFrame, as_of: Day, points: str = "points") ->
     """Add `counts_7d`, `counts_3m` and `counts_6m` to timelines. Later points are left out."""
     starts = window_starts(as_of)
     windows = F.transform(F.array(*starts.values()), lambda day: counts_between(day, as_of, points))
-    # As a generator the windows are cut once, whatever filters are pushed towards them.
-    return (
-        parts.withColumn("_windows", F.explode(F.array(windows)))
-        .withColumns({f"counts_{name}": F.expr(f"_windows[{at}]") for at, name in enumerate(starts)})
-        .drop("_windows")
-    )
+    columns = {f"counts_{name}": F.expr(f"_windows[{at}]") for at, name in enumerate(starts)}
+    return with_computed_once(parts, "_windows", windows).withColumns(columns).drop("_windows")
 
 
 def with_score(

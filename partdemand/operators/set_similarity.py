@@ -74,7 +74,10 @@ def _prefixes(ranked: DataFrame, threshold: float, min_size: int) -> DataFrame:
         .withColumn("size", F.sum("count").over(whole_set))
         .where(F.col("size") >= min_size)
         .groupBy("owner", "size")
-        .agg(end(2 * threshold / (1 + threshold)).alias("as_small"), end(threshold).alias("as_large"))
+        .agg(
+            end(2 * threshold / (1 + threshold)).alias("as_small"),
+            end(threshold).alias("as_large"),
+        )
     )
 
 

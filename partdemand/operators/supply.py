@@ -20,7 +20,9 @@ def scarce_hot_parts(
         .groupBy("part_id", "company")
         .agg(F.sum("units").alias("held"))
         .groupBy("part_id")
-        .agg(F.count("*").alias("brokers"), F.sum("held").alias("units"), F.max("held").alias("top"))
+        .agg(
+            F.count("*").alias("brokers"), F.sum("held").alias("units"), F.max("held").alias("top")
+        )
     )
     countries = offers.groupBy("part_id").agg(F.count_distinct("country").alias("countries"))
     dominated = F.col("top").cast("decimal(19, 0)") * 100 >= (

@@ -84,6 +84,11 @@ def catalog_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.load_changes(_loads(spark, data_dir))
 
 
+def supplier_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's like-for-like price change, month by month."""
+    return catalog.price_index(_loads(spark, data_dir))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper prices of each supplier's current products, from a sketch."""
     return catalog.price_quantiles(_loads(spark, data_dir))
@@ -111,7 +116,9 @@ def rated_catalog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return publish(rated, scratch_folder(spark, "rated-catalog"))
 
 
-def hottest_parts_per_category(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def hottest_parts_per_category(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """The three most wanted parts of every category."""
     tables = Tables(spark, data_dir)
     return catalog_demand.hottest_parts_per_category(
@@ -119,7 +126,9 @@ def hottest_parts_per_category(spark: SparkSession, data_dir: str, as_of: date =
     )
 
 
-def manufacturer_demand_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def manufacturer_demand_rollup(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Demand for the catalog's models by supplier and status, with subtotals."""
     rated = ratings(Tables(spark, data_dir).read("demand"), as_of)
     return catalog_demand.manufacturer_demand_rollup(_loads(spark, data_dir), rated)

@@ -50,6 +50,19 @@ WHERE change_type <> 'changed' OR old_model IS DISTINCT FROM new_model
    OR old_price_text IS DISTINCT FROM new_price_text OR old_status IS DISTINCT FROM new_status
 """
 
+SUPPLIER_PRICE_INDEX = f"""
+WITH priced AS (SELECT DISTINCT *, {price('price_text')} AS price FROM catalog_rows WHERE price > 0)
+SELECT now.supplier, date_trunc('month', now.loaded_at)::DATE AS month_start, count(*) AS compared,
+       count(*) FILTER (now.price > was.price) AS raised,
+       count(*) FILTER (now.price < was.price) AS lowered,
+       geomean(now.price / was.price) - 1 AS price_change
+FROM priced now
+ASOF JOIN priced was ON was.listing_url = now.listing_url AND was.product_id = now.product_id
+    AND was.loaded_at < now.loaded_at
+WHERE now.supplier <> ''
+GROUP BY ALL
+"""
+
 PRODUCT_IDENTITY_GROUPS = """
 WITH RECURSIVE carried AS (
     SELECT DISTINCT product_id, nullif(product_model, '') AS model

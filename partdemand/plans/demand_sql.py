@@ -139,7 +139,8 @@ FROM charts
 RATING_AT_REQUEST = f"""
 WITH {_CHARTS}
 SELECT request_id, watchlist.part_id, requested_at, captured_at AS chart_at, rating
-FROM watchlist LEFT JOIN charts ON charts.part_id = watchlist.part_id AND captured_at <= requested_at
+FROM watchlist
+LEFT JOIN charts ON charts.part_id = watchlist.part_id AND captured_at <= requested_at
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY captured_at DESC) = 1
 """
 
@@ -157,7 +158,8 @@ outcomes AS (
     GROUP BY ALL
 )
 SELECT as_of,
-       CASE WHEN dormant THEN 'dormant' WHEN round(rating, 6) > 1 THEN 'hot' ELSE 'quiet' END AS band,
+       CASE WHEN dormant THEN 'dormant' WHEN round(rating, 6) > 1 THEN 'hot'
+            ELSE 'quiet' END AS band,
        count(*) AS part_count, avg(rating) AS mean_rating, avg(outcome) AS mean_outcome,
        avg(abs(rating - outcome)) AS mean_abs_error, count(*) FILTER (outcome > 1) AS hot_after
 FROM ({scored('dated', 'part_id, as_of')}) JOIN outcomes USING (part_id, as_of)
@@ -200,7 +202,8 @@ losses AS (
     FROM trials
 )
 SELECT part_id, min(span) FILTER (is_best) AS best_span,
-       arg_min(loss, span) FILTER (is_best) AS best_loss, max(loss) FILTER (span = 30) AS default_loss
+       arg_min(loss, span) FILTER (is_best) AS best_loss,
+       max(loss) FILTER (span = 30) AS default_loss
 FROM (SELECT *, loss <= min(loss) OVER (PARTITION BY part_id) * (1 + 1e-9) AS is_best FROM losses)
 GROUP BY part_id
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partdemand.jobs import full_run
 from partdemand.jobs import inventory as inventory_jobs
-from partdemand.operators import cleaning, inventory, requests
+from partdemand.operators import cleaning, fulfilment, inventory, requests
 from partdemand.operators.offers import current_offers
 from partdemand.operators.rating_quality import month_ends_before
 from partdemand.operators.scoring import ratings
@@ -43,6 +43,12 @@ def suggest_part_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.suggest_part_numbers(tables.read("watchlist"), tables.read("catalog_rows"))
 
 
+def plan_next_visits(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The watched parts that the next crawl of the marketplace should visit, and why."""
+    watchlist, offers, demand = map(Tables(spark, data_dir).read, ("watchlist", "offers", "demand"))
+    return fulfilment.plan_next_visits(watchlist, offers, ratings(demand, as_of), as_of)
+
+
 def offers_for_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current offers of the watched parts."""
     tables = Tables(spark, data_dir)

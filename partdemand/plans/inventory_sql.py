@@ -1,6 +1,6 @@
 """DuckDB statements for those queries in `inventory` that need no HTML parser."""
 
-from partdemand.plans.shared_sql import OFFERS, SCORES, scored
+from partdemand.plans.shared_sql import OFFERS, SCORES, TODAY, scored
 
 _WATCHED = f"""{OFFERS},
 watched_offers AS (
@@ -62,14 +62,38 @@ cut_numbers AS (
     FROM (SELECT part_id, unnest(range(length(part_id))) AS place FROM strangers)
 ),
 cut_models AS (
-    SELECT product_model, place, left(product_model, place) || substr(product_model, place + 2) AS rest
+    SELECT product_model, place,
+           left(product_model, place) || substr(product_model, place + 2) AS rest
     FROM (SELECT product_model, unnest(range(length(product_model))) AS place FROM models)
 )
-SELECT part_id, product_model, 'insert' AS edit_type FROM strangers JOIN cut_models ON rest = part_id
+SELECT part_id, product_model, 'insert' AS edit_type
+FROM strangers JOIN cut_models ON rest = part_id
 UNION SELECT part_id, product_model, 'delete' FROM cut_numbers JOIN models ON rest = product_model
 UNION SELECT part_id, product_model, 'replace' FROM cut_numbers JOIN cut_models USING (place, rest)
 """
 
+PLAN_NEXT_VISITS = f"""
+WITH {SCORES},
+requests AS (
+    SELECT DISTINCT request_id, part_id, requested_at,
+           (SELECT max(captured_at) FROM offers
+            WHERE part_id = watchlist.part_id AND captured_at::DATE <= {TODAY}) AS last_visit_at
+    FROM watchlist
+    WHERE part_id <> '' AND requested_at::DATE <= {TODAY}
+),
+parts AS (
+    SELECT part_id, last_visit_at, count(*) FILTER (is_open) AS open_requests,
+           min(requested_at) FILTER (is_open) AS waiting_since
+    FROM (SELECT *, last_visit_at IS NULL OR requested_at > last_visit_at AS is_open FROM requests)
+    GROUP BY ALL
+)
+SELECT parts.*, rating,
+       CASE WHEN last_visit_at IS NULL THEN 'never_visited'
+            WHEN open_requests > 0 THEN 'requested_again' ELSE 'hot_and_stale' END AS reason
+FROM parts LEFT JOIN scores USING (part_id)
+WHERE open_requests > 0 OR (round(rating, 6) > 1 AND last_visit_at::DATE <= {TODAY} - 7)
+"""
+
 OFFERS_FOR_PARTS = f"WITH {_WATCHED} SELECT * FROM watched_offers"
 
 ATTACH_RATING = f"""

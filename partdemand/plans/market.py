@@ -84,7 +84,9 @@ def mirrored_brokers(spark: SparkSession, data_dir: str) -> DataFrame:
     return brokers.mirrored_brokers(_ever_seen(spark, data_dir))
 
 
-def recommend_parts_to_brokers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def recommend_parts_to_brokers(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Five hot parts for each broker that it does not stock while similar brokers do."""
     return recommend_parts(_current(spark, data_dir), _ratings(spark, data_dir, as_of))
 

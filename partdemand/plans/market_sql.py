@@ -79,7 +79,8 @@ WITH {OFFERS}, {SCORES}
 SELECT company, count(*) AS offer_count, count(DISTINCT part_id) AS part_count,
        count(DISTINCT part_id) FILTER (round(rating, 6) > 1) AS hot_part_count,
        count(DISTINCT part_id) FILTER (brokers = 1) AS sole_source_parts,
-       sum(units)::BIGINT AS units, first(country ORDER BY offers_there DESC, country) AS main_country
+       sum(units)::BIGINT AS units,
+       first(country ORDER BY offers_there DESC, country) AS main_country
 FROM (
     SELECT *, count(DISTINCT company) OVER (PARTITION BY part_id) AS brokers,
            count(*) OVER (PARTITION BY company, country) AS offers_there

@@ -29,7 +29,8 @@ def pages_for_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing pages that were captured for a stored category."""
     tables = Tables(spark, data_dir)
     captures = tables.read("snapshots").where("kind = 'listing'").drop("kind", "html")
-    return pages.pages_for_keys(category_urls(tables.read("categories")), captures, "url").distinct()
+    urls = category_urls(tables.read("categories"))
+    return pages.pages_for_keys(urls, captures, "url").distinct()
 
 
 def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,7 @@ def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's item count as the page shows it, next to the number read from it."""
-    search_pages = Tables(spark, data_dir).pages("search")
-    links = pages.page_records(search_pages, search.written_links("html"), "manufacturer", "link_no")
+    links = search.extract_written_links(Tables(spark, data_dir).pages("search"))
     return cleaning.parse_item_counts(links.drop("href"), "count_text")
 
 

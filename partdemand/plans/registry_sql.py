@@ -1,6 +1,7 @@
 """DuckDB statements for those queries in `registry` that need no HTML parser."""
 
-_REGISTERED = "registered AS (SELECT DISTINCT manufacturer FROM manufacturers WHERE manufacturer <> '')"
+_REGISTERED = """
+registered AS (SELECT DISTINCT manufacturer FROM manufacturers WHERE manufacturer <> '')"""
 
 ADD_MANUFACTURERS = """
 SELECT manufacturer, bool_and(requested) AS added

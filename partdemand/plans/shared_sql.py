@@ -6,13 +6,14 @@ TODAY = f"DATE '{AS_OF}'"
 
 
 def cleaned(text: str) -> str:
-    return rf"trim(regexp_replace(regexp_replace({text}, '[\t\r\n]', '', 'g'), ' +', ' ', 'g'), ' ')"
+    one_line = rf"regexp_replace({text}, '[\t\r\n]', '', 'g')"
+    return f"trim(regexp_replace({one_line}, ' +', ' ', 'g'), ' ')"
 
 
 def price(text: str) -> str:
-    plain = r"[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*"
+    plain = rf"regexp_full_match({text}, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*')"
     number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{plain}') AND isfinite({number}) THEN {number} END"
+    return f"CASE WHEN {plain} AND isfinite({number}) THEN {number} END"
 
 
 def scored(points: str, keys: str) -> str:

@@ -80,7 +80,9 @@ def _stock_store(spark: SparkSession, output: str) -> KeyedStore:
     return KeyedStore(spark, f"{output}/latest_visits", schemas.OFFERS, ["part_id"])
 
 
-def stream_current_stock(offers: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def stream_current_stock(
+    offers: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the rows of each part's latest visit; a newer visit replaces them all.
 
     Heading rows are kept too. They are the only trace of a visit that found no stock, and stop a
@@ -96,5 +98,5 @@ def stream_current_stock(offers: DataFrame, output: str, every: str | None = Non
 
 
 def read_current_stock(spark: SparkSession, output: str) -> DataFrame:
-    offers = default_manufacturer(_stock_store(spark, output).read().where(is_offer()))
-    return offers.select("part_id", "row_no", "captured_at", "quantity", "mfg", "company", "country")
+    stock = default_manufacturer(_stock_store(spark, output).read().where(is_offer()))
+    return stock.select("part_id", "row_no", "captured_at", "quantity", "mfg", "company", "country")

@@ -7,11 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from partdemand.functions.dates import time_slot
 from partdemand.functions.text import is_filled
-from partdemand.operators import sessions
-from partdemand.operators.joins import lookup
-from partdemand.operators.ordering import as_of_join
+from partdemand.operators import fulfilment, sessions
 from partdemand.operators.pagination import STALL_SECONDS
 from partdemand.sources.scratch import materialize
 from partdemand.sources.store import KeyedStore, Store
@@ -117,23 +114,13 @@ def stream_request_fulfilment(
     visit_log = Store(spark, f"{output}/visits", "part_id string, served_at timestamp_ntz")
     visit_rows = offers.selectExpr("part_id", "captured_at AS served_at")
 
-    def near(rows: DataFrame, time: str, others: DataFrame, other_time: str, step: int) -> DataFrame:
-        """The rows in the slot of one of the others, or in the slot `step` away from it."""
-        slot = time_slot(other_time, within_seconds)
-        slots = others.select("part_id", F.explode(F.array(slot, slot + step)).alias("slot"))
-        slotted = rows.withColumn("slot", time_slot(time, within_seconds))
-        return lookup(slotted, slots.distinct(), ["part_id", "slot"], "left_semi").drop("slot")
-
     def write_batch(events: DataFrame, batch_no: int) -> None:
         new_visits = events.select(*visit_rows.columns).dropna().distinct()
         new_visits = visit_log.append(new_visits, batch_no)
-        affected = near(store.read_batches(), "requested_at", new_visits, "served_at", -1)
+        affected = fulfilment.requests_near(store.read_batches(), new_visits, within_seconds)
         requests = _requests(events.dropna(subset="request_id")).unionByName(_requests(affected))
         requests = materialize(requests.distinct(), "open-requests")
-        visits = near(visit_log.read(), "served_at", requests, "requested_at", +1)
-        matched = as_of_join(requests, visits, "part_id", "requested_at", "served_at", forward=True)
-        in_time = F.expr(f"served_at - requested_at <= INTERVAL {within_seconds} SECONDS")
-        store.upsert(matched.withColumn("served_at", F.when(in_time, F.col("served_at"))), batch_no)
+        store.upsert(fulfilment.match_visits(requests, visit_log.read(), within_seconds), batch_no)
 
     events = _requests(watchlist).unionByName(visit_rows, allowMissingColumns=True)
     return start(events, store, write_batch, every)

@@ -48,7 +48,9 @@ def cleaned(element: Element) -> str:
 
 
 def shown(element: Element | None) -> str | None:
-    return None if element is None else " ".join(re.findall("[^ \t\r\n]+", "".join(element.itertext())))
+    if element is None:
+        return None
+    return " ".join(re.findall("[^ \t\r\n]+", "".join(element.itertext())))
 
 
 def price(text: str | None) -> float | None:

@@ -8,8 +8,8 @@ from datetime import datetime, timedelta
 
 from tests.support import at, days_ago
 
-PARTS = ["HOT"] * 6 + ["", " ", "AB-1", "ab1", "AB-2", "AB-", "AB-12", "é😀", "é￿", "--", "X"]
-NAMES = [None, "", " ", "Acme", "ACME", "Acme ", "N/A", 'a,"b"\r\nc\n\\', "😀", "￿"]
+PARTS = ["HOT"] * 6 + ["", " ", "AB-1", "ab1", "AB-2", "AB-", "AB-12", "é😀", "é\uffff", "--", "X"]
+NAMES = [None, "", " ", "Acme", "ACME", "Acme ", "N/A", 'a,"b"\r\nc\n\\', "😀", "\uffff"]
 URLS = ["hot"] * 4 + ["", "a", "b", "c", "d", "e", "f"]
 PRICES = [None, "", "1", "1.0", " 2 ", "0", "-3", ".5", "1e3", "1e999", "$1", "nan", "1\n2"]
 STATUSES = [None, "", "Active", "Active", " Act\tive", "Obsolete"]

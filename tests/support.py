@@ -113,7 +113,8 @@ def executed_plan(result: DataFrame) -> str:
 
 def latest_version(spark: SparkSession, folder: Path) -> DataFrame:
     """A store as any Parquet reader sees it."""
-    return spark.read.parquet(Store(spark, str(folder), StructType()).current_folder()).drop("batch")
+    store = Store(spark, str(folder), StructType())
+    return spark.read.parquet(store.current_folder()).drop("batch")
 
 
 @contextmanager
@@ -126,7 +127,7 @@ def stop_before_publishing(store_name: str):
             raise OSError("stopped by the test")
         publish(store, staging, folder)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Store, "_publish", stop)
         yield
 

@@ -101,7 +101,9 @@ def test_suggestions_are_all_texts_one_edit_away(spark):
                 if cut < len(text):
                     yield text[:cut] + letter + text[cut + 1 :], "replace"
 
-    expected = {(text, *edit) for text in numbers - models for edit in edits(text) if edit[0] in models}
+    expected = {
+        (text, *edit) for text in numbers - models for edit in edits(text) if edit[0] in models
+    }
     found = suggest_part_numbers(
         frame(spark, "part_id string", [(number,) for number in [*numbers, "a" * 20_000]]),
         frame(spark, "product_model string", [(model,) for model in models]),

@@ -65,8 +65,8 @@ def test_forecast_beats_the_last_four_weeks_without_seeing_ahead(spark, large, s
         FROM series GROUP BY part_id HAVING recent IS NOT NULL""")
     assert_same_rows(found.drop("forecast"), facts)
     assert all(0 <= row.forecast < math.inf for row in found.collect())
-    error, naive = found.selectExpr("sum(abs(forecast - actual))", "sum(abs(recent - actual))").first()
-    assert error < 0.9 * naive
+    relative_error = found.selectExpr("sum(abs(forecast - actual)) / sum(abs(recent - actual))")
+    assert relative_error.first()[0] < 0.9
 
     cutoff = TODAY - timedelta(28)
     altered = with_another_future(large.read("demand"), cutoff)
@@ -123,8 +123,10 @@ def test_similar_parts(spark, large, profiles):
 
 def test_price_estimates_beat_the_median(spark, large, sql, tmp_path):
     found = training.estimate_prices(large, str(tmp_path))
-    facts = f"WITH {PRODUCTS} SELECT listing_url, product_id, if(price > 0, price, NULL) FROM products"
-    assert_same_rows(found.drop("estimate"), sql(facts))
+    facts = sql(f"""
+        WITH {PRODUCTS}
+        SELECT listing_url, product_id, if(price > 0, price, NULL) FROM products""")
+    assert_same_rows(found.drop("estimate"), facts)
     table = found.toPandas()
     assert np.isfinite(np.log(table.estimate)).all()
     error = np.log(table.estimate / table.price).abs().mean()

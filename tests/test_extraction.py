@@ -34,7 +34,7 @@ def test_text_and_entities(spark):
         "<!DOCTYPE html><img alt='a > b' title=\"<!--\">c<!-- cut off": "c",
         "&amp;lt; &lt;b&gt; &nbsp;&quot;&apos; &Omega;&micro;": "&lt; <b> \xa0\"' Ωµ",
         "&#937;&#x3a9;&#X1F600;&#39;&#150;&#65 ": "ΩΩ😀'–A ",
-        "&#0;&#xD800;&#x110000;&#99999999999;": "�" * 4,
+        "&#0;&#xD800;&#x110000;&#99999999999;": "\ufffd" * 4,
         "&unknown; &# &; a&b=c &amp x": "&unknown; &# &; a&b=c & x",
         "a\x02b\x03c&#2;d": "abcd",
         "": "",
@@ -53,7 +53,9 @@ def test_attributes(spark):
         '<a hreflang="en">': None,
         '<abbr href="x"><i title="<a href=y>">': None,
     }
-    found = selected(spark, cases, lambda root: markup.attribute(markup.find(root, Tag("a")), "href"))
+    found = selected(
+        spark, cases, lambda root: markup.attribute(markup.find(root, Tag("a")), "href")
+    )
     assert found == cases
 
 
@@ -100,7 +102,8 @@ def test_a_very_large_page_is_read_whole(spark):
 def test_links_take_counts_by_position(spark):
     page = (
         f"<table><tr>{site.RESULT_CELL}<a> No\n href </a></td></tr>"
-        f'<tr>{site.RESULT_CELL}<a href="b">B</a><span><b><span>(1,234 Items)</span></b></span></td>'
+        f'<tr>{site.RESULT_CELL}<a href="b">B</a>'
+        "<span><b><span>(1,234 Items)</span></b></span></td>"
         f'{site.RESULT_CELL}<a href="">C</a><span><span>(9)</span></span></td></tr>'
         '<tr><td class="other"><a href="x">X</a><span><span>(8)</span></span></td></tr></table>'
     )
@@ -127,14 +130,16 @@ def test_listing_cells(spark):
 
 def test_product_fields(spark):
     full = (
-        '<div track-data="x;asset_type=Datasheet"><b><a href="no"></a></b><a href="//cdn/d"></a></div>'
+        '<div track-data="x;asset_type=Datasheet">'
+        '<b><a href="no"></a></b><a href="//cdn/d"></a></div>'
         '<img data-testid="product-image"><img data-testid="a-product-image" src="i.png">'
         '<a data-product-id="0">no href</a><a href="" data-product-id="1"><b>AB</b>-1</a>'
         '<a href="/2" data-product-id="2"></a><div data-testid="product-description">IC  AMP</div>'
     )
     page = site.listing_page(
         f'<tr><td data-atag="tr-product">first</td><td data-atag="tr-product">{full}</td></tr>',
-        '<tr><td data-atag="tr-product"></td><td data-atag="tr-supplier"><b><a href="s"></a></b></td>',
+        '<tr><td data-atag="tr-product"></td>'
+        '<td data-atag="tr-supplier"><b><a href="s"></a></b></td>',
         '<tr><td></td><td data-atag="tr-supplier"><a href="s?a&amp;b"></a></td></tr>',
         headers=["A", "B"],
     )

@@ -132,7 +132,8 @@ def test_a_longer_part_list_adds_only_the_new_parts(spark, tmp_path):
     offers = [(part, row_no, "5", "", "B", "X", NOON) for part in "ab" for row_no in (4, 5)]
     tables = make_tables(spark, tmp_path, offers=offers, demand=[("a", TODAY, 3, NOON)])
     for parts in ("a", "ab", "ab"):
-        inventory.rate_inventory(tables, frame(spark, "part_id string", parts), TODAY, str(tmp_path))
+        part_list = frame(spark, "part_id string", parts)
+        inventory.rate_inventory(tables, part_list, TODAY, str(tmp_path))
     written = inventory.inventory_csv(spark, str(tmp_path)).read().select("part_id", "rating")
     assert rows_of(written) == [("a", 3), ("a", 3), ("b", None), ("b", None)]
     assert rows_of(latest_version(spark, tmp_path / "hot_parts")) == [("a", 3, 2)]

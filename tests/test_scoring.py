@@ -62,7 +62,8 @@ def test_smoothing_agrees_with_pandas(spark, counts, span):
     points = sorted(("a", days_ago(day), count, NOON) for day, count in counts.items())
     series = demand.ewma_series(frame(spark, "demand", points[::-1]), TODAY, span)
     expected = pd.Series([point[2] for point in points]).ewm(span=span, adjust=False).mean()
-    assert [row.ewma for row in series.sort("search_date").collect()] == pytest.approx(list(expected))
+    found = [row.ewma for row in series.sort("search_date").collect()]
+    assert found == pytest.approx(list(expected))
 
 
 def test_a_point_exactly_on_the_spike_limit_is_no_spike(spark):

@@ -51,7 +51,7 @@ def test_an_upsert_replaces_all_rows_of_a_key_across_compactions(spark, tmp_path
 
 
 def test_csv_returns_text_unchanged_and_is_standard(spark, tmp_path):
-    texts = [" x ", "a,b", '"', '""', "\\", 'a\\"b', "a\nb", "a\r\nb", "\r", "#", "null", "﻿é"]
+    texts = [" x ", "a,b", '"', '""', "\\", 'a\\"b', "a\nb", "a\r\nb", "\r", "#", "null", "\ufeffé"]
     rows = [(*[text] * 4, rating, text) for text in texts for rating in (None, 1e-7, 0.1 + 0.2)]
     folder = InventoryCsv(spark, str(tmp_path))
     for text in texts:

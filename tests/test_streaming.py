@@ -29,8 +29,9 @@ def test_late_pages_complete_change_and_revoke_listings(spark, tables, output):
 
     def run(*pages):
         deliver(tables, "snapshots", pages)
-        query = catalog.stream_catalog(tables.stream("snapshots"), tables.read("categories"), output)
-        query.awaitTermination()
+        catalog.stream_catalog(
+            tables.stream("snapshots"), tables.read("categories"), output
+        ).awaitTermination()
 
     def stored():
         return rows_of(catalog.read_catalog(spark, output).select("listing_url", "product_id"))
@@ -66,9 +67,8 @@ def test_a_category_is_appended_once(spark, tables, output):
     for seq, names in enumerate([("Known", "Amps"), ("Amps", "Timers")]):
         page = site.search_page(*((name, "/c", f"({seq})") for name in names))
         deliver(tables, "snapshots", [site.snapshot("search", key, page, seq) for key in "AAB"])
-        catalog.stream_new_categories(
-            tables.stream("snapshots"), tables.read("manufacturers"), tables.read("categories"), output
-        ).awaitTermination()
+        known = tables.read("manufacturers"), tables.read("categories")
+        catalog.stream_new_categories(tables.stream("snapshots"), *known, output).awaitTermination()
     found = catalog.new_category_store(spark, output).read().drop("url")
     assert rows_of(found) == [("A", "Amps", 0), ("A", "Timers", 1)]
 
@@ -101,7 +101,7 @@ def test_a_correction_changes_a_score_and_an_older_chart_does_not(spark, tables,
     for count, second, rating in [(5, 10, 5), (2, 20, 2), (9, 15, 2), (3, 20, 3), (None, 30, 3)]:
         deliver(tables, "demand", [("a", TODAY, count, at(second))])
         market.stream_demand_scores(tables.stream("demand"), TODAY, output).awaitTermination()
-        assert [row.rating for row in market.read_demand_scores(spark, output).collect()] == [rating]
+        assert rows_of(market.read_demand_scores(spark, output).select("rating")) == [(rating,)]
 
 
 def test_only_the_latest_visit_holds_stock(spark, tables, output):
@@ -147,7 +147,7 @@ def test_a_late_page_joins_two_sessions(spark, tables, output):
 def test_requests_and_visits_match_in_either_order(spark, tables, output):
     def run(requests, visits):
         deliver(tables, "watchlist", [(second, "a", at(second)) for second in requests])
-        deliver(tables, "offers", [{"part_id": "a", "captured_at": at(second)} for second in visits])
+        deliver(tables, "offers", [{"part_id": "a", "captured_at": at(visit)} for visit in visits])
         monitoring.stream_request_fulfilment(
             tables.stream("watchlist"), tables.stream("offers"), output
         ).awaitTermination()
