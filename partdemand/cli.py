@@ -13,6 +13,7 @@ from partdemand.jobs import catalog, categories, full_run, ingest, inventory, re
 from partdemand.plans.directory import all_queries
 from partdemand.session import get_session
 from partdemand.sources.schemas import INPUT_TABLES
+from partdemand.sources.scratch import scratch_scope
 from partdemand.sources.store import publish
 from partdemand.sources.tables import Tables
 from partdemand.streaming import catalog as catalog_streams
@@ -66,11 +67,12 @@ OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     tables = Tables(get_session(), args.input, dict(args.table))
-    result = _report(tables, args) if args.command == "report" else _run_job(tables, args)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif args.show:
-        result.show(args.show, truncate=40)
+    with scratch_scope(tables.spark):
+        result = _report(tables, args) if args.command == "report" else _run_job(tables, args)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        elif args.show:
+            result.show(args.show, truncate=40)
 
 
 def _report(tables: Tables, args: argparse.Namespace) -> DataFrame:

@@ -18,6 +18,11 @@ def epoch_micros(moment: ColumnOrName) -> Column:
     return _intervals_since_epoch(moment, "1 MICROSECOND")
 
 
+def utc_reading(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at an instant, as a timestamp without zone."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def time_slot(moment: ColumnOrName, seconds: int) -> Column:
     """The number of the fixed-length slot that a timestamp without zone falls in."""
     return _intervals_since_epoch(moment, f"{seconds} SECONDS")

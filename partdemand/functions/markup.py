@@ -1,24 +1,23 @@
-"""Selecting elements, attributes and text from HTML with Spark's regular expressions.
+r"""Selecting elements, attributes and text from HTML with Spark's regular expressions.
 
 Spark's `xpath` functions fail on anything but well-formed XML, and a Python parser would carry
 every page out of the JVM. Instead, `document` makes one pass that swaps the brackets of real tags
 for two control characters. After it, a `<` in an attribute, comment or script cannot be taken for
 a tag, and elements are cut out by patterns that never backtrack.
 
-An *element* below is a string: a start tag followed by the element's content.
+An *element* below is a string: a start tag followed by the element's content. The cell
+`<td id="a">x<br></td>` is `\x02td id="a"\x03x\x02br\x03`.
 """
 
-import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from html import unescape
-from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from partdemand.functions.common import ColumnOrName
+from partdemand.functions.entities import decode_entities
 
 # How deeply tables, or divs and namesakes, may nest inside one selected element.
 MAX_NESTING = 10
@@ -26,7 +25,7 @@ MAX_NESTING = 10
 # Stand-ins for tag brackets, and for quotes that were written as entities.
 _TAG_OPEN, _TAG_CLOSE, _DOUBLE_QUOTE, _SINGLE_QUOTE = "\x02", "\x03", "\x04", "\x05"
 
-# Element classes of the HTML standard.
+# Classes of elements in the HTML standard, and the tags that end an element left open.
 _VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _NOT_CONTENT = "iframe|noscript|script|style|template|textarea"
 _ENDS_PARAGRAPH = "div|h[1-6]|ol|p|table|ul"
@@ -79,8 +78,8 @@ class Tag:
 def document(html: ColumnOrName) -> Column:
     """The root element of a page: tags marked, entities decoded, comments and scripts dropped."""
     marked = F.regexp_replace(html, _SOURCE_TAG, f"{_TAG_OPEN}$2{_TAG_CLOSE}")
-    pieces = _all(marked, r"[^&]+|&#x[0-9a-f]+;?|&#\d+;?|&[a-z0-9]*[;=]?", 0)
-    decoded = F.array_join(F.transform(pieces, _decode_entity), "")
+    quotes = _DOUBLE_QUOTE + _SINGLE_QUOTE
+    decoded = decode_entities(marked, f"\"'{quotes}{_TAG_OPEN}{_TAG_CLOSE}", substitutes=quotes)
     return F.concat(F.lit(_TAG_OPEN + _TAG_CLOSE), decoded)
 
 
@@ -218,46 +217,6 @@ def _flow_element() -> str:
     return "|".join((void, _element("a"), _element("p"), other))
 
 
-def _protect_quotes(character: str) -> str:
-    return character.replace('"', _DOUBLE_QUOTE).replace("'", _SINGLE_QUOTE)
-
-
 def _restore_quotes(value: Column) -> Column:
     value = F.replace(value, F.lit(_DOUBLE_QUOTE), F.lit('"'))
     return F.replace(value, F.lit(_SINGLE_QUOTE), F.lit("'"))
-
-
-# The named entities of HTML 4. Spark scans a map from the start, so those that browsers write
-# come first; they are also recognised without the semicolon.
-_USUAL_ENTITIES = ("amp", "nbsp", "lt", "gt", "quot")
-_ENTITIES = {
-    entity: _protect_quotes(unescape(entity))
-    for entity in (
-        *(f"&{name};" for name in (*_USUAL_ENTITIES, "apos", *name2codepoint)),
-        *(f"&{name}" for name in _USUAL_ENTITIES),
-    )
-}
-
-# Numeric entities that do not stand for their own code point: quotes, the Windows-1252 range,
-# and the stand-ins, which are dropped because they have no counterpart.
-_NUMBERED = "\"'" + "".join(map(chr, range(128, 160)))
-_NUMBERED_MEANING = _protect_quotes("".join(unescape(f"&#{ord(sign)};") for sign in _NUMBERED))
-_STAND_INS = _TAG_OPEN + _TAG_CLOSE + _DOUBLE_QUOTE + _SINGLE_QUOTE
-
-
-def _decode_entity(piece: Column) -> Column:
-    named = F.try_element_at(F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string,string>"), piece)
-    code_point = F.coalesce(
-        _first(piece, r"\A&#x0*+([0-9a-f]{1,6});?\z"),
-        F.conv(_first(piece, r"\A&#0*+(\d{1,7});?\z"), 10, 16),
-        F.lit("FFFD"),
-    )
-    code_point = F.regexp_replace(
-        F.lpad(code_point, 8, "0"), r"(?i)\A(?:0000D[89A-F]|(?!000|0010)).+", "0000FFFD"
-    )
-    numbered = F.translate(
-        F.decode(F.unhex(code_point), "UTF-32"), _NUMBERED + _STAND_INS, _NUMBERED_MEANING
-    )
-    return F.coalesce(
-        F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), named), piece
-    )

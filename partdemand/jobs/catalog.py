@@ -11,11 +11,6 @@ from partdemand.sources.scratch import materialize
 from partdemand.sources.store import KeyedStore, Store
 from partdemand.sources.tables import Tables
 
-LISTING_STATUS = "listing_url string, status string, end_seq int"
-CURRENT_CATALOG = schemas.CATALOG_ROWS.replace(
-    "loaded_at timestamp_ntz", "first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
-)
-
 
 def catalog_store(spark: SparkSession, output: str) -> Store:
     return Store(spark, f"{output}/catalog", schemas.CATALOG)
@@ -23,7 +18,7 @@ def catalog_store(spark: SparkSession, output: str) -> Store:
 
 def listing_report(spark: SparkSession, output: str) -> KeyedStore:
     """The latest verdict on every listing. All but the 'complete' ones need another crawl."""
-    return KeyedStore(spark, f"{output}/listing_status", LISTING_STATUS, ["listing_url"])
+    return KeyedStore(spark, f"{output}/listing_status", schemas.LISTING_STATUS, ["listing_url"])
 
 
 def build_catalog(
@@ -66,5 +61,5 @@ def stored_listings(spark: SparkSession, output: str) -> DataFrame:
 
 def upsert_catalog(catalog_rows: DataFrame, output: str) -> DataFrame:
     """Merge catalog loads into a new version of `current_catalog`, and return it."""
-    store = Store(catalog_rows.sparkSession, f"{output}/current_catalog", CURRENT_CATALOG)
+    store = Store(catalog_rows.sparkSession, f"{output}/current_catalog", schemas.CURRENT_CATALOG)
     return store.replace(catalog.merge_catalog(store.read(), catalog_rows))

@@ -65,7 +65,7 @@ def _with_blocks(profiles: DataFrame, parts: int, blocks: int, seed: int) -> Dat
     """Each profile once for every `order_no`, with its `block_no` in that order."""
     depth = math.ceil(math.log2(max(blocks, 1)))
     # The more blocks, the likelier one order parts two neighbours, so the more orders are drawn.
-    orders = 1 + 3 * depth
+    orders = 1 + 2 * depth
     planes = np.random.default_rng(seed).normal(size=(orders, min(depth + 4, _MAX_PLANES), WEEKS))
     # A plane whose weights sum to zero ignores a profile's mean, as the correlation does.
     planes = (planes - planes.mean(axis=2, keepdims=True)).round(5)

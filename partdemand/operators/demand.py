@@ -21,7 +21,8 @@ def demand_history(demand: DataFrame, as_of: date, months: int = 12) -> DataFram
 
 def demand_for_stocked_parts(series: DataFrame, offers: DataFrame) -> DataFrame:
     """The points of the parts that have at least one of the given offers."""
-    return series.join(offers.select("part_id").distinct(), "part_id", "left_semi")
+    # Spark would push a semi join down to the raw charts, where one part can swamp a task.
+    return series.join(offers.select("part_id").distinct().hint("shuffle_hash"), "part_id")
 
 
 def trailing_windows(demand: DataFrame, as_of: date) -> DataFrame:

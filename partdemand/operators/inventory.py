@@ -38,7 +38,9 @@ def rate_inventory(
 ) -> DataFrame:
     """The inventory, from the stored offer and search-history tables."""
     wanted = offers_for_parts(watchlist, current_offers(offers))
-    return attach_rating(wanted, scoring.ratings(demand, as_of)).select(*INVENTORY_COLUMNS)
+    # For a short watchlist Spark moves this join down to the scan, and scores only those parts.
+    ratings = scoring.ratings(demand, as_of).join(watched_parts(watchlist), "part_id", "left_semi")
+    return attach_rating(wanted, ratings).select(*INVENTORY_COLUMNS)
 
 
 def offers_from_pages(offer_pages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs. The library works in any other too."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -11,10 +13,20 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+# For a run on one machine, started by `python` and not by `spark-submit`.
+STANDALONE_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+}
+
 
 def get_session(app_name: str = "partdemand") -> SparkSession:
-    """The active session, or a new one. Settings made by `spark-submit` take precedence."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """The active session as it is, or a new one. Settings from `spark-submit` take precedence."""
+    if active := SparkSession.getActiveSession():
+        return active
+    builder = SparkSession.builder.appName(app_name)
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    spark = builder.config(map={} if submitted else STANDALONE_SETTINGS).getOrCreate()
     for key, value in SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -31,6 +31,10 @@ class InventoryCsv(Store):
             .partitionBy(*self.partition_by)
             .text(folder, lineSep=_RECORD_END)
         )
+        for written in self._files.globStatus(self._hadoop_path(f"{folder}/*/*.txt")):
+            file = written.getPath()
+            name = file.getName().removesuffix(".txt") + ".csv"
+            self._files.rename(file, self._hadoop_path(file.getParent(), name))
 
     def _load(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.csv(folder, schema, escape='"', multiLine=True, lineSep=_RECORD_END)

@@ -56,6 +56,14 @@ CATALOG = (
     "product_name string, price double, price_text string, part_status string, supplier string"
 )
 
+CURRENT_CATALOG = (
+    "listing_url string, product_id string, mfr_part string, product_model string, "
+    "product_name string, price_text string, part_status string, supplier string, "
+    "first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
+)
+
+LISTING_STATUS = "listing_url string, status string, end_seq int"
+
 INVENTORY = (
     "quantity string, mfg string, company string, country string, rating double, part_id string"
 )

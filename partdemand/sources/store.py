@@ -28,6 +28,7 @@ class Store:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.checkpoint_folder = f"{self.path}/_checkpoint"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -44,6 +45,10 @@ class Store:
         """The highest published batch number, or -1 for a store without any."""
         return max(self.batches(), default=-1)
 
+    def is_streamed(self) -> bool:
+        """Whether a streaming query writes to this store, and so decides its batch numbers."""
+        return self._files.exists(self._hadoop_path(self.checkpoint_folder))
+
     def read(self) -> DataFrame:
         return self.read_batches().drop("batch")
 
@@ -60,6 +65,8 @@ class Store:
 
         A `batch` number that is already published is skipped, which makes retries harmless.
         """
+        if batch is None and self.is_streamed():
+            raise ValueError(f"{self.path} belongs to a streaming job. Use another output folder.")
         last = self.last_batch()
         batch = last + 1 if batch is None else batch
         if batch > last:

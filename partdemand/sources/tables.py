@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from partdemand.sources import schemas
 from partdemand.sources.store import Store
@@ -12,8 +13,8 @@ from partdemand.sources.store import Store
 
 def scan_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table without opening files to guess its schema."""
-    columns = [declaration.split()[0] for declaration in schema.split(", ")]
-    return spark.read.schema(schema).parquet(path).selectExpr(*columns)
+    # Spark puts partition columns last, and adds those that the schema does not name.
+    return spark.read.schema(schema).parquet(path).selectExpr(*StructType.fromDDL(schema).names)
 
 
 def scan_snapshots(spark: SparkSession, path: str, *kinds: str) -> DataFrame:

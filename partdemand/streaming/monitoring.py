@@ -1,12 +1,13 @@
 """Watching the requests and the crawl as they happen.
 
-`max_delay` bounds the state that Spark keeps to recognise copies; see `runner.drop_copies`.
+`max_delay` bounds the state that Spark keeps; see `runner.drop_copies`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from partdemand.functions.dates import utc_reading
 from partdemand.functions.text import is_filled
 from partdemand.operators import fulfilment, sessions
 from partdemand.operators.pagination import STALL_SECONDS
@@ -46,14 +47,11 @@ def stream_request_windows(
     store = _window_store(watchlist.sparkSession, output)
     counts = (
         drop_copies(_requests(watchlist), ["request_id"], "requested_at", max_delay)
-        .groupBy("part_id", F.window("requested_at", f"{days} days", "1 day"))
-        .count()
-        .selectExpr(
-            "part_id",
-            "window.start AS window_start",
-            "window.end AS window_end",
-            "count AS requests",
-        )
+        .groupBy("part_id", F.window("event_time", f"{days} days", "1 day"))
+        .agg(F.count("*").alias("requests"))
+        .withColumn("window_start", utc_reading("window.start"))
+        .withColumn("window_end", utc_reading("window.end"))
+        .drop("window")
     )
     return start(counts, store, store.upsert, every)
 

@@ -25,6 +25,8 @@ def start(
     so the two cannot drift apart. The query polls at the interval `every`, such as "1 minute";
     without one it handles what has arrived and stops.
     """
+    if store.batches() and not store.is_streamed():
+        raise ValueError(f"{store.path} has rows but no saved progress. Use another output folder.")
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_no: int) -> None:
@@ -39,7 +41,7 @@ def start(
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle)
-        .option("checkpointLocation", f"{store.path}/_checkpoint")
+        .option("checkpointLocation", store.checkpoint_folder)
         .trigger(**trigger)
         .start()
     )
@@ -48,20 +50,17 @@ def start(
 def drop_copies(
     stream: DataFrame, key: Sequence[str], time: str, max_delay: str | None = None
 ) -> DataFrame:
-    """Let each key through once.
+    """Let each key through once, and add `event_time`: the column `time`, read as UTC.
 
     By default every key is remembered and a row may come arbitrarily late. A `max_delay` such as
-    "3 days" bounds the state instead, and rows that come later than that are ignored.
+    "3 days" puts a watermark on `event_time` instead. It bounds the state, here and in windows
+    further on, and rows that come later than that are ignored.
     """
-    if max_delay is None:
-        return stream.dropDuplicates(list(key))
     # Watermarks need a timestamp with a zone.
-    return (
-        stream.withColumn("_event_time", F.timestamp_micros(epoch_micros(time)))
-        .withWatermark("_event_time", max_delay)
-        .dropDuplicatesWithinWatermark(list(key))
-        .drop("_event_time")
-    )
+    timed = stream.withColumn("event_time", F.timestamp_micros(epoch_micros(time)))
+    if max_delay is None:
+        return timed.dropDuplicates(list(key))
+    return timed.withWatermark("event_time", max_delay).dropDuplicatesWithinWatermark(list(key))
 
 
 def replay(tables: Tables, name: str, batches: int = 3, min_files_per_batch: int = 1) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading awkward pages. The broken markup in here is made up for the tests."""
 
+import random
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from partdemand.extraction.offers import extract_offers
 from partdemand.extraction.search import extract_categories
 from partdemand.functions import markup
 from partdemand.functions.markup import Tag
+from tests import brute_force
 from tests import sample_pages as site
 from tests.support import frame, rows_of
 
@@ -152,6 +154,49 @@ def test_product_fields(spark):
     ]
 
 
+def random_markup(rng: random.Random, depth: int, in_link: bool = False) -> str:
+    """Nested elements with the attributes that the selectors look for, written in many styles."""
+    leaves = ["x", " y\n", "&amp;", "&lt;td&gt;", "&#937;", "<br>", "<!-- </td> -->", "1 < 2"]
+    leaves += ["<script>'</div>'</script>", "<img data-testid=product-image alt='<b>' src=i.png>"]
+    if depth == 0 or rng.random() < 0.25:
+        return rng.choice(leaves)
+    name = rng.choice(["div", "div", "span", "span", "b", "table", *([] if in_link else "aa")])
+    content = "".join(
+        random_markup(rng, depth - 1, in_link or name == "a") for _ in range(rng.randrange(4))
+    )
+    if name == "table":
+        content = f"<tbody><tr><td data-atag=tr-product>{content}</td></tr></tbody>"
+    values = {
+        "class": "tip",
+        "href": f"/p/{rng.randrange(99)}?a&amp;b",
+        "data-product-id": rng.randrange(99),
+        "data-testid": "row-product-description",
+        "track-data": "asset_type=Datasheet",
+    }
+    quote, name = rng.choice(['"', "'", ""]), rng.choice([name, name.upper()])
+    chosen = rng.sample(list(values), rng.randrange(5))
+    attributes = "".join(f" {key}={quote}{values[key]}{quote}" for key in chosen)
+    return f"<{name}{attributes}>{content}</{name}>"
+
+
+def test_random_cells_read_as_in_a_parsed_tree(spark):
+    rng = random.Random(0)
+
+    def cell(tag):
+        return f"<td data-atag={tag}>{random_markup(rng, 5)}{random_markup(rng, 3)}</td>"
+
+    rows = [f"<tr>{cell('tr-product')}{cell('tr-supplier')}</tr>" for _ in range(1500)]
+    html = site.listing_page(*rows, headers=["A", "B"])
+    tree = brute_force.Listing(html)
+    assert len(tree.rows) == len(rows)
+    assert extracted(spark, extract_listing_cells, "listing", html) == rows_of(
+        (row_no, *text) for row_no in tree.rows for text in tree.texts(row_no).items()
+    )
+    assert extracted(spark, extract_product_fields, "listing", html) == rows_of(
+        (row_no, False, *tree.fields(row_no)) for row_no in tree.rows
+    )
+
+
 def test_offers_tell_missing_from_empty(spark):
     page = site.offers_page(
         site.offer_row(" 1,000\n", "", "<a>A &amp;\tB</a>", "Côte d&#39;Or"),

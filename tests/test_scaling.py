@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from partdemand.operators.inventory import rate_inventory
 from partdemand.operators.joins import lookup
 from partdemand.plans import demand, inventory, listings, market, pages
-from tests.support import executed_plan, settings
+from partdemand.sources.tables import Tables
+from tests.support import TODAY, executed_plan, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -20,6 +22,18 @@ def test_scoring_reads_only_its_window_and_thins_it_before_the_shuffle(spark, da
     assert plan.count("Exchange") == 2
 
 
+def test_a_short_watchlist_is_applied_before_any_scoring(spark, data_dir):
+    inputs = map(Tables(spark, data_dir).read, ("watchlist", "offers", "demand"))
+    plan = executed_plan(rate_inventory(*inputs, TODAY))
+    assert re.search(r"WindowGroupLimit .*Partial\n.*\n.*BroadcastHashJoin .*LeftSemi", plan)
+
+
+def test_history_is_thinned_before_it_is_shuffled_by_part(spark, data_dir):
+    with settings(spark, NO_BROADCASTS):
+        plan = executed_plan(demand.demand_history(spark, data_dir))
+    assert re.search(r"WindowGroupLimit .*Partial\n.*Sort .*\n.*Filter .*\n.*FileScan", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -60,7 +60,7 @@ def test_csv_returns_text_unchanged_and_is_standard(spark, tmp_path):
     assert rows_of(folder.read().drop("as_of")) == rows_of(rows)
 
     records = []
-    for path in tmp_path.rglob("part-*"):
+    for path in tmp_path.rglob("*.csv"):
         assert path.read_bytes().endswith(b"\r\n")
         with path.open(newline="", encoding="utf-8") as file:
             records += [(*r[:4], float(r[4]) if r[4] else None, r[5]) for r in csv.reader(file)]
