@@ -59,7 +59,12 @@ def stored_listings(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def current_catalog_store(spark: SparkSession, output: str) -> KeyedStore:
+    return KeyedStore(spark, f"{output}/current_catalog", schemas.CURRENT_CATALOG, ["listing_url"])
+
+
 def upsert_catalog(catalog_rows: DataFrame, output: str) -> DataFrame:
-    """Merge catalog loads into a new version of `current_catalog`, and return it."""
-    store = Store(catalog_rows.sparkSession, f"{output}/current_catalog", schemas.CURRENT_CATALOG)
-    return store.replace(catalog.merge_catalog(store.read(), catalog_rows))
+    """Merge loads into `current_catalog`, rewriting only their listings, and return it."""
+    store = current_catalog_store(catalog_rows.sparkSession, output)
+    store.upsert(catalog.merge_catalog(store.read(only=catalog_rows), catalog_rows))
+    return store.read()

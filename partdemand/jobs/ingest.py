@@ -1,13 +1,13 @@
 """Loading raw captures into stores, with whatever is unusable set aside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partdemand.extraction.pages import PAGE_ID, with_outcome
 from partdemand.functions.numbers import parse_units
 from partdemand.operators import offers, scoring
 from partdemand.sources import schemas
-from partdemand.sources.store import Store, publish
+from partdemand.sources.store import KeyedStore, Store, publish
 from partdemand.sources.tables import Tables
 
 
@@ -33,15 +33,20 @@ def validate_offers(tables: Tables, output: str) -> DataFrame:
     return publish(valid, f"{output}/clean_offers")
 
 
+def demand_history_store(spark: SparkSession, output: str) -> KeyedStore:
+    return KeyedStore(spark, f"{output}/demand_history", schemas.DEMAND, ["part_id"])
+
+
 def merge_demand_history(demand: DataFrame, output: str) -> DataFrame:
-    """Merge charts into a new version of the daily history, and return it.
+    """Merge charts into the stored daily `demand_history`, and return it.
 
-    Later captures correct earlier ones in whatever order they come. Rows without a date or a
-    count go to `unusable_demand`.
+    Later captures correct earlier ones in whatever order they come, and only the charted parts
+    are rewritten. Rows without a date or a count go to `unusable_demand`.
     """
     spark = demand.sparkSession
     unusable = Store(spark, f"{output}/unusable_demand", schemas.DEMAND)
     faulty = demand.where(f"NOT ({scoring.IS_POINT})").select(*unusable.schema.names)
     unusable.append(faulty.distinct().subtract(unusable.read()))
-    history = Store(spark, f"{output}/demand_history", schemas.DEMAND)
-    return history.replace(scoring.daily_series(history.read().unionByName(demand)))
+    history = demand_history_store(spark, output)
+    history.upsert(scoring.daily_series(history.read(only=demand).unionByName(demand)))
+    return history.read()

@@ -21,7 +21,11 @@ _MAX_LOG_PRICE = 700
 
 
 def estimate_prices(catalog_rows: DataFrame, folds: int = 4, vocabulary: int = 800) -> DataFrame:
-    """Every current product with its positive `price`, if it has one, and an `estimate`."""
+    """Every current product with its positive `price`, if it has one, and an `estimate`.
+
+    The model has a weight for each of the `vocabulary` most common words. A fold with no prices
+    to learn from is estimated at 1.
+    """
     products = materialize(_described_products(catalog_rows, folds), "described-products")
     priced_folds = set(products.dropna(subset="price").agg(F.collect_set("fold")).first()[0])
     if priced_folds:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.operators import scoring
+from partdemand.operators.joins import lookup
 
 # The lengths of chart, in months, that the marketplace offers.
 HISTORY_MONTHS = (3, 12)
@@ -21,8 +22,7 @@ def demand_history(demand: DataFrame, as_of: date, months: int = 12) -> DataFram
 
 def demand_for_stocked_parts(series: DataFrame, offers: DataFrame) -> DataFrame:
     """The points of the parts that have at least one of the given offers."""
-    # Spark would push a semi join down to the raw charts, where one part can swamp a task.
-    return series.join(offers.select("part_id").distinct().hint("shuffle_hash"), "part_id")
+    return lookup(series, offers.select("part_id").distinct(), "part_id", "left_semi")
 
 
 def trailing_windows(demand: DataFrame, as_of: date) -> DataFrame:

@@ -45,11 +45,9 @@ def test_as_of_join(spark, forward):
         return max((seen for seen in own if seen <= moment), default=None)
 
     rows, events = timed(200), timed(20)
-    joined = as_of_join(
-        frame(spark, "key string, asked timestamp_ntz", rows),
-        frame(spark, "key string, seen timestamp_ntz", events),
-        *("key", "asked", "seen", forward),
-    )
+    asked = frame(spark, "key string, asked timestamp_ntz", rows)
+    seen = frame(spark, "key string, seen timestamp_ntz", events)
+    joined = as_of_join(asked, seen, "key", "asked", "seen", forward)
     assert_same_rows(joined, [(*row, nearest(*row)) for row in rows])
 
 

@@ -180,7 +180,7 @@ def test_price_quantiles_are_close_in_rank(spark, large, sql):
         SELECT supplier, list(price ORDER BY price)
         FROM products WHERE supplier <> '' AND price IS NOT NULL GROUP BY supplier"""))
     found = catalog.approx_price_quantiles(spark, large.root).collect()
-    assert_same_rows([row[:2] for row in found], [(name, len(all)) for name, all in exact.items()])
+    assert_same_rows([row[:2] for row in found], [(name, len(exact[name])) for name in exact])
     for supplier, count, *quantiles in found:
         for fraction, quantile in zip((0.5, 0.9, 0.99), quantiles):
             places = [place for place, price in enumerate(exact[supplier], 1) if price == quantile]

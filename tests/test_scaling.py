@@ -28,10 +28,10 @@ def test_a_short_watchlist_is_applied_before_any_scoring(spark, data_dir):
     assert re.search(r"WindowGroupLimit .*Partial\n.*\n.*BroadcastHashJoin .*LeftSemi", plan)
 
 
-def test_history_is_thinned_before_it_is_shuffled_by_part(spark, data_dir):
+def test_raw_charts_are_never_windowed_by_part_alone(spark, data_dir):
     with settings(spark, NO_BROADCASTS):
         plan = executed_plan(demand.demand_history(spark, data_dir))
-    assert re.search(r"WindowGroupLimit .*Partial\n.*Sort .*\n.*Filter .*\n.*FileScan", plan)
+    assert re.search(r"hashpartitioning\(part_id#\d+, search_date.*\n.*Limit .*Partial", plan)
 
 
 @pytest.mark.parametrize(
