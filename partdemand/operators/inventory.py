@@ -11,7 +11,7 @@ from partdemand.extraction.offers import offer_rows
 from partdemand.extraction.pages import pages_for_keys
 from partdemand.functions.text import is_filled
 from partdemand.operators import scoring
-from partdemand.operators.joins import lookup
+from partdemand.operators.joins import lookup, prefilter
 from partdemand.operators.offers import current_offers, default_manufacturer, is_offer
 from partdemand.operators.ordering import last_per_key
 
@@ -37,10 +37,9 @@ def rate_inventory(
     watchlist: DataFrame, offers: DataFrame, demand: DataFrame, as_of: date
 ) -> DataFrame:
     """The inventory, from the stored offer and search-history tables."""
+    offers, demand = prefilter([offers, demand], watched_parts(watchlist), "part_id")
     wanted = offers_for_parts(watchlist, current_offers(offers))
-    # For a short watchlist Spark moves this join down to the scan, and scores only those parts.
-    ratings = scoring.ratings(demand, as_of).join(watched_parts(watchlist), "part_id", "left_semi")
-    return attach_rating(wanted, ratings).select(*INVENTORY_COLUMNS)
+    return attach_rating(wanted, scoring.ratings(demand, as_of)).select(*INVENTORY_COLUMNS)
 
 
 def offers_from_pages(offer_pages: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many hashes of eight bytes are still a small broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -23,3 +26,17 @@ def lookup(
         .join(table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )
+
+
+def prefilter(
+    tables: Sequence[DataFrame], keys: DataFrame, on: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> list[DataFrame]:
+    """Drop, right at the scan, most rows that a later join with the keys would drop anyway.
+
+    The keys are counted now. If they are too many to broadcast, the tables stay as they are,
+    since shuffling raw rows just to filter them would cost more than it saves.
+    """
+    if keys.count() > max_keys:
+        return list(tables)
+    hashes = F.broadcast(keys.select(F.xxhash64(on).alias("_wanted")))
+    return [table.join(hashes, F.xxhash64(on) == F.col("_wanted"), "left_semi") for table in tables]

@@ -113,11 +113,8 @@ class Store:
             raise OSError(f"Could not publish {folder}. Is another job writing to this store?")
 
     def _numbers(self, folder: str, name: str) -> list[int]:
-        parent = self._hadoop_path(folder)
-        if not self._files.exists(parent):
-            return []
-        entries = (entry.getPath().getName() for entry in self._files.listStatus(parent))
-        return [int(entry.partition("=")[2]) for entry in entries if entry.startswith(f"{name}=")]
+        entries = self._files.globStatus(self._hadoop_path(f"{folder}/{name}=*")) or []
+        return [int(entry.getPath().getName().partition("=")[2]) for entry in entries]
 
 
 class KeyedStore(Store):

@@ -70,9 +70,10 @@ def replay(tables: Tables, name: str, batches: int = 3, min_files_per_batch: int
     rows and their order stay as they are.
     """
     table, needed = tables.read(name), batches * min_files_per_batch
-    if len(table.inputFiles()) < needed:
+    files = len(table.inputFiles())
+    if files < needed or files == 1:
         inbox = scratch_folder(tables.spark, f"{name}-replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / needed)).parquet(inbox)
         tables = tables.with_location(name, inbox)
-    files = len(tables.read(name).inputFiles())
+        files = len(tables.read(name).inputFiles())
     return tables.stream(name, files_per_batch=math.ceil(files / batches))

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving time shows up any code that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partdemand.operators.inventory import rate_inventory
-from partdemand.operators.joins import lookup
+from partdemand.operators.joins import lookup, prefilter
 from partdemand.plans import demand, inventory, listings, market, pages
 from partdemand.sources.tables import Tables
 from tests.support import TODAY, executed_plan, settings
@@ -28,6 +28,12 @@ def test_a_short_watchlist_is_applied_before_any_scoring(spark, data_dir):
     assert re.search(r"WindowGroupLimit .*Partial\n.*\n.*BroadcastHashJoin .*LeftSemi", plan)
 
 
+def test_keys_are_broadcast_only_up_to_a_checked_number(spark):
+    for max_keys, rows_left in [(3, 3), (2, 10)]:
+        (rows,) = prefilter([spark.range(10)], spark.range(3), "id", max_keys)
+        assert rows.count() == rows_left
+
+
 def test_raw_charts_are_never_windowed_by_part_alone(spark, data_dir):
     with settings(spark, NO_BROADCASTS):
         plan = executed_plan(demand.demand_history(spark, data_dir))
