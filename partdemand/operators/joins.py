@@ -33,10 +33,11 @@ def prefilter(
 ) -> list[DataFrame]:
     """Drop, right at the scan, most rows that a later join with the keys would drop anyway.
 
-    The keys are counted now. If they are too many to broadcast, the tables stay as they are,
-    since shuffling raw rows just to filter them would cost more than it saves.
+    The keys are counted now. If they are too many to broadcast, or the session has broadcasts
+    turned off, the tables stay as they are: shuffling raw rows just to filter them does not pay.
     """
-    if keys.count() > max_keys:
+    turned_off = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if turned_off or keys.count() > max_keys:
         return list(tables)
     hashes = F.broadcast(keys.select(F.xxhash64(on).alias("_wanted")))
     return [table.join(hashes, F.xxhash64(on) == F.col("_wanted"), "left_semi") for table in tables]

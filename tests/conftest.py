@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -36,3 +37,30 @@ def data_root() -> Path:
 def data_dir(data_root) -> str:
     """The tables that whole queries are checked on. `TEST_DATA_SCALE` picks another folder."""
     return str(data_root / os.environ.get("TEST_DATA_SCALE", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def running_cases(spark):
+    # PySpark cannot safely start its first streaming queries from several threads at once.
+    pools = {"batch": ThreadPoolExecutor(5), "stream": ThreadPoolExecutor(1)}
+    yield pools, {}
+    for pool in pools.values():
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, running_cases):
+    """Run `check(**parameters)` for this case of a parametrized test.
+
+    The first case also starts all the others, as a query on small tables leaves most cores idle.
+    """
+    pools, outcomes = running_cases
+
+    def run(check) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case not in outcomes:
+                pool = pools["stream" if "stream" in case.name else "batch"]
+                outcomes[case] = pool.submit(check, **case.callspec.params)
+        outcomes[request.node].result()
+
+    return run

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from functools import partial
 
 import pytest
 
@@ -31,8 +32,8 @@ def check_against_sql(spark, folder, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_on_the_sample_tables(spark, data_dir, query, sql):
-    check_against_sql(spark, data_dir, query, sql)
+def test_on_the_sample_tables(spark, data_dir, side_by_side, query, sql):
+    side_by_side(partial(check_against_sql, spark, data_dir))
 
 
 @pytest.fixture(scope="module")
@@ -41,5 +42,5 @@ def hostile_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_on_hostile_tables(spark, hostile_dir, query, sql):
-    check_against_sql(spark, hostile_dir, query, sql)
+def test_on_hostile_tables(spark, hostile_dir, side_by_side, query, sql):
+    side_by_side(partial(check_against_sql, spark, hostile_dir))
