@@ -22,14 +22,16 @@ PRODUCT_TABLE = Tag("table").equals("class", "MuiTable-root").contains("id", "da
 LINE_HOLDER = Tag("span").lacks("class")
 PRODUCT_CELL = Tag("td").equals("data-atag", "tr-product")
 SUPPLIER_CELL = Tag("td").equals("data-atag", "tr-supplier")
-PRODUCT_LINK = Tag("a").has("data-product-id").has("href")
+LINK = Tag("a").has("href")
+PRODUCT_LINK = LINK.has("data-product-id")
 DESCRIPTION = Tag("div").contains("data-testid", "product-description")
 DATASHEET = Tag("div").contains("track-data", "asset_type=Datasheet")
 PRODUCT_IMAGE = Tag("img").has("src").contains("data-testid", "product-image")
 PAGINATION = Tag("div").equals("data-testid", "pagination-container")
 NEXT_BUTTON = Tag("button").equals("title", "Next Page")
 
-LINK_COLUMNS = ("product_url", "specs_url", "image_url", "supplier_url")
+PRODUCT_LINK_COLUMNS = ("product_url", "specs_url", "image_url")
+LINK_COLUMNS = (*PRODUCT_LINK_COLUMNS, "supplier_url")
 
 # Reads some fields of a row, given the page's cleaned headers and the row's cells as markup.
 RowReader = Callable[[Column, Column], dict[str, Column]]
@@ -86,32 +88,30 @@ def product_identity(cells: Column) -> Column:
     )
 
 
-def row_links(cells: Column, base_url: str) -> Column:
-    """The absolute links in `LINK_COLUMNS` order: empty if absent, null without their cell."""
-    link = Tag("a").has("href")
+def product_links(cells: Column, base_url: str) -> Column:
+    """The product, datasheet and image URL: each empty if absent, null without a product cell."""
 
-    def product_targets(cell: Column) -> Column:
+    def links(cell: Column) -> Column:
         sheets = markup.descendants(cell, DATASHEET)
-        sheet_links = markup.flat_map(sheets, lambda sheet: markup.children(sheet, link))
-        return F.array(
-            _target(markup.find(cell, PRODUCT_LINK), "href"),
-            _target(F.get(sheet_links, 0), "href"),
-            _target(markup.find(cell, PRODUCT_IMAGE), "src"),
+        sheet_links = markup.flat_map(sheets, lambda sheet: markup.children(sheet, LINK))
+        written = F.array(
+            markup.attribute(markup.find(cell, PRODUCT_LINK), "href"),
+            markup.attribute(F.get(sheet_links, 0), "href"),
+            markup.attribute(markup.find(cell, PRODUCT_IMAGE), "src"),
         )
+        return F.transform(written, lambda link: _absolute(link, base_url))
 
-    supplier = _from_last_cell(
-        cells, SUPPLIER_CELL, lambda cell: _target(F.get(markup.children(cell, link), 0), "href")
-    )
-    targets = let(
-        _from_last_cell(cells, PRODUCT_CELL, product_targets),
-        lambda found: F.array(*(F.get(found, place) for place in range(3)), supplier),
-    )
-    return F.transform(
-        targets,
-        lambda target: F.when(
-            F.isnotnull(target), F.coalesce(resolve_url(target["link"], base_url), F.lit(""))
-        ),
-    )
+    return _from_last_cell(cells, PRODUCT_CELL, links)
+
+
+def supplier_link(cells: Column, base_url: str) -> Column:
+    """The supplier's URL: empty if absent, null without a supplier cell."""
+
+    def link(cell: Column) -> Column:
+        written = markup.attribute(F.get(markup.children(cell, LINK), 0), "href")
+        return let(written, lambda href: _absolute(href, base_url))
+
+    return _from_last_cell(cells, SUPPLIER_CELL, link)
 
 
 def read_pages(listing_pages: DataFrame, read_row: RowReader) -> DataFrame:
@@ -190,7 +190,11 @@ def extract_product_fields(
     """
 
     def fields(headers: Column, cells: Column) -> dict[str, Column]:
-        found = {"product": product_identity(cells), "links": row_links(cells, base_url)}
+        found = {
+            "product": product_identity(cells),
+            "links": product_links(cells, base_url),
+            "supplier_url": supplier_link(cells, base_url),
+        }
         if with_attributes:
             found["attrs"] = F.map_from_entries(_text_pairs(headers, cells))
         return found
@@ -201,11 +205,18 @@ def extract_product_fields(
         "row_no",
         "has_next",
         "product.*",
-        *(f"links[{at}] AS {name}" for at, name in enumerate(LINK_COLUMNS)),
+        *(f"links[{at}] AS {name}" for at, name in enumerate(PRODUCT_LINK_COLUMNS)),
+        "supplier_url",
         *(["attrs"] if with_attributes else []),
     )
 
 
+def extract_supplier_links(listing_pages: DataFrame, base_url: str = SHOP_URL) -> DataFrame:
+    """The supplier's URL for every well-formed row that has a supplier cell."""
+    rows = read_rows(listing_pages, lambda _, row: {"supplier_url": supplier_link(row, base_url)})
+    return rows.drop("has_next").dropna(subset="supplier_url")
+
+
 def _clean(element: Column) -> Column:
     return clean_text(markup.text(element))
 
@@ -218,9 +229,8 @@ def _struct(fields: dict[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _target(element: Column, attribute: str) -> Column:
-    """A link as written, in a struct so that a cell without the link differs from no cell."""
-    return _struct({"link": markup.attribute(element, attribute)})
+def _absolute(link: Column, base_url: str) -> Column:
+    return F.coalesce(resolve_url(link, base_url), F.lit(""))
 
 
 def _from_last_cell(cells: Column, tag: Tag, read: Callable[[Column], Column]) -> Column:

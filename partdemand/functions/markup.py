@@ -40,7 +40,7 @@ _SOURCE_TAG = (
     r"(?is)[<\x00\x02-\x05](?:(?<!<)|!--(?:-?>|.*?(?:--!?>|\z))"
     rf"|({_NOT_CONTENT})(?=[\s/>]).*?(?:</\1\s*>|\z)"
     r"""|(/?[a-z](?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+)(?:>|\z)"""
-    r"|[!?/][^>]*>)"
+    r"|[!?/][^>]*>?)"
 )
 
 

@@ -68,8 +68,7 @@ def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_supplier_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link to the supplier's page, for the listing rows that have a supplier cell."""
-    rows = extract_product_fields(spark, data_dir)
-    return rows.select("listing_url", "seq", "row_no", "supplier_url").dropna()
+    return listings.extract_supplier_links(Tables(spark, data_dir).pages("listing"))
 
 
 def extract_offers(spark: SparkSession, data_dir: str) -> DataFrame:

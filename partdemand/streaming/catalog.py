@@ -41,14 +41,12 @@ def stream_catalog(
 
     def write_batch(pages: DataFrame, batch_no: int) -> None:
         added = page_log.append_missing(pages, PAGE, batch_no)
-        all_pages = page_log.read()
-
         listings = added.select("listing_url").distinct()
-        touched = lookup(all_pages, listings, "listing_url", "left_semi")
+        touched = lookup(page_log.read(), listings, "listing_url", "left_semi")
         marked = materialize(pagination.mark_accepted(touched.drop("rows")), "accepted-pages")
         verdicts = materialize(pagination.listing_verdicts(marked, stall_seconds), "verdicts")
         kept_pages = pagination.keep_complete_listings(marked, verdicts)
-        products.append(catalog_from_pages(all_pages, kept_pages), batch_no)
+        products.append(catalog_from_pages(touched, kept_pages), batch_no)
         report.upsert(verdicts, batch_no)
 
     return start(parsed, report, write_batch, every)

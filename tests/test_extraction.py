@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from partdemand.extraction.audit import audit_page_yield
 from partdemand.extraction.charts import extract_demand
 from partdemand.extraction.listings import extract_listing_cells, extract_product_fields
 from partdemand.extraction.offers import extract_offers
@@ -101,6 +102,22 @@ def test_a_very_large_page_is_read_whole(spark):
     assert (3001, "Price", " ".join(["1&"] * 50_000)) in cells
 
 
+def test_endless_unclosed_markup_neither_hangs_nor_overflows_the_stack(spark):
+    openers = ["<", "<!", "<!--", "<a ", '<a b="', "<div>", "<table>", "<tr>", "&#", "{", '\\"']
+    pages = [
+        site.snapshot(kind, opener, page)
+        for opener in openers
+        for junk in [opener * 100_000]
+        for kind, page in [
+            ("search", site.search_page((junk, "/c", "(1)"))),
+            ("listing", site.listing_page(site.product_row("1", junk))),
+            ("offers", site.offers_page(site.offer_row(junk, "M", "B", "X"))),
+            ("chart", site.chart_page(junk)),
+        ]
+    ]
+    assert len(audit_page_yield(frame(spark, "snapshots", pages)).collect()) == len(pages)
+
+
 def test_links_take_counts_by_position(spark):
     page = (
         f"<table><tr>{site.RESULT_CELL}<a> No\n href </a></td></tr>"
