@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partdemand.operators.joins import lookup
+from partdemand.sources.scratch import materialize
 
 
 class Store:
@@ -137,15 +138,26 @@ class KeyedStore(Store):
         self.compact_after = compact_after
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The live rows; with `only`, just those of the keys that occur in it."""
-        rows = self.read_batches()
-        if only is not None:
-            rows = lookup(rows, only.select(*self.key).distinct(), self.key, "left_semi")
-        if len(self.batches()) > 1:
-            newest = rows.groupBy(*self.key).agg(F.max("batch").alias("batch"))
-            rows = rows.join(newest, [*self.key, "batch"], "left_semi")
+        """The live rows; with `only`, just those of the keys that occur in it.
+
+        Both joins have a side whose stored size Spark knows. While changes are small it
+        broadcasts them, and the bulk of the table is scanned but never shuffled.
+        """
+        rows, batches = self.read_batches(), sorted(self.batches())
+        if only is not None and batches:
+            keys = materialize(only.select(*self.key).distinct(), "touched-keys")
+            rows = lookup(rows, keys, self.key, "left_semi")
+        if len(batches) > 1:
+            rows = lookup(rows, self._newest_batches(batches[1:]), self.key, "left")
+            rows = rows.where("_newest IS NULL OR batch = _newest")
         return rows.select(*self.schema.names)
 
+    def _newest_batches(self, batches: Sequence[int]) -> DataFrame:
+        version = self.current_folder()
+        changes = self.spark.read.schema(self.schema).option("basePath", version)
+        changes = changes.parquet(*(f"{version}/batch={batch}" for batch in batches))
+        return changes.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
+
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Like `append`, and compact the store when that is due."""
         stored = self.append(rows, batch)

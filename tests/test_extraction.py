@@ -103,7 +103,7 @@ def test_a_very_large_page_is_read_whole(spark):
 
 
 def test_endless_unclosed_markup_neither_hangs_nor_overflows_the_stack(spark):
-    openers = ["<", "<!", "<!--", "<a ", '<a b="', "<div>", "<table>", "<tr>", "&#", "{", '\\"']
+    openers = ["<", "<!", "<!--", "<a ", '<a b="', "<div>", "<table>", "<tr>", "&#9", "{", '\\"']
     pages = [
         site.snapshot(kind, opener, page)
         for opener in openers
