@@ -35,8 +35,8 @@ def large(spark, data_root):
 
 @pytest.fixture(scope="module")
 def sql(large):
-    connection = duckdb_over(large.root)
-    return lambda statement: connection.sql(statement).fetchall()
+    with duckdb_over(large.root) as connection:
+        yield lambda statement: connection.sql(statement).fetchall()
 
 
 @pytest.fixture(scope="module")

@@ -83,8 +83,9 @@ def test_each_sign_of_phantom_stock(spark):
 
 def test_every_current_offer_gets_one_phantom_score(spark, data_dir):
     found = market.flag_phantom_stock(spark, data_dir).where("phantom_score BETWEEN 0 AND 1")
-    offers = duckdb_over(data_dir).sql(f"WITH {OFFERS} SELECT part_id, row_no FROM current_offers")
-    assert_same_rows(found.select("part_id", "row_no"), offers.fetchall())
+    with duckdb_over(data_dir) as connection:
+        offers = connection.sql(f"WITH {OFFERS} SELECT part_id, row_no FROM current_offers")
+        assert_same_rows(found.select("part_id", "row_no"), offers.fetchall())
 
 
 def test_recommendations_are_the_best_of_the_peer_groups_and_find_hidden_stock(spark, data_root):
