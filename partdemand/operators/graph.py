@@ -7,6 +7,7 @@ from partdemand.operators.joins import lookup
 from partdemand.sources.scratch import materialize
 
 _JOINS_PER_PLAN = 10
+_ORDERED_PASSES = 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
     neighbour with the lowest hash, which removes a constant share of the nodes per pass whatever
-    the shape of the graph. Finished components leave the working set at once.
+    the shape of the graph. Finished components leave the working set at once. The first passes
+    go by the lowest node instead, which finishes stars and cliques straight away.
     """
     merges = []
     links = materialize(_simplified(links), "links")
@@ -46,9 +48,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, salt: int) -> DataFrame:
     ends = ("node", "neighbour")
-    drawn = [
-        F.struct(F.xxhash64(F.lit(salt), end).alias("draw"), F.col(end).alias("id")) for end in ends
-    ]
+    draws = [F.xxhash64(F.lit(salt), end) if salt >= _ORDERED_PASSES else F.lit(0) for end in ends]
+    drawn = [F.struct(draw.alias("draw"), F.col(end).alias("id")) for draw, end in zip(draws, ends)]
     return (
         links.select(F.explode(F.array(*ends)).alias("node"), F.least(*drawn).alias("lowest"))
         .groupBy("node")
