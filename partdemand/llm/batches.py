@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2 << 20
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
+# Called once in each task that has rows, to load what it needs. Gives the function for its slices.
+Prepare = Callable[[], Callable[[pa.RecordBatch], Columns]]
 
 
 def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
@@ -27,39 +29,34 @@ def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.R
             yield batch[start:end]
 
 
-def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text"
-) -> DataFrame:
+def map_slices(rows: DataFrame, prepare: Prepare, schema: str, by: str = "text") -> DataFrame:
     """Turn each slice of `rows` into any number of rows of `schema`."""
     layout = arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: _apply(batches, prepare, layout, by), schema)
 
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, by):
-            yield to_batch(function(batch), layout)
-
-    return rows.mapInArrow(apply, schema)
-
-
-def per_row(
-    make_function: Callable[[], Callable[[pa.RecordBatch], Columns]], schema: str, **inputs: Column
-) -> Column:
-    """A struct of `schema` for each row. Only `inputs` go to Python, sliced by the first of them.
 
-    `make_function` is called once in each task, which is the place to load a model.
-    """
-    layout, names = arrow_schema(schema), list(inputs)
+def per_row(prepare: Prepare, schema: str, **inputs: Column) -> Column:
+    """A struct of `schema` for each row. Only `inputs` go to Python, sliced by the first one."""
+    layout, by = arrow_schema(schema), next(iter(inputs))
 
     def apply(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = None
-        for batch in slices(map(pa.RecordBatch.from_struct_array, structs), names[0]):
-            function = function or make_function()
-            yield to_batch(function(batch), layout).to_struct_array()
+        for result in _apply(map(pa.RecordBatch.from_struct_array, structs), prepare, layout, by):
+            yield result.to_struct_array()
 
     # Spark copies a deterministic function into the filters on its result, and so runs it twice.
     once = F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()
     return once(F.struct(*(value.alias(name) for name, value in inputs.items())))
 
 
+def _apply(
+    batches: Iterable[pa.RecordBatch], prepare: Prepare, layout: pa.Schema, by: str
+) -> Iterator[pa.RecordBatch]:
+    function = None
+    for batch in slices(batches, by):
+        function = function or prepare()
+        yield to_batch(function(batch), layout)
+
+
 def map_to_rows(
     rows: DataFrame,
     function: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple]],
@@ -100,6 +97,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones come right before it."""
+    starts = run_starts(values)
+    return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[run_starts(values)]
@@ -111,3 +114,8 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 
 def list_sizes(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def list_owners(lists: pa.Array) -> np.ndarray:
+    """For each element of the flattened lists, the number of its list."""
+    return np.repeat(np.arange(len(lists)), list_sizes(lists))

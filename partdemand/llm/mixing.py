@@ -5,6 +5,7 @@ and Stephan, 1940) then scales these cells to one attribute's targets after the
 hold, which is the mixture closest to the corpus that meets them.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -23,9 +24,6 @@ TOPIC_KEYWORDS = {
 }
 NO_TOPIC = "general"
 
-# Totals have at most one row for each cell, so they are broadcast when the cells are this few.
-_MAX_BROADCAST_CELLS = 100_000
-
 
 @dataclass(frozen=True)
 class Target:
@@ -107,56 +105,73 @@ def mix_to_targets(
 
 
 def rake(
-    cells: DataFrame, targets: Sequence[Target], tolerance: float = 1e-4, max_sweeps: int = 50
+    cells: DataFrame,
+    targets: Sequence[Target],
+    tolerance: float = 1e-4,
+    max_sweeps: int = 60,
+    max_task_cells: int = 100_000,
 ) -> DataFrame:
     """Give each `cell`, an array with a value for each target, its `share` of the sample's tokens.
 
-    Sweeps end when no step changes a share by more than `tolerance` of itself. Targets that
-    contradict each other end in a compromise that meets the last of them, as soon as a whole sweep
-    changes nothing or after `max_sweeps`.
+    Sweeps end when one changes no share by more than `tolerance` of itself, or after `max_sweeps`.
+    Targets that contradict each other end in a compromise that meets the last of them. Up to
+    `max_task_cells` cells are summed in one task without a shuffle; more are grouped and joined.
     """
     cells = stage(cells.select("cell", "tokens"), "cells")
-    few = cells.count() <= _MAX_BROADCAST_CELLS
-
-    def attach(rows: DataFrame, axis: int, by_value: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("value", _value(axis))
-        return lookup(keyed, F.broadcast(by_value) if few else by_value, "value").drop("value")
-
-    fitted = cells.withColumn("share", F.col("tokens").cast("double"))
-    for axis, target in enumerate(targets):
-        margin = cells.groupBy(_value(axis)).agg(F.sum("tokens").alias("tokens"))
-        fitted = attach(fitted, axis, _target_shares(margin, target).toDF("value", f"target_{axis}"))
-    fitted = stage(fitted, "raking")
-
-    for _ in range(max_sweeps):
-        fitted = fitted.withColumns({"before": F.col("share"), "step": F.lit(0.0)})
+    few = cells.count() <= max_task_cells
+    sweeps_per_plan = 4 if few else 1
+
+    def with_total(rows: DataFrame, column: str, axis: int, name: str) -> DataFrame:
+        # Inside an array, null joins with null.
+        keyed = rows.withColumn("value", F.expr(f"array(cell[{axis}])"))
+        if few:
+            total = F.expr(f"sum({column}) OVER (PARTITION BY value)")
+            return keyed.coalesce(1).withColumn(name, total).drop("value")
+        totals = keyed.groupBy("value").agg(F.sum(column).alias(name))
+        return lookup(keyed, totals, "value").drop("value")
+
+    for axis in range(len(targets)):
+        cells = with_total(cells, "tokens", axis, f"margin_{axis}")
+    fitted = _with_target_shares(stage(cells, "margins"), targets)
+    for sweep in range(1, max_sweeps + 1):
+        fitted = fitted.withColumn("before", F.col("share"))
         for axis in range(len(targets)):
-            totals = fitted.groupBy(_value(axis)).agg(F.sum("share").alias("total"))
-            factor = F.coalesce(F.try_divide(f"target_{axis}", "total"), F.lit(1.0))
-            scaled = {"share": F.col("share") * factor, "step": F.greatest("step", F.abs(factor - 1))}
-            fitted = attach(fitted, axis, totals).withColumns(scaled).drop("total")
-        fitted = stage(fitted, "raking")
-        change = F.least(F.max("step"), F.max(F.abs(F.try_divide("share", "before") - 1)))
-        if (fitted.agg(change).first()[0] or 0) <= tolerance:
-            break
+            scaled = f"coalesce(try_divide(share * targets[{axis}], total), 0) AS share"
+            fitted = with_total(fitted, "share", axis, "total")
+            fitted = fitted.selectExpr("cell", "tokens", "targets", "before", scaled)
+        if sweep % sweeps_per_plan == 0:
+            fitted = stage(fitted, "raking")
+            change = fitted.selectExpr("max(abs(try_divide(share, before) - 1))").first()[0]
+            if (change or 0) <= tolerance:
+                break
     return fitted.select("cell", "tokens", "share")
 
 
-def _value(axis: int) -> Column:
-    """A cell's value on one axis. Inside an array, null joins with null."""
-    return F.slice("cell", axis + 1, 1).alias("value")
+def _with_target_shares(cells: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """Each cell's `targets`, the share that its value on each axis should get, and a first `share`."""
+    named = [_named_share(target, F.col("cell")[axis]) for axis, target in enumerate(targets)]
+    margins = [F.col(f"margin_{axis}") for axis in range(len(targets))]
+    free_margins = [F.when(F.isnull(share), margin) for share, margin in zip(named, margins)]
+    largest = cells.agg(*map(F.max, free_margins)).first()
+    free = [
+        margin * F.least(F.pow(F.lit(most) / margin, 1 - target.exponent), F.lit(target.max_boost))
+        for target, margin, most in zip(targets, free_margins, largest)
+    ]
+    # The cells of a value share out its claim, so that every value is summed once.
+    claims = zip(named + free, 2 * margins)
+    sums = cells.agg(*(F.sum(claim * F.col("tokens") / margin) for claim, margin in claims)).first()
+
+    shares = []
+    for axis in range(len(targets)):
+        all_named, all_free = (total or 0.0 for total in sums[axis :: len(targets)])
+        left = max(1 - all_named, 0.0) if all_free else 0.0
+        share = F.coalesce(named[axis], free[axis] * left / (all_free or 1.0))
+        shares.append(share / (all_named + left or 1.0))
+    return cells.select(
+        "cell", "tokens", F.array(*shares).alias("targets"), F.col("tokens").cast("double").alias("share")
+    )
 
 
-def _target_shares(margin: DataFrame, target: Target) -> DataFrame:
-    named = F.map_from_arrays(
-        F.lit(list(target.shares)).cast("array<string>"),
-        F.lit([float(share) for share in target.shares.values()]).cast("array<double>"),
-    )
-    margin = margin.withColumn("named", F.try_element_at(named, F.col("value")[0]))
-    largest = margin.where("named IS NULL").agg(F.max("tokens")).first()[0]
-    boost = F.least(F.pow(F.lit(largest) / F.col("tokens"), 1 - target.exponent), F.lit(target.max_boost))
-    margin = margin.withColumn("free", F.when(F.isnull("named"), F.col("tokens") * boost))
-    all_named, all_free = (total or 0.0 for total in margin.agg(F.sum("named"), F.sum("free")).first())
-    left = max(1 - all_named, 0.0) if all_free else 0.0
-    share = F.coalesce("named", left * F.try_divide("free", F.lit(all_free)))
-    return margin.select("value", share / (all_named + left or 1.0))
+def _named_share(target: Target, value: Column) -> Column:
+    shares = F.from_json(F.lit(json.dumps(dict(target.shares))), "map<string, double>")
+    return F.try_element_at(shares, value)

@@ -3,15 +3,30 @@
 import os
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partdemand.llm import mixing, quality_rules, token_counts, warc
+from partdemand.llm import (
+    graph_search,
+    identifiers,
+    jaccard_join,
+    mixing,
+    nn_descent,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sentence_pieces,
+    substring_dedup,
+    token_counts,
+    warc,
+)
+from partdemand.llm.frames import stage
 from partdemand.sources.scratch import scratch_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
+QUERY_EVERY = 100
 # The page table does not say when it was captured, and a WARC record must have a date.
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -59,7 +74,67 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words, and a digest of what is left."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_substrings(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links of 75% Jaccard similarity on shingles of five words."""
+    return jaccard_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance, and its draw, in a sample that balances source, language and topic."""
     described = mixing.with_topics(read_table(spark, data_dir, "documents"))
-    return mixing.mix_to_targets(described.select("doc_id", *mixing.BALANCED, "n_tokens"))
+    narrow = described.select("doc_id", *mixing.BALANCED, "n_tokens")
+    return mixing.mix_to_targets(stage(narrow, "topics"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, from toxic (0) to clean (2), and whether it is kept."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality_classifier.train_grader(documents, quality_classifier.ratings_from_labels(labels))
+    graded = quality_classifier.grade_documents(documents.select("doc_id", "text"), model)
+    return graded.drop("text")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all vectors, for the rows whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return graph_search.search(nn_descent.build_index(embeddings), asked)
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode(documents, tokenizer_path(PIECE_MODEL), round_trip=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, and the spans of these and of the terms that disclose them."""
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pii.sanitize(documents).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in identifiers.KINDS),
+        F.sha2(listed(of_kind(*identifiers.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
