@@ -25,18 +25,22 @@ _LABEL = rf"((?>{_STRING}\s*|[^,]*))"
 _DATE = r"new\s+Date\s*\(\s*(\d+)\s*,\s*(\d+)\s*,\s*(\d+)\s*(?:,[^()]*)?\)\s*"
 _COUNT = r"(-?\d{1,18})\s*"
 _POINT = rf"(?s)\A(?:\{{{_KEY}{_LABEL},{_KEY}{_DATE},{_KEY}{_COUNT}\}}\z|.+)"
+_WHATEVER_IS_THERE = (
+    rf"(?s)\A\{{(?:{_KEY}{_LABEL}(?:,{_KEY}(?:{_DATE}|[^,]*)(?:,{_KEY}{_COUNT}\}})?)?)?.*"
+)
 
 
-def written_points(html: ColumnOrName) -> Column:
+def written_points(html: ColumnOrName, whole: bool = True) -> Column:
     """Each record of a page as the texts `[year, month, day, count, label]`.
 
-    All five are empty for a record without a date or without a whole count.
+    A missing date or whole count is empty. If only `whole` records are wanted, all five then are.
     """
+    fields = _POINT if whole else _WHATEVER_IS_THERE
     after_start = F.get(F.split(html, re.escape(PAYLOAD_START), 2), 1)
     payload = F.try_element_at(F.split(after_start, re.escape(PAYLOAD_END), 2), F.lit(-2))
     records = F.regexp_extract_all(payload, F.lit(_RECORD), 0)
     return F.transform(
-        records, lambda record: F.split(F.regexp_replace(record, _POINT, "$2,$3,$4,$5,$1"), ",", 5)
+        records, lambda record: F.split(F.regexp_replace(record, fields, "$2,$3,$4,$5,$1"), ",", 5)
     )
 
 
@@ -62,13 +66,13 @@ def extract_demand(chart_pages: DataFrame) -> DataFrame:
 
 
 def extract_written_points(chart_pages: DataFrame) -> DataFrame:
-    """The `label`, `date_text` and `count_text` of the records that have all three, uncleaned."""
+    """Every record's `label`, `date_text` and `count_text`, uncleaned. Each is empty if missing."""
     texts = F.transform(
-        written_points("html"),
+        written_points("html", whole=False),
         lambda fields: F.struct(
             F.get(fields, 4).alias("label"),
-            F.array_join(F.slice(fields, 1, 3), ",").alias("date_text"),
+            F.array_join(F.array_remove(F.slice(fields, 1, 3), ""), ",").alias("date_text"),
             F.get(fields, 3).alias("count_text"),
         ),
     )
-    return page_records(chart_pages, texts, "part_id", "point_no").where("count_text <> ''")
+    return page_records(chart_pages, texts, "part_id", "point_no")

@@ -37,10 +37,10 @@ LINK_COLUMNS = (*PRODUCT_LINK_COLUMNS, "supplier_url")
 RowReader = Callable[[Column, Column], dict[str, Column]]
 
 
-def product_table(page: Column) -> Column:
+def product_table(page: Column, selector: Tag = PRODUCT_TABLE) -> Column:
     """A page's table as a struct of cleaned `headers` and `rows`, each an array of cells."""
     return let(
-        markup.find(page, PRODUCT_TABLE),
+        markup.find(page, selector),
         lambda table: F.struct(
             F.transform(markup.cells(markup.head_row(table), "th"), _clean).alias("headers"),
             F.transform(markup.body_rows(table), lambda row: markup.cells(row)).alias("rows"),
@@ -114,7 +114,9 @@ def supplier_link(cells: Column, base_url: str) -> Column:
     return _from_last_cell(cells, SUPPLIER_CELL, link)
 
 
-def read_pages(listing_pages: DataFrame, read_row: RowReader) -> DataFrame:
+def read_pages(
+    listing_pages: DataFrame, read_row: RowReader, selector: Tag = PRODUCT_TABLE
+) -> DataFrame:
     """One row for each page, with `has_next` and its well-formed `rows` as `read_row` sees them.
 
     Rows are numbered before the ill-formed ones go. Nothing is shuffled and copies of a page
@@ -131,7 +133,7 @@ def read_pages(listing_pages: DataFrame, read_row: RowReader) -> DataFrame:
         return F.array_compact(F.transform(table["rows"], numbered))
 
     def content(page: Column) -> Column:
-        rows = let(product_table(page), well_formed_rows)
+        rows = let(product_table(page, selector), well_formed_rows)
         return _struct({"has_next": has_next_page(page), "rows": rows})
 
     # As a generator the parse runs once, whatever later filters and projections do with it.
@@ -141,10 +143,12 @@ def read_pages(listing_pages: DataFrame, read_row: RowReader) -> DataFrame:
     )
 
 
-def read_rows(listing_pages: DataFrame, read_row: RowReader) -> DataFrame:
+def read_rows(
+    listing_pages: DataFrame, read_row: RowReader, selector: Tag = PRODUCT_TABLE
+) -> DataFrame:
     """One row for each well-formed table row of each distinct page."""
     return (
-        read_pages(listing_pages, read_row)
+        read_pages(listing_pages, read_row, selector)
         .dropDuplicates(["listing_url", "seq"])
         .select("listing_url", "seq", "has_next", F.inline("rows"))
     )
@@ -160,9 +164,9 @@ def catalog_fields(headers: Column, cells: Column) -> dict[str, Column]:
     return {"product": product_identity(cells), "values": values}
 
 
-def extract_listing_cells(listing_pages: DataFrame) -> DataFrame:
+def extract_listing_cells(listing_pages: DataFrame, table: Tag = PRODUCT_TABLE) -> DataFrame:
     """One row for each cell of a well-formed row, with its header."""
-    rows = read_rows(listing_pages, lambda *row: {"pairs": _text_pairs(*row)})
+    rows = read_rows(listing_pages, lambda *row: {"pairs": _text_pairs(*row)}, table)
     return rows.selectExpr("listing_url", "seq", "row_no", "inline(pairs) AS (header, cell_text)")
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from partdemand.extraction.pages import page_records
 from partdemand.functions import markup
-from partdemand.functions.common import ColumnOrName
 from partdemand.functions.markup import Tag
 from partdemand.functions.text import collapse_whitespace
 
@@ -14,12 +13,12 @@ RESULT_TABLE = Tag("table").equals("id", "searchResults")
 QUANTITY_CELL, MFG_CELL, COUNTRY_CELL, COMPANY_CELL = 4, 5, 8, 10
 
 
-def offer_rows(html: ColumnOrName) -> Column:
+def offer_rows(html: str, table: Tag = RESULT_TABLE) -> Column:
     """All result rows of a page as structs of `quantity`, `mfg`, `company` and `country`.
 
     A missing element gives null and an empty one gives empty text.
     """
-    rows = markup.body_rows(markup.find(markup.document(html), RESULT_TABLE))
+    rows = markup.body_rows(markup.find(markup.document(html), table))
     return F.transform(F.transform(rows, lambda row: markup.cells(row)), _offer)
 
 
@@ -40,6 +39,6 @@ def _offer(cells: Column) -> Column:
     )
 
 
-def extract_offers(offer_pages: DataFrame) -> DataFrame:
+def extract_offers(offer_pages: DataFrame, table: Tag = RESULT_TABLE) -> DataFrame:
     """One row for each result row, headings and spacers included."""
-    return page_records(offer_pages, offer_rows("html"), "part_id", "row_no")
+    return page_records(offer_pages, offer_rows("html", table), "part_id", "row_no")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from partdemand.extraction.pages import page_records
 from partdemand.functions import markup
-from partdemand.functions.common import ColumnOrName, let
+from partdemand.functions.common import let
 from partdemand.functions.markup import Tag
 from partdemand.functions.numbers import parse_item_count
 from partdemand.functions.text import collapse_whitespace
@@ -15,7 +15,7 @@ from partdemand.functions.urls import SHOP_URL, resolve_url
 RESULT_CELL = Tag().equals("class", "MuiTableCell-root MuiTableCell-body jss123")
 
 
-def written_links(html: ColumnOrName) -> Column:
+def written_links(html: str, result_cell: Tag = RESULT_CELL) -> Column:
     """A page's links as written: structs of `category`, `href` and `count_text`.
 
     The site does not tie a count to its link, so the n-th link takes the n-th count.
@@ -28,7 +28,7 @@ def written_links(html: ColumnOrName) -> Column:
         counts = markup.flat_map(spans, lambda span: markup.descendants(span, Tag("span")))
         return F.array_compact(F.zip_with(links, counts, _written_link))
 
-    return let(markup.outermost_by_row(markup.document(html), RESULT_CELL), pair_up)
+    return let(markup.outermost_by_row(markup.document(html), result_cell), pair_up)
 
 
 def _written_link(link: Column, count: Column) -> Column:
@@ -42,10 +42,10 @@ def _written_link(link: Column, count: Column) -> Column:
     )
 
 
-def category_links(html: ColumnOrName, base_url: str = SHOP_URL) -> Column:
+def category_links(html: str, base_url: str = SHOP_URL, result_cell: Tag = RESULT_CELL) -> Column:
     """A page's links as structs of `category`, absolute `url` and `num_of_products`."""
     return F.transform(
-        written_links(html),
+        written_links(html, result_cell),
         lambda link: F.struct(
             link["category"].alias("category"),
             resolve_url(link["href"], base_url).alias("url"),
@@ -54,9 +54,12 @@ def category_links(html: ColumnOrName, base_url: str = SHOP_URL) -> Column:
     )
 
 
-def extract_categories(search_pages: DataFrame, base_url: str = SHOP_URL) -> DataFrame:
+def extract_categories(
+    search_pages: DataFrame, base_url: str = SHOP_URL, result_cell: Tag = RESULT_CELL
+) -> DataFrame:
     """One row for each category link. A missing or unreadable count is null."""
-    return page_records(search_pages, category_links("html", base_url), "manufacturer", "link_no")
+    links = category_links("html", base_url, result_cell)
+    return page_records(search_pages, links, "manufacturer", "link_no")
 
 
 def extract_written_links(search_pages: DataFrame) -> DataFrame:

@@ -1,47 +1,65 @@
-"""Decoding HTML entities: the named ones of HTML 4, and all numeric ones."""
+"""Decoding all named and numeric entities of the HTML standard."""
 
 import json
+from collections.abc import Mapping
 from html import unescape
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The entities that browsers write. They are also recognised without their semicolon.
-_USUAL_NAMES = ("amp", "nbsp", "lt", "gt", "quot")
+from partdemand.functions.common import let
+
+# The names that are also known without their semicolon, longest first.
+_BARE_NAMES = "|".join(sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True))
 
 # Numeric entities in this range mean the characters of Windows-1252.
 _LEGACY_CODES = range(128, 160)
 
-# The `=` is taken along so that a query string such as `?a=1&lt=2` finds no entity.
-_PIECE = r"(?i)[^&]+|&#x[0-9a-f]+;?|&#\d+;?|&[a-z0-9]*[;=]?"
 _SURROGATE_OR_TOO_LARGE = r"(?i)\A(?:0000D[89A-F]|(?!000|0010)).+"
 _REPLACEMENT_CHARACTER = "0000FFFD"
 
 
-def decode_entities(text: Column, reserved: str = "", substitutes: str = "") -> Column:
-    """Replace each entity by its character; unknown names stay as they are.
+def decode_entities(
+    text: Column, escapes: Mapping[str, str] | None = None, in_tag: str = "(?!)"
+) -> Column:
+    """Replace each entity by its character, or by that character's escape. Unknown names stay.
 
-    A decoded character that is `reserved` becomes the one at its place in `substitutes`, or is
-    dropped if there is none.
+    `in_tag` is a pattern for what follows a place inside a tag. There, a name without semicolon
+    that runs on is no entity, so that a query string such as `?a=1&copy=2` stays as it is.
     """
-    swaps = str.maketrans(reserved[: len(substitutes)], substitutes, reserved[len(substitutes) :])
-    # Spark scans a map from the start, so the usual names come first.
-    entities = [f"&{name};" for name in (*_USUAL_NAMES, "apos", *name2codepoint)]
-    entities += [f"&{name}" for name in _USUAL_NAMES]
-    meanings = json.dumps({entity: unescape(entity).translate(swaps) for entity in entities})
-    by_name = F.from_json(F.lit(meanings), "map<string, string>")
+    swaps = str.maketrans(dict(escapes or {}))
+    # Spark scans a map from its start, so the names are split by their first letter.
+    by_initial = {}
+    for name, meaning in html5.items():
+        by_initial.setdefault(f"&{name[0]}", {})[f"&{name}"] = meaning.translate(swaps)
+    by_name = F.from_json(F.lit(json.dumps(by_initial)), "map<string, map<string, string>>")
+    legacy = {chr(code): unescape(f"&#{code};") for code in _LEGACY_CODES}
+    changed = F.from_json(F.lit(json.dumps(legacy | dict(escapes or {}))), "map<string, string>")
+
+    def named(piece: Column) -> Column:
+        """Try the whole name, and then the longest start of it that needs no semicolon."""
+
+        def read(name: Column) -> Column:
+            meaning = F.try_element_at(F.try_element_at(by_name, F.substring(name, 1, 2)), name)
+            return F.concat(meaning, F.substr(piece, F.length(name) + 1))
 
-    legacy = "".join(map(chr, _LEGACY_CODES))
-    legacy_meaning = "".join(unescape(f"&#{code};") for code in _LEGACY_CODES)
+        def attempt(found: Column, is_whole: Column) -> Column:
+            start = F.regexp_extract(piece, rf"\A&(?:{_BARE_NAMES})", 0)
+            return F.coalesce(found, let(F.when(is_whole, piece).otherwise(start), read))
+
+        return F.aggregate(F.lit([True, False]), F.lit(None).cast("string"), attempt)
 
     def decode(piece: Column) -> Column:
-        numbered = F.translate(_character(piece), legacy + reserved, legacy_meaning + substitutes)
-        named = F.try_element_at(by_name, piece)
-        decoded = F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), named)
+        numbered = let(_character(piece), lambda own: F.coalesce(F.try_element_at(changed, own), own))
+        decoded = F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), named(piece))
         return F.coalesce(decoded, piece)
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), decode), "")
+    pieces = (
+        r"[^&]+|&#[xX][0-9A-Fa-f]+;?|&#\d+;?|&[A-Za-z0-9]++;"
+        rf"|&(?>{_BARE_NAMES})(?![A-Za-z0-9=]{in_tag})|&"
+    )
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(pieces), 0), decode), "")
 
 
 def _character(numeric_entity: Column) -> Column:

@@ -3,7 +3,8 @@ r"""Selecting elements, attributes and text from HTML with Spark's regular expre
 Spark's `xpath` functions fail on anything but well-formed XML, and a Python parser would carry
 every page out of the JVM. Instead, `document` makes one pass that swaps the brackets of real tags
 for two control characters. After it, a `<` in an attribute, comment or script cannot be taken for
-a tag, and elements are cut out by patterns that never backtrack.
+a tag. `nesting` then settles where each element ends, so that elements of any depth are cut out by
+patterns that never backtrack.
 
 An *element* below is a string: a start tag followed by the element's content. The cell
 `<td id="a">x<br></td>` is `\x02td id="a"\x03x\x02br\x03`.
@@ -12,34 +13,30 @@ An *element* below is a string: a start tag followed by the element's content. T
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from partdemand.functions.common import ColumnOrName
 from partdemand.functions.entities import decode_entities
+from partdemand.functions.nesting import CLOSE, FLAT_DEPTH, NAME_END, OPEN, VOID, with_labelled_ends
 
-# How deeply tables, or divs and namesakes, may nest inside one selected element.
-MAX_NESTING = 10
+# A browser drops U+0000, so it is free to escape the brackets' stand-ins where a page has them as
+# text, and quotes that were written as entities.
+_ESCAPES = {OPEN: "\x00o", CLOSE: "\x00c", '"': "\x00d", "'": "\x00s"}
 
-# Stand-ins for tag brackets, and for quotes that were written as entities.
-_TAG_OPEN, _TAG_CLOSE, _DOUBLE_QUOTE, _SINGLE_QUOTE = "\x02", "\x03", "\x04", "\x05"
+# Elements whose content is no markup: those that show nothing, and those that show it as text.
+_NOT_CONTENT = "iframe|noscript|script|style|template"
+_PLAIN_TEXT = "textarea|title"
 
-# Classes of elements in the HTML standard, and the tags that end an element left open.
-_VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
-_NOT_CONTENT = "iframe|noscript|script|style|template|textarea"
-_ENDS_PARAGRAPH = "div|h[1-6]|ol|p|table|ul"
-_ENDS_SECTION = "t(?:able|body|foot|head)"
-_ENDS_ROW = "t(?:r|able|body|foot|head)"
-_ENDS_CELL = "t(?:[dhr]|able|body|foot|head)"
-
-_NAME_END = r"[\s/\x03]"
 _ATTRIBUTE = r"""[\s/]*[^\s/=\x03]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s\x03]*))?"""
-# Matches comments, raw-text elements, tags (as group 2), declarations and stray stand-ins.
+_REST_OF_TAG = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+"""
+# Matches comments, those elements (the text to keep is group 3), tags (group 4) and declarations.
 _SOURCE_TAG = (
-    r"(?is)[<\x00\x02-\x05](?:(?<!<)|!--(?:-?>|.*?(?:--!?>|\z))"
+    r"(?is)<(?:!--(?:-?>|.*?(?:--!?>|\z))"
     rf"|({_NOT_CONTENT})(?=[\s/>]).*?(?:</\1\s*>|\z)"
-    r"""|(/?[a-z](?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+)(?:>|\z)"""
+    rf"|({_PLAIN_TEXT})(?=[\s/>]){_REST_OF_TAG}>\n?(.*?)(?:</\2\s*>|\z)"
+    rf"|(/?[a-z]{_REST_OF_TAG})(?:>|\z)"
     r"|[!?/][^>]*>?)"
 )
 
@@ -71,16 +68,18 @@ class Tag:
 
     @property
     def pattern(self) -> str:
-        name = self.name or r"[^\s/\x03]++"
-        return rf"\x02{name}(?={_NAME_END}){self.conditions}"
+        name = self.name or r"[a-z][^\s/\x03]*+"
+        return rf"\x02{name}(?={NAME_END}){self.conditions}"
 
 
-def document(html: ColumnOrName) -> Column:
-    """The root element of a page: tags marked, entities decoded, comments and scripts dropped."""
-    marked = F.regexp_replace(html, _SOURCE_TAG, f"{_TAG_OPEN}$2{_TAG_CLOSE}")
-    quotes = _DOUBLE_QUOTE + _SINGLE_QUOTE
-    decoded = decode_entities(marked, f"\"'{quotes}{_TAG_OPEN}{_TAG_CLOSE}", substitutes=quotes)
-    return F.concat(F.lit(_TAG_OPEN + _TAG_CLOSE), decoded)
+@cache
+def document(html: str) -> Column:
+    """The root element of the pages in a column, with entities decoded and scripts dropped."""
+    escaped = _replaced(F.col(html), [("\x00", ""), *((own, _ESCAPES[own]) for own in OPEN + CLOSE)])
+    source = F.when(F.col(html).rlike(r"[\x00\x02\x03]"), escaped).otherwise(F.col(html))
+    marked = F.regexp_replace(source, _SOURCE_TAG, f"{OPEN}$4{CLOSE}$3")
+    decoded = decode_entities(marked, _ESCAPES, in_tag=r"[^\x02\x03]*+\x03")
+    return with_labelled_ends(F.concat(F.lit(OPEN + CLOSE), decoded))
 
 
 def matches(element: Column, tag: Tag) -> Column:
@@ -110,7 +109,7 @@ def outermost_by_row(element: Column, tag: Tag) -> Column:
 
 def children(element: Column, tag: Tag) -> Column:
     """The direct children that fit. For tables, use `body_rows` and `cells`."""
-    every_child = _all(element, f"{_skip_to(Tag().pattern)}({_flow_element()})")
+    every_child = _all(element, f"{_skip_to(Tag().pattern)}({_element()})")
     return F.filter(every_child, lambda child: matches(child, tag))
 
 
@@ -121,39 +120,37 @@ def flat_map(elements: Column, select: Callable[[Column], Column]) -> Column:
 
 def head_row(table: Column) -> Column:
     """The first row of the table's own `thead`, or null."""
-    to_head = rf"\A\x02{_until('table|thead')}\x02thead"
-    return _first(table, f"{to_head}{_until(_ENDS_ROW)}({_element('tr')})")
+    before = _content(rf"\x02(?!(?:table|thead){NAME_END})", _element("table"))
+    return find(_first(table, rf"\A\x02{before}({_element()})", group=2), Tag("tr"))
 
 
 def body_rows(table: Column) -> Column:
     """The table's own body rows, whether or not `tbody` and the end tags are written."""
-    head_or_foot = rf"\x02t(?:head|foot){_NAME_END}{_until(_ENDS_SECTION)}"
-    return F.array_remove(_all(table, f"({_element('tr')})|{head_or_foot}"), "")
+    return _parts(table, "tr", skipping="caption|tfoot|thead")
 
 
 def cells(row: Column, name: str = "td") -> Column:
     """The row's own `td` or `th` cells, not those of nested tables."""
-    other = "th" if name == "td" else "td"
-    return F.array_remove(_all(row, f"({_element(name)})|{_element(other)}"), "")
+    return _parts(row, name, skipping="th" if name == "td" else "td")
 
 
 def text(element: Column) -> Column:
     """All text inside an element, with nothing put between its children."""
-    return _restore_quotes(F.regexp_replace(element, r"\x02[^\x03]*\x03", ""))
+    return _unescaped(F.regexp_replace(element, r"\x02[^\x03]*\x03", ""))
 
 
 def attribute(element: Column, name: str) -> Column:
     """The value of an attribute, or null if the element lacks it."""
     value = r"""(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s\x03]*))?"""
-    return _restore_quotes(_first(element, rf"\A\x02[^\s/\x03]++{_seek(name)}{value}"))
+    return _unescaped(_first(element, rf"\A\x02[^\s/\x03]++{_seek(name)}{value}"))
 
 
 def _all(element: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(element, F.lit(f"(?i){pattern}"), group)
 
 
-def _first(element: Column, anchored_pattern: str) -> Column:
-    return F.get(_all(element, anchored_pattern), 0)
+def _first(element: Column, anchored_pattern: str, group: int = 1) -> Column:
+    return F.get(_all(element, anchored_pattern, group), 0)
 
 
 def _seek(attribute_name: str) -> str:
@@ -172,51 +169,41 @@ def _skip_to(start_tag: str) -> str:
     return r"\G(?:\A\x02)?+" + _content(rf"(?!{start_tag})\x02")
 
 
-def _up_to(names: str, *stepping_over: str) -> str:
-    """Pattern for content up to the next start or end tag with one of the names."""
-    return _content(rf"\x02(?!/?+(?:{names}){_NAME_END})", *stepping_over)
+def _parts(element: Column, name: str, skipping: str) -> Column:
+    """The outermost descendants of a name, apart from those inside the skipped elements."""
+    skipped = rf"(?=(?:{skipping}){NAME_END}){_after_bracket()}"
+    return F.array_remove(_all(element, rf"({_element(name)})|\x02{skipped}"), "")
+
 
+def _element(name: str | None = None) -> str:
+    """Pattern for a whole element, without its end tag."""
+    return rf"\x02{_after_bracket(name)}"
 
-def _balanced(names: str, depth: int = MAX_NESTING) -> str:
-    """Pattern for content up to the first end tag of the names that has no start tag in it."""
-    if depth == 0:
-        return _up_to(names, r"\x02(?!/)")
-    return _up_to(names, rf"\x02(?!/){_balanced(names, depth - 1)}\x02?")
 
+def _after_bracket(name: str | None = None) -> str:
+    rest_of_tag = rf"(?={NAME_END})[^\x03]*+\x03"
+    if name is None:
+        content = _element_content(r"\k<name>", "label")
+        return rf"(?:(?:{VOID}){rest_of_tag}|(?<name>[^\s/\x03]++){rest_of_tag}{content})"
+    content = "" if re.fullmatch(VOID, name) else _element_content(name, "named")
+    return f"{name}{rest_of_tag}{content}"
 
-def _until(names: str) -> str:
-    """Like `_up_to`, but tags inside nested tables do not count."""
-    return _up_to(names, rf"{_element('table')}\x02?")
 
+def _element_content(name: str, group: str) -> str:
+    """Pattern for all up to the end with the element's label, or else up to its own end tag."""
+    labelled = rf"\x02(?<{group}>\d++ )\x03" + _content(rf"\x02(?!/\k<{group}>)")
+    other_tag = rf"\x02(?!/?+{name}{NAME_END})"
+    flat = _content(other_tag)
+    for _ in range(FLAT_DEPTH):
+        flat = _content(other_tag, rf"\x02(?!/){flat}\x02")
+    return f"(?:{labelled}|{flat})"
 
-def _element(name: str | None) -> str:
-    """Pattern for a whole element. Where the end tag is missing, it ends as in a browser."""
-    if name is None:
-        return rf"\x02t[dh]{_NAME_END}{_until(_ENDS_CELL)}|{_flow_element()}"
-    if re.fullmatch(_VOID, name):
-        content = r"[^\x03]*\x03"
-    elif name == "table":
-        content = _balanced("table")
-    elif name == "tr":
-        content = _until(_ENDS_ROW)
-    elif name in ("td", "th"):
-        content = _until(_ENDS_CELL)
-    elif name == "p":
-        content = _up_to(_ENDS_PARAGRAPH)
-    elif name == "a":
-        content = _up_to("a|div", rf"\x02div{_balanced('div')}\x02?")
-    else:
-        content = _balanced(f"{name}|div")
-    return rf"\x02{name}(?={_NAME_END}){content}"
-
-
-def _flow_element() -> str:
-    """Pattern for a whole element of any name that can stand inside a cell."""
-    void = rf"\x02(?:{_VOID})(?={_NAME_END})[^\x03]*\x03"
-    other = r"\x02(?<name>[^\s/\x03]++)" + _balanced(r"\k<name>|div")
-    return "|".join((void, _element("a"), _element("p"), other))
-
-
-def _restore_quotes(value: Column) -> Column:
-    value = F.replace(value, F.lit(_DOUBLE_QUOTE), F.lit('"'))
-    return F.replace(value, F.lit(_SINGLE_QUOTE), F.lit("'"))
+
+def _unescaped(value: Column) -> Column:
+    return _replaced(value, [(escape, character) for character, escape in _ESCAPES.items()])
+
+
+def _replaced(value: Column, changes: list[tuple[str, str]]) -> Column:
+    for old, new in changes:
+        value = F.replace(value, F.lit(old), F.lit(new))
+    return value

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partdemand.extraction import audit, charts, listings, offers, pages, search
+from partdemand.functions.text import is_filled
 from partdemand.jobs import ingest
 from partdemand.operators import cleaning
 from partdemand.operators.categories import category_urls
@@ -84,14 +85,17 @@ def extract_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_chart_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which the charts write a date, how often, and the day it means, if any."""
     records = charts.extract_written_points(Tables(spark, data_dir).pages("chart"))
-    written = records.groupBy("date_text").agg(F.count("*").alias("records"))
+    dated = records.where(is_filled("date_text"))
+    written = dated.groupBy("date_text").agg(F.count("*").alias("records"))
     return cleaning.parse_chart_dates(written, "date_text")
 
 
 def clean_chart_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels on each chart, and whether they name the part that was asked for."""
     records = charts.extract_written_points(Tables(spark, data_dir).pages("chart"))
-    labels = records.selectExpr("part_id", "seq", "label AS chart_part", "part_id AS asked_for")
+    labels = records.where(is_filled("label")).selectExpr(
+        "part_id", "seq", "label AS chart_part", "part_id AS asked_for"
+    )
     return (
         cleaning.clean_chart_tokens(labels.distinct(), ["chart_part", "asked_for"])
         .selectExpr("part_id", "seq", "chart_part", "chart_part = asked_for AS label_matches")

@@ -14,22 +14,37 @@ BASE = "https://shop.example/"
 
 
 class _TreeParser(HTMLParser):
+    """Builds the tree that a browser would, for the elements that the tests use."""
+
+    TABLE_PARTS = ("table", "tbody", "thead", "tr", "td", "th")
+    SPECIAL = ("div", "p", "ul", "li", "button", *TABLE_PARTS)
+
     def __init__(self):
         super().__init__()
         self.builder, self.open_tags = TreeBuilder(), []
 
     def handle_starttag(self, tag, attrs):
+        if tag == "li":
+            self.close_element("li", set(self.SPECIAL) - {"div", "p"})
+        if tag in ("div", "p", "ul", "li", "table"):
+            self.close_element("p", ("button", *self.TABLE_PARTS))
         self.builder.start(tag, {name: value or "" for name, value in reversed(attrs)})
         self.open_tags.append(tag)
         if tag in ("br", "hr", "img", "input"):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        while tag in self.open_tags:
-            closed = self.open_tags.pop()
-            self.builder.end(closed)
-            if closed == tag:
-                break
+        if tag in self.TABLE_PARTS:
+            self.close_element(tag, ["table"])
+        elif tag in self.SPECIAL:
+            self.close_element(tag, [*self.TABLE_PARTS, {"li": "ul", "p": "button"}.get(tag)])
+        else:
+            self.close_element(tag, [] if tag == "root" else self.SPECIAL)
+
+    def close_element(self, tag, barriers):
+        nearest = next((name for name in self.open_tags[::-1] if name in (tag, *barriers)), None)
+        while nearest == tag and self.builder.end(self.open_tags.pop()).tag != tag:
+            pass
 
     def handle_data(self, data):
         if self.open_tags[-1] not in ("script", "style"):
@@ -90,16 +105,27 @@ def is_offer(quantity, mfg, company, country) -> bool:
     return bool(quantity and company and country) and mfg is not None
 
 
-def chart_records(html):
-    """Tuples of label, date and count; None for a record that cannot be used."""
+def written_records(html):
+    """Tuples of the cleaned label, the numbers of the date and the count's text."""
     payload, closed, _ = (html or "").partition('"_dataSource":"[')[2].partition(',"_layout"')
     for record in re.findall(r"{(.*?)}", payload if closed else ""):
         label, moment, count = re.split(r',?\\"\w+\\":', record)[1:]
-        try:
-            year, month, day = map(int, re.findall(r"\d+", moment)[:3])
-            yield re.sub("[^A-Za-z0-9,]", "", label), date(year, month + 1, day), int(count)
-        except ValueError:
-            yield None
+        yield re.sub("[^A-Za-z0-9,]", "", label), tuple(re.findall(r"\d+", moment)[:3]), count
+
+
+def chart_day(numbers) -> date | None:
+    try:
+        year, month, day = map(int, numbers)
+        return date(year, month + 1, day)
+    except ValueError:
+        return None
+
+
+def chart_records(html):
+    """Tuples of label, date and count; None for a record that cannot be used."""
+    for label, numbers, count in written_records(html):
+        usable = chart_day(numbers) and re.fullmatch(r"-?\d+", count)
+        yield (label, chart_day(numbers), int(count)) if usable else None
 
 
 class Listing:

@@ -2,11 +2,13 @@
 
 import random
 from datetime import date
+from html.entities import html5
 
+import pytest
 from pyspark.sql import functions as F
 
 from partdemand.extraction.audit import audit_page_yield
-from partdemand.extraction.charts import extract_demand
+from partdemand.extraction.charts import extract_demand, extract_written_points
 from partdemand.extraction.listings import extract_listing_cells, extract_product_fields
 from partdemand.extraction.offers import extract_offers
 from partdemand.extraction.search import extract_categories
@@ -39,7 +41,10 @@ def test_text_and_entities(spark):
         "&#937;&#x3a9;&#X1F600;&#39;&#150;&#65 ": "ΩΩ😀'–A ",
         "&#0;&#xD800;&#x110000;&#99999999999;": "\ufffd" * 4,
         "&unknown; &# &; a&b=c &amp x": "&unknown; &# &; a&b=c & x",
-        "a\x02b\x03c&#2;d": "abcd",
+        "&ohm;&plus;&half;&AMP;&comma; 5&microF &deg &notit;": "Ω+½&, 5µF ° ¬it;",
+        "".join(f"&{name} " for name in html5): "".join(f"{text} " for text in html5.values()),
+        "a\x02b\x03c&#2;d\x04\x05\x00o": "a\x02b\x03c\x02d\x04\x05o",
+        "x<textarea rows='>'>\n<b>&lt;</textarea>y": "x<b><y",
         "": "",
         None: None,
     }
@@ -53,6 +58,7 @@ def test_attributes(spark):
         "<a href=/p/1?a=b&amp;c>": "/p/1?a=b&c",
         '<a title=" href=no" href="&quot;1&quot; > 0" href="second">': '"1" > 0',
         "<a href>": "",
+        "<a href='?a&copy=1&region&deg&equals;2'>": "?a&copy=1&region°=2",
         '<a hreflang="en">': None,
         '<abbr href="x"><i title="<a href=y>">': None,
     }
@@ -69,7 +75,10 @@ def test_children_are_direct(spark):
         "<span><span></span><div>a</div></span><div>b": ["b"],
         "<p>a<div>b</div>": ["b"],
         "<div><b>a</div><div>b</div>": ["a", "b"],
-        "<div>" * 9 + "a" + "</div>" * 9 + "<div>b</div>": ["a", "b"],
+        "<p><span><div>a</div></span><ul><li><div>b<li>c</ul><div>d": ["a", "d"],
+        "</div><div>a</span></body>b</div></div><div/>c": ["ab", "c"],
+        **{f"{'<div>' * depth}a{'</div>' * depth}<div>b</div>": ["a", "b"] for depth in range(1, 12)},
+        f"<div>{'<span>' * 300}a</i></div><div>b</div>": ["a", "b"],
     }
     found = selected(
         spark, cases, lambda root: F.transform(markup.children(root, Tag("div")), markup.text)
@@ -89,11 +98,35 @@ def test_tables(spark):
         "<table><tr><td><table id=t><tr><td>a</table><td>b</table>": [["a"]],
         "<table id=t><thead><tr><td>h<tbody><tr><td>a<tbody><tr><tfoot><tr><td>f": [["a"], []],
         "<table id=t><tr><td>cut o": [["cut o"]],
+        "<table id=t><td>a<td><div>b</tr><td>c<tr><table><tr><td>d": [["a", "b"], ["c"], []],
         "<table id=T><tr><td>a</table>": None,
     }
     assert selected(spark, cases, cell_texts) == cases
 
 
+@pytest.mark.parametrize("depth", [11, 50, 500])
+def test_markup_of_any_depth_loses_nothing(spark, depth):
+    tables = f"{'<table><tr><td>' * depth}1{'</td></tr></table>' * depth}.5"
+    page = site.listing_page(*map(site.product_row, "abc", ["1", tables, "3"]))
+    cells = extracted(spark, extract_listing_cells, "listing", page)
+    assert [text for _, header, text in cells if header == "Price"] == ["1", "1.5", "3"]
+
+    offer = site.offer_row("5", f"{'<div>' * depth}M{'</div>' * depth}icro", "B", "X")
+    offers = extracted(spark, extract_offers, "offers", site.offers_page(offer))
+    assert offers[3:] == [(4, "5", "Micro", "B", "X")]
+
+
+def test_unclosed_and_stray_tags_in_multiline_cells(spark):
+    cases = {
+        "<span><div><span>a</div><div>b</div></span><div>out</div>": "a\nb",
+        "<span><div>a</div></div><div>b</div></span>": "a\nb",
+        "<span><div>a</span>z</div><div>b</div></span>": "az\nb",
+    }
+    page = site.listing_page(*(f"<tr><td>{cell}</td></tr>" for cell in cases), headers=["A"])
+    cells = extracted(spark, extract_listing_cells, "listing", f"<div><span>{page}")
+    assert [text for _, _, text in cells] == list(cases.values())
+
+
 def test_a_very_large_page_is_read_whole(spark):
     rows = [site.product_row(str(number), "<i>9</i>" * (number % 7)) for number in range(3000)]
     page = site.listing_page(*rows, site.product_row("last", "<b>1&amp;</b> " * 50_000))
@@ -196,11 +229,21 @@ def random_markup(rng: random.Random, depth: int, in_link: bool = False) -> str:
     return f"<{name}{attributes}>{content}</{name}>"
 
 
-def test_random_cells_read_as_in_a_parsed_tree(spark):
+def tag_soup(rng: random.Random, depth: int) -> str:
+    """Tidy markup among start and end tags that need not belong together."""
+    names = ["div", "div", "span", "span", "span", "label", "p", "ul", "li"]
+    tags = (f"<{rng.choice(['', '', '/'])}{rng.choice(names)}>" for _ in range(2 * depth))
+    return "".join(tag + random_markup(rng, rng.randrange(3)) * rng.randrange(2) for tag in tags)
+
+
+@pytest.mark.parametrize(
+    "make", [random_markup, tag_soup, lambda *draw: tag_soup(*draw).replace("<p>", "<span>")]
+)
+def test_random_cells_read_as_in_a_parsed_tree(spark, make):
     rng = random.Random(0)
 
     def cell(tag):
-        return f"<td data-atag={tag}>{random_markup(rng, 5)}{random_markup(rng, 3)}</td>"
+        return f"<td data-atag={tag}>{make(rng, 5)}{make(rng, 3)}</td>"
 
     rows = [f"<tr>{cell('tr-product')}{cell('tr-supplier')}</tr>" for _ in range(1500)]
     html = site.listing_page(*rows, headers=["A", "B"])
@@ -243,3 +286,13 @@ def test_chart_records_keep_their_numbers(spark):
         (1, "AB12X", day, 3),
         (7, "a,bc", date(2021, 12, 31), -2),
     ]
+
+
+def test_labels_dates_and_counts_are_read_independently(spark):
+    page = site.chart_page(
+        site.chart_record("new Date(2021, 1, 30, 0)", 1.5, "a"), site.chart_record("null", 7, "b")
+    )
+    assert extracted(spark, extract_written_points, "chart", page) == [
+        (1, r"\"a\"", "2021,1,30", ""),
+        (2, r"\"b\"", "", "7"),
+    ]

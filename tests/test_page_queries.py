@@ -47,12 +47,14 @@ def test_chart_points_dates_and_labels(spark, data_dir, capture):
     points = list(numbered(capture, "chart", brute_force.chart_records))
     assert_same_rows(pages.extract_demand(spark, data_dir), points)
 
-    dates = pages.parse_chart_dates(spark, data_dir).dropna().select("search_date", "records")
-    assert_same_rows(dates, Counter(point[4] for point in points).items())
+    written = list(numbered(capture, "chart", brute_force.written_records))
+    dates = Counter(record[4] for record in written if record[4])
+    expected = [(",".join(day), count, brute_force.chart_day(day)) for day, count in dates.items()]
+    assert_same_rows(pages.parse_chart_dates(spark, data_dir), expected)
 
     labels = {
         (part, seq, label, label == re.sub("[^A-Za-z0-9,]", "", part))
-        for part, seq, _, label, *_ in points
+        for part, seq, _, label, *_ in written
     }
     assert_same_rows(pages.clean_chart_tokens(spark, data_dir), labels)
 
