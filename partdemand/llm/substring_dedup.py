@@ -23,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partdemand.llm.batches import Columns, map_slices, map_to_rows, per_row, slices, tuples
+from partdemand.llm.batches import (
+    Columns,
+    map_slices,
+    map_to_rows,
+    per_row,
+    slices,
+    sorted_distinct,
+    tuples,
+)
 from partdemand.llm.frames import fields, pack, stage, text_of, unpack
 from partdemand.llm.suffix_automaton import SuffixAutomaton
 from partdemand.llm.words import Words, combine, equal_groups, fold_windows
