@@ -26,7 +26,6 @@ from partdemand.llm.batches import (
     to_batch,
 )
 from partdemand.llm.frames import stage
-from partdemand.operators.joins import lookup
 
 # The vectors of one shard hold about this many numbers.
 _SHARD_VALUES = 1 << 19

@@ -35,7 +35,7 @@ from partdemand.llm.batches import (
 from partdemand.llm.frames import fields, pack, stage, text_of, unpack
 from partdemand.llm.suffix_automaton import SuffixAutomaton
 from partdemand.llm.words import Words, combine, equal_groups, fold_windows
-from partdemand.operators.joins import lookup
+from partdemand.operators.joins import MAX_BROADCAST_KEYS, prefilter
 
 # Together these bound a shard, whose automaton takes some 300 bytes for each word.
 WINDOWS_PER_PASSAGE = 512
@@ -69,6 +69,8 @@ def remove_repeated_substrings(
     key = F.struct("doc_id", "row_hash").alias("key")
     found = _stream_through_automata(passages, visits, min_words, max_broadcast_bytes)
     spans = stage(found.groupBy(key).agg(_collected_spans()), "spans")
+    if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MAX_BROADCAST_KEYS:
+        spans = F.broadcast(spans)
     cut = per_row(
         lambda: _cut_spans,
         "n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>,"
@@ -76,7 +78,7 @@ def remove_repeated_substrings(
         text=text_of("row.text").cast("binary"),
         spans=F.col("spans"),
     )
-    results = lookup(rows.select("row", key), spans, "key", "left").select("row", cut.alias("cut"))
+    results = rows.select("row", key).join(spans, "key", "left").select("row", cut.alias("cut"))
     return unpack(results, fields("cut", "n_words", "n_removed", "removed_spans", "kept_text"))
 
 
@@ -102,7 +104,9 @@ def _reference_passages(texts: DataFrame, width: int) -> DataFrame:
                     stop = min(start + WINDOWS_PER_PASSAGE, end) + width - 1
                     yield doc_id, row_hash, start, b" ".join(words[start:stop])
 
-    marked = texts.join(stage(suspects, "suspects"), "row_hash")
+    suspects = stage(suspects, "suspects")
+    (texts,) = prefilter([texts], suspects, "row_hash")
+    marked = texts.join(suspects, "row_hash")
     marked = marked.selectExpr("doc_id", "row_hash", "binary(text) AS text", "spans")
     passages = map_to_rows(marked, cut, "doc_id bigint, row_hash bigint, start int, text binary")
     numbered = passages.withColumn("passage", F.monotonically_increasing_id())
