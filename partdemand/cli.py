@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partdemand.jobs import catalog, categories, full_run, ingest, inventory, registry, training
+from partdemand.jobs.market import append_market_run
+from partdemand.operators.scoring import HISTORY_MONTHS
 from partdemand.plans.directory import all_queries
 from partdemand.session import get_session
 from partdemand.sources.schemas import INPUT_TABLES
@@ -30,6 +32,8 @@ BATCH_JOBS = {
     "discover-categories": categories.discover_categories,
     "refresh-categories": categories.refresh_categories,
     "build-catalog": catalog.build_catalog,
+    "append-catalog-run": catalog.append_catalog_run,
+    "append-market-run": append_market_run,
     "upsert-catalog": catalog.upsert_catalog,
     "rate-inventory": inventory.rate_inventory,
     "rate-pages": inventory.rate_inventory_from_pages,
@@ -54,6 +58,8 @@ STREAMING_JOBS = {
 
 OPTIONS = {
     "as_of": {"type": date.fromisoformat, "required": True, "help": "the day that counts as today"},
+    "base_url": {"help": "the address of the site, against which its links are resolved"},
+    "months": {"type": int, "choices": HISTORY_MONTHS, "help": "how much search history to use"},
     "manufacturer": {"help": "only this manufacturer"},
     "names": {"nargs": "+", "required": True, "help": "manufacturers"},
     "parts": {"nargs": "+", "help": "part numbers to rate instead of the watchlist"},

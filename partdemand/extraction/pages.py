@@ -1,10 +1,12 @@
 """Operations on captured pages of any kind."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.functions.text import is_filled
-from partdemand.operators.joins import lookup
+from partdemand.operators.joins import lookup, prefilter
 
 KINDS = ("search", "listing", "offers", "chart")
 
@@ -12,10 +14,20 @@ KINDS = ("search", "listing", "offers", "chart")
 PAGE_ID = ("kind", "page_key", "seq")
 
 
-def pages_for_keys(keys: DataFrame, pages: DataFrame, key_column: str) -> DataFrame:
-    """The pages that were captured for one of the keys. A repeated key counts once."""
-    wanted = keys.select(F.col(key_column).alias("page_key")).distinct()
-    return lookup(pages, wanted, "page_key", "left_semi").select(*pages.columns)
+def pages_for_keys(
+    keys: DataFrame, pages: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What `parse` makes of the pages that were captured for one of the distinct `keys`.
+
+    The first column of `keys` is the page key, under the name that `parse` gives it; `seq` may
+    follow. Raw pages are never shuffled by key: they are thinned at the scan if the keys are few,
+    and the exact join comes after the parse. It is an inner join, as Spark would move a semi join
+    back in front.
+    """
+    on = ["page_key", *keys.columns[1:]]
+    (likely,) = prefilter([pages], keys.toDF(*on), on)
+    parsed = parse(likely)
+    return lookup(parsed, keys, keys.columns).select(*parsed.columns)
 
 
 def page_records(pages: DataFrame, records: Column, key_name: str, number_name: str) -> DataFrame:

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partdemand.extraction.pages import pages_for_keys
+from partdemand.functions.urls import SHOP_URL
+from partdemand.jobs.categories import category_store, discover_categories
 from partdemand.operators import catalog, pagination
 from partdemand.operators.categories import category_urls
+from partdemand.operators.joins import lookup
 from partdemand.sources import schemas
 from partdemand.sources.scratch import materialize
 from partdemand.sources.store import KeyedStore, Store
 from partdemand.sources.tables import Tables
 
 
-def catalog_store(spark: SparkSession, output: str) -> Store:
-    return Store(spark, f"{output}/catalog", schemas.CATALOG)
+def catalog_store(spark: SparkSession, output: str) -> KeyedStore:
+    """The products of the complete listings, each of which is written or withdrawn whole."""
+    return KeyedStore(spark, f"{output}/catalog", schemas.CATALOG, ["listing_url"])
 
 
 def listing_report(spark: SparkSession, output: str) -> KeyedStore:
@@ -40,13 +43,48 @@ def build_catalog(
     if captured_before is not None:
         pages = pages.where(F.col("captured_at") < F.lit(captured_before).cast("timestamp_ntz"))
 
-    parsed = catalog.parse_catalog_pages(pages_for_keys(wanted, pages, "url"))
-    parsed = materialize(parsed.dropDuplicates(pagination.PAGE), "listing-pages")
+    products, verdicts = _judge_crawl(wanted, pages)
+    added = store.append(products, compact=False)
+    # The report follows the rows, so it never calls a listing complete that is not stored. If a run
+    # stops in between, the next one finds that listing stored and reports it then.
+    reported = report.read().where("status = 'complete'")
+    unreported = stored.toDF("listing_url").join(reported, "listing_url", "left_anti")
+    unreported = unreported.withColumn("status", F.lit("complete"))
+    report.upsert(verdicts.unionByName(unreported, allowMissingColumns=True))
+    return added
+
+
+def append_catalog_run(tables: Tables, output: str, base_url: str = SHOP_URL) -> DataFrame:
+    """Add a further crawl to the append-only `catalog_rows`, as one dated load for each listing.
+
+    New categories are stored first and their listings count too. A load is dated by the page that
+    ends it, and is skipped if the store has it. Listings that are not complete keep their earlier
+    loads and are reported in `listing_status`. Returns the store, marking the rows just `appended`.
+    """
+    discover_categories(tables, output, base_url=base_url)
+    urls = category_urls(category_store(tables, output).read())
+    products, verdicts = _judge_crawl(urls, tables.pages("listing"))
+
+    store = Store(tables.spark, f"{output}/catalog_rows", schemas.CATALOG_ROWS)
+    store.seed(tables.read("catalog_rows").distinct())
+    ends = tables.read("snapshots").where("kind = 'listing'")
+    ends = ends.selectExpr("page_key AS listing_url", "seq AS end_seq", "captured_at AS loaded_at")
+    loads = verdicts.join(ends, ["listing_url", "end_seq"]).select(*catalog.LOAD)
+    new_loads = loads.subtract(store.read().select(*catalog.LOAD).distinct())
+    store.append(lookup(products, new_loads, "listing_url"))
+    listing_report(tables.spark, output).upsert(verdicts)
+    appended = F.col("batch") == store.last_batch()
+    return store.read_batches().withColumn("appended", appended).drop("batch")
+
+
+def _judge_crawl(urls: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The products of the complete listings among the `urls`, and the verdict on each of these."""
+    parsed = catalog.parse_catalog_pages(urls, pages).dropDuplicates(pagination.PAGE)
+    parsed = materialize(parsed, "listing-pages")
     marked = materialize(pagination.mark_accepted(parsed.drop("rows")), "accepted-pages")
-    verdicts = pagination.with_uncaptured(pagination.listing_verdicts(marked), wanted)
-    verdicts = report.upsert(verdicts)
+    verdicts = pagination.listing_verdicts(marked)
     kept_pages = pagination.keep_complete_listings(marked, verdicts)
-    return store.append(catalog.catalog_from_pages(parsed, kept_pages))
+    return catalog.catalog_from_pages(parsed, kept_pages), pagination.with_uncaptured(verdicts, urls)
 
 
 def stored_listings(spark: SparkSession, output: str) -> DataFrame:

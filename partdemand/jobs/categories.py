@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partdemand.functions.urls import SHOP_URL
 from partdemand.operators import categories
 from partdemand.sources import schemas
 from partdemand.sources.scratch import materialize
@@ -15,7 +16,9 @@ def category_store(tables: Tables, output: str) -> Store:
     return store.seed(tables.read("categories"))
 
 
-def discover_categories(tables: Tables, output: str, manufacturer: str | None = None) -> DataFrame:
+def discover_categories(
+    tables: Tables, output: str, manufacturer: str | None = None, base_url: str = SHOP_URL
+) -> DataFrame:
     """Append and return the categories not seen before.
 
     They are those of all registered manufacturers, or of one that need not be registered.
@@ -23,17 +26,18 @@ def discover_categories(tables: Tables, output: str, manufacturer: str | None =
     store = category_store(tables, output)
     pages = tables.pages("search")
     if manufacturer is None:
-        new = categories.discover_categories(tables.read("manufacturers"), pages, store.read())
+        registered = tables.read("manufacturers")
+        new = categories.discover_categories(registered, pages, store.read(), base_url)
     else:
-        seen = categories.seen_categories(pages.where(F.col("page_key") == manufacturer))
+        seen = categories.seen_categories(pages.where(F.col("page_key") == manufacturer), base_url)
         new = categories.new_categories(seen, store.read())
     return store.append(new)
 
 
-def refresh_categories(tables: Tables, output: str) -> DataFrame:
+def refresh_categories(tables: Tables, output: str, base_url: str = SHOP_URL) -> DataFrame:
     """Write a version with current URLs and sizes. Returns it with each category's `outcome`."""
     store = category_store(tables, output)
-    merged = categories.refresh_categories(store.read(), tables.pages("search"))
+    merged = categories.refresh_categories(store.read(), tables.pages("search"), base_url)
     merged = materialize(merged, "refreshed-categories")
     store.replace(merged)
     return merged

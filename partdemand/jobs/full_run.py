@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partdemand.functions.urls import SHOP_URL
 from partdemand.jobs.catalog import build_catalog, catalog_store
 from partdemand.jobs.categories import category_store, discover_categories
 from partdemand.jobs.inventory import rate_inventory_from_pages
@@ -13,12 +14,19 @@ from partdemand.sources.store import publish
 from partdemand.sources.tables import Tables
 
 
-def find_hottest_parts(tables: Tables, as_of: date, output: str, count: int = 20) -> DataFrame:
+def find_hottest_parts(
+    tables: Tables,
+    as_of: date,
+    output: str,
+    count: int = 20,
+    months: int = 12,
+    base_url: str = SHOP_URL,
+) -> DataFrame:
     """Discover categories, build their catalog, rate its models, and write and return the best.
 
     Every stage adds only what its store lacks, so after a stop the same call finishes the run.
     """
-    discover_categories(tables, output)
+    discover_categories(tables, output, base_url=base_url)
     build_catalog(tables.with_location("categories", category_store(tables, output).path), output)
     models = (
         catalog_store(tables.spark, output)
@@ -26,5 +34,5 @@ def find_hottest_parts(tables: Tables, as_of: date, output: str, count: int = 20
         .groupBy(F.col("product_model").alias("part_id"))
         .agg(F.min("price").alias("min_price"))
     )
-    rated = rated_parts(rate_inventory_from_pages(tables, models, as_of, output))
+    rated = rated_parts(rate_inventory_from_pages(tables, models, as_of, output, months))
     return publish(hottest_parts(rated.join(models, "part_id"), count), f"{output}/hottest_parts")

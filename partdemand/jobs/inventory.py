@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partdemand.operators import inventory, scoring
-from partdemand.operators.joins import lookup
 from partdemand.sources.inventory_csv import InventoryCsv
 from partdemand.sources.scratch import materialize
 from partdemand.sources.store import publish
@@ -20,22 +19,24 @@ def inventory_csv(spark: SparkSession, output: str) -> InventoryCsv:
 def append_inventory_csv(rated: DataFrame, as_of: date, output: str) -> None:
     """Append rated offers, except for parts that the folder already has as of that day."""
     folder = inventory_csv(rated.sparkSession, output)
-    written = folder.read().where(F.col("as_of") == as_of).select("part_id").distinct()
-    folder.append(lookup(rated, written, "part_id", "left_anti").withColumn("as_of", F.lit(as_of)))
+    missing = rated.join(folder.written_parts(as_of), "part_id", "left_anti")
+    folder.append(missing.withColumn("as_of", F.lit(as_of)))
 
 
-def rate_inventory(tables: Tables, parts: DataFrame, as_of: date, output: str) -> DataFrame:
+def rate_inventory(
+    tables: Tables, parts: DataFrame, as_of: date, output: str, months: int = 12
+) -> DataFrame:
     """Rate the parts from the `offers` and `demand` tables, write their offers and return them."""
-    rated = inventory.rate_inventory(parts, tables.read("offers"), tables.read("demand"), as_of)
-    return _deliver(rated, as_of, output)
+    offers, demand = tables.read("offers"), tables.read("demand")
+    return _deliver(inventory.rate_inventory(parts, offers, demand, as_of, months), as_of, output)
 
 
 def rate_inventory_from_pages(
-    tables: Tables, parts: DataFrame, as_of: date, output: str
+    tables: Tables, parts: DataFrame, as_of: date, output: str, months: int = 12
 ) -> DataFrame:
     """Rate the parts from their captured pages, write their offers and return them."""
     offer_pages, chart_pages = tables.pages("offers"), tables.pages("chart")
-    rated = inventory.rate_inventory_from_pages(parts, offer_pages, chart_pages, as_of)
+    rated = inventory.rate_inventory_from_pages(parts, offer_pages, chart_pages, as_of, months)
     return _deliver(rated, as_of, output)
 
 

@@ -11,16 +11,13 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.models.features import WEEKS, total, weekly_profiles
 from partdemand.operators.joins import lookup
 from partdemand.sources.scratch import materialize
 
-# Bounds the cells of an order, and so the window that lines them up.
-_MAX_PLANES = 20
-
 
 def similar_demand_parts(
     demand: DataFrame, as_of: date, count: int = 5, block_size: int = 1024, seed: int = 1
@@ -66,22 +63,30 @@ def _with_blocks(profiles: DataFrame, parts: int, blocks: int, seed: int) -> Dat
     depth = math.ceil(math.log2(max(blocks, 1)))
     # The more blocks, the likelier one order parts two neighbours, so the more orders are drawn.
     orders = 1 + 2 * depth
-    planes = np.random.default_rng(seed).normal(size=(orders, min(depth + 4, _MAX_PLANES), WEEKS))
+    planes = np.random.default_rng(seed).normal(size=(orders, depth + 4, WEEKS))
     # A plane whose weights sum to zero ignores a profile's mean, as the correlation does.
     planes = (planes - planes.mean(axis=2, keepdims=True)).round(5)
     all_planes = F.from_json(F.lit(json.dumps(planes.tolist())), "array<array<array<double>>>")
     cell = F.aggregate(
         F.get(all_planes, "order_no"),
-        F.lit(0),
+        F.lit(0).cast("bigint"),
         lambda code, plane: code * 2
         + (total(F.zip_with(plane, "profile", lambda a, b: a * b)) > 0).cast("int"),
     )
     celled = profiles.withColumn("order_no", F.explode(F.lit(list(range(orders)))))
     celled = materialize(celled.withColumn("cell", cell), "profile-cells")
 
-    in_order = Window.partitionBy("order_no").orderBy("cell")
+    def parts_before(keys: list[str], order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*keys).orderBy(order)) - F.col("count")
+
+    # Cells are lined up in two steps, so a window holds about the square root of their number.
+    region = ["order_no", "region"]
     cells = celled.groupBy("order_no", "cell").count()
-    cells = cells.withColumn("before", F.sum("count").over(in_order) - F.col("count"))
+    cells = cells.withColumn("region", F.shiftright("cell", depth // 2 + 2))
+    regions = cells.groupBy(*region).agg(F.sum("count").alias("count"))
+    regions = regions.select(*region, parts_before(region[:1], "region").alias("earlier"))
+    cells = cells.join(regions, region)
+    cells = cells.withColumn("before", F.col("earlier") + parts_before(region, "cell"))
     # A crowded cell spans several blocks, and its parts are dealt out over them by hash.
     position = F.col("before") + F.pmod(F.xxhash64("order_no", "part_id"), "count")
     return lookup(celled, cells, ["order_no", "cell"]).select(

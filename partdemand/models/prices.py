@@ -5,9 +5,10 @@ folds by id, and each fold is estimated by a model of the others, so every estim
 honest test.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,32 +19,36 @@ from partdemand.sources.scratch import materialize
 
 # Keeps `exp` inside the range of a double.
 _MAX_LOG_PRICE = 700
+# Few words share a weight. In a huge vocabulary more of them do, so that the model stays bounded.
+_WEIGHTS_PER_WORD = 64
+_MAX_WEIGHTS = 1 << 22
 
 
-def estimate_prices(catalog_rows: DataFrame, folds: int = 4, vocabulary: int = 800) -> DataFrame:
+def estimate_prices(catalog_rows: DataFrame, folds: int = 4) -> DataFrame:
     """Every current product with its positive `price`, if it has one, and an `estimate`.
 
-    The model has a weight for each of the `vocabulary` most common words. A fold with no prices
-    to learn from is estimated at 1.
+    Every word and supplier is hashed to a weight. A fold with no prices to learn from is estimated
+    at 1.
     """
     products = materialize(_described_products(catalog_rows, folds), "described-products")
     priced_folds = set(products.dropna(subset="price").agg(F.collect_set("fold")).first()[0])
-    if priced_folds:
-        words = CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=vocabulary, binary=True
-        )
-        products = materialize(words.fit(products).transform(products).drop("words"), "features")
-    ridge = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
+    words = products.select(F.explode("words").alias("word"))
+    distinct_words = words.agg(F.approx_count_distinct("word")).first()[0]
+    weights = min(max(_WEIGHTS_PER_WORD * distinct_words, 1), _MAX_WEIGHTS)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=weights, binary=True)
+    products = materialize(hashing.transform(products).drop("words"), "features")
 
     def estimate_fold(fold: int) -> DataFrame:
         held_out = products.where(F.col("fold") == fold)
         if not priced_folds - {fold}:
             return held_out.selectExpr(*PRODUCT, "price", "1D AS estimate")
+        ridge = LinearRegression(solver="l-bfgs", maxIter=50, regParam=1e-4, standardization=False)
         model = ridge.fit(products.where(F.col("fold") != fold).dropna(subset="price"))
         estimate = f"exp(least(greatest(prediction, -{_MAX_LOG_PRICE}), {_MAX_LOG_PRICE}))"
         return model.transform(held_out).selectExpr(*PRODUCT, "price", f"{estimate} AS estimate")
 
-    return reduce(lambda done, fold: done.union(fold), map(estimate_fold, range(folds)))
+    with ThreadPoolExecutor(folds) as pool:
+        return reduce(lambda done, fold: done.union(fold), pool.map(estimate_fold, range(folds)))
 
 
 def held_out_error(estimates: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from partdemand.operators import scoring
 from partdemand.operators.joins import lookup
 from partdemand.operators.offers import with_units
+from partdemand.operators.set_cover import greedy_cover
 from partdemand.operators.set_similarity import similar_sets
 from partdemand.sources.scratch import materialize
 
@@ -109,3 +110,15 @@ def mirrored_brokers(offers: DataFrame, threshold: float = 0.7, min_parts: int =
     """All pairs of brokers whose lists of parts have at least this Jaccard similarity."""
     pairs = similar_sets(stock_lists(offers).toDF("owner", "item"), threshold, min_parts)
     return pairs.toDF("company_a", "company_b", "shared_parts", "similarity")
+
+
+def shortlist_brokers(offers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Whom to ask for each hot part on offer, so that few brokers are needed in all.
+
+    Gives each part's `rating`, its number of `brokers`, and the `company` on the shortlist.
+    """
+    hot = ratings.where(scoring.is_hot())
+    links = materialize(lookup(stock_lists(offers), hot, "part_id"), "hot-stock")
+    parts = links.groupBy("part_id", "rating").agg(F.count("*").alias("brokers"))
+    cover = greedy_cover(links.selectExpr("company AS owner", "part_id AS item"))
+    return parts.join(cover.selectExpr("item AS part_id", "owner AS company"), "part_id")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.extraction.listings import catalog_fields, read_pages
+from partdemand.extraction.pages import pages_for_keys
 from partdemand.functions.text import is_filled
 from partdemand.operators import pagination
 from partdemand.operators.cleaning import parse_prices
@@ -11,6 +12,7 @@ from partdemand.operators.ordering import last_per_key, top_per_key
 
 PRODUCT = ["listing_url", "product_id"]
 DETAILS = ["mfr_part", "product_model", "product_name", "price_text", "part_status", "supplier"]
+LOAD = ["listing_url", "loaded_at"]
 CATALOG_COLUMNS = [*PRODUCT, *DETAILS[:3], "price", *DETAILS[3:]]
 
 # Spark sorts by a prefix of the first key, and all URLs begin alike.
@@ -22,14 +24,16 @@ def as_catalog(products: DataFrame, *extra: str) -> DataFrame:
     return parse_prices(products).select(*CATALOG_COLUMNS, *extra)
 
 
-def parse_catalog_pages(listing_pages: DataFrame) -> DataFrame:
-    """One row for each captured page, with its summary, `captured_at` and product `rows`.
+def parse_catalog_pages(urls: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """Each page captured for the distinct `urls`, with its summary, time and product `rows`.
 
     Judging the pages and picking the products both read this, so drop the copies of a page and
     store it in between.
     """
-    summary = pagination.summary_columns(F.sort_array("rows.product.product_id"))
-    return read_pages(listing_pages, catalog_fields).withColumns(summary)
+    parsed = pages_for_keys(
+        urls.toDF("listing_url"), listing_pages, lambda pages: read_pages(pages, catalog_fields)
+    )
+    return parsed.withColumns(pagination.summary_columns(F.sort_array("rows.product.product_id")))
 
 
 def catalog_from_pages(parsed_pages: DataFrame, kept_pages: DataFrame) -> DataFrame:
@@ -95,9 +99,8 @@ def price_history(catalog_rows: DataFrame) -> DataFrame:
 
 def load_changes(catalog_rows: DataFrame) -> DataFrame:
     """The products added, removed or changed between each listing's last two loads."""
-    load = ["listing_url", "loaded_at"]
     last_two = (
-        top_per_key(catalog_rows.select(*load).distinct(), load[:1], [F.desc("loaded_at")], 2)
+        top_per_key(catalog_rows.select(*LOAD).distinct(), LOAD[:1], [F.desc("loaded_at")], 2)
         .withColumn("loads", F.count("*").over(Window.partitionBy("listing_url")))
         .where("loads = 2")
     )
@@ -108,7 +111,7 @@ def load_changes(catalog_rows: DataFrame) -> DataFrame:
 
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
-        catalog_rows.join(last_two, load)
+        catalog_rows.join(last_two, LOAD)
         .groupBy(*_PRODUCT_SORT_KEY)
         .agg(in_load(2).alias("old"), in_load(1).alias("new"))
         .where("NOT old <=> new")

@@ -1,6 +1,6 @@
 """The catalog seen from the marketplace. A product's model is the marketplace's part number."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.functions.text import is_filled
@@ -10,8 +10,10 @@ from partdemand.operators.categories import PAIR
 from partdemand.operators.cleaning import parse_prices
 from partdemand.operators.inventory import watched_parts
 from partdemand.operators.joins import lookup
-from partdemand.operators.offers import with_units
+from partdemand.operators.listing_rows import ACTIVE
+from partdemand.operators.offers import stock_totals
 from partdemand.operators.ordering import top_per_key
+from partdemand.sources.scratch import materialize
 
 
 def _listed_parts(catalog_rows: DataFrame) -> DataFrame:
@@ -33,13 +35,8 @@ def watchlist_from_catalog(catalog_rows: DataFrame, watchlist: DataFrame) -> Dat
 
 def rated_catalog(catalog_rows: DataFrame, ratings: DataFrame, offers: DataFrame) -> DataFrame:
     """Every current product with its rating, and the brokers and units behind the given offers."""
-    stock = (
-        with_units(offers)
-        .groupBy("part_id")
-        .agg(F.count_distinct("company").alias("brokers"), F.sum("units").alias("units"))
-    )
     market = (
-        ratings.join(stock, "part_id", "full")
+        ratings.join(stock_totals(offers), "part_id", "full")
         .where(is_filled("part_id"))
         .withColumnRenamed("part_id", "product_model")
     )
@@ -89,3 +86,49 @@ def manufacturer_demand_rollup(catalog_rows: DataFrame, ratings: DataFrame) -> D
             F.avg("rating").alias("mean_rating"),
         )
     )
+
+
+def retirements(catalog_rows: DataFrame) -> DataFrame:
+    """Each model, as `part_id`, with the first day on which a product of it stopped being active.
+
+    Once copies are gone a product has one row for each load, so its window is small.
+    """
+    loads = catalog_rows.where(is_filled("product_id") & is_filled("part_status"))
+    loads = loads.select(*PRODUCT, "loaded_at", "product_model", "part_status").distinct()
+    before = F.lag("part_status").over(Window.partitionBy(*PRODUCT[::-1]).orderBy("loaded_at"))
+    return (
+        loads.withColumn("retires", (before == ACTIVE) & (F.col("part_status") != ACTIVE))
+        .where(F.col("retires") & is_filled("product_model"))
+        .groupBy(F.col("product_model").alias("part_id"))
+        .agg(F.min("loaded_at").cast("date").alias("retired_on"))
+    )
+
+
+def retirement_demand_shift(catalog_rows: DataFrame, demand: DataFrame, days: int = 28) -> DataFrame:
+    """Each retired model's mean searches in the `days` before its retirement and from then on.
+
+    `lift` is their ratio, and `market_lift` is that of all parts over the same days, which tells a
+    run on the last stock from a busy season. Missing days are not filled in.
+    """
+    retired = materialize(retirements(catalog_rows), "retirements")
+    first, last = retired.agg(F.min("retired_on") - days, F.max("retired_on") + days).first()
+    series = scoring.daily_series(demand.where(F.col("search_date").between(first, last)))
+    points = series.selectExpr("part_id", "search_date", "double(searches)", "1L AS points")
+
+    def means(dated: DataFrame, key: str) -> DataFrame:
+        offset = F.datediff("search_date", "retired_on")
+        sides = {"mean_before": offset.between(-days, -1), "mean_after": offset.between(0, days - 1)}
+        ratios = (
+            (F.sum(F.when(side, F.col("searches"))) / F.sum(F.when(side, F.col("points")))).alias(name)
+            for name, side in sides.items()
+        )
+        return dated.groupBy(key).agg(*ratios).withColumn("lift", F.try_divide("mean_after", "mean_before"))
+
+    daily = points.groupBy("search_date").sum("searches", "points").toDF(*points.columns[1:])
+    around = retired.select("retired_on").distinct().selectExpr(
+        "retired_on", f"explode(sequence({-days}, {days - 1})) AS offset"
+    )
+    market = means(daily.join(around, F.expr("search_date = retired_on + offset")), "retired_on")
+    own = retired.join(means(points.join(retired, "part_id"), "part_id"), "part_id", "left")
+    both = lookup(own, market.selectExpr("retired_on", "lift AS market_lift"), "retired_on", "left")
+    return both.select(*own.columns, "market_lift")

@@ -1,10 +1,13 @@
 """Categories: the links from a manufacturer to its product listings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.extraction.pages import pages_for_keys
 from partdemand.extraction.search import extract_categories
+from partdemand.functions.urls import SHOP_URL
 from partdemand.operators.ordering import first_per_key, last_per_key
 from partdemand.operators.registry import distinct_names
 
@@ -23,8 +26,8 @@ def first_links(links: DataFrame) -> DataFrame:
     return first_per_key(links, PAIR, ["seq", "link_no"]).drop("seq", "link_no")
 
 
-def seen_categories(search_pages: DataFrame) -> DataFrame:
-    return first_links(extract_categories(search_pages))
+def seen_categories(search_pages: DataFrame, base_url: str = SHOP_URL) -> DataFrame:
+    return first_links(extract_categories(search_pages, base_url))
 
 
 def new_categories(candidates: DataFrame, categories: DataFrame) -> DataFrame:
@@ -33,14 +36,20 @@ def new_categories(candidates: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def discover_categories(
-    manufacturers: DataFrame, search_pages: DataFrame, categories: DataFrame
+    manufacturers: DataFrame,
+    search_pages: DataFrame,
+    categories: DataFrame,
+    base_url: str = SHOP_URL,
 ) -> DataFrame:
     """The categories on the given manufacturers' search pages that are not stored yet."""
-    pages = pages_for_keys(distinct_names(manufacturers), search_pages, "manufacturer")
-    return new_categories(seen_categories(pages), categories)
+    parse = partial(seen_categories, base_url=base_url)
+    seen = pages_for_keys(distinct_names(manufacturers), search_pages, parse)
+    return new_categories(seen, categories)
 
 
-def refresh_categories(categories: DataFrame, search_pages: DataFrame) -> DataFrame:
+def refresh_categories(
+    categories: DataFrame, search_pages: DataFrame, base_url: str = SHOP_URL
+) -> DataFrame:
     """One row for each stored or seen category, with the newest known values and an `outcome`.
 
     A value that the page lacks does not erase the stored one, and nothing is deleted.
@@ -48,7 +57,7 @@ def refresh_categories(categories: DataFrame, search_pages: DataFrame) -> DataFr
     best_first = [F.desc_nulls_last("num_of_products"), F.asc_nulls_last("url")]
     values = F.struct("url", "num_of_products")
     stored = first_per_key(categories.dropna(subset=PAIR), PAIR, best_first)
-    seen = seen_categories(search_pages)
+    seen = seen_categories(search_pages, base_url)
     return (
         stored.select(*PAIR, values.alias("stored"))
         .join(seen.select(*PAIR, values.alias("seen")), PAIR, "full")

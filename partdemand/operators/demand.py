@@ -1,6 +1,8 @@
 """Views of the daily search history: windows, distributions, spikes, spells and gaps."""
 
 from datetime import date
+from decimal import Decimal
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,15 +10,13 @@ from pyspark.sql import functions as F
 from partdemand.operators import scoring
 from partdemand.operators.joins import lookup
 
-# The lengths of chart, in months, that the marketplace offers.
-HISTORY_MONTHS = (3, 12)
+# Counts are split at this base, so that the products of their halves fit in a decimal.
+_HALF = 10**9
 
 
 def demand_history(demand: DataFrame, as_of: date, months: int = 12) -> DataFrame:
     """The daily series of the last year or quarter."""
-    if months not in HISTORY_MONTHS:
-        raise ValueError(f"months must be one of {HISTORY_MONTHS}, not {months}")
-    in_period = F.col("search_date").between(F.add_months(F.lit(as_of), -months), as_of)
+    in_period = F.col("search_date").between(scoring.history_start(as_of, months), as_of)
     return scoring.daily_series(demand.where(in_period)).drop("captured_at")
 
 
@@ -113,7 +113,8 @@ def demand_spikes(
     """The days whose searches lie more than `deviations` standard deviations above the days before.
 
     The test is multiplied out into whole numbers, so that a point exactly on the limit is never
-    let through by a square root. A baseline is the difference of two running sums.
+    let through by a square root. A baseline is the difference of two running sums. Squares of 64-bit
+    counts overflow even a decimal, so each count is taken as a high and a low half.
     """
     by_day = Window.partitionBy("part_id").orderBy("day_no")
     before = by_day.rangeBetween(Window.unboundedPreceding, -1)
@@ -122,26 +123,38 @@ def demand_spikes(
     def over_baseline(total: Column) -> Column:
         return total.over(before) - F.coalesce(total.over(before_baseline), F.lit(0))
 
-    exact = F.col("searches").cast("decimal(19, 0)")
+    def exact(name: str) -> Column:
+        return F.col(name).cast("decimal(18, 0)")
+
+    def excess(half: str) -> Column:
+        return exact(half) * F.col("n") - F.col(f"sum_{half}")
+
+    def margin(a: str, b: str) -> Column:
+        """What two halves add to the squared excess less the squared limit, both times n * n."""
+        spread = F.col("n") * F.col(f"sum_{a}_{b}") - exact(f"sum_{a}") * exact(f"sum_{b}")
+        return excess(a) * excess(b) - deviations**2 * spread
+
+    halves = {"high": F.expr(f"searches DIV {_HALF}"), "low": F.col("searches") % _HALF}
+    sums = {f"sum_{half}": F.sum(half) for half in halves} | {
+        f"sum_{a}_{b}": F.sum(exact(a) * exact(b)) for a, b in combinations_with_replacement(halves, 2)
+    }
+    # Beyond this bound the lowest term cannot change the sign, and within it nothing overflows.
+    bound = F.lit(Decimal(10**28))
+    leading = margin("high", "high") * _HALF + 2 * margin("high", "low")
+    is_beyond = F.greatest(-bound, F.least(leading, bound)) * _HALF + margin("low", "low") > 0
+    total = exact("sum_high") * _HALF + F.col("sum_low")
     return (
         scoring.daily_series(demand)
-        .withColumn("day_no", F.unix_date("search_date"))
-        .withColumns(
-            {
-                "n": over_baseline(F.count("*")),
-                "total": over_baseline(F.sum(exact)),
-                "squares": over_baseline(F.sum(exact * exact)),
-            }
-        )
+        .withColumns({"day_no": F.unix_date("search_date"), **halves})
+        .withColumns({name: over_baseline(own) for name, own in {"n": F.count("*"), **sums}.items()})
         .where(f"searches >= {min_searches} AND n >= {min_baseline_points}")
-        .withColumn("excess", exact * F.col("n") - F.col("total"))
-        .where(f"excess > 0 AND excess * excess > {deviations**2} * (n * squares - total * total)")
-        .selectExpr(
+        .where((excess("high") * _HALF + excess("low") > 0) & is_beyond)
+        .select(
             "part_id",
             "search_date",
             "searches",
-            "n AS baseline_points",
-            "double(total) / n AS baseline_mean",
+            F.col("n").alias("baseline_points"),
+            (total.cast("double") / F.col("n")).alias("baseline_mean"),
         )
     )
 

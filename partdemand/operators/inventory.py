@@ -1,19 +1,19 @@
 """The inventory: current offers of the watched parts, each with its part's demand rating."""
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.extraction.charts import chart_points
-from partdemand.extraction.offers import offer_rows
+from partdemand.extraction.offers import extract_offers
 from partdemand.extraction.pages import pages_for_keys
 from partdemand.functions.text import is_filled
 from partdemand.operators import scoring
 from partdemand.operators.joins import lookup, prefilter
 from partdemand.operators.offers import current_offers, default_manufacturer, is_offer
-from partdemand.operators.ordering import last_per_key
+from partdemand.sources.scratch import materialize
 
 INVENTORY_COLUMNS = ("quantity", "mfg", "company", "country", "rating", "part_id", "row_no")
 
@@ -23,9 +23,12 @@ def watched_parts(watchlist: DataFrame) -> DataFrame:
     return watchlist.select("part_id").where(is_filled("part_id")).distinct()
 
 
-def offers_for_parts(watchlist: DataFrame, offers: DataFrame) -> DataFrame:
-    """The offers of requested parts. Asking for a part twice does not double them."""
-    return lookup(offers, watched_parts(watchlist), "part_id", "left_semi")
+def offers_for_parts(watchlist: DataFrame, result_rows: DataFrame) -> DataFrame:
+    """The current offers of requested parts. Asking for a part twice does not double them.
+
+    Only one visit of a part is left by then, so the join can stay in the partitions that found it.
+    """
+    return current_offers(result_rows).join(watched_parts(watchlist), "part_id")
 
 
 def attach_rating(offers: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -34,49 +37,51 @@ def attach_rating(offers: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def rate_inventory(
-    watchlist: DataFrame, offers: DataFrame, demand: DataFrame, as_of: date
+    watchlist: DataFrame, offers: DataFrame, demand: DataFrame, as_of: date, months: int = 12
 ) -> DataFrame:
-    """The inventory, from the stored offer and search-history tables."""
-    offers, demand = prefilter([offers, demand], watched_parts(watchlist), "part_id")
-    wanted = offers_for_parts(watchlist, current_offers(offers))
-    return attach_rating(wanted, scoring.ratings(demand, as_of)).select(*INVENTORY_COLUMNS)
+    """The inventory, from the stored tables. Only the watched parts in stock are scored."""
+    (offers,) = prefilter([offers], watched_parts(watchlist), "part_id")
+    wanted = materialize(offers_for_parts(watchlist, offers), "watched-offers")
+    ratings = scoring.ratings_of(wanted.select("part_id").distinct(), demand, as_of, months)
+    return attach_rating(wanted, ratings).select(*INVENTORY_COLUMNS)
 
 
-def offers_from_pages(offer_pages: DataFrame) -> DataFrame:
-    """The offers on each part's last captured page; none if that capture failed."""
-    parsed = offer_pages.select(
-        F.col("page_key").alias("part_id"), "seq", offer_rows("html").alias("rows")
-    )
-    return (
-        last_per_key(parsed, ["part_id"], ["seq"])
-        .selectExpr("part_id", "posexplode(rows) AS (position, offer)")
-        .selectExpr("part_id", "position + 1 AS row_no", "offer.*")
-        .where(is_offer())
-        .transform(default_manufacturer)
-    )
+def rate_inventory_from_pages(
+    watchlist: DataFrame,
+    offer_pages: DataFrame,
+    chart_pages: DataFrame,
+    as_of: date,
+    months: int = 12,
+) -> DataFrame:
+    """The inventory, from each watched part's last captured offer page and chart.
+
+    A part whose last offer page failed has no offers, and the chart of such a part is not needed.
+    """
+    last_visits = _last_captures(watched_parts(watchlist), offer_pages)
+    rows = pages_for_keys(last_visits, offer_pages, extract_offers)
+    offers = materialize(default_manufacturer(rows.where(is_offer())), "watched-offers")
+    last_charts = _last_captures(offers.select("part_id").distinct(), chart_pages)
+    rate = partial(_chart_ratings, as_of=as_of, months=months)
+    return attach_rating(offers, pages_for_keys(last_charts, chart_pages, rate)).select(*INVENTORY_COLUMNS)
+
+
+def _last_captures(parts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The `part_id` and `seq` of each part's last page, found without reading any HTML."""
+    last = pages.groupBy(F.col("page_key").alias("part_id")).agg(F.max("seq").alias("seq"))
+    return materialize(last.join(parts, "part_id"), "last-captures")
 
 
-def ratings_from_pages(chart_pages: DataFrame, as_of: date) -> DataFrame:
-    """The rating of each part's last captured chart. A date that it repeats counts each time.
+def _chart_ratings(chart_pages: DataFrame, as_of: date, months: int) -> DataFrame:
+    """The rating of each distinct page. A date that its chart repeats counts each time.
 
     A page holds a whole chart, so it is scored where it is read and only the rating is shuffled.
     """
-    points = F.filter(chart_points("html"), lambda point: F.isnotnull(point["search_date"]))
+    first_day = scoring.history_start(as_of, months)
+    points = F.filter(chart_points("html"), lambda point: point["search_date"] >= first_day)
     parsed = chart_pages.select(
         F.col("page_key").alias("part_id"), "seq", F.sort_array(points).alias("points")
     )
-    scored = scoring.with_score(parsed, as_of)
-    return last_per_key(scored, ["part_id"], ["seq"]).select("part_id", "rating")
-
-
-def rate_inventory_from_pages(
-    watchlist: DataFrame, offer_pages: DataFrame, chart_pages: DataFrame, as_of: date
-) -> DataFrame:
-    """The inventory, straight from captured offer and chart pages."""
-    parts = watched_parts(watchlist)
-    offers = offers_from_pages(pages_for_keys(parts, offer_pages, "part_id"))
-    ratings = ratings_from_pages(pages_for_keys(parts, chart_pages, "part_id"), as_of)
-    return attach_rating(offers, ratings).select(*INVENTORY_COLUMNS)
+    return scoring.with_score(parsed, as_of).select("part_id", "seq", "rating").distinct()
 
 
 def union_inventory(**batches: DataFrame) -> DataFrame:

@@ -29,7 +29,10 @@ def lookup(
 
 
 def prefilter(
-    tables: Sequence[DataFrame], keys: DataFrame, on: str, max_keys: int = MAX_BROADCAST_KEYS
+    tables: Sequence[DataFrame],
+    keys: DataFrame,
+    on: str | Sequence[str],
+    max_keys: int = MAX_BROADCAST_KEYS,
 ) -> list[DataFrame]:
     """Drop, right at the scan, most rows that a later join with the keys would drop anyway.
 
@@ -39,5 +42,6 @@ def prefilter(
     turned_off = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     if turned_off or keys.count() > max_keys:
         return list(tables)
-    hashes = F.broadcast(keys.select(F.xxhash64(on).alias("_wanted")))
-    return [table.join(hashes, F.xxhash64(on) == F.col("_wanted"), "left_semi") for table in tables]
+    key_hash = F.xxhash64(*([on] if isinstance(on, str) else on))
+    hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
+    return [table.join(hashes, key_hash == F.col("_wanted"), "left_semi") for table in tables]

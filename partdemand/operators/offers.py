@@ -4,12 +4,11 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.functions.numbers import parse_units
 from partdemand.functions.text import is_filled
-from partdemand.operators.joins import lookup
 
 # The marketplace puts three rows of headings and adverts above the offers.
 FIRST_OFFER_ROW = 4
@@ -34,9 +33,9 @@ def is_complete(field: Callable[[str], Column] = F.col) -> Column:
     return reduce(and_, _requirements(field).values())
 
 
-def is_offer() -> Column:
+def is_offer(first_row: int = FIRST_OFFER_ROW) -> Column:
     """Whether a result row is a real offer: complete, and below the headings."""
-    return (F.col("row_no") >= FIRST_OFFER_ROW) & is_complete()
+    return (F.col("row_no") >= first_row) & is_complete()
 
 
 def default_manufacturer(offers: DataFrame) -> DataFrame:
@@ -44,9 +43,10 @@ def default_manufacturer(offers: DataFrame) -> DataFrame:
     return offers.replace("", UNKNOWN_MFG, subset=["mfg"])
 
 
-def clean_offers(result_rows: DataFrame) -> DataFrame:
+def clean_offers(result_rows: DataFrame, first_row: int = FIRST_OFFER_ROW) -> DataFrame:
     """The real offers of all visits, once each. A row stands or falls whole."""
-    return default_manufacturer(result_rows.where(is_offer()).select(*OFFER_COLUMNS).distinct())
+    offers = result_rows.where(is_offer(first_row))
+    return default_manufacturer(offers.select(*OFFER_COLUMNS).distinct())
 
 
 def incomplete_offers(result_rows: DataFrame) -> DataFrame:
@@ -63,11 +63,11 @@ def incomplete_offers(result_rows: DataFrame) -> DataFrame:
 def latest_visit_rows(result_rows: DataFrame) -> DataFrame:
     """The rows of each part's latest visit.
 
-    The visit is found by an aggregate and matched on part and time, so the many visits of a
-    popular part spread over many tasks.
+    Spark applies the rank limit before the shuffle too, so each input partition passes on only one
+    of a popular part's many visits.
     """
-    latest = result_rows.groupBy("part_id").agg(F.max("captured_at").alias("captured_at"))
-    return lookup(result_rows, latest, VISIT, "left_semi")
+    age = F.rank().over(Window.partitionBy("part_id").orderBy(F.desc("captured_at")))
+    return result_rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def current_offers(result_rows: DataFrame) -> DataFrame:
@@ -78,3 +78,12 @@ def current_offers(result_rows: DataFrame) -> DataFrame:
 def with_units(offers: DataFrame) -> DataFrame:
     """Add the lot size as a number, `units`, counting an unreadable quantity as 0."""
     return offers.withColumn("units", F.coalesce(parse_units("quantity"), F.lit(0)))
+
+
+def stock_totals(offers: DataFrame) -> DataFrame:
+    """Each part's number of different `brokers`, and the `units` that they offer together."""
+    return (
+        with_units(offers)
+        .groupBy("part_id")
+        .agg(F.count_distinct("company").alias("brokers"), F.sum("units").alias("units"))
+    )

@@ -2,7 +2,8 @@
 
 Brokers are never compared in pairs. MinHash (Broder, 1997) sorts them into peer groups, several
 times over, and two brokers meet the more often the more their lists overlap. Stock is then
-counted by group.
+counted by group. A broker whom that leaves short, such as a small one among large peers, also hears
+from everyone who stocks one of its parts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,8 @@ from partdemand.sources.scratch import materialize
 SMOOTHING = 2
 
 _TIERS_PER_DOUBLING = 64
+# Through a shared part, this many times the wanted number of parts are passed on.
+_SPARE = 4
 
 
 def peer_groups(links: DataFrame, groupings: int = 16) -> DataFrame:
@@ -39,27 +42,54 @@ def recommend_parts(offers: DataFrame, ratings: DataFrame, count: int = 5) -> Da
     """The best `count` hot parts for each broker, among those that it does not stock.
 
     The `score` is the highest smoothed share of any of the broker's groups that stocks the part:
-    `peers` out of `group_size`. Ties go to the higher rating. A broker without peers gets nothing.
+    `peers` out of `group_size`. Ties go to the higher rating. Parts on the `basis` 'similar_list'
+    come first, and the places left go to those on the basis 'shared_part'. A broker that shares no
+    part with any other gets nothing.
     """
     links = materialize(stock_lists(offers), "stock-lists")
-    members = materialize(peer_groups(links), "peer-groups")
     hot_links = materialize(lookup(links, ratings.where(scoring.is_hot()), "part_id"), "hot-stock")
-    shelves = (
-        lookup(hot_links, members, "company")
-        .groupBy("group_id", "part_id", "rating")
-        .agg(F.count("*").alias("peers"))
+    proposals = (
+        _from_similar_lists(links, hot_links, count)
+        .withColumn("is_close", F.lit(True))
+        .unionByName(_from_shared_parts(links, hot_links, count), allowMissingColumns=True)
     )
     score = (F.col("peers") / (F.col("group_size") + SMOOTHING)).alias("score")
     candidates = (
-        _bands_to_read(members, hot_links, count)
-        .join(_in_bands(shelves), ["group_id", "band"])
-        .groupBy("company", "part_id", "rating")
-        .agg(F.max(F.struct(score, "peers", "group_size")).alias("best"))
+        proposals.groupBy("company", "part_id", "rating")
+        .agg(F.max(F.struct("is_close", score, "peers", "group_size")).alias("best"))
         .join(hot_links, ["company", "part_id"], "left_anti")
     )
-    best_first = [F.desc("best.score"), F.desc("rating"), "part_id"]
+    best_first = [F.desc("best.is_close"), F.desc("best.score"), F.desc("rating"), "part_id"]
     ranked = top_per_key(candidates, ["company"], best_first, count)
-    return ranked.select("company", "part_id", "place", "rating", "best.*")
+    basis = F.expr("if(best.is_close, 'similar_list', 'shared_part') AS basis")
+    return ranked.select("company", "part_id", "place", "rating", "best.*", basis).drop("is_close")
+
+
+def _from_shared_parts(links: DataFrame, hot_links: DataFrame, count: int) -> DataFrame:
+    """Proposals from the group of all brokers of a part, each of whom puts in its hottest parts."""
+    hottest = top_per_key(hot_links, ["company"], [F.desc("rating"), "part_id"], _SPARE * count)
+    members = links.selectExpr("company", "part_id AS shared")
+    stocked = (
+        lookup(members, hottest, "company")
+        .where("part_id <> shared")
+        .groupBy("shared", "part_id", "rating")
+        .agg(F.count("*").alias("peers"))
+    )
+    best_first = [F.desc("peers"), F.desc("rating"), "part_id"]
+    shelves = top_per_key(stocked, ["shared"], best_first, _SPARE * count).drop("place")
+    sizes = members.groupBy("shared").agg(F.count("*").alias("group_size"))
+    return lookup(members, shelves.join(sizes.where("group_size > 1"), "shared"), "shared")
+
+
+def _from_similar_lists(links: DataFrame, hot_links: DataFrame, count: int) -> DataFrame:
+    """Proposals from each broker's peer groups, among which are all of its best."""
+    members = materialize(peer_groups(links), "peer-groups")
+    shelves = (
+        lookup(hot_links, members, "company")
+        .groupBy("group_id", "part_id", "rating")
+        .agg(F.count("*").alias("peers"))
+    )
+    return _bands_to_read(members, hot_links, count).join(_in_bands(shelves), ["group_id", "band"])
 
 
 def _in_bands(shelves: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.functions.common import ColumnOrName, let, with_computed_once
+from partdemand.operators.joins import prefilter
 from partdemand.operators.ordering import last_per_key
 
 # The rating's parameters: three trailing windows, the shares of zero-search points above which a
@@ -20,6 +21,9 @@ DORMANT_QUARTER_SHARE, DORMANT_WEEK_SHARE = 0.9, 0.71
 SPAN = 30
 HOT_RATING = 1.0
 
+# The lengths of chart, in months, that the marketplace offers.
+HISTORY_MONTHS = (3, 12)
+
 SCORE_COLUMNS = ("part_id", "zero_share_3m", "zero_share_7d", "dormant", "rating")
 IS_POINT = "search_date IS NOT NULL AND searches IS NOT NULL"
 
@@ -38,6 +42,13 @@ def window_starts(as_of: Day) -> dict[str, Column]:
     }
 
 
+def history_start(as_of: date, months: int) -> Column:
+    """The first day of a chart of that length."""
+    if months not in HISTORY_MONTHS:
+        raise ValueError(f"months must be one of {HISTORY_MONTHS}, not {months}")
+    return F.add_months(F.lit(as_of), -months)
+
+
 def daily_series(demand: DataFrame) -> DataFrame:
     """One point for each part and day: that of the latest chart, then the highest count."""
     points = demand.where(IS_POINT)
@@ -132,6 +143,14 @@ def ratings(demand: DataFrame, as_of: date) -> DataFrame:
     return score_demand(demand, as_of).select("part_id", "rating")
 
 
+def ratings_of(parts: DataFrame, demand: DataFrame, as_of: date, months: int = 12) -> DataFrame:
+    """The ratings of just these distinct parts, from that many months of their history."""
+    recent = demand.where(F.col("search_date") >= history_start(as_of, months))
+    (likely,) = prefilter([recent], parts, "part_id")
+    wanted = timelines(half_year_series(likely, as_of)).join(parts, "part_id")
+    return with_score(wanted, as_of).select("part_id", "rating")
+
+
 def dormancy(
     demand: DataFrame,
     as_of: date,

@@ -1,5 +1,7 @@
 """An exact join of similar sets that compares only sets which share a rare item."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +28,36 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
     This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). With items ranked rarest first, two
     similar sets must meet among the first few items of each. An item that very many sets hold
-    comes last, so it pairs only sets that consist of little else.
+    comes last, so it pairs only sets that consist of little else. Equal sets are compared as one,
+    and are paired up only at the end.
     """
+    members = materialize(members, "members")
+    twins = materialize(_twins(members).where(F.col("size") >= min_size), "equal-sets")
+    distinct = twins.where("owner = first").select("owner", "size")
+    pairs = _distinct_pairs(lookup(members, distinct.drop("size"), "owner"), threshold)
+    pairs = pairs.union(distinct.selectExpr("owner", "owner", "size", "1D"))
+    for role in ("small", "large"):
+        pairs = lookup(pairs, twins.selectExpr(f"first AS {role}", f"owner AS {role}_owner"), role)
+    return pairs.where("small <> large OR small_owner < large_owner").selectExpr(
+        "least(small_owner, large_owner) AS owner_a",
+        "greatest(small_owner, large_owner) AS owner_b",
+        "shared",
+        "similarity",
+    )
+
+
+def _twins(members: DataFrame) -> DataFrame:
+    """Each `owner` with its `size` and the `first` owner of an equal set, by a 128-bit digest."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"half_{seed}") for seed in (0, 1)]
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), *digest)
+    content = sets.columns[1:]
+    firsts = sets.groupBy(*content).agg(F.min("owner").alias("first"))
+    return lookup(sets, firsts, content).select("owner", "size", "first")
+
+
+def _distinct_pairs(members: DataFrame, threshold: float) -> DataFrame:
     ranked = materialize(_ranked(members), "set-members")
-    prefixes = materialize(_prefixes(ranked, threshold, min_size), "set-prefixes")
+    prefixes = materialize(_prefixes(ranked, threshold), "set-prefixes")
     candidates = _candidates(lookup(ranked, prefixes, "owner"), threshold)
     return (
         ranked.selectExpr("owner AS small", "item")
@@ -37,12 +65,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         .join(ranked.selectExpr("owner AS large", "item"), ["large", "item"])
         .groupBy("small", "large", "sizes")
         .agg(F.count("*").alias("shared"))
-        .selectExpr(
-            "least(small, large) AS owner_a",
-            "greatest(small, large) AS owner_b",
-            "shared",
-            "shared / (sizes - shared) AS similarity",
-        )
+        .selectExpr("small", "large", "shared", "shared / (sizes - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
@@ -54,7 +77,7 @@ def _ranked(members: DataFrame) -> DataFrame:
     return lookup(members, ranks, "item")
 
 
-def _prefixes(ranked: DataFrame, threshold: float, min_size: int) -> DataFrame:
+def _prefixes(ranked: DataFrame, threshold: float) -> DataFrame:
     """Each set's `size`, and where its prefix ends when it is the smaller or the larger of a pair.
 
     An end is a struct of the prefix's last `rank` and the number of items `beyond` it.
@@ -72,7 +95,6 @@ def _prefixes(ranked: DataFrame, threshold: float, min_size: int) -> DataFrame:
         .count()
         .withColumn("beyond", F.coalesce(F.sum("count").over(later_ranks), F.lit(0)))
         .withColumn("size", F.sum("count").over(whole_set))
-        .where(F.col("size") >= min_size)
         .groupBy("owner", "size")
         .agg(
             end(2 * threshold / (1 + threshold)).alias("as_small"),
@@ -83,16 +105,18 @@ def _prefixes(ranked: DataFrame, threshold: float, min_size: int) -> DataFrame:
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose prefixes meet often enough for the threshold to be within reach."""
+    # Sizes within the threshold of each other lie in one band or in the next.
+    band = F.floor(F.log("size") / (0.001 - math.log(threshold)))
     small, large = (
-        members.where(f"rank <= as_{role}.rank").selectExpr(
-            "item", f"owner AS {role}", f"size AS {role}_size", f"as_{role}"
-        )
-        for role in ("small", "large")
+        members.where(f"rank <= as_{role}.rank")
+        .withColumn("band", bands)
+        .selectExpr("item", "band", f"owner AS {role}", f"size AS {role}_size", f"as_{role}")
+        for role, bands in (("small", F.explode(F.array(band, band + 1))), ("large", band))
     )
     # Shared items that the prefixes miss lie beyond the prefix that ends at the lower rank.
     unseen = F.least("as_small", "as_large")["beyond"]
     return (
-        small.join(large, "item")
+        small.join(large, ["item", "band"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") >= F.col("large_size") * threshold - _EPSILON)
         .groupBy("small", "large", F.expr("small_size + large_size AS sizes"))

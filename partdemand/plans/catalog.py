@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partdemand.functions.urls import SHOP_URL
 from partdemand.jobs import catalog as catalog_jobs
 from partdemand.operators import catalog, catalog_demand, cleaning, identity
 from partdemand.operators.offers import current_offers
@@ -43,6 +44,12 @@ def resume_catalog_build(
     return catalog_jobs.stored_listings(spark, output)
 
 
+def append_catalog_run(spark: SparkSession, data_dir: str, base_url: str = SHOP_URL) -> DataFrame:
+    """Add the captured crawl to the earlier catalog loads, and return all loads."""
+    output = scratch_folder(spark, "catalog")
+    return catalog_jobs.append_catalog_run(Tables(spark, data_dir), output, base_url)
+
+
 def _split_loads(loads: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     earlier = F.col("loaded_at") < F.lit(day).cast("timestamp_ntz")
     return loads.where(earlier), loads.where(~earlier)
@@ -132,3 +139,9 @@ def manufacturer_demand_rollup(
     """Demand for the catalog's models by supplier and status, with subtotals."""
     rated = ratings(Tables(spark, data_dir).read("demand"), as_of)
     return catalog_demand.manufacturer_demand_rollup(_loads(spark, data_dir), rated)
+
+
+def retirement_demand_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the searches for each retired model moved, next to those of the whole market."""
+    demand = Tables(spark, data_dir).read("demand")
+    return catalog_demand.retirement_demand_shift(_loads(spark, data_dir), demand)

@@ -1,6 +1,6 @@
 """DuckDB statements for those queries in `catalog` that are exact and need no HTML parser."""
 
-from partdemand.plans.shared_sql import OFFERS, PRODUCTS, SCORES, price
+from partdemand.plans.shared_sql import OFFERS, PRODUCTS, SCORES, SERIES, price
 
 APPEND_CATALOG_LOADS = "SELECT * FROM catalog_rows"
 
@@ -135,3 +135,34 @@ FROM members LEFT JOIN scores ON part_id = product_model
 WHERE product_model <> ''
 GROUP BY ALL
 """
+
+RETIREMENT_DEMAND_SHIFT = f"""
+WITH {SERIES},
+retired AS (
+    SELECT product_model AS part_id, min(loaded_at)::DATE AS retired_on
+    FROM (
+        SELECT * FROM (SELECT DISTINCT * FROM catalog_rows)
+        WHERE product_id <> '' AND part_status <> ''
+        QUALIFY part_status <> 'Active' AND 'Active' = lag(part_status) OVER (
+            PARTITION BY listing_url, product_id ORDER BY loaded_at)
+    )
+    WHERE product_model <> ''
+    GROUP BY product_model
+),
+market AS (
+    SELECT retired_on, avg(searches) FILTER (search_date >= retired_on)
+                     / nullif(avg(searches) FILTER (search_date < retired_on), 0) AS market_lift
+    FROM (SELECT DISTINCT retired_on FROM retired)
+    JOIN series ON search_date BETWEEN retired_on - 28 AND retired_on + 27
+    GROUP BY retired_on
+)
+SELECT retired.part_id, retired_on,
+       avg(searches) FILTER (search_date < retired_on) AS mean_before,
+       avg(searches) FILTER (search_date >= retired_on) AS mean_after,
+       mean_after / nullif(mean_before, 0) AS lift, market_lift
+FROM retired
+LEFT JOIN market USING (retired_on)
+LEFT JOIN series
+    ON series.part_id = retired.part_id AND search_date BETWEEN retired_on - 28 AND retired_on + 27
+GROUP BY retired.part_id, retired_on, market_lift
+"""

@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partdemand.jobs import full_run
 from partdemand.jobs import inventory as inventory_jobs
 from partdemand.operators import cleaning, fulfilment, inventory, requests
+from partdemand.operators.joins import prefilter
 from partdemand.operators.offers import current_offers
-from partdemand.operators.rating_quality import month_ends_before
+from partdemand.operators.rating_quality import month_ends_before, scored_on
 from partdemand.operators.scoring import ratings
 from partdemand.plans.defaults import AS_OF
 from partdemand.sources.scratch import materialize, scratch_folder
@@ -52,8 +54,7 @@ def plan_next_visits(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def offers_for_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current offers of the watched parts."""
     tables = Tables(spark, data_dir)
-    offers = current_offers(tables.read("offers"))
-    return inventory.offers_for_parts(tables.read("watchlist"), offers)
+    return inventory.offers_for_parts(tables.read("watchlist"), tables.read("offers"))
 
 
 def attach_rating(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -79,8 +80,11 @@ def append_inventory_csv(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     """Append the offers as rated last month and as rated now to one CSV folder, and read it."""
     demand, output = Tables(spark, data_dir).read("demand"), scratch_folder(spark, "inventory")
     offers = materialize(offers_for_parts(spark, data_dir), "watched-offers")
-    for day in (*month_ends_before(as_of, 1), as_of):
-        rated = inventory.attach_rating(offers, ratings(demand, day))
+    (demand,) = prefilter([demand], offers.select("part_id").distinct(), "part_id")
+    days = [*month_ends_before(as_of, 1), as_of]
+    scores = materialize(scored_on(demand, days, as_of).select("part_id", "as_of", "rating"), "scores")
+    for day in days:
+        rated = inventory.attach_rating(offers, scores.where(F.col("as_of") == day))
         inventory_jobs.append_inventory_csv(rated, day, output)
     return inventory_jobs.inventory_csv(spark, output).read().drop("as_of")
 

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partdemand.jobs import ingest
+from partdemand.jobs import ingest, market
 from partdemand.operators import aliases, brokers, offers, phantom, scoring, supply
+from partdemand.operators.inventory import offers_for_parts
 from partdemand.operators.recommendations import recommend_parts
 from partdemand.plans.defaults import AS_OF
 from partdemand.sources.scratch import scratch_folder
@@ -38,6 +39,14 @@ def clean_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.validate_offers(Tables(spark, data_dir), scratch_folder(spark, "offers"))
 
 
+def append_market_run(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, months: int = 12
+) -> DataFrame:
+    """Add the captured offer and chart pages to the stored tables, and tell what each part got."""
+    output = scratch_folder(spark, "market")
+    return market.append_market_run(Tables(spark, data_dir), as_of, output, months)
+
+
 def scarce_hot_parts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The hot parts whose supply is missing or rests on very few brokers."""
     return supply.scarce_hot_parts(_ratings(spark, data_dir, as_of), _current(spark, data_dir))
@@ -84,6 +93,12 @@ def mirrored_brokers(spark: SparkSession, data_dir: str) -> DataFrame:
     return brokers.mirrored_brokers(_ever_seen(spark, data_dir))
 
 
+def shortlist_brokers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """A few brokers who together stock every watched hot part, and whom to ask for each part."""
+    watched = offers_for_parts(*map(Tables(spark, data_dir).read, ("watchlist", "offers")))
+    return brokers.shortlist_brokers(watched, _ratings(spark, data_dir, as_of))
+
+
 def recommend_parts_to_brokers(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:

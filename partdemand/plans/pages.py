@@ -29,9 +29,9 @@ def scan_snapshots(spark: SparkSession, data_dir: str, kind: str = "listing") ->
 def pages_for_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing pages that were captured for a stored category."""
     tables = Tables(spark, data_dir)
-    captures = tables.read("snapshots").where("kind = 'listing'").drop("kind", "html")
-    urls = category_urls(tables.read("categories"))
-    return pages.pages_for_keys(urls, captures, "url").distinct()
+    captures = tables.read("snapshots").where("kind = 'listing'")
+    urls = category_urls(tables.read("categories")).toDF("page_key")
+    return pages.pages_for_keys(urls, captures, lambda found: found.drop("kind", "html").distinct())
 
 
 def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:

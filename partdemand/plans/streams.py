@@ -11,17 +11,18 @@ from partdemand.sources.tables import Tables
 from partdemand.streaming import catalog, market, monitoring
 from partdemand.streaming.runner import replay
 
+# Parsing is costly, so even a small batch of pages is spread over this many files.
+_PAGE_FILES_PER_BATCH = 6
 
-def _replay_for_parsing(tables: Tables) -> DataFrame:
-    """The captured pages, with a file for every core in each batch."""
-    cores = tables.spark.sparkContext.defaultParallelism
-    return replay(tables, "snapshots", min_files_per_batch=cores)
+
+def _replay_pages(tables: Tables, kind: str) -> DataFrame:
+    return replay(tables, "snapshots", where=f"kind = '{kind}'", files_per_batch=_PAGE_FILES_PER_BATCH)
 
 
 def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog of the listings that were completed without a stall."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "stream")
-    pages = _replay_for_parsing(tables)
+    pages = _replay_pages(tables, "listing")
     catalog.stream_catalog(pages, tables.read("categories"), output).awaitTermination()
     return catalog.read_catalog(spark, output)
 
@@ -29,9 +30,8 @@ def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the arriving search pages showed for the first time."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "stream")
-    catalog.stream_new_categories(
-        _replay_for_parsing(tables), tables.read("manufacturers"), tables.read("categories"), output
-    ).awaitTermination()
+    known = tables.read("manufacturers"), tables.read("categories")
+    catalog.stream_new_categories(_replay_pages(tables, "search"), *known, output).awaitTermination()
     return catalog.new_category_store(spark, output).read()
 
 
@@ -68,7 +68,8 @@ def stream_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_capture_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's capture sessions, which end after two minutes of silence."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "stream")
-    monitoring.stream_capture_sessions(replay(tables, "snapshots"), output).awaitTermination()
+    pages = replay(tables, "snapshots", where="kind = 'listing'")
+    monitoring.stream_capture_sessions(pages, output).awaitTermination()
     return monitoring.session_store(spark, output).read()
 
 

@@ -1,5 +1,7 @@
 """The CSV folder that rated offers are appended to."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,25 +18,32 @@ _RECORD_END = "\r\n"
 class InventoryCsv(Store):
     """Headerless UTF-8 CSV by RFC 4180: quantity, mfg, company, country, rating, part_id.
 
-    The day that the ratings hold for, `as_of`, is in the folder name and not in the records.
+    The day that the ratings hold for, `as_of`, is in the folder name and not in the records. The
+    files keep the suffix `.txt` that Spark's text writer gives them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{schemas.INVENTORY}, as_of date", partition_by=["as_of"])
 
+    def written_parts(self, as_of: date) -> DataFrame:
+        """The parts that batch jobs have written for that day, from the key list of each batch."""
+        lists, schema = f"{self.current_folder()}/batch=*/_parts/as_of={as_of}", "part_id string"
+        if not self._glob(lists):
+            return self._no_rows(StructType.fromDDL(schema))
+        return self.spark.read.schema(schema).parquet(lists, recursiveFileLookup=True)
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         # Spark's CSV writer would turn line feeds inside quoted fields into record ends as well.
-        fields = [_csv_field(name) for name in rows.columns if name not in self.partition_by]
+        fields = [_csv_field(name) for name in self.schema.names if name not in self.partition_by]
         (
             rows.select(F.concat_ws(",", *fields), *self.partition_by)
             .write.option("maxRecordsPerFile", RECORDS_PER_FILE)
             .partitionBy(*self.partition_by)
             .text(folder, lineSep=_RECORD_END)
         )
-        for written in self._files.globStatus(self._hadoop_path(f"{folder}/*/*.txt")):
-            file = written.getPath()
-            name = file.getName().removesuffix(".txt") + ".csv"
-            self._files.rename(file, self._hadoop_path(file.getParent(), name))
+        if not self.is_streamed():
+            parts = rows.select("part_id", *self.partition_by).distinct()
+            parts.write.parquet(f"{folder}/_parts", partitionBy=self.partition_by)
 
     def _load(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.csv(folder, schema, escape='"', multiLine=True, lineSep=_RECORD_END)

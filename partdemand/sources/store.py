@@ -6,15 +6,17 @@ or deleted, so a job that stops leaves the earlier state readable. Like a stream
 this needs an atomic folder rename and one writer at a time.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partdemand.operators.joins import lookup
-from partdemand.sources.scratch import materialize
+
+_MAX_BUCKETS = 1 << 16
 
 
 class Store:
@@ -57,8 +59,7 @@ class Store:
         """The rows published so far, each with the number of its `batch`."""
         schema = StructType(list(self.schema)).add("batch", "long")
         if not self.batches():
-            nothing = F.lit(None).cast(schema.toNullable()).alias("row")
-            return self.spark.range(0).select(nothing).select("row.*").limit(0)
+            return self._no_rows(schema)
         return self._load(self.current_folder(), schema).select(*schema.names)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -72,9 +73,9 @@ class Store:
         batch = last + 1 if batch is None else batch
         if batch > last:
             staging = self._staging_folder()
-            self._save(rows.select(*self.schema.names), staging)
+            self._save(rows, staging)
             self._publish(staging, f"{self.current_folder()}/batch={batch}")
-        return self.read_batches().where(f"batch = {batch}").drop("batch")
+        return self._read_batch(batch)
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], batch: int | None = None
@@ -88,7 +89,7 @@ class Store:
         """Publish the rows as a new version and return it. They may derive from the old one."""
         version = max(self._numbers(self.path, "version"), default=-1) + 1
         staging = self._staging_folder()
-        self._save(rows.select(*self.schema.names), f"{staging}/batch={max(self.last_batch(), 0)}")
+        self._save(rows, f"{staging}/batch={max(self.last_batch(), 0)}")
         self._publish(staging, f"{self.path}/version={version}")
         return self.read()
 
@@ -98,8 +99,18 @@ class Store:
             self.append(rows)
         return self
 
+    def _read_batch(self, batch: int) -> DataFrame:
+        folder = f"{self.current_folder()}/batch={batch}"
+        if not self._glob(folder):
+            return self._no_rows(self.schema)
+        return self._load(folder, self.schema).select(*self.schema.names)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nothing = F.lit(None).cast(schema.toNullable()).alias("row")
+        return self.spark.range(0).select(nothing).select("row.*").limit(0)
+
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder, partitionBy=self.partition_by or None)
+        rows.select(*self.schema.names).write.parquet(folder, partitionBy=self.partition_by or None)
 
     def _load(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder)
@@ -113,16 +124,19 @@ class Store:
         if self._files.exists(target) or not self._files.rename(self._hadoop_path(staging), target):
             raise OSError(f"Could not publish {folder}. Is another job writing to this store?")
 
+    def _glob(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._hadoop_path(pattern)) or []
+
     def _numbers(self, folder: str, name: str) -> list[int]:
-        entries = self._files.globStatus(self._hadoop_path(f"{folder}/{name}=*")) or []
+        entries = self._glob(f"{folder}/{name}=*")
         return [int(entry.getPath().getName().partition("=")[2]) for entry in entries]
 
 
-class KeyedStore(Store):
-    """A store in which the rows of a batch replace all earlier rows with the same key.
+class BucketedStore(Store):
+    """A store that is split by a hash of `bucket_by`, so that a reader opens only what it needs.
 
-    An upsert writes only the keys that changed. After `compact_after` batches the live rows are
-    rewritten as a new version, which keeps reads from slowing down.
+    The number of buckets, n, is a power of two that grows with the store. A row lies in the folder
+    `_bucket=<n + hash mod n>`, so batches that were written with different n can be read together.
     """
 
     def __init__(
@@ -130,40 +144,137 @@ class KeyedStore(Store):
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        key: Sequence[str],
+        bucket_by: Sequence[str],
         compact_after: int = 32,
+        bucket_bytes: int = 128 << 20,
     ):
         super().__init__(spark, path, schema)
-        self.key = list(key)
+        self.bucket_by = list(bucket_by)
         self.compact_after = compact_after
+        self.bucket_bytes = bucket_bytes
+
+    def read_buckets(self, of: DataFrame) -> DataFrame:
+        """All rows ever stored in the buckets that the given rows would fall into."""
+        return self._scan(self.schema, self._bucket_pattern(of)).drop("batch")
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The live rows; with `only`, just those of the keys that occur in it.
+    def append(self, rows: DataFrame, batch: int | None = None, compact: bool = True) -> DataFrame:
+        """Like `Store.append`, after any compaction that is due, which merges earlier batches."""
+        is_new = not self.is_streamed() if batch is None else batch > self.last_batch()
+        if compact and is_new:
+            self.compact_if_due()
+        return super().append(rows, batch)
 
-        Both joins have a side whose stored size Spark knows. While changes are small it
-        broadcasts them, and the bulk of the table is scanned but never shuffled.
+    def compact_if_due(self) -> None:
+        """Rewrite the store once its buckets are outgrown, or many batches add up to a fifth of it.
+
+        Either way it has grown by a fixed share, so all rewriting is linear in what was written.
         """
-        rows, batches = self.read_batches(), sorted(self.batches())
+        batches = sorted(self.batches())
+        if not batches:
+            return
+        base = f"{self.current_folder()}/batch={batches[0]}"
+        size, base_size = self._bytes(self.current_folder()), self._bytes(base)
+        outgrown = self._bucket_count() > 4 * max(self._numbers(base, "_bucket"), default=1)
+        if outgrown or (len(batches) > self.compact_after and 4 * size >= 5 * base_size):
+            self.replace(self.read())
+
+    def _scan(self, schema: StructType, buckets: str, batches: str = "*") -> DataFrame:
+        """The rows, each with its `batch`, in the folders that fit two glob patterns."""
+        schema = StructType(list(schema)).add("batch", "long")
+        version = self.current_folder()
+        folders = f"{version}/batch={batches}/_bucket={buckets}"
+        if not self._glob(folders):
+            return self._no_rows(schema)
+        reader = self.spark.read.schema(schema).option("basePath", version)
+        return reader.parquet(folders).select(*schema.names)
+
+    def _bucket_pattern(self, rows: DataFrame | None) -> str:
+        if rows is None or (count := self._bucket_count()) == 1:
+            return "*"
+        # A version may have been cut for a larger store than it turned out to be.
+        base = f"{self.current_folder()}/batch={min(self.batches())}"
+        finest = 1 << (max([count, *self._numbers(base, "_bucket")]).bit_length() - 1)
+        touched = [row[0] for row in rows.select(self._bucket(finest)).distinct().collect()]
+        if 2 * len(touched) > finest:
+            return "*"
+        counts = [1 << level for level in range(finest.bit_length())]
+        return _any_of({n + bucket % n for bucket in touched for n in counts})
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), F.lit(count)) + count
+
+    def _bucket_count(self) -> int:
+        needed = max(self._bytes(self.current_folder()) / self.bucket_bytes, 1)
+        return min(1 << math.ceil(math.log2(needed)), _MAX_BUCKETS)
+
+    def _bytes(self, folder: str) -> int:
+        path = self._hadoop_path(folder)
+        return self._files.getContentSummary(path).getLength() if self._files.exists(path) else 0
+
+    def _save(self, rows: DataFrame, folder: str, *extra: Column) -> None:
+        count = self._bucket_count()
+        bucketed = rows.select(*self.schema.names, *extra, self._bucket(count).alias("_bucket"))
+        if count > 1:
+            bucketed = bucketed.hint("rebalance", "_bucket")
+        bucketed.write.parquet(folder, partitionBy="_bucket")
+
+
+class KeyedStore(BucketedStore):
+    """A store in which a batch replaces all earlier rows of its keys, and writes only those keys.
+
+    It is split by the key, or by other values `bucket_by` that never change for a key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        key: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        **sizes: int,
+    ):
+        super().__init__(spark, path, schema, bucket_by or key, **sizes)
+        self.key = list(key)
+
+    def read(self, only: DataFrame | None = None, until: int | None = None) -> DataFrame:
+        """The live rows, of `only` the keys that occur there, and as of the batch `until`.
+
+        While the later batches are small Spark broadcasts their keys, so the bulk of the table is
+        scanned but never shuffled.
+        """
+        batches = sorted(batch for batch in self.batches() if until is None or batch <= until)
+        buckets = self._bucket_pattern(only)
+        marked = StructType(list(self.schema)).add("_withdrawn", "boolean")
+        rows = self._scan(marked, buckets, _any_of(batches)).where("NOT _withdrawn")
         if only is not None and batches:
-            keys = materialize(only.select(*self.key).distinct(), "touched-keys")
-            rows = lookup(rows, keys, self.key, "left_semi")
+            rows = lookup(rows, only.select(*self.key).distinct(), self.key, "left_semi")
         if len(batches) > 1:
-            rows = lookup(rows, self._newest_batches(batches[1:]), self.key, "left")
-            rows = rows.where("_newest IS NULL OR batch = _newest")
+            changes = self._scan(self.schema, buckets, _any_of(batches[1:]))
+            newest = changes.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
+            rows = lookup(rows, newest, self.key, "left").where("_newest IS NULL OR batch = _newest")
         return rows.select(*self.schema.names)
 
-    def _newest_batches(self, batches: Sequence[int]) -> DataFrame:
-        version = self.current_folder()
-        changes = self.spark.read.schema(self.schema).option("basePath", version)
-        changes = changes.parquet(*(f"{version}/batch={batch}" for batch in batches))
-        return changes.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
-
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Like `append`, and compact the store when that is due."""
-        stored = self.append(rows, batch)
-        if len(self.batches()) > self.compact_after:
-            self.replace(self.read())
-        return stored
+    def upsert(
+        self, rows: DataFrame, batch: int | None = None, withdraw: DataFrame | None = None
+    ) -> DataFrame:
+        """Like `append`. The keys in `withdraw` lose their earlier rows, even without new ones."""
+        if withdraw is not None:
+            markers = withdraw.select(*self.key, F.lit(True).alias("_withdrawn"))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        return self.append(rows, batch)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        is_marker = F.isnotnull("_withdrawn") if "_withdrawn" in rows.columns else F.lit(False)
+        super()._save(rows, folder, is_marker.alias("_withdrawn"))
+
+    def _load(self, folder: str, schema: StructType) -> DataFrame:
+        marked = StructType(list(schema)).add("_withdrawn", "boolean")
+        return super()._load(folder, marked).where("NOT _withdrawn")
+
+
+def _any_of(numbers: Iterable[int]) -> str:
+    return "{" + ",".join(map(str, sorted(numbers))) + "}"
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Building the catalog and the category store while pages arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partdemand.extraction.pages import pages_for_keys
 from partdemand.extraction.search import extract_categories
+from partdemand.functions.urls import SHOP_URL
 from partdemand.jobs.catalog import catalog_store, listing_report
 from partdemand.operators import pagination
 from partdemand.operators.catalog import catalog_from_pages, parse_catalog_pages
@@ -15,7 +18,7 @@ from partdemand.operators.pagination import PAGE
 from partdemand.operators.registry import distinct_names
 from partdemand.sources import schemas
 from partdemand.sources.scratch import materialize
-from partdemand.sources.store import Store
+from partdemand.sources.store import BucketedStore, KeyedStore, Store
 from partdemand.streaming.runner import start
 
 
@@ -30,39 +33,52 @@ def stream_catalog(
 
     Page numbers have gaps, so a late page can always still change a listing. Each page is
     therefore parsed once into `parsed_pages`, and a batch judges again just the listings that it
-    touched. Their new verdicts in `listing_status` are written last and make their new rows
-    count; `read_catalog` gives the rows that do.
+    touched, reading only their buckets. A listing is rewritten, or withdrawn, only if the pages that
+    count for it have changed. The verdicts in `listing_status` are written last.
     """
     spark = snapshots.sparkSession
     urls = materialize(category_urls(categories), "listing-urls")
-    parsed = parse_catalog_pages(pages_for_keys(urls, snapshots.where("kind = 'listing'"), "url"))
-    page_log = Store(spark, f"{output}/parsed_pages", parsed.schema)
+    parsed = parse_catalog_pages(urls, snapshots.where("kind = 'listing'"))
+    page_log = BucketedStore(spark, f"{output}/parsed_pages", parsed.schema, ["listing_url"])
     products, report = catalog_store(spark, output), listing_report(spark, output)
 
     def write_batch(pages: DataFrame, batch_no: int) -> None:
-        added = page_log.append_missing(pages, PAGE, batch_no)
+        known = page_log.read_buckets(pages).select(*PAGE)
+        added = page_log.append(pages.dropDuplicates(PAGE).join(known, PAGE, "left_anti"), batch_no)
         listings = added.select("listing_url").distinct()
-        touched = lookup(page_log.read(), listings, "listing_url", "left_semi")
+        touched = lookup(page_log.read_buckets(added), listings, "listing_url", "left_semi")
         marked = materialize(pagination.mark_accepted(touched.drop("rows")), "accepted-pages")
-        verdicts = materialize(pagination.listing_verdicts(marked, stall_seconds), "verdicts")
-        kept_pages = pagination.keep_complete_listings(marked, verdicts)
-        products.append(catalog_from_pages(touched, kept_pages), batch_no)
+        verdicts = materialize(_with_changes(marked, added, report, stall_seconds), "verdicts")
+        changed = verdicts.where("changed")
+        kept_pages = pagination.keep_complete_listings(marked, changed)
+        products.upsert(catalog_from_pages(touched, kept_pages), batch_no, withdraw=changed)
         report.upsert(verdicts, batch_no)
 
     return start(parsed, report, write_batch, every)
 
 
-def read_catalog(spark: SparkSession, output: str) -> DataFrame:
-    """The latest rows of the listings that `stream_catalog` now holds to be complete."""
-    report = listing_report(spark, output)
-    settled = F.col("batch") <= report.last_batch()
-    rows = catalog_store(spark, output).read_batches().where(settled)
-    newest = (
-        rows.groupBy("listing_url")
-        .agg(F.max("batch").alias("batch"))
-        .join(report.read().where("status = 'complete'"), "listing_url", "left_semi")
+def _with_changes(
+    marked: DataFrame, added: DataFrame, report: KeyedStore, stall_seconds: int
+) -> DataFrame:
+    """The new verdicts. A listing has `changed` if its end has, or a new page counts before it."""
+    first_new = (
+        marked.where("accepted")
+        .join(added, PAGE, "left_semi")
+        .groupBy("listing_url")
+        .agg(F.min("seq").alias("first_new"))
+    )
+    earlier = report.read(only=added).selectExpr("listing_url", "end_seq AS earlier_end")
+    return (
+        pagination.listing_verdicts(marked, stall_seconds)
+        .join(first_new, "listing_url", "left")
+        .join(earlier, "listing_url", "left")
+        .withColumn("changed", F.expr("NOT end_seq <=> earlier_end OR first_new <= end_seq"))
     )
-    return rows.join(newest, ["listing_url", "batch"], "left_semi").drop("batch")
+
+
+def read_catalog(spark: SparkSession, output: str) -> DataFrame:
+    """The catalog store as of the last batch whose verdicts are written too."""
+    return catalog_store(spark, output).read(until=listing_report(spark, output).last_batch())
 
 
 def new_category_store(spark: SparkSession, output: str) -> Store:
@@ -74,15 +90,17 @@ def stream_new_categories(
     manufacturers: DataFrame,
     categories: DataFrame,
     output: str,
+    base_url: str = SHOP_URL,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each category of a registered manufacturer when a search page first shows it."""
     store = new_category_store(snapshots.sparkSession, output)
     search_pages = snapshots.where("kind = 'search'")
-    pages = pages_for_keys(distinct_names(manufacturers), search_pages, "manufacturer")
+    parse = partial(extract_categories, base_url=base_url)
+    found = pages_for_keys(distinct_names(manufacturers), search_pages, parse)
 
     def write_batch(links: DataFrame, batch_no: int) -> None:
         known = categories.unionByName(store.read())
         store.append(new_categories(first_links(links), known), batch_no)
 
-    return start(extract_categories(pages), store, write_batch, every)
+    return start(found, store, write_batch, every)

@@ -16,7 +16,6 @@ from partdemand.operators.offers import (
     latest_visit_rows,
 )
 from partdemand.sources import schemas
-from partdemand.sources.scratch import materialize
 from partdemand.sources.store import KeyedStore
 from partdemand.streaming.runner import start
 
@@ -36,15 +35,18 @@ def stream_inventory(
 ) -> StreamingQuery:
     """Append a part's rated offers to the CSV folder when the part is first requested.
 
-    Offers are rated once at the start, so a batch only looks its parts up.
+    The market is rated once for each `as_of` into a store that a restart finds again, so a batch
+    only opens the buckets of its parts.
     """
-    folder = inventory_csv(watchlist.sparkSession, output)
-    rated = inventory.attach_rating(current_offers(offers), scoring.ratings(demand, as_of))
-    rated = materialize(rated, "rated-offers").withColumn("as_of", F.lit(as_of))
+    spark = watchlist.sparkSession
+    folder = inventory_csv(spark, output)
+    rated = KeyedStore(spark, f"{output}/rated_offers/{as_of}", schemas.INVENTORY, ["part_id"])
+    rated.seed(inventory.attach_rating(current_offers(offers), scoring.ratings(demand, as_of)))
+    rated.compact_if_due()
     first_requests = watchlist.select("part_id").where(is_filled("part_id")).dropDuplicates()
 
     def write_batch(parts: DataFrame, batch_no: int) -> None:
-        folder.append(inventory.offers_for_parts(parts, rated), batch_no)
+        folder.append(rated.read(only=parts).withColumn("as_of", F.lit(as_of)), batch_no)
 
     return start(first_requests, folder, write_batch, every)
 

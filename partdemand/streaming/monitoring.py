@@ -12,7 +12,7 @@ from partdemand.functions.text import is_filled
 from partdemand.operators import fulfilment, sessions
 from partdemand.operators.pagination import STALL_SECONDS
 from partdemand.sources.scratch import materialize
-from partdemand.sources.store import KeyedStore, Store
+from partdemand.sources.store import BucketedStore, KeyedStore
 from partdemand.streaming.runner import drop_copies, start
 
 REQUEST_WINDOWS = (
@@ -91,7 +91,8 @@ def stream_capture_sessions(
 
 
 def fulfilment_store(spark: SparkSession, output: str) -> KeyedStore:
-    return KeyedStore(spark, f"{output}/request_fulfilment", FULFILMENT, ["request_id"])
+    by_day = ["date(requested_at)"]
+    return KeyedStore(spark, f"{output}/request_fulfilment", FULFILMENT, ["request_id"], by_day)
 
 
 def stream_request_fulfilment(
@@ -106,19 +107,26 @@ def stream_request_fulfilment(
     A join of the two streams would pair every request for a popular part with every visit near
     it, and hold unserved requests back until a watermark passes. Here a batch picks the requests
     that it can affect, by part and time slot, and matches them on one timeline with the visits.
+    Both are stored by day, and a batch opens only the days around its own rows.
     """
     spark = watchlist.sparkSession
     store = fulfilment_store(spark, output)
-    visit_log = Store(spark, f"{output}/visits", "part_id string, served_at timestamp_ntz")
     visit_rows = offers.selectExpr("part_id", "captured_at AS served_at")
+    visit_log = BucketedStore(spark, f"{output}/visits", visit_rows.schema, ["date(served_at)"])
+
+    def days_near(rows: DataFrame, moment: str, seconds: int, name: str) -> DataFrame:
+        days = f"sequence(date({moment}), date({moment} + INTERVAL {seconds} SECONDS))"
+        return rows.selectExpr(f"explode({days}) AS {name}")
 
     def write_batch(events: DataFrame, batch_no: int) -> None:
         new_visits = events.select(*visit_rows.columns).dropna().distinct()
         new_visits = visit_log.append(new_visits, batch_no)
-        affected = fulfilment.requests_near(store.read_batches(), new_visits, within_seconds)
+        waiting = store.read_buckets(days_near(new_visits, "served_at", -within_seconds, "requested_at"))
+        affected = fulfilment.requests_near(waiting, new_visits, within_seconds)
         requests = _requests(events.dropna(subset="request_id")).unionByName(_requests(affected))
         requests = materialize(requests.distinct(), "open-requests")
-        store.upsert(fulfilment.match_visits(requests, visit_log.read(), within_seconds), batch_no)
+        visits = visit_log.read_buckets(days_near(requests, "requested_at", within_seconds, "served_at"))
+        store.upsert(fulfilment.match_visits(requests, visits, within_seconds), batch_no)
 
     events = _requests(watchlist).unionByName(visit_rows, allowMissingColumns=True)
     return start(events, store, write_batch, every)

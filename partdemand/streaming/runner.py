@@ -63,17 +63,19 @@ def drop_copies(
     return timed.withWatermark("event_time", max_delay).dropDuplicatesWithinWatermark(list(key))
 
 
-def replay(tables: Tables, name: str, batches: int = 3, min_files_per_batch: int = 1) -> DataFrame:
-    """Stream a stored table in about `batches` steps, to backfill a streaming job from it.
+def replay(
+    tables: Tables, name: str, batches: int = 3, where: str = "true", files_per_batch: int = 1
+) -> DataFrame:
+    """Stream the rows of a stored table that meet a condition, in about `batches` steps.
 
-    The file source hands out whole files, so a table of too few is first copied into more. Its
-    rows and their order stay as they are.
+    The file source hands out whole files. So if the table is a single file, those rows are first
+    copied, unchanged and in order, into `files_per_batch` files for each step.
     """
-    table, needed = tables.read(name), batches * min_files_per_batch
-    files = len(table.inputFiles())
-    if files < needed or files == 1:
-        inbox = scratch_folder(tables.spark, f"{name}-replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / needed)).parquet(inbox)
+    table = tables.read(name)
+    if len(table.inputFiles()) == 1:
+        inbox, wanted = scratch_folder(tables.spark, f"{name}-replay"), table.where(where)
+        per_file = math.ceil(wanted.count() / (batches * files_per_batch))
+        wanted.write.option("maxRecordsPerFile", per_file).parquet(inbox)
         tables = tables.with_location(name, inbox)
-        files = len(tables.read(name).inputFiles())
-    return tables.stream(name, files_per_batch=math.ceil(files / batches))
+    files = len(tables.read(name).inputFiles())
+    return tables.stream(name, files_per_batch=math.ceil(files / batches)).where(where)

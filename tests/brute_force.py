@@ -203,6 +203,7 @@ class Capture:
 
     def __init__(self, folder: str):
         self.folder = folder
+        self.ended_at = {}
         self.pages = defaultdict(lambda: defaultdict(dict))
         for page in sorted(self.table("snapshots"), key=lambda page: page["seq"]):
             self.pages[page["kind"]][page["page_key"]][page["seq"]] = page
@@ -257,6 +258,7 @@ class Capture:
                 )
                 products[product_id] = (url, product_id, part, model, name, price(terms[0]), *terms)
             if not page.has_next:
+                self.ended_at[url] = captured_at
                 return products.values()
         return []
 

@@ -11,6 +11,7 @@ from partdemand.models.neighbours import nearest_profiles
 from partdemand.operators.graph import connected_components, follow_chains
 from partdemand.operators.ordering import as_of_join, with_previous
 from partdemand.operators.requests import suggest_part_numbers
+from partdemand.operators.set_cover import greedy_cover
 from partdemand.operators.set_similarity import similar_sets
 from tests.support import assert_good_neighbours, assert_same_rows, at, frame
 
@@ -84,6 +85,23 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     assert_same_rows(similar_sets(members, threshold, min_size=5), expected)
 
 
+def test_a_cover_is_part_of_the_greedy_one_and_has_no_spare_owner(spark):
+    rng = random.Random(0)
+    sets = {owner: set(rng.sample(range(80), rng.choice([1, 3, 8]))) for owner in range(60)}
+    # The greedy rule takes the first of these, which the other two then make spare.
+    sets |= {60: {101, 102, 103, 104}, 61: {100, 101, 102}, 62: {103, 104, 105}}
+    items, greedy = set().union(*sets.values()), set()
+    while left := items.difference(*map(sets.get, greedy)):
+        greedy.add(max(sets, key=lambda owner: len(sets[owner] & left)))
+
+    members = frame(spark, "owner int, item int", [(o, item) for o in sets for item in sets[o]])
+    found = greedy_cover(members).collect()
+    chosen = {row.owner for row in found}
+    assert sorted(row.item for row in found if row.item in sets[row.owner]) == sorted(items)
+    assert chosen < greedy
+    assert all(sets[owner].difference(*map(sets.get, chosen - {owner})) for owner in chosen)
+
+
 def test_suggestions_are_all_texts_one_edit_away(spark):
     rng = random.Random(0)
     letters = "aA 😀"

@@ -135,6 +135,17 @@ def test_price_estimates_beat_the_median(spark, large, sql, tmp_path):
     assert reported.model_log_error == pytest.approx(error)
 
 
+def test_each_of_many_suppliers_shapes_its_estimates(spark):
+    level = {f"S{number}": 10.0 ** (number % 3) for number in range(1200)}
+    rows = [
+        {"listing_url": "u", "product_id": f"{name}-{at}", "price_text": str(price), "supplier": name}
+        for name, price in level.items()
+        for at in range(12)
+    ]
+    table = prices.estimate_prices(frame(spark, "catalog_rows", rows)).toPandas()
+    assert (np.log(table.estimate / table.price).abs() < 0.7).mean() > 0.97
+
+
 def test_no_price_of_a_product_shapes_its_own_estimate(spark):
     def estimates(own_price):
         rows = [

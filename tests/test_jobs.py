@@ -113,6 +113,20 @@ def test_only_whole_listings_are_stored_and_the_others_reported(spark, tmp_path)
     ]
 
 
+def test_a_deep_cell_leaves_no_hole_and_the_report_follows_the_rows(spark, tmp_path):
+    deep = site.product_row("3", "<table><tr><td>" * 11 + "1" + "</td></tr></table>" * 11)
+    middle = site.listing_page(deep, site.product_row("4"), has_next=True)
+    pages = [site.listing("u", 1, "12", True), site.listing("u", 3, "56", False)]
+    pages.append(site.snapshot("listing", "u", middle, seq=2))
+    tables = make_tables(spark, tmp_path, categories=[("A", "Amps", "u")], snapshots=pages)
+    output, report = str(tmp_path), catalog.listing_report(spark, str(tmp_path))
+    with stop_before_publishing("listing_status"):
+        catalog.build_catalog(tables, output)
+    assert rows_of(report.read()) == rows_of(catalog.build_catalog(tables, output)) == []
+    assert rows_of(report.read().select("status")) == [("complete",)]
+    assert rows_of(catalog.catalog_store(spark, output).read().select("product_id")) == rows_of("123456")
+
+
 @pytest.mark.parametrize(
     ("merge", "table", "time"),
     [

@@ -94,7 +94,8 @@ def test_recommendations_are_the_best_of_the_peer_groups_and_find_hidden_stock(s
     links = stock_lists(current_offers(tables.read("offers")))
     is_hidden = F.xxhash64("company", "part_id") % 5 == 0
     known, hidden = links.where(~is_hidden), set(links.where(is_hidden).collect())
-    found = recommend_parts(known, rated).select("company", "part_id", "place", "score").collect()
+    advice = recommend_parts(known, rated).select("company", "part_id", "place", "score", "basis")
+    found = advice.collect()
 
     hot = dict(rated.where(is_hot()).collect())
     stock, groups, scores = defaultdict(set), defaultdict(list), defaultdict(Counter)
@@ -113,7 +114,16 @@ def test_recommendations_are_the_best_of_the_peer_groups_and_find_hidden_stock(s
         for company, own in scores.items()
         for place, part in enumerate(sorted(own, key=lambda p: (-own[p], -hot[p], p))[:5], 1)
     ]
-    assert_same_rows(found, expected)
+    assert_same_rows([row[:4] for row in found if row.basis == "similar_list"], expected)
+
+    holders = defaultdict(set)
+    for company, part in known.collect():
+        holders[part].add(company)
+    can_learn = set()
+    for companies in holders.values():
+        on_offer = set().union(*(stock[company] for company in companies))
+        can_learn |= {company for company in companies if on_offer > stock[company]}
+    assert len(can_learn - {row.company for row in found}) <= 0.005 * len(can_learn)
 
     popular = Counter(part for parts in stock.values() for part in parts).most_common()
     by_popularity = {
@@ -122,3 +132,16 @@ def test_recommendations_are_the_best_of_the_peer_groups_and_find_hidden_stock(s
         for part in [part for part, _ in popular if part not in parts][:5]
     }
     assert len(hidden & {row[:2] for row in found}) > 2 * len(hidden & by_popularity)
+
+
+def test_a_small_broker_hears_from_the_large_one_that_shares_its_part(spark):
+    stock = [("Large", f"p{number:04}") for number in range(2000)] + [("Small", "p0000"), ("Lone", "q")]
+    rated = [(part, 2.0 + number) for number, (_, part) in enumerate(stock[:2000])]
+    found = recommend_parts(
+        frame(spark, "company string, part_id string", stock),
+        frame(spark, "part_id string, rating double", rated),
+    )
+    assert_same_rows(
+        found.select("company", "part_id", "place"),
+        [("Small", f"p{2000 - place}", place) for place in range(1, 6)],
+    )

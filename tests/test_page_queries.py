@@ -7,7 +7,7 @@ from datetime import timedelta
 
 import pytest
 
-from partdemand.plans import catalog, inventory, pages, registry, streams
+from partdemand.plans import catalog, inventory, market, pages, registry, streams
 from partdemand.plans.defaults import AS_OF, MANUFACTURER
 from tests import brute_force
 from tests.support import NOON, assert_same_rows
@@ -189,6 +189,30 @@ def test_full_run(spark, data_dir, capture):
     assert_same_rows(inventory.hottest_parts_from_pages(spark, data_dir), expected)
 
 
+def test_a_crawl_is_appended_to_the_earlier_loads(spark, data_dir, capture):
+    new = capture.new_categories(capture.values("manufacturers", "manufacturer"))
+    products = capture.catalog(capture.values("categories", "url") | {row[2] for row in new})
+    earlier = {tuple(row.values()) for row in capture.table("catalog_rows")}
+    added = [(*row[:5], *row[6:], capture.ended_at[row[0]], True) for row in products]
+    assert_same_rows(catalog.append_catalog_run(spark, data_dir), added + [(*row, False) for row in earlier])
+
+
+def test_a_market_run_adds_the_rows_of_its_pages(spark, data_dir, capture):
+    added = {}
+    for side, (kind, table, read) in enumerate(
+        [("offers", "offers", brute_force.offer_rows), ("chart", "demand", brute_force.chart_records)]
+    ):
+        stored = {(row["part_id"], row["captured_at"]) for row in capture.table(table)}
+        for part, captures in capture.pages[kind].items():
+            counts = added.setdefault(part, [0] * 4)
+            for moment, html in {page["captured_at"]: page["html"] for page in captures.values()}.items():
+                rows = 0 if (part, moment) in stored else sum(map(bool, read(html)))
+                counts[side] += rows > 0
+                counts[side + 2] += rows
+    found = market.append_market_run(spark, data_dir).collect()
+    assert_same_rows([row[:5] for row in found], [(part, *added[part]) for part in added if part])
+
+
 def test_streamed_catalog(spark, data_dir, capture):
     urls = capture.values("categories", "url")
     expected = capture.catalog(urls, patience=timedelta(seconds=120))

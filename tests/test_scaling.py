@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from partdemand.operators.inventory import rate_inventory
 from partdemand.operators.joins import lookup, prefilter
-from partdemand.plans import demand, inventory, listings, market, pages
+from partdemand.plans import catalog, demand, inventory, listings, market, pages, registry, streams
 from partdemand.sources.tables import Tables
-from tests.support import TODAY, executed_plan, settings
+from tests.sample_pages import small_capture_run
+from tests.support import TODAY, executed_plan, make_tables, recorded_plans, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -76,6 +77,38 @@ def test_no_python_no_cross_join_no_single_task_and_no_forced_broadcast(spark, d
     assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        catalog.build_catalog,
+        catalog.build_manufacturer_catalog,
+        catalog.resume_catalog_build,
+        registry.discover_categories,
+        inventory.rate_inventory_from_pages,
+        inventory.union_inventory,
+        inventory.hottest_parts_from_pages,
+        streams.stream_catalog,
+        streams.stream_new_categories,
+    ],
+)
+def test_raw_pages_are_never_shuffled_by_their_key(spark, tmp_path, query):
+    folder = make_tables(spark, tmp_path, **small_capture_run()).root
+    with settings(spark, NO_BROADCASTS), recorded_plans(spark) as plans:
+        query(spark, folder).collect()
+    exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", "".join(plans))
+    assert exchanges and "html#" in "".join(plans)
+    assert all("seq#" in keys for columns, keys in exchanges if "html#" in columns)
+
+
+def test_rating_scans_offers_and_demand_once_and_never_rereads_its_csv(spark, data_dir):
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        with recorded_plans(spark) as plans:
+            inventory.rate_inventory(spark, data_dir)
+    everything = "".join(plans)
+    assert [everything.count(f"/{name}.parquet]") for name in ("offers", "demand")] == [1, 1]
+    assert everything.count(") Exchange") <= 10 and "Scan csv" not in everything
+
+
 def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     rows = rows.withColumn("payload", F.sha1(F.col("id").cast("string")))

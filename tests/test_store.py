@@ -50,6 +50,28 @@ def test_an_upsert_replaces_all_rows_of_a_key_across_compactions(spark, tmp_path
     assert rows_of(store.read(only=frame(spark, SCHEMA, [("a", 0)] * 2))) == [("a", 3)]
 
 
+def test_a_key_is_withdrawn_and_an_earlier_state_can_be_read(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), SCHEMA, ["key"])
+    keys = store.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
+    assert rows_of(store.upsert(frame(spark, SCHEMA, [("a", 2)]), withdraw=keys)) == [("a", 2)]
+    assert rows_of(store.read()) == [("a", 2)]
+    assert rows_of(store.read(until=0)) == [("a", 1), ("b", 1)]
+    assert rows_of(store.read(until=-1)) == []
+
+
+def test_one_key_opens_only_its_bucket_and_small_changes_rewrite_nothing(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2, bucket_bytes=40_000)
+    store.upsert(spark.range(40_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    for value in (-1, -2, -3):
+        store.upsert(frame(spark, SCHEMA, [("7", value)]))
+    assert store.current_folder().endswith("version=1") and store.read().count() == 40_000
+
+    found = store.read(only=frame(spark, SCHEMA, [("7", 0)]))
+    assert rows_of(found) == [("7", -3)]
+    assert len(found.inputFiles()) == len(store.batches()) == 4
+    assert len(list(tmp_path.glob("version=1/batch=0/*/*.parquet"))) >= 8
+
+
 def test_csv_returns_text_unchanged_and_is_standard(spark, tmp_path):
     texts = [" x ", "a,b", '"', '""', "\\", 'a\\"b', "a\nb", "a\r\nb", "\r", "#", "null", "\ufeffé"]
     rows = [(*[text] * 4, rating, text) for text in texts for rating in (None, 1e-7, 0.1 + 0.2)]
@@ -60,7 +82,7 @@ def test_csv_returns_text_unchanged_and_is_standard(spark, tmp_path):
     assert rows_of(folder.read().drop("as_of")) == rows_of(rows)
 
     records = []
-    for path in tmp_path.rglob("*.csv"):
+    for path in tmp_path.rglob("part-*.txt"):
         assert path.read_bytes().endswith(b"\r\n")
         with path.open(newline="", encoding="utf-8") as file:
             records += [(*r[:4], float(r[4]) if r[4] else None, r[5]) for r in csv.reader(file)]

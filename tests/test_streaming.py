@@ -5,7 +5,7 @@ Each `run()` is a fresh query that knows only what earlier ones saved.
 
 import pytest
 
-from partdemand.jobs.catalog import listing_report
+from partdemand.jobs.catalog import catalog_store, listing_report
 from partdemand.jobs.inventory import inventory_csv
 from partdemand.sources.tables import Tables
 from partdemand.streaming import catalog, market, monitoring
@@ -60,6 +60,11 @@ def test_late_pages_complete_change_and_revoke_listings(spark, tables, output):
         ("undone", "incomplete", None),
     ]
 
+    run(site.listing("gap", 0, "", True), site.listing("slow", 4, "3", False, second=121))
+    store = catalog_store(spark, output)
+    assert rows_of(store.read().select("listing_url", "product_id")) == stored()
+    assert rows_of(store.read_batches().select("batch").distinct()) == [(0,), (1,)]
+
 
 def test_a_category_is_appended_once(spark, tables, output):
     deliver(tables, "manufacturers", [("A",)])
