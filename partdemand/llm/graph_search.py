@@ -20,6 +20,7 @@ from partdemand.llm.batches import (
     list_array,
     list_owners,
     map_slices,
+    map_to_rows,
     places_in_runs,
     run_starts,
     slices,
@@ -29,7 +30,8 @@ from partdemand.llm.frames import stage
 from partdemand.llm.nn_descent import GraphIndex, as_matrix, shard_of, usable_vectors
 from partdemand.operators.joins import lookup
 
-_BEAMS = "query bigint, beam array<struct<distance: double, node: bigint, fresh: boolean>>"
+_BEAM = "array<struct<distance: double, node: bigint, fresh: boolean>>"
+_BEAMS = f"query bigint, beam {_BEAM}"
 _CHUNK_VALUES = 1 << 18
 
 
@@ -57,30 +59,28 @@ def search(index: GraphIndex, queries: DataFrame, k: int = 10, beam: Beam = Beam
     asked = stage(asked.toDF("query_id", "vector", "query"), "queries")
     entries = [row.node for row in index.nodes.select("node").orderBy("node").take(beam.entries)]
     start = F.array_union(F.array("query"), F.lit(np.array(entries, np.int64)))
-    searching = asked.dropDuplicates(["query"]).select("query", "vector", F.array().alias("beam"))
-    requests = searching.select("query", "vector", start.alias("nodes"), F.lit(np.inf).alias("reach"))
+    empty = F.array().cast(_BEAM).alias("beam")
+    searching = asked.dropDuplicates(["query"]).select("query", "vector", empty)
+    requests = searching.withColumn("nodes", start)
 
     width, finished = k + 1, []
     while True:
         beams = stage(_advance(index, searching, requests, width), "beams")
         width = max(beam.width, k + 1)
-        fresh = F.filter("beam", lambda met: met["fresh"])
-        goes_on = F.array_contains(F.slice("beam.fresh", 1, k + 1), True) | (
-            F.size(fresh) > beam.min_renewal * width
-        )
+        fresh = F.filter("beam", lambda met: met["fresh"])["node"]
+        has_new_results = F.array_contains(F.slice("beam.fresh", 1, k + 1), True)
+        goes_on = has_new_results | (F.size(fresh) > beam.min_renewal * width)
         finished.append(beams.where(~goes_on))
         searching = beams.where(goes_on)
         if searching.isEmpty():
-            return _ranked(index, asked, reduce(DataFrame.union, finished), k)
-        steps = searching.select("query", F.explode(fresh["node"]).alias("node")).join(index.links, "node")
-        reached = steps.groupBy("query").agg(F.flatten(F.collect_list("neighbours")).alias("nodes"))
-        requests = reached.join(searching, "query").select(
-            "query",
-            "vector",
-            F.array_except("nodes", "beam.node").alias("nodes"),
-            F.coalesce(F.get("beam.distance", width - 1), F.lit(np.inf)).alias("reach"),
+            return _ranked(index, asked, reduce(lambda done, more: done.union(more), finished), k)
+        requests = (
+            searching.select("query", F.explode(fresh).alias("node"))
+            .join(index.links, "node")
+            .groupBy("query")
+            .agg(F.flatten(F.collect_list("neighbours")).alias("nodes"))
+            .join(searching, "query")
         )
-        searching = searching.withColumn("beam", F.transform("beam", lambda met: met.withField("fresh", F.lit(False))))
 
 
 def measure_recall(
@@ -90,33 +90,35 @@ def measure_recall(
 
     Up to `sample` queries, drawn by hash, are compared with all rows, a block at a time.
     """
-    asked = usable_vectors(queries).where(F.size("vector") == index.dimensions).dropDuplicates(["vec_id"])
-    drawn = asked.orderBy(F.xxhash64("vec_id")).take(sample)
-
-    def nearest_in_block(block: pa.RecordBatch) -> Columns:
-        ids, vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"])
-        found = {"query_id": [], "vec_id": [], "score": []}
-        for query_id, vector, _ in drawn:
-            scores = np.linalg.norm(vectors - np.array(vector), axis=1)
-            order = np.lexsort((ids, scores))
-            best = order[ids[order] != query_id][:k]
-            for column, values in zip(found.values(), ([query_id] * len(best), ids[best], scores[best])):
-                column.extend(values)
-        return found
-
-    blocks = map_slices(
-        index.rows.distinct(), lambda: nearest_in_block, "query_id bigint, vec_id bigint, score double", "vector"
-    )
+    asked = usable_vectors(queries).where(F.size("vector") == index.dimensions)
+    drawn = asked.dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id")).take(sample)
+
+    def nearest_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for block in slices(batches, "vector"):
+            ids, vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"])
+            for query_id, vector, _ in drawn:
+                scores = np.linalg.norm(vectors - np.array(vector), axis=1)
+                order = np.lexsort((ids, scores))
+                for best in order[ids[order] != query_id][:k]:
+                    yield query_id, ids[best], scores[best]
+
+    schema = "query_id bigint, vec_id bigint, score double"
+    blocks = map_to_rows(index.rows.distinct(), nearest_by_block, schema)
     hits = results.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
     truth = _top(blocks, ["query_id"], k).join(hits, ["query_id", "vec_id"], "left")
     return truth.selectExpr("avg(coalesce(hit, 0))").first()[0]
 
 
 def _advance(index: GraphIndex, beams: DataFrame, requests: DataFrame, width: int) -> DataFrame:
-    """Measure the `nodes` that each query asks for, and merge those within `reach` into its beam."""
+    """Measure the `nodes` that each query asks for. Those that enter its beam are `fresh`."""
     split = partial(_split_by_shard, n_shards=index.n_shards)
     routed = map_slices(
-        requests.withColumn("vector", F.col("vector").cast("array<double>")),
+        requests.selectExpr(
+            "query",
+            "CAST(vector AS array<double>)",
+            "array_except(nodes, beam.node) AS nodes",
+            f"coalesce(get(beam.distance, {width - 1}), double('inf')) AS reach",
+        ),
         lambda: split,
         "shard int, query bigint, vector array<double>, nodes array<bigint>, reach double",
         by="nodes",
@@ -128,8 +130,10 @@ def _advance(index: GraphIndex, beams: DataFrame, requests: DataFrame, width: in
         .sortWithinPartitions(F.asc_nulls_last("node"))
         .mapInArrow(partial(_measure, width=width, layout=arrow_schema(_BEAMS)), _BEAMS)
     )
+    seen = F.transform("beam", lambda met: met.withField("fresh", F.lit(False)))
     return (
-        beams.unionByName(measured, allowMissingColumns=True)
+        beams.withColumn("beam", seen)
+        .unionByName(measured, allowMissingColumns=True)
         .groupBy("query")
         .agg(
             F.first("vector", ignorenulls=True).alias("vector"),
@@ -145,7 +149,8 @@ def _split_by_shard(requests: pa.RecordBatch, n_shards: int) -> Columns:
     starts = run_starts(parcels[order])
     owners, shards = np.divmod(parcels[order[starts]], n_shards)
     copied = {name: requests[name].take(owners) for name in ("query", "vector", "reach")}
-    return {"shard": shards, "nodes": list_array(np.append(starts, len(nodes)), nodes[order]), **copied}
+    wanted = list_array(np.append(starts, len(nodes)), nodes[order])
+    return {"shard": shards, "nodes": wanted, **copied}
 
 
 def _measure(
@@ -162,33 +167,42 @@ def _measure(
         if nodes is None:
             shard = pa.concat_batches(stored)
             nodes, vectors = shard["node"].to_numpy(), as_matrix(shard["vector"])
-
-        wanted, owners = requests["nodes"].flatten().to_numpy(), list_owners(requests["nodes"])
-        at = np.searchsorted(nodes, wanted) % len(nodes)
-        asking, distances = as_matrix(requests["vector"]), np.empty(len(wanted))
-        step = max(_CHUNK_VALUES // vectors.shape[1], 1)
-        for start in range(0, len(wanted), step):
-            gaps = vectors[at[start : start + step]] - asking[owners[start : start + step]]
-            distances[start : start + step] = np.einsum("ij,ij->i", gaps, gaps)
-
-        near = np.flatnonzero((nodes[at] == wanted) & (distances < requests["reach"].to_numpy()[owners]))
-        near = near[np.lexsort((distances[near], owners[near]))]
-        near = near[places_in_runs(owners[near]) < width]
-        starts = run_starts(owners[near])
-        met = pa.StructArray.from_arrays(
-            [distances[near], wanted[near], np.ones(len(near), bool)], ["distance", "node", "fresh"]
-        )
-        beams = list_array(np.append(starts, len(near)), met)
-        yield to_batch({"query": requests["query"].take(owners[near[starts]]), "beam": beams}, layout)
+        yield to_batch(_nearest_requested(requests, nodes, vectors, width), layout)
+
+
+def _nearest_requested(
+    requests: pa.RecordBatch, nodes: np.ndarray, vectors: np.ndarray, width: int
+) -> Columns:
+    """Each request's nearest nodes within its `reach`, by squared distance."""
+    wanted, owners = requests["nodes"].flatten().to_numpy(), list_owners(requests["nodes"])
+    at = np.searchsorted(nodes, wanted) % len(nodes)
+    asking, distances = as_matrix(requests["vector"]), np.empty(len(wanted))
+    step = max(_CHUNK_VALUES // vectors.shape[1], 1)
+    for start in range(0, len(wanted), step):
+        gaps = vectors[at[start : start + step]] - asking[owners[start : start + step]]
+        distances[start : start + step] = np.einsum("ij,ij->i", gaps, gaps)
+
+    in_reach = distances < requests["reach"].to_numpy()[owners]
+    near = np.flatnonzero(in_reach & (nodes[at] == wanted))
+    near = near[np.lexsort((distances[near], owners[near]))]
+    near = near[places_in_runs(owners[near]) < width]
+    starts = run_starts(owners[near])
+    met = pa.StructArray.from_arrays(
+        [distances[near], wanted[near], np.ones(len(near), bool)], ["distance", "node", "fresh"]
+    )
+    return {
+        "query": requests["query"].take(owners[near[starts]]),
+        "beam": list_array(np.append(starts, len(near)), met),
+    }
 
 
 def _ranked(index: GraphIndex, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
-    """Go from the nearest nodes, and all that tie with them, to the rows that have those vectors."""
+    """Go from the nearest nodes, and all that tie with them, to the rows with those vectors."""
     last = F.coalesce(F.get("beam.distance", k), F.lit(np.inf)) * (1 + 1e-9)
     nearest = beams.select("query", last.alias("last"), F.inline("beam")).where("distance <= last")
     place = F.dense_rank().over(Window.partitionBy("node").orderBy("vec_id"))
     rows = index.rows.withColumn("place", place).where(F.col("place") <= k + 1).distinct()
-    found = lookup(nearest.select("query", "node"), rows.withColumnRenamed("vector", "found"), "node")
+    found = lookup(nearest, rows.withColumnRenamed("vector", "found"), "node")
     scored = lookup(asked, found, "query").withColumn("score", _distance("vector", "found"))
     return _top(scored, ["query_id", "query"], k).select("query_id", "rank", "vec_id", "score")
 

@@ -25,7 +25,8 @@ def find_identifiers(text: str) -> Iterator[tuple[str, int, int]]:
     dropped, and nothing shorter is tried in its place. The time is linear in the text.
     """
     yield from (("email", *span) for span in _emails(text))
-    for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    numbers = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
+    for kind, pattern, is_valid in numbers:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partdemand.llm.batches import Columns, map_slices, map_to_rows, per_row, slices, tuples
+from partdemand.llm.batches import Columns, map_slices, map_to_rows, per_row, slices
 from partdemand.llm.frames import pack, stage, text_of, unpack
 from partdemand.llm.shingle_blocks import Similarity, block_members
 from partdemand.llm.signature_tree import Classes, build_tree, similar_members
@@ -43,7 +43,8 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, of each class, one row with its smallest `doc_id`. Rows without words all stay."""
-    leaders = _classes(documents, similarity, TILE_SETS).where("size > 0 AND digest = leader.digest")
+    classes = _classes(documents, similarity, TILE_SETS)
+    leaders = classes.where("size > 0 AND digest = leader.digest")
     rows = pack(documents, key=F.struct("doc_id", _digest()))
     kept = rows.join(leaders.selectExpr("struct(leader.doc_id, digest) AS key"), "key", "left_semi")
     wordless = rows.where(~text_of("row.text").rlike(r"[^\x20\x09-\x0D]"))
@@ -85,8 +86,9 @@ def _distinct_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = documents.groupBy(_digest()).agg(
         F.min("doc_id").alias("doc_id"), F.first(text_of()).alias("text")
     )
-    sized = distinct.withColumn("size", per_row(lambda: sizes, "size bigint", text=F.col("text"))["size"])
-    return stage(sized.withColumn("set_id", F.monotonically_increasing_id()), "sets")
+    size = per_row(lambda: sizes, "size bigint", text=F.col("text"))["size"]
+    numbered = distinct.withColumns({"size": size, "set_id": F.monotonically_increasing_id()})
+    return stage(numbered, "sets")
 
 
 def _classes(documents: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
@@ -100,7 +102,7 @@ def _classes(documents: DataFrame, similarity: Similarity, tile_sets: int) -> Da
     if not crowded.isEmpty():
         crowded = lookup(crowded, labels.select("set_id", "label"), "set_id")
         mixed = crowded.groupBy("block").agg((F.min("label") < F.max("label")).alias("is_mixed"))
-        undecided = stage(lookup(crowded, mixed.where("is_mixed"), "block", "left_semi"), "undecided")
+        undecided = stage(lookup(crowded, mixed.where("is_mixed"), "block"), "undecided")
         if not undecided.isEmpty():
             labels = _relabelled(labels, join.across_tiles(undecided))
 
@@ -126,7 +128,7 @@ class _TileJoin:
         self._similarity = similarity
         self._spanning = spanning
         self._capacity = tile_sets * _USUAL_SHINGLES
-        self._weight = F.least(F.greatest("size", F.lit(_USUAL_SHINGLES)), F.lit(self._capacity // 2))
+        self._weight = F.expr(f"least(greatest(size, {_USUAL_SHINGLES}), {self._capacity // 2})")
 
     def members(self) -> DataFrame:
         """The members of the blocks that have several, with the block's number of `tiles`."""
@@ -140,8 +142,8 @@ class _TileJoin:
         """A block of several tiles is tiled twice, so that a class connects across its tiles."""
         tiled = members.selectExpr("*", "explode(if(tiles > 1, array(0, 1), array(0))) AS tiling")
         tile = F.pmod(F.xxhash64("block", "tiling", "set_id"), "tiles")
-        cell = F.xxhash64("block", "tiling", tile)
-        return self._traverse(tiled.select(cell.alias("cell"), "set_id", F.col("set_id").alias("label")))
+        cell = F.xxhash64("block", "tiling", tile).alias("cell")
+        return self._traverse(tiled.select(cell, "set_id", F.col("set_id").alias("label")))
 
     def across_tiles(self, members: DataFrame) -> DataFrame:
         """Pair up each block's tiles. Those of its largest class need not meet each other."""
@@ -172,9 +174,9 @@ class _TileJoin:
             named = {name: batch[name].take(owners) for name in ("set_id", "label")}
             return {"shingle": shingles.view(np.int64), **named}
 
-        texts = self.sets.select("set_id", "text").join(members.select("set_id", "label").distinct(), "set_id")
-        held = map_slices(texts, lambda: list_shingles, "shingle bigint, set_id bigint, label bigint")
-        held = stage(held, "shingles")
+        texts = self._with_texts(members.select("set_id", "label").distinct())
+        schema = "shingle bigint, set_id bigint, label bigint"
+        held = stage(map_slices(texts, lambda: list_shingles, schema), "shingles")
         spread = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
         overlaps = lookup(held, spread.where("is_shared"), "shingle", "left_semi").groupBy("set_id")
         smallest = members.groupBy("block").agg(F.min("size").alias("min_size"))
@@ -186,6 +188,9 @@ class _TileJoin:
             .select("block", "set_id", "size", "label")
         )
 
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        return members.join(self.sets.select("set_id", "text"), "set_id")
+
     def _tiles(self, weight: Column) -> Column:
         return F.ceil(weight / self._capacity)
 
@@ -194,16 +199,15 @@ class _TileJoin:
 
         def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in slices(batches):
-                places = tuples([batch.select(["cell", "label"])])
-                yield from ((*place, own) for place, own in zip(places, similarity.sets(batch["text"])))
+                cells, labels = batch["cell"].to_pylist(), batch["label"].to_pylist()
+                yield from zip(cells, labels, similarity.sets(batch["text"]))
 
         def join_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             for _, members in groupby(shingled(batches), key=itemgetter(0)):
                 _, labels, sets = zip(*members)
                 yield from _cell_links(sets, labels, similarity.min_percent, spanning)
 
-        texts = placed.join(self.sets.select("set_id", "text"), "set_id").drop("set_id")
-        gathered = texts.repartition("cell").sortWithinPartitions("cell")
+        gathered = self._with_texts(placed).repartition("cell").sortWithinPartitions("cell")
         return map_to_rows(gathered, join_cells, "node bigint, neighbour bigint, jaccard double")
 
 

@@ -95,8 +95,7 @@ def mix_to_targets(
     highest = rates.agg(F.max("rate")).first()[0] or 1.0
     budget = 1 / highest if token_budget is None else min(token_budget, 1 / highest)
 
-    probability = F.when(F.col("tokens") > 0, F.least(F.round(F.col("rate") * budget, 9), F.lit(1.0)))
-    probability = probability.otherwise(0.0)
+    probability = F.when(F.col("tokens") > 0, F.round(F.col("rate") * budget, 9)).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "cell", "tokens"), 11) / 2**53
     return unpack(
         lookup(rows, rates, "cell", "left"),
@@ -148,7 +147,7 @@ def rake(
 
 
 def _with_target_shares(cells: DataFrame, targets: Sequence[Target]) -> DataFrame:
-    """Each cell's `targets`, the share that its value on each axis should get, and a first `share`."""
+    """Each cell's `targets`, the share due to its value on each axis, and a first `share`."""
     named = [_named_share(target, F.col("cell")[axis]) for axis, target in enumerate(targets)]
     margins = [F.col(f"margin_{axis}") for axis in range(len(targets))]
     free_margins = [F.when(F.isnull(share), margin) for share, margin in zip(named, margins)]
@@ -167,9 +166,8 @@ def _with_target_shares(cells: DataFrame, targets: Sequence[Target]) -> DataFram
         left = max(1 - all_named, 0.0) if all_free else 0.0
         share = F.coalesce(named[axis], free[axis] * left / (all_free or 1.0))
         shares.append(share / (all_named + left or 1.0))
-    return cells.select(
-        "cell", "tokens", F.array(*shares).alias("targets"), F.col("tokens").cast("double").alias("share")
-    )
+    first_share = F.col("tokens").cast("double").alias("share")
+    return cells.select("cell", "tokens", F.array(*shares).alias("targets"), first_share)
 
 
 def _named_share(target: Target, value: Column) -> Column:

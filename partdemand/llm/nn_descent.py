@@ -115,33 +115,45 @@ def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> GraphInd
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(n_rows * dimensions / _SHARD_VALUES), min(cores, n_groups))
 
-    def merged(lists: DataFrame) -> DataFrame:
-        merge = partial(_merge_lists, degree=descent.degree)
-        return stage(_per_shard(lists, shard_of("node", n_shards), n_shards, merge, _GRAPH), "graph")
-
-    groups = F.array(*(2 * F.pmod(F.xxhash64("node", F.lit(i)), n_groups) + i for i in (0, 1)))
-    grouped = nodes.withColumn("group", F.explode(groups))
-    start = partial(_nearest_in_group, degree=descent.degree)
-    graph = merged(_per_shard(grouped, F.col("group"), 2 * n_groups, start, _LISTS).withColumn("is_old", F.lit(False)))
-
+    graph = _graph_of(_start_lists(nodes, n_groups, descent.degree), n_shards, descent.degree)
     for _ in range(descent.max_passes):
-        guests = (
-            _surroundings(graph, descent.degree)
-            .groupBy(shard_of("pivot", n_shards).alias("shard"), "node")
-            .agg(F.collect_list("pivot").alias("pivots"), F.collect_list("fresh").alias("fresh"))
-        )
-        reach = F.coalesce(F.get("distances", descent.degree - 1), F.lit(math.inf))
-        known = nodes.join(graph.select("node", reach.cast("float").alias("reach")), "node")
-        introduce = partial(_introduce_neighbours, degree=descent.degree)
-        found = _per_shard(guests.join(known, "node"), F.col("shard"), n_shards, introduce, _LISTS)
-        old = graph.drop("fresh").withColumn("is_old", F.lit(True))
-        graph = merged(old.unionByName(found.withColumn("is_old", F.lit(False))))
+        graph = _improved(graph, nodes, n_shards, descent.degree)
         renewal = graph.selectExpr("sum(size(array_remove(fresh, false))) / sum(size(fresh))")
         if (renewal.first()[0] or 0) <= descent.min_renewal:
             break
 
     links = _surroundings(graph, descent.degree).groupBy("pivot").agg(F.collect_list("node"))
-    return GraphIndex(rows, nodes, stage(links.toDF("node", "neighbours"), "links"), dimensions, n_shards)
+    links = stage(links.toDF("node", "neighbours"), "links")
+    return GraphIndex(rows, nodes, links, dimensions, n_shards)
+
+
+def _start_lists(nodes: DataFrame, n_groups: int, degree: int) -> DataFrame:
+    groups = F.array(*(2 * F.pmod(F.xxhash64("node", F.lit(i)), n_groups) + i for i in (0, 1)))
+    grouped = nodes.withColumn("group", F.explode(groups))
+    nearest = partial(_nearest_in_group, degree=degree)
+    lists = _per_shard(grouped, F.col("group"), 2 * n_groups, nearest, _LISTS)
+    return lists.withColumn("is_old", F.lit(False))
+
+
+def _improved(graph: DataFrame, nodes: DataFrame, n_shards: int, degree: int) -> DataFrame:
+    """One pass. A node travels, as a guest, to the shards of the pivots that it is next to."""
+    guests = (
+        _surroundings(graph, degree)
+        .groupBy(shard_of("pivot", n_shards).alias("shard"), "node")
+        .agg(F.collect_list(F.struct("pivot", "fresh")).alias("hosts"))
+        .selectExpr("shard", "node", "hosts.pivot AS pivots", "hosts.fresh")
+    )
+    reach = f"coalesce(get(distances, {degree - 1}), float('inf')) AS reach"
+    known = nodes.join(graph.selectExpr("node", reach), "node")
+    introduce = partial(_introduce_neighbours, degree=degree)
+    found = _per_shard(guests.join(known, "node"), F.col("shard"), n_shards, introduce, _LISTS)
+    old = graph.drop("fresh").withColumn("is_old", F.lit(True))
+    return _graph_of(old.unionByName(found.withColumn("is_old", F.lit(False))), n_shards, degree)
+
+
+def _graph_of(lists: DataFrame, n_shards: int, degree: int) -> DataFrame:
+    merge = partial(_merge_lists, degree=degree)
+    return stage(_per_shard(lists, shard_of("node", n_shards), n_shards, merge, _GRAPH), "graph")
 
 
 def shard_of(node: str, n_shards: int) -> Column:
@@ -184,7 +196,8 @@ def _per_shard(
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Between all rows of two matrices, or of two stacks of matrices."""
     # Measured from a vector nearby, small distances survive single precision.
-    left, right = ((side - right[..., :1, :]).astype(np.float32, copy=False) for side in (left, right))
+    origin = right[..., :1, :]
+    left, right = ((side - origin).astype(np.float32, copy=False) for side in (left, right))
     distances = (-2 * left) @ right.swapaxes(-1, -2)
     distances += np.einsum("...i,...i->...", left, left)[..., :, None]
     distances += np.einsum("...i,...i->...", right, right)[..., None, :]
@@ -199,7 +212,8 @@ def _nearest_in_group(group: pa.RecordBatch, degree: int) -> Columns:
         distances = _squared_distances(vectors[own], vectors)
         distances[np.arange(len(own)), own] = np.nan
         best = np.argpartition(distances, count)[:, :count]
-        parts.append(Edges(own.repeat(count), best.ravel(), np.take_along_axis(distances, best, 1).ravel()))
+        lengths = np.take_along_axis(distances, best, 1)
+        parts.append(Edges(own.repeat(count), best.ravel(), lengths.ravel()))
     return Edges.joined(parts).as_lists(nodes, nodes)
 
 
@@ -246,7 +260,9 @@ def _merge_lists(lists: pa.RecordBatch, degree: int) -> Columns:
     owners = list_owners(lists["neighbours"])
     nodes, sources = np.unique(lists["node"], return_inverse=True)
     targets = lists["neighbours"].flatten().dictionary_encode()
-    edges = Edges(sources[owners], targets.indices.to_numpy(), lists["distances"].flatten().to_numpy())
+    distances = lists["distances"].flatten().to_numpy()
+    edges = Edges(sources[owners], targets.indices.to_numpy(), distances)
     at = edges.best(degree)
     best = edges.take(at).as_lists(nodes, targets.dictionary.to_numpy())
-    return best | {"fresh": list_array(best["neighbours"].offsets, ~np.asarray(lists["is_old"])[owners[at]])}
+    is_fresh = ~np.asarray(lists["is_old"])[owners[at]]
+    return best | {"fresh": list_array(best["neighbours"].offsets, is_fresh)}

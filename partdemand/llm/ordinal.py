@@ -19,7 +19,9 @@ class OrdinalModel(NamedTuple):
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def tail_probabilities(self, owners: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
+    def tail_probabilities(
+        self, owners: np.ndarray, features: np.ndarray, count: int
+    ) -> np.ndarray:
         """P(grade >= k) for each of `count` examples and each grade k from 0."""
         scores = np.bincount(owners, self.weights[features], minlength=count)
         return _sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds))
@@ -44,7 +46,8 @@ def fit_ordinal(
     by_feature = features.astype(np.int64) << 32
     by_feature |= owners
     by_feature.sort()
-    holders, borders = by_feature.astype(np.int32), offsets_of(np.bincount(features, None, n_features))
+    holders = by_feature.astype(np.int32)
+    borders = offsets_of(np.bincount(features, minlength=n_features))
     del by_feature
     seen = np.flatnonzero(np.diff(borders))
 

@@ -91,13 +91,14 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     treated = rows.where(suspect).join(stage(flagged, "flagged"), "text_hash", "left")
     treated = treated.select("row", rewritten.alias("result"))
     untouched = {"spans": F.array().cast(SPANS), "sanitized_text": F.col("row.text")}
-    return unpack(treated, fields("result", *untouched)).union(unpack(rows.where(~suspect), untouched))
+    others = unpack(rows.where(~suspect), untouched)
+    return unpack(treated, fields("result", *untouched)).union(others)
 
 
 def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each `term` or stem that discloses an `entity`, with its `bits` of the `entity_bits`.
 
-    Entities are given as hashes, so that this table can be shown to whoever tunes the policy.
+    This is the table to tune a policy by. It names the entities only by a hash.
     """
     return _disclosures(documents, _mentions(documents, policy), policy)
 
@@ -117,15 +118,19 @@ def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
             for kind, start, end in mentions:
                 at = bisect_left(starts, start)
                 nearby = forms[max(at - policy.context_terms, 0) : at + policy.context_terms]
-                entity = xxhash.xxh3_128_hexdigest(f"{kind}:{canonical(kind, text[start:end])}".encode())
-                contexts.setdefault(entity, set()).update(*nearby)
+                entity = f"{kind}:{canonical(kind, text[start:end])}".encode()
+                contexts.setdefault(xxhash.xxh3_128_hexdigest(entity), set()).update(*nearby)
             if contexts:
                 entities = [(entity, list(context)) for entity, context in contexts.items()]
                 yield text_hash, copies, list(set(chain.from_iterable(forms))), entities
 
-    suspects = documents.where(_may_mention(text_of(), policy)).groupBy(F.xxhash64(text_of()).alias("text_hash"))
+    suspects = (
+        documents.where(_may_mention(text_of(), policy))
+        .groupBy(F.xxhash64(text_of()).alias("text_hash"))
+        .agg(F.count("*").alias("copies"), F.first(text_of()).alias("text"))
+    )
     described = map_to_rows(
-        suspects.agg(F.count("*").alias("copies"), F.first(text_of()).alias("text")),
+        suspects,
         describe,
         "text_hash bigint, copies bigint, terms array<string>,"
         " entities array<struct<entity: string, context: array<string>>>",

@@ -64,7 +64,8 @@ def train_grader(
     """
     graded = ratings.where(F.col("grade").between(0, training.n_grades - 1))
     graded = graded.groupBy("doc_id").agg(F.min("grade").alias("grade"))
-    texts = documents.select("doc_id", F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text"))
+    texts = documents.select("doc_id", text_of().alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sized = texts.selectExpr("doc_id", "text_hash", "octet_length(text) AS size")
     drawn = (
         lookup(sized.where(F.col("size").between(1, training.max_bytes)), graded, "doc_id")
@@ -142,7 +143,7 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     holders, word_ids = present >> 32, present & 0xFFFFFFFF
 
     forms = (terms, pc.utf8_slice_codeunits(terms, 0, _STEM_LENGTH))
-    pairs = [(holders, combine(hash_strings(own), kind)[word_ids]) for kind, own in enumerate(forms)]
+    pairs = [(holders, combine(hash_strings(own), at)[word_ids]) for at, own in enumerate(forms)]
     for kind, count in enumerate(_style_counts(words, owners, terms), start=len(forms)):
         styled, steps = np.nonzero(count[:, None] > words.counts[:, None] * _STYLE_STEPS)
         pairs.append((styled, combine(steps, kind)))
@@ -152,7 +153,7 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _style_counts(words: Words, owners: np.ndarray, terms: pa.Array) -> list[np.ndarray]:
-    """How many words are in capitals, only signs, wrapped in signs, long, or in a repeated phrase."""
+    """How many words are in capitals, only signs, wrapped in signs, long, or start a repeat."""
     lengths = pc.utf8_length(terms).to_numpy()
     signs = pc.utf8_length(words.vocabulary).to_numpy() - lengths
     by_word = (pc.utf8_is_upper(words.vocabulary), lengths == 0, signs > 1, lengths > 12)

@@ -161,8 +161,8 @@ def calibrate_cutoffs(
 
     counts = {name: F.col(name) for name in ("lost", "caught", "n_good")}
     rungs = F.array(*(F.struct(*(F.lit(rung[r]).alias(r) for r in RULES)) for rung in ladder))
-    proven = outcomes.withColumn("best", per_row(lambda: certify, "rung int, bound double", **counts))
-    return proven.select(
+    best = per_row(lambda: certify, "rung int, bound double", **counts)
+    return outcomes.withColumn("best", best).select(
         "stratum",
         F.get(rungs, F.col("best.rung")).alias("cutoffs"),
         "n_good",

@@ -88,7 +88,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance, and its draw, in a sample that balances source, language and topic."""
+    """Each document's chance and draw in a sample that balances source, language and topic."""
     described = mixing.with_topics(read_table(spark, data_dir, "documents"))
     narrow = described.select("doc_id", *mixing.BALANCED, "n_tokens")
     return mixing.mix_to_targets(stage(narrow, "topics"))
@@ -97,7 +97,8 @@ def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, from toxic (0) to clean (2), and whether it is kept."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = quality_classifier.train_grader(documents, quality_classifier.ratings_from_labels(labels))
+    ratings = quality_classifier.ratings_from_labels(labels)
+    model = quality_classifier.train_grader(documents, ratings)
     graded = quality_classifier.grade_documents(documents.select("doc_id", "text"), model)
     return graded.drop("text")
 

@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from partdemand.llm.batches import Columns, list_array, list_sizes, map_slices, offsets_of, per_row
+from partdemand.llm.batches import (
+    Columns,
+    list_array,
+    list_sizes,
+    map_slices,
+    offsets_of,
+    per_row,
+    places_in_runs,
+)
 from partdemand.llm.frames import fields, pack, stage, text_of, unpack
 from partdemand.llm.words import Words, hash_strings
 from partdemand.operators.joins import lookup
@@ -45,7 +53,7 @@ class PieceModel:
         processor = SentencePieceProcessor(model_proto=content)
         pieces = processor.id_to_piece(list(range(len(processor))))
         if MARKER not in pieces or any(re.search(f"[^{MARKER}]{MARKER}", p) for p in pieces):
-            raise ValueError(f"Pieces of {path} can cross white space, so words are not independent.")
+            raise ValueError(f"Pieces of {path} can cross white space.")
         return cls(content, "<0x0A>" in pieces and not any("\n" in piece for piece in pieces))
 
     def processor(self, normalizing: bool = True) -> SentencePieceProcessor:
@@ -132,11 +140,11 @@ def chunk_table(documents: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _split_by_frequency(table: DataFrame, max_bytes: int) -> tuple[Broadcast, DataFrame | None]:
-    """Broadcast the most frequent chunks that fit in `max_bytes`. The rest, if any, stay a table."""
+    """Broadcast the most frequent chunks that fit in `max_bytes`. Any others stay a table."""
     level = F.floor(4 * F.log2("count"))
     size = F.octet_length("chunk") + 4 * F.size("ids") + 20
-    highest_rare = -1
-    for own_level, own_bytes in sorted(table.groupBy(level).agg(F.sum(size)).collect(), reverse=True):
+    sizes, highest_rare = table.groupBy(level).agg(F.sum(size)).collect(), -1
+    for own_level, own_bytes in sorted(sizes, reverse=True):
         max_bytes -= own_bytes
         if max_bytes < 0:
             highest_rare = own_level
@@ -171,7 +179,7 @@ class _Cutter:
         is_cut[markers[np.diff(markers, prepend=-4) > 3]] = True
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return Words.of_lists(list_array(np.searchsorted(cuts, borders), chunks.cast(pa.string())))
 
 
@@ -202,11 +210,12 @@ class _Joiner(_Cutter):
         return {"ids": ids, "decoded": _decoded(self.processor, ids) if round_trip else None}
 
     def _look_up(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
+        """Hashes narrow the table to a few rows, among which chunks are matched exactly."""
         chunks = self.cut(texts)
         hashes = np.sort(hash_strings(chunks.vocabulary))
         starts, ends = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
-        sizes = ends - starts
-        rows = self._by_hash[np.arange(sizes.sum()) + np.repeat(starts - offsets_of(sizes)[:-1], sizes)]
+        asking = np.repeat(np.arange(len(hashes)), ends - starts)
+        rows = self._by_hash[starts[asking] + places_in_runs(asking)]
         found = pc.index_in(chunks.vocabulary, self._chunks.take(rows)).fill_null(-1).to_numpy()
         return chunks, np.append(rows, np.int32(-1))[found][chunks.ids]
 

@@ -145,7 +145,7 @@ def _anchors(batch: pa.RecordBatch, width: int) -> Columns:
 
 
 def _foreign_shards(passages: DataFrame, width: int) -> DataFrame:
-    """The `shards` other than its own that each `passage` must visit: one for each shared window."""
+    """Each `passage` with the other `shard`s that it must visit: one for each shared window."""
     windows = map_slices(
         passages.selectExpr("passage", "string(text) AS text"),
         lambda: partial(_fingerprints, width=width),

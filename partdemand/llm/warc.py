@@ -90,7 +90,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     key = F.struct(
         F.col("page_id").cast("bigint").alias("page_id"), F.sha2(payload, 256).alias("digest")
     )
-    records = pages.select(key.alias("key"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
+    url = F.make_valid_utf8("url")
+    records = pages.select(key.alias("key"), url.alias("url"), payload.alias("payload"))
     large = records.where(F.octet_length("payload") >= min_revisit_bytes).select("key.*", "url")
     large = stage(large, "digests")
     ranked = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")

@@ -82,7 +82,9 @@ def classes(rows: list[tuple], width: int = 5, percent: int = 75) -> list[tuple]
         for member in united:
             groups[member] = united
     ids = [[rows[at][0] for at in group if rows[at][0] is not None] for group in groups]
-    return [(row[0], len(own), min(known, default=None)) for row, own, known in zip(rows, sets, ids)]
+    return [
+        (row[0], len(own), min(known, default=None)) for row, own, known in zip(rows, sets, ids)
+    ]
 
 
 def identifiers(text: str | None) -> list[tuple[str, int, int]]:

@@ -11,7 +11,9 @@ from tests.llm.support import CLASHING, bag, documents, edited, prose, with_odd_
 
 
 def planted_texts() -> list[str]:
-    texts = [prose("repeated row", 40), prose("copy", 50), prose("copy", 50), prose("copy", 50).upper()]
+    texts = [
+        prose("repeated row", 40), prose("copy", 50), prose("copy", 50), prose("copy", 50).upper()
+    ]
     texts += ["Two words", "two\nWORDS", "two words more", "É a", "é a", "a a", "a a a", "a " * 9]
     # The first 79 words give 75 of 100 shingles, which is just enough.
     texts += [prose("at", 104), prose("at", 79), prose("below", 104), prose("below", 78)]
@@ -69,7 +71,9 @@ def test_join(spark, side_by_side, case):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=20), st.integers(1, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=20), st.integers(1, 100)
+)
 def test_dual_traversal_finds_each_similar_pair_once(sets, percent):
     labels = range(len(sets))
     root = build_tree([np.array(sorted(own), np.uint64) for own in sets], labels)

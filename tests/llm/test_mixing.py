@@ -17,7 +17,13 @@ def corpus() -> list[tuple]:
         source = draw.choice(["web", "web", "web", "books", None])
         lang = draw.choice(["en", "en", "fr"] if source == "web" else ["en", "fr", "de"])
         rows.append((doc_id, source, lang, draw.choice("aab"), draw.randrange(1, 200)))
-    return [*rows, rows[0], (None, "web", "en", "a", 5), (1, "web", "en", "a", 0), (2, "x", "y", "z", None)]
+    return [
+        *rows,
+        rows[0],
+        (None, "web", "en", "a", 5),
+        (1, "web", "en", "a", 0),
+        (2, "x", "y", "z", None),
+    ]
 
 
 def shares(rows: list, column: str, weight: str) -> dict:
@@ -84,7 +90,9 @@ def test_contradicting_targets_end_at_the_last_one(spark):
 
 
 def test_topics_come_from_keywords(spark):
-    texts = [None, "", "pricey apis", "API: token, price", "Price; theorem", "x " * 500_000 + "Lizenz"]
+    texts = [
+        None, "", "pricey apis", "API: token, price", "Price; theorem", "x " * 500_000 + "Lizenz"
+    ]
     found = with_topics(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [(row.topic, row.n_tokens) for row in found] == [
         ("general", 0),

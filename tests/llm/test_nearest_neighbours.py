@@ -28,7 +28,9 @@ def descent_finds_what_its_start_groups_miss(spark):
     truth = {(query[0], at): far for query in asked for far, at in true_neighbours(indexed, query)}
     recall = len(found.keys() & truth.keys()) / len(truth)
     assert len(found) == len(truth) and recall >= 0.95
-    assert all(found[pair] == pytest.approx(truth[pair], rel=1e-14) for pair in found.keys() & truth)
+    assert all(
+        found[pair] == pytest.approx(truth[pair], rel=1e-14) for pair in found.keys() & truth
+    )
     assert measure_recall(index, queries, results) == pytest.approx(recall)
 
 

@@ -55,7 +55,9 @@ def test_identifiers_are_replaced_and_other_texts_stay(spark):
 def test_disclosing_terms_are_generalised_or_removed(spark):
     found = sorted(sanitize(documents(spark, corpus())).collect())
     assert found[0].sanitized_text == f"Ask [EMAIL] in [REDACTED], 902* today {prose(0, 3, 9)}"
-    assert [span[:3] for span in found[0].spans] == [("email", 4, 17), ("generalised", 31, 36), ("removed", 21, 29)]
+    assert [span[:3] for span in found[0].spans] == [
+        ("email", 4, 17), ("generalised", 31, 36), ("removed", 21, 29)
+    ]
     assert all(row.sanitized_text == row.text for row in found[4:204])
     assert found[-1].sanitized_text == "Ask [EMAIL] about Zanthor"
 
@@ -66,4 +68,6 @@ def test_disclosure_is_pointwise_mutual_information(spark):
     policy = Policy(max_disclosure=0.8, protected_terms=frozenset({"Vexitis"}))
     found = disclosing_terms(documents(spark, enumerate(texts)), policy).collect()
     bits = pytest.approx(math.log2((6 / 8) / (8 / 128)))
-    assert {row.term: (row.bits, row.entity_bits) for row in found} == {"morbex": (bits, 4), "mor*": (bits, 4)}
+    assert {row.term: (row.bits, row.entity_bits) for row in found} == {
+        "morbex": (bits, 4), "mor*": (bits, 4)
+    }

@@ -31,7 +31,9 @@ def outputs(spark, tmp_path_factory) -> list[list]:
     ]
     folder = tmp_path_factory.mktemp("pipeline")
     labels = [(at, 1, int(at % 5 == 0)) for at in range(300)]
-    table(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    table(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
 
     tables = [with_clashing_columns(table(spark, [*rows, rows[1]], SCHEMA))]
     for name, apply in corpus_pipeline.STAGES:
@@ -58,7 +60,9 @@ def test_one_document_of_each_group_stays(outputs):
 def test_only_the_document_with_personal_data_changes(outputs):
     (changed,) = set(outputs[3]) - set(outputs[2])
     assert len(outputs[3]) == len(outputs[2])
-    assert (changed.text, changed.n_chars) == (prose("personal", 80) + " [EMAIL]", len(changed.text))
+    assert (changed.text, changed.n_chars) == (
+        prose("personal", 80) + " [EMAIL]", len(changed.text)
+    )
 
 
 def test_mixing_thins_out_the_largest_source(outputs):

@@ -32,7 +32,9 @@ def model(spark):
     rated = [graded_text(seed) for seed in range(600)]
     rows = [*enumerate(text for text, _ in rated), (0, rated[0][0]), (600, None), (None, "text")]
     ratings = [*enumerate(grade for _, grade in rated), (600, 2), (1, None), (2, 9), (None, 0)]
-    return train_grader(documents(spark, rows), table(spark, ratings, RATINGS), Training(max_texts=500))
+    return train_grader(
+        documents(spark, rows), table(spark, ratings, RATINGS), Training(max_texts=500)
+    )
 
 
 def test_unseen_texts_get_their_grade_however_long_they_are(spark, model):
@@ -58,7 +60,9 @@ def test_without_ratings_every_row_stays(spark):
 
 
 def test_flags_are_ordered_into_grades(spark):
-    flags = [(1, 1, 1), (2, None, 1), (3, 0, 0), (4, 0, None), (5, 1, 0), (6, 1, None), (7, None, 0)]
+    flags = [
+        (1, 1, 1), (2, None, 1), (3, 0, 0), (4, 0, None), (5, 1, 0), (6, 1, None), (7, None, 0)
+    ]
     ratings = ratings_from_labels(table(spark, flags, "doc_id bigint, quality int, toxic int"))
     grades = [row.grade for row in sorted(ratings.collect())]
     assert grades == [TOXIC, TOXIC, POOR, POOR, CLEAN, None, None]

@@ -52,14 +52,18 @@ def test_each_stratum_keeps_its_promise_on_unseen_documents(spark):
 def test_copies_of_one_text_prove_nothing(spark):
     rows = [(doc_id, with_symbols(doc_id % 10, doc_id % 2), "en") for doc_id in range(2000)]
     labels = table(spark, [(doc_id, 1 - doc_id % 2) for doc_id in range(2000)], LABELS)
-    judged = apply_quality_rules(table(spark, rows, "doc_id bigint, text string, lang string"), labels)
+    judged = apply_quality_rules(
+        table(spark, rows, "doc_id bigint, text string, lang string"), labels
+    )
     assert bag(judged.select("kept", "false_rejection_bound")) == {(True, None): 2000}
 
 
 @pytest.mark.parametrize(("events", "trials"), [(0, 1), (0, 59), (1, 93), (7, 200), (199, 200)])
 def test_the_bound_is_the_exact_binomial_one(events, trials):
     rate = binomial_upper_bound(events, trials, 0.05)
-    chances = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(events + 1))
+    chances = (
+        math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(events + 1)
+    )
     assert sum(chances) == pytest.approx(0.05)
 
 

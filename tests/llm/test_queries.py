@@ -37,12 +37,16 @@ def quality_verdicts(rows, data_dir):
 
 def document_token_counts(rows, data_dir):
     library = Tokenizer.from_file(queries.tokenizer_path(queries.COUNTING_TOKENIZER))
-    counts = ((doc_id, text or "", len(library.encode(text or ""))) for doc_id, text in read(data_dir))
+    counts = (
+        (doc_id, text or "", len(library.encode(text or ""))) for doc_id, text in read(data_dir)
+    )
     assert bag(rows) == bag((doc_id, len(text.encode()), n, n > 2048) for doc_id, text, n in counts)
 
 
 def archived_pages(rows, data_dir):
-    assert bag(rows) == bag(brute_force.archived(read(data_dir, "pages", ("page_id", "url", "html"))))
+    assert bag(rows) == bag(
+        brute_force.archived(read(data_dir, "pages", ("page_id", "url", "html")))
+    )
 
 
 def repeated_substrings(rows, data_dir):

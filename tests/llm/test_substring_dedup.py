@@ -17,7 +17,9 @@ def planted_corpus() -> list[tuple]:
         return f"{prose((seed, 'before'), 23)}\n{passage}\t{prose((seed, 'after'), 11)}"
 
     long = prose("long", 3000)
-    texts = [prose("repeated row", 70), long, edited(long, 0, 40), "a " * 35, "b " * 36, "c d " * 30]
+    texts = [
+        prose("repeated row", 70), long, edited(long, 0, 40), "a " * 35, "b " * 36, "c d " * 30
+    ]
     texts += [around((size, at), prose(size, size)) for size in (34, 35, 36, 600) for at in (0, 1)]
     texts += [around(at, prose("everywhere", 50)) for at in range(250)]
     texts += [around(("short", at), prose("common phrase", 30)) for at in range(100)]
@@ -27,7 +29,9 @@ def planted_corpus() -> list[tuple]:
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 60_000, 1 << 20])
-def test_planted_repeats_go_whichever_automata_are_broadcast(spark, side_by_side, max_broadcast_bytes):
+def test_planted_repeats_go_whichever_automata_are_broadcast(
+    spark, side_by_side, max_broadcast_bytes
+):
     def check(max_broadcast_bytes):
         rows = planted_corpus()
         result = remove_repeated_substrings(documents(spark, rows), 35, max_broadcast_bytes)
