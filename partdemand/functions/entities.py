@@ -50,8 +50,11 @@ def decode_entities(
 
         return F.aggregate(F.lit([True, False]), F.lit(None).cast("string"), attempt)
 
+    def meant(character: Column) -> Column:
+        return F.coalesce(F.try_element_at(changed, character), character)
+
     def decode(piece: Column) -> Column:
-        numbered = let(_character(piece), lambda own: F.coalesce(F.try_element_at(changed, own), own))
+        numbered = let(_character(piece), meant)
         decoded = F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), named(piece))
         return F.coalesce(decoded, piece)
 

@@ -75,7 +75,8 @@ class Tag:
 @cache
 def document(html: str) -> Column:
     """The root element of the pages in a column, with entities decoded and scripts dropped."""
-    escaped = _replaced(F.col(html), [("\x00", ""), *((own, _ESCAPES[own]) for own in OPEN + CLOSE)])
+    brackets = [(bracket, _ESCAPES[bracket]) for bracket in (OPEN, CLOSE)]
+    escaped = _replaced(F.col(html), [("\x00", ""), *brackets])
     source = F.when(F.col(html).rlike(r"[\x00\x02\x03]"), escaped).otherwise(F.col(html))
     marked = F.regexp_replace(source, _SOURCE_TAG, f"{OPEN}$4{CLOSE}$3")
     decoded = decode_entities(marked, _ESCAPES, in_tag=r"[^\x02\x03]*+\x03")

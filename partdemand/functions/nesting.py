@@ -159,7 +159,8 @@ def _fold_run(state: Column, pieces: Column) -> Column:
 
     def attempt(done: Column, stack: Column) -> Column:
         is_needed = F.isnotnull(stack) & ~done["stack"].endswith(_REST_OF_STACK)
-        return F.when(is_needed, F.aggregate(pieces, _state(F.lit(""), stack), _step)).otherwise(done)
+        folded = F.aggregate(pieces, _state(F.lit(""), stack), _step)
+        return F.when(is_needed, folded).otherwise(done)
 
     def finish(done: Column) -> Column:
         whole = F.when(is_deep, F.replace(done["stack"], F.lit(_REST_OF_STACK), rest))
@@ -180,8 +181,8 @@ def _step(state: Column, piece: Column) -> Column:
 
     def add(closed: Column) -> Column:
         text, stack = closed["text"], closed["stack"]
-        whole = _state(_join(text, piece["text"]), stack)
-        return F.when(F.isnull(label), whole).otherwise(_push(text, stack, piece["text"], name, label))
+        opened = _push(text, stack, piece["text"], name, label)
+        return F.when(F.isnull(label), _state(_join(text, piece["text"]), stack)).otherwise(opened)
 
     return let(let(F.substr(reach, F.length(name) + 1), close), add)
 

@@ -84,7 +84,8 @@ def _judge_crawl(urls: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFram
     marked = materialize(pagination.mark_accepted(parsed.drop("rows")), "accepted-pages")
     verdicts = pagination.listing_verdicts(marked)
     kept_pages = pagination.keep_complete_listings(marked, verdicts)
-    return catalog.catalog_from_pages(parsed, kept_pages), pagination.with_uncaptured(verdicts, urls)
+    products = catalog.catalog_from_pages(parsed, kept_pages)
+    return products, pagination.with_uncaptured(verdicts, urls)
 
 
 def stored_listings(spark: SparkSession, output: str) -> DataFrame:

@@ -51,12 +51,15 @@ def append_market_run(tables: Tables, as_of: date, output: str, months: int = 12
 def _parsed(tables: Tables, kind: str, records: Column) -> DataFrame:
     """The `records` of each part's last page at each capture time."""
     pages = tables.pages(kind).where(is_filled("page_key")).withColumnRenamed("page_key", "part_id")
-    taken = last_per_key(pages.select("kind", *VISIT, "seq", records.alias("records")), VISIT, ["seq"])
+    parsed = pages.select("kind", *VISIT, "seq", records.alias("records"))
+    taken = last_per_key(parsed, VISIT, ["seq"])
     has_rows = F.coalesce(F.array_size("records") > 0, F.lit(False))
     return materialize(taken.withColumn("has_rows", has_rows), f"{kind}-pages")
 
 
-def _append(tables: Tables, name: str, pages: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+def _append(
+    tables: Tables, name: str, pages: DataFrame, output: str
+) -> tuple[DataFrame, DataFrame]:
     """The store with the new pages' records, and each part's numbers of added pages and rows."""
     store = Store(tables.spark, f"{output}/{name}", INPUT_TABLES[name]).seed(tables.read(name))
     new = pages.join(store.read().select(*VISIT).distinct(), list(VISIT), "left_anti")

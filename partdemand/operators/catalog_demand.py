@@ -1,6 +1,6 @@
 """The catalog seen from the marketplace. A product's model is the marketplace's part number."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.functions.text import is_filled
@@ -104,7 +104,9 @@ def retirements(catalog_rows: DataFrame) -> DataFrame:
     )
 
 
-def retirement_demand_shift(catalog_rows: DataFrame, demand: DataFrame, days: int = 28) -> DataFrame:
+def retirement_demand_shift(
+    catalog_rows: DataFrame, demand: DataFrame, days: int = 28
+) -> DataFrame:
     """Each retired model's mean searches in the `days` before its retirement and from then on.
 
     `lift` is their ratio, and `market_lift` is that of all parts over the same days, which tells a
@@ -115,19 +117,20 @@ def retirement_demand_shift(catalog_rows: DataFrame, demand: DataFrame, days: in
     series = scoring.daily_series(demand.where(F.col("search_date").between(first, last)))
     points = series.selectExpr("part_id", "search_date", "double(searches)", "1L AS points")
 
+    def mean(start: int, end: int) -> Column:
+        inside = f"FILTER (WHERE datediff(search_date, retired_on) BETWEEN {start} AND {end})"
+        return F.expr(f"sum(searches) {inside} / sum(points) {inside}")
+
     def means(dated: DataFrame, key: str) -> DataFrame:
-        offset = F.datediff("search_date", "retired_on")
-        sides = {"mean_before": offset.between(-days, -1), "mean_after": offset.between(0, days - 1)}
-        ratios = (
-            (F.sum(F.when(side, F.col("searches"))) / F.sum(F.when(side, F.col("points")))).alias(name)
-            for name, side in sides.items()
+        return (
+            dated.groupBy(key)
+            .agg(mean(-days, -1).alias("mean_before"), mean(0, days - 1).alias("mean_after"))
+            .withColumn("lift", F.try_divide("mean_after", "mean_before"))
         )
-        return dated.groupBy(key).agg(*ratios).withColumn("lift", F.try_divide("mean_after", "mean_before"))
 
     daily = points.groupBy("search_date").sum("searches", "points").toDF(*points.columns[1:])
-    around = retired.select("retired_on").distinct().selectExpr(
-        "retired_on", f"explode(sequence({-days}, {days - 1})) AS offset"
-    )
+    offsets = F.explode(F.sequence(F.lit(-days), F.lit(days - 1)))
+    around = retired.select("retired_on").distinct().withColumn("offset", offsets)
     market = means(daily.join(around, F.expr("search_date = retired_on + offset")), "retired_on")
     own = retired.join(means(points.join(retired, "part_id"), "part_id"), "part_id", "left")
     both = lookup(own, market.selectExpr("retired_on", "lift AS market_lift"), "retired_on", "left")

@@ -113,8 +113,8 @@ def demand_spikes(
     """The days whose searches lie more than `deviations` standard deviations above the days before.
 
     The test is multiplied out into whole numbers, so that a point exactly on the limit is never
-    let through by a square root. A baseline is the difference of two running sums. Squares of 64-bit
-    counts overflow even a decimal, so each count is taken as a high and a low half.
+    let through by a square root. A baseline is the difference of two running sums. Squares of
+    64-bit counts overflow even a decimal, so each count is taken as a high and a low half.
     """
     by_day = Window.partitionBy("part_id").orderBy("day_no")
     before = by_day.rangeBetween(Window.unboundedPreceding, -1)
@@ -135,9 +135,9 @@ def demand_spikes(
         return excess(a) * excess(b) - deviations**2 * spread
 
     halves = {"high": F.expr(f"searches DIV {_HALF}"), "low": F.col("searches") % _HALF}
-    sums = {f"sum_{half}": F.sum(half) for half in halves} | {
-        f"sum_{a}_{b}": F.sum(exact(a) * exact(b)) for a, b in combinations_with_replacement(halves, 2)
-    }
+    sums = {"n": F.count("*"), "sum_high": F.sum("high"), "sum_low": F.sum("low")}
+    for a, b in combinations_with_replacement(halves, 2):
+        sums[f"sum_{a}_{b}"] = F.sum(exact(a) * exact(b))
     # Beyond this bound the lowest term cannot change the sign, and within it nothing overflows.
     bound = F.lit(Decimal(10**28))
     leading = margin("high", "high") * _HALF + 2 * margin("high", "low")
@@ -146,7 +146,7 @@ def demand_spikes(
     return (
         scoring.daily_series(demand)
         .withColumns({"day_no": F.unix_date("search_date"), **halves})
-        .withColumns({name: over_baseline(own) for name, own in {"n": F.count("*"), **sums}.items()})
+        .withColumns({name: over_baseline(own) for name, own in sums.items()})
         .where(f"searches >= {min_searches} AND n >= {min_baseline_points}")
         .where((excess("high") * _HALF + excess("low") > 0) & is_beyond)
         .select(

@@ -62,7 +62,8 @@ def rate_inventory_from_pages(
     offers = materialize(default_manufacturer(rows.where(is_offer())), "watched-offers")
     last_charts = _last_captures(offers.select("part_id").distinct(), chart_pages)
     rate = partial(_chart_ratings, as_of=as_of, months=months)
-    return attach_rating(offers, pages_for_keys(last_charts, chart_pages, rate)).select(*INVENTORY_COLUMNS)
+    ratings = pages_for_keys(last_charts, chart_pages, rate)
+    return attach_rating(offers, ratings).select(*INVENTORY_COLUMNS)
 
 
 def _last_captures(parts: DataFrame, pages: DataFrame) -> DataFrame:

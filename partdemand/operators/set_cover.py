@@ -21,7 +21,7 @@ def greedy_cover(members: DataFrame) -> DataFrame:
         gains = uncovered.groupBy("owner").agg((-F.count("*")).alias("loss"))
         favourites = _best_owners(uncovered, gains, "loss")
         winners = favourites.groupBy("owner", "loss").count().where("count + loss = 0")
-        won = lookup(favourites, winners, "owner", "left_semi").selectExpr("item", "owner AS winner")
+        won = lookup(favourites, winners, "owner").selectExpr("item", "owner AS winner")
         marked = materialize(lookup(uncovered, won, "item", "left"), "cover")
         chosen = chosen.union(marked.where("owner = winner").select("owner"))
         uncovered = marked.where("winner IS NULL").drop("winner")

@@ -82,7 +82,8 @@ def append_inventory_csv(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     offers = materialize(offers_for_parts(spark, data_dir), "watched-offers")
     (demand,) = prefilter([demand], offers.select("part_id").distinct(), "part_id")
     days = [*month_ends_before(as_of, 1), as_of]
-    scores = materialize(scored_on(demand, days, as_of).select("part_id", "as_of", "rating"), "scores")
+    scores = scored_on(demand, days, as_of).select("part_id", "as_of", "rating")
+    scores = materialize(scores, "scores")
     for day in days:
         rated = inventory.attach_rating(offers, scores.where(F.col("as_of") == day))
         inventory_jobs.append_inventory_csv(rated, day, output)

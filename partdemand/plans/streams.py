@@ -16,7 +16,9 @@ _PAGE_FILES_PER_BATCH = 6
 
 
 def _replay_pages(tables: Tables, kind: str) -> DataFrame:
-    return replay(tables, "snapshots", where=f"kind = '{kind}'", files_per_batch=_PAGE_FILES_PER_BATCH)
+    return replay(
+        tables, "snapshots", where=f"kind = '{kind}'", files_per_batch=_PAGE_FILES_PER_BATCH
+    )
 
 
 def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +32,9 @@ def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the arriving search pages showed for the first time."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "stream")
+    pages = _replay_pages(tables, "search")
     known = tables.read("manufacturers"), tables.read("categories")
-    catalog.stream_new_categories(_replay_pages(tables, "search"), *known, output).awaitTermination()
+    catalog.stream_new_categories(pages, *known, output).awaitTermination()
     return catalog.new_category_store(spark, output).read()
 
 

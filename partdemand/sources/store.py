@@ -252,7 +252,8 @@ class KeyedStore(BucketedStore):
         if len(batches) > 1:
             changes = self._scan(self.schema, buckets, _any_of(batches[1:]))
             newest = changes.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
-            rows = lookup(rows, newest, self.key, "left").where("_newest IS NULL OR batch = _newest")
+            rows = lookup(rows, newest, self.key, "left")
+            rows = rows.where("_newest IS NULL OR batch = _newest")
         return rows.select(*self.schema.names)
 
     def upsert(

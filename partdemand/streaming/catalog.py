@@ -33,8 +33,8 @@ def stream_catalog(
 
     Page numbers have gaps, so a late page can always still change a listing. Each page is
     therefore parsed once into `parsed_pages`, and a batch judges again just the listings that it
-    touched, reading only their buckets. A listing is rewritten, or withdrawn, only if the pages that
-    count for it have changed. The verdicts in `listing_status` are written last.
+    touched, reading only their buckets. A listing is rewritten, or withdrawn, only if the pages
+    that count for it have changed. The verdicts in `listing_status` are written last.
     """
     spark = snapshots.sparkSession
     urls = materialize(category_urls(categories), "listing-urls")

@@ -121,11 +121,12 @@ def stream_request_fulfilment(
     def write_batch(events: DataFrame, batch_no: int) -> None:
         new_visits = events.select(*visit_rows.columns).dropna().distinct()
         new_visits = visit_log.append(new_visits, batch_no)
-        waiting = store.read_buckets(days_near(new_visits, "served_at", -within_seconds, "requested_at"))
-        affected = fulfilment.requests_near(waiting, new_visits, within_seconds)
+        days = days_near(new_visits, "served_at", -within_seconds, "requested_at")
+        affected = fulfilment.requests_near(store.read_buckets(days), new_visits, within_seconds)
         requests = _requests(events.dropna(subset="request_id")).unionByName(_requests(affected))
         requests = materialize(requests.distinct(), "open-requests")
-        visits = visit_log.read_buckets(days_near(requests, "requested_at", within_seconds, "served_at"))
+        days = days_near(requests, "requested_at", within_seconds, "served_at")
+        visits = visit_log.read_buckets(days)
         store.upsert(fulfilment.match_visits(requests, visits, within_seconds), batch_no)
 
     events = _requests(watchlist).unionByName(visit_rows, allowMissingColumns=True)

@@ -117,13 +117,20 @@ def recorded_plans(spark: SparkSession):
     plans, before = [], _executions(spark)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         yield plans
-    plans += [run.physicalPlanDescription() for number, run in _executions(spark).items() if number not in before]
+    plans += [
+        run.physicalPlanDescription()
+        for number, run in _executions(spark).items()
+        if number not in before
+    ]
 
 
 def _executions(spark: SparkSession) -> dict:
     spark._jsc.sc().listenerBus().waitUntilEmpty()
     runs = spark._jsparkSession.sharedState().statusStore().executionsList()
-    return {run.executionId(): run for run in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(runs)}
+    return {
+        run.executionId(): run
+        for run in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(runs)
+    }
 
 
 def latest_version(spark: SparkSession, folder: Path) -> DataFrame:

@@ -51,11 +51,15 @@ def test_two_runs_show_a_price_change_and_new_stock(spark, tmp_path):
     def stored(name):
         return first.with_location(name, f"{tmp_path}/{name}").read(name)
 
-    assert rows_of(stored("catalog_rows").select("price_text", "loaded_at")) == [("1.5", NOON), ("1.8", at(60))]
+    assert rows_of(stored("catalog_rows").select("price_text", "loaded_at")) == [
+        ("1.5", NOON), ("1.8", at(60))
+    ]
     assert rows_of(load_changes(stored("catalog_rows"))) == [
         (AMPS, "1", "changed", "M1", "M1", "1.5", "1.8", "Active", "Active")
     ]
-    assert rows_of(listing_report(spark, str(tmp_path)).read()) == [(AMPS, "complete", 1), (TIMERS, "incomplete", None)]
+    assert rows_of(listing_report(spark, str(tmp_path)).read()) == [
+        (AMPS, "complete", 1), (TIMERS, "incomplete", None)
+    ]
     assert rows_of(stored("offers").where("row_no = 4").select("quantity")) == [("10",), ("7",)]
     assert rows_of(stored("demand")) == [("M1", TODAY, 4, NOON), ("M1", TODAY, 5, at(60))]
 
@@ -83,4 +87,6 @@ def test_a_stopped_market_run_is_finished_and_a_failed_page_empties_nothing(spar
         ("new", 0, 1, 0, 2, NOON, 1, 5, 62),
     ]
     assert latest_version(spark, tmp_path / "offers").count() == 2 + 4
-    assert rows_of(latest_version(spark, tmp_path / "empty_pages")) == [("offers", "failed", NOON, 2)]
+    assert rows_of(latest_version(spark, tmp_path / "empty_pages")) == [
+        ("offers", "failed", NOON, 2)
+    ]

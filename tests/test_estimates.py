@@ -138,7 +138,12 @@ def test_price_estimates_beat_the_median(spark, large, sql, tmp_path):
 def test_each_of_many_suppliers_shapes_its_estimates(spark):
     level = {f"S{number}": 10.0 ** (number % 3) for number in range(1200)}
     rows = [
-        {"listing_url": "u", "product_id": f"{name}-{at}", "price_text": str(price), "supplier": name}
+        {
+            "listing_url": "u",
+            "product_id": f"{name}-{at}",
+            "price_text": str(price),
+            "supplier": name,
+        }
         for name, price in level.items()
         for at in range(12)
     ]

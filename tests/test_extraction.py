@@ -77,7 +77,10 @@ def test_children_are_direct(spark):
         "<div><b>a</div><div>b</div>": ["a", "b"],
         "<p><span><div>a</div></span><ul><li><div>b<li>c</ul><div>d": ["a", "d"],
         "</div><div>a</span></body>b</div></div><div/>c": ["ab", "c"],
-        **{f"{'<div>' * depth}a{'</div>' * depth}<div>b</div>": ["a", "b"] for depth in range(1, 12)},
+        **{
+            f"{'<div>' * depth}a{'</div>' * depth}<div>b</div>": ["a", "b"]
+            for depth in range(1, 12)
+        },
         f"<div>{'<span>' * 300}a</i></div><div>b</div>": ["a", "b"],
     }
     found = selected(

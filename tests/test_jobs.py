@@ -124,7 +124,9 @@ def test_a_deep_cell_leaves_no_hole_and_the_report_follows_the_rows(spark, tmp_p
         catalog.build_catalog(tables, output)
     assert rows_of(report.read()) == rows_of(catalog.build_catalog(tables, output)) == []
     assert rows_of(report.read().select("status")) == [("complete",)]
-    assert rows_of(catalog.catalog_store(spark, output).read().select("product_id")) == rows_of("123456")
+    assert rows_of(
+        catalog.catalog_store(spark, output).read().select("product_id")
+    ) == rows_of("123456")
 
 
 @pytest.mark.parametrize(

@@ -135,7 +135,9 @@ def test_recommendations_are_the_best_of_the_peer_groups_and_find_hidden_stock(s
 
 
 def test_a_small_broker_hears_from_the_large_one_that_shares_its_part(spark):
-    stock = [("Large", f"p{number:04}") for number in range(2000)] + [("Small", "p0000"), ("Lone", "q")]
+    stock = [("Large", f"p{number:04}") for number in range(2000)] + [
+        ("Small", "p0000"), ("Lone", "q")
+    ]
     rated = [(part, 2.0 + number) for number, (_, part) in enumerate(stock[:2000])]
     found = recommend_parts(
         frame(spark, "company string, part_id string", stock),

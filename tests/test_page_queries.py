@@ -194,18 +194,25 @@ def test_a_crawl_is_appended_to_the_earlier_loads(spark, data_dir, capture):
     products = capture.catalog(capture.values("categories", "url") | {row[2] for row in new})
     earlier = {tuple(row.values()) for row in capture.table("catalog_rows")}
     added = [(*row[:5], *row[6:], capture.ended_at[row[0]], True) for row in products]
-    assert_same_rows(catalog.append_catalog_run(spark, data_dir), added + [(*row, False) for row in earlier])
+    assert_same_rows(
+        catalog.append_catalog_run(spark, data_dir), added + [(*row, False) for row in earlier]
+    )
 
 
 def test_a_market_run_adds_the_rows_of_its_pages(spark, data_dir, capture):
     added = {}
     for side, (kind, table, read) in enumerate(
-        [("offers", "offers", brute_force.offer_rows), ("chart", "demand", brute_force.chart_records)]
+        [
+            ("offers", "offers", brute_force.offer_rows),
+            ("chart", "demand", brute_force.chart_records),
+        ]
     ):
         stored = {(row["part_id"], row["captured_at"]) for row in capture.table(table)}
         for part, captures in capture.pages[kind].items():
             counts = added.setdefault(part, [0] * 4)
-            for moment, html in {page["captured_at"]: page["html"] for page in captures.values()}.items():
+            for moment, html in {
+                page["captured_at"]: page["html"] for page in captures.values()
+            }.items():
                 rows = 0 if (part, moment) in stored else sum(map(bool, read(html)))
                 counts[side] += rows > 0
                 counts[side + 2] += rows

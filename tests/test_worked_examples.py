@@ -95,14 +95,18 @@ EXPECTED = {
         ("b", days_ago(2), days_ago(2), 1, 6.0, True),
         ("c", days_ago(100), TODAY, 2, 3.0, True),
     ],
-    "fill_demand_gaps": [("a", 0, 2.0, 2.0), ("b", 2, 6.0, 6 * (29 / 31) ** 2), ("c", 99, 0.0, 0.0)],
+    "fill_demand_gaps": [
+        ("a", 0, 2.0, 2.0), ("b", 2, 6.0, 6 * (29 / 31) ** 2), ("c", 99, 0.0, 0.0)
+    ],
     "rating_history": [
         ("a", NOON, 2.0, None),
         ("b", at(-2 * DAY), 4.0, None),
         ("b", NOON, 6.0, 4.0),
         ("c", NOON, 0.0, None),
     ],
-    "dormancy_threshold_sweep": [(q, week, 1, 1) for q in (80, 85, 90, 95) for week in (50, 71, 85)],
+    "dormancy_threshold_sweep": [
+        (q, week, 1, 1) for q in (80, 85, 90, 95) for week in (50, 71, 85)
+    ],
     "stock_changes": [
         ("a", NOON, "X", 5, 10, "up"),
         ("a", NOON, "Y", None, 1000, "listed"),
@@ -130,8 +134,12 @@ EXPECTED = {
         ("b", at(-10 * DAY), 0, None, 6.0, "hot_and_stale"),
         ("d1", None, 1, NOON, None, "never_visited"),
     ],
-    "parse_request_params": [(1, True, 12, 7, "t", 2), (2, False, *[None] * 4), (3, True, *[None] * 4)],
-    "match_watchlist_to_catalog": [("a", "exact", "a", 1), ("b", "none", None, 0), ("d1", "token", "D-1", 1)],
+    "parse_request_params": [
+        (1, True, 12, 7, "t", 2), (2, False, *[None] * 4), (3, True, *[None] * 4)
+    ],
+    "match_watchlist_to_catalog": [
+        ("a", "exact", "a", 1), ("b", "none", None, 0), ("d1", "token", "D-1", 1)
+    ],
     "catalog_price_history": [
         ("u", "1", MARCH, APRIL, "1.0", "Active", 1),
         ("u", "1", APRIL, None, "2.0", "Active", 1),
@@ -188,7 +196,9 @@ def tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_report(spark, tables, side_by_side, name):
-    side_by_side(lambda name: assert_same_rows(all_queries()[name](spark, tables.root), EXPECTED[name]))
+    side_by_side(
+        lambda name: assert_same_rows(all_queries()[name](spark, tables.root), EXPECTED[name])
+    )
 
 
 def test_unusable_rows_are_set_aside(spark, tables, tmp_path):
@@ -201,7 +211,9 @@ def test_unusable_rows_are_set_aside(spark, tables, tmp_path):
 
 
 def test_a_rating_is_held_against_the_next_four_weeks(spark):
-    points = [("p", days_ago(age), count, NOON) for age, count in {30: 4, 29: 1, 2: 2, 1: 99}.items()]
+    points = [
+        ("p", days_ago(age), count, NOON) for age, count in {30: 4, 29: 1, 2: 2, 1: 99}.items()
+    ]
     found = rating_quality.rating_backtest(frame(spark, "demand", points), [days_ago(30)])
     assert rows_of(found) == [(date(2021, 5, 31), "hot", 1, 4.0, 1.5, 2.5, 1)]
 
@@ -219,14 +231,23 @@ def test_spikes_are_exact_for_counts_of_any_size(spark):
     for mean, spread in baselines:
         for extra in (0, 1):
             part, last = f"{mean} {spread} {extra}", mean + 4 * spread + extra
-            points += [(part, days_ago(age), mean + (-1) ** age * spread, NOON) for age in range(1, 29)]
+            points += [
+                (part, days_ago(age), mean + (-1) ** age * spread, NOON) for age in range(1, 29)
+            ]
             points += [(part, TODAY, last, NOON)]
             expected += [(part, TODAY, last, 28, float(mean))] * extra
     assert_same_rows(demand.demand_spikes(frame(spark, "demand", points)), expected)
 
 
 def test_a_retired_model_is_compared_with_the_market(spark, tables):
-    counts = {"c": {(3, 12): 99, (3, 13): 2, (4, 10): 5, (5, 7): 7, (5, 8): 99}, "x": {(4, 9): 4, (5, 1): 0}}
-    points = [(part, date(2021, *day), n, NOON) for part in counts for day, n in counts[part].items()]
-    found = catalog_demand.retirement_demand_shift(tables.read("catalog_rows"), frame(spark, "demand", points))
+    counts = {
+        "c": {(3, 12): 99, (3, 13): 2, (4, 10): 5, (5, 7): 7, (5, 8): 99},
+        "x": {(4, 9): 4, (5, 1): 0},
+    }
+    points = [
+        (part, date(2021, *day), n, NOON) for part in counts for day, n in counts[part].items()
+    ]
+    found = catalog_demand.retirement_demand_shift(
+        tables.read("catalog_rows"), frame(spark, "demand", points)
+    )
     assert_same_rows(found, [("c", date(2021, 4, 10), 2.0, 6.0, 3.0, 4 / 3)])
