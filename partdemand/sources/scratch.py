@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,7 +41,15 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     path = scratch_folder(spark, purpose)
     rows.write.mode("errorifexists").parquet(path)
     _made_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` itself returned, once nothing will read them again."""
+    for table in tables:
+        _remove(table.sparkSession, _paths.pop(table))
 
 
 @contextmanager
@@ -51,5 +61,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for path in made:
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from partdemand.sources import schemas
 from partdemand.sources.inventory_csv import InventoryCsv
-from partdemand.sources.scratch import materialize, scratch_folder, scratch_scope
+from partdemand.sources.scratch import discard, materialize, scratch_folder, scratch_scope
 from partdemand.sources.store import KeyedStore, Store
 from tests.support import TODAY, assert_same_rows, frame, rows_of
 
@@ -109,3 +109,9 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
         inside = materialize(outside, "numbers")
         assert is_there(inside)
     assert is_there(outside) and not is_there(inside)
+
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(*outside.inputFiles()))
+    assert is_there(outside)
+    discard(outside)
+    assert not is_there(outside)
