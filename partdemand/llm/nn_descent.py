@@ -26,6 +26,7 @@ from partdemand.llm.batches import (
     to_batch,
 )
 from partdemand.llm.frames import stage
+from partdemand.sources.scratch import discard
 
 # The vectors of one shard hold about this many numbers.
 _SHARD_VALUES = 1 << 19
@@ -117,7 +118,8 @@ def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> GraphInd
 
     graph = _graph_of(_start_lists(nodes, n_groups, descent.degree), n_shards, descent.degree)
     for _ in range(descent.max_passes):
-        graph = _improved(graph, nodes, n_shards, descent.degree)
+        earlier, graph = graph, _improved(graph, nodes, n_shards, descent.degree)
+        discard(earlier)
         renewal = graph.selectExpr("sum(size(array_remove(fresh, false))) / sum(size(fresh))")
         if (renewal.first()[0] or 0) <= descent.min_renewal:
             break
