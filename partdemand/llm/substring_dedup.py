@@ -10,7 +10,7 @@ through all shards would be quadratic, so hashes narrow the work first:
 
 What is removed is decided by the automata alone, on the words themselves. The automata that most
 passages visit are broadcast, within a checked size; every other one is built in the task that its
-visitors are sent to, so that the reference never passes through the driver.
+visitors are sent to, so that the reference as a whole never passes through one machine.
 """
 
 from collections.abc import Iterable, Iterator

@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from partdemand.llm import queries
+from partdemand.llm import queries, queries_sql
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.support import bag
@@ -20,6 +21,13 @@ def read(data_dir: str, name: str = "documents", columns=("doc_id", "text")) ->
     return list(zip(*content.to_pydict().values()))
 
 
+def stated_rows(statement: str, data_dir: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        return connection.sql(statement).fetchall()
+
+
 def kept_shares(rows: list, data_dir: str) -> dict[tuple[int, int], float]:
     kept, shares = {row.doc_id: row.kept for row in rows}, {}
     for doc_id, *flags in read(data_dir, "labels", ("doc_id", "quality", "toxic")):
@@ -125,7 +133,10 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize("check", CHECKS)
 def test_query_on_the_sample_tables(spark, data_dir, side_by_side, check):
     def run(check):
-        check(getattr(queries, check.__name__)(spark, data_dir).collect(), data_dir)
+        rows = getattr(queries, check.__name__)(spark, data_dir).collect()
+        check(rows, data_dir)
+        if statement := getattr(queries_sql, check.__name__.upper(), None):
+            assert bag(rows) == bag(stated_rows(statement, data_dir))
 
     side_by_side(run)
 
