@@ -1,11 +1,15 @@
 """From raw documents to the token ids of a graded, de-duplicated, sanitised and balanced corpus."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partdemand.llm import jaccard_join, mixing, pii, quality_classifier, sentence_pieces
 from partdemand.llm.frames import pack, stage, unpack
 from partdemand.llm.queries import PIECE_MODEL, read_table, tokenizer_path
+from partdemand.session import get_session
+from partdemand.sources.scratch import scratch_scope
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _exposing(docs: DataFrame, *names: str) -> DataFrame:
     """Show an operator only these columns, so that its results replace none of the others."""
     return pack(docs, **{name: F.col(name) for name in names})
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder of `documents` and `labels`")
+    parser.add_argument("--output", required=True, help="a new folder for the encoded corpus")
+    args, spark = parser.parse_args(), get_session("corpus-pipeline")
+    with scratch_scope(spark):
+        run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
