@@ -29,10 +29,11 @@ def decode_entities(
     that runs on is no entity, so that a query string such as `?a=1&copy=2` stays as it is.
     """
     swaps = str.maketrans(dict(escapes or {}))
-    # Spark scans a map from its start, so the names are split by their first letter.
+    # Spark scans a map from its start, so the names are split by their first letter, and the old
+    # and usual ones, which need no semicolon, come first.
     by_initial = {}
-    for name, meaning in html5.items():
-        by_initial.setdefault(f"&{name[0]}", {})[f"&{name}"] = meaning.translate(swaps)
+    for name in sorted(html5, key=lambda name: name[:-1] not in html5):
+        by_initial.setdefault(f"&{name[0]}", {})[f"&{name}"] = html5[name].translate(swaps)
     by_name = F.from_json(F.lit(json.dumps(by_initial)), "map<string, map<string, string>>")
     legacy = {chr(code): unescape(f"&#{code};") for code in _LEGACY_CODES}
     changed = F.from_json(F.lit(json.dumps(legacy | dict(escapes or {}))), "map<string, string>")
