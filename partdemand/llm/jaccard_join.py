@@ -20,7 +20,7 @@ from partdemand.llm.frames import pack, stage, text_of, unpack
 from partdemand.llm.shingle_blocks import Similarity, block_members
 from partdemand.llm.signature_tree import Classes, build_tree, similar_members
 from partdemand.operators.graph import connected_components
-from partdemand.operators.joins import lookup
+from partdemand.operators.joins import lookup, prefilter
 
 # A tile holds about this many sets, or fewer if they have more shingles than this on average.
 TILE_SETS = 256
@@ -189,7 +189,9 @@ class _TileJoin:
         )
 
     def _with_texts(self, members: DataFrame) -> DataFrame:
-        return members.join(self.sets.select("set_id", "text"), "set_id")
+        """Most sets are in no block, so their texts are dropped at the scan where possible."""
+        (texts,) = prefilter([self.sets.select("set_id", "text")], members, "set_id")
+        return members.join(texts, "set_id")
 
     def _tiles(self, weight: Column) -> Column:
         return F.ceil(weight / self._capacity)
