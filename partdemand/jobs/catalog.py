@@ -37,7 +37,7 @@ def build_catalog(
     the run to the pages captured until then.
     """
     store, report = catalog_store(tables.spark, output), listing_report(tables.spark, output)
-    stored = store.read().select(F.col("listing_url").alias("url")).distinct()
+    stored = store.read_batches().select(F.col("listing_url").alias("url")).distinct()
     wanted = category_urls(tables.read("categories"), manufacturer).join(stored, "url", "left_anti")
     pages = tables.pages("listing")
     if captured_before is not None:
