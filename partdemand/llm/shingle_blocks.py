@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.llm.batches import Columns, map_slices, offsets_of, sorted_distinct
+from partdemand.llm.frames import stage
 from partdemand.llm.words import Words, combine, equal_groups, fold_windows
 
 # So many of the most frequent shingles go to the end of the order. Any order gives the same pairs.
@@ -94,15 +95,16 @@ def _frequent_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.nda
         set_ids = batch["set_id"].to_numpy()[owners[at]]
         return {"shingle": shingles[at].view(np.int64), "count": count[at], "set_id": set_ids}
 
-    top = (
-        map_slices(texts, lambda: repeated, "shingle bigint, count bigint, set_id bigint")
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("count"), F.min("set_id").alias("block"))
-        .orderBy(F.desc("count"), "shingle")
-        .limit(_RANKED_SHINGLES)
-        .toArrow()
-        .sort_by([("count", "ascending"), ("shingle", "ascending")])
-    )
+    counts = map_slices(texts, lambda: repeated, "shingle bigint, count bigint, set_id bigint")
+    counts = counts.groupBy("shingle").agg(F.sum("count"), F.min("set_id"))
+    counts = stage(counts.toDF("shingle", "count", "block"), "shingle-counts")
+    # A limit gathers the best of every partition in one task, so the hopeless counts go first.
+    level, lowest, room = F.floor(4 * F.log2("count")), 0, _RANKED_SHINGLES
+    for lowest, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (room := room - size) <= 0:
+            break
+    top = counts.where(level >= lowest).orderBy(F.desc("count"), "shingle").limit(_RANKED_SHINGLES)
+    top = top.toArrow().sort_by([("count", "ascending"), ("shingle", "ascending")])
     shingles = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], order + 1, top["block"].to_numpy()[order]
