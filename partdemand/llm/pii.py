@@ -48,13 +48,15 @@ class Policy:
     Every direct identifier is protected, and so is each single word in `protected_terms`. A term
     co-occurs with an entity if it is among the `context_terms` on either side of a mention. It
     discloses the entity if it gives away more than `max_disclosure` of its bits, on the evidence
-    of at least `min_texts` different texts.
+    of at least `min_texts` different texts. Such a term is sanitised in the texts that mention its
+    entity, or `everywhere`, which is safer but also changes texts that name nobody.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 3
     context_terms: int = 50
     protected_terms: frozenset[str] = frozenset()
+    everywhere: bool = False
 
     def __post_init__(self):
         object.__setattr__(self, "protected_terms", frozenset(map(str.lower, self.protected_terms)))
@@ -65,23 +67,19 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has a `kind`, a `start` and `end` in code points, and a `replacement`. First come the
     identifiers, then 'protected' terms, then the disclosing terms, as 'generalised' (cut to a stem)
-    or 'removed'. Those are sanitised throughout each text that mentions their entity; a text that
-    mentions none is left alone and never shuffled. A null text stays null and has no spans.
-    Repeated rows count in the probabilities, but as one piece of evidence.
+    or 'removed'. A text that the policy cannot touch is never shuffled. A null text stays null and
+    has no spans. Repeated rows count in the probabilities, but as one piece of evidence.
     """
     mentions = _mentions(documents, policy)
     held = mentions.selectExpr("text_hash", "explode(terms) AS term")
     named = mentions.selectExpr("text_hash", "explode(entities.entity) AS entity")
-    risky = _disclosures(documents, mentions, policy).select("term", "entity")
-    flagged = (
-        lookup(held, risky, "term")
-        .join(named, ["text_hash", "entity"], "left_semi")
-        .groupBy("text_hash")
-        .agg(F.collect_set("term").alias("risky"))
-    )
+    found = lookup(held, _disclosures(documents, mentions, policy), "term")
+    if not policy.everywhere:
+        found = found.join(named, ["text_hash", "entity"], "left_semi")
+    flagged = found.groupBy("text_hash").agg(F.collect_set("term").alias("risky"))
 
     rows = pack(documents, text_hash=F.xxhash64(text_of()))
-    suspect = _may_mention(text_of("row.text"), policy)
+    suspect = _may_change(text_of("row.text"), policy)
     rewritten = per_row(
         lambda: partial(_rewrite, policy=policy),
         f"spans {SPANS}, sanitized_text string",
@@ -103,12 +101,13 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     return _disclosures(documents, _mentions(documents, policy), policy)
 
 
-def _may_mention(text: Column, policy: Policy) -> Column:
-    return text != "" if policy.protected_terms else text.rlike(NECESSARY_PATTERN)
+def _may_change(text: Column, policy: Policy) -> Column:
+    needs_identifier = not (policy.protected_terms or policy.everywhere)
+    return text.rlike(NECESSARY_PATTERN) if needs_identifier else text != ""
 
 
 def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Each different text with a mention: its `copies`, `terms`, and `entities` with context."""
+    """Each different text to sanitise: its `copies`, `terms`, and `entities` with context."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for text_hash, copies, text in tuples(slices(batches)):
@@ -120,12 +119,12 @@ def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
                 nearby = forms[max(at - policy.context_terms, 0) : at + policy.context_terms]
                 entity = f"{kind}:{canonical(kind, text[start:end])}".encode()
                 contexts.setdefault(xxhash.xxh3_128_hexdigest(entity), set()).update(*nearby)
-            if contexts:
+            if contexts or policy.everywhere:
                 entities = [(entity, list(context)) for entity, context in contexts.items()]
                 yield text_hash, copies, list(set(chain.from_iterable(forms))), entities
 
     suspects = (
-        documents.where(_may_mention(text_of(), policy))
+        documents.where(_may_change(text_of(), policy))
         .groupBy(F.xxhash64(text_of()).alias("text_hash"))
         .agg(F.count("*").alias("copies"), F.first(text_of()).alias("text"))
     )

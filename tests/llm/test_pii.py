@@ -71,3 +71,11 @@ def test_disclosure_is_pointwise_mutual_information(spark):
     assert {row.term: (row.bits, row.entity_bits) for row in found} == {
         "morbex": (bits, 4), "mor*": (bits, 4)
     }
+
+
+@pytest.mark.parametrize(("everywhere", "expected"), [(False, "Morbex!"), (True, "[REDACTED]!")])
+def test_a_text_that_names_no_entity_changes_only_on_request(spark, everywhere, expected):
+    texts = ["Morbex!", *(f"Vexitis needs Morbex {at}" for at in range(6)), *["needs"] * 100]
+    policy = Policy(protected_terms=frozenset({"vexitis"}), everywhere=everywhere)
+    found = sorted(sanitize(documents(spark, enumerate(texts)), policy).collect())
+    assert [row.sanitized_text for row in found[:2]] == [expected, "[PROTECTED] needs [REDACTED] 0"]
