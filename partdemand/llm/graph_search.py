@@ -53,7 +53,8 @@ def search(index: GraphIndex, queries: DataFrame, k: int = 10, beam: Beam = Beam
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the Euclidean distance in double
     precision. Ties go to the smaller id. Rows with the query's own id are no candidates, and a
-    repeated row counts once. A query that could not be indexed itself has no results.
+    repeated row counts once. A query that could not be indexed itself has no results. With fewer
+    than `k` candidates it gets them all, and with none, no rows. Other columns are ignored.
     """
     asked = usable_vectors(queries).where(F.size("vector") == index.dimensions).distinct()
     asked = stage(asked.toDF("query_id", "vector", "query"), "queries")

@@ -33,7 +33,9 @@ def near_duplicate_classes(
     """Each row's `doc_id`, `n_shingles` and `component_id`, the smallest id that links reach.
 
     A null or blank text has no shingles and is linked with nothing. Rows with a repeated or null
-    `doc_id` are documents of their own; a class without any id has a null `component_id`.
+    `doc_id` are documents of their own; a class without any id has a null `component_id`. A pair
+    exactly at the threshold is linked. Long texts are taken whole, other columns are ignored, and
+    an empty table gives no rows.
     """
     rows = documents.select("doc_id", _digest())
     return lookup(rows, _classes(documents, similarity, tile_sets), "digest").selectExpr(
@@ -42,7 +44,10 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, of each class, one row with its smallest `doc_id`. Rows without words all stay."""
+    """Keep, of each class, one row with its smallest `doc_id`. Rows without words all stay.
+
+    A null id counts as the largest, and of a repeated row one stays. All columns pass unchanged.
+    """
     classes = _classes(documents, similarity, TILE_SETS)
     leaders = classes.where("size > 0 AND digest = leader.digest")
     rows = pack(documents, key=F.struct("doc_id", _digest()))

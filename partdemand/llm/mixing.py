@@ -86,7 +86,7 @@ def mix_to_targets(
     like any other. The sample is the largest that meets the targets without using a row twice, or
     has `token_budget` expected tokens if that is less. Rows whose token count is null or not
     positive have probability 0. The draw is a hash of these columns and the seed, so it is the same
-    in every run and for repeated rows.
+    in every run and for repeated rows. An empty table stays empty.
     """
     cell = F.array(*(F.col(name).cast("string") for name in targets))
     rows = pack(documents, cell=cell, tokens=F.greatest("n_tokens", F.lit(0)))

@@ -68,7 +68,8 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A span has a `kind`, a `start` and `end` in code points, and a `replacement`. First come the
     identifiers, then 'protected' terms, then the disclosing terms, as 'generalised' (cut to a stem)
     or 'removed'. A text that the policy cannot touch is never shuffled. A null text stays null and
-    has no spans. Repeated rows count in the probabilities, but as one piece of evidence.
+    has no spans. Repeated rows count in the probabilities, but as one piece of evidence. Long texts
+    are taken whole, and an empty table stays empty.
     """
     mentions = _mentions(documents, policy)
     held = mentions.selectExpr("text_hash", "explode(terms) AS term")

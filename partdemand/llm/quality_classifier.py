@@ -114,7 +114,8 @@ def grade_documents(
 
     A row is kept if that probability reaches `min_probability`. A null or blank text has the lowest
     grade for certain. Without a model nothing is known: the scores are null and every row is kept.
-    Rows are graded independently, and columns of these names are replaced.
+    Rows are graded independently, and columns of these names are replaced. Long texts are taken
+    whole, and an empty table stays empty.
     """
     names = ("expected_grade", "tail_probability", "kept")
     if model is None:

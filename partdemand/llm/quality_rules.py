@@ -70,8 +70,10 @@ def apply_quality_rules(
 
     Returns the columns of `text_signals` but for the hash, then `kept`, the `failed_rules`, and the
     stratum's `false_rejection_bound`. The guarantee covers the good documents that pass the fixed
-    base rules. A stratum with too few labels to prove it is judged by the base rules alone, and
-    its bound is null. Null is a stratum like any other, and repeated rows are judged alike.
+    base rules. A stratum with too few labels to prove it is judged by the base rules alone, and its
+    bound is null. Null is a stratum like any other, and repeated rows are judged alike. A share
+    that equals its cutoff passes. A null text has no words, long ones are taken whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     signals = stage(text_signals(documents, strata), "signals")
     judged = lookup(signals, calibrate_cutoffs(signals, labels, limit), "stratum", "left")

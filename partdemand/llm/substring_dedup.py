@@ -53,7 +53,8 @@ def remove_repeated_substrings(
     judged on the input. Adds `n_words`, `n_removed`, the `removed_spans` in word positions and the
     `kept_text`, whose words are joined by one space; columns of these names are replaced. A null
     text has no words. Every row is a document of its own, whatever its `doc_id`, so repeated rows
-    match each other. `max_broadcast_bytes` bounds the text of the automata that are broadcast.
+    match each other. `max_broadcast_bytes` bounds the text of the automata that are broadcast. Long
+    texts are taken whole, and an empty table stays empty.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")

@@ -25,6 +25,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     The count is that of the `tokenizers` library for the file at `tokenizer_path`, without added
     special tokens, truncation or padding; the string of a special token inside a text is one token.
     A null text is empty, and rows are counted independently. Executors need no copy of the file.
+    Long texts are taken whole, and an empty table stays empty.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     # Both parts are bounded by the size of the vocabulary.

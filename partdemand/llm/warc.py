@@ -56,7 +56,8 @@ def write_warc(
     empty for null. Among equal payloads of at least `min_revisit_bytes`, the rows with the smallest
     `page_id` are responses and the others revisit them; a null id counts as the largest. A repeated
     row is written again under the same record id. Spaces and control characters in a URL are
-    percent-encoded, a null URL is left out, and other columns are ignored.
+    percent-encoded, a null URL is left out, and other columns are ignored. A page of any length is
+    written whole, and an empty table gives no archives.
 
     A file gets its name only when it is complete, and a task that is run again writes the same
     names, so a lost executor leaves no cut or surplus archive.
