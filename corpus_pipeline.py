@@ -1,4 +1,7 @@
-"""From raw documents to the token ids of a graded, de-duplicated, sanitised and balanced corpus."""
+"""From raw documents to the token ids of a graded, de-duplicated, sanitised and balanced corpus.
+
+Every stage takes texts whole, passes extra columns on and turns an empty table into an empty one.
+"""
 
 import argparse
 
@@ -13,19 +16,28 @@ from partdemand.sources.scratch import scratch_scope
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled ones among `docs`, finds toxic or poor."""
+    """Drop what a classifier, trained on the labelled ones among `docs`, finds toxic or poor.
+
+    Null and blank texts go too. If no document has a usable label, all stay.
+    """
     ratings = quality_classifier.ratings_from_labels(read_table(spark, sf_dir, "labels"))
     model = quality_classifier.train_grader(docs, ratings)
     return unpack(quality_classifier.grade_documents(_exposing(docs, "text"), model).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of a repeated row one stays, a null id counts as the largest, and texts without words all stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them. `n_chars` follows a changed text."""
+    """Replace identifiers and the terms that disclose them. `n_chars` follows a changed text.
+
+    No row goes, and a text without an identifier, a null one too, stays as it is.
+    """
     sanitized = pii.sanitize(_exposing(docs, "text"))
     changes = {"text": F.col("sanitized_text")}
     if "n_chars" in docs.columns:
@@ -35,13 +47,20 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the sample that balances the tokens of sources, languages and topics."""
+    """Keep the sample that balances the tokens of sources, languages and topics.
+
+    A null source or language is a value of its own. A text without letters or digits has no tokens
+    and is never drawn.
+    """
     described = mixing.with_topics(_exposing(docs, "doc_id", "text", "source", "lang"))
     return unpack(mixing.mix_to_targets(described.drop("text")).where("sampled"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's `ids` and `n_tokens`. Its `text` becomes what the ids decode to."""
+    """Add each document's `ids` and `n_tokens`. Its `text` becomes what the ids decode to.
+
+    A null text is empty. Columns of these names, and one called `decoded`, are replaced.
+    """
     encoded = sentence_pieces.encode(docs, tokenizer_path(PIECE_MODEL), round_trip=True)
     counted = encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
     return counted.withColumnRenamed("decoded", "text")
