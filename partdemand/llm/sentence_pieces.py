@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -31,7 +31,7 @@ from partdemand.llm.batches import (
 )
 from partdemand.llm.frames import fields, pack, stage, text_of, unpack
 from partdemand.llm.words import Words, hash_strings
-from partdemand.operators.joins import lookup
+from partdemand.sources.scratch import discard
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -78,21 +78,14 @@ def encode(
     table = stage(chunk_table(documents, model), "chunks")
     frequent, rare = _split_by_frequency(table, max_broadcast_bytes)
 
-    key = F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
     slots = per_row(lambda: _Joiner(model, frequent).slots, "slots array<int>", text=text_of())
-    rows = pack(documents, key=key, slots=slots["slots"])
+    rows = pack(documents, key=F.struct(*_row_key()), slots=slots["slots"])
     rows = rows.withColumn("row", F.col("row").dropFields("text"))
     if rare is None:
         rows = rows.withColumn("rare_ids", F.lit(None).cast("array<array<int>>"))
     else:
-        requests = per_row(
-            lambda: _Joiner(model, frequent).requests, "chunks array<string>", text=text_of()
-        )
-        wanted = documents.select(key.alias("key"), requests.alias("requests"))
-        wanted = wanted.selectExpr("key", "posexplode(requests.chunks) AS (position, chunk)")
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        answers = wanted.join(rare, "chunk").groupBy("key").agg(in_order.alias("rare_ids"))
-        rows = lookup(rows, stage(answers, "rare-ids"), "key", "left")
+        rows = rows.join(_rare_ids(documents, rare, model, frequent), "key", "left")
+    discard(table)
 
     outputs = {"ids": "array<int>", "decoded": "string"} if round_trip else {"ids": "array<int>"}
     assembled = per_row(
@@ -160,6 +153,29 @@ def _split_by_frequency(table: DataFrame, max_bytes: int) -> tuple[Broadcast, Da
     return shared, rare if highest_rare >= 0 else None
 
 
+def _row_key() -> list[Column]:
+    return [F.col("doc_id"), F.xxhash64(text_of()).alias("text_hash")]
+
+
+def _rare_ids(
+    documents: DataFrame, rare: DataFrame, model: PieceModel, frequent: Broadcast
+) -> DataFrame:
+    """For each row's `key`, the ids of its rare chunks in their order."""
+    requests = per_row(
+        lambda: _Joiner(model, frequent).requests, "chunks array<string>", text=text_of()
+    )
+    key = ["doc_id", "text_hash"]
+    wanted = documents.select(*_row_key(), requests.alias("requests"))
+    wanted = wanted.selectExpr(*key, "posexplode(requests.chunks) AS (position, chunk)")
+    matched = stage(wanted.join(rare, "chunk").drop("chunk"), "rare-chunks")
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    # A text's chunks are scattered over all files, so collecting before the shuffle saves nothing.
+    answers = matched.repartition(*key).groupBy(*key).agg(in_order.alias("rare_ids"))
+    answers = stage(answers.select(F.struct(*key).alias("key"), "rare_ids"), "rare-ids")
+    discard(matched)
+    return answers
+
+
 class _Cutter:
     """Normalises texts as the model does and cuts them before each run of markers."""
 
