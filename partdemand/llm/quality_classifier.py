@@ -29,6 +29,8 @@ N_FEATURES = 1 << 22
 _STEM_LENGTH = 4
 # A text has one feature for each of these shares that the words of some style exceed.
 _STYLE_STEPS = np.array([0.1, 0.25, 0.4, 0.6, 0.8])
+# In a shorter text a share says little, so each of those features also comes paired with this test.
+_FEW_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,8 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     pairs = [(holders, combine(hash_strings(own), at)[word_ids]) for at, own in enumerate(forms)]
     for kind, count in enumerate(_style_counts(words, owners, terms), start=len(forms)):
         styled, steps = np.nonzero(count[:, None] > words.counts[:, None] * _STYLE_STEPS)
-        pairs.append((styled, combine(steps, kind)))
+        style = combine(steps, kind)
+        pairs += [(styled, style), (styled, combine(style, words.counts[styled] < _FEW_WORDS))]
     keys = [own << 32 | (hashes % N_FEATURES).astype(np.int64) for own, hashes in pairs]
     keys = sorted_distinct(np.concatenate(keys))
     return keys >> 32, keys.astype(np.int32)
@@ -160,5 +163,5 @@ def _style_counts(words: Words, owners: np.ndarray, terms: pa.Array) -> list[np.
     by_word = (pc.utf8_is_upper(words.vocabulary), lengths == 0, signs > 1, lengths > 12)
     at = words.window_starts(3)
     _, count = equal_groups(combine(fold_windows(words.ids, 3)[at], owners[at]))
-    repeated = np.bincount(owners[at[count > 1]], None, len(words.counts))
-    return [*map(words.vocabulary_totals, by_word), repeated]
+    repeats = [np.bincount(owners[at[count >= times]], None, len(words.counts)) for times in (2, 4)]
+    return [*map(words.vocabulary_totals, by_word), *repeats]
