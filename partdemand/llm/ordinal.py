@@ -2,7 +2,8 @@
 
 An example's score is the sum of its features' weights, and P(grade > k) = sigmoid(score - t[k]) for
 ordered thresholds t. An L1 penalty keeps all weights but those of telling features at zero, so that
-chance words do not add up in a long text.
+chance words do not add up in a long text. It grows with the root of a feature's frequency, as the
+pull that chance has on its weight does.
 """
 
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from partdemand.llm.batches import offsets_of
 
 # Each sweep lets this many features with the steepest gradient leave zero.
 _ENTERING = 200
+# Features of up to this many examples pay the plain penalty.
+_RARE = 16
 
 
 class OrdinalModel(NamedTuple):
@@ -60,12 +63,15 @@ def fit_ordinal(
         own, score = grades[examples], scores[examples]
         return _sigmoid(cuts[own] - score), _sigmoid(cuts[own + 1] - score)
 
+    def cost(n_examples: np.ndarray | int) -> np.ndarray:
+        return penalty * np.sqrt(np.maximum(n_examples / _RARE, 1))
+
     def improve(feature: int) -> float:
         examples = holders[borders[feature] : borders[feature + 1]]
         below, up_to = cumulative(examples)
         curvature = np.sum(below * (1 - below) + up_to * (1 - up_to)) + 1e-9
         free = weights[feature] - np.sum(1 - below - up_to) / curvature
-        shrunk = np.sign(free) * max(abs(free) - penalty / curvature, 0)
+        shrunk = np.sign(free) * max(abs(free) - cost(len(examples)) / curvature, 0)
         step = min(max(shrunk - weights[feature], -1.0), 1.0)
         weights[feature] += step
         scores[examples] += step
@@ -77,8 +83,9 @@ def fit_ordinal(
         if looks_at_all:
             slopes = (1 - sum(cumulative(slice(None)))).astype(np.float32)
             pull = np.abs(np.add.reduceat(slopes[holders], borders[seen])) * (weights[seen] == 0)
+            pull = pull / cost(borders[seen + 1] - borders[seen])
             steepest = np.argsort(-pull, kind="stable")[:_ENTERING]
-            working = np.concatenate([working, seen[steepest[pull[steepest] > penalty]]])
+            working = np.concatenate([working, seen[steepest[pull[steepest] > 1]]])
         moved = max(map(improve, working), default=0.0)
         step = _threshold_step(cuts[1:-1], grades, *cumulative(slice(None)))
         cuts[1:-1] += step

@@ -138,16 +138,25 @@ def grade_documents(
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a feature: its words, their stems and its style."""
+    """The distinct pairs of a text's number and one of its features.
+
+    These are its words, their stems, the stems that it has more than once, and its style.
+    """
     words = Words.of(texts)
     owners = words.owners
     terms = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
     present = sorted_distinct(owners << 32 | words.ids)
     holders, word_ids = present >> 32, present & 0xFFFFFFFF
 
-    forms = (terms, pc.utf8_slice_codeunits(terms, 0, _STEM_LENGTH))
-    pairs = [(holders, combine(hash_strings(own), at)[word_ids]) for at, own in enumerate(forms)]
-    for kind, count in enumerate(_style_counts(words, owners, terms), start=len(forms)):
+    stems = hash_strings(pc.utf8_slice_codeunits(terms, 0, _STEM_LENGTH))
+    by_stem = np.sort(owners << 32 | (stems >> 32).astype(np.int64)[words.ids])
+    recurring = by_stem[1:][by_stem[1:] == by_stem[:-1]]
+    pairs = [
+        (holders, hash_strings(terms)[word_ids]),
+        (holders, combine(stems, 0)[word_ids]),
+        (recurring >> 32, combine(recurring & 0xFFFFFFFF, 1)),
+    ]
+    for kind, count in enumerate(_style_counts(words, owners, terms), start=2):
         styled, steps = np.nonzero(count[:, None] > words.counts[:, None] * _STYLE_STEPS)
         style = combine(steps, kind)
         pairs += [(styled, style), (styled, combine(style, words.counts[styled] < _FEW_WORDS))]
