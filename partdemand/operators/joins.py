@@ -36,12 +36,18 @@ def prefilter(
 ) -> list[DataFrame]:
     """Drop, right at the scan, most rows that a later join with the keys would drop anyway.
 
-    The keys are counted now. If they are too many to broadcast, or the session has broadcasts
-    turned off, the tables stay as they are: shuffling raw rows just to filter them does not pay.
+    The keys are counted now, unless their stored size shows that they are few. If they are too many
+    to broadcast, or the session has broadcasts turned off, the tables stay as they are: shuffling
+    raw rows just to filter them does not pay.
     """
     turned_off = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if turned_off or keys.count() > max_keys:
+    if turned_off or (_stored_bytes(keys) > max_keys and keys.count() > max_keys):
         return list(tables)
     key_hash = F.xxhash64(*([on] if isinstance(on, str) else on))
     hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
     return [table.join(hashes, key_hash == F.col("_wanted"), "left_semi") for table in tables]
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size that Spark itself chooses a broadcast by, worked out from the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
