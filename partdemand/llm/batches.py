@@ -1,12 +1,14 @@
 """Run vectorised Python over texts in Arrow slices of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,16 +16,20 @@ from pyspark.sql.types import StructType
 # Working arrays are some twenty times the size of their text. A longer text is still taken whole.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 # Called once in each task that has rows, to load what it needs. Gives the function for its slices.
 Prepare = Callable[[], Callable[[pa.RecordBatch], Columns]]
 
 
 def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, after about `SLICE_BYTES` bytes or elements of the column `by`."""
+    """Cut batches between rows, after about `SLICE_BYTES` of the column `by`."""
     for batch in batches:
-        length = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
-        sizes = length(batch[by]).fill_null(0).to_numpy()
+        if pa.types.is_list(batch[by].type):
+            sizes = list_sizes(batch[by]) * batch[by].type.value_type.byte_width
+        else:
+            sizes = pc.binary_length(batch[by]).fill_null(0).to_numpy()
         starts = run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES)
         for start, end in pairwise([*starts.tolist(), len(batch)]):
             yield batch[start:end]
@@ -31,12 +37,14 @@ def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.R
 
 def map_slices(rows: DataFrame, prepare: Prepare, schema: str, by: str = "text") -> DataFrame:
     """Turn each slice of `rows` into any number of rows of `schema`."""
+    _limit_batches(rows.sparkSession)
     layout = arrow_schema(schema)
     return rows.mapInArrow(lambda batches: _apply(batches, prepare, layout, by), schema)
 
 
 def per_row(prepare: Prepare, schema: str, **inputs: Column) -> Column:
     """A struct of `schema` for each row. Only `inputs` go to Python, sliced by the first one."""
+    _limit_batches(SparkSession.active())
     layout, by = arrow_schema(schema), next(iter(inputs))
 
     def apply(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -55,6 +63,7 @@ def _apply(
     for batch in slices(batches, by):
         function = function or prepare()
         yield to_batch(function(batch), layout)
+    release_memory()
 
 
 def map_to_rows(
@@ -64,16 +73,34 @@ def map_to_rows(
     rows_per_batch: int = 4096,
 ) -> DataFrame:
     """Stream a partition's batches through a generator of tuples."""
+    _limit_batches(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = function(batches)
         while part := list(islice(results, rows_per_batch)):
             yield to_batch(dict(zip(layout.names, zip(*part))), layout)
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, hand Python a few slices at a time.
+
+    A task holds its batch three times outside the heap, and the default allows 64 MB for each.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A reused Python process would keep its largest size."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from partdemand.llm.batches import offsets_of
+from partdemand.llm.batches import run_starts
 
 # Each sweep lets this many features with the steepest gradient leave zero.
 _ENTERING = 200
@@ -46,15 +46,10 @@ def fit_ordinal(
     grade, which keeps the thresholds finite and apart when a grade does not occur.
     """
     grades = np.concatenate([grades, np.arange(n_grades)])
-    by_feature = features.astype(np.int64) << 32
-    by_feature |= owners
-    by_feature.sort()
-    holders = by_feature.astype(np.int32)
-    borders = offsets_of(np.bincount(features, minlength=n_features))
-    del by_feature
-    seen = np.flatnonzero(np.diff(borders))
-
-    weights, scores = np.zeros(n_features), np.zeros(len(grades))
+    seen, borders, holders = _by_feature(owners, features)
+    costs = penalty * np.sqrt(np.maximum(np.diff(borders) / _RARE, 1))
+
+    weights, scores = np.zeros(len(seen)), np.zeros(len(grades))
     at_most = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     cuts = np.concatenate([[-np.inf], np.log(at_most / (1 - at_most)), [np.inf]])
 
@@ -63,15 +58,12 @@ def fit_ordinal(
         own, score = grades[examples], scores[examples]
         return _sigmoid(cuts[own] - score), _sigmoid(cuts[own + 1] - score)
 
-    def cost(n_examples: np.ndarray | int) -> np.ndarray:
-        return penalty * np.sqrt(np.maximum(n_examples / _RARE, 1))
-
     def improve(feature: int) -> float:
         examples = holders[borders[feature] : borders[feature + 1]]
         below, up_to = cumulative(examples)
         curvature = np.sum(below * (1 - below) + up_to * (1 - up_to)) + 1e-9
         free = weights[feature] - np.sum(1 - below - up_to) / curvature
-        shrunk = np.sign(free) * max(abs(free) - cost(len(examples)) / curvature, 0)
+        shrunk = np.sign(free) * max(abs(free) - costs[feature] / curvature, 0)
         step = min(max(shrunk - weights[feature], -1.0), 1.0)
         weights[feature] += step
         scores[examples] += step
@@ -82,16 +74,27 @@ def fit_ordinal(
         looks_at_all = sweep % 5 == 0
         if looks_at_all:
             slopes = (1 - sum(cumulative(slice(None)))).astype(np.float32)
-            pull = np.abs(np.add.reduceat(slopes[holders], borders[seen])) * (weights[seen] == 0)
-            pull = pull / cost(borders[seen + 1] - borders[seen])
+            pull = np.abs(np.add.reduceat(slopes[holders], borders[:-1])) * (weights == 0) / costs
             steepest = np.argsort(-pull, kind="stable")[:_ENTERING]
-            working = np.concatenate([working, seen[steepest[pull[steepest] > 1]]])
+            working = np.concatenate([working, steepest[pull[steepest] > 1]])
         moved = max(map(improve, working), default=0.0)
         step = _threshold_step(cuts[1:-1], grades, *cumulative(slice(None)))
         cuts[1:-1] += step
         if looks_at_all and max(moved, *np.abs(step)) < tolerance:
             break
-    return OrdinalModel(weights.astype(np.float32), cuts[1:-1])
+    all_weights = np.zeros(n_features, np.float32)
+    all_weights[seen] = weights
+    return OrdinalModel(all_weights, cuts[1:-1])
+
+
+def _by_feature(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The features that occur, the borders of their runs, and the examples in those runs."""
+    pairs = features.astype(np.int64)
+    pairs <<= 32
+    pairs |= owners
+    pairs.sort()
+    starts = run_starts(np.sort(features))
+    return pairs[starts] >> 32, np.append(starts, len(pairs)), pairs.astype(np.int32)
 
 
 def _threshold_step(

@@ -16,6 +16,7 @@ from partdemand.llm.batches import (
     list_sizes,
     offsets_of,
     per_row,
+    release_memory,
     sorted_distinct,
 )
 from partdemand.llm.frames import fields, pack, text_of, unpack
@@ -94,16 +95,12 @@ def train_grader(
         .toArrow()
         .sort_by("text_hash")
     )
-    features = sample["ids"].combine_chunks()
+    features, grades = sample["ids"].combine_chunks(), sample["grade"].to_numpy()
+    del sample
+    release_memory()
     owners = np.repeat(np.arange(len(features), dtype=np.int32), list_sizes(features))
-    return fit_ordinal(
-        owners,
-        features.flatten().to_numpy(),
-        sample["grade"].to_numpy(),
-        training.n_grades,
-        N_FEATURES,
-        training.penalty,
-    )
+    flat = features.flatten().to_numpy()
+    return fit_ordinal(owners, flat, grades, training.n_grades, N_FEATURES, training.penalty)
 
 
 def grade_documents(
