@@ -28,6 +28,7 @@ from partdemand.llm.batches import (
     offsets_of,
     per_row,
     places_in_runs,
+    release_memory,
 )
 from partdemand.llm.frames import fields, pack, stage, text_of, unpack
 from partdemand.llm.words import Words, hash_strings
@@ -39,6 +40,9 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 # with an empty character map, `add_dummy_prefix: false` and `remove_extra_whitespaces: false`.
 _NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
 
+# The ids of a text's rare chunks and how many each has. Flat arrays shuffle at half the size.
+_RARE = ("rare_ids", "rare_sizes")
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -71,18 +75,20 @@ def encode(
     """Replace `text` by the `ids` that the library gives it, without begin and end ids.
 
     `round_trip` adds `decoded`, the text that these ids decode to. Columns of these names are
-    replaced. A null text is empty and has no ids. Rows are encoded independently, also those with
-    a repeated or null `doc_id`. `max_broadcast_bytes` changes the plan and never the result.
+    replaced. A null text is empty and has no ids. Rows are encoded independently, also those with a
+    repeated or null `doc_id`. `max_broadcast_bytes` changes the plan and never the result. Long
+    texts are taken whole, and an empty table stays empty.
     """
     model = PieceModel.load(model_path)
     table = stage(chunk_table(documents, model), "chunks")
     frequent, rare = _split_by_frequency(table, max_broadcast_bytes)
+    release_memory()
 
     slots = per_row(lambda: _Joiner(model, frequent).slots, "slots array<int>", text=text_of())
     rows = pack(documents, key=F.struct(*_row_key()), slots=slots["slots"])
     rows = rows.withColumn("row", F.col("row").dropFields("text"))
     if rare is None:
-        rows = rows.withColumn("rare_ids", F.lit(None).cast("array<array<int>>"))
+        rows = rows.withColumns(dict.fromkeys(_RARE, F.lit(None).cast("array<int>")))
     else:
         rows = rows.join(_rare_ids(documents, rare, model, frequent), "key", "left")
     discard(table)
@@ -92,7 +98,7 @@ def encode(
         lambda: partial(_Joiner(model, frequent).assemble, round_trip=round_trip),
         ", ".join(map(" ".join, outputs.items())),
         slots=F.col("slots"),
-        rare_ids=F.col("rare_ids"),
+        **{name: F.col(name) for name in _RARE},
     )
     return unpack(rows.select("row", assembled.alias("result")), fields("result", *outputs))
 
@@ -170,8 +176,9 @@ def _rare_ids(
     matched = stage(wanted.join(rare, "chunk").drop("chunk"), "rare-chunks")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     # A text's chunks are scattered over all files, so collecting before the shuffle saves nothing.
-    answers = matched.repartition(*key).groupBy(*key).agg(in_order.alias("rare_ids"))
-    answers = stage(answers.select(F.struct(*key).alias("key"), "rare_ids"), "rare-ids")
+    answers = matched.repartition(*key).groupBy(*key).agg(in_order.alias("ids"))
+    answers = answers.select(F.struct(*key), F.flatten("ids"), F.transform("ids", F.size))
+    answers = stage(answers.toDF("key", *_RARE), "rare-ids")
     discard(matched)
     return answers
 
@@ -218,7 +225,8 @@ class _Joiner(_Cutter):
         return {"chunks": list_array(offsets_of(chunks.totals(slots < 0)), rare)}
 
     def assemble(self, batch: pa.RecordBatch, round_trip: bool) -> Columns:
-        slots, rare_ids = np.array(batch["slots"].flatten()), batch["rare_ids"].flatten()
+        slots, sizes = np.array(batch["slots"].flatten()), batch["rare_sizes"].flatten().to_numpy()
+        rare_ids = list_array(offsets_of(sizes), batch["rare_ids"].flatten())
         slots[slots < 0] = len(self._ids) + np.arange(len(rare_ids))
         by_chunk = pa.concat_arrays([self._ids, rare_ids.cast(self._ids.type)]).take(slots)
         borders = offsets_of(list_sizes(by_chunk))[offsets_of(list_sizes(batch["slots"]))]
