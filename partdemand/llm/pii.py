@@ -31,7 +31,7 @@ from partdemand.llm.batches import (
 from partdemand.llm.frames import fields, pack, stage, text_of, unpack
 from partdemand.llm.identifiers import NECESSARY_PATTERN, canonical, find_identifiers
 from partdemand.llm.words import Words
-from partdemand.operators.joins import lookup, prefilter
+from partdemand.operators.joins import lookup
 
 REMOVED = "[REDACTED]"
 SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
@@ -145,13 +145,12 @@ def _disclosures(documents: DataFrame, mentions: DataFrame, policy: Policy) -> D
         return totals.where(F.col("texts") >= policy.min_texts).drop("texts")
 
     contexts = mentions.selectExpr("copies", "inline(entities)")
-    nearby = lookup(contexts, counted(contexts, ["entity"], "n_entity"), "entity")
-    nearby = nearby.selectExpr("entity", "n_entity", "copies", "explode(context) AS term")
-    pairs = stage(counted(nearby, ["entity", "n_entity", "term"], "n_both"), "co-occurrences")
+    nearby = contexts.selectExpr("entity", "copies", "explode(context) AS term")
+    pairs = counted(nearby, ["entity", "term"], "n_both")
+    pairs = stage(lookup(pairs, counted(contexts, ["entity"], "n_entity"), "entity"), "pairs")
 
     texts = documents.select(text_of().alias("text"))
     counts = map_slices(texts, lambda: _document_counts, "term string, count bigint")
-    (counts,) = prefilter([counts], pairs, "term")
     terms = counts.groupBy("term").agg(F.sum("count").alias("n_term"))
     entity_bits = F.log2(documents.count() / F.col("n_entity"))
     bits = entity_bits + F.log2(F.col("n_both") / F.col("n_term"))
