@@ -2,16 +2,18 @@
 
 Each query has a beam of the nearest nodes that it has met. In every step, the nodes that are new to
 the beam are joined with the graph, and their neighbours are measured in the shards that hold them.
+The width that a table needs is found by holding a sample of the queries against brute force.
 """
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from partdemand.llm.batches import (
@@ -33,6 +35,8 @@ from partdemand.operators.joins import lookup
 _BEAM = "array<struct<distance: double, node: bigint, fresh: boolean>>"
 _BEAMS = f"query bigint, beam {_BEAM}"
 _CHUNK_VALUES = 1 << 18
+# The chance that a sample passes a beam that is too narrow for the queries as a whole.
+_SAMPLING_RISK = 0.01
 
 
 @dataclass(frozen=True)
@@ -41,11 +45,16 @@ class Beam:
 
     It starts from its own vector, if that is indexed, and the nearest of `entries` fixed random
     nodes. It ends when a step changes none of its results and at most `min_renewal` of its beam.
+
+    `width` and `entries` are doubled until up to `sample` queries show a recall of `min_recall`.
+    If there are more queries than that, the sample must exceed it by Hoeffding's margin.
     """
 
     width: int = 200
     entries: int = 256
     min_renewal: float = 0.1
+    min_recall: float = 0.9
+    sample: int = 1000
 
 
 def search(index: GraphIndex, queries: DataFrame, k: int = 10, beam: Beam = Beam()) -> DataFrame:
@@ -55,9 +64,43 @@ def search(index: GraphIndex, queries: DataFrame, k: int = 10, beam: Beam = Beam
     precision. Ties go to the smaller id. Rows with the query's own id are no candidates, and a
     repeated row counts once. A query that could not be indexed itself has no results. With fewer
     than `k` candidates it gets them all, and with none, no rows. Other columns are ignored.
+
+    The `beam` is widened until it reaches its recall. At worst every node becomes an entry, which
+    makes the search exact even where the graph falls into separate parts.
+    """
+    asked = stage(_usable_queries(index, queries).distinct(), "queries")
+    drawn = _draw(asked, beam.sample)
+    truth = stage(_true_nearest(index, drawn, k), "true-nearest")
+    probes, needed = asked, beam.min_recall
+    if asked.count() > len(drawn):
+        probes = asked.where(F.col("query_id").isin([row.query_id for row in drawn]))
+        needed = min(needed + math.sqrt(-math.log(_SAMPLING_RISK) / (2 * len(drawn))), 1.0)
+
+    while True:
+        results = stage(_search_with(index, probes, k, beam), "nearest")
+        recall = _recall(truth, results)
+        if recall is None or recall >= needed or beam.entries >= index.nodes.count():
+            return results if probes is asked else _search_with(index, asked, k, beam)
+        beam = replace(beam, width=2 * max(beam.width, k + 1), entries=2 * max(beam.entries, 1))
+
+
+def measure_recall(
+    index: GraphIndex, queries: DataFrame, results: DataFrame, k: int = 10, sample: int = 1000
+) -> float | None:
+    """The share of the true `k` nearest rows that `results` hold, or None without any.
+
+    Up to `sample` queries, drawn by hash, are compared with all rows, a block at a time.
     """
-    asked = usable_vectors(queries).where(F.size("vector") == index.dimensions).distinct()
-    asked = stage(asked.toDF("query_id", "vector", "query"), "queries")
+    return _recall(_true_nearest(index, _draw(_usable_queries(index, queries), sample), k), results)
+
+
+def _usable_queries(index: GraphIndex, queries: DataFrame) -> DataFrame:
+    usable = usable_vectors(queries).where(F.size("vector") == index.dimensions)
+    return usable.toDF("query_id", "vector", "query")
+
+
+def _search_with(index: GraphIndex, asked: DataFrame, k: int, beam: Beam) -> DataFrame:
+    """One search, with the `beam` as it is."""
     entries = [row.node for row in index.nodes.select("node").orderBy("node").take(beam.entries)]
     start = F.array_union(F.array("query"), F.lit(np.array(entries, np.int64)))
     empty = F.array().cast(_BEAM).alias("beam")
@@ -84,30 +127,31 @@ def search(index: GraphIndex, queries: DataFrame, k: int = 10, beam: Beam = Beam
         )
 
 
-def measure_recall(
-    index: GraphIndex, queries: DataFrame, results: DataFrame, k: int = 10, sample: int = 1000
-) -> float | None:
-    """The share of the true `k` nearest rows that `results` hold, or None without any.
+def _draw(asked: DataFrame, sample: int) -> list[Row]:
+    return asked.dropDuplicates(["query_id"]).orderBy(F.xxhash64("query_id")).take(sample)
 
-    Up to `sample` queries, drawn by hash, are compared with all rows, a block at a time.
-    """
-    asked = usable_vectors(queries).where(F.size("vector") == index.dimensions)
-    drawn = asked.dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id")).take(sample)
 
+def _true_nearest(index: GraphIndex, drawn: list[Row], k: int) -> DataFrame:
     def nearest_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for block in slices(batches, "vector"):
-            ids, vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"])
+            ids, vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"]).astype(float)
+            gaps, last = np.empty_like(vectors), min(k, len(ids)) - 1
             for query_id, vector, _ in drawn:
-                scores = np.linalg.norm(vectors - np.array(vector), axis=1)
-                order = np.lexsort((ids, scores))
-                for best in order[ids[order] != query_id][:k]:
+                np.subtract(vectors, vector, out=gaps)
+                scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+                scores[ids == query_id] = np.inf
+                near = np.flatnonzero(scores <= np.partition(scores, last)[last])
+                for best in near[np.lexsort((ids[near], scores[near]))][:k]:
                     yield query_id, ids[best], scores[best]
 
     schema = "query_id bigint, vec_id bigint, score double"
-    blocks = map_to_rows(index.rows.distinct(), nearest_by_block, schema)
+    return _top(map_to_rows(index.rows.distinct(), nearest_by_block, schema), ["query_id"], k)
+
+
+def _recall(truth: DataFrame, results: DataFrame) -> float | None:
     hits = results.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
-    truth = _top(blocks, ["query_id"], k).join(hits, ["query_id", "vec_id"], "left")
-    return truth.selectExpr("avg(coalesce(hit, 0))").first()[0]
+    marked = truth.join(hits, ["query_id", "vec_id"], "left")
+    return marked.selectExpr("avg(coalesce(hit, 0))").first()[0]
 
 
 def _advance(index: GraphIndex, beams: DataFrame, requests: DataFrame, width: int) -> DataFrame:

@@ -47,7 +47,7 @@ class Descent:
 
     degree: int = 32
     start_group: int = 2048
-    min_renewal: float = 0.2
+    min_renewal: float = 0.02
     max_passes: int = 30
 
 

@@ -34,6 +34,24 @@ def descent_finds_what_its_start_groups_miss(spark):
     assert measure_recall(index, queries, results) == pytest.approx(recall)
 
 
+def recall_from_a_narrow_beam(spark, **settings) -> float:
+    points = np.random.default_rng(1).normal(size=(1500, 32))
+    rows = list(enumerate(points.astype(np.float32).tolist()))
+    index = build_index(table(spark, rows, SCHEMA), Descent(degree=4))
+    results = search(index, table(spark, rows[:60], SCHEMA), beam=Beam(width=11, **settings))
+    found = {(row.query_id, row.vec_id) for row in results.collect()}
+    truth = {(query[0], at) for query in rows[:60] for _, at in true_neighbours(rows, query)}
+    return len(found & truth) / len(truth)
+
+
+def a_beam_that_is_too_narrow_is_widened(spark):
+    assert recall_from_a_narrow_beam(spark) >= 0.9
+
+
+def a_sample_sets_the_beam_for_all_queries(spark):
+    assert recall_from_a_narrow_beam(spark, sample=20) >= 0.9
+
+
 def odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(at, [1.0, 1.0]) for at in range(500, 0, -1)]
     usable += [(600, [1.0, 2.0]), (600, [1.0, 2.0]), (-1, [1.0, 3.0]), (601, [2.0, 2.0])]
@@ -58,6 +76,8 @@ def fewer_candidates_than_asked_for(spark):
     "case",
     [
         descent_finds_what_its_start_groups_miss,
+        a_beam_that_is_too_narrow_is_widened,
+        a_sample_sets_the_beam_for_all_queries,
         odd_vectors_take_no_part_and_ties_go_to_the_smaller_id,
         fewer_candidates_than_asked_for,
     ],
