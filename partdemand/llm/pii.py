@@ -7,7 +7,6 @@ probabilities are document counts over the whole corpus.
 """
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -46,15 +45,14 @@ class Policy:
     """What is protected, and how much of it a term may give away.
 
     Every direct identifier is protected, and so is each single word in `protected_terms`. A term
-    co-occurs with an entity if it is among the `context_terms` on either side of a mention. It
-    discloses the entity if it gives away more than `max_disclosure` of its bits, on the evidence
-    of at least `min_texts` different texts. Such a term is sanitised in the texts that mention its
-    entity, or `everywhere`, which is safer but also changes texts that name nobody.
+    co-occurs with an entity if one text holds both, however far apart. It discloses the entity if
+    it gives away more than `max_disclosure` of its bits, on the evidence of at least `min_texts`
+    different texts. Such a term is sanitised in the texts that mention its entity, or `everywhere`,
+    which is safer but also changes texts that name nobody.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 3
-    context_terms: int = 50
     protected_terms: frozenset[str] = frozenset()
     everywhere: bool = False
 
@@ -73,10 +71,10 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     mentions = _mentions(documents, policy)
     held = mentions.selectExpr("text_hash", "explode(terms) AS term")
-    named = mentions.selectExpr("text_hash", "explode(entities.entity) AS entity")
-    found = lookup(held, _disclosures(documents, mentions, policy), "term")
+    named = _named(mentions)
+    found = lookup(held, _disclosures(documents, mentions, named, policy), "term")
     if not policy.everywhere:
-        found = found.join(named, ["text_hash", "entity"], "left_semi")
+        found = found.join(named, ["text_hash", "circle"], "left_semi")
     flagged = found.groupBy("text_hash").agg(F.collect_set("term").alias("risky"))
 
     rows = pack(documents, text_hash=F.xxhash64(text_of()))
@@ -99,7 +97,11 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
 
     This is the table to tune a policy by. It names the entities only by a hash.
     """
-    return _disclosures(documents, _mentions(documents, policy), policy)
+    mentions = _mentions(documents, policy)
+    named = _named(mentions)
+    entities = named.select("circle", "entity").distinct()
+    found = _disclosures(documents, mentions, named, policy).join(entities, "circle")
+    return found.select("term", "entity", "bits", "entity_bits")
 
 
 def _may_change(text: Column, policy: Policy) -> Column:
@@ -108,21 +110,20 @@ def _may_change(text: Column, policy: Policy) -> Column:
 
 
 def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Each different text to sanitise: its `copies`, `terms`, and `entities` with context."""
+    """Each different text to sanitise: its `copies`, `terms` and `entities`.
+
+    The `attached` terms are those that only show once an identifier is cut out of their word.
+    """
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for text_hash, copies, text in tuples(slices(batches)):
             mentions, terms = _read(text, policy)
-            starts, forms = [term.start() for term in terms], [_forms(term[0]) for term in terms]
-            contexts = {}
-            for kind, start, end in mentions:
-                at = bisect_left(starts, start)
-                nearby = forms[max(at - policy.context_terms, 0) : at + policy.context_terms]
-                entity = f"{kind}:{canonical(kind, text[start:end])}".encode()
-                contexts.setdefault(xxhash.xxh3_128_hexdigest(entity), set()).update(*nearby)
-            if contexts or policy.everywhere:
-                entities = [(entity, list(context)) for entity, context in contexts.items()]
-                yield text_hash, copies, list(set(chain.from_iterable(forms))), entities
+            names = {f"{kind}:{canonical(kind, text[start:end])}" for kind, start, end in mentions}
+            if names or policy.everywhere:
+                forms = _all_forms(term[0] for term in terms)
+                attached = forms - _all_forms(_TERM.findall(text))
+                entities = [xxhash.xxh3_128_hexdigest(name.encode()) for name in names]
+                yield text_hash, copies, list(forms), list(attached), entities
 
     suspects = (
         documents.where(_may_change(text_of(), policy))
@@ -133,32 +134,54 @@ def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
         suspects,
         describe,
         "text_hash bigint, copies bigint, terms array<string>,"
-        " entities array<struct<entity: string, context: array<string>>>",
+        " attached array<string>, entities array<string>",
         rows_per_batch=256,
     )
     return stage(described, "mentions")
 
 
-def _disclosures(documents: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    def counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        totals = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-        return totals.where(F.col("texts") >= policy.min_texts).drop("texts")
+def _named(mentions: DataFrame) -> DataFrame:
+    """Each text's entities, with their number of documents, `n_entity`, and their `circle`.
+
+    A circle is all entities of the very same texts. The same terms disclose them, so a long list
+    of addresses is paired with its terms once and not once for each address.
+    """
+    named = mentions.selectExpr("text_hash", "copies", "explode(entities) AS entity")
+    totals = named.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), F.bit_xor("text_hash").alias("circle")
+    )
+    return stage(lookup(named.drop("copies"), totals, "entity"), "named")
+
+
+def _disclosures(
+    documents: DataFrame, mentions: DataFrame, named: DataFrame, policy: Policy
+) -> DataFrame:
+    """Each `term` with every `circle` whose entities it discloses."""
+    n_both, n_term, n_entity = map(F.col, ("n_both", "n_term", "n_entity"))
+    n_documents = documents.count()
+    entity_bits = F.log2(n_documents / n_entity)
+    allowed = policy.max_disclosure * entity_bits
+    bits = entity_bits + F.log2(n_both / n_term)
+    # As n_both <= n_entity, a term that is too common is ruled out before its pairs are counted.
+    most_bits = entity_bits + F.log2(n_entity / n_term)
+
+    held = mentions.selectExpr("text_hash", "copies", "explode(terms) AS term")
+    return (
+        lookup(held, _term_counts(documents, mentions), "term")
+        .join(named.drop("entity").distinct(), "text_hash")
+        .where(most_bits > allowed)
+        .groupBy("term", "circle", "n_term", "n_entity")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= policy.min_texts) & (bits > allowed))
+        .select("term", "circle", bits.alias("bits"), entity_bits.alias("entity_bits"))
+    )
 
-    contexts = mentions.selectExpr("copies", "inline(entities)")
-    nearby = contexts.selectExpr("entity", "copies", "explode(context) AS term")
-    pairs = counted(nearby, ["entity", "term"], "n_both")
-    pairs = stage(lookup(pairs, counted(contexts, ["entity"], "n_entity"), "entity"), "pairs")
 
+def _term_counts(documents: DataFrame, mentions: DataFrame) -> DataFrame:
     texts = documents.select(text_of().alias("text"))
     counts = map_slices(texts, lambda: _document_counts, "term string, count bigint")
-    terms = counts.groupBy("term").agg(F.sum("count").alias("n_term"))
-    entity_bits = F.log2(documents.count() / F.col("n_entity"))
-    bits = entity_bits + F.log2(F.col("n_both") / F.col("n_term"))
-    return (
-        lookup(pairs, terms, "term")
-        .where(bits > policy.max_disclosure * entity_bits)
-        .select("term", "entity", bits.alias("bits"), entity_bits.alias("entity_bits"))
-    )
+    attached = mentions.selectExpr("explode(attached)", "copies")
+    return counts.union(attached).groupBy("term").agg(F.sum("count").alias("n_term"))
 
 
 def _document_counts(batch: pa.RecordBatch) -> Columns:
@@ -181,6 +204,10 @@ def _forms(written: str) -> tuple[str, str]:
     return term, term[:_STEM_LENGTH] + "*"
 
 
+def _all_forms(written: Iterable[str]) -> set[str]:
+    return set(chain.from_iterable(map(_forms, set(written))))
+
+
 def _read(text: str, policy: Policy) -> tuple[list[tuple[str, int, int]], list[re.Match]]:
     """A text's mentions of protected entities, and the terms between them."""
     mentions, terms, position = list(find_identifiers(text)), [], 0

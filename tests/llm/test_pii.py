@@ -79,3 +79,12 @@ def test_a_text_that_names_no_entity_changes_only_on_request(spark, everywhere,
     policy = Policy(protected_terms=frozenset({"vexitis"}), everywhere=everywhere)
     found = sorted(sanitize(documents(spark, enumerate(texts)), policy).collect())
     assert [row.sanitized_text for row in found[:2]] == [expected, "[PROTECTED] needs [REDACTED] 0"]
+
+
+def test_a_term_discloses_from_anywhere_in_its_text(spark):
+    letters = [f"Quillway {prose(at, 400, 9)} Zanthor<ann@a.example>" for at in range(4)]
+    others = [prose(at, 30, 9) for at in range(200)]
+    found = sorted(sanitize(documents(spark, enumerate(letters + others))).collect())
+    assert [row.sanitized_text for row in found] == [
+        *(f"[REDACTED] {prose(at, 400, 9)} [REDACTED]<[EMAIL]>" for at in range(4)), *others
+    ]
