@@ -46,9 +46,11 @@ class Policy:
 
     Every direct identifier is protected, and so is each single word in `protected_terms`. A term
     co-occurs with an entity if one text holds both, however far apart. It discloses the entity if
-    it gives away more than `max_disclosure` of its bits, on the evidence of at least `min_texts`
-    different texts. Such a term is sanitised in the texts that mention its entity, or `everywhere`,
-    which is safer but also changes texts that name nobody.
+    it gives away more than `max_disclosure` of its bits. Such a term is sanitised in the texts that
+    mention its entity, or `everywhere`, which is safer but also changes texts that name nobody.
+
+    A pair that meets in fewer than `min_texts` different texts may do so by chance. It is judged by
+    a smoothed estimate, as if the term also stood in one more document, drawn at random.
     """
 
     max_disclosure: float = 0.9
@@ -162,6 +164,8 @@ def _disclosures(
     entity_bits = F.log2(n_documents / n_entity)
     allowed = policy.max_disclosure * entity_bits
     bits = entity_bits + F.log2(n_both / n_term)
+    smoothed = entity_bits + F.log2((n_both + n_entity / n_documents) / (n_term + 1))
+    estimate = F.when(F.col("texts") < policy.min_texts, smoothed).otherwise(bits)
     # As n_both <= n_entity, a term that is too common is ruled out before its pairs are counted.
     most_bits = entity_bits + F.log2(n_entity / n_term)
 
@@ -172,7 +176,7 @@ def _disclosures(
         .where(most_bits > allowed)
         .groupBy("term", "circle", "n_term", "n_entity")
         .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
-        .where((F.col("texts") >= policy.min_texts) & (bits > allowed))
+        .where(estimate > allowed)
         .select("term", "circle", bits.alias("bits"), entity_bits.alias("entity_bits"))
     )
 

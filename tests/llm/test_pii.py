@@ -59,7 +59,7 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
         ("email", 4, 17), ("generalised", 31, 36), ("removed", 21, 29)
     ]
     assert all(row.sanitized_text == row.text for row in found[4:204])
-    assert found[-1].sanitized_text == "Ask [EMAIL] about Zanthor"
+    assert found[-1].sanitized_text == "Ask [EMAIL] [REDACTED] [REDACTED]"
 
 
 def test_disclosure_is_pointwise_mutual_information(spark):
@@ -88,3 +88,17 @@ def test_a_term_discloses_from_anywhere_in_its_text(spark):
     assert [row.sanitized_text for row in found] == [
         *(f"[REDACTED] {prose(at, 400, 9)} [REDACTED]<[EMAIL]>" for at in range(4)), *others
     ]
+
+
+def test_an_entity_of_one_or_two_texts_is_judged_but_a_chance_word_stays(spark):
+    texts = ["Ask Quillway perhaps ann@a.example", "perhaps"]
+    texts += ["Ask Zanthor bob@b.example", "Zanthor bob@b.example today"]
+    others = ["Ask today"] * 3000
+    found = sorted(sanitize(documents(spark, enumerate(texts + others))).collect())
+    assert [row.sanitized_text for row in found] == [
+        "Ask [REDACTED] perhaps [EMAIL]",
+        "perhaps",
+        "Ask [REDACTED] [EMAIL]",
+        "[REDACTED] [EMAIL] today",
+        *others,
+    ]
