@@ -19,8 +19,6 @@ from partdemand.sources.scratch import materialize
 SMOOTHING = 2
 
 _TIERS_PER_DOUBLING = 64
-# Through a shared part, this many times the wanted number of parts are passed on.
-_SPARE = 4
 
 
 def peer_groups(links: DataFrame, groupings: int = 16) -> DataFrame:
@@ -48,11 +46,23 @@ def recommend_parts(offers: DataFrame, ratings: DataFrame, count: int = 5) -> Da
     """
     links = materialize(stock_lists(offers), "stock-lists")
     hot_links = materialize(lookup(links, ratings.where(scoring.is_hot()), "part_id"), "hot-stock")
-    proposals = (
-        _from_similar_lists(links, hot_links, count)
-        .withColumn("is_close", F.lit(True))
-        .unionByName(_from_shared_parts(links, hot_links, count), allowMissingColumns=True)
-    )
+    peers = materialize(peer_groups(links), "peer-groups")
+    close = _from_groups(peers, peers, hot_links, count).withColumn("is_close", F.lit(True))
+    close = materialize(_best(close, hot_links, count), "close-proposals")
+
+    served = close.where(F.col("place") == count).select("company")
+    sharers = materialize(_part_groups(links), "part-groups")
+    short = lookup(sharers, served, "company", "left_anti")
+    asked = lookup(sharers, short.select("group_id").distinct(), "group_id", "left_semi")
+    distant = _from_groups(asked, short, hot_links, count)
+
+    ranked = _best(close.unionByName(distant, allowMissingColumns=True), hot_links, count)
+    basis = F.expr("if(is_close, 'similar_list', 'shared_part')")
+    return ranked.withColumn("basis", basis).drop("is_close")
+
+
+def _best(proposals: DataFrame, hot_links: DataFrame, count: int) -> DataFrame:
+    """Each broker's first `count` new parts, with the figures of the group that scores highest."""
     score = (F.col("peers") / (F.col("group_size") + SMOOTHING)).alias("score")
     candidates = (
         proposals.groupBy("company", "part_id", "rating")
@@ -61,35 +71,27 @@ def recommend_parts(offers: DataFrame, ratings: DataFrame, count: int = 5) -> Da
     )
     best_first = [F.desc("best.is_close"), F.desc("best.score"), F.desc("rating"), "part_id"]
     ranked = top_per_key(candidates, ["company"], best_first, count)
-    basis = F.expr("if(best.is_close, 'similar_list', 'shared_part') AS basis")
-    return ranked.select("company", "part_id", "place", "rating", "best.*", basis).drop("is_close")
-
-
-def _from_shared_parts(links: DataFrame, hot_links: DataFrame, count: int) -> DataFrame:
-    """Proposals from the group of all brokers of a part, each of whom puts in its hottest parts."""
-    hottest = top_per_key(hot_links, ["company"], [F.desc("rating"), "part_id"], _SPARE * count)
-    members = links.selectExpr("company", "part_id AS shared")
-    stocked = (
-        lookup(members, hottest, "company")
-        .where("part_id <> shared")
-        .groupBy("shared", "part_id", "rating")
-        .agg(F.count("*").alias("peers"))
+    return ranked.select("company", "part_id", "place", "rating", "best.*")
+
+
+def _part_groups(links: DataFrame) -> DataFrame:
+    """Like `peer_groups`, for the brokers of each part. Parts of the same brokers are one group."""
+    groups = links.groupBy("part_id").agg(
+        F.bit_xor(F.xxhash64("company")).alias("group_id"), F.count("*").alias("group_size")
     )
-    best_first = [F.desc("peers"), F.desc("rating"), "part_id"]
-    shelves = top_per_key(stocked, ["shared"], best_first, _SPARE * count).drop("place")
-    sizes = members.groupBy("shared").agg(F.count("*").alias("group_size"))
-    return lookup(members, shelves.join(sizes.where("group_size > 1"), "shared"), "shared")
+    return lookup(links, groups.where("group_size > 1"), "part_id").drop("part_id").distinct()
 
 
-def _from_similar_lists(links: DataFrame, hot_links: DataFrame, count: int) -> DataFrame:
-    """Proposals from each broker's peer groups, among which are all of its best."""
-    members = materialize(peer_groups(links), "peer-groups")
+def _from_groups(
+    members: DataFrame, readers: DataFrame, hot_links: DataFrame, count: int
+) -> DataFrame:
+    """Proposals to the `readers` among the `members` of groups, which include all of their best."""
     shelves = (
         lookup(hot_links, members, "company")
         .groupBy("group_id", "part_id", "rating")
         .agg(F.count("*").alias("peers"))
     )
-    return _bands_to_read(members, hot_links, count).join(_in_bands(shelves), ["group_id", "band"])
+    return _bands_to_read(readers, hot_links, count).join(_in_bands(shelves), ["group_id", "band"])
 
 
 def _in_bands(shelves: DataFrame) -> DataFrame:

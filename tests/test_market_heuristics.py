@@ -123,7 +123,22 @@ def test_recommendations_are_the_best_of_the_peer_groups_and_find_hidden_stock(s
     for companies in holders.values():
         on_offer = set().union(*(stock[company] for company in companies))
         can_learn |= {company for company in companies if on_offer > stock[company]}
-    assert len(can_learn - {row.company for row in found}) <= 0.005 * len(can_learn)
+    assert can_learn <= {row.company for row in found}
+
+    distant = defaultdict(Counter)
+    for companies in holders.values():
+        short = [company for company in companies if len(scores[company]) < 5]
+        shelf = Counter(part for company in companies for part in stock[company] if short)
+        for company in short:
+            for part in shelf.keys() - stock[company] - scores[company].keys():
+                share = shelf[part] / (len(companies) + SMOOTHING)
+                distant[company][part] = max(distant[company][part], share)
+    expected = []
+    for company, own in distant.items():
+        places = range(len(scores[company]) + 1, 6)
+        best = sorted(own, key=lambda p: (-own[p], -hot[p], p))
+        expected += [(company, part, place, own[part]) for place, part in zip(places, best)]
+    assert_same_rows([row[:4] for row in found if row.basis == "shared_part"], expected)
 
     popular = Counter(part for parts in stock.values() for part in parts).most_common()
     by_popularity = {
@@ -147,3 +162,16 @@ def test_a_small_broker_hears_from_the_large_one_that_shares_its_part(spark):
         found.select("company", "part_id", "place"),
         [("Small", f"p{2000 - place}", place) for place in range(1, 6)],
     )
+
+
+def test_a_broker_that_stocks_the_hottest_parts_hears_of_the_next(spark):
+    parts = [f"p{number:04}" for number in range(2000)]
+    stock = [("Large", part) for part in parts] + [("Small", part) for part in parts[-25:]]
+    found = recommend_parts(
+        frame(spark, "company string, part_id string", stock),
+        frame(spark, "part_id string, rating double", [(p, 2.0 + n) for n, p in enumerate(parts)]),
+    )
+    assert_same_rows(
+        found.select("company", "part_id", "place", "peers", "basis"),
+        [("Small", parts[-25 - place], place, 1, "shared_part") for place in range(1, 6)],
+    )
