@@ -108,3 +108,41 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def conversations(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's roles and texts in order, from rows of id, turn, role and text."""
+    cleaned = [(turn is not None, turn, role or "", text or "", c) for c, turn, role, text in rows]
+    found = {}
+    for *_, role, text, conv_id in sorted(cleaned, key=lambda row: row[:4]):
+        found.setdefault(conv_id, []).append((role, text))
+    return found
+
+
+def trie_nodes(rows: list[tuple], branches: dict[int, tuple]) -> list[tuple]:
+    given = conversations([row for row in rows if row[0] is not None])
+    members, ends = {}, {}
+    for conv_id in sorted({*given, *branches}):
+        base, head = branches.get(conv_id, (None, 0))
+        turns = tuple(given.get(base, [])[:head] + given.get(conv_id, [])[head:])
+        ends.setdefault(turns, []).append(str(conv_id))
+        for depth in range(len(turns) + 1):
+            members.setdefault(turns[:depth], []).append(conv_id)
+    children, leaves, saved = Counter(path[:-1] for path in members if path), Counter(), Counter()
+    for path, own in members.items():
+        for depth in range(len(path) + 1):
+            leaves[path[:depth]] += not children[path]
+            saved[path[:depth]] += (len(own) - 1) * len(path[-1][1] if path else "")
+    return [
+        (
+            own[0],
+            len(path),
+            members[path[:-1]][0] if path else None,
+            len(own),
+            children[path],
+            leaves[path],
+            saved[path],
+            sha256(",".join(ends.get(path, []))),
+        )
+        for path, own in members.items()
+    ]
