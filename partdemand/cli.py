@@ -24,6 +24,8 @@ from partdemand.streaming import market, monitoring
 # A job's parameters, other than its tables and output folder, become options of its command.
 BATCH_JOBS = {
     "ingest-snapshots": ingest.ingest_snapshots,
+    "check-captures": ingest.check_captures,
+    "audit-pages": ingest.audit_pages,
     "validate-offers": ingest.validate_offers,
     "merge-demand": ingest.merge_demand_history,
     "add-manufacturers": registry.add_manufacturers,

@@ -1,27 +1,69 @@
-"""How much of each captured page could be used."""
+"""How much of each captured page could be used, and which captures were cut off."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.extraction.charts import chart_points
-from partdemand.extraction.listings import product_table
+from partdemand.extraction.listings import has_next_page, product_table, well_formed_rows
 from partdemand.extraction.offers import offer_rows
 from partdemand.extraction.pages import KINDS, PAGE_ID
+from partdemand.extraction.reader import read_html
 from partdemand.extraction.search import written_links
-from partdemand.functions import markup
 from partdemand.functions.cells import is_well_formed
 from partdemand.functions.common import let
 from partdemand.functions.numbers import parse_item_count
+from partdemand.functions.text import is_filled
 from partdemand.operators.offers import FIRST_OFFER_ROW, is_complete
 
 
+def detect_cut_off_pages(pages: DataFrame) -> DataFrame:
+    """What each distinct page with any HTML `ends_inside`; null if it was captured to its end.
+
+    The pagination bar follows a listing's rows. So a page that was cut off in between passes for
+    the listing's last one, and is marked as a `false_end`.
+    """
+    page = F.col("document")
+    is_cut_listing = F.expr("kind = 'listing' AND ends_inside IS NOT NULL")
+    looks_final = (F.array_size(well_formed_rows(page, lambda *_: {})) > 0) & ~has_next_page(page)
+    captured = pages.where(F.col("kind").isin(*KINDS) & is_filled("html"))
+    return read_html(
+        captured.select(*PAGE_ID, "html"),
+        ends_inside=F.col("ends_inside"),
+        false_end=F.coalesce(F.when(is_cut_listing, looks_final), F.lit(False)),
+    ).distinct()
+
+
+def keys_to_recapture(checked: DataFrame) -> DataFrame:
+    """Each kind and key that has a cut-off page, given the result of `detect_cut_off_pages`.
+
+    `last_is_whole` tells that the key's latest capture is intact, so a retry may have made up for it.
+    """
+    return (
+        checked.groupBy("kind", "page_key")
+        .agg(
+            F.expr("count(ends_inside) AS cut_off_pages"),
+            F.expr("min(seq) FILTER (WHERE ends_inside IS NOT NULL) AS first_cut_off_seq"),
+            F.expr("bool_or(false_end) AS has_false_end"),
+            F.expr("max_by(ends_inside IS NULL, seq) AS last_is_whole"),
+        )
+        .where("cut_off_pages > 0")
+    )
+
+
 def audit_page_yield(pages: DataFrame) -> DataFrame:
-    """Records found and usable on each page, so that failed captures and new layouts show."""
+    """Records found and usable on each page, so that failed captures and new layouts show.
+
+    `parse_error` is what a cut-off page ends inside. Such a page may well have the verdict 'ok'.
+    """
     return (
-        pages.where(F.col("kind").isin(*KINDS))
-        .select(*PAGE_ID, F.coalesce(_usable_flags(), F.array()).alias("flags"))
+        read_html(
+            pages.where(F.col("kind").isin(*KINDS)),
+            flags=F.coalesce(_usable_flags(F.col("document")), F.array()),
+            parse_error=F.col("ends_inside"),
+        )
         .selectExpr(
             *PAGE_ID,
+            "parse_error",
             "bigint(size(flags)) AS records_found",
             "bigint(size(filter(flags, usable -> usable))) AS records_usable",
         )
@@ -36,16 +78,16 @@ def audit_page_yield(pages: DataFrame) -> DataFrame:
     )
 
 
-def _usable_flags() -> Column:
+def _usable_flags(page: Column) -> Column:
     """One flag for each record of the page, true if the record is usable."""
     links = F.transform(
-        written_links("html"), lambda link: F.isnotnull(parse_item_count(link["count_text"]))
+        written_links(page), lambda link: F.isnotnull(parse_item_count(link["count_text"]))
     )
     rows = let(
-        product_table(markup.document("html")),
+        product_table(page),
         lambda table: F.transform(table["rows"], lambda row: is_well_formed(table["headers"], row)),
     )
-    below_headings = F.filter(offer_rows("html"), lambda _, at: at + 1 >= FIRST_OFFER_ROW)
+    below_headings = F.filter(offer_rows(page), lambda _, at: at + 1 >= FIRST_OFFER_ROW)
     offers = F.transform(below_headings, lambda offer: is_complete(offer.getField))
     points = F.transform(chart_points("html"), lambda point: F.isnotnull(point["search_date"]))
     kind = F.col("kind")

@@ -61,8 +61,8 @@ def chart_points(html: ColumnOrName, labelled: bool = False) -> Column:
 
 def extract_demand(chart_pages: DataFrame) -> DataFrame:
     """One row for each usable record, numbered by its place among all records of the page."""
-    points = chart_points("html", labelled=True)
-    return page_records(chart_pages, points, "part_id", "point_no").where("search_date IS NOT NULL")
+    parsed = chart_pages.withColumn("records", chart_points("html", labelled=True))
+    return page_records(parsed, "part_id", "point_no").where("search_date IS NOT NULL")
 
 
 def extract_written_points(chart_pages: DataFrame) -> DataFrame:
@@ -75,4 +75,4 @@ def extract_written_points(chart_pages: DataFrame) -> DataFrame:
             F.get(fields, 3).alias("count_text"),
         ),
     )
-    return page_records(chart_pages, texts, "part_id", "point_no")
+    return page_records(chart_pages.withColumn("records", texts), "part_id", "point_no")

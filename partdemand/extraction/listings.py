@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partdemand.extraction.reader import read_html
 from partdemand.functions import markup
 from partdemand.functions.cells import (
     CATALOG_HEADERS,
@@ -114,16 +115,10 @@ def supplier_link(cells: Column, base_url: str) -> Column:
     return _from_last_cell(cells, SUPPLIER_CELL, link)
 
 
-def read_pages(
-    listing_pages: DataFrame, read_row: RowReader, selector: Tag = PRODUCT_TABLE
-) -> DataFrame:
-    """One row for each page, with `has_next` and its well-formed `rows` as `read_row` sees them.
+def well_formed_rows(page: Column, read_row: RowReader, selector: Tag = PRODUCT_TABLE) -> Column:
+    """A page's rows as `read_row` sees them. They are numbered before the ill-formed ones go."""
 
-    Rows are numbered before the ill-formed ones go. Nothing is shuffled and copies of a page
-    stay, so this works on streams as well.
-    """
-
-    def well_formed_rows(table: Column) -> Column:
+    def read(table: Column) -> Column:
         headers = table["headers"]
 
         def numbered(cells: Column, at: Column) -> Column:
@@ -132,14 +127,22 @@ def read_pages(
 
         return F.array_compact(F.transform(table["rows"], numbered))
 
-    def content(page: Column) -> Column:
-        rows = let(product_table(page, selector), well_formed_rows)
-        return _struct({"has_next": has_next_page(page), "rows": rows})
+    return let(product_table(page, selector), read)
+
 
-    # As a generator the parse runs once, whatever later filters and projections do with it.
-    parsed = F.inline(F.transform(F.array(markup.document("html")), content))
-    return listing_pages.select(
-        F.col("page_key").alias("listing_url"), "seq", "captured_at", parsed
+def read_pages(
+    listing_pages: DataFrame, read_row: RowReader, selector: Tag = PRODUCT_TABLE
+) -> DataFrame:
+    """One row for each page, with `has_next`, its well-formed `rows` and what it `ends_inside`.
+
+    Nothing is shuffled and copies of a page stay, so this works on streams as well.
+    """
+    page = F.col("document")
+    return read_html(
+        listing_pages.selectExpr("page_key AS listing_url", "seq", "captured_at", "url", "html"),
+        has_next=has_next_page(page),
+        rows=well_formed_rows(page, read_row, selector),
+        ends_inside=F.col("ends_inside"),
     )
 
 
@@ -164,6 +167,11 @@ def catalog_fields(headers: Column, cells: Column) -> dict[str, Column]:
     return {"product": product_identity(cells), "values": values}
 
 
+def product_fields(headers: Column, cells: Column) -> dict[str, Column]:
+    """The `RowReader` for following a crawl, which only has to tell the products apart."""
+    return {"product": product_identity(cells).dropFields("product_model", "product_name")}
+
+
 def extract_listing_cells(listing_pages: DataFrame, table: Tag = PRODUCT_TABLE) -> DataFrame:
     """One row for each cell of a well-formed row, with its header."""
     rows = read_rows(listing_pages, lambda *row: {"pairs": _text_pairs(*row)}, table)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.extraction.pages import page_records
+from partdemand.extraction.reader import read_html
 from partdemand.functions import markup
 from partdemand.functions.markup import Tag
 from partdemand.functions.text import collapse_whitespace
@@ -13,12 +14,12 @@ RESULT_TABLE = Tag("table").equals("id", "searchResults")
 QUANTITY_CELL, MFG_CELL, COUNTRY_CELL, COMPANY_CELL = 4, 5, 8, 10
 
 
-def offer_rows(html: str, table: Tag = RESULT_TABLE) -> Column:
+def offer_rows(page: Column, table: Tag = RESULT_TABLE) -> Column:
     """All result rows of a page as structs of `quantity`, `mfg`, `company` and `country`.
 
     A missing element gives null and an empty one gives empty text.
     """
-    rows = markup.body_rows(markup.find(markup.document(html), table))
+    rows = markup.body_rows(markup.find(page, table))
     return F.transform(F.transform(rows, lambda row: markup.cells(row)), _offer)
 
 
@@ -41,4 +42,5 @@ def _offer(cells: Column) -> Column:
 
 def extract_offers(offer_pages: DataFrame, table: Tag = RESULT_TABLE) -> DataFrame:
     """One row for each result row, headings and spacers included."""
-    return page_records(offer_pages, offer_rows("html", table), "part_id", "row_no")
+    parsed = read_html(offer_pages, records=offer_rows(F.col("document"), table))
+    return page_records(parsed, "part_id", "row_no")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.functions.text import is_filled
@@ -20,9 +20,9 @@ def pages_for_keys(
     """What `parse` makes of the pages that were captured for one of the distinct `keys`.
 
     The first column of `keys` is the page key, under the name that `parse` gives it; `seq` may
-    follow. Raw pages are never shuffled by key: they are thinned at the scan if the keys are few,
-    and the exact join comes after the parse. It is an inner join, as Spark would move a semi join
-    back in front.
+    follow. Raw pages are never shuffled by key: they are thinned at the scan, however many the
+    keys are, and the exact join comes after the parse. It is an inner join, as Spark would move a
+    semi join back in front.
     """
     on = ["page_key", *keys.columns[1:]]
     (likely,) = prefilter([pages], keys.toDF(*on), on)
@@ -30,13 +30,13 @@ def pages_for_keys(
     return lookup(parsed, keys, keys.columns).select(*parsed.columns)
 
 
-def page_records(pages: DataFrame, records: Column, key_name: str, number_name: str) -> DataFrame:
-    """One row for each element of `records`, an array of structs computed from a page.
+def page_records(pages: DataFrame, key_name: str, number_name: str) -> DataFrame:
+    """One row for each element of `records`, an array of structs that was read from the page.
 
     Pages are parsed where they are read and copies are dropped afterwards, so the shuffle
     carries the records and not the HTML. On a stream, copies stay for the sink to handle.
     """
-    parsed = pages.select("page_key", "seq", records.alias("records"))
+    parsed = pages.select("page_key", "seq", "records")
     if not pages.isStreaming:
         parsed = parsed.dropDuplicates(["page_key", "seq"])
     numbered = parsed.selectExpr("page_key", "seq", "posexplode(records) AS (position, record)")

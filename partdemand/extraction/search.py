@@ -4,18 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.extraction.pages import page_records
+from partdemand.extraction.reader import read_html
 from partdemand.functions import markup
 from partdemand.functions.common import let
 from partdemand.functions.markup import Tag
 from partdemand.functions.numbers import parse_item_count
 from partdemand.functions.text import collapse_whitespace
-from partdemand.functions.urls import SHOP_URL, resolve_url
+from partdemand.functions.urls import SHOP_URL, resolve_url, without_dot_segments
 
 # How the site marks the cells of its result table.
 RESULT_CELL = Tag().equals("class", "MuiTableCell-root MuiTableCell-body jss123")
 
 
-def written_links(html: str, result_cell: Tag = RESULT_CELL) -> Column:
+def written_links(page: Column, result_cell: Tag = RESULT_CELL) -> Column:
     """A page's links as written: structs of `category`, `href` and `count_text`.
 
     The site does not tie a count to its link, so the n-th link takes the n-th count.
@@ -28,7 +29,7 @@ def written_links(html: str, result_cell: Tag = RESULT_CELL) -> Column:
         counts = markup.flat_map(spans, lambda span: markup.descendants(span, Tag("span")))
         return F.array_compact(F.zip_with(links, counts, _written_link))
 
-    return let(markup.outermost_by_row(markup.document(html), result_cell), pair_up)
+    return let(markup.outermost_by_row(page, result_cell), pair_up)
 
 
 def _written_link(link: Column, count: Column) -> Column:
@@ -42,13 +43,15 @@ def _written_link(link: Column, count: Column) -> Column:
     )
 
 
-def category_links(html: str, base_url: str = SHOP_URL, result_cell: Tag = RESULT_CELL) -> Column:
+def category_links(
+    page: Column, base_url: str = SHOP_URL, result_cell: Tag = RESULT_CELL
+) -> Column:
     """A page's links as structs of `category`, absolute `url` and `num_of_products`."""
     return F.transform(
-        written_links(html, result_cell),
+        written_links(page, result_cell),
         lambda link: F.struct(
             link["category"].alias("category"),
-            resolve_url(link["href"], base_url).alias("url"),
+            resolve_url(without_dot_segments(link["href"]), base_url).alias("url"),
             parse_item_count(link["count_text"]).alias("num_of_products"),
         ),
     )
@@ -58,10 +61,11 @@ def extract_categories(
     search_pages: DataFrame, base_url: str = SHOP_URL, result_cell: Tag = RESULT_CELL
 ) -> DataFrame:
     """One row for each category link. A missing or unreadable count is null."""
-    links = category_links("html", base_url, result_cell)
-    return page_records(search_pages, links, "manufacturer", "link_no")
+    links = category_links(F.col("document"), base_url, result_cell)
+    return page_records(read_html(search_pages, records=links), "manufacturer", "link_no")
 
 
 def extract_written_links(search_pages: DataFrame) -> DataFrame:
     """One row for each category link, with its `href` and `count_text` as the page has them."""
-    return page_records(search_pages, written_links("html"), "manufacturer", "link_no")
+    links = written_links(F.col("document"))
+    return page_records(read_html(search_pages, records=links), "manufacturer", "link_no")

@@ -1,6 +1,6 @@
 """Helpers shared by the other expression modules."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,13 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def replaced(text: Column, changes: Iterable[tuple[str, str]]) -> Column:
+    """Replace each old string by its new one, in the given order."""
+    for old, new in changes:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def with_computed_once(rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
     """Like `withColumn`, for a costly value that is filtered on later.
 

@@ -1,10 +1,9 @@
 r"""Selecting elements, attributes and text from HTML with Spark's regular expressions.
 
 Spark's `xpath` functions fail on anything but well-formed XML, and a Python parser would carry
-every page out of the JVM. Instead, `document` makes one pass that swaps the brackets of real tags
-for two control characters. After it, a `<` in an attribute, comment or script cannot be taken for
-a tag. `nesting` then settles where each element ends, so that elements of any depth are cut out by
-patterns that never backtrack.
+every page out of the JVM. Instead, `tokens` swaps the brackets of real tags for two control
+characters, and `nesting` settles where each element ends. Elements of any depth are then cut out
+by patterns that never backtrack.
 
 An *element* below is a string: a start tag followed by the element's content. The cell
 `<td id="a">x<br></td>` is `\x02td id="a"\x03x\x02br\x03`.
@@ -18,27 +17,10 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from partdemand.functions.entities import decode_entities
-from partdemand.functions.nesting import CLOSE, FLAT_DEPTH, NAME_END, OPEN, VOID, with_labelled_ends
-
-# A browser drops U+0000, so it is free to escape the brackets' stand-ins where a page has them as
-# text, and quotes that were written as entities.
-_ESCAPES = {OPEN: "\x00o", CLOSE: "\x00c", '"': "\x00d", "'": "\x00s"}
-
-# Elements whose content is no markup: those that show nothing, and those that show it as text.
-_NOT_CONTENT = "iframe|noscript|script|style|template"
-_PLAIN_TEXT = "textarea|title"
-
-_ATTRIBUTE = r"""[\s/]*[^\s/=\x03]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s\x03]*))?"""
-_REST_OF_TAG = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+"""
-# Matches comments, those elements (the text to keep is group 3), tags (group 4) and declarations.
-_SOURCE_TAG = (
-    r"(?is)<(?:!--(?:-?>|.*?(?:--!?>|\z))"
-    rf"|({_NOT_CONTENT})(?=[\s/>]).*?(?:</\1\s*>|\z)"
-    rf"|({_PLAIN_TEXT})(?=[\s/>]){_REST_OF_TAG}>\n?(.*?)(?:</\2\s*>|\z)"
-    rf"|(/?[a-z]{_REST_OF_TAG})(?:>|\z)"
-    r"|[!?/][^>]*>?)"
-)
+from partdemand.functions.common import let, replaced
+from partdemand.functions.elements import CLOSE, ESCAPES, NAME_END, OPEN, REPAIR_MARK, VOID
+from partdemand.functions.nesting import FLAT_DEPTH, is_open, with_labelled_ends
+from partdemand.functions.tokens import ATTRIBUTE, mark_tags, unfinished_token
 
 
 @dataclass(frozen=True)
@@ -73,14 +55,24 @@ class Tag:
 
 
 @cache
-def document(html: str) -> Column:
-    """The root element of the pages in a column, with entities decoded and scripts dropped."""
-    brackets = [(bracket, _ESCAPES[bracket]) for bracket in (OPEN, CLOSE)]
-    escaped = _replaced(F.col(html), [("\x00", ""), *brackets])
-    source = F.when(F.col(html).rlike(r"[\x00\x02\x03]"), escaped).otherwise(F.col(html))
-    marked = F.regexp_replace(source, _SOURCE_TAG, f"{OPEN}$4{CLOSE}$3")
-    decoded = decode_entities(marked, _ESCAPES, in_tag=r"[^\x02\x03]*+\x03")
-    return with_labelled_ends(F.concat(F.lit(OPEN + CLOSE), decoded))
+def scan(html: str) -> Column:
+    """Read the pages in a column. `extraction.reader` is the way to use this struct:
+
+    - `document`: the root element, with entities decoded and scripts dropped;
+    - `ends_inside`: the first of 'script', 'comment', 'tag', 'table' and 'div' that is still open
+      at the end, which shows that the page was cut off; else null;
+    - `needs_repair`: whether a browser would read the page otherwise, so that neither holds.
+    """
+
+    def summarize(state: Column) -> Column:
+        left_open = (F.when(is_open(state["stack"], name), name) for name in ("table", "div"))
+        return F.struct(
+            state["text"].alias("document"),
+            F.coalesce(unfinished_token(state["text"]), *left_open).alias("ends_inside"),
+            F.coalesce(state["text"].contains(REPAIR_MARK), F.lit(False)).alias("needs_repair"),
+        )
+
+    return let(with_labelled_ends(F.concat(F.lit(OPEN + CLOSE), mark_tags(F.col(html)))), summarize)
 
 
 def matches(element: Column, tag: Tag) -> Column:
@@ -157,7 +149,7 @@ def _first(element: Column, anchored_pattern: str, group: int = 1) -> Column:
 def _seek(attribute_name: str) -> str:
     """Pattern that steps over whole attributes up to and including the given name."""
     wanted = rf"[\s/]*{re.escape(attribute_name)}(?=[\s/=\x03])"
-    return f"(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}"
+    return f"(?:(?!{wanted}){ATTRIBUTE})*+{wanted}"
 
 
 def _content(*tags: str) -> str:
@@ -201,10 +193,4 @@ def _element_content(name: str, group: str) -> str:
 
 
 def _unescaped(value: Column) -> Column:
-    return _replaced(value, [(escape, character) for character, escape in _ESCAPES.items()])
-
-
-def _replaced(value: Column, changes: list[tuple[str, str]]) -> Column:
-    for old, new in changes:
-        value = F.replace(value, F.lit(old), F.lit(new))
-    return value
+    return replaced(value, [(escape, character) for character, escape in ESCAPES.items()])

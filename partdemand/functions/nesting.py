@@ -7,29 +7,35 @@ start tag that goes on the stack gets a label, and its end, written or implied,
 Most of a page is flat and tidy. Such a stretch is one piece, which passes the fold unchanged; its
 elements end at their own end tags, within `FLAT_DEPTH` levels. That saves time and changes no
 result. Here and in `markup`, the brackets of a tag are the characters \x02 and \x03.
+
+A stack never moves or reopens an element. Where a browser would, the fold leaves `REPAIR_MARK`.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from partdemand.functions.common import let
-
-OPEN, CLOSE = "\x02", "\x03"
-NAME_END = r"[\s/\x03]"
-
-# Classes of elements in the HTML standard. The tags that frame a page nest nothing either.
-VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr|html|head|body"
-_SECTIONS = "tbody|tfoot|thead"
-_TABLE_PARTS = f"caption|colgroup|table|td|th|tr|{_SECTIONS}"
-_SCOPES = "applet|caption|marquee|object|table|td|th"
-_HEADINGS = "h[1-6]"
-_CONTAINERS = (
-    "article|aside|blockquote|center|dd|details|dialog|dir|dl|dt|fieldset|figcaption|figure|"
-    f"footer|form|header|hgroup|li|main|menu|nav|ol|pre|search|section|summary|ul|{_HEADINGS}"
+from partdemand.functions.elements import (
+    CLOSE,
+    ENDS_PARAGRAPH,
+    FORMATTING,
+    HEADINGS,
+    HOLDS_ITEMS,
+    MARKERS,
+    NAME_END,
+    OPEN,
+    REPAIR_MARK,
+    SCOPES,
+    SECTIONS,
+    SPECIAL,
+    TABLE_FRAME,
+    TABLE_PARTS,
+    VOID,
 )
-_HOLDS_ITEMS = f"{_CONTAINERS}|{_TABLE_PARTS}|{_SCOPES}|button|select"
-_SPECIAL = f"address|div|p|{_HOLDS_ITEMS}"
 
+_TIDY_INLINE = "span|b|i|em|strong|svg"
 _BLOCK_DEPTH, _INLINE_DEPTH = 4, 2
 FLAT_DEPTH = _BLOCK_DEPTH + _INLINE_DEPTH
 
@@ -61,29 +67,53 @@ def _above(names: str) -> str:
 # Which open elements a tag ends, by the tree construction rules of the standard.
 _NAMESAKE = r"\k<name>"
 _RULES = {
-    "td|th": _above(f"tr|table|{_SECTIONS}"),
-    "tr": _above(f"table|{_SECTIONS}"),
-    f"caption|colgroup|{_SECTIONS}": _above("table"),
+    "td|th": _above(f"tr|table|{SECTIONS}"),
+    "tr": _above(f"table|{SECTIONS}"),
+    "col": _above("colgroup|table"),
+    f"caption|colgroup|{SECTIONS}": _above("table"),
     "table": _through("table", "caption|td|th"),
-    "li": _through("li", _HOLDS_ITEMS),
-    "dd|dt": _through("dd|dt", _HOLDS_ITEMS),
-    "button": _through("button", _SCOPES),
-    "a|nobr|option": _through(_NAMESAKE, _SPECIAL),
-    _HEADINGS: _open(_HEADINGS),
-    f"address|div|hr|p|table|{_CONTAINERS}": _through("p", _SPECIAL),
-    f"/(?:{_TABLE_PARTS})": _through(_NAMESAKE, "table"),
-    f"/{_HEADINGS}": _through(_HEADINGS, _SCOPES),
-    "/p": _through("p", f"button|{_SCOPES}"),
-    "/li": _through("li", f"ol|ul|{_SCOPES}"),
-    rf"/(?!(?:p|li)\x02)(?:{_SPECIAL})": _through(_NAMESAKE, _SCOPES),
-    r"/[^\x02]++": _through(_NAMESAKE, _SPECIAL),
+    "li": _through("li", HOLDS_ITEMS),
+    "dd|dt": _through("dd|dt", HOLDS_ITEMS),
+    "button": _through("button", SCOPES),
+    "a|nobr|option": _through(_NAMESAKE, SPECIAL),
+    HEADINGS: rf"(?:{_through('p', SPECIAL)})?(?:{_open(HEADINGS)}|\x02\x03)",
+    ENDS_PARAGRAPH: _through("p", SPECIAL),
+    f"/(?:{TABLE_PARTS})": _through(_NAMESAKE, "table"),
+    f"/(?:{HEADINGS})": _through(HEADINGS, SCOPES),
+    "/p": _through("p", f"button|{SCOPES}"),
+    "/li": _through("li", f"ol|ul|{SCOPES}"),
+    rf"/(?!(?:p|li)\x02)(?:{SPECIAL})": _through(_NAMESAKE, SCOPES),
+    r"/[^\x02]++": _through(_NAMESAKE, SPECIAL),
 }
-# Matches a tag's name followed by the stack, as far as the tag ends it.
-_ENDED = r"\A(?=/?+(?<name>[^\x02]*+))(?:{})".format(
-    "|".join(rf"(?:{names})(?=\x02){ended}" for names, ended in _RULES.items())
+# The stacks on which a tag makes a browser move an element or ignore the tag.
+_DISORDERS = {
+    # Formatting that ends while a block inside it is open.
+    f"a|nobr|/(?:{FORMATTING})": (
+        f"{_others(f'{_NAMESAKE}|{SPECIAL}')}(?={_open(SPECIAL)}){_through(_NAMESAKE, MARKERS)}"
+    ),
+    # Something else between the parts of a table, and such a part outside any table.
+    rf"(?!(?:col|{TABLE_PARTS})\x02)[a-z][^\x02]*+": _open(TABLE_FRAME),
+    rf"(?!table)(?:col|{TABLE_PARTS})": rf"{_others('table')}\z",
+    "/tbody": _others(f"table|{SECTIONS}") + _open("table"),
+    "form": _through("form", "form"),
+}
+# The ended elements, after the tag's name, of which a browser remembers one: formatting that the
+# end of a cell does not clear, and a form that more than its own end tag ended.
+_REMEMBERED = (
+    rf"\A/?+(?<name>[^\x02]*+)(?:{_others(MARKERS)}{_open(MARKERS)})*+{_others(FORMATTING)}"
+    rf"\x02/\d++ (?!{_NAMESAKE}\x03\z)|\A(?!/form{_open('form')})[^\x02]*+{_others('form')}\x02/"
 )
 
 
+def _by_name(rules: dict[str, str]) -> str:
+    """Pattern for a tag's name followed by the stack, by the first rule that fits."""
+    choices = (rf"(?:{names})(?![^\x02]){stack}" for names, stack in rules.items())
+    return rf"\A(?=/?+(?<name>[^\x02]*+))(?:{'|'.join(choices)})"
+
+
+_ENDED, _DISORDERED = _by_name(_RULES), _by_name(_DISORDERS)
+
+
 def _tidy(names: str, group: str, *children: str) -> str:
     """Pattern for a closed element that holds only text, comments, images and such children."""
     empty = rf"\x02(?:(?:img|br|input)(?={NAME_END})[^\x03]*+)?+\x03"
@@ -93,26 +123,30 @@ def _tidy(names: str, group: str, *children: str) -> str:
 
 def _tidy_inline(group: str, depth: int = _INLINE_DEPTH) -> str:
     inner = [_tidy_inline(f"{group}i", depth - 1)] if depth > 1 else []
-    return _tidy("span|b|i|em|strong", group, *inner)
+    return _tidy(_TIDY_INLINE, group, *inner)
 
 
 def _tidy_block(group: str, depth: int = _BLOCK_DEPTH) -> str:
     leaf = _tidy("a|p|button", f"{group}a", _tidy_inline(f"{group}i"))
     if depth == 0:
         return leaf
-    return f"{_tidy('div|span|b|i|em|strong', group, _tidy_block(f'{group}b', depth - 1))}|{leaf}"
+    return f"{_tidy(f'div|{_TIDY_INLINE}', group, _tidy_block(f'{group}b', depth - 1))}|{leaf}"
 
 
 _SINGLE_TAGS = r"\x02[^\x02]*+"
-_TIDY_ROW = _tidy("tr", "row", _tidy("td|th", "cell", _tidy_block("inner")))
-_PIECES = rf"(?i)(?:{_TIDY_ROW}[^\x02]*+)++|(?:{_tidy_block('outer')})[^\x02]*+|{_SINGLE_TAGS}"
+_TIDY_CELL = _tidy("td|th", "cell", _tidy_block("inner"), r"\x02hr\x03")
+_TIDY_ROW = rf"\x02tr(?={NAME_END})[^\x03]*+\x03(?:{_TIDY_CELL}|\s++|\x02\x03)*+\x02/tr\x03"
+_PIECES = rf"(?i)(?:(?:{_TIDY_ROW}\s*+)++|{_tidy_block('outer')})[^\x02]*+|{_SINGLE_TAGS}"
 _LONE_START = r"[^\x02]*+\z"
 # A tag deep inside a tidy piece could end these, so a page that leaves one open is cut at all tags.
 _LEFT_OPEN = rf"(?i)\A\x02(?:a|p|button)(?={NAME_END}){_LONE_START}"
 
 
 def with_labelled_ends(marked: Column) -> Column:
-    """A page, which starts with a tag and has its brackets marked, with every end made explicit."""
+    """Fold a page that starts with a tag and has its brackets marked.
+
+    Gives its `text` with every end made explicit, and the `stack` of what is left open.
+    """
 
     def cut(page: Column) -> Column:
         def checked(pieces: Column) -> Column:
@@ -126,11 +160,15 @@ def with_labelled_ends(marked: Column) -> Column:
             F.sequence(F.lit(1), F.array_size(pieces), F.lit(_PIECES_PER_RUN)),
             _state(F.lit(""), F.lit("")),
             lambda state, first: _fold_run(state, F.slice(pieces, first, _PIECES_PER_RUN)),
-        )["text"]
+        )
 
     return let(F.transform(let(marked, cut), _describe), fold)
 
 
+def is_open(stack: Column, name: str) -> Column:
+    return stack.contains(f" {name}{CLOSE}")
+
+
 def _matches(page: Column, pattern: str) -> Column:
     return F.regexp_extract_all(page, F.lit(pattern), 0)
 
@@ -147,6 +185,7 @@ def _describe(piece: Column, number: Column) -> Column:
         F.lower(F.regexp_extract(piece, r"\A\x02(/?[^\s/\x03]*)", 1)).alias("name"),
         shown.otherwise(piece).alias("text"),
         F.when(opens, F.concat(number.cast("string"), F.lit(" "))).alias("label"),
+        F.substring_index(piece, CLOSE, -1).rlike(r"\S").alias("ends_in_text"),
     )
 
 
@@ -164,27 +203,46 @@ def _fold_run(state: Column, pieces: Column) -> Column:
 
     def finish(done: Column) -> Column:
         whole = F.when(is_deep, F.replace(done["stack"], F.lit(_REST_OF_STACK), rest))
-        return _state(_join(state["text"], done["text"]), whole.otherwise(done["stack"]))
+        text = F.when(done["text"].contains(REPAIR_MARK), REPAIR_MARK)
+        text = text.otherwise(_join(state["text"], done["text"]))
+        return _state(text, whole.otherwise(done["stack"]))
 
-    return F.aggregate(attempts, _state(F.lit(""), F.lit("")), attempt, finish)
+    # A page that needs the repair is reduced to its mark, and the rest of it is skipped.
+    folded = F.aggregate(attempts, _state(F.lit(""), F.lit("")), attempt, finish)
+    return F.when(state["text"] == REPAIR_MARK, state).otherwise(folded)
 
 
 def _step(state: Column, piece: Column) -> Column:
     name, label = piece["name"], piece["label"]
-    reach = F.regexp_extract(_join(name, state["stack"]), _ENDED, 0)
 
-    def close(ended: Column) -> Column:
-        text, stack = _join(state["text"], ended), F.substr(state["stack"], F.length(ended) + 1)
-        lacks_row = name.isin("td", "th") & stack.rlike(rf"\A{_open(f'table|{_SECTIONS}')}")
+    def close(reach: Column) -> Column:
+        ended = F.substr(reach, F.length(name) + 1)
+        is_disorderly = _join(name, state["stack"]).rlike(_DISORDERED) | reach.rlike(_REMEMBERED)
+        text = _join(state["text"], ended, _mark_if(is_disorderly))
+        return _state(text, F.substr(state["stack"], F.length(ended) + 1))
+
+    def imply_row(closed: Column) -> Column:
+        text, stack = closed["text"], closed["stack"]
+        lacks_row = name.isin("td", "th") & stack.rlike(rf"\A{_open(f'table|{SECTIONS}')}")
         row = _push(text, stack, F.lit(f"{OPEN}tr{CLOSE}"), F.lit("tr"), _join("0", label))
-        return F.when(lacks_row, row).otherwise(_state(text, stack))
+        return F.when(lacks_row, row).otherwise(closed)
 
     def add(closed: Column) -> Column:
         text, stack = closed["text"], closed["stack"]
         opened = _push(text, stack, piece["text"], name, label)
         return F.when(F.isnull(label), _state(_join(text, piece["text"]), stack)).otherwise(opened)
 
-    return let(let(F.substr(reach, F.length(name) + 1), close), add)
+    def check_text(added: Column) -> Column:
+        is_astray = piece["ends_in_text"] & added["stack"].rlike(rf"\A{_open(TABLE_FRAME)}")
+        marked = _state(_join(added["text"], REPAIR_MARK), added["stack"])
+        return F.when(is_astray, marked).otherwise(added)
+
+    reach = F.regexp_extract(_join(name, state["stack"]), _ENDED, 0)
+    return reduce(let, (close, imply_row, add, check_text), reach)
+
+
+def _mark_if(condition: Column) -> Column:
+    return F.when(condition, REPAIR_MARK).otherwise("")
 
 
 def _push(text: Column, stack: Column, piece: Column, name: Column, label: Column) -> Column:

@@ -34,6 +34,12 @@ def resolve_url(link: ColumnOrName, base: str = SHOP_URL) -> Column:
     )
 
 
+def without_dot_segments(url: Column) -> Column:
+    """An absolute URL with the `.` and `..` of its path worked out."""
+    has_any = url.rlike(rf"{_HAS_SCHEME}//") & url.rlike(_HAS_DOT_SEGMENT)
+    return F.when(has_any, _remove_dot_segments(url)).otherwise(url)
+
+
 def _remove_dot_segments(url: Column) -> Column:
     origin, path, rest = (F.regexp_extract(url, _ORIGIN_PATH_REST, group) for group in (1, 2, 3))
     # A path that ends in a dot segment names a folder and keeps a closing slash.

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partdemand.extraction.pages import PAGE_ID, with_outcome
+from partdemand.extraction import audit
+from partdemand.extraction.pages import KINDS, PAGE_ID, with_outcome
 from partdemand.functions.numbers import parse_units
 from partdemand.operators import offers, scoring
 from partdemand.sources import schemas
@@ -25,6 +26,18 @@ def ingest_snapshots(tables: Tables, output: str) -> DataFrame:
     return pages.read().withColumn("outcome", F.lit("stored")).unionByName(quarantine.read())
 
 
+def check_captures(tables: Tables, output: str) -> DataFrame:
+    """Write and return how each page ends, and list the keys with a cut-off page in `recapture`."""
+    checked = publish(audit.detect_cut_off_pages(tables.pages(*KINDS)), f"{output}/page_endings")
+    publish(audit.keys_to_recapture(checked), f"{output}/recapture")
+    return checked
+
+
+def audit_pages(tables: Tables, output: str) -> DataFrame:
+    """Write and return `page_yield`: each page's usable records, and whether it was cut off."""
+    return publish(audit.audit_page_yield(tables.pages(*KINDS)), f"{output}/page_yield")
+
+
 def validate_offers(tables: Tables, output: str) -> DataFrame:
     """Write the real offers of all visits, with their `units`, and the incomplete rows apart."""
     rows = tables.read("offers")

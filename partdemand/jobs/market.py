@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.extraction.charts import chart_points
 from partdemand.extraction.offers import offer_rows
+from partdemand.extraction.reader import read_html
 from partdemand.functions.text import is_filled
 from partdemand.operators.offers import VISIT, current_offers, stock_totals
 from partdemand.operators.ordering import last_per_key
@@ -26,9 +27,11 @@ def append_market_run(tables: Tables, as_of: date, output: str, months: int = 12
     rows adds nothing, so a failed capture never empties the stock, and is listed in `empty_pages`.
     Returns what was added for each captured part, with its stock and rating afterwards.
     """
-    rows = F.transform(offer_rows("html"), lambda row, at: row.withField("row_no", at + 1))
+    page = F.col("document")
+    rows = F.transform(offer_rows(page), lambda row, at: row.withField("row_no", at + 1))
     points = F.filter(chart_points("html"), lambda point: F.isnotnull(point["search_date"]))
-    visits, charts = _parsed(tables, "offers", rows), _parsed(tables, "chart", points)
+    visits = _last_pages(read_html(tables.pages("offers"), records=rows))
+    charts = _last_pages(tables.pages("chart").withColumn("records", points))
     offers, new_visits = _append(tables, "offers", visits, output)
     demand, new_charts = _append(tables, "demand", charts, output)
     pages = visits.drop("records").union(charts.drop("records"))
@@ -48,13 +51,12 @@ def append_market_run(tables: Tables, as_of: date, output: str, months: int = 12
     return summary.fillna(0, [*_COUNTS, "brokers", "units"])
 
 
-def _parsed(tables: Tables, kind: str, records: Column) -> DataFrame:
+def _last_pages(parsed: DataFrame) -> DataFrame:
     """The `records` of each part's last page at each capture time."""
-    pages = tables.pages(kind).where(is_filled("page_key")).withColumnRenamed("page_key", "part_id")
-    parsed = pages.select("kind", *VISIT, "seq", records.alias("records"))
-    taken = last_per_key(parsed, VISIT, ["seq"])
+    pages = parsed.where(is_filled("page_key")).withColumnRenamed("page_key", "part_id")
+    taken = last_per_key(pages.select("kind", *VISIT, "seq", "records"), VISIT, ["seq"])
     has_rows = F.coalesce(F.array_size("records") > 0, F.lit(False))
-    return materialize(taken.withColumn("has_rows", has_rows), f"{kind}-pages")
+    return materialize(taken.withColumn("has_rows", has_rows), "market-pages")
 
 
 def _append(

@@ -105,4 +105,9 @@ def clean_chart_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each page has, and how many of them can be used."""
-    return audit.audit_page_yield(Tables(spark, data_dir).pages(*pages.KINDS))
+    return audit.audit_page_yield(Tables(spark, data_dir).pages(*pages.KINDS)).drop("parse_error")
+
+
+def detect_cut_off_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages were cut off, and which of these would pass for the last page of a listing."""
+    return ingest.check_captures(Tables(spark, data_dir), scratch_folder(spark, "capture-check"))

@@ -3,58 +3,15 @@
 import re
 from collections import defaultdict
 from datetime import date, timedelta
-from html.parser import HTMLParser
 from urllib.parse import urljoin
-from xml.etree.ElementTree import Element, TreeBuilder
+from xml.etree.ElementTree import Element
 
 import pandas as pd
 import pyarrow.parquet as pq
 
-BASE = "https://shop.example/"
-
+from tests.standard_tree import parse
 
-class _TreeParser(HTMLParser):
-    """Builds the tree that a browser would, for the elements that the tests use."""
-
-    TABLE_PARTS = ("table", "tbody", "thead", "tr", "td", "th")
-    SPECIAL = ("div", "p", "ul", "li", "button", *TABLE_PARTS)
-
-    def __init__(self):
-        super().__init__()
-        self.builder, self.open_tags = TreeBuilder(), []
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "li":
-            self.close_element("li", set(self.SPECIAL) - {"div", "p"})
-        if tag in ("div", "p", "ul", "li", "table"):
-            self.close_element("p", ("button", *self.TABLE_PARTS))
-        self.builder.start(tag, {name: value or "" for name, value in reversed(attrs)})
-        self.open_tags.append(tag)
-        if tag in ("br", "hr", "img", "input"):
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        if tag in self.TABLE_PARTS:
-            self.close_element(tag, ["table"])
-        elif tag in self.SPECIAL:
-            self.close_element(tag, [*self.TABLE_PARTS, {"li": "ul", "p": "button"}.get(tag)])
-        else:
-            self.close_element(tag, [] if tag == "root" else self.SPECIAL)
-
-    def close_element(self, tag, barriers):
-        nearest = next((name for name in self.open_tags[::-1] if name in (tag, *barriers)), None)
-        while nearest == tag and self.builder.end(self.open_tags.pop()).tag != tag:
-            pass
-
-    def handle_data(self, data):
-        if self.open_tags[-1] not in ("script", "style"):
-            self.builder.data(data)
-
-
-def parse(html: str | None) -> Element:
-    parser = _TreeParser()
-    parser.feed(f"<root>{html or ''}</root>")
-    return parser.builder.close()
+BASE = "https://shop.example/"
 
 
 def cleaned(element: Element) -> str:

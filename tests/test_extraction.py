@@ -11,6 +11,7 @@ from partdemand.extraction.audit import audit_page_yield
 from partdemand.extraction.charts import extract_demand, extract_written_points
 from partdemand.extraction.listings import extract_listing_cells, extract_product_fields
 from partdemand.extraction.offers import extract_offers
+from partdemand.extraction.reader import read_html
 from partdemand.extraction.search import extract_categories
 from partdemand.functions import markup
 from partdemand.functions.markup import Tag
@@ -21,8 +22,8 @@ from tests.support import frame, rows_of
 
 def selected(spark, pages, select) -> dict:
     """What `select` makes of each page's root element."""
-    rows = frame(spark, "html string", [(html,) for html in pages])
-    return dict(rows.select("html", select(markup.document("html"))).collect())
+    rows = frame(spark, "page string, html string", [(html, html) for html in pages])
+    return dict(read_html(rows, found=select(F.col("document"))).collect())
 
 
 def extracted(spark, extract, kind: str, *pages: str | None) -> list[tuple]:
@@ -234,7 +235,7 @@ def random_markup(rng: random.Random, depth: int, in_link: bool = False) -> str:
 
 def tag_soup(rng: random.Random, depth: int) -> str:
     """Tidy markup among start and end tags that need not belong together."""
-    names = ["div", "div", "span", "span", "span", "label", "p", "ul", "li"]
+    names = ["div", "div", "span", "span", "span", "label", "p", "ul", "li", "a", "b", "i"]
     tags = (f"<{rng.choice(['', '', '/'])}{rng.choice(names)}>" for _ in range(2 * depth))
     return "".join(tag + random_markup(rng, rng.randrange(3)) * rng.randrange(2) for tag in tags)
 
