@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partdemand.sources.scratch import materialize
+
 # So many hashes of eight bytes are still a small broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
+# A Bloom filter has at most so many blocks of 256 bits, or 32 MB. It lets 0.4% of other keys
+# through while it holds up to 16 million, 8% at 50 million and 36% at 100 million.
+MAX_BLOOM_BLOCKS = 1 << 20
+_KEYS_PER_BLOCK = 16
+_WORDS_PER_BLOCK = 4
 
 
 def lookup(
@@ -32,20 +39,41 @@ def prefilter(
     tables: Sequence[DataFrame],
     keys: DataFrame,
     on: str | Sequence[str],
-    max_keys: int = MAX_BROADCAST_KEYS,
+    max_keys: int | None = None,
+    max_blocks: int = MAX_BLOOM_BLOCKS,
 ) -> list[DataFrame]:
     """Drop, right at the scan, most rows that a later join with the keys would drop anyway.
 
-    The keys are counted now, unless their stored size shows that they are few. If they are too many
-    to broadcast, or the session has broadcasts turned off, the tables stay as they are: shuffling
-    raw rows just to filter them does not pay.
+    The keys are counted now, unless their stored size shows that they are few. Up to `max_keys`,
+    by default `MAX_BROADCAST_KEYS`, their hashes are broadcast. Beyond that a Bloom filter is,
+    whose size is bounded however many they are. No wanted row is lost and none is shuffled. If the
+    session has broadcasts turned off, the tables stay as they are.
     """
-    turned_off = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if turned_off or (_stored_bytes(keys) > max_keys and keys.count() > max_keys):
+    if keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return list(tables)
+    max_keys = MAX_BROADCAST_KEYS if max_keys is None else max_keys
     key_hash = F.xxhash64(*([on] if isinstance(on, str) else on))
-    hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
-    return [table.join(hashes, key_hash == F.col("_wanted"), "left_semi") for table in tables]
+    if _stored_bytes(keys) > max_keys and (count := keys.count()) > max_keys:
+        blocks = min(count // _KEYS_PER_BLOCK + 1, max_blocks)
+        summary, may_be_wanted = _bloom_filter(keys, key_hash, blocks)
+    else:
+        summary, may_be_wanted = keys.select(key_hash.alias("_wanted")), key_hash == F.col("_wanted")
+    return [table.join(F.broadcast(summary), may_be_wanted, "left_semi") for table in tables]
+
+
+def _bloom_filter(keys: DataFrame, key_hash: Column, blocks: int) -> tuple[DataFrame, Column]:
+    """A split-block Bloom filter as a table of its blocks, and the join condition that probes it.
+
+    The high bits of a hash choose the block, and six low ones a bit in each of its words.
+    """
+    block = F.shiftrightunsigned(key_hash, 6 * _WORDS_PER_BLOCK) % blocks
+    words, probe = [], block == F.col("_block")
+    for word in range(_WORDS_PER_BLOCK):
+        place = F.shiftrightunsigned(key_hash, 6 * word).bitwiseAND(63).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        words.append(F.bit_or(bit).alias(f"_word_{word}"))
+        probe &= F.bit_get(f"_word_{word}", place) == 1
+    return materialize(keys.groupBy(block.alias("_block")).agg(*words), "bloom-filter"), probe
 
 
 def _stored_bytes(rows: DataFrame) -> int:

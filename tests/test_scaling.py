@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from partdemand.extraction.pages import pages_for_keys
+from partdemand.operators import joins
 from partdemand.operators.inventory import rate_inventory
 from partdemand.operators.joins import lookup, prefilter
 from partdemand.plans import catalog, demand, inventory, listings, market, pages, registry, streams
@@ -30,9 +32,30 @@ def test_a_short_watchlist_is_applied_before_any_scoring(spark, data_dir):
 
 
 def test_keys_are_broadcast_only_up_to_a_checked_number(spark):
-    for max_keys, rows_left in [(3, 3), (2, 10)]:
+    for max_keys, broadcast in [(3, "_wanted"), (2, "_word_0")]:
         (rows,) = prefilter([spark.range(10)], spark.range(3), "id", max_keys)
-        assert rows.count() == rows_left
+        assert rows.count() == 3 and broadcast in executed_plan(rows)
+
+
+def test_above_the_bound_most_unwanted_pages_still_go_before_the_parse(spark):
+    many = joins.MAX_BROADCAST_KEYS + 1
+    last_captures = spark.range(many).selectExpr("string(id) AS part_id", "2 AS seq")
+    captures = spark.range(30_000).selectExpr("string(id DIV 3) AS page_key", "int(id % 3) AS seq")
+    handed_over = []
+
+    def parse(likely):
+        handed_over.append(likely)
+        return likely.withColumnRenamed("page_key", "part_id")
+
+    assert pages_for_keys(last_captures, captures, parse).count() == 10_000
+    assert handed_over[0].count() < 10_000 + 0.01 * 20_000
+    assert "hashpartitioning" not in executed_plan(handed_over[0])
+
+
+def test_an_overfull_bloom_filter_keeps_its_size_and_loses_nothing(spark):
+    (rows,) = prefilter([spark.range(20_000)], spark.range(5000), "id", max_keys=0, max_blocks=100)
+    assert spark.read.parquet(*rows.inputFiles()).count() == 100
+    assert rows.where("id < 5000").count() == 5000 and rows.count() < 5000 + 0.15 * 15_000
 
 
 def test_raw_charts_are_never_windowed_by_part_alone(spark, data_dir):
