@@ -8,20 +8,28 @@ from partdemand.jobs.categories import category_store, discover_categories
 from partdemand.operators import catalog, pagination
 from partdemand.operators.categories import category_urls
 from partdemand.operators.joins import lookup
-from partdemand.sources import schemas
+from partdemand.operators.pagination import LISTING
+from partdemand.sources import schemas, upserts
 from partdemand.sources.scratch import materialize
-from partdemand.sources.store import KeyedStore, Store
+from partdemand.sources.store import Store
 from partdemand.sources.tables import Tables
 
 
-def catalog_store(spark: SparkSession, output: str) -> KeyedStore:
-    """The products of the complete listings, each of which is written or withdrawn whole."""
-    return KeyedStore(spark, f"{output}/catalog", schemas.CATALOG, ["listing_url"])
+def catalog_store(spark: SparkSession, output: str) -> Store:
+    """The products of the complete listings, each of which is written whole in one batch."""
+    return Store(spark, f"{output}/catalog", schemas.CATALOG)
 
 
-def listing_report(spark: SparkSession, output: str) -> KeyedStore:
-    """The latest verdict on every listing. All but the 'complete' ones need another crawl."""
-    return KeyedStore(spark, f"{output}/listing_status", schemas.LISTING_STATUS, ["listing_url"])
+def _verdict_store(spark: SparkSession, output: str) -> Store:
+    return Store(spark, f"{output}/listing_status", schemas.LISTING_STATUS)
+
+
+def listing_report(spark: SparkSession, output: str) -> DataFrame:
+    """The latest verdict on every listing; see `pagination.listing_verdicts`.
+
+    Those that are not 'complete', or have a `false_end`, need another crawl.
+    """
+    return upserts.latest(_verdict_store(spark, output).read_batches(), LISTING)
 
 
 def build_catalog(
@@ -29,28 +37,31 @@ def build_catalog(
     output: str,
     manufacturer: str | None = None,
     captured_before: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Append the complete listings that the catalog lacks, and return their rows.
 
     A run is one batch of the store, so a listing is stored whole or not at all, and the store
     itself says which listings a later run can skip. `captured_before` is a timestamp that limits
-    the run to the pages captured until then.
+    the run to the pages captured until then. A listing whose last page was cut off is flagged in
+    the report; if `strict`, it is not stored either.
     """
-    store, report = catalog_store(tables.spark, output), listing_report(tables.spark, output)
-    stored = store.read_batches().select(F.col("listing_url").alias("url")).distinct()
+    store = catalog_store(tables.spark, output)
+    stored = store.read().select(F.col("listing_url").alias("url")).distinct()
     wanted = category_urls(tables.read("categories"), manufacturer).join(stored, "url", "left_anti")
     pages = tables.pages("listing")
     if captured_before is not None:
         pages = pages.where(F.col("captured_at") < F.lit(captured_before).cast("timestamp_ntz"))
 
-    products, verdicts = _judge_crawl(wanted, pages)
-    added = store.append(products, compact=False)
+    products, verdicts = _judge_crawl(wanted, pages, strict)
+    added = store.append(products)
     # The report follows the rows, so it never calls a listing complete that is not stored. If a run
     # stops in between, the next one finds that listing stored and reports it then.
-    reported = report.read().where("status = 'complete'")
+    reported = listing_report(tables.spark, output).where("status = 'complete'")
     unreported = stored.toDF("listing_url").join(reported, "listing_url", "left_anti")
     unreported = unreported.withColumn("status", F.lit("complete"))
-    report.upsert(verdicts.unionByName(unreported, allowMissingColumns=True))
+    verdicts = verdicts.unionByName(unreported, allowMissingColumns=True)
+    upserts.upsert(_verdict_store(tables.spark, output), verdicts, LISTING)
     return added
 
 
@@ -72,17 +83,19 @@ def append_catalog_run(tables: Tables, output: str, base_url: str = SHOP_URL) ->
     loads = verdicts.join(ends, ["listing_url", "end_seq"]).select(*catalog.LOAD)
     new_loads = loads.subtract(store.read().select(*catalog.LOAD).distinct())
     store.append(lookup(products, new_loads, "listing_url"))
-    listing_report(tables.spark, output).upsert(verdicts)
+    upserts.upsert(_verdict_store(tables.spark, output), verdicts, LISTING)
     appended = F.col("batch") == store.last_batch()
     return store.read_batches().withColumn("appended", appended).drop("batch")
 
 
-def _judge_crawl(urls: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _judge_crawl(
+    urls: DataFrame, pages: DataFrame, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The products of the complete listings among the `urls`, and the verdict on each of these."""
     parsed = catalog.parse_catalog_pages(urls, pages).dropDuplicates(pagination.PAGE)
     parsed = materialize(parsed, "listing-pages")
     marked = materialize(pagination.mark_accepted(parsed.drop("rows")), "accepted-pages")
-    verdicts = pagination.listing_verdicts(marked)
+    verdicts = pagination.listing_verdicts(marked, strict=strict)
     kept_pages = pagination.keep_complete_listings(marked, verdicts)
     products = catalog.catalog_from_pages(parsed, kept_pages)
     return products, pagination.with_uncaptured(verdicts, urls)
@@ -98,12 +111,18 @@ def stored_listings(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def current_catalog_store(spark: SparkSession, output: str) -> KeyedStore:
-    return KeyedStore(spark, f"{output}/current_catalog", schemas.CURRENT_CATALOG, ["listing_url"])
+def _current_catalog_store(spark: SparkSession, output: str) -> Store:
+    return upserts.sharded_store(spark, f"{output}/current_catalog", schemas.CURRENT_CATALOG)
+
+
+def read_current_catalog(spark: SparkSession, output: str) -> DataFrame:
+    return upserts.latest(_current_catalog_store(spark, output).read_batches(), catalog.PRODUCT)
 
 
 def upsert_catalog(catalog_rows: DataFrame, output: str) -> DataFrame:
-    """Merge loads into `current_catalog`, rewriting only their listings, and return it."""
-    store = current_catalog_store(catalog_rows.sparkSession, output)
-    store.upsert(catalog.merge_catalog(store.read(only=catalog_rows), catalog_rows))
-    return store.read()
+    """Merge loads into `current_catalog`, writing only their products, and return it."""
+    spark = catalog_rows.sparkSession
+    store = _current_catalog_store(spark, output)
+    known = upserts.latest_of(store, catalog_rows, catalog.PRODUCT)
+    upserts.upsert(store, catalog.merge_catalog(known, catalog_rows), catalog.PRODUCT)
+    return read_current_catalog(spark, output)

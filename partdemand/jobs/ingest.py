@@ -7,10 +7,12 @@ from partdemand.extraction import audit
 from partdemand.extraction.pages import KINDS, PAGE_ID, with_outcome
 from partdemand.functions.numbers import parse_units
 from partdemand.operators import offers, scoring
-from partdemand.sources import schemas
-from partdemand.sources.store import KeyedStore, Store, publish
+from partdemand.sources import schemas, upserts
+from partdemand.sources.store import Store, publish
 from partdemand.sources.tables import Tables
 
+_POINT = ["part_id", "search_date"]
+
 
 def ingest_snapshots(tables: Tables, output: str) -> DataFrame:
     """Add a capture run's new pages to `snapshots`, split by kind, or else to `quarantine`.
@@ -46,20 +48,25 @@ def validate_offers(tables: Tables, output: str) -> DataFrame:
     return publish(valid, f"{output}/clean_offers")
 
 
-def demand_history_store(spark: SparkSession, output: str) -> KeyedStore:
-    return KeyedStore(spark, f"{output}/demand_history", schemas.DEMAND, ["part_id"])
+def _history_store(spark: SparkSession, output: str) -> Store:
+    return upserts.sharded_store(spark, f"{output}/demand_history", schemas.DEMAND)
+
+
+def read_demand_history(spark: SparkSession, output: str) -> DataFrame:
+    return upserts.latest(_history_store(spark, output).read_batches(), _POINT)
 
 
 def merge_demand_history(demand: DataFrame, output: str) -> DataFrame:
     """Merge charts into the stored daily `demand_history`, and return it.
 
-    Later captures correct earlier ones in whatever order they come, and only the charted parts
-    are rewritten. Rows without a date or a count go to `unusable_demand`.
+    Later captures correct earlier ones in whatever order they come, and only the charted days
+    are written. Rows without a date or a count go to `unusable_demand`.
     """
     spark = demand.sparkSession
     unusable = Store(spark, f"{output}/unusable_demand", schemas.DEMAND)
     faulty = demand.where(f"NOT ({scoring.IS_POINT})").select(*unusable.schema.names)
     unusable.append(faulty.distinct().subtract(unusable.read()))
-    history = demand_history_store(spark, output)
-    history.upsert(scoring.daily_series(history.read(only=demand).unionByName(demand)))
-    return history.read()
+    history = _history_store(spark, output)
+    known = upserts.of_keys(history.read(), demand, _POINT)
+    upserts.upsert(history, scoring.daily_series(known.unionByName(demand)), _POINT)
+    return read_demand_history(spark, output)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partdemand.extraction.listings import catalog_fields, read_pages
+from partdemand.extraction.listings import RowReader, catalog_fields, read_pages
 from partdemand.extraction.pages import pages_for_keys
 from partdemand.functions.text import is_filled
 from partdemand.operators import pagination
@@ -24,14 +24,16 @@ def as_catalog(products: DataFrame, *extra: str) -> DataFrame:
     return parse_prices(products).select(*CATALOG_COLUMNS, *extra)
 
 
-def parse_catalog_pages(urls: DataFrame, listing_pages: DataFrame) -> DataFrame:
+def parse_catalog_pages(
+    urls: DataFrame, listing_pages: DataFrame, read_row: RowReader = catalog_fields
+) -> DataFrame:
     """Each page captured for the distinct `urls`, with its summary, time and product `rows`.
 
     Judging the pages and picking the products both read this, so drop the copies of a page and
     store it in between.
     """
     parsed = pages_for_keys(
-        urls.toDF("listing_url"), listing_pages, lambda pages: read_pages(pages, catalog_fields)
+        urls.toDF("listing_url"), listing_pages, lambda pages: read_pages(pages, read_row)
     )
     return parsed.withColumns(pagination.summary_columns(F.sort_array("rows.product.product_id")))
 

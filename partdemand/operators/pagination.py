@@ -11,6 +11,7 @@ from partdemand.functions.common import ColumnOrName
 from partdemand.operators.joins import lookup
 from partdemand.operators.ordering import last_per_key, with_previous
 
+LISTING = ["listing_url"]
 PAGE = ["listing_url", "seq"]
 
 # The crawler gives up on a listing if no new page comes for this long.
@@ -45,32 +46,97 @@ def mark_accepted(summaries: DataFrame) -> DataFrame:
     return _with_previous_page(summaries, "digest").select(*summaries.columns, accepted)
 
 
-def listing_verdicts(marked: DataFrame, stall_seconds: int | None = None) -> DataFrame:
+def _with_stalls(marked: DataFrame, seconds: int | None) -> DataFrame:
+    """Add `stalls`: the page is accepted, but came that long after the accepted one before it."""
+    if seconds is None:
+        return marked.withColumn("stalls", F.lit(False))
+    timed = _with_previous_page(marked, F.expr("if(accepted, captured_at, NULL)"))
+    stalls = F.expr(f"accepted AND captured_at - previous >= INTERVAL {seconds} SECONDS")
+    return timed.withColumn("stalls", stalls)
+
+
+def listing_verdicts(
+    marked: DataFrame, stall_seconds: int | None = None, strict: bool = False
+) -> DataFrame:
     """Each listing's `status` and, if it is 'complete', the `end_seq` of its last page.
 
     A listing is 'broken' if any page is, and ends at its first accepted page without a Next
     button; without one it is 'incomplete'. With `stall_seconds`, which needs `captured_at`, a
     listing that waited that long for an accepted page before its end is 'stalled'.
+
+    Pages that were read from HTML know what they `ends_inside`. `parse_error` is then that of the
+    first cut-off page, and `false_end` tells that the last page was cut off, perhaps just before
+    its Next button. If `strict`, such a listing is 'cut_off' and not complete.
     """
-    stalls = F.lit(False)
-    if stall_seconds is not None:
-        marked = _with_previous_page(marked, F.expr("if(accepted, captured_at, NULL)"))
-        stalls = F.expr(f"accepted AND captured_at - previous >= INTERVAL {stall_seconds} SECONDS")
+    is_end = "accepted AND NOT has_next"
+    damage = [
+        F.expr("min_by(ends_inside, seq) FILTER (WHERE ends_inside IS NOT NULL) AS parse_error"),
+        F.expr(f"min_by(ends_inside, seq) FILTER (WHERE {is_end}) IS NOT NULL AS false_end"),
+    ]
     status = (
         F.when(F.col("broken"), "broken")
         .when(F.expr("stall_seq <= coalesce(end_seq, stall_seq)"), "stalled")
         .when(F.isnull("end_seq"), "incomplete")
+        .when(F.col("false_end") if strict else F.lit(False), "cut_off")
         .otherwise("complete")
     )
-    return (
-        marked.groupBy("listing_url")
+    facts = (
+        _with_stalls(marked, stall_seconds)
+        .groupBy("listing_url")
         .agg(
             F.bool_or("broken").alias("broken"),
-            F.expr("min(seq) FILTER (WHERE accepted AND NOT has_next) AS end_seq"),
-            F.min(F.when(stalls, F.col("seq"))).alias("stall_seq"),
+            F.expr("min(seq) FILTER (WHERE stalls) AS stall_seq"),
+            F.expr(f"min(seq) FILTER (WHERE {is_end}) AS end_seq"),
+            *(damage if "ends_inside" in marked.columns else []),
+        )
+    )
+    verdicts = facts.select("listing_url", status.alias("status"), *facts.columns[3:])
+    return verdicts.withColumn("end_seq", F.expr("if(status = 'complete', end_seq, NULL)"))
+
+
+def crawl_progress(
+    marked: DataFrame, products: DataFrame, stall_seconds: int = STALL_SECONDS
+) -> DataFrame:
+    """How far a crawler that waits `stall_seconds` for each new page gets in each listing.
+
+    It follows the accepted pages, and stops before a broken page and before one that came too late.
+    The listing is `finished` if a followed page has no Next button. Otherwise the crawler gives up
+    at the `deadline`: that long after its last followed page, or after the listing's first capture
+    if there is none. `resume_url` is that page's address, or else the listing's own.
+
+    `marked` needs `captured_at` and `url`, and `products` has the `product_id`s of each page.
+    """
+    listings = (
+        _with_stalls(marked, stall_seconds)
+        .groupBy("listing_url")
+        .agg(
+            F.min("captured_at").alias("first_at"),
+            F.expr("min(seq) FILTER (WHERE broken OR stalls) AS stop_seq"),
+        )
+    )
+    followed = lookup(marked.where("accepted"), listings, LISTING)
+    followed = followed.where("stop_seq IS NULL OR seq < stop_seq")
+    reached = followed.groupBy("listing_url").agg(
+        F.expr("count(*) AS accepted_pages"),
+        F.expr("bool_or(NOT has_next) AS finished"),
+        F.expr("max_by(struct(captured_at, url), seq) AS last"),
+    )
+    seen = (
+        products.join(followed.select(*PAGE), PAGE)
+        .groupBy("listing_url")
+        .agg(F.count_distinct("product_id").alias("products"))
+    )
+    return (
+        listings.join(reached, LISTING, "left")
+        .join(seen, LISTING, "left")
+        .selectExpr(
+            "listing_url",
+            f"coalesce(last.captured_at, first_at) + INTERVAL {stall_seconds} SECONDS AS deadline",
+            "coalesce(accepted_pages, 0) AS accepted_pages",
+            "coalesce(products, 0) AS products",
+            "coalesce(last.url, listing_url) AS resume_url",
+            "coalesce(finished, false) AS finished",
         )
-        .withColumn("status", status)
-        .selectExpr("listing_url", "status", "if(status = 'complete', end_seq, NULL) AS end_seq")
     )
 
 

@@ -29,6 +29,14 @@ def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_catalog(spark, output)
 
 
+def stream_listing_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that brought no new page for two minutes, with the address to resume from."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "stream")
+    pages = replay(tables, "snapshots", files_per_batch=_PAGE_FILES_PER_BATCH)
+    catalog.stream_listing_timeouts(pages, tables.read("categories"), output).awaitTermination()
+    return catalog.read_recrawl_queue(spark, output)
+
+
 def stream_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the arriving search pages showed for the first time."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "stream")
@@ -73,7 +81,7 @@ def stream_capture_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "stream")
     pages = replay(tables, "snapshots", where="kind = 'listing'")
     monitoring.stream_capture_sessions(pages, output).awaitTermination()
-    return monitoring.session_store(spark, output).read()
+    return monitoring.read_capture_sessions(spark, output)
 
 
 def stream_request_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +90,4 @@ def stream_request_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     monitoring.stream_request_fulfilment(
         replay(tables, "watchlist"), replay(tables, "offers"), output
     ).awaitTermination()
-    return monitoring.fulfilment_store(spark, output).read()
+    return monitoring.read_request_fulfilment(spark, output)

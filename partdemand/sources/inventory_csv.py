@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,26 +27,21 @@ class InventoryCsv(Store):
 
     def written_parts(self, as_of: date) -> DataFrame:
         """The parts that batch jobs have written for that day, from the key list of each batch."""
-        lists, schema = f"{self.current_folder()}/batch=*/_parts/as_of={as_of}", "part_id string"
-        if not self._glob(lists):
-            return self._no_rows(StructType.fromDDL(schema))
-        return self.spark.read.schema(schema).parquet(lists, recursiveFileLookup=True)
+        lists = (f"{folder}/_parts/as_of={as_of}" for folder in self.batches().values())
+        present, schema = list(filter(self._exists, lists)), StructType.fromDDL("part_id string")
+        return self.spark.read.schema(schema).parquet(*present) if present else self._no_rows(schema)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         # Spark's CSV writer would turn line feeds inside quoted fields into record ends as well.
         fields = [_csv_field(name) for name in self.schema.names if name not in self.partition_by]
-        (
-            rows.select(F.concat_ws(",", *fields), *self.partition_by)
-            .write.option("maxRecordsPerFile", RECORDS_PER_FILE)
-            .partitionBy(*self.partition_by)
-            .text(folder, lineSep=_RECORD_END)
-        )
+        writer = self._writer(rows.select(F.concat_ws(",", *fields), *self.partition_by))
+        writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, lineSep=_RECORD_END)
         if not self.is_streamed():
             parts = rows.select("part_id", *self.partition_by).distinct()
-            parts.write.parquet(f"{folder}/_parts", partitionBy=self.partition_by)
+            self._writer(parts).parquet(f"{folder}/_parts")
 
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.csv(folder, schema, escape='"', multiLine=True, lineSep=_RECORD_END)
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.csv(folders, escape='"', multiLine=True, lineSep=_RECORD_END)
 
 
 def _csv_field(name: str) -> Column:

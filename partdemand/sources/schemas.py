@@ -62,7 +62,13 @@ CURRENT_CATALOG = (
     "first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
 )
 
-LISTING_STATUS = "listing_url string, status string, end_seq int"
+LISTING_STATUS = (
+    "listing_url string, status string, end_seq int, parse_error string, false_end boolean"
+)
+
+SCORES = (
+    "part_id string, zero_share_3m double, zero_share_7d double, dormant boolean, rating double"
+)
 
 INVENTORY = (
     "quantity string, mfg string, company string, country string, rating double, part_id string"

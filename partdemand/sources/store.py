@@ -1,22 +1,18 @@
-"""Output folders in which a write appears whole or not at all.
+"""Output folders in which a write appears whole or not at all, on any file system or object store.
 
-The layout is plain partitioned Parquet, `<path>/version=V/batch=B/`, and the table is the highest
-version. Spark writes to a hidden folder, which one rename then publishes. Nothing is overwritten
-or deleted, so a job that stops leaves the earlier state readable. Like a streaming checkpoint,
-this needs an atomic folder rename and one writer at a time.
+The layout is plain partitioned Parquet, `<path>/version=V/batch=B/attempt=A/`, and the table is the
+highest version. A folder counts once the empty file `_SUCCESS` is in it, which is created after all
+its data. No rename has to be atomic and nothing is overwritten: a write that stops leaves a folder
+that readers skip, and the next attempt takes a new one. A store has one writer at a time.
 """
 
-import math
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partdemand.operators.joins import lookup
-
-_MAX_BUCKETS = 1 << 16
+MARKER = "_SUCCESS"
 
 
 class Store:
@@ -36,31 +32,41 @@ class Store:
         self.partition_by = list(partition_by)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: list[str] = []
+
+    def exists(self) -> bool:
+        """Whether any write to this store has begun."""
+        return bool(self._numbers(self.path, "version"))
 
     def current_folder(self) -> str:
-        """The folder of the current version, which any Parquet reader can open."""
-        return f"{self.path}/version={max(self._numbers(self.path, 'version'), default=0)}"
+        """The folder of the current version. It may hold unfinished attempts too."""
+        versions = (f"{self.path}/version={n}" for n in self._numbers(self.path, "version"))
+        published = (folder for folder in versions if any(self._published(folder)))
+        return next(published, f"{self.path}/version=0")
 
-    def batches(self) -> list[int]:
-        return self._numbers(self.current_folder(), "batch")
+    def batches(self) -> dict[int, str]:
+        """The published batches, each with its folder, which any reader of the format can open."""
+        return dict(self._published(self.current_folder()))
 
     def last_batch(self) -> int:
         """The highest published batch number, or -1 for a store without any."""
-        return max(self.batches(), default=-1)
+        return next((batch for batch, _ in self._published(self.current_folder())), -1)
 
     def is_streamed(self) -> bool:
         """Whether a streaming query writes to this store, and so decides its batch numbers."""
-        return self._files.exists(self._hadoop_path(self.checkpoint_folder))
+        return self._exists(self.checkpoint_folder)
 
     def read(self) -> DataFrame:
-        return self.read_batches().drop("batch")
+        return self._read(self.schema, list(self.batches().values()))
 
     def read_batches(self) -> DataFrame:
         """The rows published so far, each with the number of its `batch`."""
         schema = StructType(list(self.schema)).add("batch", "long")
-        if not self.batches():
-            return self._no_rows(schema)
-        return self._load(self.current_folder(), schema).select(*schema.names)
+        return self._read(schema, list(self.batches().values()))
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch; none if it is not published."""
+        return self._read(self.schema, self._finished(self.current_folder(), batch))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Publish the rows as one batch and return them as stored.
@@ -69,13 +75,10 @@ class Store:
         """
         if batch is None and self.is_streamed():
             raise ValueError(f"{self.path} belongs to a streaming job. Use another output folder.")
-        last = self.last_batch()
-        batch = last + 1 if batch is None else batch
-        if batch > last:
-            staging = self._staging_folder()
-            self._save(rows, staging)
-            self._publish(staging, f"{self.current_folder()}/batch={batch}")
-        return self._read_batch(batch)
+        version, batch = self.current_folder(), self.last_batch() + 1 if batch is None else batch
+        if not self._finished(version, batch):
+            self._publish(self.write_attempt(rows, batch, version))
+        return self._read(self.schema, self._finished(version, batch))
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], batch: int | None = None
@@ -87,195 +90,79 @@ class Store:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish the rows as a new version and return it. They may derive from the old one."""
-        version = max(self._numbers(self.path, "version"), default=-1) + 1
-        staging = self._staging_folder()
-        self._save(rows, f"{staging}/batch={max(self.last_batch(), 0)}")
-        self._publish(staging, f"{self.path}/version={version}")
-        return self.read()
+        version = f"{self.path}/version={self._next_number(self.path, 'version')}"
+        folder = self.write_attempt(rows, max(self.last_batch(), 0), version)
+        self._publish(folder)
+        return self._read(self.schema, [folder])
 
     def seed(self, rows: DataFrame) -> "Store":
         """Start a new store with these rows; one that is in use stays as it is."""
-        if not self.batches():
+        if self.last_batch() < 0:
             self.append(rows)
         return self
 
-    def _read_batch(self, batch: int) -> DataFrame:
-        folder = f"{self.current_folder()}/batch={batch}"
-        if not self._glob(folder):
-            return self._no_rows(self.schema)
-        return self._load(folder, self.schema).select(*self.schema.names)
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        nothing = F.lit(None).cast(schema.toNullable()).alias("row")
-        return self.spark.range(0).select(nothing).select("row.*").limit(0)
+    def write_attempt(self, rows: DataFrame, batch: int, version: str | None = None) -> str:
+        """The first half of a write: put the rows in a new folder, which no reader sees yet."""
+        attempts = f"{version or self.current_folder()}/batch={batch}"
+        folder = f"{attempts}/attempt={self._next_number(attempts, 'attempt')}"
+        self._save(rows, folder)
+        self._own_folders.append(folder)
+        return folder
+
+    def free_superseded(self) -> None:
+        """Remove what this very object wrote to versions that have since been replaced."""
+        current = f"{self.current_folder()}/"
+        for folder in [one for one in self._own_folders if not one.startswith(current)]:
+            self._files.delete(self._hadoop_path(folder), True)
+            self._own_folders.remove(folder)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.select(*self.schema.names).write.parquet(folder, partitionBy=self.partition_by or None)
-
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder)
+        self._writer(rows.select(*self.schema.names)).parquet(folder)
 
-    def _staging_folder(self) -> str:
-        return f"{self.path}/_staging/{uuid.uuid4().hex}"
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.parquet(*folders)
 
-    def _publish(self, staging: str, folder: str) -> None:
-        target = self._hadoop_path(folder)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._hadoop_path(staging), target):
-            raise OSError(f"Could not publish {folder}. Is another job writing to this store?")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that leaves the marker to `_publish`, as a batch may take several writes."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
-    def _glob(self, pattern: str) -> Sequence:
-        return self._files.globStatus(self._hadoop_path(pattern)) or []
+    def _publish(self, folder: str) -> None:
+        self._files.create(self._hadoop_path(f"{folder}/{MARKER}"), False).close()
 
-    def _numbers(self, folder: str, name: str) -> list[int]:
-        entries = self._glob(f"{folder}/{name}=*")
-        return [int(entry.getPath().getName().partition("=")[2]) for entry in entries]
-
-
-class BucketedStore(Store):
-    """A store that is split by a hash of `bucket_by`, so that a reader opens only what it needs.
-
-    The number of buckets, n, is a power of two that grows with the store. A row lies in the folder
-    `_bucket=<n + hash mod n>`, so batches that were written with different n can be read together.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        bucket_by: Sequence[str],
-        compact_after: int = 32,
-        bucket_bytes: int = 128 << 20,
-    ):
-        super().__init__(spark, path, schema)
-        self.bucket_by = list(bucket_by)
-        self.compact_after = compact_after
-        self.bucket_bytes = bucket_bytes
-
-    def read_buckets(self, of: DataFrame) -> DataFrame:
-        """All rows ever stored in the buckets that the given rows would fall into."""
-        return self._scan(self.schema, self._bucket_pattern(of)).drop("batch")
-
-    def append(self, rows: DataFrame, batch: int | None = None, compact: bool = True) -> DataFrame:
-        """Like `Store.append`, after any compaction that is due, which merges earlier batches."""
-        is_new = not self.is_streamed() if batch is None else batch > self.last_batch()
-        if compact and is_new:
-            self.compact_if_due()
-        return super().append(rows, batch)
-
-    def compact_if_due(self) -> None:
-        """Rewrite the store once its buckets are outgrown, or many batches add up to a fifth of it.
-
-        Either way it has grown by a fixed share, so all rewriting is linear in what was written.
-        """
-        batches = sorted(self.batches())
-        if not batches:
-            return
-        base = f"{self.current_folder()}/batch={batches[0]}"
-        size, base_size = self._bytes(self.current_folder()), self._bytes(base)
-        outgrown = self._bucket_count() > 4 * max(self._numbers(base, "_bucket"), default=1)
-        if outgrown or (len(batches) > self.compact_after and 4 * size >= 5 * base_size):
-            self.replace(self.read())
-
-    def _scan(self, schema: StructType, buckets: str, batches: str = "*") -> DataFrame:
-        """The rows, each with its `batch`, in the folders that fit two glob patterns."""
-        schema = StructType(list(schema)).add("batch", "long")
-        version = self.current_folder()
-        folders = f"{version}/batch={batches}/_bucket={buckets}"
-        if not self._glob(folders):
+    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
             return self._no_rows(schema)
-        reader = self.spark.read.schema(schema).option("basePath", version)
-        return reader.parquet(folders).select(*schema.names)
-
-    def _bucket_pattern(self, rows: DataFrame | None) -> str:
-        if rows is None or (count := self._bucket_count()) == 1:
-            return "*"
-        # A version may have been cut for a larger store than it turned out to be.
-        base = f"{self.current_folder()}/batch={min(self.batches())}"
-        finest = 1 << (max([count, *self._numbers(base, "_bucket")]).bit_length() - 1)
-        touched = [row[0] for row in rows.select(self._bucket(finest)).distinct().collect()]
-        if 2 * len(touched) > finest:
-            return "*"
-        counts = [1 << level for level in range(finest.bit_length())]
-        return _any_of({n + bucket % n for bucket in touched for n in counts})
-
-    def _bucket(self, count: int) -> Column:
-        return F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), F.lit(count)) + count
-
-    def _bucket_count(self) -> int:
-        needed = max(self._bytes(self.current_folder()) / self.bucket_bytes, 1)
-        return min(1 << math.ceil(math.log2(needed)), _MAX_BUCKETS)
-
-    def _bytes(self, folder: str) -> int:
-        path = self._hadoop_path(folder)
-        return self._files.getContentSummary(path).getLength() if self._files.exists(path) else 0
-
-    def _save(self, rows: DataFrame, folder: str, *extra: Column) -> None:
-        count = self._bucket_count()
-        bucketed = rows.select(*self.schema.names, *extra, self._bucket(count).alias("_bucket"))
-        if count > 1:
-            bucketed = bucketed.hint("rebalance", "_bucket")
-        bucketed.write.parquet(folder, partitionBy="_bucket")
-
-
-class KeyedStore(BucketedStore):
-    """A store in which a batch replaces all earlier rows of its keys, and writes only those keys.
-
-    It is split by the key, or by other values `bucket_by` that never change for a key.
-    """
+        reader = self.spark.read.schema(schema)
+        if len(folders) > 1 or schema is not self.schema:
+            reader = reader.option("basePath", folders[0].rpartition("/batch=")[0])
+        return self._load(reader, folders).select(*schema.names)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        key: Sequence[str],
-        bucket_by: Sequence[str] = (),
-        **sizes: int,
-    ):
-        super().__init__(spark, path, schema, bucket_by or key, **sizes)
-        self.key = list(key)
-
-    def read(self, only: DataFrame | None = None, until: int | None = None) -> DataFrame:
-        """The live rows, of `only` the keys that occur there, and as of the batch `until`.
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nothing = F.lit(None).cast(schema.toNullable()).alias("row")
+        return self.spark.range(0).select(nothing).select("row.*").limit(0)
 
-        While the later batches are small Spark broadcasts their keys, so the bulk of the table is
-        scanned but never shuffled.
-        """
-        batches = sorted(batch for batch in self.batches() if until is None or batch <= until)
-        buckets = self._bucket_pattern(only)
-        marked = StructType(list(self.schema)).add("_withdrawn", "boolean")
-        rows = self._scan(marked, buckets, _any_of(batches)).where("NOT _withdrawn")
-        if only is not None and batches:
-            rows = lookup(rows, only.select(*self.key).distinct(), self.key, "left_semi")
-        if len(batches) > 1:
-            changes = self._scan(self.schema, buckets, _any_of(batches[1:]))
-            newest = changes.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
-            rows = lookup(rows, newest, self.key, "left")
-            rows = rows.where("_newest IS NULL OR batch = _newest")
-        return rows.select(*self.schema.names)
-
-    def upsert(
-        self, rows: DataFrame, batch: int | None = None, withdraw: DataFrame | None = None
-    ) -> DataFrame:
-        """Like `append`. The keys in `withdraw` lose their earlier rows, even without new ones."""
-        if withdraw is not None:
-            markers = withdraw.select(*self.key, F.lit(True).alias("_withdrawn"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        return self.append(rows, batch)
+    def _published(self, version: str) -> Iterator[tuple[int, str]]:
+        for batch in self._numbers(version, "batch"):
+            for folder in self._finished(version, batch):
+                yield batch, folder
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        is_marker = F.isnotnull("_withdrawn") if "_withdrawn" in rows.columns else F.lit(False)
-        super()._save(rows, folder, is_marker.alias("_withdrawn"))
+    def _finished(self, version: str, batch: int) -> list[str]:
+        """The batch's first attempt that has its marker, if there is one."""
+        numbers = sorted(self._numbers(f"{version}/batch={batch}", "attempt"))
+        attempts = (f"{version}/batch={batch}/attempt={number}" for number in numbers)
+        return [folder for folder in attempts if self._exists(f"{folder}/{MARKER}")][:1]
 
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        marked = StructType(list(schema)).add("_withdrawn", "boolean")
-        return super()._load(folder, marked).where("NOT _withdrawn")
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._hadoop_path(path))
 
+    def _numbers(self, folder: str, name: str) -> list[int]:
+        """The values of the subfolders `<name>=<value>`, highest first."""
+        entries = self._files.globStatus(self._hadoop_path(f"{folder}/{name}=*")) or []
+        return sorted((int(one.getPath().getName().split("=")[1]) for one in entries), reverse=True)
 
-def _any_of(numbers: Iterable[int]) -> str:
-    return "{" + ",".join(map(str, sorted(numbers))) + "}"
+    def _next_number(self, folder: str, name: str) -> int:
+        return max(self._numbers(folder, name), default=-1) + 1
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

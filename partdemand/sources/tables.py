@@ -17,10 +17,9 @@ def scan_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*StructType.fromDDL(schema).names)
 
 
-def scan_snapshots(spark: SparkSession, path: str, *kinds: str) -> DataFrame:
+def scan_snapshots(snapshots: DataFrame, *kinds: str) -> DataFrame:
     """Captured pages of the given kinds. In a store split by kind, only those are opened."""
-    pages = scan_table(spark, path, schemas.SNAPSHOTS)
-    return _spread(pages.where(F.col("kind").isin(*kinds)) if kinds else pages)
+    return _spread(snapshots.where(F.col("kind").isin(*kinds)) if kinds else snapshots)
 
 
 def _spread(scan: DataFrame) -> DataFrame:
@@ -46,23 +45,32 @@ class Tables:
     locations: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
-        if name not in self.locations:
-            return f"{self.root}/{name}.parquet"
-        store = Store(self.spark, self.locations[name], schemas.INPUT_TABLES[name])
-        return store.current_folder() if store.batches() else store.path
+        return self.locations.get(name, f"{self.root}/{name}.parquet")
 
     def with_location(self, name: str, path: str) -> "Tables":
         return replace(self, locations={**self.locations, name: path})
 
     def read(self, name: str) -> DataFrame:
+        if store := self._store(name):
+            return store.read()
         return scan_table(self.spark, self.path(name), schemas.INPUT_TABLES[name])
 
     def pages(self, *kinds: str) -> DataFrame:
-        return scan_snapshots(self.spark, self.path("snapshots"), *kinds)
+        return scan_snapshots(self.read("snapshots"), *kinds)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table's folder as new files arrive in it."""
-        reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name])
+        """Follow a table's folder as new files arrive in it.
+
+        In a store these include the files of a stopped write, whose rows then come twice.
+        """
+        reader, store = self.spark.readStream.schema(schemas.INPUT_TABLES[name]), self._store(name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(name))
+        rows = reader.parquet(store.current_folder() if store else self.path(name))
+        return rows.select(*StructType.fromDDL(schemas.INPUT_TABLES[name]).names)
+
+    def _store(self, name: str) -> Store | None:
+        if name not in self.locations:
+            return None
+        store = Store(self.spark, self.locations[name], schemas.INPUT_TABLES[name])
+        return store if store.exists() else None

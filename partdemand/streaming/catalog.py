@@ -6,79 +6,150 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from partdemand.extraction.listings import catalog_fields, product_fields
 from partdemand.extraction.pages import pages_for_keys
 from partdemand.extraction.search import extract_categories
 from partdemand.functions.urls import SHOP_URL
-from partdemand.jobs.catalog import catalog_store, listing_report
+from partdemand.jobs.catalog import catalog_store
 from partdemand.operators import pagination
-from partdemand.operators.catalog import catalog_from_pages, parse_catalog_pages
-from partdemand.operators.categories import category_urls, first_links, new_categories
+from partdemand.operators.catalog import catalog_from_pages
+from partdemand.operators.categories import first_links, new_categories
 from partdemand.operators.joins import lookup
-from partdemand.operators.pagination import PAGE
+from partdemand.operators.pagination import LISTING, PAGE, STALL_SECONDS
 from partdemand.operators.registry import distinct_names
-from partdemand.sources import schemas
+from partdemand.sources import schemas, upserts
 from partdemand.sources.scratch import materialize
-from partdemand.sources.store import BucketedStore, KeyedStore, Store
+from partdemand.sources.store import Store
+from partdemand.streaming.listings import CrawlBatch, follow_listings
 from partdemand.streaming.runner import start
 
+_PROGRESS = (
+    "listing_url string, deadline timestamp_ntz, accepted_pages bigint, products bigint, "
+    "resume_url string, finished boolean"
+)
+
+
+def _verdict_store(spark: SparkSession, output: str) -> Store:
+    columns = f"{schemas.LISTING_STATUS}, products_batch bigint"
+    return upserts.sharded_store(spark, f"{output}/listing_status", columns)
+
 
 def stream_catalog(
     snapshots: DataFrame,
     categories: DataFrame,
     output: str,
-    stall_seconds: int = pagination.STALL_SECONDS,
+    stall_seconds: int = STALL_SECONDS,
+    strict: bool = False,
+    max_delay: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Store each listing as soon as it is complete, unless it stalled on the way.
 
-    Page numbers have gaps, so a late page can always still change a listing. Each page is
-    therefore parsed once into `parsed_pages`, and a batch judges again just the listings that it
-    touched, reading only their buckets. A listing is rewritten, or withdrawn, only if the pages
-    that count for it have changed. The verdicts in `listing_status` are written last.
+    A listing is written again only if the pages that count for it have changed. Its verdict in
+    `listing_status` is written last and names the batch that holds its products, so that one write
+    adds, replaces or withdraws it whole; see `read_catalog`.
+
+    By default a page counts however late it is. With `max_delay`, a listing that has fallen silent
+    is closed for good and its pages are freed. If it was incomplete, it is then 'timed_out'.
     """
     spark = snapshots.sparkSession
-    urls = materialize(category_urls(categories), "listing-urls")
-    parsed = parse_catalog_pages(urls, snapshots.where("kind = 'listing'"))
-    page_log = BucketedStore(spark, f"{output}/parsed_pages", parsed.schema, ["listing_url"])
-    products, report = catalog_store(spark, output), listing_report(spark, output)
-
-    def write_batch(pages: DataFrame, batch_no: int) -> None:
-        known = page_log.read_buckets(pages).select(*PAGE)
-        added = page_log.append(pages.dropDuplicates(PAGE).join(known, PAGE, "left_anti"), batch_no)
-        listings = added.select("listing_url").distinct()
-        touched = lookup(page_log.read_buckets(added), listings, "listing_url", "left_semi")
-        marked = materialize(pagination.mark_accepted(touched.drop("rows")), "accepted-pages")
-        verdicts = materialize(_with_changes(marked, added, report, stall_seconds), "verdicts")
-        changed = verdicts.where("changed")
+    products, report = catalog_store(spark, output), _verdict_store(spark, output)
+
+    def judge(batch: CrawlBatch) -> None:
+        marked = materialize(pagination.mark_accepted(batch.pages.drop("rows")), "accepted-pages")
+        verdicts = pagination.listing_verdicts(marked, stall_seconds, strict)
+        verdicts = materialize(_with_changes(verdicts, marked, batch, report), "verdicts")
+        changed = verdicts.where(F.col("products_batch") == batch.number)
         kept_pages = pagination.keep_complete_listings(marked, changed)
-        products.upsert(catalog_from_pages(touched, kept_pages), batch_no, withdraw=changed)
-        report.upsert(verdicts, batch_no)
+        products.append(catalog_from_pages(batch.pages, kept_pages), batch.number)
+        upserts.upsert(report, verdicts, LISTING, batch.number)
 
-    return start(parsed, report, write_batch, every)
+    return follow_listings(
+        snapshots, categories, catalog_fields, judge, report, stall_seconds, max_delay, every
+    )
 
 
 def _with_changes(
-    marked: DataFrame, added: DataFrame, report: KeyedStore, stall_seconds: int
+    verdicts: DataFrame, marked: DataFrame, batch: CrawlBatch, report: Store
 ) -> DataFrame:
-    """The new verdicts. A listing has `changed` if its end has, or a new page counts before it."""
+    """Point a listing to this batch if its end has moved, or a new page counts before the end."""
     first_new = (
         marked.where("accepted")
-        .join(added, PAGE, "left_semi")
+        .join(batch.added, PAGE, "left_semi")
         .groupBy("listing_url")
         .agg(F.min("seq").alias("first_new"))
     )
-    earlier = report.read(only=added).selectExpr("listing_url", "end_seq AS earlier_end")
+    earlier = upserts.latest_of(report, marked, LISTING)
+    is_changed = F.expr("NOT end_seq <=> earlier_end OR first_new <= end_seq")
+    holder = F.when(is_changed, batch.number).otherwise(F.col("products_batch"))
     return (
-        pagination.listing_verdicts(marked, stall_seconds)
-        .join(first_new, "listing_url", "left")
-        .join(earlier, "listing_url", "left")
-        .withColumn("changed", F.expr("NOT end_seq <=> earlier_end OR first_new <= end_seq"))
+        verdicts.join(first_new, LISTING, "left")
+        .join(earlier.selectExpr(*LISTING, "end_seq earlier_end", "products_batch"), LISTING, "left")
+        .join(batch.closing.withColumn("closing", F.lit(True)), LISTING, "left")
+        .withColumn("products_batch", F.when(F.col("status") == "complete", holder))
+        .withColumn("status", F.expr("if(closing AND status = 'incomplete', 'timed_out', status)"))
     )
 
 
 def read_catalog(spark: SparkSession, output: str) -> DataFrame:
-    """The catalog store as of the last batch whose verdicts are written too."""
-    return catalog_store(spark, output).read(until=listing_report(spark, output).last_batch())
+    """The streamed catalog: each complete listing, from the batch that its last verdict names."""
+    verdicts = upserts.latest(_verdict_store(spark, output).read_batches(), LISTING)
+    current = verdicts.selectExpr("listing_url", "products_batch AS batch")
+    written = catalog_store(spark, output).read_batches()
+    return lookup(written, current, current.columns, "left_semi").drop("batch")
+
+
+def _queue_store(spark: SparkSession, output: str) -> Store:
+    return upserts.sharded_store(spark, f"{output}/recrawl_queue", f"{_PROGRESS}, queued boolean")
+
+
+def stream_listing_timeouts(
+    snapshots: DataFrame,
+    categories: DataFrame,
+    output: str,
+    stall_seconds: int = STALL_SECONDS,
+    max_delay: str | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Queue the listings that bring no new page in time, with the address to resume from.
+
+    Unfinished listings wait with their deadline; see `pagination.crawl_progress`. Each batch moves
+    those to `recrawl_queue` whose deadline the capture times of any kind of page have reached. A
+    late page can change or withdraw an entry, unless `max_delay` has closed its listing.
+    """
+    queue = _queue_store(snapshots.sparkSession, output)
+    waiting = Store(snapshots.sparkSession, f"{queue.path}/_waiting", _PROGRESS)
+
+    def judge(batch: CrawlBatch) -> None:
+        marked = materialize(pagination.mark_accepted(batch.pages.drop("rows")), "accepted-pages")
+        products = batch.pages.select(*PAGE, F.inline("rows.product"))
+        touched = marked.select(*LISTING).distinct()
+        untouched = waiting.read_batch(batch.number - 1).join(touched, LISTING, "left_anti")
+        progress = pagination.crawl_progress(marked, products, stall_seconds).union(untouched)
+        is_due = ~F.col("finished") & (F.col("deadline") <= batch.now)
+        progress = materialize(progress.withColumn("queued", is_due), "crawl-progress")
+        waiting.append(progress.where("NOT finished AND NOT queued"), batch.number)
+
+        queued_before = upserts.latest_of(queue, batch.added, LISTING).where("queued")
+        withdrawn = progress.where("NOT queued").join(queued_before, LISTING, "left_semi")
+        upserts.upsert(queue, progress.where("queued").union(withdrawn), LISTING, batch.number)
+
+    timing = stall_seconds, max_delay, every
+    return follow_listings(
+        snapshots, categories, product_fields, judge, queue, *timing, keep_clock=True
+    )
+
+
+def read_recrawl_queue(spark: SparkSession, output: str) -> DataFrame:
+    """The listings that were given up, and how many products went unstored with each."""
+    entries = upserts.latest(_queue_store(spark, output).read_batches(), LISTING)
+    return entries.where("queued").selectExpr(
+        "listing_url",
+        "deadline AS gave_up_at",
+        "accepted_pages",
+        "products AS products_lost",
+        "resume_url",
+    )
 
 
 def new_category_store(spark: SparkSession, output: str) -> Store:

@@ -15,14 +15,12 @@ from partdemand.operators.offers import (
     is_offer,
     latest_visit_rows,
 )
-from partdemand.sources import schemas
-from partdemand.sources.store import KeyedStore
+from partdemand.sources import schemas, upserts
+from partdemand.sources.store import Store
 from partdemand.streaming.runner import start
 
-SCORES = (
-    "part_id string, zero_share_3m double, zero_share_7d double, dormant boolean, rating double, "
-    "points array<struct<search_date date, searches bigint, captured_at timestamp_ntz>>"
-)
+_PART = ["part_id"]
+_POINTS = "points array<struct<search_date date, searches bigint, captured_at timestamp_ntz>>"
 
 
 def stream_inventory(
@@ -35,24 +33,25 @@ def stream_inventory(
 ) -> StreamingQuery:
     """Append a part's rated offers to the CSV folder when the part is first requested.
 
-    The market is rated once for each `as_of` into a store that a restart finds again, so a batch
-    only opens the buckets of its parts.
+    The market is rated once for each `as_of`, into a static Parquet table that is partitioned by
+    shard and that a restart finds again. Each batch is joined with just the shards of its parts.
     """
     spark = watchlist.sparkSession
     folder = inventory_csv(spark, output)
-    rated = KeyedStore(spark, f"{output}/rated_offers/{as_of}", schemas.INVENTORY, ["part_id"])
-    rated.seed(inventory.attach_rating(current_offers(offers), scoring.ratings(demand, as_of)))
-    rated.compact_if_due()
+    table = upserts.sharded_store(spark, f"{output}/rated_offers/{as_of}", schemas.INVENTORY)
+    rated = inventory.attach_rating(current_offers(offers), scoring.ratings(demand, as_of))
+    upserts.extend(table, rated, _PART, batch=0)
+    market = table.read().withColumn("as_of", F.lit(as_of))
     first_requests = watchlist.select("part_id").where(is_filled("part_id")).dropDuplicates()
 
     def write_batch(parts: DataFrame, batch_no: int) -> None:
-        folder.append(rated.read(only=parts).withColumn("as_of", F.lit(as_of)), batch_no)
+        folder.append(upserts.of_keys(market, parts, _PART), batch_no)
 
     return start(first_requests, folder, write_batch, every)
 
 
-def _score_store(spark: SparkSession, output: str) -> KeyedStore:
-    return KeyedStore(spark, f"{output}/demand_scores", SCORES, ["part_id"])
+def _score_store(spark: SparkSession, output: str) -> Store:
+    return upserts.sharded_store(spark, f"{output}/demand_scores", f"{schemas.SCORES}, {_POINTS}")
 
 
 def stream_demand_scores(
@@ -66,20 +65,21 @@ def stream_demand_scores(
     in_window = F.col("search_date").between(scoring.window_starts(as_of)["6m"], as_of)
 
     def write_batch(points: DataFrame, batch_no: int) -> None:
-        known = store.read(only=points).select("part_id", F.inline("points"))
+        known = upserts.latest_of(store, points, _PART).select("part_id", F.inline("points"))
         series = scoring.daily_series(points.unionByName(known))
         parts = scoring.timelines(series, extra=["captured_at"])
-        store.upsert(scoring.with_score(parts, as_of), batch_no)
+        upserts.upsert(store, scoring.with_score(parts, as_of), _PART, batch_no)
 
     return start(demand.where(in_window), store, write_batch, every)
 
 
 def read_demand_scores(spark: SparkSession, output: str) -> DataFrame:
-    return _score_store(spark, output).read().select(*scoring.SCORE_COLUMNS)
+    scores = _score_store(spark, output).read_batches().drop("points")
+    return upserts.latest(scores, _PART)
 
 
-def _stock_store(spark: SparkSession, output: str) -> KeyedStore:
-    return KeyedStore(spark, f"{output}/latest_visits", schemas.OFFERS, ["part_id"])
+def _stock_store(spark: SparkSession, output: str) -> Store:
+    return upserts.sharded_store(spark, f"{output}/latest_visits", schemas.OFFERS)
 
 
 def stream_current_stock(
@@ -93,12 +93,13 @@ def stream_current_stock(
     store = _stock_store(offers.sparkSession, output)
 
     def write_batch(rows: DataFrame, batch_no: int) -> None:
-        merged = latest_visit_rows(rows.unionByName(store.read(only=rows)))
-        store.upsert(merged.distinct(), batch_no)
+        merged = latest_visit_rows(rows.unionByName(upserts.latest_of(store, rows, _PART)))
+        upserts.upsert(store, merged.distinct(), _PART, batch_no)
 
     return start(offers, store, write_batch, every)
 
 
 def read_current_stock(spark: SparkSession, output: str) -> DataFrame:
-    stock = default_manufacturer(_stock_store(spark, output).read().where(is_offer()))
+    visits = upserts.latest(_stock_store(spark, output).read_batches(), _PART)
+    stock = default_manufacturer(visits.where(is_offer()))
     return stock.select("part_id", "row_no", "captured_at", "quantity", "mfg", "company", "country")

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from partdemand.functions.dates import utc_reading
 from partdemand.functions.text import is_filled
 from partdemand.operators import fulfilment, sessions
-from partdemand.operators.pagination import STALL_SECONDS
+from partdemand.operators.pagination import LISTING, STALL_SECONDS
+from partdemand.sources import upserts
 from partdemand.sources.scratch import materialize
-from partdemand.sources.store import BucketedStore, KeyedStore
+from partdemand.sources.store import Store
 from partdemand.streaming.runner import drop_copies, start
 
 REQUEST_WINDOWS = (
@@ -25,15 +26,15 @@ SESSIONS = (
 FULFILMENT = (
     "request_id bigint, part_id string, requested_at timestamp_ntz, served_at timestamp_ntz"
 )
+_WINDOW, _REQUEST = ["part_id", "window_start"], ["request_id"]
 
 
 def _requests(watchlist: DataFrame) -> DataFrame:
     return watchlist.where(is_filled("part_id")).select("request_id", "part_id", "requested_at")
 
 
-def _window_store(spark: SparkSession, output: str) -> KeyedStore:
-    key = ["part_id", "window_start"]
-    return KeyedStore(spark, f"{output}/request_windows", REQUEST_WINDOWS, key)
+def _window_store(spark: SparkSession, output: str) -> Store:
+    return Store(spark, f"{output}/request_windows", REQUEST_WINDOWS)
 
 
 def stream_request_windows(
@@ -53,16 +54,25 @@ def stream_request_windows(
         .withColumn("window_end", utc_reading("window.end"))
         .drop("window")
     )
-    return start(counts, store, store.upsert, every)
+
+    def write_batch(changed: DataFrame, batch_no: int) -> None:
+        upserts.upsert(store, changed, _WINDOW, batch_no)
+
+    return start(counts, store, write_batch, every)
 
 
 def read_request_windows(spark: SparkSession, output: str, min_requests: int = 3) -> DataFrame:
     """The windows in which a part was asked for repeatedly, open ones included."""
-    return _window_store(spark, output).read().where(F.col("requests") >= min_requests)
+    windows = upserts.latest(_window_store(spark, output).read_batches(), _WINDOW)
+    return windows.where(F.col("requests") >= min_requests)
+
 
+def _session_store(spark: SparkSession, output: str) -> Store:
+    return upserts.sharded_store(spark, f"{output}/capture_sessions", SESSIONS)
 
-def session_store(spark: SparkSession, output: str) -> KeyedStore:
-    return KeyedStore(spark, f"{output}/capture_sessions", SESSIONS, ["listing_url"])
+
+def read_capture_sessions(spark: SparkSession, output: str) -> DataFrame:
+    return upserts.latest(_session_store(spark, output).read_batches(), LISTING)
 
 
 def stream_capture_sessions(
@@ -77,22 +87,27 @@ def stream_capture_sessions(
     Spark's session windows emit a session only once a watermark has closed it. Merging into the
     stored sessions shows open ones too, and lets a late page join two of them.
     """
-    store = session_store(snapshots.sparkSession, output)
+    store = _session_store(snapshots.sparkSession, output)
     captures = snapshots.where("kind = 'listing'").selectExpr(
         "page_key AS listing_url", "seq", "captured_at", "coalesce(html, '') = '' AS blank"
     )
 
     def write_batch(pages: DataFrame, batch_no: int) -> None:
-        spans = sessions.capture_spans(pages, gap_seconds).unionByName(store.read(only=pages))
-        store.upsert(sessions.merge_spans(spans, gap_seconds), batch_no)
+        known = upserts.latest_of(store, pages, LISTING)
+        spans = sessions.capture_spans(pages, gap_seconds).unionByName(known)
+        upserts.upsert(store, sessions.merge_spans(spans, gap_seconds), LISTING, batch_no)
 
     once = drop_copies(captures, ["listing_url", "seq"], "captured_at", max_delay)
     return start(once, store, write_batch, every)
 
 
-def fulfilment_store(spark: SparkSession, output: str) -> KeyedStore:
-    by_day = ["date(requested_at)"]
-    return KeyedStore(spark, f"{output}/request_fulfilment", FULFILMENT, ["request_id"], by_day)
+def _daily_store(spark: SparkSession, path: str, columns: str) -> Store:
+    return Store(spark, path, f"{columns}, day date", partition_by=["day"])
+
+
+def read_request_fulfilment(spark: SparkSession, output: str) -> DataFrame:
+    store = _daily_store(spark, f"{output}/request_fulfilment", FULFILMENT)
+    return upserts.latest(store.read_batches().drop("day"), _REQUEST)
 
 
 def stream_request_fulfilment(
@@ -110,24 +125,24 @@ def stream_request_fulfilment(
     Both are stored by day, and a batch opens only the days around its own rows.
     """
     spark = watchlist.sparkSession
-    store = fulfilment_store(spark, output)
+    store = _daily_store(spark, f"{output}/request_fulfilment", FULFILMENT)
+    visit_log = _daily_store(spark, f"{output}/visits", "part_id string, served_at timestamp_ntz")
     visit_rows = offers.selectExpr("part_id", "captured_at AS served_at")
-    visit_log = BucketedStore(spark, f"{output}/visits", visit_rows.schema, ["date(served_at)"])
 
-    def days_near(rows: DataFrame, moment: str, seconds: int, name: str) -> DataFrame:
-        days = f"sequence(date({moment}), date({moment} + INTERVAL {seconds} SECONDS))"
-        return rows.selectExpr(f"explode({days}) AS {name}")
+    def days_near(stored: Store, rows: DataFrame, moment: str, seconds: int) -> DataFrame:
+        days = f"explode(sequence(date({moment}), date({moment} + INTERVAL {seconds} SECONDS)))"
+        return stored.read().where(upserts.among("day", rows.selectExpr(days))).drop("day")
 
     def write_batch(events: DataFrame, batch_no: int) -> None:
-        new_visits = events.select(*visit_rows.columns).dropna().distinct()
-        new_visits = visit_log.append(new_visits, batch_no)
-        days = days_near(new_visits, "served_at", -within_seconds, "requested_at")
-        affected = fulfilment.requests_near(store.read_buckets(days), new_visits, within_seconds)
+        new_visits = events.selectExpr(*visit_rows.columns, "date(served_at) AS day").dropna()
+        new_visits = upserts.extend(visit_log, new_visits.distinct(), ["part_id"], batch_no)
+        earlier = days_near(store, new_visits, "served_at", -within_seconds)
+        affected = fulfilment.requests_near(earlier, new_visits, within_seconds)
         requests = _requests(events.dropna(subset="request_id")).unionByName(_requests(affected))
         requests = materialize(requests.distinct(), "open-requests")
-        days = days_near(requests, "requested_at", within_seconds, "served_at")
-        visits = visit_log.read_buckets(days)
-        store.upsert(fulfilment.match_visits(requests, visits, within_seconds), batch_no)
+        visits = days_near(visit_log, requests, "requested_at", within_seconds)
+        matched = fulfilment.match_visits(requests, visits, within_seconds)
+        upserts.upsert(store, matched.selectExpr("*", "date(requested_at) day"), _REQUEST, batch_no)
 
     events = _requests(watchlist).unionByName(visit_rows, allowMissingColumns=True)
     return start(events, store, write_batch, every)

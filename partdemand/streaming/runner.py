@@ -25,7 +25,7 @@ def start(
     so the two cannot drift apart. The query polls at the interval `every`, such as "1 minute";
     without one it handles what has arrived and stops.
     """
-    if store.batches() and not store.is_streamed():
+    if store.last_batch() >= 0 and not store.is_streamed():
         raise ValueError(f"{store.path} has rows but no saved progress. Use another output folder.")
     spark = stream.sparkSession
 
@@ -47,17 +47,21 @@ def start(
     )
 
 
+def with_event_time(stream: DataFrame, time: str) -> DataFrame:
+    """Add `event_time`: the column `time` read as UTC, as watermarks need a timestamp with zone."""
+    return stream.withColumn("event_time", F.timestamp_micros(epoch_micros(time)))
+
+
 def drop_copies(
     stream: DataFrame, key: Sequence[str], time: str, max_delay: str | None = None
 ) -> DataFrame:
-    """Let each key through once, and add `event_time`: the column `time`, read as UTC.
+    """Let each key through once, and add the column `time` as `event_time`.
 
     By default every key is remembered and a row may come arbitrarily late. A `max_delay` such as
     "3 days" puts a watermark on `event_time` instead. It bounds the state, here and in windows
     further on, and rows that come later than that are ignored.
     """
-    # Watermarks need a timestamp with a zone.
-    timed = stream.withColumn("event_time", F.timestamp_micros(epoch_micros(time)))
+    timed = with_event_time(stream, time)
     if max_delay is None:
         return timed.dropDuplicates(list(key))
     return timed.withWatermark("event_time", max_delay).dropDuplicatesWithinWatermark(list(key))

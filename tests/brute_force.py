@@ -219,6 +219,28 @@ class Capture:
                 return products.values()
         return []
 
+    def timeouts(self, urls, patience):
+        now = max(page["captured_at"] for page in self.table("snapshots"))
+        for url in urls & set(self.pages["listing"]):
+            captures = self.pages["listing"][url].values()
+            deadline = min(capture["captured_at"] for capture in captures) + patience
+            followed, address, finished = [], None, False
+            for capture in captures:
+                page = Listing(capture["html"])
+                ids = [page.fields(row)[0] for row in page.rows]
+                if None in ids or finished:
+                    break
+                if not ids or [sorted(ids)] == followed[-1:]:
+                    continue
+                if followed and capture["captured_at"] >= deadline:
+                    break
+                followed.append(sorted(ids))
+                deadline, address = capture["captured_at"] + patience, capture["url"]
+                finished = not page.has_next
+            if not finished and deadline <= now:
+                lost = len(set().union(*followed))
+                yield url, deadline, len(followed), lost, url if address is None else address
+
     def inventory(self, parts, as_of):
         def last_html(kind, part):
             pages = self.pages[kind].get(part)

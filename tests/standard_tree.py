@@ -155,6 +155,19 @@ def _signature(node) -> tuple:
     return node.tagName, dict(node.attributes.items())
 
 
+def ends_inside(html: str) -> str | None:
+    parser = _Parser()
+    parser.feed(html)
+    left_open = {node.tagName for node in parser.stack}
+    if left_open & {"script", "style"}:
+        return "script"
+    if parser.rawdata.startswith("<!"):
+        return "comment"
+    if parser.rawdata.startswith("<") and parser.rawdata.lstrip("</")[:1].isalpha():
+        return "tag"
+    return next((name for name in ("table", "div") if name in left_open), None)
+
+
 def parse(html: str | None) -> Element:
     parser, builder = _Parser(), TreeBuilder()
     parser.feed(f"{html or ''}<!---->")

@@ -134,9 +134,9 @@ def _executions(spark: SparkSession) -> dict:
 
 
 def latest_version(spark: SparkSession, folder: Path) -> DataFrame:
-    """A store as any Parquet reader sees it."""
+    """A store as any Parquet reader sees it that opens the folders with a success marker."""
     store = Store(spark, str(folder), StructType())
-    return spark.read.parquet(store.current_folder()).drop("batch")
+    return spark.read.parquet(*store.batches().values())
 
 
 @contextmanager
@@ -144,10 +144,10 @@ def stop_before_publishing(store_name: str):
     """Expect the block to fail at the last moment before it publishes to the named store."""
     publish = Store._publish
 
-    def stop(store: Store, staging: str, folder: str) -> None:
+    def stop(store: Store, folder: str) -> None:
         if store.path.endswith(f"/{store_name}"):
             raise OSError("stopped by the test")
-        publish(store, staging, folder)
+        publish(store, folder)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Store, "_publish", stop)

@@ -57,8 +57,8 @@ def test_two_runs_show_a_price_change_and_new_stock(spark, tmp_path):
     assert rows_of(load_changes(stored("catalog_rows"))) == [
         (AMPS, "1", "changed", "M1", "M1", "1.5", "1.8", "Active", "Active")
     ]
-    assert rows_of(listing_report(spark, str(tmp_path)).read()) == [
-        (AMPS, "complete", 1), (TIMERS, "incomplete", None)
+    assert rows_of(listing_report(spark, str(tmp_path))) == [
+        (AMPS, "complete", 1, None, False), (TIMERS, "incomplete", None, None, False)
     ]
     assert rows_of(stored("offers").where("row_no = 4").select("quantity")) == [("10",), ("7",)]
     assert rows_of(stored("demand")) == [("M1", TODAY, 4, NOON), ("M1", TODAY, 5, at(60))]

@@ -104,12 +104,51 @@ def test_only_whole_listings_are_stored_and_the_others_reported(spark, tmp_path)
     stored = catalog.build_catalog(tables, str(tmp_path)).select("product_id", "price")
     assert rows_of(stored) == [("1", 50_000), ("2", 50_000), ("3", 9001)]
     assert rows_of(catalog.build_catalog(tables, str(tmp_path))) == []
-    assert rows_of(catalog.listing_report(spark, str(tmp_path)).read()) == [
-        ("broken", "broken", None),
-        ("cut", "incomplete", None),
-        ("failed", "incomplete", None),
-        ("missing", "not_captured", None),
-        ("whole", "complete", 50_000),
+    assert rows_of(catalog.listing_report(spark, str(tmp_path))) == [
+        ("broken", "broken", None, None, False),
+        ("cut", "incomplete", None, None, False),
+        ("failed", "incomplete", None, None, False),
+        ("missing", "not_captured", None, None, None),
+        ("whole", "complete", 50_000, None, False),
+    ]
+
+
+def test_rare_markup_on_the_first_page_loses_no_product(spark, tmp_path):
+    cells = [
+        "<svg><title/></svg>",
+        "<script>x</script/>",
+        "<svg><style/></svg>",
+        "<template><template></template></table></template>",
+        "<b><div></b></div>",
+    ]
+    pages = []
+    for cell in cells:
+        rows = site.product_row("1", f"{cell}1.25"), site.product_row("2")
+        pages.append(site.snapshot("listing", cell, site.listing_page(*rows, has_next=True)))
+        pages += [site.listing(cell, 2, "34", True), site.listing(cell, 3, "56", False)]
+    wanted = [("A", "Amps", cell) for cell in cells]
+    tables = make_tables(spark, tmp_path, categories=wanted, snapshots=pages)
+    stored = catalog.build_catalog(tables, str(tmp_path)).select("listing_url", "product_id", "price")
+    prices = list(zip("123456", [1.25, 1.5, 2.0, 2.0, 3.0, 3.0]))
+    assert_same_rows(stored, [(cell, *product) for cell in cells for product in prices])
+
+
+@pytest.mark.parametrize(
+    ("strict", "verdict", "products"), [(False, ("complete", 1), 3), (True, ("cut_off", None), 2)]
+)
+def test_a_false_end_is_reported_and_can_be_refused(spark, tmp_path, strict, verdict, products):
+    first = site.listing_page(site.product_row("1"), has_next=True)
+    pages = [
+        site.snapshot("listing", "cut", first.partition("</tbody>")[0]),
+        site.snapshot("listing", "harmless", f"{first}<script>"),
+        *(site.listing(url, 2, "2", False) for url in ("cut", "harmless")),
+    ]
+    wanted = [("A", url, url) for url in ("cut", "harmless")]
+    tables = make_tables(spark, tmp_path, categories=wanted, snapshots=pages)
+    assert catalog.build_catalog(tables, str(tmp_path), strict=strict).count() == products
+    assert rows_of(catalog.listing_report(spark, str(tmp_path))) == [
+        ("cut", *verdict, "table", True),
+        ("harmless", "complete", 2, "script", False),
     ]
 
 
@@ -119,11 +158,12 @@ def test_a_deep_cell_leaves_no_hole_and_the_report_follows_the_rows(spark, tmp_p
     pages = [site.listing("u", 1, "12", True), site.listing("u", 3, "56", False)]
     pages.append(site.snapshot("listing", "u", middle, seq=2))
     tables = make_tables(spark, tmp_path, categories=[("A", "Amps", "u")], snapshots=pages)
-    output, report = str(tmp_path), catalog.listing_report(spark, str(tmp_path))
+    output = str(tmp_path)
     with stop_before_publishing("listing_status"):
         catalog.build_catalog(tables, output)
-    assert rows_of(report.read()) == rows_of(catalog.build_catalog(tables, output)) == []
-    assert rows_of(report.read().select("status")) == [("complete",)]
+    assert rows_of(catalog.listing_report(spark, output)) == []
+    assert rows_of(catalog.build_catalog(tables, output)) == []
+    assert rows_of(catalog.listing_report(spark, output).select("status")) == [("complete",)]
     assert rows_of(
         catalog.catalog_store(spark, output).read().select("product_id")
     ) == rows_of("123456")

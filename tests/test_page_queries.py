@@ -9,7 +9,7 @@ import pytest
 
 from partdemand.plans import catalog, inventory, market, pages, registry, streams
 from partdemand.plans.defaults import AS_OF, MANUFACTURER
-from tests import brute_force
+from tests import brute_force, standard_tree
 from tests.support import NOON, assert_same_rows
 
 
@@ -233,3 +233,21 @@ def test_streamed_categories(spark, data_dir, capture):
 
     links = numbered(capture, "search", brute_force.category_links)
     assert set(map(tuple, found)) <= {(link[0], link[3], link[4], link[6]) for link in links}
+
+
+def test_listing_timeouts(spark, data_dir, capture):
+    urls, patience = capture.values("categories", "url"), timedelta(seconds=120)
+    expected = list(capture.timeouts(urls, patience))
+    assert_same_rows(streams.stream_listing_timeouts(spark, data_dir), expected)
+    stored = {row[0] for row in capture.catalog(urls, patience=patience)}
+    assert expected and not stored & {row[0] for row in expected}
+
+
+def test_cut_off_pages(spark, data_dir, capture):
+    expected = []
+    for kind in ("search", "listing", "offers", "chart"):
+        for key, seq, html in (page for page in capture.each(kind) if page[2]):
+            ending = standard_tree.ends_inside(html)
+            page = brute_force.Listing(html if ending and kind == "listing" else None)
+            expected.append((kind, key, seq, ending, bool(page.rows) and not page.has_next))
+    assert_same_rows(pages.detect_cut_off_pages(spark, data_dir), expected)

@@ -1,6 +1,7 @@
 """Stores publish whole batches and versions, and lose nothing when a write fails."""
 
 import csv
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -8,11 +9,12 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from partdemand.sources import schemas
+from partdemand.sources import schemas, upserts
 from partdemand.sources.inventory_csv import InventoryCsv
 from partdemand.sources.scratch import discard, materialize, scratch_folder, scratch_scope
-from partdemand.sources.store import KeyedStore, Store
-from tests.support import TODAY, assert_same_rows, frame, rows_of
+from partdemand.sources.store import MARKER, Store, publish
+from partdemand.sources.tables import Tables
+from tests.support import TODAY, assert_same_rows, executed_plan, frame, rows_of, settings
 
 SCHEMA = "key string, value int"
 
@@ -39,37 +41,76 @@ def test_a_failed_write_leaves_the_earlier_state(spark, tmp_path, write):
     assert rows_of(store.replace(store.read().withColumn("value", F.lit(2)))) == [("a", 2)]
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_across_compactions(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+@pytest.mark.parametrize("folder", ["version=0/batch=1", "version=1/batch=0"])
+def test_a_half_copied_batch_or_version_is_never_read(spark, tmp_path, folder):
+    store = Store(spark, str(tmp_path), SCHEMA).seed(frame(spark, SCHEMA, [("a", 1)]))
+    half_copied = tmp_path / folder / "attempt=0"
+    shutil.copytree(store.batches()[0], half_copied, ignore=shutil.ignore_patterns(f"*{MARKER}*"))
+    (half_copied / "part-1.parquet").write_text("Cut off for the test.")
+    left_behind = set(half_copied.iterdir())
+
+    assert rows_of(store.read()) == [("a", 1)] and store.last_batch() == 0
+    store.append(frame(spark, SCHEMA, [("b", 2)]))
+    assert rows_of(store.read_batches()) == [("a", 1, 0), ("b", 2, 1)]
+    assert rows_of(store.replace(store.read().where("value = 2"))) == [("b", 2)]
+    assert set(half_copied.iterdir()) == left_behind
+
+
+def test_other_jobs_see_nothing_of_an_unfinished_first_batch(spark, tmp_path):
+    store = Store(spark, str(tmp_path), schemas.MANUFACTURERS)
+    store.write_attempt(frame(spark, "manufacturers", [("A",)]), 0)
+    tables = Tables(spark, "", {"manufacturers": str(tmp_path)})
+    assert rows_of(tables.read("manufacturers")) == []
+
+
+def test_a_result_may_have_columns_named_like_the_folders(spark, tmp_path):
+    rows = frame(spark, "batch string, attempt string", [("first", "second")])
+    assert rows_of(publish(rows, str(tmp_path))) == [("first", "second")]
+
+
+def test_only_its_own_superseded_folders_are_freed(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [("a", 1)])
+    Store(spark, str(tmp_path), SCHEMA).append(rows)
+    store = Store(spark, str(tmp_path), SCHEMA)
+    store.append(rows)
+    store.replace(rows)
+    store.free_superseded()
+    assert sorted(path.parts[-4:-2] for path in tmp_path.rglob(MARKER)) == [
+        ("version=0", "batch=0"),
+        ("version=1", "batch=1"),
+    ]
+
+
+def test_an_upsert_replaces_all_rows_of_a_key_across_rewrites(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_BATCHES", 3)
+    store = upserts.sharded_store(spark, str(tmp_path), SCHEMA)
     batches = [[("a", 1), ("a", 2), ("b", 1)], [("a", 3)], [("c", 1)], [("b", 2), ("b", 3)]]
-    for number, rows in enumerate(batches):
-        store.upsert(frame(spark, SCHEMA, rows), number)
-    store.upsert(frame(spark, SCHEMA, [("a", 9)]), 2)
-    assert store.current_folder().endswith("version=1")
-    assert rows_of(store.read()) == [("a", 3), ("b", 2), ("b", 3), ("c", 1)]
-    assert rows_of(store.read(only=frame(spark, SCHEMA, [("a", 0)] * 2))) == [("a", 3)]
-
-
-def test_a_key_is_withdrawn_and_an_earlier_state_can_be_read(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path), SCHEMA, ["key"])
-    keys = store.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
-    assert rows_of(store.upsert(frame(spark, SCHEMA, [("a", 2)]), withdraw=keys)) == [("a", 2)]
-    assert rows_of(store.read()) == [("a", 2)]
-    assert rows_of(store.read(until=0)) == [("a", 1), ("b", 1)]
-    assert rows_of(store.read(until=-1)) == []
-
-
-def test_one_key_opens_only_its_bucket_and_small_changes_rewrite_nothing(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2, bucket_bytes=40_000)
-    store.upsert(spark.range(40_000).selectExpr("string(id) AS key", "int(id) AS value"))
-    for value in (-1, -2, -3):
-        store.upsert(frame(spark, SCHEMA, [("7", value)]))
-    assert store.current_folder().endswith("version=1") and store.read().count() == 40_000
-
-    found = store.read(only=frame(spark, SCHEMA, [("7", 0)]))
-    assert rows_of(found) == [("7", -3)]
-    assert len(found.inputFiles()) == len(store.batches()) == 4
-    assert len(list(tmp_path.glob("version=1/batch=0/*/*.parquet"))) >= 8
+    for number, rows in [*enumerate(batches), (3, [("a", 9)])]:
+        upserts.upsert(store, frame(spark, SCHEMA, rows), ["key"], number)
+    assert store.current_folder().endswith("version=1") and store.read().count() == 5
+    current = upserts.latest(store.read_batches(), ["key"])
+    assert rows_of(current) == [("a", 3), ("b", 2), ("b", 3), ("c", 1)]
+    wanted = frame(spark, SCHEMA, [("a", 0)] * 2)
+    assert rows_of(upserts.latest_of(store, wanted, ["key"])) == [("a", 3)]
+
+
+def test_spark_prunes_to_the_shard_of_a_key_and_the_shards_can_be_raised(spark, tmp_path):
+    store = upserts.sharded_store(spark, str(tmp_path), SCHEMA)
+    rows = spark.range(400).selectExpr("string(id) AS key", "int(id) AS value")
+    upserts.upsert(store, rows, ["key"])
+    wanted = frame(spark, SCHEMA, [("7", 0)])
+
+    def files_opened() -> int:
+        found = upserts.of_keys(store.read_batches(), wanted, ["key"])
+        assert "PartitionFilters: [((shard" in executed_plan(found)
+        scan = found._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        return scan.selectedPartitions().totalNumberOfFiles()
+
+    assert files_opened() == 1
+    with settings(spark, {upserts.SHARDS_SETTING: "16"}):
+        upserts.upsert(store, rows.where("value > 7"), ["key"])
+        assert files_opened() == upserts.DEFAULT_SHARDS + 1
+        assert rows_of(upserts.latest_of(store, wanted, ["key"])) == [("7", 7)]
 
 
 def test_csv_returns_text_unchanged_and_is_standard(spark, tmp_path):

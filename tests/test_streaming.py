@@ -3,15 +3,29 @@
 Each `run()` is a fresh query that knows only what earlier ones saved.
 """
 
+import re
+import time
+from pathlib import Path
+
 import pytest
 
 from partdemand.jobs.catalog import catalog_store, listing_report
 from partdemand.jobs.inventory import inventory_csv
 from partdemand.sources.tables import Tables
 from partdemand.streaming import catalog, market, monitoring
+from partdemand.streaming.listings import held_pages
 from partdemand.streaming.runner import replay
 from tests import sample_pages as site
-from tests.support import NOON, TODAY, at, deliver, make_tables, rows_of, stop_before_publishing
+from tests.support import (
+    NOON,
+    TODAY,
+    at,
+    deliver,
+    make_tables,
+    recorded_plans,
+    rows_of,
+    stop_before_publishing,
+)
 
 
 @pytest.fixture
@@ -54,16 +68,100 @@ def test_late_pages_complete_change_and_revoke_listings(spark, tables, output):
 
     run(site.listing("gap", 4, "4", False, second=900))
     assert stored() == [("gap", "1"), ("gap", "2"), ("gap", "3")]
-    assert rows_of(listing_report(spark, output).read()) == [
+    assert rows_of(listing_report(spark, output).drop("parse_error", "false_end")) == [
         ("gap", "complete", 3),
         ("slow", "stalled", None),
         ("undone", "incomplete", None),
     ]
 
     run(site.listing("gap", 0, "", True), site.listing("slow", 4, "3", False, second=121))
-    store = catalog_store(spark, output)
-    assert rows_of(store.read().select("listing_url", "product_id")) == stored()
-    assert rows_of(store.read_batches().select("batch").distinct()) == [(0,), (1,)]
+    assert stored() == [("gap", "1"), ("gap", "2"), ("gap", "3")]
+    written = catalog_store(spark, output).read_batches()
+    assert rows_of(written.select("batch").distinct()) == [(0,), (1,)]
+
+
+def held_listings(spark, folder: str) -> list[str]:
+    return [url for (url,) in rows_of(held_pages(spark, folder, "listing_url string").read().drop("shard"))]
+
+
+def test_with_a_bound_on_lateness_a_silent_listing_times_out_and_is_freed(spark, tables, output):
+    deliver(tables, "categories", [("A", url, url) for url in ("silent", "done", "open", "late")])
+
+    def run(*pages):
+        deliver(tables, "snapshots", pages)
+        catalog.stream_catalog(
+            tables.stream("snapshots"), tables.read("categories"), output, max_delay="1 minute"
+        ).awaitTermination()
+        report = dict(listing_report(spark, output).select("listing_url", "status").collect())
+        return report, held_listings(spark, f"{output}/listing_status")
+
+    verdicts = {"silent": "timed_out", "done": "complete", "open": "incomplete"}
+    assert run(
+        site.listing("silent", 1, "1", True),
+        site.listing("done", 1, "1", False),
+        site.listing("open", 1, "1", True, second=100),
+        site.snapshot("chart", "any", None, second=181),
+    ) == (verdicts, ["open"])
+    files = Path(output, "listing_status/_held_pages").rglob("*.parquet")
+    assert spark.read.parquet(*map(str, files)).count() == 1
+
+    assert run(
+        site.listing("silent", 2, "2", False, second=170),
+        site.listing("late", 1, "1", False, second=121),
+        site.listing("open", 2, "2", False, second=122),
+    ) == (verdicts | {"open": "complete"}, ["open", "open"])
+    stored = catalog.read_catalog(spark, output).select("listing_url", "product_id")
+    assert rows_of(stored) == [("done", "1"), ("open", "1"), ("open", "2")]
+
+
+def test_listings_are_queued_by_the_streams_time_and_late_pages_withdraw_them(spark, tables, output):
+    urls = ("silent", "gap", "empty", "broken", "slow start")
+    deliver(tables, "categories", [("A", url, url) for url in urls])
+
+    def run(*pages):
+        deliver(tables, "snapshots", pages)
+        catalog.stream_listing_timeouts(
+            tables.stream("snapshots"), tables.read("categories"), output
+        ).awaitTermination()
+        return rows_of(catalog.read_recrawl_queue(spark, output))
+
+    without_product_cell = site.listing_page("<tr>" + "<td></td>" * 4 + "</tr>")
+    pages = [
+        site.listing("silent", 1, "12", True, second=0),
+        site.listing("silent", 2, "23", True, second=100) | {"url": "silent?page=2"},
+        site.listing("silent", 3, "23", False, second=110),
+        site.listing("gap", 1, "1", True, second=0),
+        site.listing("gap", 3, "3", False, second=120),
+        site.snapshot("listing", "empty", None, second=-5),
+        site.listing("broken", 1, "1", True, second=0),
+        site.snapshot("listing", "broken", without_product_cell, seq=2, second=1),
+        site.listing("broken", 3, "3", False, second=2),
+        site.snapshot("listing", "slow start", "", second=-500),
+        site.listing("slow start", 2, "1", False, second=0),
+        site.listing("unwanted", 1, "1", True, second=0),
+    ]
+    given_up = [("broken", at(120), 1, 1, "broken"), ("empty", at(115), 0, 0, "empty")]
+    assert run(*pages) == [*given_up, ("gap", at(120), 1, 1, "gap")]
+    with stop_before_publishing("recrawl_queue"):
+        run(site.snapshot("offers", "any", None, second=220))
+    assert run(site.listing("gap", 2, "2", True, second=60), *pages[3:]) == [
+        *given_up,
+        ("silent", at(220), 2, 3, "silent?page=2"),
+    ]
+
+
+def test_a_given_up_listing_is_freed_and_stays_queued(spark, tables, output):
+    deliver(tables, "categories", [("A", "Amps", "u")])
+    pages = [site.listing("u", 1, "1", True), site.snapshot("offers", "any", None, second=200)]
+    deliver(tables, "snapshots", pages)
+    # The file source takes files in the order of their modification times.
+    time.sleep(0.01)
+    deliver(tables, "snapshots", [site.listing("u", 2, "2", False, second=10)])
+    catalog.stream_listing_timeouts(
+        tables.stream("snapshots", 1), tables.read("categories"), output, max_delay="1 minute"
+    ).awaitTermination()
+    assert rows_of(catalog.read_recrawl_queue(spark, output)) == [("u", at(120), 1, 1, "u")]
+    assert held_listings(spark, f"{output}/recrawl_queue") == []
 
 
 def test_a_category_is_appended_once(spark, tables, output):
@@ -98,7 +196,10 @@ def test_a_part_is_written_once_whenever_the_stream_stops(spark, tables, output,
     monkeypatch.setattr(type(folder), "append", append_and_stop)
     with pytest.raises(Exception, match="stopped after the write"):
         run("ab")
-    run("abc")
+    with recorded_plans(spark) as plans:
+        run("abc")
+    assert re.search(r"PartitionFilters: \[\(+shard#\d+ (=|IN) \(?\dof\d", "".join(plans))
+    assert "demand.parquet" not in "".join(plans)
     assert rows_of(folder.read().select("part_id")) == [("a",), ("b",), ("c",)]
 
 
@@ -138,7 +239,7 @@ def test_a_late_page_joins_two_sessions(spark, tables, output):
         pages = [site.snapshot("listing", "u", html, seq, second) for seq, second, html in captures]
         deliver(tables, "snapshots", pages)
         monitoring.stream_capture_sessions(tables.stream("snapshots"), output).awaitTermination()
-        return sorted(map(tuple, monitoring.session_store(spark, output).read().collect()))
+        return sorted(map(tuple, monitoring.read_capture_sessions(spark, output).collect()))
 
     assert run((1, 0, "x"), (3, 120, None)) == [
         ("u", at(0), at(0), 1, 0),
@@ -156,7 +257,7 @@ def test_requests_and_visits_match_in_either_order(spark, tables, output):
         monitoring.stream_request_fulfilment(
             tables.stream("watchlist"), tables.stream("offers"), output
         ).awaitTermination()
-        served = monitoring.fulfilment_store(spark, output).read().sort("request_id")
+        served = monitoring.read_request_fulfilment(spark, output).sort("request_id")
         return [row.served_at for row in served.collect()]
 
     assert run(requests=[-1, 0], visits=[]) == [None, None]
