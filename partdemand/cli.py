@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partdemand.jobs import catalog, categories, full_run, ingest, inventory, registry, training
+from partdemand.jobs.documents import publish_catalog_documents
 from partdemand.jobs.market import append_market_run
+from partdemand.jobs.market_tables import store_market
 from partdemand.operators.scoring import HISTORY_MONTHS
 from partdemand.plans.directory import all_queries
 from partdemand.session import get_session
@@ -37,6 +39,9 @@ BATCH_JOBS = {
     "append-catalog-run": catalog.append_catalog_run,
     "append-market-run": append_market_run,
     "upsert-catalog": catalog.upsert_catalog,
+    "publish-documents": publish_catalog_documents,
+    "store-market": store_market,
+    "rate-stored": inventory.rate_stored_market,
     "rate-inventory": inventory.rate_inventory,
     "rate-pages": inventory.rate_inventory_from_pages,
     "find-hottest": full_run.find_hottest_parts,
@@ -49,6 +54,7 @@ BATCH_JOBS = {
 # Each streaming job, and the tables that it follows.
 STREAMING_JOBS = {
     "stream-catalog": (catalog_streams.stream_catalog, ["snapshots"]),
+    "stream-timeouts": (catalog_streams.stream_listing_timeouts, ["snapshots"]),
     "stream-categories": (catalog_streams.stream_new_categories, ["snapshots"]),
     "stream-inventory": (market.stream_inventory, ["watchlist"]),
     "stream-scores": (market.stream_demand_scores, ["demand"]),
@@ -67,6 +73,10 @@ OPTIONS = {
     "parts": {"nargs": "+", "help": "part numbers to rate instead of the watchlist"},
     "count": {"type": int, "help": "how many parts to name"},
     "captured_before": {"help": "only pages captured before this timestamp"},
+    "strict": {"action": "store_true", "help": "do not store a listing whose end was cut off"},
+    "before_month": {"type": date.fromisoformat, "help": "hold back this day's month and later"},
+    "buckets": {"type": int, "help": "the number of buckets of the stored market"},
+    "stall_seconds": {"type": int, "help": "give a listing up after so long without a new page"},
     "max_delay": {"help": "ignore rows later than this, such as '3 days', to bound the state"},
     "every": {"help": "keep running and poll at this interval, such as '1 minute'"},
 }

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partdemand.jobs.market_tables import BUCKETS, stored_market
 from partdemand.operators import inventory, scoring
 from partdemand.sources.inventory_csv import InventoryCsv
 from partdemand.sources.scratch import materialize
@@ -31,6 +32,14 @@ def rate_inventory(
     return _deliver(inventory.rate_inventory(parts, offers, demand, as_of, months), as_of, output)
 
 
+def rate_stored_market(
+    parts: DataFrame, as_of: date, output: str, buckets: int = BUCKETS
+) -> DataFrame:
+    """Rate the parts from the bucketed tables of `store_market`, write their offers, return them."""
+    market = stored_market(parts.sparkSession, output, buckets)
+    return _deliver(market.rate_inventory(parts, as_of), as_of, output)
+
+
 def rate_inventory_from_pages(
     tables: Tables, parts: DataFrame, as_of: date, output: str, months: int = 12
 ) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from partdemand.functions.urls import SHOP_URL
 from partdemand.jobs import catalog as catalog_jobs
+from partdemand.jobs import documents
 from partdemand.operators import catalog, catalog_demand, cleaning, identity
 from partdemand.operators.offers import current_offers
 from partdemand.operators.scoring import ratings
 from partdemand.plans.defaults import AS_OF, MANUFACTURER
 from partdemand.sources import schemas
-from partdemand.sources.scratch import scratch_folder
+from partdemand.sources.catalog_documents import DOCUMENT_ID, as_documents
+from partdemand.sources.scratch import materialize, scratch_folder
 from partdemand.sources.store import Store, publish
 from partdemand.sources.tables import Tables
 
@@ -75,6 +77,23 @@ def upsert_catalog(
     return catalog_jobs.upsert_catalog(newer, output)
 
 
+def publish_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: publish the loads as JSON, stop inside the last month, and run again.
+
+    Returns the documents as read at the end, marking those that a reader got after the stop.
+    """
+    loads, output = _loads(spark, data_dir), scratch_folder(spark, "documents")
+    last_month = max(documents.load_months(loads), default=AS_OF)
+    documents.publish_catalog_documents(loads, output, before_month=last_month)
+    target = documents.document_store(spark, output)
+    begun = as_documents(documents.loads_of(loads, last_month)).sample(0.5, seed=0)
+    target.write_attempt(begun, documents.batch_of(last_month))
+    seen = materialize(target.read().selectExpr(*DOCUMENT_ID, "true AS seen_after_stop"), "seen")
+
+    published = documents.publish_catalog_documents(loads, output)
+    return published.join(seen, DOCUMENT_ID, "left").fillna({"seen_after_stop": False})
+
+
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded price as text and, if it is a plain number, as a double."""
     prices = _loads(spark, data_dir).select(*catalog.PRODUCT, "loaded_at", "price_text")

@@ -12,6 +12,13 @@ WINDOW product AS (PARTITION BY listing_url, product_id)
 QUALIFY loaded_at = last_loaded_at
 """
 
+PUBLISH_CATALOG_DOCUMENTS = f"""
+SELECT DISTINCT listing_url, product_id, loaded_at, mfr_part, product_model, product_name,
+       part_status, supplier, price, if(price IS NULL, price_text, NULL) AS price_text,
+       loaded_at < date_trunc('month', max(loaded_at) OVER ()) AS seen_after_stop
+FROM (SELECT *, {price('price_text')} AS price FROM catalog_rows)
+"""
+
 PARSE_PRICES = f"""
 SELECT DISTINCT listing_url, product_id, loaded_at, price_text, {price('price_text')} AS price
 FROM catalog_rows

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partdemand.jobs import ingest
-from partdemand.operators import demand, rating_quality, scoring
+from partdemand.jobs.market_tables import Market
+from partdemand.operators import demand, rating_quality, revisions, scoring
 from partdemand.operators.offers import current_offers
 from partdemand.plans.defaults import AS_OF
 from partdemand.sources.scratch import scratch_folder
@@ -38,9 +39,10 @@ def merge_demand_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def demand_for_stocked_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily history of the parts that brokers stock now."""
-    series = scoring.daily_series(_charts(spark, data_dir)).drop("captured_at")
-    offers = current_offers(Tables(spark, data_dir).read("offers"))
-    return demand.demand_for_stocked_parts(series, offers)
+    market = Market(spark, scratch_folder(spark, "market"))
+    market.store_offers(Tables(spark, data_dir).read("offers"))
+    market.store_demand(_charts(spark, data_dir))
+    return market.stocked_demand()
 
 
 def demand_history(
@@ -88,6 +90,11 @@ def fill_demand_gaps(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return demand.gap_effect(publish(filled, scratch_folder(spark, "filled-demand")), as_of)
 
 
+def measure_chart_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far later charts correct a day's count, by the day's age when it was first shown."""
+    return revisions.measure_chart_revisions(_charts(spark, data_dir))
+
+
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each part's ratings as its charts showed them over time."""
     return rating_quality.rating_history(_charts(spark, data_dir))

@@ -207,3 +207,27 @@ SELECT part_id, min(span) FILTER (is_best) AS best_span,
 FROM (SELECT *, loss <= min(loss) OVER (PARTITION BY part_id) * (1 + 1e-9) AS is_best FROM losses)
 GROUP BY part_id
 """
+
+MEASURE_CHART_REVISIONS = """
+WITH points AS (
+    SELECT part_id, search_date, captured_at, max(searches) AS shown
+    FROM demand
+    WHERE search_date IS NOT NULL AND searches IS NOT NULL
+    GROUP BY ALL
+),
+compared AS (
+    SELECT *, first_value(shown) OVER newest_first AS final
+    FROM points
+    WINDOW newest_first AS (PARTITION BY part_id, search_date ORDER BY captured_at DESC)
+    QUALIFY row_number() OVER newest_first > 1
+)
+SELECT (captured_at::DATE - search_date)::INT AS age_days, count(*) AS points,
+       count(DISTINCT part_id) AS part_count,
+       count(*) FILTER (final > shown) AS raised_points,
+       count(*) FILTER (final < shown) AS lowered_points,
+       try_cast(sum(shown) AS BIGINT) AS shown_searches,
+       try_cast(sum(final) AS BIGINT) AS final_searches,
+       sum(shown) / nullif(sum(final), 0) AS completeness
+FROM compared
+GROUP BY age_days
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partdemand.jobs import full_run
 from partdemand.jobs import inventory as inventory_jobs
+from partdemand.jobs.market_tables import store_market, stored_market
 from partdemand.operators import cleaning, fulfilment, inventory, requests
 from partdemand.operators.joins import prefilter
 from partdemand.operators.offers import current_offers
@@ -58,10 +59,10 @@ def offers_for_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_rating(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every current offer, watched or not, with its part's rating."""
-    tables = Tables(spark, data_dir)
-    offers = current_offers(tables.read("offers"))
-    return inventory.attach_rating(offers, ratings(tables.read("demand"), as_of))
+    """Store the market in buckets, and give every current offer its part's rating from them."""
+    output = scratch_folder(spark, "market")
+    store_market(Tables(spark, data_dir), as_of, output)
+    return stored_market(spark, output).rated_offers(as_of)
 
 
 def rate_inventory(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
