@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from partdemand.sources.scratch import scoped_folder
 from partdemand.sources.store import Store
 
 
@@ -49,3 +50,9 @@ class BucketTable(Store):
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `scratch.materialize`, for a table that is then joined on its key again and again."""
+    spark, columns = rows.sparkSession, rows.schema.toNullable().toDDL()
+    return BucketTable(spark, scoped_folder(spark, "buckets"), columns, key, buckets).replace(rows)

@@ -31,6 +31,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/partdemand/{purpose}-{uuid.uuid4().hex}"
 
 
+def scoped_folder(spark: SparkSession, purpose: str) -> str:
+    """A `scratch_folder` that the enclosing `scratch_scope`, if there is one, removes again."""
+    path = scratch_folder(spark, purpose)
+    _made_in_scope.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, now, and return them without their lineage.
 
@@ -38,9 +45,8 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     planner a measured size to choose joins by. `spark` is the session to read it back in.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    path = scoped_folder(spark, purpose)
     rows.write.mode("errorifexists").parquet(path)
-    _made_in_scope.get([]).append(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _paths[table] = path
     return table
@@ -54,7 +60,7 @@ def discard(*tables: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that `materialize` itself created inside it."""
+    """On leaving the block, remove the intermediate tables that were created inside it."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
