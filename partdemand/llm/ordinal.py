@@ -6,13 +6,14 @@ chance words do not add up in a long text. It grows with the root of a feature's
 pull that chance has on its weight does.
 """
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
 
 from partdemand.llm.batches import run_starts
 
-# Each sweep lets this many features with the steepest gradient leave zero.
+# At each look, this many features with the steepest gradient leave zero, or as many as already have.
 _ENTERING = 200
 # Features of up to this many examples pay the plain penalty.
 _RARE = 16
@@ -37,13 +38,13 @@ def fit_ordinal(
     n_grades: int,
     n_features: int,
     penalty: float,
-    max_sweeps: int = 80,
     tolerance: float = 1e-2,
 ) -> OrdinalModel:
     """Maximise the penalised likelihood by Newton steps on one weight after the other.
 
     Example `owners[i]` has the feature `features[i]`. One example without features is added to each
-    grade, which keeps the thresholds finite and apart when a grade does not occur.
+    grade, which keeps the thresholds finite and apart when a grade does not occur. Sweeps go on
+    until no weight, of a feature in use or not, would move by `tolerance`.
     """
     grades = np.concatenate([grades, np.arange(n_grades)])
     seen, borders, holders = _by_feature(owners, features)
@@ -69,18 +70,19 @@ def fit_ordinal(
         scores[examples] += step
         return abs(step)
 
-    for sweep in range(max_sweeps):
+    for sweep in itertools.count():
         working = np.flatnonzero(weights)
         looks_at_all = sweep % 5 == 0
         if looks_at_all:
             slopes = (1 - sum(cumulative(slice(None)))).astype(np.float32)
             pull = np.abs(np.add.reduceat(slopes[holders], borders[:-1])) * (weights == 0) / costs
-            steepest = np.argsort(-pull, kind="stable")[:_ENTERING]
+            steepest = np.argsort(-pull, kind="stable")[: max(_ENTERING, len(working))]
             working = np.concatenate([working, steepest[pull[steepest] > 1]])
+            all_entered = np.count_nonzero(pull > 1) <= len(steepest)
         moved = max(map(improve, working), default=0.0)
         step = _threshold_step(cuts[1:-1], grades, *cumulative(slice(None)))
         cuts[1:-1] += step
-        if looks_at_all and max(moved, *np.abs(step)) < tolerance:
+        if looks_at_all and all_entered and max(moved, *np.abs(step)) < tolerance:
             break
     all_weights = np.zeros(n_features, np.float32)
     all_weights[seen] = weights

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from partdemand.llm.ordinal import fit_ordinal
@@ -10,6 +11,7 @@ from partdemand.llm.quality_classifier import (
     TOXIC,
     Training,
     grade_documents,
+    hashed_features,
     ratings_from_labels,
     train_grader,
 )
@@ -83,3 +85,41 @@ def test_thresholds_stay_in_order_when_grades_are_missing():
     fitted = fit_ordinal(owners, owners % 3, np.full(50, 3), n_grades=4, n_features=3, penalty=1.0)
     assert np.all(np.diff(fitted.thresholds) > 0)
     assert fitted.tail_probabilities(owners, owners % 3, 50)[:, 3].min() > 0.9
+
+
+def test_every_telling_feature_gets_a_weight():
+    owners = np.arange(4000 * 12)
+    features = owners % 4000
+    fitted = fit_ordinal(owners, features, features % 2, n_grades=2, n_features=4000, penalty=1.0)
+    assert (np.sign(fitted.weights) == np.where(np.arange(4000) % 2, 1, -1)).all()
+
+
+def test_the_fit_is_the_optimum_that_plain_proximal_descent_finds():
+    draw = np.random.default_rng(1)
+    has = np.concatenate([draw.random((300, 8)) < 0.3, np.zeros((3, 8), bool)])
+    grades = np.searchsorted([-1, 1], has[:300] @ np.linspace(-2, 2, 8) + draw.logistic(size=300))
+    all_grades, costs = np.append(grades, [0, 1, 2]), np.sqrt(has.sum(axis=0) / 16)
+
+    def loss(point):
+        cuts, scores = np.array([-99, *point[8:], 99]), has @ point[:8]
+        below, up_to = (1 / (1 + np.exp(scores - cuts[all_grades + step])) for step in (0, 1))
+        return -np.log(up_to - below).sum()
+
+    point = np.array([*[0.0] * 8, -1, 1])
+    for _ in range(1500):
+        point -= 0.003 * np.array([loss(point + h) - loss(point - h) for h in 1e-5 * np.eye(10)]) / 2e-5
+        point[:8] = np.sign(point[:8]) * np.maximum(np.abs(point[:8]) - 0.003 * costs, 0)
+    fitted = fit_ordinal(*np.nonzero(has), grades, 3, 8, penalty=1.0, tolerance=1e-6)
+    assert [*fitted.weights, *fitted.thresholds] == pytest.approx(point, abs=1e-3)
+
+
+def test_scores_follow_the_formula_and_a_tie_at_the_threshold_is_kept(spark, model):
+    text = graded_text(2000)[0]
+    score = sum(float(model.weights[feature]) for feature in hashed_features(pa.array([text]))[1])
+    tails = [1 / (1 + np.exp(threshold - score)) for threshold in model.thresholds]
+    rows = documents(spark, [(1, text)])
+    found = grade_documents(rows, model).first()
+    assert (found.expected_grade, found.tail_probability) == pytest.approx((sum(tails), tails[1]))
+    at_the_tie, above = found.tail_probability, np.nextafter(found.tail_probability, 2)
+    assert grade_documents(rows, model, min_probability=at_the_tie).first().kept
+    assert not grade_documents(rows, model, min_probability=above).first().kept
