@@ -6,6 +6,7 @@ threshold, the term is generalised, or removed if its generalisation still excee
 probabilities are document counts over the whole corpus.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -38,6 +39,8 @@ SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 # A term is a word without the punctuation around it.
 _TERM = re.compile(r"[^\W_](?:[^\x20\x09-\x0D]*[^\W_])?")
 _STEM_LENGTH = 3
+# A text with more circles than this is a directory. That changes the work, but not the result.
+_CROWD = 16
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,13 @@ class Policy:
     it gives away more than `max_disclosure` of its bits. Such a term is sanitised in the texts that
     mention its entity, or `everywhere`, which is safer but also changes texts that name nobody.
 
-    A pair that meets in fewer than `min_texts` different texts may do so by chance. It is judged by
-    a smoothed estimate, as if the term also stood in one more document, drawn at random.
+    Every word of a text meets that text's entities once, so the first meeting is no evidence, in a
+    corpus of any size. Each further, different text adds the pair's bits to the evidence, which
+    must make a coincidence less likely than `max_chance`.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    max_chance: float = 0.01
     protected_terms: frozenset[str] = frozenset()
     everywhere: bool = False
 
@@ -97,7 +101,8 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each `term` or stem that discloses an `entity`, with its `bits` of the `entity_bits`.
 
-    This is the table to tune a policy by. It names the entities only by a hash.
+    This is the table to tune a policy by. It names the entities only by a hash. Of those that meet
+    a term in nothing but the same directories, it has just the rarest.
     """
     mentions = _mentions(documents, policy)
     named = _named(mentions)
@@ -143,16 +148,19 @@ def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _named(mentions: DataFrame) -> DataFrame:
-    """Each text's entities, with their number of documents, `n_entity`, and their `circle`.
+    """Each text's entities that recur, with their documents, `n_entity`, and their `circle`.
 
     A circle is all entities of the very same texts. The same terms disclose them, so a long list
     of addresses is paired with its terms once and not once for each address.
     """
     named = mentions.selectExpr("text_hash", "copies", "explode(entities) AS entity")
     totals = named.groupBy("entity").agg(
-        F.sum("copies").alias("n_entity"), F.bit_xor("text_hash").alias("circle")
+        F.sum("copies").alias("n_entity"),
+        F.bit_xor("text_hash").alias("circle"),
+        F.count("*").alias("texts"),
     )
-    return stage(lookup(named.drop("copies"), totals, "entity"), "named")
+    recurring = totals.where("texts > 1").drop("texts")
+    return stage(lookup(named.drop("copies"), recurring, "entity"), "named")
 
 
 def _disclosures(
@@ -164,23 +172,55 @@ def _disclosures(
     entity_bits = F.log2(n_documents / n_entity)
     allowed = policy.max_disclosure * entity_bits
     bits = entity_bits + F.log2(n_both / n_term)
-    smoothed = entity_bits + F.log2((n_both + n_entity / n_documents) / (n_term + 1))
-    estimate = F.when(F.col("texts") < policy.min_texts, smoothed).otherwise(bits)
+    evidence = (F.col("texts") - 1) * bits
     # As n_both <= n_entity, a term that is too common is ruled out before its pairs are counted.
-    most_bits = entity_bits + F.log2(n_entity / n_term)
+    could_disclose = entity_bits + F.log2(n_entity / n_term) > allowed
 
-    held = mentions.selectExpr("text_hash", "copies", "explode(terms) AS term")
+    held = mentions.join(named, "text_hash", "left_semi")
+    held = held.selectExpr("text_hash", "copies", "explode(terms) AS term")
+    held = stage(lookup(held, _term_counts(documents, mentions), "term"), "held-terms")
     return (
-        lookup(held, _term_counts(documents, mentions), "term")
-        .join(named.drop("entity").distinct(), "text_hash")
-        .where(most_bits > allowed)
-        .groupBy("term", "circle", "n_term", "n_entity")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
-        .where(estimate > allowed)
-        .select("term", "circle", bits.alias("bits"), entity_bits.alias("entity_bits"))
+        _co_occurrences(held.where("n_term > copies"), named, could_disclose)
+        .where((bits > allowed) & (evidence > -math.log2(policy.max_chance)))
+        .groupBy("term", "circle", entity_bits.alias("entity_bits"))
+        .agg(F.max(bits).alias("bits"))
     )
 
 
+def _co_occurrences(held: DataFrame, named: DataFrame, could_disclose: Column) -> DataFrame:
+    """The documents, `n_both`, and different `texts` in which terms meet circles.
+
+    Pairing a directory's names with all its addresses would be quadratic. Circles that stand in
+    the same directories are therefore one `roster`, which meets each term there once. That count is
+    added to the pairs that also meet elsewhere. Of the other pairs only that with the roster's
+    rarest circle is given: if the term discloses any of them it discloses this one, in the same
+    texts.
+    """
+    circles = named.drop("entity").distinct()
+    directories = circles.groupBy("text_hash").count().where(F.col("count") > _CROWD)
+    circles = lookup(circles, directories.selectExpr("text_hash", "true listed"), "text_hash", "left")
+    rosters = circles.where("listed").groupBy("circle").agg(F.bit_xor("text_hash").alias("roster"))
+    circles = stage(lookup(circles, rosters, "circle", "left"), "circles")
+
+    def counted(meetings: DataFrame, *keys: str) -> DataFrame:
+        totals = F.sum("copies").alias("n_both"), F.count("*").alias("texts")
+        return meetings.groupBy("term", "n_term", "roster", *keys).agg(*totals)
+
+    listed = circles.where("listed")
+    in_lists = counted(held.join(listed.select("text_hash", "roster").distinct(), "text_hash"))
+    elsewhere = held.join(circles.where("listed IS NULL"), "text_hash").where(could_disclose)
+    further = in_lists.selectExpr("term", "roster", "n_both AS listed_both", "texts AS listed_texts")
+    in_both = (
+        counted(elsewhere, "circle", "n_entity")
+        .join(further, ["term", "roster"], "left")
+        .withColumn("n_both", F.expr("n_both + coalesce(listed_both, 0)"))
+        .withColumn("texts", F.expr("texts + coalesce(listed_texts, 0)"))
+    )
+    rarest = listed.groupBy("roster").agg(F.min(F.struct("n_entity", "circle")).alias("rarest"))
+    only_listed = lookup(in_lists, rarest.select("roster", "rarest.*"), "roster")
+    return only_listed.union(in_both.select(*only_listed.columns))
+
+
 def _term_counts(documents: DataFrame, mentions: DataFrame) -> DataFrame:
     texts = documents.select(text_of().alias("text"))
     counts = map_slices(texts, lambda: _document_counts, "term string, count bigint")

@@ -1,10 +1,14 @@
 """The operators' definitions in the plainest Python."""
 
 import hashlib
+import math
 import re
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
+import numpy as np
+
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
@@ -146,3 +150,66 @@ def trie_nodes(rows: list[tuple], branches: dict[int, tuple]) -> list[tuple]:
         )
         for path, own in members.items()
     ]
+
+
+def sanitised_spans(texts: list[str | None]) -> list[list[tuple[str, int, int]]]:
+    """Every text's spans under the default policy, from all pairs of a term and an entity."""
+    term_pattern = re.compile(r"[^\W_](?:[^\x20\x09-\x0D]*[^\W_])?")
+    copies, terms, with_term, with_entity = Counter(text or "" for text in texts), {}, {}, {}
+    for text in copies:
+        blanked = list(text)
+        for kind, start, end in identifiers(text):
+            with_entity.setdefault((kind, text[start:end].lower()), set()).add(text)
+            blanked[start:end] = " " * (end - start)
+        terms[text] = list(term_pattern.finditer("".join(blanked)))
+        for term in map(str.lower, [*term_pattern.findall(text), *(one[0] for one in terms[text])]):
+            for form in (term, f"{term[:3]}*"):
+                with_term.setdefault(form, set()).add(text)
+
+    @cache
+    def discloses(form: str, entity: tuple) -> bool:
+        both = with_term[form] & with_entity[entity]
+        n_both, n_term, n_entity = (
+            sum(map(copies.get, own)) for own in (both, with_term[form], with_entity[entity])
+        )
+        bits = math.log2(n_both * len(texts) / (n_term * n_entity))
+        is_no_chance = (len(both) - 1) * bits > math.log2(100)
+        return is_no_chance and bits > 0.9 * math.log2(len(texts) / n_entity)
+
+    def spans(text: str) -> list[tuple]:
+        named = {(kind, text[start:end].lower()) for kind, start, end in identifiers(text)}
+        added = []
+        for written in terms[text] if named else ():
+            term = written[0].lower()
+            if any(discloses(term, entity) for entity in named):
+                has_stem = len(term) > 3 and not any(discloses(f"{term[:3]}*", e) for e in named)
+                added.append(("generalised" if has_stem else "removed", *written.span()))
+        return identifiers(text) + sorted(added)
+
+    return [spans(text or "") for text in texts]
+
+
+def bounded_raking(cells: dict[tuple, float], targets: list[dict], budget: float) -> dict:
+    """Each cell's probability, with every value's factor solved exactly by bisection."""
+    tokens, rates = np.array(list(cells.values()), float), np.ones(len(cells))
+    for _ in range(150):
+        for axis, shares in enumerate(targets):
+            for value, share in shares.items():
+                own, low, high = np.array([cell[axis] == value for cell in cells]), -4.0, 4.0
+                for _ in range(35):
+                    middle = (low + high) / 2
+                    taken = tokens[own] @ np.minimum(rates[own] * 2**middle, 1)
+                    low, high = (middle, high) if taken < share * budget else (low, middle)
+                rates[own] *= 2**low
+    return dict(zip(cells, np.minimum(rates, 1)))
+
+
+def tempered_shares(cells: dict[tuple, float], axis: int, exponent: float, boost: float) -> tuple:
+    """Each value's target share, and the size of the largest sample that all values can supply."""
+    totals = Counter()
+    for cell, tokens in cells.items():
+        totals[cell[axis]] += tokens
+    largest = max(totals.values())
+    claims = {value: n * min((largest / n) ** (1 - exponent), boost) for value, n in totals.items()}
+    shares = {value: claim / sum(claims.values()) for value, claim in claims.items()}
+    return shares, min(totals[value] / share for value, share in shares.items())

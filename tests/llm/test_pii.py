@@ -1,16 +1,18 @@
 """Every name, address and number here is made up for the tests."""
 
 import math
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from partdemand.llm import pii
 from partdemand.llm.identifiers import NECESSARY_PATTERN, find_identifiers
 from partdemand.llm.pii import Policy, disclosing_terms, sanitize
 from tests.llm import brute_force
-from tests.llm.support import bag, documents, prose, with_odd_rows
+from tests.llm.support import bag, documents, prose, with_odd_rows, word
 
 PIECES = [*"@@..--+ _(a é0159", "4111 1111 ", "1111 1111", "255", "256", "1.2.", "a@b.c", "+49 30"]
 WITH_IDENTIFIERS = [
@@ -59,7 +61,7 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
         ("email", 4, 17), ("generalised", 31, 36), ("removed", 21, 29)
     ]
     assert all(row.sanitized_text == row.text for row in found[4:204])
-    assert found[-1].sanitized_text == "Ask [EMAIL] [REDACTED] [REDACTED]"
+    assert found[-1].sanitized_text == "Ask [EMAIL] about Zanthor"
 
 
 def test_disclosure_is_pointwise_mutual_information(spark):
@@ -90,15 +92,51 @@ def test_a_term_discloses_from_anywhere_in_its_text(spark):
     ]
 
 
-def test_an_entity_of_one_or_two_texts_is_judged_but_a_chance_word_stays(spark):
-    texts = ["Ask Quillway perhaps ann@a.example", "perhaps"]
-    texts += ["Ask Zanthor bob@b.example", "Zanthor bob@b.example today"]
-    others = ["Ask today"] * 3000
-    found = sorted(sanitize(documents(spark, enumerate(texts + others))).collect())
-    assert [row.sanitized_text for row in found] == [
-        "Ask [REDACTED] perhaps [EMAIL]",
-        "perhaps",
-        "Ask [REDACTED] [EMAIL]",
-        "[REDACTED] [EMAIL] today",
-        *others,
-    ]
+@pytest.mark.parametrize("size", [900, 1100, 100_000])
+def test_one_meeting_is_no_evidence_and_two_are_in_a_corpus_of_any_size(spark, side_by_side, size):
+    expected = {
+        "Please send the invoice tomorrow to ann@a.example": (
+            "Please send the invoice tomorrow to [EMAIL]"
+        ),
+        "Ask Zanthor bob@b.example": "Ask [REDACTED] [EMAIL]",
+        "Zanthor bob@b.example today": "[REDACTED] [EMAIL] today",
+    }
+
+    def check(size):
+        texts = [*expected, *["Ask today"] * (size - len(expected))]
+        changed = sanitize(documents(spark, enumerate(texts))).where("text <> sanitized_text")
+        assert dict(changed.select("text", "sanitized_text").collect()) == expected
+
+    side_by_side(check)
+
+
+def test_all_spans_equal_a_count_of_all_pairs(spark):
+    draw = random.Random(0)
+    people = [(f"{word(100 + at)}son", f"p{at}@a.example") for at in range(90)]
+
+    def page(count: int) -> str:
+        said = (one for person in draw.sample(people, count) for one in person)
+        return " ".join([prose(draw.random(), 5, 300), *(x for x in said if draw.random() < 0.8)])
+
+    texts = [page(count) for count in [60, 50, 40, 40, *[1, 2, 3] * 20, *[0] * 500]]
+    texts += [*texts[:30:3], *(f"{prose(at, 9, 4000)} footer@a.example" for at in range(300))]
+    found = sorted(sanitize(documents(spark, enumerate(texts))).collect())
+    expected = brute_force.sanitised_spans(texts)
+    assert [[span[:3] for span in row.spans] for row in found] == expected
+    assert sum(span[0] != "email" for spans in expected for span in spans) > 100
+    assert all(len(spans) == 1 for spans in expected[-300:])
+
+
+def test_a_directory_makes_pairs_in_proportion_to_its_length(spark, monkeypatch):
+    counts, co_occurrences = [], pii._co_occurrences
+
+    def counted(*arguments):
+        pairs = co_occurrences(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(pii, "_co_occurrences", counted)
+    entries = [f"{word(at)}son p{at}@a.example" for at in range(2000)]
+    texts = [" ".join(entries), ", ".join(entries), *entries]
+    found = sanitize(documents(spark, enumerate(texts))).where("doc_id = 0").first()
+    assert "son" not in found.sanitized_text and counts[0] < 4 * len(entries)
