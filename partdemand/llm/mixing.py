@@ -2,27 +2,21 @@
 
 Tokens are summed for each combination of attribute values. Iterative proportional fitting (Deming
 and Stephan, 1940) then scales these cells to one attribute's targets after the other until all
-hold, which is the mixture closest to the corpus that meets them.
+hold, which is the mixture closest to the corpus that meets them. No row is used twice: a cell that
+is asked for more than it has gives all of it, and the other cells make up for the rest.
 """
 
 import json
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partdemand.llm.frames import pack, stage, text_of, unpack
+from partdemand.llm.frames import pack, stage, unpack
 from partdemand.operators.joins import lookup
-
-# Words that point to a topic, in English, French, German and Spanish.
-TOPIC_KEYWORDS = {
-    "commerce": "price shipping checkout prix livraison preis versand precio envío",
-    "legal": "copyright license licensed rights liability licence droits lizenz licencia derechos",
-    "science": "theorem experiment hypothesis théorème hypothèse hypothese teorema hipótesis",
-    "software": "api token password database compiler logiciel passwort datenbank contraseña",
-}
-NO_TOPIC = "general"
+from partdemand.sources.scratch import discard
 
 
 @dataclass(frozen=True)
@@ -51,103 +45,177 @@ BALANCED = {
 }
 
 
-def with_topics(documents: DataFrame, keywords: Mapping[str, str] = TOPIC_KEYWORDS) -> DataFrame:
-    """Add a `topic` and an estimate `n_tokens`, the number of runs of letters and digits.
+@dataclass(frozen=True)
+class Raking:
+    """How large the sample is, and how exactly it is fitted.
 
-    The topic is the one with the most distinct keywords in the text, the first by name on a tie.
-    A text without any, a null one too, has `NO_TOPIC`. Columns of these names are replaced.
+    It has `token_budget` expected tokens. By default that is `fill` times the size at which the
+    scarcest value would be used up; the slack lets the cells meet all targets together. So the size
+    follows from the totals of whole values, and no rare combination of them can shrink it.
+
+    Sweeps end when one moves at most `tolerance` of the sample, or after `max_sweeps`. The targets
+    are met if no share is then off by more than `max_error`. Up to `max_task_cells` cells are
+    summed in one task without a shuffle; more are grouped and joined.
     """
-    words = F.regexp_extract_all(F.lower(text_of()), F.lit(r"[\p{L}\p{N}]+"), 0)
-    found = pack(documents, words=words).select(
-        "row",
-        F.size("words").cast("bigint").alias("n_tokens"),
-        F.array_intersect("words", F.lit(" ".join(keywords.values()).split())).alias("hits"),
-    )
-    scores = [
-        F.struct(
-            (-F.size(F.array_intersect("hits", F.lit(own.split())))).alias("order"),
-            F.lit(topic).alias("topic"),
-        )
-        for topic, own in keywords.items()
-    ]
-    topic = F.when(F.size("hits") > 0, F.array_min(F.array(*scores))["topic"]).otherwise(NO_TOPIC)
-    return unpack(found, {"topic": topic, "n_tokens": F.col("n_tokens")})
+
+    token_budget: float | None = None
+    fill: float = 0.9
+    tolerance: float = 1e-5
+    max_sweeps: int = 1000
+    max_error: float = 1e-3
+    max_task_cells: int = 100_000
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """Each `cell` of `cells` has a value for each of the `columns`, and a sampling `probability`.
+
+    `shares` lists each `column` and `value` with its `tokens`, `target_share` and `achieved_share`
+    of the `token_budget`. `error` is their largest difference, and `settled` is false if the sweeps
+    ran out while the cells were still moving.
+    """
+
+    columns: Sequence[str]
+    cells: DataFrame
+    shares: DataFrame
+    token_budget: float
+    error: float
+    settled: bool
+
+
+class TargetsNotMet(UserWarning):
+    """The sample is a compromise. `Mixture.shares` tells where it falls short."""
 
 
 def mix_to_targets(
     documents: DataFrame,
     targets: Mapping[str, Target] = BALANCED,
-    token_budget: float | None = None,
+    raking: Raking = Raking(),
     seed: int = 0,
 ) -> DataFrame:
+    """`calibrate` a mixture on the documents, and `sample` them by it."""
+    return sample(documents, calibrate(documents, targets, raking), seed)
+
+
+def calibrate(
+    documents: DataFrame, targets: Mapping[str, Target] = BALANCED, raking: Raking = Raking()
+) -> Mixture:
+    """Rake the `n_tokens` of all documents to the targets of the named columns.
+
+    Null is a value like any other. Targets can contradict each other, as when a source has only
+    one language. The mixture then meets the last of them, and `TargetsNotMet` is warned of.
+    """
+    cells = _with_cell(documents, list(targets)).groupBy("cell").agg(F.sum("tokens").alias("tokens"))
+    fitted, budget, settled = _rake(cells.where("tokens > 0"), list(targets.values()), raking)
+    shares = (
+        fitted.select("*", F.posexplode("cell").alias("axis", "value"))
+        .groupBy(F.get(F.lit(list(targets)), "axis").alias("column"), "value")
+        .agg(
+            F.sum("tokens").alias("tokens"),
+            F.max(F.get("targets", "axis")).alias("target_share"),
+            F.try_divide(F.expr("sum(tokens * probability)"), F.lit(budget)).alias("achieved_share"),
+        )
+    )
+    error = shares.selectExpr("max(abs(achieved_share - target_share))").first()[0] or 0.0
+    if error > raking.max_error:
+        reason = "the corpus cannot meet all targets" if settled else "raking has not converged"
+        warnings.warn(f"A token share is off by {error:.4f}: {reason}.", TargetsNotMet, stacklevel=2)
+    cells = fitted.select("cell", "tokens", "probability")
+    return Mixture(list(targets), cells, shares, budget, error, settled)
+
+
+def sample(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add each row's calibrated `probability` and whether it is `sampled`, replacing such columns.
 
-    `documents` has `doc_id`, `n_tokens` and the columns that `targets` names, where null is a value
-    like any other. The sample is the largest that meets the targets without using a row twice, or
-    has `token_budget` expected tokens if that is less. Rows whose token count is null or not
-    positive have probability 0. The draw is a hash of these columns and the seed, so it is the same
-    in every run and for repeated rows. An empty table stays empty.
+    Rows whose token count is null or not positive have probability 0, as have those of an unknown
+    cell. The draw is a hash of `doc_id`, the cell, the count and the seed, so it is the same in
+    every run and for repeated rows. An empty table stays empty.
     """
-    cell = F.array(*(F.col(name).cast("string") for name in targets))
-    rows = pack(documents, cell=cell, tokens=F.greatest("n_tokens", F.lit(0)))
-    cells = rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    rates = rake(cells, list(targets.values())).selectExpr("cell", "share / tokens AS rate")
-    highest = rates.agg(F.max("rate")).first()[0] or 1.0
-    budget = 1 / highest if token_budget is None else min(token_budget, 1 / highest)
-
-    probability = F.when(F.col("tokens") > 0, F.round(F.col("rate") * budget, 9)).otherwise(0.0)
+    rows = _with_cell(documents, mixture.columns)
+    probability = F.expr("coalesce(if(tokens > 0, probability, NULL), 0D)")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "cell", "tokens"), 11) / 2**53
     return unpack(
-        lookup(rows, rates, "cell", "left"),
+        lookup(rows, mixture.cells.drop("tokens"), "cell", "left"),
         {"probability": probability, "sampled": draw < probability},
     )
 
 
-def rake(
-    cells: DataFrame,
-    targets: Sequence[Target],
-    tolerance: float = 1e-4,
-    max_sweeps: int = 60,
-    max_task_cells: int = 100_000,
-) -> DataFrame:
-    """Give each `cell`, an array with a value for each target, its `share` of the sample's tokens.
+def _with_cell(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cell = F.array(*(F.col(name).cast("string") for name in columns))
+    return pack(documents, cell=cell, tokens=F.greatest("n_tokens", F.lit(0)))
 
-    Sweeps end when one changes no share by more than `tolerance` of itself, or after `max_sweeps`.
-    Targets that contradict each other end in a compromise that meets the last of them. Up to
-    `max_task_cells` cells are summed in one task without a shuffle; more are grouped and joined.
-    """
-    cells = stage(cells.select("cell", "tokens"), "cells")
-    few = cells.count() <= max_task_cells
-    sweeps_per_plan = 4 if few else 1
 
-    def with_total(rows: DataFrame, column: str, axis: int, name: str) -> DataFrame:
-        # Inside an array, null joins with null.
-        keyed = rows.withColumn("value", F.expr(f"array(cell[{axis}])"))
-        if few:
-            total = F.expr(f"sum({column}) OVER (PARTITION BY value)")
-            return keyed.coalesce(1).withColumn(name, total).drop("value")
-        totals = keyed.groupBy("value").agg(F.sum(column).alias(name))
-        return lookup(keyed, totals, "value").drop("value")
+def _rake(
+    cells: DataFrame, targets: Sequence[Target], raking: Raking
+) -> tuple[DataFrame, float, bool]:
+    """The cells with their `targets` and `probability`, the budget, and whether they settled.
 
+    A cell's `rate` is a product of one factor for each of its values. Its probability is that rate,
+    but at most 1.
+    """
+    cells = stage(cells, "cells")
+    few = cells.count() <= raking.max_task_cells
+    sweeps_per_plan = 4 if few else 1
     for axis in range(len(targets)):
-        cells = with_total(cells, "tokens", axis, f"margin_{axis}")
-    fitted = _with_target_shares(stage(cells, "margins"), targets)
-    for sweep in range(1, max_sweeps + 1):
-        fitted = fitted.withColumn("before", F.col("share"))
+        cells = _with_totals(cells, axis, few, {f"margin_{axis}": "sum(tokens)"})
+    cells = _with_target_shares(stage(cells, "margins"), targets)
+    supplies = (f"try_divide(margin_{axis}, targets[{axis}])" for axis in range(len(targets)))
+    largest, total = cells.selectExpr(f"min(least({', '.join(supplies)}, NULL))", "sum(tokens)").first()
+    budget = raking.fill * (largest or 0) if raking.token_budget is None else raking.token_budget
+
+    rate = F.lit(budget / (total or 1))
+    fitted = cells.select("cell", "tokens", "targets", rate.alias("rate"))
+    stored, settled = [], False
+    for sweep in range(1, raking.max_sweeps + 1):
+        fitted = fitted.withColumn("before", F.expr("least(rate, 1)"))
         for axis in range(len(targets)):
-            scaled = f"coalesce(try_divide(share * targets[{axis}], total), 0) AS share"
-            fitted = with_total(fitted, "share", axis, "total")
-            fitted = fitted.selectExpr("cell", "tokens", "targets", "before", scaled)
+            fitted = _scaled(fitted, axis, few, budget)
         if sweep % sweeps_per_plan == 0:
             fitted = stage(fitted, "raking")
-            change = fitted.selectExpr("max(abs(try_divide(share, before) - 1))").first()[0]
-            if (change or 0) <= tolerance:
+            discard(*stored)
+            stored = [fitted]
+            moved = fitted.selectExpr("sum(tokens * abs(least(rate, 1) - before))").first()[0]
+            if settled := (moved or 0) <= raking.tolerance * budget:
                 break
-    return fitted.select("cell", "tokens", "share")
+    return fitted.withColumn("probability", F.expr("round(least(rate, 1), 9)")), budget, settled
+
+
+def _scaled(cells: DataFrame, axis: int, few: bool, budget: float) -> DataFrame:
+    """Scale each value's rates towards its target, as far as can be done without passing it.
+
+    The cells that are not `full` close the gap. Downwards that holds only until the lowest full
+    cell starts to give way too.
+    """
+    totals = {
+        "full": "sum(if(rate >= 1, tokens, 0))",
+        "free": "sum(if(rate < 1, tokens * rate, 0))",
+        "lowest_full": "min(if(rate >= 1, rate, NULL))",
+    }
+    wanted = f"targets[{axis}] * {float(budget)}D"
+    by_free_cells = f"try_divide({wanted} - `full`, free)"
+    factor = f"""if(
+        {wanted} >= `full` + free,
+        coalesce({by_free_cells}, 1),
+        least({wanted} / (`full` + free), greatest({by_free_cells}, 1 / lowest_full)))"""
+    # Under contradicting targets some rates grow without end.
+    rate = F.expr(f"least(rate * least({factor}, 1E100), 1E100)")
+    return _with_totals(cells, axis, few, totals).withColumn("rate", rate).drop(*totals)
+
+
+def _with_totals(cells: DataFrame, axis: int, few: bool, totals: Mapping[str, str]) -> DataFrame:
+    """Add aggregates over all cells that have the same value on the axis."""
+    # Inside an array, null joins with null.
+    value = f"array(cell[{axis}])"
+    if few:
+        windows = (f"{total} OVER (PARTITION BY {value}) AS `{n}`" for n, total in totals.items())
+        return cells.coalesce(1).selectExpr("*", *windows)
+    keyed = cells.withColumn("value", F.expr(value))
+    summed = keyed.groupBy("value").agg(*(F.expr(total).alias(n) for n, total in totals.items()))
+    return lookup(keyed, summed, "value").drop("value")
 
 
 def _with_target_shares(cells: DataFrame, targets: Sequence[Target]) -> DataFrame:
-    """Each cell's `targets`, the share due to its value on each axis, and a first `share`."""
+    """Add each cell's `targets`: the share that is due to its value on each axis."""
     named = [_named_share(target, F.col("cell")[axis]) for axis, target in enumerate(targets)]
     margins = [F.col(f"margin_{axis}") for axis in range(len(targets))]
     free_margins = [F.when(F.isnull(share), margin) for share, margin in zip(named, margins)]
@@ -166,8 +234,7 @@ def _with_target_shares(cells: DataFrame, targets: Sequence[Target]) -> DataFram
         left = max(1 - all_named, 0.0) if all_free else 0.0
         share = F.coalesce(named[axis], free[axis] * left / (all_free or 1.0))
         shares.append(share / (all_named + left or 1.0))
-    first_share = F.col("tokens").cast("double").alias("share")
-    return cells.select("cell", "tokens", F.array(*shares).alias("targets"), first_share)
+    return cells.withColumn("targets", F.array(*shares))
 
 
 def _named_share(target: Target, value: Column) -> Column:

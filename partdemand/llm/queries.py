@@ -18,6 +18,7 @@ from partdemand.llm import (
     sentence_pieces,
     substring_dedup,
     token_counts,
+    topics,
     warc,
 )
 from partdemand.llm.frames import stage
@@ -88,10 +89,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance and draw in a sample that balances source, language and topic."""
-    described = mixing.with_topics(read_table(spark, data_dir, "documents"))
-    narrow = described.select("doc_id", *mixing.BALANCED, "n_tokens")
-    return mixing.mix_to_targets(stage(narrow, "topics"))
+    """Each document's chance and draw in a sample that balances source, language and topic.
+
+    `share_error` is the most by which any value's expected share of tokens misses its target.
+    """
+    described = topics.with_terms(read_table(spark, data_dir, "documents"))
+    described = stage(described.select("doc_id", "source", "lang", "n_tokens", "terms"), "terms")
+    labelled = topics.with_topics(described, topics.learn_topics(described))
+    labelled = stage(labelled.select("doc_id", *mixing.BALANCED, "n_tokens"), "topics")
+    mixture = mixing.calibrate(labelled)
+    return mixing.sample(labelled, mixture).withColumn("share_error", F.lit(mixture.error))
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from partdemand.llm.mixing import Target, mix_to_targets, rake, with_topics
-from tests.llm.support import bag, documents, table, with_clashing_columns
+from partdemand.llm import topics
+from partdemand.llm.frames import stage
+from partdemand.llm.mixing import Raking, Target, TargetsNotMet, calibrate, mix_to_targets
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, bag, prose, table, with_clashing_columns
 
 SCHEMA = "doc_id bigint, source string, lang string, topic string, n_tokens bigint"
-CELLS = "cell array<string>, tokens bigint"
+CELLS = "source string, lang string, n_tokens bigint"
 
 
 def corpus() -> list[tuple]:
@@ -33,7 +36,7 @@ def shares(rows: list, column: str, weight: str) -> dict:
     return {value: tokens / totals.total() for value, tokens in totals.items() if tokens}
 
 
-def test_all_three_margins_are_met_by_the_largest_sample(spark):
+def test_all_three_margins_are_met_by_a_sample_near_the_largest(spark):
     targets = {
         "source": Target(exponent=0),
         "lang": Target({"en": 0.5, "fr": 0.3}),
@@ -50,14 +53,16 @@ def test_all_three_margins_are_met_by_the_largest_sample(spark):
         assert shares(rows, column, "probability") == pytest.approx(expected, abs=1e-3)
         assert shares(rows, column, "sampled") == pytest.approx(expected, abs=0.02)
     assert len(rows) == len(corpus()) and {row.cell for row in rows} == {"mine"}
-    assert max(row.probability for row in rows) == 1
+    supply = min(sum(row.n_tokens for row in rows if row.source == name) for name in ("books", None))
+    taken = sum((row.n_tokens or 0) * row.probability for row in rows)
+    assert taken == pytest.approx(0.9 * 3 * supply) and max(row.probability for row in rows) <= 1
     assert not any(row.probability or row.sampled for row in rows if not row.n_tokens)
 
 
 def test_a_budget_is_met_and_the_draw_does_not_depend_on_partitions(spark):
     targets = {"lang": Target({"de": 0}, exponent=0, max_boost=1.2)}
     first, second = (
-        mix_to_targets(table(spark, corpus(), SCHEMA, parts), targets, 100_000).collect()
+        mix_to_targets(table(spark, corpus(), SCHEMA, parts), targets, Raking(100_000)).collect()
         for parts in (1, 5)
     )
     assert bag(first) == bag(second)
@@ -75,30 +80,66 @@ def test_raking_equals_the_textbook_loop(spark, side_by_side, max_task_cells):
         fitted *= wanted[1] / fitted.sum(axis=0)
 
     def check(max_task_cells):
-        cells = table(spark, [(list(map(str, at)), n) for at, n in np.ndenumerate(tokens)], CELLS)
-        targets = [Target({str(at): share for at, share in enumerate(own)}) for own in wanted]
-        raked = sorted(rake(cells, targets, 1e-3, max_task_cells=max_task_cells).collect())
-        assert [row.share for row in raked] == pytest.approx(fitted.ravel(), rel=1e-3)
+        cells = table(spark, [(*map(str, at), n) for at, n in np.ndenumerate(tokens)], CELLS)
+        named = [Target({str(at): share for at, share in enumerate(own)}) for own in wanted]
+        raking = Raking(10, tolerance=1e-4, max_task_cells=max_task_cells)
+        raked = sorted(calibrate(cells, dict(zip(cells.columns, named)), raking).cells.collect())
+        found = [row.tokens * row.probability / 10 for row in raked]
+        assert found == pytest.approx(fitted.ravel(), rel=1e-3)
 
     side_by_side(check)
 
 
-def test_contradicting_targets_end_at_the_last_one(spark):
-    cells = table(spark, [(["web", "en"], 10), (["books", "fr"], 10)], CELLS)
-    raked = rake(cells, [Target({"web": 0.9}), Target({"en": 0.2})]).collect()
-    assert {row.cell[1]: row.share for row in raked} == pytest.approx({"en": 0.2, "fr": 0.8})
-
-
-def test_topics_come_from_keywords(spark):
-    texts = [
-        None, "", "pricey apis", "API: token, price", "Price; theorem", "x " * 500_000 + "Lizenz"
-    ]
-    found = with_topics(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
-    assert [(row.topic, row.n_tokens) for row in found] == [
-        ("general", 0),
-        ("general", 0),
-        ("general", 2),
-        ("software", 3),
-        ("commerce", 2),
-        ("legal", 500_001),
-    ]
+def test_sparse_correlated_cells_fill_up_as_in_an_exact_solution(spark):
+    cells = {("web", "en"): 9000, ("web", "fr"): 400, ("web", "de"): 3, ("books", "fr"): 1500}
+    cells |= {("books", "en"): 600, ("news", "de"): 900, ("news", "en"): 250, ("news", "fr"): 40}
+    wanted = [{"web": 0.4, "books": 0.38, "news": 0.22}, {"en": 0.52, "fr": 0.31, "de": 0.17}]
+    rows = table(spark, [(*cell, tokens) for cell, tokens in cells.items()], CELLS)
+    mixture = calibrate(rows, dict(zip(rows.columns, map(Target, wanted))), Raking(5250))
+    expected = brute_force.bounded_raking(cells, wanted, 5250)
+    found = {tuple(row.cell): row.probability for row in mixture.cells.collect()}
+    assert found == pytest.approx(expected, abs=5e-3) and 1 in found.values()
+    assert mixture.settled and mixture.error < 1e-3
+
+
+def test_one_document_in_a_rare_cell_does_not_shrink_the_sample(spark):
+    rows = [(at, *(("web", "en") if at % 10 else ("books", "fr")), "a", 100) for at in range(10_000)]
+    with pytest.warns(TargetsNotMet, match="cannot meet"):
+        before, after = (
+            mix_to_targets(table(spark, rows + extra, SCHEMA)).where("sampled").count()
+            for extra in ([], [(-1, "books", "en", "a", 100)])
+        )
+    assert before > 5000 and after == pytest.approx(before, rel=0.01)
+
+
+def test_contradicting_targets_end_at_the_last_one_and_are_reported(spark):
+    cells = table(spark, [("web", "en", 10), ("books", "fr", 10)], CELLS)
+    targets = {"source": Target({"web": 0.9}), "lang": Target({"en": 0.2})}
+    with pytest.warns(TargetsNotMet, match="off by 0.7000"):
+        mixture = calibrate(cells, targets)
+    assert {row.value: row[3:] for row in mixture.shares.collect()} == {
+        "web": pytest.approx((0.9, 0.2)),
+        "books": pytest.approx((0.1, 0.8)),
+        "en": pytest.approx((0.2, 0.2)),
+        "fr": pytest.approx((0.8, 0.8)),
+    }
+    with pytest.warns(TargetsNotMet, match="not converged"):
+        assert not calibrate(cells, targets, Raking(max_sweeps=1)).settled
+
+
+def test_planted_topics_are_found_across_languages(spark):
+    def text(doc_id: int) -> str:
+        subject = (f"t{doc_id % 3}{one}" for one in prose(doc_id, 20, 100).split())
+        filler = (f"l{doc_id % 2}{one}" for one in prose(-doc_id, 100, 400).split())
+        return " ".join([*subject, *filler])
+
+    rows = [(doc_id, text(doc_id), [None, "en"][doc_id % 2]) for doc_id in range(900)]
+    rows += [(None, odd, "xx") for odd in [*ODD_TEXTS, "x " * 500_000 + "y"]]
+    texts = with_clashing_columns(table(spark, rows, "doc_id bigint, text string, lang string"))
+    described = stage(topics.with_terms(texts).drop("text"), "terms")
+    found = topics.with_topics(described, topics.learn_topics(described)).collect()
+
+    subjects = {(row.topic, row.doc_id % 3) for row in found if row.doc_id is not None}
+    assert len(subjects) == len(dict(subjects)) and len(found) == len(rows)
+    assert all((row.topic == topics.NO_TOPIC) == (row.n_tokens == 0) for row in found)
+    assert max(row.n_tokens for row in found) == 500_001

@@ -9,7 +9,7 @@ from partdemand.llm.queries import PIECE_MODEL, tokenizer_path
 from tests.llm.support import ODD_TEXTS, edited, prose, table, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string"
-ORIGINAL, COPY, NEAR_COPY, TOXIC, PERSONAL = range(1000, 1005)
+ORIGINAL, COPY, NEAR_COPY, TOXIC, PERSONAL, LONG = range(1000, 1006)
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +24,7 @@ def outputs(spark, tmp_path_factory) -> list[list]:
         TOXIC: prose("toxic", 80) + " zorgish",
         PERSONAL: prose("personal", 80) + " ann@a.example",
         None: prose("no id", 80),
+        LONG: prose("long", 20_000, 300),
     }
     rows = [
         (doc_id, text, ("en", None)[at % 2], "web" if at % 9 else None, len(text or ""), "mine")
@@ -50,6 +51,7 @@ def test_the_classifier_drops_toxic_documents_and_keeps_clean_ones(outputs):
     toxic = {TOXIC, *range(0, 400, 5)}
     assert not toxic & set(ids(outputs[1]))
     assert {*range(400), ORIGINAL, COPY, NEAR_COPY, PERSONAL, None} - toxic <= set(ids(outputs[1]))
+    assert LONG in ids(outputs[3])
 
 
 def test_one_document_of_each_group_stays(outputs):

@@ -1,5 +1,7 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from partdemand.llm import queries, queries_sql
+from partdemand.llm import mixing, queries, queries_sql
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.support import bag
@@ -69,7 +71,20 @@ def near_duplicates(rows, data_dir):
 def balanced_mixture(rows, data_dir):
     assert bag(row[:1] for row in rows) == bag(read(data_dir, columns=["doc_id"]))
     chances, drawn = np.array([(row.probability, row.sampled) for row in rows]).T
-    assert chances.max() == 1 and drawn.mean() == pytest.approx(chances.mean(), abs=0.05)
+    assert drawn.mean() == pytest.approx(chances.mean(), abs=0.05)
+    cells, counted = Counter(), [row for row in rows if row.n_tokens]
+    for row in counted:
+        cells[row[1:4]] += row.n_tokens
+    shares, supplies = zip(
+        *(
+            brute_force.tempered_shares(cells, axis, target.exponent, target.max_boost)
+            for axis, target in enumerate(mixing.BALANCED.values())
+        )
+    )
+    expected = brute_force.bounded_raking(cells, shares, 0.9 * min(supplies))
+    assert {row[1:4]: row.probability for row in counted} == pytest.approx(expected, abs=1e-3)
+    topics = Counter(row.topic for row in rows)
+    assert rows[0].share_error < 1e-3 and max(topics.values()) < 0.5 * len(rows)
 
 
 def document_grades(rows, data_dir):
@@ -100,12 +115,13 @@ def piece_round_trips(rows, data_dir):
 
 def personal_data(rows, data_dir):
     texts = dict(read(data_dir))
+    all_spans = dict(zip(texts, brute_force.sanitised_spans(list(texts.values()))))
     assert len(rows) == len(texts)
     for row in rows:
         spans = brute_force.identifiers(texts[row.doc_id])
         kinds, listed = [span[0] for span in spans], ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
         assert row[1:6] == (*map(kinds.count, ("email", "ip", "card", "phone")), sha256(listed))
-        assert row.spans.startswith(listed) and bool(row.spans) == bool(spans)
+        assert row.spans == ",".join(f"{k}:{a}:{b}" for k, a, b in all_spans[row.doc_id])
 
 
 CHECKS = [
