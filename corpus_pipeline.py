@@ -8,7 +8,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partdemand.llm import jaccard_join, mixing, pii, quality_classifier, sentence_pieces
+from partdemand.functions.common import with_computed_once
+from partdemand.llm import jaccard_join, mixing, pii, quality_classifier, sentence_pieces, topics
 from partdemand.llm.frames import pack, stage, unpack
 from partdemand.llm.queries import PIECE_MODEL, read_table, tokenizer_path
 from partdemand.session import get_session
@@ -52,8 +53,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null source or language is a value of its own. A text without letters or digits has no tokens
     and is never drawn.
     """
-    described = mixing.with_topics(_exposing(docs, "doc_id", "text", "source", "lang"))
-    return unpack(mixing.mix_to_targets(described.drop("text")).where("sampled"))
+    described = topics.with_terms(_exposing(docs, "doc_id", "text", "source", "lang")).drop("text")
+    summary = stage(described.drop("row"), "terms")
+    model = topics.learn_topics(summary)
+    mixture = mixing.calibrate(topics.with_topics(summary, model))
+    sampled = mixing.sample(topics.with_topics(described, model), mixture)
+    # A plain filter would be pushed down as a copy of the expressions that read the text.
+    return unpack(with_computed_once(sampled, "sampled", "sampled").where("sampled"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
