@@ -21,6 +21,10 @@ from partdemand.sources.scratch import discard
 N_TERMS = 1 << 13
 NO_TOPIC = "none"
 
+# A position is rounded to so many steps either side of zero. The sum over all terms of a text then
+# fits in 21 bits, and one addition of longs serves three axes.
+_STEPS, _AXIS_BITS, _AXES_PER_LONG = 127, 21, 3
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -41,7 +45,7 @@ def with_terms(documents: DataFrame) -> DataFrame:
     return unpack(pack(documents, words=words), counted)
 
 
-def learn_topics(described: DataFrame, n_axes: int = 4, passes: int = 4) -> TopicModel:
+def learn_topics(described: DataFrame, n_axes: int = 3, passes: int = 4) -> TopicModel:
     """Fit twice `n_axes` topics to all rows of a stored table with `lang` and `terms`.
 
     A null language is one of its own, and a repeated row counts each time.
@@ -78,19 +82,27 @@ def with_topics(described: DataFrame, model: TopicModel) -> DataFrame:
 
 
 def _language() -> Column:
-    """Inside an array, null joins with null."""
-    return F.array(F.col("lang").cast("string"))
+    """As a hash, null joins with null, and grouping by it is fast."""
+    return F.xxhash64(F.col("lang").cast("string"))
 
 
 def _place(positions: np.ndarray) -> Column:
     """The mean position of a row's `terms` on each axis; null without terms."""
-    table = F.from_json(F.lit(json.dumps(positions.round(4).tolist())), "array<array<double>>")
+    step = float(np.abs(positions).max()) / _STEPS
+    levels = np.rint(positions / step).astype(np.int64) + _STEPS
+    shifts = np.arange(len(levels)) % _AXES_PER_LONG * _AXIS_BITS
+    packed = np.add.reduceat(levels << shifts[:, None], np.flatnonzero(shifts == 0))
+    table = F.from_json(F.lit(json.dumps(packed.tolist())), "array<array<bigint>>")
+
+    def total(by_term: Column) -> Column:
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate("terms", zero, lambda so_far, term: so_far + F.get(by_term, term))
 
-    def mean(axis: Column) -> Column:
-        total = F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + F.get(axis, term))
-        return F.try_divide(total, F.size("terms"))
+    def means(total: Column) -> Column:
+        sums = (F.shiftright(total, n * _AXIS_BITS) % 2**_AXIS_BITS for n in range(_AXES_PER_LONG))
+        return F.array(*((F.try_divide(one, F.size("terms")) - _STEPS) * step for one in sums))
 
-    return F.transform(table, mean)
+    return F.slice(F.flatten(F.transform(F.transform(table, total), means)), 1, len(levels))
 
 
 def _term_totals(described: DataFrame, positions: np.ndarray) -> DataFrame:
@@ -98,9 +110,10 @@ def _term_totals(described: DataFrame, positions: np.ndarray) -> DataFrame:
     axes = range(len(positions))
     placed = described.select(_language().alias("language"), "terms", _place(positions).alias("at"))
     return (
-        placed.withColumn("term", F.explode("terms"))
+        placed.selectExpr("language", "terms", *(f"at[{a}] AS at_{a}" for a in axes))
+        .withColumn("term", F.explode("terms"))
         .groupBy("language", "term")
-        .agg(F.count("*").alias("texts"), *(F.expr(f"sum(at[{a}]) AS total_{a}") for a in axes))
+        .agg(F.count("*").alias("texts"), *(F.expr(f"sum(at_{a}) AS total_{a}") for a in axes))
     )
 
 
