@@ -2,17 +2,18 @@
 
 Each query has a beam of the nearest nodes that it has met. In every step, the nodes that are new to
 the beam are joined with the graph, and their neighbours are measured in the shards that hold them.
+Vectors and links are stored in buckets and stay where they are; only the requests are shuffled.
 The width that a table needs is found by holding a sample of the queries against brute force.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+import warnings
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -26,28 +27,35 @@ from partdemand.llm.batches import (
     places_in_runs,
     run_starts,
     slices,
+    sorted_distinct,
     to_batch,
 )
 from partdemand.llm.frames import stage
-from partdemand.llm.nn_descent import GraphIndex, as_matrix, shard_of, usable_vectors
+from partdemand.llm.nn_descent import Graph, as_matrix, usable_vectors
 from partdemand.operators.joins import lookup
+from partdemand.sources.scratch import discard
 
 _BEAM = "array<struct<distance: double, node: bigint, fresh: boolean>>"
 _BEAMS = f"query bigint, beam {_BEAM}"
 _CHUNK_VALUES = 1 << 18
 # The chance that a sample passes a beam that is too narrow for the queries as a whole.
 _SAMPLING_RISK = 0.01
+# Queries are searched in blocks of one for so many nodes, which bounds the requests to a shard.
+_NODES_PER_QUERY, _MIN_BLOCK = 80, 2000
+# Distances that differ by less than this share are equal but for rounding.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class Beam:
     """How widely a query searches.
 
-    It starts from its own vector, if that is indexed, and the nearest of `entries` fixed random
-    nodes. It ends when a step changes none of its results and at most `min_renewal` of its beam.
+    It starts from its own vector, if that is indexed, and the nearest of `entries` nodes that it
+    draws by hash. It ends when a step changes no result and at most `min_renewal` of its beam.
 
-    `width` and `entries` are doubled until up to `sample` queries show a recall of `min_recall`.
-    If there are more queries than that, the sample must exceed it by Hoeffding's margin.
+    `width` and `entries` are doubled, and `min_renewal` is halved, until up to `sample` queries
+    show a recall of `min_recall`. If there are more queries than that, the sample must exceed it
+    by Hoeffding's margin.
     """
 
     width: int = 200
@@ -57,81 +65,112 @@ class Beam:
     sample: int = 1000
 
 
-def search(index: GraphIndex, queries: DataFrame, k: int = 10, beam: Beam = Beam()) -> DataFrame:
+def search(
+    index: Sequence[Graph], queries: DataFrame, k: int = 10, beam: Beam = Beam()
+) -> DataFrame:
     """The `k` nearest rows found for each of the `queries` (vec_id, embedding).
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the Euclidean distance in double
-    precision. Ties go to the smaller id. Rows with the query's own id are no candidates, and a
-    repeated row counts once. A query that could not be indexed itself has no results. With fewer
-    than `k` candidates it gets them all, and with none, no rows. Other columns are ignored.
+    precision. Ties among the rows found go to the smaller id. The candidates are all rows of the
+    query's length that have another id, and a repeated row counts once. A query that could not be
+    indexed itself has no results. With fewer than `k` candidates it gets them all, and with none,
+    no rows. Other columns are ignored.
 
-    The `beam` is widened until it reaches its recall. At worst every node becomes an entry, which
-    makes the search exact even where the graph falls into separate parts.
+    The `beam` is widened until it reaches its recall, with a warning should even the widest fail.
     """
-    asked = stage(_usable_queries(index, queries).distinct(), "queries")
-    drawn = _draw(asked, beam.sample)
-    truth = stage(_true_nearest(index, drawn, k), "true-nearest")
-    probes, needed = asked, beam.min_recall
-    if asked.count() > len(drawn):
-        probes = asked.where(F.col("query_id").isin([row.query_id for row in drawn]))
-        needed = min(needed + math.sqrt(-math.log(_SAMPLING_RISK) / (2 * len(drawn))), 1.0)
-
-    while True:
-        results = stage(_search_with(index, probes, k, beam), "nearest")
-        recall = _recall(truth, results)
-        if recall is None or recall >= needed or beam.entries >= index.nodes.count():
-            return results if probes is asked else _search_with(index, asked, k, beam)
-        beam = replace(beam, width=2 * max(beam.width, k + 1), entries=2 * max(beam.entries, 1))
+    nothing = queries.sparkSession.range(0).selectExpr(
+        "id AS query_id", "int(id) AS rank", "id AS vec_id", "double(id) AS score"
+    )
+    found = (part for graph in index for part in _search_graph(graph, queries, k, beam))
+    return reduce(lambda results, more: results.union(more), found, nothing.limit(0))
 
 
 def measure_recall(
-    index: GraphIndex, queries: DataFrame, results: DataFrame, k: int = 10, sample: int = 1000
+    index: Sequence[Graph], queries: DataFrame, results: DataFrame, k: int = 10, sample: int = 1000
 ) -> float | None:
     """The share of the true `k` nearest rows that `results` hold, or None without any.
 
-    Up to `sample` queries, drawn by hash, are compared with all rows, a block at a time.
+    A row that is as near as the last true one counts as true. Up to `sample` queries of each
+    length, drawn by hash, are compared with all rows, a block at a time.
     """
-    return _recall(_true_nearest(index, _draw(_usable_queries(index, queries), sample), k), results)
+    truths = [_true_nearest(one, _draw(_usable_queries(one, queries), sample), k) for one in index]
+    return _recall(reduce(lambda some, more: some.union(more), truths), results) if truths else None
 
 
-def _usable_queries(index: GraphIndex, queries: DataFrame) -> DataFrame:
-    usable = usable_vectors(queries).where(F.size("vector") == index.dimensions)
+def _usable_queries(graph: Graph, queries: DataFrame) -> DataFrame:
+    usable = usable_vectors(queries).where(F.size("vector") == graph.dimensions)
     return usable.toDF("query_id", "vector", "query")
 
 
-def _search_with(index: GraphIndex, asked: DataFrame, k: int, beam: Beam) -> DataFrame:
+def _search_graph(graph: Graph, queries: DataFrame, k: int, beam: Beam) -> list[DataFrame]:
+    asked = stage(_usable_queries(graph, queries).distinct(), "queries")
+    n_asked, drawn = asked.count(), _draw(asked, beam.sample)
+    if not drawn:
+        return []
+    truth = stage(_true_nearest(graph, drawn, k), "true-nearest")
+    probes, needed = asked, beam.min_recall
+    if n_asked > len(drawn):
+        probes = asked.where(F.col("query_id").isin([row.query_id for row in drawn]))
+        needed = min(needed + math.sqrt(-math.log(_SAMPLING_RISK) / (2 * len(drawn))), 1.0)
+
+    while True:
+        results = stage(_search_with(graph, probes, k, beam), "nearest")
+        recall = _recall(truth, results)
+        if recall is None or recall >= needed:
+            break
+        if min(beam.width, beam.entries) > graph.n_nodes:
+            warnings.warn(f"The widest beam has a recall of only {recall:.3f}.", stacklevel=2)
+            break
+        width, renewal = 2 * max(beam.width, k + 1), beam.min_renewal / 2
+        beam = replace(beam, width=width, entries=2 * beam.entries, min_renewal=renewal)
+    if probes is asked:
+        return [results]
+    blocks = math.ceil(n_asked / max(graph.n_nodes / _NODES_PER_QUERY, _MIN_BLOCK))
+    block = F.pmod(F.xxhash64("query"), F.lit(blocks))
+    return [_search_with(graph, asked.where(block == n), k, beam) for n in range(blocks)]
+
+
+def _search_with(graph: Graph, asked: DataFrame, k: int, beam: Beam) -> DataFrame:
     """One search, with the `beam` as it is."""
-    entries = [row.node for row in index.nodes.select("node").orderBy("node").take(beam.entries)]
-    start = F.array_union(F.array("query"), F.lit(np.array(entries, np.int64)))
+    entries = f"transform(sequence(1, {beam.entries}), draw -> xxhash64(query, draw))"
     empty = F.array().cast(_BEAM).alias("beam")
     searching = asked.dropDuplicates(["query"]).select("query", "vector", empty)
-    requests = searching.withColumn("nodes", start)
-
-    width, finished = k + 1, []
-    while True:
-        beams = stage(_advance(index, searching, requests, width), "beams")
-        width = max(beam.width, k + 1)
-        fresh = F.filter("beam", lambda met: met["fresh"])["node"]
-        has_new_results = F.array_contains(F.slice("beam.fresh", 1, k + 1), True)
-        goes_on = has_new_results | (F.size(fresh) > beam.min_renewal * width)
-        finished.append(beams.where(~goes_on))
-        searching = beams.where(goes_on)
-        if searching.isEmpty():
-            return _ranked(index, asked, reduce(lambda done, more: done.union(more), finished), k)
+    requests = searching.withColumn("nodes", F.expr(f"array_prepend({entries}, query)"))
+
+    # A finished beam keeps its nearest nodes, one more than `k`, and all that tie with them.
+    last = F.coalesce(F.get("beam.distance", k), F.lit(np.inf)) * (1 + _ROUNDING)
+    nearest = F.filter(_as_seen(), lambda met: met["distance"] <= F.col("last")).alias("beam")
+    fresh = F.filter("beam", lambda met: met["fresh"])["node"]
+    has_new_results = F.array_contains(F.slice("beam.fresh", 1, k + 1), True)
+    width = max(beam.width, k + 1)
+    goes_on = has_new_results | (F.size(fresh) > beam.min_renewal * width)
+
+    beams = stage(_advance(graph, searching, requests, k + 1), "beams")
+    while not (searching := beams.where(goes_on)).isEmpty():
         requests = (
             searching.select("query", F.explode(fresh).alias("node"))
-            .join(index.links, "node")
+            .repartition(graph.n_shards, "node")
+            .join(graph.links.hint("shuffle_hash"), "node")
             .groupBy("query")
             .agg(F.flatten(F.collect_list("neighbours")).alias("nodes"))
             .join(searching, "query")
         )
+        finished = beams.where(~goes_on).withColumn("last", last).select("query", "vector", nearest)
+        advanced = _advance(graph, searching, requests, width)
+        earlier, beams = beams, stage(advanced.union(finished), "beams")
+        discard(earlier)
+    return _ranked(graph, asked, beams, k)
+
+
+def _as_seen() -> Column:
+    return F.transform("beam", lambda met: met.withField("fresh", F.lit(False)))
 
 
 def _draw(asked: DataFrame, sample: int) -> list[Row]:
     return asked.dropDuplicates(["query_id"]).orderBy(F.xxhash64("query_id")).take(sample)
 
 
-def _true_nearest(index: GraphIndex, drawn: list[Row], k: int) -> DataFrame:
+def _true_nearest(graph: Graph, drawn: list[Row], k: int) -> DataFrame:
     def nearest_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for block in slices(batches, "vector"):
             ids, vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"]).astype(float)
@@ -145,18 +184,20 @@ def _true_nearest(index: GraphIndex, drawn: list[Row], k: int) -> DataFrame:
                     yield query_id, ids[best], scores[best]
 
     schema = "query_id bigint, vec_id bigint, score double"
-    return _top(map_to_rows(index.rows.distinct(), nearest_by_block, schema), ["query_id"], k)
+    return _top(map_to_rows(graph.rows.distinct(), nearest_by_block, schema), ["query_id"], k)
 
 
 def _recall(truth: DataFrame, results: DataFrame) -> float | None:
-    hits = results.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
-    marked = truth.join(hits, ["query_id", "vec_id"], "left")
-    return marked.selectExpr("avg(coalesce(hit, 0))").first()[0]
+    wanted = truth.groupBy("query_id").agg(F.count("*").alias("n"), F.max("score").alias("last"))
+    is_hit = F.col("score") <= F.col("last") * (1 + _ROUNDING)
+    hits = wanted.join(results, "query_id", "left").groupBy("query_id", "n")
+    counted = hits.agg(F.count_if(is_hit).alias("hits"))
+    return counted.selectExpr("sum(least(hits, n)) / sum(n)").first()[0]
 
 
-def _advance(index: GraphIndex, beams: DataFrame, requests: DataFrame, width: int) -> DataFrame:
+def _advance(graph: Graph, beams: DataFrame, requests: DataFrame, width: int) -> DataFrame:
     """Measure the `nodes` that each query asks for. Those that enter its beam are `fresh`."""
-    split = partial(_split_by_shard, n_shards=index.n_shards)
+    split = partial(_split_by_shard, n_shards=graph.n_shards)
     routed = map_slices(
         requests.selectExpr(
             "query",
@@ -168,16 +209,15 @@ def _advance(index: GraphIndex, beams: DataFrame, requests: DataFrame, width: in
         "shard int, query bigint, vector array<double>, nodes array<bigint>, reach double",
         by="nodes",
     )
-    stored = index.nodes.withColumn("shard", shard_of("node", index.n_shards))
-    measured = (
-        stored.unionByName(routed, allowMissingColumns=True)
-        .repartitionById(index.n_shards, "shard")
-        .sortWithinPartitions(F.asc_nulls_last("node"))
-        .mapInArrow(partial(_measure, width=width, layout=arrow_schema(_BEAMS)), _BEAMS)
-    )
-    seen = F.transform("beam", lambda met: met.withField("fresh", F.lit(False)))
+    layout = arrow_schema(_BEAMS)
+
+    def measure(shard: pa.Table, parcels: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_measure(shard, parcels, width, layout), layout)
+
+    by_shard = routed.repartition(graph.n_shards, "shard").groupBy("shard")
+    measured = graph.nodes.groupBy("shard").cogroup(by_shard).applyInArrow(measure, _BEAMS)
     return (
-        beams.withColumn("beam", seen)
+        beams.withColumn("beam", _as_seen())
         .unionByName(measured, allowMissingColumns=True)
         .groupBy("query")
         .agg(
@@ -199,36 +239,33 @@ def _split_by_shard(requests: pa.RecordBatch, n_shards: int) -> Columns:
 
 
 def _measure(
-    batches: Iterable[pa.RecordBatch], width: int, layout: pa.Schema
+    shard: pa.Table, requests: pa.Table, width: int, layout: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Hold a shard's nodes, which come first and in order, and stream the requests past them."""
-    stored, nodes, vectors = [], None, None
-    for batch in slices(batches, "nodes"):
-        if batch["query"].null_count:
-            stored.append(batch.filter(pc.is_null(batch["query"])))
-        requests = batch.filter(pc.is_valid(batch["query"]))
-        if not len(requests) or not stored:
-            continue
-        if nodes is None:
-            shard = pa.concat_batches(stored)
-            nodes, vectors = shard["node"].to_numpy(), as_matrix(shard["vector"])
-        yield to_batch(_nearest_requested(requests, nodes, vectors, width), layout)
+    if len(shard):
+        shard = shard.sort_by("node")
+        nodes, vectors = shard["node"].to_numpy(), as_matrix(shard["vector"].combine_chunks())
+        for batch in slices(requests.to_batches(), "nodes"):
+            yield to_batch(_nearest_requested(batch, nodes, vectors, width), layout)
 
 
 def _nearest_requested(
     requests: pa.RecordBatch, nodes: np.ndarray, vectors: np.ndarray, width: int
 ) -> Columns:
-    """Each request's nearest nodes within its `reach`, by squared distance."""
-    wanted, owners = requests["nodes"].flatten().to_numpy(), list_owners(requests["nodes"])
-    at = np.searchsorted(nodes, wanted) % len(nodes)
+    """Each request's nearest nodes within its `reach`, by squared distance.
+
+    A number that is no node stands for the next one that is, which is how entries are drawn.
+    """
+    at = np.searchsorted(nodes, requests["nodes"].flatten().to_numpy()) % len(nodes)
+    pairs = sorted_distinct(list_owners(requests["nodes"]) * len(nodes) + at)
+    owners, at = np.divmod(pairs, len(nodes))
+    wanted = nodes[at]
     asking, distances = as_matrix(requests["vector"]), np.empty(len(wanted))
     step = max(_CHUNK_VALUES // vectors.shape[1], 1)
     for start in range(0, len(wanted), step):
         gaps = vectors[at[start : start + step]] - asking[owners[start : start + step]]
         distances[start : start + step] = np.einsum("ij,ij->i", gaps, gaps)
 
-    in_reach = distances < requests["reach"].to_numpy()[owners]
-    near = np.flatnonzero(in_reach & (nodes[at] == wanted))
+    near = np.flatnonzero(distances < requests["reach"].to_numpy()[owners])
     near = near[np.lexsort((distances[near], owners[near]))]
     near = near[places_in_runs(owners[near]) < width]
     starts = run_starts(owners[near])
@@ -241,12 +278,11 @@ def _nearest_requested(
     }
 
 
-def _ranked(index: GraphIndex, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
-    """Go from the nearest nodes, and all that tie with them, to the rows with those vectors."""
-    last = F.coalesce(F.get("beam.distance", k), F.lit(np.inf)) * (1 + 1e-9)
-    nearest = beams.select("query", last.alias("last"), F.inline("beam")).where("distance <= last")
+def _ranked(graph: Graph, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
+    """Go from the nodes of the finished beams to the rows with those vectors."""
+    nearest = beams.select("query", F.inline("beam"))
     place = F.dense_rank().over(Window.partitionBy("node").orderBy("vec_id"))
-    rows = index.rows.withColumn("place", place).where(F.col("place") <= k + 1).distinct()
+    rows = graph.rows.withColumn("place", place).where(F.col("place") <= k + 1).distinct()
     found = lookup(nearest, rows.withColumnRenamed("vector", "found"), "node")
     scored = lookup(asked, found, "query").withColumn("score", _distance("vector", "found"))
     return _top(scored, ["query_id", "query"], k).select("query_id", "rank", "vec_id", "score")

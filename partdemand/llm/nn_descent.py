@@ -6,7 +6,7 @@ each node's best. A task takes one shard of the pivots and gets each vector that
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -26,6 +26,8 @@ from partdemand.llm.batches import (
     to_batch,
 )
 from partdemand.llm.frames import stage
+from partdemand.operators.joins import prefilter
+from partdemand.sources.bucket_tables import in_buckets
 from partdemand.sources.scratch import discard
 
 # The vectors of one shard hold about this many numbers.
@@ -41,28 +43,31 @@ _GRAPH = f"{_LISTS}, fresh array<boolean>"
 class Descent:
     """How the graph is built.
 
-    Each node keeps `degree` neighbours, and starts with the best from two random groups of about
-    `start_group` nodes. Passes end when one renews less than `min_renewal` of the graph.
+    Each node keeps `degree` neighbours, and starts with the best from two random groups. A group
+    has a sixteenth of the nodes, but about `start_group` at most and twice the degree at least.
+    Passes go on until one renews at most `min_renewal` of the graph.
     """
 
     degree: int = 32
     start_group: int = 2048
     min_renewal: float = 0.02
-    max_passes: int = 30
 
 
 @dataclass(frozen=True)
-class GraphIndex:
+class Graph:
     """Equal vectors are one node, so a crowd of copies cannot fill anybody's neighbour list."""
 
     rows: DataFrame
     """Every usable row: `vec_id`, `vector` and its `node`."""
     nodes: DataFrame
-    """Each `node` and its `vector`."""
+    """Each `node` and its `vector`, bucketed by `shard`."""
     links: DataFrame
-    """Each `node` and its nearest `neighbours`, whichever of the two chose the other."""
+    """Each `node` and its nearest `neighbours` in either direction, bucketed by node."""
     dimensions: int
+    n_nodes: int
     n_shards: int
+    renewals: Sequence[float]
+    """The share of the edges that each pass replaced."""
 
 
 class Edges(NamedTuple):
@@ -105,42 +110,55 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return usable.selectExpr("bigint(vec_id)", "embedding AS vector", "xxhash64(embedding) AS node")
 
 
-def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> GraphIndex:
-    """Index every usable row of `embeddings` (vec_id, embedding) that has the commonest length."""
+def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> list[Graph]:
+    """Index every usable row of `embeddings` (vec_id, embedding).
+
+    Only vectors of one length have a distance, so each length that occurs gets a graph of its own.
+    """
     rows = stage(usable_vectors(embeddings), "vectors")
-    lengths = rows.groupBy(F.size("vector").alias("length")).count()
-    dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    rows = rows.where(F.size("vector") == dimensions)
-    nodes = stage(rows.select("node", "vector").dropDuplicates(["node"]), "nodes")
-    n_groups = max(math.ceil(n_rows / descent.start_group), 1)
-    cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_rows * dimensions / _SHARD_VALUES), min(cores, n_groups))
+    lengths = sorted(length for (length,) in rows.select(F.size("vector")).distinct().collect())
+    return [_build_graph(rows.where(F.size("vector") == n), n, descent) for n in lengths]
 
-    graph = _graph_of(_start_lists(nodes, n_groups, descent.degree), n_shards, descent.degree)
-    for _ in range(descent.max_passes):
-        earlier, graph = graph, _improved(graph, nodes, n_shards, descent.degree)
+
+def _build_graph(rows: DataFrame, dimensions: int, descent: Descent) -> Graph:
+    nodes = stage(rows.select("node", "vector").dropDuplicates(["node"]), "nodes")
+    n_nodes, degree = nodes.count(), descent.degree
+    n_groups = math.ceil(n_nodes / max(min(n_nodes / 16, descent.start_group), 2 * degree))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_nodes * dimensions / _SHARD_VALUES), min(cores, n_groups))
+
+    graph = _graph_of(_start_lists(nodes, n_groups, n_shards, degree), n_shards, degree)
+    renewals = []
+    while not renewals or renewals[-1] > descent.min_renewal:
+        earlier, graph = graph, _improved(graph, nodes, n_shards, degree)
         discard(earlier)
         renewal = graph.selectExpr("sum(size(array_remove(fresh, false))) / sum(size(fresh))")
-        if (renewal.first()[0] or 0) <= descent.min_renewal:
-            break
+        renewals.append(renewal.first()[0] or 0.0)
 
-    links = _surroundings(graph, descent.degree).groupBy("pivot").agg(F.collect_list("node"))
-    links = stage(links.toDF("node", "neighbours"), "links")
-    return GraphIndex(rows, nodes, links, dimensions, n_shards)
+    links = _surroundings(_both_ways(graph), degree).groupBy("pivot").agg(F.collect_list("node"))
+    links = in_buckets(links.toDF("node", "neighbours"), "node", n_shards)
+    stored = in_buckets(nodes.withColumn("shard", shard_of("node", n_shards)), "shard", n_shards)
+    discard(graph, nodes)
+    return Graph(rows, stored, links, dimensions, n_nodes, n_shards, renewals)
 
 
-def _start_lists(nodes: DataFrame, n_groups: int, degree: int) -> DataFrame:
+def _start_lists(nodes: DataFrame, n_groups: int, n_shards: int, degree: int) -> DataFrame:
     groups = F.array(*(2 * F.pmod(F.xxhash64("node", F.lit(i)), n_groups) + i for i in (0, 1)))
     grouped = nodes.withColumn("group", F.explode(groups))
-    nearest = partial(_nearest_in_group, degree=degree)
-    lists = _per_shard(grouped, F.col("group"), 2 * n_groups, nearest, _LISTS)
+    nearest = partial(_nearest_in_groups, degree=degree)
+    lists = _per_shard(grouped, shard_of("group", n_shards), n_shards, nearest, _LISTS)
     return lists.withColumn("is_old", F.lit(False))
 
 
 def _improved(graph: DataFrame, nodes: DataFrame, n_shards: int, degree: int) -> DataFrame:
-    """One pass. A node travels, as a guest, to the shards of the pivots that it is next to."""
+    """One pass. A node travels, as a guest, to the shards of the pivots that it is next to.
+
+    A pivot without a fresh edge has nobody to introduce, and its edges are left at the scan.
+    """
+    edges = _both_ways(graph)
+    active = stage(edges.where("fresh").select("pivot").distinct(), "active-pivots")
     guests = (
-        _surroundings(graph, degree)
+        _surroundings(*prefilter([edges], active, "pivot"), degree)
         .groupBy(shard_of("pivot", n_shards).alias("shard"), "node")
         .agg(F.collect_list(F.struct("pivot", "fresh")).alias("hosts"))
         .selectExpr("shard", "node", "hosts.pivot AS pivots", "hosts.fresh")
@@ -150,7 +168,10 @@ def _improved(graph: DataFrame, nodes: DataFrame, n_shards: int, degree: int) ->
     introduce = partial(_introduce_neighbours, degree=degree)
     found = _per_shard(guests.join(known, "node"), F.col("shard"), n_shards, introduce, _LISTS)
     old = graph.drop("fresh").withColumn("is_old", F.lit(True))
-    return _graph_of(old.unionByName(found.withColumn("is_old", F.lit(False))), n_shards, degree)
+    lists = old.unionByName(found.withColumn("is_old", F.lit(False)))
+    improved = _graph_of(lists, n_shards, degree)
+    discard(active)
+    return improved
 
 
 def _graph_of(lists: DataFrame, n_shards: int, degree: int) -> DataFrame:
@@ -166,12 +187,15 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _surroundings(graph: DataFrame, degree: int) -> DataFrame:
-    """Each `pivot`'s nearest `node`s along edges of either direction. The cut keeps hubs small."""
+def _both_ways(graph: DataFrame) -> DataFrame:
     edges = graph.selectExpr("node", "inline(arrays_zip(neighbours, distances, fresh))")
-    both_ways = edges.selectExpr(
+    return edges.selectExpr(
         "stack(2, node, neighbours, neighbours, node) AS (pivot, node)", "distances", "fresh"
     )
+
+
+def _surroundings(both_ways: DataFrame, degree: int) -> DataFrame:
+    """Each `pivot`'s nearest `node`s along edges of either direction. The cut keeps hubs small."""
     place = F.row_number().over(Window.partitionBy("pivot").orderBy("distances", "node", "fresh"))
     # A mutual edge takes two places until the repeats are merged.
     nearest = both_ways.withColumn("place", place).where(F.col("place") <= 3 * degree)
@@ -206,16 +230,16 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.abs(distances, out=distances)
 
 
-def _nearest_in_group(group: pa.RecordBatch, degree: int) -> Columns:
-    group = group.sort_by("node")
-    nodes, vectors = group["node"].to_numpy(), as_matrix(group["vector"])
-    count, parts = min(degree, len(nodes) - 1), []
-    for own in np.array_split(np.arange(len(nodes)), math.ceil(len(nodes) ** 2 / _CHUNK_PAIRS)):
-        distances = _squared_distances(vectors[own], vectors)
-        distances[np.arange(len(own)), own] = np.nan
+def _nearest_in_groups(groups: pa.RecordBatch, degree: int) -> Columns:
+    groups = groups.sort_by([("group", "ascending"), ("node", "ascending")])
+    nodes, vectors, parts = groups["node"].to_numpy(), as_matrix(groups["vector"]), []
+    for own in np.split(np.arange(len(nodes)), run_starts(groups["group"].to_numpy())[1:]):
+        count = min(degree, len(own) - 1)
+        distances = _squared_distances(vectors[own], vectors[own])
+        np.fill_diagonal(distances, np.nan)
         best = np.argpartition(distances, count)[:, :count]
         lengths = np.take_along_axis(distances, best, 1)
-        parts.append(Edges(own.repeat(count), best.ravel(), lengths.ravel()))
+        parts.append(Edges(own.repeat(count), own[best.ravel()], lengths.ravel()))
     return Edges.joined(parts).as_lists(nodes, nodes)
 
 

@@ -1,11 +1,14 @@
 import math
+import re
 
 import numpy as np
 import pytest
 
+from partdemand.llm import graph_search
 from partdemand.llm.graph_search import Beam, measure_recall, search
 from partdemand.llm.nn_descent import Descent, build_index
 from tests.llm.support import table, with_clashing_columns
+from tests.support import recorded_plans
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 
@@ -32,6 +35,7 @@ def descent_finds_what_its_start_groups_miss(spark):
         found[pair] == pytest.approx(truth[pair], rel=1e-14) for pair in found.keys() & truth
     )
     assert measure_recall(index, queries, results) == pytest.approx(recall)
+    assert index[0].renewals[0] > 0.5 and index[0].renewals[-1] <= 0.02
 
 
 def recall_from_a_narrow_beam(spark, **settings) -> float:
@@ -72,6 +76,31 @@ def fewer_candidates_than_asked_for(spark):
     assert sorted(map(tuple, results.collect())) == [(0, 1, 1, 0.0), (1, 1, 0, 0.0)]
 
 
+def each_length_is_searched_among_its_own(spark):
+    embeddings = table(spark, [(0, [1.0]), (1, [3.0]), (2, [1.0, 1.0]), (3, [4.0, 5.0])], SCHEMA)
+    results = search(build_index(embeddings), embeddings.where("vec_id % 2 = 0"))
+    assert sorted(map(tuple, results.collect())) == [(0, 1, 1, 2.0), (2, 1, 3, 5.0)]
+
+
+def test_tied_vectors_need_no_widening_and_no_stored_vector_is_shuffled(spark, monkeypatch):
+    embeddings = table(spark, enumerate(np.eye(600).tolist()), SCHEMA)
+    index, searches, search_with = build_index(embeddings), [], graph_search._search_with
+
+    def recorded(*arguments):
+        with recorded_plans(spark) as plans:
+            results = search_with(*arguments)
+        searches.append("".join(plans))
+        return results
+
+    monkeypatch.setattr(graph_search, "_search_with", recorded)
+    results = sorted(search(index, embeddings.where("vec_id = 0")).collect())
+    assert [row.score for row in results] == [math.sqrt(2)] * 10
+    assert [row.vec_id for row in results] == sorted(row.vec_id for row in results)
+    (plans,) = searches
+    exchanged = re.findall(r"Exchange\nInput (.*)", plans)
+    assert exchanged and not [one for one in exchanged if re.search("node#.*(vector|neighb)", one)]
+
+
 @pytest.mark.parametrize(
     "case",
     [
@@ -80,6 +109,7 @@ def fewer_candidates_than_asked_for(spark):
         a_sample_sets_the_beam_for_all_queries,
         odd_vectors_take_no_part_and_ties_go_to_the_smaller_id,
         fewer_candidates_than_asked_for,
+        each_length_is_searched_among_its_own,
     ],
 )
 def test_search(spark, side_by_side, case):
