@@ -105,7 +105,7 @@ def calibrate(
     Null is a value like any other. Targets can contradict each other, as when a source has only
     one language. The mixture then meets the last of them, and `TargetsNotMet` is warned of.
     """
-    cells = _with_cell(documents, list(targets)).groupBy("cell").agg(F.sum("tokens").alias("tokens"))
+    cells = _with_cell(documents, list(targets)).groupBy("cell").agg(F.expr("sum(tokens) tokens"))
     fitted, budget, settled = _rake(cells.where("tokens > 0"), list(targets.values()), raking)
     shares = (
         fitted.select("*", F.posexplode("cell").alias("axis", "value"))
@@ -113,13 +113,13 @@ def calibrate(
         .agg(
             F.sum("tokens").alias("tokens"),
             F.max(F.get("targets", "axis")).alias("target_share"),
-            F.try_divide(F.expr("sum(tokens * probability)"), F.lit(budget)).alias("achieved_share"),
+            F.expr(f"try_divide(sum(tokens * probability), {float(budget)}D) AS achieved_share"),
         )
     )
     error = shares.selectExpr("max(abs(achieved_share - target_share))").first()[0] or 0.0
     if error > raking.max_error:
         reason = "the corpus cannot meet all targets" if settled else "raking has not converged"
-        warnings.warn(f"A token share is off by {error:.4f}: {reason}.", TargetsNotMet, stacklevel=2)
+        warnings.warn(TargetsNotMet(f"A share is off by {error:.4f}: {reason}."), stacklevel=2)
     cells = fitted.select("cell", "tokens", "probability")
     return Mixture(list(targets), cells, shares, budget, error, settled)
 
@@ -160,7 +160,8 @@ def _rake(
         cells = _with_totals(cells, axis, few, {f"margin_{axis}": "sum(tokens)"})
     cells = _with_target_shares(stage(cells, "margins"), targets)
     supplies = (f"try_divide(margin_{axis}, targets[{axis}])" for axis in range(len(targets)))
-    largest, total = cells.selectExpr(f"min(least({', '.join(supplies)}, NULL))", "sum(tokens)").first()
+    scarcest = f"min(least({', '.join(supplies)}, NULL))"
+    largest, total = cells.selectExpr(scarcest, "sum(tokens)").first()
     budget = raking.fill * (largest or 0) if raking.token_budget is None else raking.token_budget
 
     rate = F.lit(budget / (total or 1))

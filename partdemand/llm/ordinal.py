@@ -13,7 +13,7 @@ import numpy as np
 
 from partdemand.llm.batches import run_starts
 
-# At each look, this many features with the steepest gradient leave zero, or as many as already have.
+# At each look this many features with the steepest gradient leave zero, or as many as have so far.
 _ENTERING = 200
 # Features of up to this many examples pay the plain penalty.
 _RARE = 16

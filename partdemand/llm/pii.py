@@ -198,7 +198,8 @@ def _co_occurrences(held: DataFrame, named: DataFrame, could_disclose: Column) -
     """
     circles = named.drop("entity").distinct()
     directories = circles.groupBy("text_hash").count().where(F.col("count") > _CROWD)
-    circles = lookup(circles, directories.selectExpr("text_hash", "true listed"), "text_hash", "left")
+    directories = directories.selectExpr("text_hash", "true AS listed")
+    circles = lookup(circles, directories, "text_hash", "left")
     rosters = circles.where("listed").groupBy("circle").agg(F.bit_xor("text_hash").alias("roster"))
     circles = stage(lookup(circles, rosters, "circle", "left"), "circles")
 
@@ -209,7 +210,7 @@ def _co_occurrences(held: DataFrame, named: DataFrame, could_disclose: Column) -
     listed = circles.where("listed")
     in_lists = counted(held.join(listed.select("text_hash", "roster").distinct(), "text_hash"))
     elsewhere = held.join(circles.where("listed IS NULL"), "text_hash").where(could_disclose)
-    further = in_lists.selectExpr("term", "roster", "n_both AS listed_both", "texts AS listed_texts")
+    further = in_lists.selectExpr("term", "roster", "n_both listed_both", "texts listed_texts")
     in_both = (
         counted(elsewhere, "circle", "n_entity")
         .join(further, ["term", "roster"], "left")

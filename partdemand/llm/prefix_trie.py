@@ -284,4 +284,5 @@ def with_end_digests(trie: Trie) -> DataFrame:
         .sortWithinPartitions(*NODE, "chunk")
     )
     found = batches.map_to_rows(chunks, digests, "conv_id bigint, depth bigint, ends_sha256 string")
-    return trie.nodes.join(found, NODE, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+    of_nothing = hashlib.sha256().hexdigest()
+    return trie.nodes.join(found, NODE, "left").fillna({"ends_sha256": of_nothing})

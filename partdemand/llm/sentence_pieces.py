@@ -107,6 +107,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add, or replace, the `text` that each row's `ids` decode to.
 
     Null ids are skipped and a null list is empty. An id that the model lacks fails the job.
+    Rows are decoded independently and whole, however long, and an empty table stays empty.
     """
     content = Path(model_path).read_bytes()
 

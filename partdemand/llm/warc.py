@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partdemand.llm.batches import map_to_rows, slices, tuples
-from partdemand.llm.frames import stage, text_of
+from partdemand.llm.frames import pack, stage, text_of, unpack
 from partdemand.llm.warc_records import (
     BLANK_LINE,
     DamagedRecord,
@@ -149,11 +149,16 @@ def _field_safe(url: str | None) -> str | None:
     return url and re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), url)
 
 
+def _open_files(uri: str) -> tuple[FileSystem, str]:
+    """Arrow knows S3 by another scheme than Hadoop does."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 def _write_archive(
     folder: str, name: str, members: Iterator[bytes], max_bytes: int
 ) -> tuple[str, int, int]:
     """Take members until the file is full."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = _open_files(folder)
     files.create_dir(path)
     unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
     n_records = n_bytes = 0
@@ -183,11 +188,12 @@ def read_warc(archives: DataFrame, with_content: bool = True, strict: bool = Tru
 
     `payload_bytes` and `payload_digest` describe the full payload, also for a revisit, whose own
     `payload` is null. Without `with_content`, `fields` and `payload` are null in every row.
+    A null path is skipped and a repeated one is read each time. An empty table gives no rows.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for (uri,) in tuples(batches):
-            files, path = FileSystem.from_uri(uri)
+            files, path = _open_files(uri)
             with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as archive:
                 for record in read_records(archive):
                     if strict and record.error:
@@ -217,11 +223,15 @@ def _describe(record: Record) -> tuple:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Fill in the `payload` of each revisit from a response with its digest, if there is one."""
+    """Fill in the `payload` of each revisit from a response with its digest, if there is one.
+
+    Every row stays, repeated ones too, and so does every other column. An empty table stays empty.
+    """
     stored = (
         records.where("record_type = 'response'")
         .groupBy("payload_digest")
         .agg(F.first("payload").alias("stored"))
     )
-    filled = lookup(records, stored, "payload_digest", "left")
-    return filled.withColumn("payload", F.coalesce("payload", "stored")).select(*records.columns)
+    rows = pack(records, payload_digest=F.col("payload_digest"))
+    filled = lookup(rows, stored, "payload_digest", "left")
+    return unpack(filled, {"payload": F.coalesce("row.payload", "stored")})

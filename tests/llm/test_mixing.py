@@ -53,7 +53,7 @@ def test_all_three_margins_are_met_by_a_sample_near_the_largest(spark):
         assert shares(rows, column, "probability") == pytest.approx(expected, abs=1e-3)
         assert shares(rows, column, "sampled") == pytest.approx(expected, abs=0.02)
     assert len(rows) == len(corpus()) and {row.cell for row in rows} == {"mine"}
-    supply = min(sum(row.n_tokens for row in rows if row.source == name) for name in ("books", None))
+    supply = min(sum(row.n_tokens for row in rows if row.source == one) for one in ("books", None))
     taken = sum((row.n_tokens or 0) * row.probability for row in rows)
     assert taken == pytest.approx(0.9 * 3 * supply) and max(row.probability for row in rows) <= 1
     assert not any(row.probability or row.sampled for row in rows if not row.n_tokens)
@@ -103,7 +103,8 @@ def test_sparse_correlated_cells_fill_up_as_in_an_exact_solution(spark):
 
 
 def test_one_document_in_a_rare_cell_does_not_shrink_the_sample(spark):
-    rows = [(at, *(("web", "en") if at % 10 else ("books", "fr")), "a", 100) for at in range(10_000)]
+    cells = [("books", "fr"), *[("web", "en")] * 9]
+    rows = [(at, *cells[at % 10], "a", 100) for at in range(10_000)]
     with pytest.warns(TargetsNotMet, match="cannot meet"):
         before, after = (
             mix_to_targets(table(spark, rows + extra, SCHEMA)).where("sampled").count()

@@ -14,7 +14,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def trie_of(spark, rows, branches=None, **options):
-    turns = with_clashing_columns(table(spark, rows, TURNS).selectExpr("*", "1 AS ref", "2 AS depth"))
+    turns = with_clashing_columns(table(spark, rows, TURNS).selectExpr("*", "1 ref", "2 depth"))
     if branches is not None:
         listed = [(conv_id, *choice) for conv_id, choice in branches.items()]
         branches = table(spark, listed * 2, "conv_id bigint, base_id bigint, head_turns int")
@@ -28,7 +28,7 @@ def nodes_of(trie):
 def random_conversations(seed, count=60):
     draw = random.Random(seed)
     rows = [
-        (conv_id, draw.choice([turn, turn, turn, 2, None]), draw.choice(["user"] * 5 + [None]), text)
+        (conv_id, draw.choice([turn] * 3 + [2, None]), draw.choice(["user"] * 5 + [None]), text)
         for conv_id in range(-5, count)
         for turn, text in enumerate(draw.choices(["a", "a", "a", "é😀", "", None], k=conv_id % 9))
     ]

@@ -107,7 +107,8 @@ def test_the_fit_is_the_optimum_that_plain_proximal_descent_finds():
 
     point = np.array([*[0.0] * 8, -1, 1])
     for _ in range(1500):
-        point -= 0.003 * np.array([loss(point + h) - loss(point - h) for h in 1e-5 * np.eye(10)]) / 2e-5
+        rises = np.array([loss(point + step) - loss(point - step) for step in 1e-5 * np.eye(10)])
+        point -= 0.003 * rises / 2e-5
         point[:8] = np.sign(point[:8]) * np.maximum(np.abs(point[:8]) - 0.003 * costs, 0)
     fitted = fit_ordinal(*np.nonzero(has), grades, 3, 8, penalty=1.0, tolerance=1e-6)
     assert [*fitted.weights, *fitted.thresholds] == pytest.approx(point, abs=1e-3)

@@ -107,3 +107,12 @@ def test_damage_fails_a_strict_job(spark, tmp_path):
     assert bag(errors) == {(None,): 1, ("warc-block-digest does not match",): 1}
     with pytest.raises(PythonException, match="does not match"):
         warc.read_warc(archives).collect()
+
+
+def test_repeated_empty_and_clashing_input_to_the_readers(written):
+    twice = warc.read_warc(written[1].union(written[1])).selectExpr("*", "'mine' AS stored")
+    rows = warc.resolve_revisits(twice).collect()
+    assert bag((row.page_id, bytes(row.payload).decode(), row.stored) for row in rows) == bag(
+        (page_id, html or "", "mine") for page_id, _, html in PAGES * 2
+    )
+    assert warc.resolve_revisits(warc.read_warc(written[1].limit(0))).collect() == []
