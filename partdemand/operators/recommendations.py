@@ -2,11 +2,11 @@
 
 Brokers are never compared in pairs. MinHash (Broder, 1997) sorts them into peer groups, several
 times over, and two brokers meet the more often the more their lists overlap. Stock is then
-counted by group. A broker whom that leaves short, such as a small one among large peers, also hears
-from everyone who stocks one of its parts.
+counted by group. A broker whom that leaves short, such as a small one among large peers, gets the
+hottest parts of everyone who stocks one of its own.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.operators import scoring
@@ -40,36 +40,63 @@ def recommend_parts(offers: DataFrame, ratings: DataFrame, count: int = 5) -> Da
     """The best `count` hot parts for each broker, among those that it does not stock.
 
     The `score` is the highest smoothed share of any of the broker's groups that stocks the part:
-    `peers` out of `group_size`. Ties go to the higher rating. Parts on the `basis` 'similar_list'
-    come first, and the places left go to those on the basis 'shared_part'. A broker that shares no
-    part with any other gets nothing.
+    `peers` out of `group_size`. Parts on the `basis` 'similar_list' come first, by score and then
+    by rating. The places left go, by rating, to those on the basis 'shared_part'. A broker that
+    shares no part with any other gets nothing.
     """
     links = materialize(stock_lists(offers), "stock-lists")
     hot_links = materialize(lookup(links, ratings.where(scoring.is_hot()), "part_id"), "hot-stock")
     peers = materialize(peer_groups(links), "peer-groups")
-    close = _from_groups(peers, peers, hot_links, count).withColumn("is_close", F.lit(True))
-    close = materialize(_best(close, hot_links, count), "close-proposals")
-
-    served = close.where(F.col("place") == count).select("company")
+    bands = _in_bands(_shelves(peers, hot_links))
+    close = _bands_to_read(peers, hot_links, count).join(bands, ["group_id", "band"])
+    close = close.withColumn("is_close", F.lit(True))
+    ranked = materialize(_best(close, hot_links, count), "advice")
+
+    # A large broker is in a group for nearly each of its parts, so its whole stock must not be
+    # copied to all of them. The hot parts are handed out from the top instead, in growing portions,
+    # and only to the groups that still have a broker with places left.
     sharers = materialize(_part_groups(links), "part-groups")
-    short = lookup(sharers, served, "company", "left_anti")
-    asked = lookup(sharers, short.select("group_id").distinct(), "group_id", "left_semi")
-    distant = _from_groups(asked, short, hot_links, count)
-
-    ranked = _best(close.unionByName(distant, allowMissingColumns=True), hot_links, count)
+    for tiers in _portions(hot_links):
+        portion = hot_links.where(_rating_tier().between(min(tiers), max(tiers)))
+        served = ranked.where(F.col("place") == count).select("company")
+        has_all = portion.groupBy("company").count().where(F.col("count") == sum(tiers.values()))
+        short = lookup(sharers, served.union(has_all.drop("count")), "company", "left_anti")
+        distant = short.join(_shelves(_others_in_groups(short, sharers), portion), "group_id")
+        proposals = ranked.unionByName(distant, allowMissingColumns=True)
+        ranked = materialize(_best(proposals, portion, count), "advice")
     basis = F.expr("if(is_close, 'similar_list', 'shared_part')")
     return ranked.withColumn("basis", basis).drop("is_close")
 
 
-def _best(proposals: DataFrame, hot_links: DataFrame, count: int) -> DataFrame:
+def _rating_tier() -> Column:
+    return F.floor(F.log2("rating") * _TIERS_PER_DOUBLING)
+
+
+def _portions(hot_links: DataFrame) -> list[dict[int, int]]:
+    """Runs of rating tiers with their numbers of parts, hottest first and growing fourfold."""
+    parts = hot_links.groupBy(_rating_tier()).agg(F.count_distinct("part_id"))
+    portions, hotter = {}, 0
+    for tier, n_parts in sorted(parts.collect(), reverse=True):
+        portions.setdefault(max(hotter, 31).bit_length() // 2, {})[tier] = n_parts
+        hotter += n_parts
+    return list(portions.values())
+
+
+def _others_in_groups(readers: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of the readers' groups, except where one would only hear from itself."""
+    groups = readers.groupBy("group_id").agg(F.expr("if(count(*) = 1, min(company), NULL) AS sole"))
+    return lookup(members, groups, "group_id").where("NOT company <=> sole").drop("sole")
+
+
+def _best(proposals: DataFrame, stocked: DataFrame, count: int) -> DataFrame:
     """Each broker's first `count` new parts, with the figures of the group that scores highest."""
     score = (F.col("peers") / (F.col("group_size") + SMOOTHING)).alias("score")
     candidates = (
         proposals.groupBy("company", "part_id", "rating")
         .agg(F.max(F.struct("is_close", score, "peers", "group_size")).alias("best"))
-        .join(hot_links, ["company", "part_id"], "left_anti")
+        .join(stocked, ["company", "part_id"], "left_anti")
     )
-    best_first = [F.desc("best.is_close"), F.desc("best.score"), F.desc("rating"), "part_id"]
+    best_first = [F.expr("if(best.is_close, -best.score, 0)"), F.desc("rating"), "part_id"]
     ranked = top_per_key(candidates, ["company"], best_first, count)
     return ranked.select("company", "part_id", "place", "rating", "best.*")
 
@@ -82,16 +109,13 @@ def _part_groups(links: DataFrame) -> DataFrame:
     return lookup(links, groups.where("group_size > 1"), "part_id").drop("part_id").distinct()
 
 
-def _from_groups(
-    members: DataFrame, readers: DataFrame, hot_links: DataFrame, count: int
-) -> DataFrame:
-    """Proposals to the `readers` among the `members` of groups, which include all of their best."""
-    shelves = (
+def _shelves(members: DataFrame, hot_links: DataFrame) -> DataFrame:
+    """Each group's parts, with the number of its members that stock them, `peers`."""
+    return (
         lookup(hot_links, members, "company")
         .groupBy("group_id", "part_id", "rating")
         .agg(F.count("*").alias("peers"))
     )
-    return _bands_to_read(readers, hot_links, count).join(_in_bands(shelves), ["group_id", "band"])
 
 
 def _in_bands(shelves: DataFrame) -> DataFrame:
@@ -99,8 +123,7 @@ def _in_bands(shelves: DataFrame) -> DataFrame:
 
     Parts are counted by tiers of equal peers and similar rating, which keeps the window small.
     """
-    tier = F.struct("peers", F.floor(F.log2("rating") * _TIERS_PER_DOUBLING))
-    tiered = shelves.withColumn("tier", tier)
+    tiered = shelves.withColumn("tier", F.struct("peers", _rating_tier()))
     best_first = Window.partitionBy("group_id").orderBy(F.desc("tier"))
     better = F.sum("count").over(best_first) - F.col("count")
     bands = (

@@ -1,36 +1,96 @@
 """Covering all items with few sets: the greedy choice, made for many sets at a time."""
 
+import heapq
+import math
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partdemand.operators.joins import lookup
-from partdemand.sources.scratch import materialize
+from partdemand.operators.ordering import top_per_key
+from partdemand.sources.scratch import discard, materialize
 
+BLOCK_ROWS = 200_000
 _UNIONS_PER_PLAN = 32
 
 
-def greedy_cover(members: DataFrame) -> DataFrame:
+def greedy_cover(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each `item` with a chosen `owner` that holds it, given distinct rows of both.
 
     The greedy rule keeps taking the owner with the most uncovered items, the smallest on a tie. An
     owner who beats every rival for all of its uncovered items is bound to be taken with just these,
-    so each pass takes all such owners. Owners that turn out to be spare are then dropped.
+    so each pass takes all such owners, and within blocks of about `block_rows` rows also those that
+    this frees in turn. The choice is exactly the greedy one, whatever the blocks. Owners that turn
+    out to be spare are then dropped.
     """
-    chosen, uncovered, passes = members.select("owner").limit(0), members, 0
-    while not uncovered.isEmpty():
+    chosen, uncovered, passes = members.select("owner").limit(0), materialize(members, "cover"), 0
+    while n_rows := uncovered.count():
         gains = uncovered.groupBy("owner").agg((-F.count("*")).alias("loss"))
         favourites = _best_owners(uncovered, gains, "loss")
-        winners = favourites.groupBy("owner", "loss").count().where("count + loss = 0")
-        won = lookup(favourites, winners, "owner").selectExpr("item", "owner AS winner")
-        marked = materialize(lookup(uncovered, won, "item", "left"), "cover")
-        chosen = chosen.union(marked.where("owner = winner").select("owner"))
-        uncovered = marked.where("winner IS NULL").drop("winner")
-        passes += 1
+        unbeaten = favourites.groupBy("owner", "loss").count().where("count + loss = 0")
+        blocked = materialize(_in_blocks(uncovered, gains, n_rows, block_rows), "blocks")
+        winners = materialize(unbeaten.select("owner").union(_chain_winners(blocked)), "winners")
+        won = lookup(uncovered, winners, "owner", "left_semi").select("item").distinct()
+        earlier, uncovered = uncovered, materialize(lookup(uncovered, won, "item", "anti"), "cover")
+        discard(earlier, blocked)
+        chosen, passes = chosen.union(winners), passes + 1
         if passes % _UNIONS_PER_PLAN == 0:
-            chosen = materialize(chosen.distinct(), "chosen")
+            chosen = materialize(chosen, "chosen")
     return _without_spares(lookup(members, chosen.distinct(), "owner"))
 
 
+def _in_blocks(members: DataFrame, gains: DataFrame, n_rows: int, block_rows: int) -> DataFrame:
+    """Add each owner's `loss` and `block`, which is null if it is too large for one.
+
+    Blocks are stretches of the greedy order, so a chain of rivals that wait for each other passes
+    through each of them once.
+    """
+    ranked, fits = lookup(members, gains, "owner"), F.col("loss") >= -block_rows
+    n_blocks = math.ceil(n_rows / block_rows)
+    stretches = ranked.where(fits).repartitionByRange(n_blocks, "loss", "owner")
+    numbered = stretches.withColumn("block", F.spark_partition_id())
+    return numbered.unionByName(ranked.where(~fits), allowMissingColumns=True)
+
+
+def _chain_winners(blocked: DataFrame) -> DataFrame:
+    """Run the greedy rule inside each block, as far as no owner outside could come in between.
+
+    Rivals outside count with their present gains, which can only fall, so every choice is safe.
+    """
+
+    def choose(block: pa.Table) -> pa.Table:
+        items, rivals = defaultdict(set), {}
+        for row in block.to_pylist():
+            items[row["owner"]].add(row["item"])
+            outside = (best for best in row["leaders"] if best["block"] != row["block"])
+            rivals[row["item"]] = min(((b["loss"], b["owner"]) for b in outside), default=(0,))
+        queue = sorted((-len(own), owner) for owner, own in items.items())
+        taken, covered = [], set()
+        while queue:
+            loss, owner = place = heapq.heappop(queue)
+            own = items[owner] = items[owner] - covered
+            if len(own) < -loss:
+                heapq.heappush(queue, (-len(own), owner))
+            elif own and all(place < rivals[item] for item in own):
+                taken.append(owner)
+                covered |= own
+            else:
+                # It has to wait, and so has everyone behind it who wants one of its items.
+                rivals.update(dict.fromkeys(own, place))
+        return pa.table({"owner": pa.array(taken, block["owner"].type)})
+
+    by_block = blocked.groupBy("item", "block").agg(F.min(F.struct("loss", "owner")).alias("best"))
+    leaders = (
+        top_per_key(by_block, ["item"], ["best"], 2)
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("block", "best.*")).alias("leaders"))
+    )
+    rows = lookup(blocked.where("block IS NOT NULL"), leaders, "item")
+    return rows.groupBy("block").applyInArrow(choose, blocked.select("owner").schema)
+
+
 def _without_spares(cover: DataFrame) -> DataFrame:
     """Hand each item to an owner that is needed anyway, until every owner left is needed."""
     while True:

@@ -1,6 +1,7 @@
 """The general-purpose operators, against brute force."""
 
 import random
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partdemand.models.neighbours import nearest_profiles
+from partdemand.operators import recommendations, set_cover
 from partdemand.operators.graph import connected_components, follow_chains
 from partdemand.operators.ordering import as_of_join, with_previous
 from partdemand.operators.requests import suggest_part_numbers
@@ -85,7 +87,12 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     assert_same_rows(similar_sets(members, threshold, min_size=5), expected)
 
 
-def test_a_cover_is_part_of_the_greedy_one_and_has_no_spare_owner(spark):
+@pytest.mark.parametrize("block_rows", [7, 100, 1000])
+def test_a_cover_is_part_of_the_greedy_one_and_has_no_spare_owner(spark, side_by_side, block_rows):
+    side_by_side(partial(check_cover, spark))
+
+
+def check_cover(spark, block_rows):
     rng = random.Random(0)
     sets = {owner: set(rng.sample(range(80), rng.choice([1, 3, 8]))) for owner in range(60)}
     # The greedy rule takes the first of these, which the other two then make spare.
@@ -95,13 +102,39 @@ def test_a_cover_is_part_of_the_greedy_one_and_has_no_spare_owner(spark):
         greedy.add(max(sets, key=lambda owner: len(sets[owner] & left)))
 
     members = frame(spark, "owner int, item int", [(o, item) for o in sets for item in sets[o]])
-    found = greedy_cover(members).collect()
+    found = greedy_cover(members, block_rows).collect()
     chosen = {row.owner for row in found}
     assert sorted(row.item for row in found if row.item in sets[row.owner]) == sorted(items)
     assert chosen < greedy
     assert all(sets[owner].difference(*map(sets.get, chosen - {owner})) for owner in chosen)
 
 
+def test_a_long_chain_of_rivals_takes_few_passes(spark, monkeypatch):
+    passes, chain_winners = [], set_cover._chain_winners
+    monkeypatch.setattr(
+        set_cover, "_chain_winners", lambda rows: passes.append(rows) or chain_winners(rows)
+    )
+    members = spark.range(10_000).selectExpr("id AS owner", "explode(array(id, id + 1)) AS item")
+    cover = greedy_cover(members, block_rows=12_000)
+    assert cover.select("owner").distinct().count() == 5001 and len(passes) <= 3
+
+
+def test_a_large_brokers_stock_is_not_copied_to_each_of_its_groups(spark, monkeypatch):
+    copied, shelves = [], recommendations._shelves
+
+    def counted(*tables):
+        copied.append(shelves(*tables).selectExpr("coalesce(sum(peers), 0)").first()[0])
+        return shelves(*tables)
+
+    monkeypatch.setattr(recommendations, "_shelves", counted)
+    parts = spark.range(500).selectExpr("string(id) AS part_id", "2 + id / 10 AS rating")
+    links = parts.selectExpr("explode(array('large', part_id)) AS company", "part_id")
+    advice = recommendations.recommend_parts(links, parts)
+    assert advice.count() == 500 * 5 and sum(copied) < 25 * links.count()
+    best = advice.where("company = '498'").sort("place")
+    assert [row.part_id for row in best.collect()] == ["499", "497", "496", "495", "494"]
+
+
 def test_suggestions_are_all_texts_one_edit_away(spark):
     rng = random.Random(0)
     letters = "aA 😀"

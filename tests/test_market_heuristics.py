@@ -136,7 +136,7 @@ def test_recommendations_are_the_best_of_the_peer_groups_and_find_hidden_stock(s
     expected = []
     for company, own in distant.items():
         places = range(len(scores[company]) + 1, 6)
-        best = sorted(own, key=lambda p: (-own[p], -hot[p], p))
+        best = sorted(own, key=lambda p: (-hot[p], p))
         expected += [(company, part, place, own[part]) for place, part in zip(places, best)]
     assert_same_rows([row[:4] for row in found if row.basis == "shared_part"], expected)
 
