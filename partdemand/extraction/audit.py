@@ -36,7 +36,7 @@ def detect_cut_off_pages(pages: DataFrame) -> DataFrame:
 def keys_to_recapture(checked: DataFrame) -> DataFrame:
     """Each kind and key that has a cut-off page, given the result of `detect_cut_off_pages`.
 
-    `last_is_whole` tells that the key's latest capture is intact, so a retry may have made up for it.
+    `last_is_whole` tells that the key's latest capture is intact, as after a successful retry.
     """
     return (
         checked.groupBy("kind", "page_key")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from partdemand.functions import markup, tree_repair
 
@@ -27,7 +27,8 @@ def read_html(pages: DataFrame, **fields: Column) -> DataFrame:
     content = F.struct(*(value.alias(name) for name, value in fields.items()))
     is_flagged = F.col("needs_repair")
     first_route = F.struct(
-        F.when(~is_flagged, content).alias("content"), F.when(is_flagged, F.col("html")).alias("html")
+        F.when(~is_flagged, content).alias("content"),
+        F.when(is_flagged, F.col("html")).alias("html"),
     )
     return (
         pages.select("*", _once(markup.scan("html")))
@@ -50,4 +51,5 @@ def _repaired(html: Column) -> Column:
         results = [(None, None) if page is None else repair(page) for page in pages.to_pylist()]
         return pa.array(results, layout)
 
-    return F.arrow_udf(repair_all, StructType().add(names[0], "string").add(names[1], "string"))(html)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return F.arrow_udf(repair_all, schema)(html)

@@ -32,7 +32,8 @@ SCOPES = f"select|table|{MARKERS}"
 HEADINGS = "h1|h2|h3|h4|h5|h6"
 CONTAINERS = (
     "article|aside|blockquote|center|dd|details|dialog|dir|dl|dt|fieldset|figcaption|figure|"
-    f"footer|form|header|hgroup|li|listing|main|menu|nav|ol|pre|search|section|summary|ul|{HEADINGS}"
+    "footer|form|header|hgroup|li|listing|main|menu|nav|ol|pre|search|section|summary|ul|"
+    f"{HEADINGS}"
 )
 ENDS_PARAGRAPH = f"address|div|hr|p|plaintext|table|xmp|{CONTAINERS}"
 HOLDS_ITEMS = f"{CONTAINERS}|{TABLE_PARTS}|{MARKERS}|button|select"

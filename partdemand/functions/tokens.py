@@ -60,9 +60,10 @@ _SHAPE_TAG = rf"\x02(?:/?(?:{SHAPES})|/(?:{SHAPE_LABELS})|{_LABEL}){_REST}"
 # Each match goes on from the start of a drawing, or from the match before, over one more shape.
 _NEXT_SHAPE = rf"(?i)((?:\x02svg{_REST}|\G(?!\A)){_TEXT}){_SHAPE_TAG}"
 
+_PLAIN_DRAWING = rf"svg(?!{_IS_SELF_CLOSING}){_REST}{_TEXT}\x02/svg\x03"
 # The tags after which the first pass may have been in the wrong state.
 _UNSETTLED = (
-    rf"\x02(?!svg(?!{_IS_SELF_CLOSING}){_REST}{_TEXT}\x02/svg\x03|title{_REST}{_TEXT}\x02/title\x03)"
+    rf"\x02(?!{_PLAIN_DRAWING}|title{_REST}{_TEXT}\x02/title\x03)"
     rf"(?:math|plaintext|svg|template|title|xmp|<(?!style)(?:textarea|{HIDDEN_TEXT})){_REST}"
 )
 _HAS_OTHER_STATES = r"(?i)\x02(?:math|plaintext|svg|template|title|xmp|<)"
@@ -91,7 +92,7 @@ def mark_tags(html: Column) -> Column:
 
 
 def unfinished_token(page: Column) -> Column:
-    """'script', 'tag' or 'comment' if a marked page ended inside one; a style counts as a script."""
+    """What a marked page ended inside: 'script' (or a style), 'tag', 'comment', or else null."""
     return let(
         F.substring_index(page, OPEN, -1),
         lambda last: F.when(last.rlike(r"(?i)\A<(?:script|style)"), "script")

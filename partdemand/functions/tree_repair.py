@@ -51,7 +51,8 @@ _TOKEN = re.compile(
 )
 _CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:\]\]>|\Z)", re.DOTALL)
 _RAW_TEXT = {
-    **{name: tokens.raw_text(name) for name in _names(f"textarea|title|xmp|{elements.HIDDEN_TEXT}")},
+    **{name: tokens.raw_text(name) for name in _names(elements.HIDDEN_TEXT)},
+    **{name: tokens.raw_text(name) for name in ("textarea", "title", "xmp")},
     "script": tokens.SCRIPT_TEXT,
     "plaintext": ".*",
 }
@@ -301,7 +302,7 @@ def repair(page: str) -> tuple[str, str | None]:
 
 
 def _feed(page: str, tree: _Tree) -> str:
-    """Hand the tokens to the tree, which decides where raw text starts. Returns an unfinished one."""
+    """Hand the tokens to the tree, which decides where raw text starts. Returns what is left."""
     at = 0
     while True:
         if " " in tree.stack[-1].name and (section := _CDATA.match(page, at)):

@@ -35,7 +35,7 @@ def rate_inventory(
 def rate_stored_market(
     parts: DataFrame, as_of: date, output: str, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Rate the parts from the bucketed tables of `store_market`, write their offers, return them."""
+    """Rate the parts from the tables of `store_market`, write their offers and return them."""
     market = stored_market(parts.sparkSession, output, buckets)
     return _deliver(market.rate_inventory(parts, as_of), as_of, output)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partdemand.operators import inventory, scoring
-from partdemand.operators.offers import current_offers
+from partdemand.operators.offers import OFFER_COLUMNS, current_offers
 from partdemand.sources import schemas
 from partdemand.sources.bucket_tables import BucketTable
 from partdemand.sources.tables import Tables
@@ -45,7 +45,7 @@ class Market:
     def rated_offers(self, as_of: date) -> DataFrame:
         """Every current offer with its part's rating, which is null for a part without one."""
         ratings = _stored(self._scores(as_of)).select("part_id", "rating")
-        return _stored(self._offers()).join(ratings, "part_id", "left")
+        return _stored(self._offers()).select(*OFFER_COLUMNS).join(ratings, "part_id", "left")
 
     def stocked_demand(self) -> DataFrame:
         """The daily series of the parts that have an offer."""

@@ -57,7 +57,8 @@ def prefilter(
         blocks = min(count // _KEYS_PER_BLOCK + 1, max_blocks)
         summary, may_be_wanted = _bloom_filter(keys, key_hash, blocks)
     else:
-        summary, may_be_wanted = keys.select(key_hash.alias("_wanted")), key_hash == F.col("_wanted")
+        summary = keys.select(key_hash.alias("_wanted"))
+        may_be_wanted = key_hash == F.col("_wanted")
     return [table.join(F.broadcast(summary), may_be_wanted, "left_semi") for table in tables]
 
 

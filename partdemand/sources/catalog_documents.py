@@ -16,9 +16,8 @@ MEMBERS = {
 }
 DOCUMENT_ID = ["listing_url", "product_id", "loaded_at"]
 
-_SCHEMA = "listing_url string, product_id string, loaded_at timestamp_ntz, {}, Price variant".format(
-    ", ".join(f"`{member}` string" for member in MEMBERS.values())
-)
+_TEXTS = ", ".join(f"`{member}` string" for member in MEMBERS.values())
+_SCHEMA = f"listing_url string, product_id string, loaded_at timestamp_ntz, {_TEXTS}, Price variant"
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "lineSep": "\n"}
 
 
@@ -37,7 +36,7 @@ class CatalogDocuments(Store):
 
 
 def as_documents(catalog_rows: DataFrame) -> DataFrame:
-    """One document for each distinct row. `Price` is a number if it is a plain one, or else text."""
+    """One document for each distinct row. `Price` is a number if it is a plain one, else text."""
     price = F.coalesce(parse_price("price_text").cast("variant"), F.expr("price_text::variant"))
     distinct = catalog_rows.select(*DOCUMENT_ID, *MEMBERS, "price_text").distinct()
     return distinct.withColumnsRenamed(MEMBERS).withColumn("Price", price).drop("price_text")

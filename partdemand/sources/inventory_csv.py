@@ -29,7 +29,9 @@ class InventoryCsv(Store):
         """The parts that batch jobs have written for that day, from the key list of each batch."""
         lists = (f"{folder}/_parts/as_of={as_of}" for folder in self.batches().values())
         present, schema = list(filter(self._exists, lists)), StructType.fromDDL("part_id string")
-        return self.spark.read.schema(schema).parquet(*present) if present else self._no_rows(schema)
+        if not present:
+            return self._no_rows(schema)
+        return self.spark.read.schema(schema).parquet(*present)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         # Spark's CSV writer would turn line feeds inside quoted fields into record ends as well.

@@ -80,11 +80,12 @@ def _with_changes(
         .agg(F.min("seq").alias("first_new"))
     )
     earlier = upserts.latest_of(report, marked, LISTING)
+    earlier = earlier.selectExpr(*LISTING, "end_seq AS earlier_end", "products_batch")
     is_changed = F.expr("NOT end_seq <=> earlier_end OR first_new <= end_seq")
     holder = F.when(is_changed, batch.number).otherwise(F.col("products_batch"))
     return (
         verdicts.join(first_new, LISTING, "left")
-        .join(earlier.selectExpr(*LISTING, "end_seq earlier_end", "products_batch"), LISTING, "left")
+        .join(earlier, LISTING, "left")
         .join(batch.closing.withColumn("closing", F.lit(True)), LISTING, "left")
         .withColumn("products_batch", F.when(F.col("status") == "complete", holder))
         .withColumn("status", F.expr("if(closing AND status = 'incomplete', 'timed_out', status)"))

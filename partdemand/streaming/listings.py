@@ -130,11 +130,13 @@ def _silent_listings(snapshots: DataFrame, seconds: int, max_delay: str) -> Data
 
 def _advance(clock: Store, events: DataFrame, number: int) -> tuple[Column, Column]:
     """The stream's latest capture time before this batch and with it; null while there is none."""
+
+    def as_literal(row: DataFrame) -> Column:
+        return F.lit(row.selectExpr("string(max(captured_at))").first()[0]).cast("timestamp_ntz")
+
     earlier = clock.read_batch(number - 1)
     latest = events.select("captured_at").union(earlier).agg(F.max("captured_at"))
-    stored = clock.append(latest.toDF("captured_at"), number)
-    before, now = (rows.selectExpr("string(max(captured_at))").first()[0] for rows in (earlier, stored))
-    return F.lit(before).cast("timestamp_ntz"), F.lit(now).cast("timestamp_ntz")
+    return as_literal(earlier), as_literal(clock.append(latest.toDF("captured_at"), number))
 
 
 def _free(held: Store, closed: Store) -> None:

@@ -3,7 +3,7 @@
 `max_delay` bounds the state that Spark keeps; see `runner.drop_copies`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -101,13 +101,17 @@ def stream_capture_sessions(
     return start(once, store, write_batch, every)
 
 
-def _daily_store(spark: SparkSession, path: str, columns: str) -> Store:
-    return Store(spark, path, f"{columns}, day date", partition_by=["day"])
+def _week(moment: str) -> Column:
+    return F.expr(f"trunc(date({moment}), 'week')").alias("week")
+
+
+def _weekly_store(spark: SparkSession, path: str, columns: str) -> Store:
+    return Store(spark, path, f"{columns}, week date", partition_by=["week"])
 
 
 def read_request_fulfilment(spark: SparkSession, output: str) -> DataFrame:
-    store = _daily_store(spark, f"{output}/request_fulfilment", FULFILMENT)
-    return upserts.latest(store.read_batches().drop("day"), _REQUEST)
+    store = _weekly_store(spark, f"{output}/request_fulfilment", FULFILMENT)
+    return upserts.latest(store.read_batches().drop("week"), _REQUEST)
 
 
 def stream_request_fulfilment(
@@ -122,27 +126,28 @@ def stream_request_fulfilment(
     A join of the two streams would pair every request for a popular part with every visit near
     it, and hold unserved requests back until a watermark passes. Here a batch picks the requests
     that it can affect, by part and time slot, and matches them on one timeline with the visits.
-    Both are stored by day, and a batch opens only the days around its own rows.
+    Both are stored by week, and a batch opens only the weeks around its own rows.
     """
     spark = watchlist.sparkSession
-    store = _daily_store(spark, f"{output}/request_fulfilment", FULFILMENT)
-    visit_log = _daily_store(spark, f"{output}/visits", "part_id string, served_at timestamp_ntz")
+    store = _weekly_store(spark, f"{output}/request_fulfilment", FULFILMENT)
+    visit_log = _weekly_store(spark, f"{output}/visits", "part_id string, served_at timestamp_ntz")
     visit_rows = offers.selectExpr("part_id", "captured_at AS served_at")
 
-    def days_near(stored: Store, rows: DataFrame, moment: str, seconds: int) -> DataFrame:
-        days = f"explode(sequence(date({moment}), date({moment} + INTERVAL {seconds} SECONDS)))"
-        return stored.read().where(upserts.among("day", rows.selectExpr(days))).drop("day")
+    def weeks_near(stored: Store, rows: DataFrame, moment: str, seconds: int) -> DataFrame:
+        last = _week(f"{moment} + INTERVAL {seconds} SECONDS")
+        weeks = F.explode(F.sequence(_week(moment), last))
+        return stored.read().where(upserts.among("week", rows.select(weeks))).drop("week")
 
     def write_batch(events: DataFrame, batch_no: int) -> None:
-        new_visits = events.selectExpr(*visit_rows.columns, "date(served_at) AS day").dropna()
+        new_visits = events.select(*visit_rows.columns, _week("served_at")).dropna()
         new_visits = upserts.extend(visit_log, new_visits.distinct(), ["part_id"], batch_no)
-        earlier = days_near(store, new_visits, "served_at", -within_seconds)
+        earlier = weeks_near(store, new_visits, "served_at", -within_seconds)
         affected = fulfilment.requests_near(earlier, new_visits, within_seconds)
         requests = _requests(events.dropna(subset="request_id")).unionByName(_requests(affected))
         requests = materialize(requests.distinct(), "open-requests")
-        visits = days_near(visit_log, requests, "requested_at", within_seconds)
+        visits = weeks_near(visit_log, requests, "requested_at", within_seconds)
         matched = fulfilment.match_visits(requests, visits, within_seconds)
-        upserts.upsert(store, matched.selectExpr("*", "date(requested_at) day"), _REQUEST, batch_no)
+        upserts.upsert(store, matched.select("*", _week("requested_at")), _REQUEST, batch_no)
 
     events = _requests(watchlist).unionByName(visit_rows, allowMissingColumns=True)
     return start(events, store, write_batch, every)

@@ -128,7 +128,7 @@ def test_rare_markup_on_the_first_page_loses_no_product(spark, tmp_path):
         pages += [site.listing(cell, 2, "34", True), site.listing(cell, 3, "56", False)]
     wanted = [("A", "Amps", cell) for cell in cells]
     tables = make_tables(spark, tmp_path, categories=wanted, snapshots=pages)
-    stored = catalog.build_catalog(tables, str(tmp_path)).select("listing_url", "product_id", "price")
+    stored = catalog.build_catalog(tables, str(tmp_path))["listing_url", "product_id", "price"]
     prices = list(zip("123456", [1.25, 1.5, 2.0, 2.0, 3.0, 3.0]))
     assert_same_rows(stored, [(cell, *product) for cell in cells for product in prices])
 

@@ -83,7 +83,8 @@ ENDINGS = {
 def outline(document: str) -> str:
     """A read page as plain HTML, with all end tags and without attributes or `tbody`."""
     written, opened = [], []
-    for end, name, text in re.findall(r"\x02(/?)(?:\d+ )?([^\s/\x03]*)[^\x03]*\x03([^\x02]*)", document):
+    tag_and_text = r"\x02(/?)(?:\d+ )?([^\s/\x03]*)[^\x03]*\x03([^\x02]*)"
+    for end, name, text in re.findall(tag_and_text, document):
         name = name.lower()
         if name[:1].isalpha() and name not in ("tbody", "colgroup"):
             written.append(f"<{end}{name}>")
@@ -133,7 +134,8 @@ def test_whatever_is_not_flagged_reads_as_it_would_after_a_repair(spark):
     names = "a b i nobr div div p span li ul dd button form h1 h2 select option object".split()
     names += "table table tr td th tbody thead caption colgroup svg title path template".split()
     extras = ["<tr><td>t</td> </tr>", "<tr>u<td></td></tr>", "<div><b><a>v</a></b></div>", "<col>"]
-    extras += ["<table><tr><td>", "<svg><g/><title>w</title></svg>", "<script>", "</script>", "<hr>"]
+    extras += ["<table><tr><td>", "<svg><g/><title>w</title></svg>", "<script>", "</script>"]
+    extras += ["<hr>", "<svg><style/>", "<template><template></template>"]
     extras += ["<!--", "-->", "<style/>", "<title/>", "&am", "p;", "&#2;", "<br>", "<textarea>"]
     draw = random.Random(1)
     pages = [soup(draw, names, extras) for _ in range(20_000)]

@@ -81,7 +81,8 @@ def test_late_pages_complete_change_and_revoke_listings(spark, tables, output):
 
 
 def held_listings(spark, folder: str) -> list[str]:
-    return [url for (url,) in rows_of(held_pages(spark, folder, "listing_url string").read().drop("shard"))]
+    pages = held_pages(spark, folder, "listing_url string").read()
+    return sorted(page.listing_url for page in pages.collect())
 
 
 def test_with_a_bound_on_lateness_a_silent_listing_times_out_and_is_freed(spark, tables, output):
@@ -114,7 +115,7 @@ def test_with_a_bound_on_lateness_a_silent_listing_times_out_and_is_freed(spark,
     assert rows_of(stored) == [("done", "1"), ("open", "1"), ("open", "2")]
 
 
-def test_listings_are_queued_by_the_streams_time_and_late_pages_withdraw_them(spark, tables, output):
+def test_the_streams_time_queues_listings_and_late_pages_withdraw_them(spark, tables, output):
     urls = ("silent", "gap", "empty", "broken", "slow start")
     deliver(tables, "categories", [("A", url, url) for url in urls])
 
