@@ -49,6 +49,7 @@ _TOKEN = re.compile(
     rf"|<(?:{tokens.COMMENT})",
     _FLAGS,
 )
+_SELF_CLOSING = re.compile(tokens.SELF_CLOSING, _FLAGS)
 _CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:\]\]>|\Z)", re.DOTALL)
 _RAW_TEXT = {
     **{name: tokens.raw_text(name) for name in _names(elements.HIDDEN_TEXT)},
@@ -317,7 +318,7 @@ def _feed(page: str, tree: _Tree) -> str:
         elif token["end"]:
             tree.end(name)
         elif name:
-            self_closing = bool(re.fullmatch(tokens.SELF_CLOSING, token["rest"], _FLAGS))
+            self_closing = bool(_SELF_CLOSING.fullmatch(token["rest"]))
             tree.start(name, _decoded(token["tag"], in_tag=True), self_closing)
             if tree.stack[-1].name in _RAW_TEXT:
                 text = re.compile(_RAW_TEXT[name], _FLAGS).match(page, at)[0]

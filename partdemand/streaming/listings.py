@@ -35,8 +35,8 @@ FREED_SHARE = 0.05
 class CrawlBatch:
     """What one micro-batch changed.
 
-    `pages` are all held pages of the listings that it `added` a page to or is `closing`. `now` is
-    the latest capture time of the whole stream, if the job keeps a clock.
+    `pages` are all held pages of the listings that it brought a page of or is `closing`, the
+    `added` ones included. `now` is the stream's latest capture time, if the job keeps a clock.
     """
 
     number: int
@@ -80,10 +80,10 @@ def follow_listings(
             timed_out = events.where("event = 'timeout'").select(*LISTING)
             closing = upserts.extend(closed, timed_out.subtract(gone), LISTING, number)
 
-        known = upserts.of_keys(held.read(), events, PAGE).select(*PAGE)
-        added = upserts.extend(held, pages.join(known, PAGE, "left_anti"), LISTING, number)
-        touched = upserts.of_keys(held.read(), added.select(*LISTING).union(closing), LISTING)
-        judge(CrawlBatch(number, added, closing, touched, now))
+        known = upserts.of_keys(held.read_batches().where(f"batch < {number}"), events, LISTING)
+        new = pages.join(known.select(*PAGE), PAGE, "left_anti")
+        added = upserts.extend(held, new, LISTING, number)
+        judge(CrawlBatch(number, added, closing, added.unionByName(known.drop("batch")), now))
         if max_delay is not None:
             _free(held, closed)
 

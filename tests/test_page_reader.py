@@ -2,9 +2,12 @@
 
 import random
 import re
+import subprocess
+import sys
 from xml.etree.ElementTree import tostring
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from partdemand.extraction.audit import audit_page_yield, detect_cut_off_pages
@@ -160,6 +163,16 @@ def test_python_is_given_only_the_flagged_pages(spark, data_dir, monkeypatch):
     assert set(read(spark, REPAIRS, "document").values()) == {"repaired"}
 
 
+def test_the_repair_runs_where_the_package_is_not_installed(tmp_path):
+    script = (
+        "import pickle, sys; sys.modules['partdemand'] = None;"
+        "repair, pages = pickle.load(sys.stdin.buffer); print(len(list(map(repair, pages))))"
+    )
+    task = cloudpickle.dumps((tree_repair.repair, [*REPAIRS, "<a href='&amp;'>&#65;"]))
+    printed = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
+    assert int(printed) == len(REPAIRS) + 1
+
+
 def test_entities_and_attributes_read_alike_on_both_routes(spark):
     link = "<a href='?a&copy=1&deg&amp;&#39;'>&notit; &#x3a9;&#150;&#2;\x03&#0;&#" + "9" * 5000
     rows = frame(spark, "html string", [(link,), (f"<td>{link}",)])
