@@ -213,3 +213,53 @@ def tempered_shares(cells: dict[tuple, float], axis: int, exponent: float, boost
     claims = {value: n * min((largest / n) ** (1 - exponent), boost) for value, n in totals.items()}
     shares = {value: claim / sum(claims.values()) for value, claim in claims.items()}
     return shares, min(totals[value] / share for value, share in shares.items())
+
+
+def calibrated_verdicts(rows: list[dict], is_good: dict[int, bool]) -> dict[int, bool]:
+    """Whether each text is kept, at a risk of 5% and a confidence of 95% over all strata."""
+
+    def shares(row: dict) -> tuple[int, ...]:
+        words, chars = row["n_words"], row["word_chars"]
+        ratios = [(row["n_symbols"], chars), (row["n_dup_lines"], row["n_lines"]), (words, chars)]
+        ratios += [(row["n_repeat_words"], words), (row["n_capital_words"], words)]
+        return tuple(1000 * a // max(b, 1) for a, b in [*ratios, (chars - words, chars)])
+
+    examples = {}
+    for row in rows:
+        if row["doc_id"] in is_good and not row["base_failed"]:
+            key = row["stratum"][0], row["text_hash"], shares(row)
+            examples[key] = examples.get(key, False) or is_good[row["doc_id"]]
+    proposing, holdouts = [], {}
+    for (stratum, text_hash, own), good in examples.items():
+        (holdouts.setdefault(stratum, []) if text_hash % 3 else proposing).append((own, good))
+
+    @cache
+    def outcomes(rule: int) -> list[Counter]:
+        return [Counter(good for own, good in proposing if own[rule] > cut) for cut in range(1001)]
+
+    def cutoff(rule: int, part: float) -> int:
+        allowed = part * 0.05 * sum(good for _, good in proposing)
+        gains = [(out[False] - out[True]) * (out[True] <= allowed) for out in outcomes(rule)]
+        most = max(gains)
+        best = [cut for cut, gain in enumerate(gains) if gain == most]
+        return best[len(best) // 2] if most > 0 else 1000
+
+    def rejects(cutoffs: list[int], own: tuple) -> bool:
+        return any(share > cut for share, cut in zip(own, cutoffs))
+
+    chosen = {}
+    for stratum, holdout in holdouts.items():
+        n, best = sum(good for _, good in holdout), -math.inf
+        for part in (0, *(2**power / 64 for power in range(7))):
+            cutoffs = [cutoff(rule, part) for rule in range(6)]
+            out = Counter(good for own, good in holdout if rejects(cutoffs, own))
+            p_value = sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(out[True] + 1))
+            if p_value > 0.05 / len(holdouts):
+                break
+            if out[False] - out[True] > best:
+                chosen[stratum], best = cutoffs, out[False] - out[True]
+    return {
+        row["doc_id"]: not row["base_failed"]
+        and not rejects(chosen.get(row["stratum"][0], []), shares(row))
+        for row in rows
+    }

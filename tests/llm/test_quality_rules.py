@@ -69,3 +69,14 @@ def test_the_bound_is_the_exact_binomial_one(events, trials):
 
 def test_nothing_is_proven_without_a_success():
     assert binomial_upper_bound(0, 0, 0.05) == binomial_upper_bound(5, 5, 0.05) == 1
+
+
+def test_every_verdict_equals_a_plain_calibration(spark, data_root):
+    folder = data_root / "sf0.1"
+    texts, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
+    signals = [row.asDict() for row in quality_rules.text_signals(texts).collect()]
+    is_good = {row.doc_id: row.quality > 0 for row in labels.collect() if row.quality is not None}
+    found = apply_quality_rules(texts, labels).select("doc_id", "kept")
+    expected = brute_force.calibrated_verdicts(signals, is_good)
+    assert dict(found.collect()) == expected
+    assert any(not row["base_failed"] and not expected[row["doc_id"]] for row in signals)
