@@ -70,20 +70,18 @@ def follow_listings(
     clock = Store(spark, f"{verdicts.path}/_clock", "captured_at timestamp_ntz")
 
     def write_batch(events: DataFrame, number: int) -> None:
-        pages = events.where("event = 'page'").select(*parsed.columns).dropDuplicates(PAGE)
         before, now = _advance(clock, events, number) if keep_clock else (None, None)
         closing = events.select(*LISTING).limit(0)
         if max_delay is not None:
             is_late = F.col("captured_at") <= before - F.expr(f"INTERVAL '{max_delay}'")
-            gone = upserts.of_keys(closed.read(), events, LISTING)
-            pages = lookup(pages.where(~is_late.eqNullSafe(True)), gone, LISTING, "left_anti")
-            timed_out = events.where("event = 'timeout'").select(*LISTING)
-            closing = upserts.extend(closed, timed_out.subtract(gone), LISTING, number)
-
-        known = upserts.of_keys(held.read_batches().where(f"batch < {number}"), events, LISTING)
-        new = pages.join(known.select(*PAGE), PAGE, "left_anti")
-        added = upserts.extend(held, new, LISTING, number)
-        judge(CrawlBatch(number, added, closing, added.unionByName(known.drop("batch")), now))
+            in_time = events.where(~is_late.eqNullSafe(True))
+            events = lookup(in_time, _earlier_rows(closed, events, number), LISTING, "left_anti")
+            closing = upserts.extend(closed, events.where("event = 'timeout'"), LISTING, number)
+
+        known = _earlier_rows(held, events, number)
+        pages = events.where("event = 'page'").dropDuplicates(PAGE).join(known, PAGE, "left_anti")
+        added = upserts.extend(held, pages, LISTING, number)
+        judge(CrawlBatch(number, added, closing, added.unionByName(known), now))
         if max_delay is not None:
             _free(held, closed)
 
@@ -102,6 +100,12 @@ def held_pages(spark: SparkSession, verdicts_path: str, columns: str) -> Store:
     return upserts.sharded_store(spark, f"{verdicts_path}/_held_pages", columns)
 
 
+def _earlier_rows(store: Store, events: DataFrame, number: int) -> DataFrame:
+    """What the store had on the events' listings before this batch, even when it is retried."""
+    earlier = store.read_batches().where(F.col("batch") < number).drop("batch")
+    return upserts.of_keys(earlier, events, LISTING)
+
+
 def _silent_listings(snapshots: DataFrame, seconds: int, max_delay: str) -> DataFrame:
     """Each `listing_url`, once the watermark is that many seconds past its latest capture."""
 

@@ -12,8 +12,7 @@ import pytest
 from partdemand.jobs.catalog import catalog_store, listing_report
 from partdemand.jobs.inventory import inventory_csv
 from partdemand.sources.tables import Tables
-from partdemand.streaming import catalog, market, monitoring
-from partdemand.streaming.listings import held_pages
+from partdemand.streaming import catalog, listings, market, monitoring
 from partdemand.streaming.runner import replay
 from tests import sample_pages as site
 from tests.support import (
@@ -81,7 +80,7 @@ def test_late_pages_complete_change_and_revoke_listings(spark, tables, output):
 
 
 def held_listings(spark, folder: str) -> list[str]:
-    pages = held_pages(spark, folder, "listing_url string").read()
+    pages = listings.held_pages(spark, folder, "listing_url string").read()
     return sorted(page.listing_url for page in pages.collect())
 
 
@@ -115,6 +114,19 @@ def test_with_a_bound_on_lateness_a_silent_listing_times_out_and_is_freed(spark,
     assert rows_of(stored) == [("done", "1"), ("open", "1"), ("open", "2")]
 
 
+def test_a_closed_listing_stays_closed_while_its_pages_wait(spark, tables, output, monkeypatch):
+    monkeypatch.setattr(listings, "FREED_SHARE", 1)
+    deliver(tables, "categories", [("A", "Amps", "u")])
+    first = [site.listing("u", 1, "1", True), site.snapshot("offers", "any", None, second=200)]
+    for pages in (first, [site.listing("u", 2, "2", False, second=200)]):
+        deliver(tables, "snapshots", pages)
+        catalog.stream_catalog(
+            tables.stream("snapshots"), tables.read("categories"), output, max_delay="1 minute"
+        ).awaitTermination()
+    assert rows_of(listing_report(spark, output).select("status")) == [("timed_out",)]
+    assert held_listings(spark, f"{output}/listing_status") == ["u"]
+
+
 def test_the_streams_time_queues_listings_and_late_pages_withdraw_them(spark, tables, output):
     urls = ("silent", "gap", "empty", "broken", "slow start")
     deliver(tables, "categories", [("A", url, url) for url in urls])
