@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.llm.content_parts import ATTACHMENT_TYPES, Flattener
-from partdemand.llm.frames import stage, text_of
-from partdemand.operators.joins import lookup
+from partdemand.llm.frames import text_of
+from partdemand.llm.turn_blocks import in_blocks
 
 SEGMENT_TURNS = 256
 
@@ -80,10 +80,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format the rows of `conv_id`, `turn`, `role` and `parts` (see `content_parts.PARTS`).
 
-    A conversation is cut after every `segment_turns` turn numbers, so that even an endless one is
-    spread over many tasks; most are a single segment. Each gives one row:
+    A conversation is cut after every `segment_turns` turns, however these are numbered, so that
+    even an endless one is spread over many tasks; most are a single segment. Each gives one row:
 
-    - `conv_id`, `segment` (rising), the conversation's `n_segments`, and the segment's `n_turns`;
+    - `conv_id`, `segment` (from 0), the conversation's `n_segments`, and the segment's `n_turns`;
     - `formatted`, and its `loss_spans` in code points from 0, with exclusive ends. They cover the
       text of the loss roles, and neither markers nor placeholders;
     - `attachments`, in order: `type`, `uri`, `caption`, `tokens`, and the placeholder's `start`;
@@ -93,24 +93,14 @@ def format_conversations(
     turn. A null role, text or array is empty, and a null `conv_id` is an id like any other. Texts
     are taken whole, other columns are ignored, and an empty table stays empty.
     """
-    segment = F.expr(f"greatest(turn, 0) DIV {segment_turns}")
     # Inside a struct, a null id joins with itself.
     rows = turns.select(
         F.struct("conv_id").alias("key"),
-        segment.alias("segment"),
         "turn",
         text_of("role").alias("role"),
         flattener.visit_all(F.col("parts")).alias("pieces"),
     )
-    counted = rows.groupBy("key").agg(F.count_distinct("segment").alias("n_segments"))
-    long_ones = stage(counted.where("n_segments > 1"), "long-conversations")
-    segments = _assemble(_render(rows, template), template)
-    return lookup(segments, long_ones, "key", "left").select(
-        "key.conv_id",
-        "segment",
-        F.coalesce("n_segments", F.lit(1)).alias("n_segments"),
-        *segments.columns[2:],
-    )
+    return _assemble(in_blocks(_render(rows, template), "key", segment_turns), template)
 
 
 def _render(rows: DataFrame, template: Template) -> DataFrame:
@@ -143,22 +133,21 @@ def _render(rows: DataFrame, template: Template) -> DataFrame:
     starts = F.aggregate(runs, F.array(F.lit(0)).cast("array<bigint>"), with_next_start)
     return with_runs.withColumn("starts", starts).select(
         "key",
-        "segment",
         "turn",
         template.escape(F.col("role")).alias("role"),
         F.array_join(F.transform(runs, written), "").alias("content"),
-        F.array_compact(F.zip_with(runs, "starts", loss_span)).alias("loss_spans"),
         F.array_compact(F.zip_with(runs, "starts", attachment)).alias("attachments"),
+        F.array_compact(F.zip_with(runs, "starts", loss_span)).alias("loss_spans"),
         F.expr("aggregate(pieces.tokens, 4L, (total, tokens) -> total + tokens) AS n_tokens"),
     )
 
 
 def _assemble(rendered: DataFrame, template: Template) -> DataFrame:
-    """Put the turns of each segment in a row, moving their spans to where the turn lands."""
+    """Put the turns of each block in a row, moving their spans to where the turn lands."""
     header = F.concat(F.lit(template.turn_start), "role", F.lit(template.role_end))
     written = F.concat(header, "content", F.lit(template.turn_end))
     earlier = (
-        Window.partitionBy("key", "segment")
+        Window.partitionBy("key", "block")
         .orderBy("turn", "role", "content", "attachments")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -176,11 +165,12 @@ def _assemble(rendered: DataFrame, template: Template) -> DataFrame:
     turn = F.struct("offset", written.alias("written"), spans, attachments)
     return (
         rendered.withColumn("offset", start + F.length(header))
-        .groupBy("key", "segment")
+        .groupBy("key", "block", "n_blocks")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("n_tokens").alias("tokens"))
         .select(
-            "key",
-            "segment",
+            "key.conv_id",
+            F.col("block").alias("segment"),
+            F.col("n_blocks").alias("n_segments"),
             F.size("turns").cast("bigint").alias("n_turns"),
             F.concat_ws("", F.lit(template.begin), "turns.written").alias("formatted"),
             F.flatten("turns.loss_spans").alias("loss_spans"),

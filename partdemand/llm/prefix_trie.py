@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from partdemand.llm import batches
 from partdemand.llm.fingerprints import Fingerprints
 from partdemand.llm.frames import stage, text_of
+from partdemand.llm.turn_blocks import in_blocks
 from partdemand.operators.joins import lookup, prefilter
 from partdemand.sources.scratch import discard
 
 NODE = ["conv_id", "depth"]
 
-# A window orders this many turn numbers of a conversation, and a list holds this many ids.
+# A window orders this many turns of a conversation, and a list holds this many ids.
 BLOCK_TURNS = 1024
 _IDS_PER_CHUNK = 4096
 
@@ -84,11 +85,11 @@ def _stored_turns(turns: DataFrame, fingerprints: Fingerprints, block_turns: int
     """Each turn under its reference `ref`, with the `product` of its block up to it."""
     rows = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("bigint"),
-        F.expr(f"greatest(turn, 0) DIV {block_turns} AS block"),
         "turn",
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
+    rows = in_blocks(rows, "conv_id", block_turns)
     rows = rows.withColumn("own", fingerprints.of_turn(F.col("role"), F.col("text")))
     order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     rows = rows.withColumn("ends_block", F.isnull(F.lead("conv_id").over(order)))

@@ -119,6 +119,14 @@ def test_odd_rows_come_back_in_order_however_they_are_cut(spark, segment_turns):
         assert "".join(row.loss for row in own) == "".join(said)
 
 
+def test_segments_go_by_the_count_of_turns_and_not_by_their_numbers(spark):
+    rows = [(1, 1_600_000_000 + 1000 * turn, "user", "timed") for turn in range(4)]
+    rows += [(2, None, "user", "unnumbered")] * 600
+    segments = format_conversations(plain(spark, rows))
+    found = segments.select("conv_id", "segment", "n_segments", "n_turns").collect()
+    assert sorted(found) == [(1, 0, 1, 4), (2, 0, 3, 256), (2, 1, 3, 256), (2, 2, 3, 88)]
+
+
 def test_another_template_and_another_visitor(spark):
     class FixedImages(Flattener):
         def image(self, part):
