@@ -40,8 +40,9 @@ class Store:
 
     def current_folder(self) -> str:
         """The folder of the current version. It may hold unfinished attempts too."""
-        versions = (f"{self.path}/version={n}" for n in self._numbers(self.path, "version"))
-        published = (folder for folder in versions if any(self._published(folder)))
+        # Version 0 needs no proof, so a table that only grows is not listed for each new batch.
+        later = (f"{self.path}/version={n}" for n in self._numbers(self.path, "version") if n > 0)
+        published = (folder for folder in later if any(self._published(folder)))
         return next(published, f"{self.path}/version=0")
 
     def batches(self) -> dict[int, str]:

@@ -25,7 +25,9 @@ def start(
     so the two cannot drift apart. The query polls at the interval `every`, such as "1 minute";
     without one it handles what has arrived and stops.
     """
-    if store.last_batch() >= 0 and not store.is_streamed():
+    # Only a restart hands a batch over again, so the store is listed here and not for each batch.
+    last_published = store.last_batch()
+    if last_published >= 0 and not store.is_streamed():
         raise ValueError(f"{store.path} has rows but no saved progress. Use another output folder.")
     spark = stream.sparkSession
 
@@ -34,7 +36,7 @@ def start(
             # Even a batch that is already published must run once, for Spark to save its state.
             # Reading it back in the outer session turns adaptive execution on again.
             rows = materialize(batch, "micro-batch", spark)
-            if store.last_batch() < batch_no:
+            if last_published < batch_no:
                 write_batch(rows, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

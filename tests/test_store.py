@@ -156,3 +156,21 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     assert is_there(outside)
     discard(outside)
     assert not is_there(outside)
+
+
+def test_a_new_batch_does_not_list_the_thousands_before_it(spark, tmp_path, monkeypatch):
+    for batch in range(2000):
+        folder = tmp_path / f"a=1, b/version=0/batch={batch}/attempt=0"
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    store, listed = Store(spark, str(tmp_path / "a=1, b"), "id bigint"), []
+    assert store.last_batch() == 1999
+
+    def recorded(folder, name, numbers=store._numbers):
+        listed.append(name)
+        return numbers(folder, name)
+
+    monkeypatch.setattr(store, "_numbers", recorded)
+    store.append(spark.range(3), 2000)
+    assert store.read_batch(2000).count() == 3 and "batch" not in listed
+    assert store.last_batch() == 2000
