@@ -3,9 +3,11 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partdemand.functions.common import let
+
 # A part sets the fields of its type. `tokens` is its exact count, where that is already known.
 PART_FIELDS = {
     "type": "string",
@@ -21,6 +23,24 @@ PARTS = "array<struct<{}>>".format(", ".join(map(" ".join, PART_FIELDS.items()))
 
 ATTACHMENT_TYPES = ("image", "audio", "document")
 
+# How chat logs write parts: other names of the types, the members that wrap an attachment, and
+# those that refer to it or hold it inline.
+_TYPE_ALIASES = {
+    "input_text": "text",
+    "output_text": "text",
+    "image_url": "image",
+    "input_image": "image",
+    "audio_url": "audio",
+    "input_audio": "audio",
+    "file": "document",
+    "input_file": "document",
+}
+_WRAPPERS = ("image", "image_url", "audio", "audio_url", "input_audio", "file", "source")
+_REFERENCES = ("uri", "url", "path", "file_url", "file_id")
+_INLINE = ("data", "file_data")
+_DATA_URI = r"(?i)\Adata:[^,]*+,"
+_DIGEST_SCHEME = "sha256:"
+
 
 def text_parts(text: Column) -> Column:
     """A plain message as its one text part."""
@@ -30,10 +50,77 @@ def text_parts(text: Column) -> Column:
 
 
 def parse_parts(content: Column) -> Column:
-    """The parts of a message that is a JSON array of typed parts. Any other is one text part."""
-    parts = F.from_json(F.when(content.rlike(r"\A\s*\[\s*\{"), content), PARTS)
-    is_typed = F.forall(parts, lambda part: F.isnotnull(part["type"]))
-    return F.when(is_typed & content.rlike(r"\]\s*\z"), parts).otherwise(text_parts(content))
+    """The parts of a message that is a JSON array of typed parts. Any other is one text part.
+
+    A reference may be wrapped, as in `{"type": "image_url", "image_url": {"url": ...}}`. Inline
+    data gets the `uri` `sha256:<digest>`, so that no later shuffle carries it; `inline_payloads`
+    has the bytes.
+    """
+
+    def normalised(found: Column) -> Column:
+        part = found["part"]
+        aliases = F.create_map(*(F.lit(name) for pair in _TYPE_ALIASES.items() for name in pair))
+        changed = {
+            "type": F.coalesce(F.try_element_at(aliases, F.lower(part["type"])), part["type"]),
+            "uri": F.coalesce(_digest_uri(found["payload"]), found["reference"]),
+        }
+        return F.struct(*(changed.get(name, part[name]).alias(name) for name in PART_FIELDS))
+
+    return F.coalesce(F.transform(_located_parts(content), normalised), text_parts(content))
+
+
+def inline_payloads(turns: DataFrame, column: str = "text") -> DataFrame:
+    """Each different `payload` that the messages hold inline, under its `uri` from `parse_parts`.
+
+    Base64 is decoded, and other data is taken as written. Payloads are whole, and copies are merged
+    before the shuffle. Null and plain messages have none, other columns are ignored, and an empty
+    table stays empty.
+    """
+    payloads = F.array_compact(_located_parts(F.col(column))["payload"])
+    different = turns.select(F.explode(payloads).alias("payload")).distinct()
+    return different.select(_digest_uri(F.col("payload")).alias("uri"), "payload")
+
+
+def _located_parts(content: Column) -> Column:
+    """Each `part` as written, with its `reference` and `payload`; null for a plain message."""
+    members = dict.fromkeys((*_WRAPPERS, *_REFERENCES, *_INLINE), "string") | PART_FIELDS
+    layout = "array<struct<{}>>".format(", ".join(map(" ".join, members.items())))
+    is_array = content.rlike(r"\A\s*\[\s*\{") & content.rlike(r"\]\s*\z")
+
+    def if_typed(parts: Column) -> Column:
+        is_typed = F.forall(parts, lambda part: F.isnotnull(part["type"]))
+        return F.when(is_typed, F.transform(parts, _located))
+
+    return let(F.from_json(F.when(is_array, content), layout), if_typed)
+
+
+def _located(part: Column) -> Column:
+    # Read as a string, a wrapper is either the reference itself or the JSON text of its object.
+    wrapper = F.coalesce(*(part[name] for name in _WRAPPERS))
+    is_object = wrapper.startswith("{")
+
+    def locate(inner: Column) -> Column:
+        def first(names: tuple[str, ...]) -> Column:
+            return F.coalesce(*(holder[name] for holder in (part, inner) for name in names))
+
+        reference = F.coalesce(first(_REFERENCES), F.when(~is_object, wrapper))
+        inline = F.coalesce(first(_INLINE), F.when(reference.rlike(_DATA_URI), reference))
+        payload = let(inline, lambda data: _decoded(data, inner["type"].eqNullSafe("text")))
+        return F.struct(part.alias("part"), reference.alias("reference"), payload.alias("payload"))
+
+    layout = ", ".join(f"{name} string" for name in ("type", *_REFERENCES, *_INLINE))
+    return let(F.from_json(F.when(is_object, wrapper), layout), locate)
+
+
+def _decoded(data: Column, is_text: Column) -> Column:
+    body = F.regexp_replace(data, _DATA_URI, "")
+    is_base64 = ~is_text & ~data.rlike(f"{_DATA_URI}(?<!;base64,)")
+    decoded = F.when(is_base64, F.try_to_binary(body, F.lit("base64")))
+    return F.coalesce(decoded, body.cast("binary"))
+
+
+def _digest_uri(payload: Column) -> Column:
+    return F.concat(F.lit(_DIGEST_SCHEME), F.sha2(payload, 256))
 
 
 class PartVisitor(ABC):

@@ -1,5 +1,7 @@
 """Formatting conversations and reading them back. All turns in here are made up for the tests."""
 
+import base64
+import hashlib
 import json
 import random
 
@@ -7,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partdemand.llm.chat_format import Template, format_conversations, read_loss_text, read_turns
-from partdemand.llm.content_parts import PARTS, Flattener, parse_parts, text_parts
+from partdemand.llm.content_parts import PARTS, Flattener, inline_payloads, parse_parts, text_parts
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, table, with_clashing_columns
 from tests.support import executed_plan
@@ -158,6 +160,37 @@ def test_json_messages_are_typed_and_all_others_are_text(spark):
     assert all([part[:2] for part in parts] == [("text", text)] for text, parts in found.items())
 
 
+def test_wrapped_references_are_found_and_inline_data_is_named_by_its_digest(spark):
+    picture = bytes(range(256)) * 4000
+    encoded = base64.b64encode(picture).decode()
+    payloads = (picture, b"RIFF", b"note", b"not base64!")
+    uri = {payload: f"sha256:{hashlib.sha256(payload).hexdigest()}" for payload in payloads}
+    cases = [
+        ({"type": "image_url", "image_url": {"url": "a.png", "detail": "low"}}, "image", "a.png"),
+        ({"type": "Input_Image", "image_url": "b.png"}, "image", "b.png"),
+        ({"type": "audio", "path": "c.wav"}, "audio", "c.wav"),
+        ({"type": "file", "file": {"file_id": "file-7"}}, "document", "file-7"),
+        ({"type": "image_url", "image_url": {}}, "image", None),
+        ({"type": "image", "url": f"data:image/png;base64,{encoded}"}, "image", uri[picture]),
+        ({"type": "image", "source": {"type": "base64", "data": encoded}}, "image", uri[picture]),
+        ({"type": "input_audio", "input_audio": {"data": "UklGRg=="}}, "audio", uri[b"RIFF"]),
+        ({"type": "file", "source": {"type": "text", "data": "note"}}, "document", uri[b"note"]),
+        ({"type": "input_file", "file_data": "data:text/plain,note"}, "document", uri[b"note"]),
+        ({"type": "audio", "data": "not base64!"}, "audio", uri[b"not base64!"]),
+    ]
+    message = json.dumps([{"type": "input_text", "text": "Hi"}, *(case[0] for case in cases)])
+    rows = [(number, 0, "user", text) for number, text in enumerate([message, message, None, ""])]
+    turns = with_clashing_columns(table(spark, rows, f"{TURN}, text string"))
+    segments = format_conversations(turns.withColumn("parts", parse_parts(F.col("text"))))
+
+    row = min(segments.collect())
+    assert [(one.type, one.uri) for one in row.attachments] == [case[1:] for case in cases]
+    assert "Hi<|image|>" in row.formatted and len(row.formatted) < 200
+    assert sorted(inline_payloads(turns).collect()) == sorted(zip(uri.values(), uri))
+    assert inline_payloads(turns.limit(0)).collect() == []
+    assert "Python" not in executed_plan(segments)
+
+
 def test_an_empty_table_stays_empty_and_no_python_runs(spark):
     result = format_conversations(plain(spark, []))
     assert result.collect() == []
