@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partdemand.llm import batches
@@ -19,6 +19,7 @@ from partdemand.llm.frames import pack, unpack
 
 _EPSILON = np.finfo(np.float64).eps
 _PRODUCT_SUMS = "cell int, total double"
+_SAVED = "component int, vector array<double>, variance double, explained double, n_vectors bigint"
 
 
 @dataclass(frozen=True)
@@ -131,6 +132,27 @@ def whiten(rows: DataFrame, whitener: Whitener, column: str = "embedding") -> Da
     return unpack(packed, {"whitened": result["whitened"]})
 
 
+def save_whitener(spark: SparkSession, whitener: Whitener, path: str) -> None:
+    """Write a fit to a new Parquet folder, so that later vectors are whitened into the same space.
+
+    There is a row for each `component`, from 1, and component 0 is the mean.
+    """
+    axes = zip(whitener.axes.T.tolist(), whitener.variances.tolist(), whitener.explained.tolist())
+    parts = [(whitener.mean.tolist(), None, None), *axes]
+    rows = [(number, *part, whitener.count) for number, part in enumerate(parts)]
+    spark.createDataFrame(rows, _SAVED).coalesce(1).write.parquet(path)
+
+
+def load_whitener(spark: SparkSession, path: str) -> Whitener:
+    """The fit that `save_whitener` wrote, to the last bit."""
+    centre, *axes = sorted(spark.read.schema(_SAVED).parquet(path).collect())
+    vectors, variances, explained = (
+        np.array([axis[name] for axis in axes]) for name in ("vector", "variance", "explained")
+    )
+    columns = vectors.reshape(len(axes), len(centre.vector)).T
+    return Whitener(centre.n_vectors, np.array(centre.vector), columns, variances, explained)
+
+
 def identity_error(rows: DataFrame, column: str = "whitened") -> float:
     """The largest entry by which the vectors' covariance differs from the identity; 0 for none."""
     covariance = moments(rows, column).covariance

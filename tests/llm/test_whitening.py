@@ -1,5 +1,7 @@
 """Refined eigenvectors and whitening, against double-precision numpy."""
 
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 
@@ -96,6 +98,15 @@ def test_directions_without_variance_are_left_out(spark, vectors, expected):
     assert whitening.identity_error(result) < 1e-12
 
 
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_a_saved_fit_comes_back_to_the_last_bit(spark, tmp_path, count):
+    rows = embeddings(spark, np.random.default_rng(1).normal(size=(count, 5)).tolist())
+    whitener, path = whitening.fit_whitener(rows, components=3), str(tmp_path / "fit")
+    whitening.save_whitener(spark, whitener, path)
+    loaded = whitening.load_whitener(spark, path)
+    assert all(map(np.array_equal, astuple(loaded), astuple(whitener)))
+
+
 def test_other_lengths_are_refused_in_a_fit_and_give_null_afterwards(spark):
     mixed = embeddings(spark, [[0.0], [2.0], [1.0, 2.0]])
     with pytest.raises(ValueError, match="Only 1 of 3"):
