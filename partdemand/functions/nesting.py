@@ -75,6 +75,7 @@ _RULES = {
     "li": _through("li", HOLDS_ITEMS),
     "dd|dt": _through("dd|dt", HOLDS_ITEMS),
     "button": _through("button", SCOPES),
+    "input|select": _through("select", SCOPES),
     "a|nobr|option": _through(_NAMESAKE, SPECIAL),
     HEADINGS: rf"(?:{_through('p', SPECIAL)})?(?:{_open(HEADINGS)}|\x02\x03)",
     ENDS_PARAGRAPH: _through("p", SPECIAL),
@@ -85,7 +86,7 @@ _RULES = {
     rf"/(?!(?:p|li)\x02)(?:{SPECIAL})": _through(_NAMESAKE, SCOPES),
     r"/[^\x02]++": _through(_NAMESAKE, SPECIAL),
 }
-# The stacks on which a tag makes a browser move an element or ignore the tag.
+# The stacks on which a tag makes a browser move an element, or ignore or rename the tag.
 _DISORDERS = {
     # Formatting that ends while a block inside it is open.
     f"a|nobr|/(?:{FORMATTING})": (
@@ -96,6 +97,8 @@ _DISORDERS = {
     rf"(?!table)(?:col|{TABLE_PARTS})": rf"{_others('table')}\z",
     "/tbody": _others(f"table|{SECTIONS}") + _open("table"),
     "form": _through("form", "form"),
+    # The old name of `img`.
+    "image": "",
 }
 # The ended elements, after the tag's name, of which a browser remembers one: formatting that the
 # end of a cell does not clear, and a form that more than its own end tag ended.
@@ -230,7 +233,13 @@ def _step(state: Column, piece: Column) -> Column:
     def add(closed: Column) -> Column:
         text, stack = closed["text"], closed["stack"]
         opened = _push(text, stack, piece["text"], name, label)
-        return F.when(F.isnull(label), _state(_join(text, piece["text"]), stack)).otherwise(opened)
+        # A `select` that has ended another one counts as its end tag.
+        is_end = (name == "select") & (stack != state["stack"])
+        return (
+            F.when(F.isnull(label), _state(_join(text, piece["text"]), stack))
+            .when(is_end, _state(_join(text, F.substring_index(piece["text"], CLOSE, -1)), stack))
+            .otherwise(opened)
+        )
 
     def check_text(added: Column) -> Column:
         is_astray = piece["ends_in_text"] & added["stack"].rlike(rf"\A{_open(TABLE_FRAME)}")

@@ -32,15 +32,22 @@ _SCRIPTS = _names("script|style") | _names("script|style", "svg ")
 _HIDDEN = _SCRIPTS | _names(f"template|{elements.HIDDEN_TEXT}")
 _NOT_INLINE = _HIDDEN | _names("base|link|meta|param|source|textarea|title|track")
 _ONLY_TEXT_KEPT = _names(f"{elements.SHAPES}|{elements.SHAPE_LABELS}", "svg ") | {"textarea"}
-_SCOPES = _names(elements.SCOPES) | _HOLDS_HTML
-_HOLDS_ITEMS = _names(elements.HOLDS_ITEMS) | _HOLDS_HTML
-_SPECIAL = _names(elements.SPECIAL) | _HOLDS_HTML
+_ANNOTATION = "math annotation-xml"
+_FOREIGN_SCOPES = _HOLDS_HTML | {_ANNOTATION}
+_SCOPES = _names(elements.SCOPES) | _FOREIGN_SCOPES
+_HOLDS_ITEMS = _names(elements.HOLDS_ITEMS) | _FOREIGN_SCOPES
+_SPECIAL = _names(elements.SPECIAL) | _FOREIGN_SCOPES
 _FRAME, _VOID = _names(elements.FRAME), _names(elements.VOID)
 _FORMATTING, _MARKERS = _names(elements.FORMATTING), _names(elements.MARKERS)
 _HEADINGS, _ENDS_PARAGRAPH = _names(elements.HEADINGS), _names(elements.ENDS_PARAGRAPH)
 _TABLE_FRAME, _TABLE_PARTS = _names(elements.TABLE_FRAME), _names(elements.TABLE_PARTS)
 # What a part of a table lies in; the first is implied if none is open.
 _HOLDERS = {"td": ["tr"], "th": ["tr"], "tr": ["tbody", "tfoot", "thead"], "col": ["colgroup"]}
+# Stands for the name of any element that is neither of SVG nor of MathML.
+_ANY_HTML = "*"
+# Every new block reopens all formatting that was left open, so without a bound a page's tree could
+# grow with the square of its length. Forgetting an element loses no text.
+MAX_ACTIVE_FORMATTING = 32
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _TOKEN = re.compile(
@@ -50,6 +57,13 @@ _TOKEN = re.compile(
     _FLAGS,
 )
 _SELF_CLOSING = re.compile(tokens.SELF_CLOSING, _FLAGS)
+_UP_TO_ATTRIBUTE = rf"[^\s/]++(?>{tokens.ATTRIBUTE})*?[\s/]*+"
+_HAS_FONT_STYLE = re.compile(rf"{_UP_TO_ATTRIBUTE}(?:color|face|size)(?![^\s/=])", _FLAGS)
+_ENCODES_HTML = re.compile(
+    rf"""{_UP_TO_ATTRIBUTE}encoding\s*=\s*(["'])?(?:text/html|application/xhtml\+xml)"""
+    r"(?(1)\1|(?!\S))",
+    _FLAGS,
+)
 _CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:\]\]>|\Z)", re.DOTALL)
 _RAW_TEXT = {
     **{name: tokens.raw_text(name) for name in _names(elements.HIDDEN_TEXT)},
@@ -82,6 +96,11 @@ class _Element:
             child.parent = self
         self.children.insert(len(self.children) - before_last, child)
 
+    def detach(self) -> None:
+        """An open element is among its parent's last children, so it is sought from the end."""
+        siblings = self.parent.children
+        del siblings[next(at for at in reversed(range(len(siblings))) if siblings[at] is self)]
+
 
 class _Tree:
     def __init__(self):
@@ -99,8 +118,9 @@ class _Tree:
 
     def foreign_space(self) -> str:
         """'svg' or 'math' while new tags belong to a drawing or formula, and else ''."""
-        name = self.stack[-1].name
-        return "" if name in _HOLDS_HTML else name.rpartition(" ")[0]
+        name, tag = self.stack[-1].name, self.stack[-1].tag
+        holds_html = name in _HOLDS_HTML or (name == _ANNOTATION and _ENCODES_HTML.match(tag))
+        return "" if holds_html else name.rpartition(" ")[0]
 
     def add_text(self, text: str) -> None:
         is_table_space = self.stack[-1].name in _TABLE_FRAME and not text.strip(" \t\n\f\r")
@@ -111,14 +131,21 @@ class _Tree:
             self._place(text, self.stack[-1])
 
     def start(self, name: str, tag: str, self_closing: bool) -> None:
-        while name in _ENDS_FOREIGN and self.foreign_space():
+        ends_foreign = name in _ENDS_FOREIGN or (name == "font" and _HAS_FONT_STYLE.match(tag))
+        while ends_foreign and self.foreign_space():
             self._pop()
-        if self.foreign_space() or name in ("svg", "math"):
-            if not self.foreign_space():
+        is_drawn_note = name == "svg" and self.stack[-1].name == _ANNOTATION
+        space = "" if is_drawn_note else self.foreign_space()
+        if space or name in ("svg", "math"):
+            if not space:
                 self._reopen_formatting()
-            self._insert(_Element(f"{self.foreign_space() or name} {name}", tag))
+            self._insert(_Element(f"{space or name} {name}", tag))
             if self_closing:
                 self._pop()
+        elif name == "image":
+            self.start("img", f"img{tag[len(name) :]}", self_closing)
+        elif name == "select" and self.nearest([name], _SCOPES):
+            self._close([name], _SCOPES)
         elif name == "col" or name in _TABLE_PARTS - {"table"}:
             if self.nearest(["table"], ["template"]):
                 self._start_table_part(name, tag)
@@ -134,8 +161,7 @@ class _Tree:
     def end(self, name: str) -> None:
         while name in ("br", "p") and self.foreign_space():
             self._pop()
-        foreign = self.nearest([f"svg {name}", f"math {name}"])
-        if foreign and all(" " in inner.name for inner in self.stack[self._place_of(foreign) :]):
+        if foreign := self.nearest([f"svg {name}", f"math {name}"], [_ANY_HTML]):
             self._pop_through(foreign)
         elif name in _FORMATTING:
             self._adopt(name)
@@ -164,6 +190,8 @@ class _Tree:
             self._close([name] if name == "li" else ["dd", "dt"], _HOLDS_ITEMS)
         elif name in ("button", "option", "table"):
             self._close([name], _SPECIAL if name == "option" else _SCOPES)
+        elif name == "input":
+            self._close(["select"], _SCOPES)
         if name in _ENDS_PARAGRAPH:
             self.end("p")
         elif name not in _NOT_INLINE:
@@ -196,11 +224,14 @@ class _Tree:
         return next((one for one in reversed(self.formatting[-1]) if one.name == name), None)
 
     def _activate(self, element: _Element) -> None:
-        """The standard remembers at most three equal formatting elements."""
-        equal = [one for one in self.formatting[-1] if one.tag == element.tag]
+        """Of equal elements three are remembered. A full list drops its oldest, but no link."""
+        active = self.formatting[-1]
+        equal = [one for one in active if one.tag == element.tag]
         if len(equal) == 3:
-            self.formatting[-1].remove(equal[0])
-        self.formatting[-1].append(element)
+            active.remove(equal[0])
+        elif len(active) == MAX_ACTIVE_FORMATTING:
+            active.remove(min(active, key=lambda one: one.name == "a"))
+        active.append(element)
 
     def _reopen_formatting(self) -> None:
         active = self.formatting[-1]
@@ -231,7 +262,7 @@ class _Tree:
     def _move_out(self, block: _Element, element: _Element) -> None:
         """Turn `<b><i><div>x` into `<b><i></i></b><i><div><b>x`."""
         active, at = self.formatting[-1], self._place_of(element)
-        block.parent.children.remove(block)
+        block.detach()
         chain = [block]
         for count, between in enumerate(reversed(self.stack[at + 1 : self._place_of(block)])):
             if between in active and count >= 3:
@@ -253,29 +284,39 @@ class _Tree:
     def _place_of(self, element: _Element) -> int:
         return bisect_left(self.stack, element.rank, key=_RANK)
 
+    def _indexes(self, element: _Element) -> list[list[_Element]]:
+        """The lists of `by_name` that hold the element while it is open."""
+        names = [element.name] if " " in element.name else [element.name, _ANY_HTML]
+        return [self.by_name[name] for name in names]
+
     def _restack(self, first: _Element, last: _Element, new: list[_Element]) -> None:
         """Replace a stretch of the stack by no more elements than it has."""
         stretch = slice(self._place_of(first), self._place_of(last) + 1)
         ranks = [old.rank for old in self.stack[stretch]]
         for old in self.stack[stretch]:
-            del self.by_name[old.name][bisect_left(self.by_name[old.name], old.rank, key=_RANK)]
+            for index in self._indexes(old):
+                del index[bisect_left(index, old.rank, key=_RANK)]
             old.rank = _CLOSED
         for element, rank in zip(new, ranks):
             element.rank = rank
-            insort(self.by_name[element.name], element, key=_RANK)
+            for index in self._indexes(element):
+                insort(index, element, key=_RANK)
         self.stack[stretch] = new
 
     def _push(self, element: _Element) -> None:
         if element.name not in _VOID:
             element.rank = self.stack[-1].rank + 1
             self.stack.append(element)
-            self.by_name[element.name].append(element)
+            for index in self._indexes(element):
+                index.append(element)
         if element.name in _MARKERS:
             self.formatting.append([])
 
     def _pop(self) -> None:
         element = self.stack.pop()
-        self.by_name[element.name].pop().rank = _CLOSED
+        element.rank = _CLOSED
+        for index in self._indexes(element):
+            index.pop()
         if element.name in _MARKERS:
             self.formatting.pop()
 

@@ -4,6 +4,7 @@ import random
 import re
 import subprocess
 import sys
+import time
 from xml.etree.ElementTree import tostring
 
 import pytest
@@ -37,6 +38,8 @@ TOKENIZER_STATES = {
     "<div>a<template></div><!--</template>--><td></template>b</div>": "<div>ab</div>",
     "<table><tr><td><b>a</td><td>b": "<table><tr><td><b>a</b></td><td>b</td></tr></table>",
     "<a>a<span>b<a>c": "<a>a<span>b</span></a><a>c</a>",
+    "<div><select><option>a<select>b</div>c": "<div><select><option>a</option></select>b</div>c",
+    "<p><select><option>a<input></p>b": "<p><select><option>a</option></select><input></p>b",
 }
 # Pages that need the repair, and their trees as worked out from the standard.
 REPAIRS = {
@@ -61,6 +64,25 @@ REPAIRS = {
     f"a{'<template>x' * 50}{'y</template>' * 50}b": "ab",
     "a<template><svg><style/></svg></template>b<template>c": "ab",
     "<title>a<b></title><xmp>&lt;</xmp>": "<title>a<b></title><xmp>&lt;</xmp>",
+    "<svg><font id=1 COLOR=red>a</font>b": "<svg></svg><font>a</font>b",
+    "<svg><font bgcolor=red id='a size'>a</font>b": "<svg><font>a</font>b</svg>",
+    "<math><annotation-xml encoding='Text/HTML'><p>a</p></annotation-xml></math>b": (
+        "<math><annotation-xml><p>a</p></annotation-xml></math>b"
+    ),
+    "<math><annotation-xml encoding=text/html5><p>a": (
+        "<math><annotation-xml></annotation-xml></math><p>a</p>"
+    ),
+    "<math><annotation-xml><svg><desc><p>a": (
+        "<math><annotation-xml><svg><p>a</p></svg></annotation-xml></math>"
+    ),
+    "<span><IMAGE src=x>a</image>b</span>": "<span><img>ab</span>",
+}
+# Pages of any length that make the repair search or copy as much as it can. Each `x` is a text.
+LABORIOUS = {
+    "misnested siblings": lambda n: "<b><div>x</b></div>" * n,
+    "unlike formatting": lambda n: "".join(f"<i id={at}>x" for at in range(n)) + "</b>" * n,
+    "reopened formatting": lambda n: "".join(f"<p><font id={at}>x" for at in range(n // 8)),
+    "ends out of reach": lambda n: f"<svg>{'<g>' * n}<foreignObject><div>{'x</svg>' * n}",
 }
 ENDINGS = {
     "<div><table><tr><td>a</table></div>": None,
@@ -133,6 +155,24 @@ def test_the_repair_builds_the_standard_tree():
         assert outline(tree_repair.repair(html)[0]) == re.sub("</?(root|tbody)>", "", tree), html
 
 
+@pytest.mark.parametrize("name", LABORIOUS)
+def test_the_repairs_work_grows_in_proportion_to_the_page(name):
+    def cost(size: int) -> tuple[float, int]:
+        page, started = LABORIOUS[name](size), time.thread_time()
+        document, _ = tree_repair.repair(page)
+        assert document.count("x") == page.count("x")
+        return time.thread_time() - started, len(document)
+
+    (seconds, length), (more_seconds, more_length) = cost(1000), min(cost(16_000), cost(16_000))
+    assert more_length < 24 * length and more_seconds < 2 + 64 * seconds
+
+
+def test_a_link_outlasts_any_amount_of_unclosed_formatting():
+    fonts = "".join(f"<font id={at}>" for at in range(100))
+    last_paragraph = outline(tree_repair.repair(f"<p><a>{fonts}a<p>b")[0]).rpartition("<p>")[2]
+    assert last_paragraph.startswith(f"<a>{'<font>' * (tree_repair.MAX_ACTIVE_FORMATTING - 1)}b")
+
+
 def test_whatever_is_not_flagged_reads_as_it_would_after_a_repair(spark):
     names = "a b i nobr div div p span li ul dd button form h1 h2 select option object".split()
     names += "table table tr td th tbody thead caption colgroup svg title path template".split()
