@@ -32,7 +32,8 @@ class Store:
         self.partition_by = list(partition_by)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_folders: list[str] = []
+        # The folders that this object wrote, each with its batch number.
+        self._own_folders: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether any write to this store has begun."""
@@ -107,15 +108,29 @@ class Store:
         attempts = f"{version or self.current_folder()}/batch={batch}"
         folder = f"{attempts}/attempt={self._next_number(attempts, 'attempt')}"
         self._save(rows, folder)
-        self._own_folders.append(folder)
+        self._own_folders[folder] = batch
         return folder
 
     def free_superseded(self) -> None:
         """Remove what this very object wrote to versions that have since been replaced."""
         current = f"{self.current_folder()}/"
-        for folder in [one for one in self._own_folders if not one.startswith(current)]:
+        self._free([folder for folder in self._own_folders if not folder.startswith(current)])
+
+    def carry_over(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Like `append`, for a stream's state that each batch reads from the one before.
+
+        A retry needs nothing older, so what this very object wrote before that is removed.
+        """
+        stored = self.append(rows, batch)
+        self._free([folder for folder, number in self._own_folders.items() if number < batch - 1])
+        return stored
+
+    def _free(self, own_folders: list[str]) -> None:
+        for folder in own_folders:
+            # An object store deletes file by file, and a part of a batch must not pass for all.
+            self._files.delete(self._hadoop_path(f"{folder}/{MARKER}"), False)
             self._files.delete(self._hadoop_path(folder), True)
-            self._own_folders.remove(folder)
+            del self._own_folders[folder]
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         self._writer(rows.select(*self.schema.names)).parquet(folder)

@@ -13,8 +13,8 @@ from partdemand.functions.urls import SHOP_URL
 from partdemand.jobs.catalog import catalog_store
 from partdemand.operators import pagination
 from partdemand.operators.catalog import catalog_from_pages
-from partdemand.operators.categories import first_links, new_categories
-from partdemand.operators.joins import lookup
+from partdemand.operators.categories import PAIR, new_categories
+from partdemand.operators.joins import lookup, prefilter
 from partdemand.operators.pagination import LISTING, PAGE, STALL_SECONDS
 from partdemand.operators.registry import distinct_names
 from partdemand.sources import schemas, upserts
@@ -129,7 +129,7 @@ def stream_listing_timeouts(
         progress = pagination.crawl_progress(marked, products, stall_seconds).union(untouched)
         is_due = ~F.col("finished") & (F.col("deadline") <= batch.now)
         progress = materialize(progress.withColumn("queued", is_due), "crawl-progress")
-        waiting.append(progress.where("NOT finished AND NOT queued"), batch.number)
+        waiting.carry_over(progress.where("NOT finished AND NOT queued"), batch.number)
 
         queued_before = upserts.latest_of(queue, batch.added, LISTING).where("queued")
         withdrawn = progress.where("NOT queued").join(queued_before, LISTING, "left_semi")
@@ -165,14 +165,20 @@ def stream_new_categories(
     base_url: str = SHOP_URL,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each category of a registered manufacturer when a search page first shows it."""
+    """Append each category of a registered manufacturer when a search page first shows it.
+
+    Spark's keyed state remembers the categories that pages have shown, so no batch reads what
+    earlier ones appended. Of the stored `categories` it shuffles only those that it may repeat.
+    A category takes its URL and size from any one of the links in its first batch.
+    """
     store = new_category_store(snapshots.sparkSession, output)
     search_pages = snapshots.where("kind = 'search'")
     parse = partial(extract_categories, base_url=base_url)
     found = pages_for_keys(distinct_names(manufacturers), search_pages, parse)
+    first_shown = found.select(*store.schema.names).dropDuplicates(PAIR)
 
     def write_batch(links: DataFrame, batch_no: int) -> None:
-        known = categories.unionByName(store.read())
-        store.append(new_categories(first_links(links), known), batch_no)
+        (known,) = prefilter([categories], links, PAIR)
+        store.append(new_categories(links, known), batch_no)
 
-    return start(found, store, write_batch, every)
+    return start(first_shown, store, write_batch, every)

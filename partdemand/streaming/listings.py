@@ -140,7 +140,7 @@ def _advance(clock: Store, events: DataFrame, number: int) -> tuple[Column, Colu
 
     earlier = clock.read_batch(number - 1)
     latest = events.select("captured_at").union(earlier).agg(F.max("captured_at"))
-    return as_literal(earlier), as_literal(clock.append(latest.toDF("captured_at"), number))
+    return as_literal(earlier), as_literal(clock.carry_over(latest.toDF("captured_at"), number))
 
 
 def _free(held: Store, closed: Store) -> None:

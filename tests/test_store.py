@@ -81,6 +81,14 @@ def test_only_its_own_superseded_folders_are_freed(spark, tmp_path):
     ]
 
 
+def test_carried_state_keeps_what_a_retry_needs_and_what_other_runs_wrote(spark, tmp_path):
+    Store(spark, str(tmp_path), SCHEMA).carry_over(frame(spark, SCHEMA, [("a", 0)]), 0)
+    store = Store(spark, str(tmp_path), SCHEMA)
+    for batch in (1, 2, 3, 3):
+        store.carry_over(store.read_batch(batch - 1).selectExpr("key", "value + 1 AS value"), batch)
+    assert rows_of(store.read_batches()) == [("a", 0, 0), ("a", 2, 2), ("a", 3, 3)]
+
+
 def test_an_upsert_replaces_all_rows_of_a_key_across_rewrites(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "MAX_BATCHES", 3)
     store = upserts.sharded_store(spark, str(tmp_path), SCHEMA)

@@ -189,6 +189,25 @@ def test_a_category_is_appended_once(spark, tables, output):
     assert rows_of(found) == [("A", "Amps", 0), ("A", "Timers", 1)]
 
 
+def test_categories_survive_a_stop_and_no_batch_reads_the_earlier_ones(spark, tables, output):
+    deliver(tables, "manufacturers", [("A",)])
+
+    def run(seq, *names):
+        page = site.search_page(*((name, "/c", "(1)") for name in names))
+        deliver(tables, "snapshots", [site.snapshot("search", "A", page, seq)])
+        known = tables.read("manufacturers"), tables.read("categories")
+        catalog.stream_new_categories(tables.stream("snapshots"), *known, output).awaitTermination()
+
+    with stop_before_publishing("new_categories"):
+        run(2, "Amps")
+    with recorded_plans(spark) as plans:
+        run(1, "Amps", "Timers")
+    scanned = re.findall(r"Location: .*", "".join(plans))
+    assert scanned and not [place for place in scanned if "/new_categories/" in place]
+    found = catalog.new_category_store(spark, output).read_batches()
+    assert rows_of(found.select("category", "batch")) == [("Amps", 0), ("Timers", 1)]
+
+
 def test_a_part_is_written_once_whenever_the_stream_stops(spark, tables, output, monkeypatch):
     deliver(tables, "offers", [(part, 4, "5", "M", "B", "X", NOON) for part in "abc"])
     folder = inventory_csv(spark, output)
