@@ -8,10 +8,13 @@ honest test.
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from partdemand.operators.catalog import PRODUCT, current_products
 from partdemand.operators.cleaning import parse_prices
@@ -22,6 +25,8 @@ _MAX_LOG_PRICE = 700
 # Few words share a weight. In a huge vocabulary more of them do, so that the model stays bounded.
 _WEIGHTS_PER_WORD = 64
 _MAX_WEIGHTS = 1 << 22
+# The optimiser keeps dozens of copies of a model on the driver, so large folds take turns.
+_WEIGHTS_AT_ONCE = 1 << 19
 
 
 def estimate_prices(catalog_rows: DataFrame, folds: int = 4) -> DataFrame:
@@ -36,7 +41,8 @@ def estimate_prices(catalog_rows: DataFrame, folds: int = 4) -> DataFrame:
     distinct_words = words.agg(F.approx_count_distinct("word")).first()[0]
     weights = min(max(_WEIGHTS_PER_WORD * distinct_words, 1), _MAX_WEIGHTS)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=weights, binary=True)
-    products = materialize(hashing.transform(products).drop("words"), "features")
+    hashed = materialize(hashing.transform(products).drop("words"), "hashed-words")
+    products, used_weights = _without_unused_features(hashed)
 
     def estimate_fold(fold: int) -> DataFrame:
         held_out = products.where(F.col("fold") == fold)
@@ -47,7 +53,7 @@ def estimate_prices(catalog_rows: DataFrame, folds: int = 4) -> DataFrame:
         estimate = f"exp(least(greatest(prediction, -{_MAX_LOG_PRICE}), {_MAX_LOG_PRICE}))"
         return model.transform(held_out).selectExpr(*PRODUCT, "price", f"{estimate} AS estimate")
 
-    with ThreadPoolExecutor(folds) as pool:
+    with ThreadPoolExecutor(min(max(_WEIGHTS_AT_ONCE // used_weights, 1), folds)) as pool:
         return reduce(lambda done, fold: done.union(fold), pool.map(estimate_fold, range(folds)))
 
 
@@ -62,6 +68,29 @@ def held_out_error(estimates: DataFrame) -> DataFrame:
     )
 
 
+def _without_unused_features(hashed: DataFrame) -> tuple[DataFrame, int]:
+    """Renumber the sparse `features` so that only those that occur are left, and count these.
+
+    A weight that no word is hashed to stays zero, so leaving it out changes no estimate.
+    """
+    slots = hashed.select(F.explode(F.unwrap_udt("features")["indices"]).alias("slot")).distinct()
+    used = np.sort(slots.toArrow()["slot"].to_numpy())
+    shared, size = hashed.sparkSession.sparkContext.broadcast(used), max(len(used), 1)
+
+    def renumber(batch: pa.RecordBatch) -> pa.RecordBatch:
+        kinds, _, indices, values = batch["features"].flatten()
+        places = np.searchsorted(shared.value, indices.values.to_numpy()).astype(np.int32)
+        indices = pa.ListArray.from_arrays(indices.offsets, places, indices.type)
+        parts = [kinds, np.full(len(batch), size, np.int32), indices, values]
+        vectors = pa.StructArray.from_arrays(parts, fields=list(batch["features"].type))
+        return batch.set_column(batch.schema.get_field_index("features"), "features", vectors)
+
+    # The column's metadata would still tell the model the old size.
+    schema = StructType([StructField(field.name, field.dataType) for field in hashed.schema])
+    renumbered = hashed.mapInArrow(lambda batches: map(renumber, batches), schema)
+    return materialize(renumbered, "features"), size
+
+
 def _described_products(catalog_rows: DataFrame, folds: int) -> DataFrame:
     description = F.regexp_extract_all(F.upper("product_name"), F.lit(r"(?U)\S+"), 0)
     facts = [F.concat_ws(" ", F.lit(name), name) for name in ("supplier", "part_status")]

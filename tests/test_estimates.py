@@ -201,3 +201,19 @@ def test_price_quantiles_are_close_in_rank(spark, large, sql):
         for fraction, quantile in zip((0.5, 0.9, 0.99), quantiles):
             places = [place for place, price in enumerate(exact[supplier], 1) if price == quantile]
             assert min(abs(place - fraction * count) for place in places) <= 0.005 * count + 1
+
+
+def test_the_price_model_has_no_more_weights_than_there_are_words(spark, monkeypatch):
+    sizes, fit = [], prices.LinearRegression.fit
+
+    def measured(ridge, rows):
+        model = fit(ridge, rows)
+        sizes.append(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(prices.LinearRegression, "fit", measured)
+    rows = [("u", str(n), "", "", f"IC W{n % 3}", str(10 ** (n % 3))) for n in range(60)]
+    table = prices.estimate_prices(frame(spark, "catalog_rows", rows)).toPandas()
+    # IC, W0 to W2, the supplier and the status.
+    assert sizes == [6] * 4
+    assert np.allclose(table.estimate, table.price, rtol=0.01)
