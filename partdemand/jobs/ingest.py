@@ -7,7 +7,11 @@ from partdemand.extraction import audit
 from partdemand.extraction.pages import KINDS, PAGE_ID, with_outcome
 from partdemand.functions.numbers import parse_units
 from partdemand.operators import offers, scoring
+from partdemand.operators.joins import prefilter
+from partdemand.operators.ordering import last_per_key
+from partdemand.operators.sizing import spread, tasks_for
 from partdemand.sources import schemas, upserts
+from partdemand.sources.scratch import materialize
 from partdemand.sources.store import Store, publish
 from partdemand.sources.tables import Tables
 
@@ -53,20 +57,33 @@ def _history_store(spark: SparkSession, output: str) -> Store:
 
 
 def read_demand_history(spark: SparkSession, output: str) -> DataFrame:
-    return upserts.latest(_history_store(spark, output).read_batches(), _POINT)
+    return upserts.latest(spread(_history_store(spark, output).read_batches(), _POINT), _POINT)
 
 
 def merge_demand_history(demand: DataFrame, output: str) -> DataFrame:
     """Merge charts into the stored daily `demand_history`, and return it.
 
-    Later captures correct earlier ones in whatever order they come, and only the charted days
+    Later captures correct earlier ones in whatever order they come, and only the days that change
     are written. Rows without a date or a count go to `unusable_demand`.
     """
     spark = demand.sparkSession
     unusable = Store(spark, f"{output}/unusable_demand", schemas.DEMAND)
-    faulty = demand.where(f"NOT ({scoring.IS_POINT})").select(*unusable.schema.names)
-    unusable.append(faulty.distinct().subtract(unusable.read()))
+    # Structs compare their nulls as equal. The hint keeps Spark from broadcasting by file size.
+    row = F.struct(*unusable.schema.names).alias("row")
+    faulty = demand.where(f"NOT ({scoring.IS_POINT})").select(row).distinct()
+    unseen = faulty.join(unusable.read().select(row).hint("merge"), "row", "left_anti")
+    unusable.append(unseen.select("row.*"))
     history = _history_store(spark, output)
-    known = upserts.of_keys(history.read(), demand, _POINT)
-    upserts.upsert(history, scoring.daily_series(known.unionByName(demand)), _POINT)
+    upserts.upsert(history, _changed_points(history.read(), demand), _POINT)
     return read_demand_history(spark, output)
+
+
+def _changed_points(stored: DataFrame, demand: DataFrame) -> DataFrame:
+    """Each day's best charted point, unless the stored one is as good. They meet in one shuffle."""
+    parts = materialize(demand.select("part_id").distinct(), "charted-parts")
+    (known,) = prefilter([upserts.in_shards_of(stored, parts, _POINT)], parts, "part_id")
+    charted = demand.where(scoring.IS_POINT).withColumn("is_stored", F.lit(False))
+    points = known.withColumn("is_stored", F.lit(True)).unionByName(charted)
+    points = spread(points, _POINT, tasks_for(known, demand))
+    best = last_per_key(points, _POINT, ["captured_at", "searches", "is_stored"])
+    return best.where("NOT is_stored").drop("is_stored")

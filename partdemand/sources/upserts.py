@@ -5,7 +5,7 @@ filter lets Spark skip the other folders. Set `spark.partdemand.shards` so that
 enough to read for a single key. It may be raised at any time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from partdemand.sources.store import Store
 SHARDS_SETTING, DEFAULT_SHARDS = "spark.partdemand.shards", 4
 # A store is rewritten as one batch when it has this many.
 MAX_BATCHES = 64
+# Spark chooses a broadcast by the size of the files, where a few MB can hold millions of keys.
+MAX_BROADCAST_ROWS = 250_000
 
 
 def sharded_store(spark: SparkSession, path: str, columns: str) -> Store:
@@ -28,12 +30,17 @@ def latest(stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return stored.withColumn("_age", age).where("_age = 1").drop("_age", "batch", "shard")
 
 
+def in_shards_of(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The shards of a sharded table that can hold a key of `rows`."""
+    return _in_shards(stored, _rows_by_shard(rows, key), _shards(rows))
+
+
 def of_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a sharded table whose key occurs in `rows`, read from their shards alone."""
-    shards = _shards(rows)
-    is_cut_otherwise = ~F.col("shard").endswith(f"of{shards}")
-    near = stored.where(among("shard", rows.select(_shard(key, shards))) | is_cut_otherwise)
-    return lookup(near.drop("shard"), rows.select(*key).distinct(), key, "left_semi")
+    sizes, keys = _rows_by_shard(rows, key), rows.select(*key).distinct()
+    if sum(sizes.values()) > MAX_BROADCAST_ROWS:
+        keys = keys.hint("merge")
+    return lookup(_in_shards(stored, sizes, _shards(rows)), keys, key, "left_semi")
 
 
 def latest_of(store: Store, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -69,6 +76,15 @@ def rewrite(store: Store, rows: DataFrame, key: Sequence[str]) -> None:
     store.replace(_laid_out(store, rows, key))
 
 
+def _rows_by_shard(rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
+    return dict(rows.groupBy(_shard(key, _shards(rows))).count().collect())
+
+
+def _in_shards(stored: DataFrame, names: Iterable[str], shards: int) -> DataFrame:
+    is_cut_otherwise = ~F.col("shard").endswith(f"of{shards}")
+    return stored.where(F.col("shard").isin(list(names)) | is_cut_otherwise).drop("shard")
+
+
 def _laid_out(store: Store, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rebalancing gives each folder few files, and still splits a crowded one over many tasks."""
     sharded = rows.withColumn("shard", _shard(key, _shards(rows)))
