@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from partdemand.operators import inventory, scoring
 from partdemand.operators.offers import OFFER_COLUMNS, current_offers
+from partdemand.operators.sizing import spread, tasks_for
 from partdemand.sources import schemas
 from partdemand.sources.bucket_tables import BucketTable
 from partdemand.sources.tables import Tables
@@ -22,7 +23,7 @@ BUCKETS = 8
 
 @dataclass(frozen=True)
 class Market:
-    """The tables under `folder`. Choose `buckets` for about 256 MB of daily demand in each."""
+    """The tables under `folder`. `buckets_for` gives the `buckets` that suit an input."""
 
     spark: SparkSession
     folder: str
@@ -32,7 +33,8 @@ class Market:
         return self._offers().replace(current_offers(result_rows))
 
     def store_demand(self, demand: DataFrame) -> DataFrame:
-        return self._series().replace(scoring.daily_series(demand))
+        by_day = spread(demand, ["part_id", "search_date"])
+        return self._series().replace(scoring.daily_series(by_day))
 
     def store_scores(self, as_of: date, months: int = 12) -> DataFrame:
         """Score the stored demand. Each bucket is read, scored and written by one task."""
@@ -69,6 +71,11 @@ class Market:
         return BucketTable(self.spark, f"{self.folder}/{name}", schema, "part_id", self.buckets)
 
 
+def buckets_for(offers: DataFrame, demand: DataFrame) -> int:
+    """So many buckets that one task can sort each, however large the raw tables are."""
+    return max(tasks_for(offers, demand), BUCKETS)
+
+
 def stored_market(spark: SparkSession, output: str, buckets: int = BUCKETS) -> Market:
     return Market(spark, f"{output}/market", buckets)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partdemand.jobs import ingest
-from partdemand.jobs.market_tables import Market
+from partdemand.jobs.market_tables import Market, buckets_for
 from partdemand.operators import demand, rating_quality, revisions, scoring
 from partdemand.operators.offers import current_offers
 from partdemand.plans.defaults import AS_OF
@@ -39,9 +39,10 @@ def merge_demand_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def demand_for_stocked_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily history of the parts that brokers stock now."""
-    market = Market(spark, scratch_folder(spark, "market"))
-    market.store_offers(Tables(spark, data_dir).read("offers"))
-    market.store_demand(_charts(spark, data_dir))
+    offers, charts = Tables(spark, data_dir).read("offers"), _charts(spark, data_dir)
+    market = Market(spark, scratch_folder(spark, "market"), buckets_for(offers, charts))
+    market.store_offers(offers)
+    market.store_demand(charts)
     return market.stocked_demand()
 
 
