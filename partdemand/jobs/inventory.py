@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partdemand.jobs.market_tables import BUCKETS, stored_market
+from partdemand.jobs.market_tables import stored_market
 from partdemand.operators import inventory, scoring
 from partdemand.sources.inventory_csv import InventoryCsv
 from partdemand.sources.scratch import materialize
@@ -33,7 +33,7 @@ def rate_inventory(
 
 
 def rate_stored_market(
-    parts: DataFrame, as_of: date, output: str, buckets: int = BUCKETS
+    parts: DataFrame, as_of: date, output: str, buckets: int | None = None
 ) -> DataFrame:
     """Rate the parts from the tables of `store_market`, write their offers and return them."""
     market = stored_market(parts.sparkSession, output, buckets)

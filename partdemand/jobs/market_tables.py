@@ -16,6 +16,7 @@ from partdemand.operators.offers import OFFER_COLUMNS, current_offers
 from partdemand.operators.sizing import spread, tasks_for
 from partdemand.sources import schemas
 from partdemand.sources.bucket_tables import BucketTable
+from partdemand.sources.store import Store
 from partdemand.sources.tables import Tables
 
 BUCKETS = 8
@@ -76,18 +77,31 @@ def buckets_for(offers: DataFrame, demand: DataFrame) -> int:
     return max(tasks_for(offers, demand), BUCKETS)
 
 
-def stored_market(spark: SparkSession, output: str, buckets: int = BUCKETS) -> Market:
+def stored_market(spark: SparkSession, output: str, buckets: int | None = None) -> Market:
+    """The market under `output`, by default in the buckets that it was last stored with."""
+    if buckets is None:
+        (buckets,) = _layout(spark, output).read().first() or (BUCKETS,)
     return Market(spark, f"{output}/market", buckets)
 
 
 def store_market(
-    tables: Tables, as_of: date, output: str, months: int = 12, buckets: int = BUCKETS
+    tables: Tables, as_of: date, output: str, months: int = 12, buckets: int | None = None
 ) -> DataFrame:
-    """Write new versions of the bucketed offers, demand and scores, and return the scores."""
-    market = stored_market(tables.spark, output, buckets)
-    market.store_offers(tables.read("offers"))
-    market.store_demand(tables.read("demand"))
-    return market.store_scores(as_of, months)
+    """Write new versions of the bucketed offers, demand and scores, and return the scores.
+
+    Unless it is given, the number of buckets follows the size of the input.
+    """
+    spark, offers, demand = tables.spark, tables.read("offers"), tables.read("demand")
+    market = stored_market(spark, output, buckets or buckets_for(offers, demand))
+    market.store_offers(offers)
+    market.store_demand(demand)
+    scores = market.store_scores(as_of, months)
+    _layout(spark, output).replace(spark.range(1).select(F.lit(market.buckets).alias("buckets")))
+    return scores
+
+
+def _layout(spark: SparkSession, output: str) -> Store:
+    return Store(spark, f"{output}/market/layout", "buckets int")
 
 
 def _stored(table: BucketTable) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from partdemand.operators import sizing
-from partdemand.plans import demand
+from partdemand.plans import demand, inventory
 from tests.support import NOON, assert_same_rows, days_ago, make_tables, recorded_plans
 
 PARTS = [f"p{number}" for number in range(400)]
@@ -34,3 +34,9 @@ def test_no_task_sorts_a_fixed_share_of_the_stocked_demand(spark, tables):
     (write,) = [plan for plan in plans if "/demand.parquet" in plan and "WriteFiles" in plan]
     assert ", Partial" not in write
     assert_same_rows(found, POINTS)
+
+
+def test_ratings_are_read_from_the_buckets_that_were_chosen_for_them(spark, tables):
+    found = inventory.attach_rating(spark, tables.root)
+    assert fullest_bucket(found) < len(PARTS) / 10
+    assert_same_rows(found.select("part_id", "rating"), [(part, 3.0) for part in PARTS])
