@@ -1,10 +1,10 @@
 """How later charts correct the counts that earlier ones showed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.operators import scoring
-from partdemand.operators.joins import lookup
+from partdemand.operators.sizing import spread
 
 _DAY = ["part_id", "search_date"]
 _TOTALS = ("raised_points", "lowered_points", "shown_searches", "final_searches")
@@ -17,15 +17,18 @@ def measure_chart_revisions(demand: DataFrame) -> DataFrame:
     ages means that the newest counts, which weigh most in the rating, are still too low when they
     are first shown. A total that is too large for a bigint is null.
     """
-    points = (
-        demand.where(scoring.IS_POINT)
-        .groupBy(*_DAY, "captured_at")
-        .agg(F.max("searches").alias("shown"))
+    # With the hash in front, the sort seldom has to compare part numbers.
+    day = Window.partitionBy("day_hash", *_DAY).orderBy(F.desc("captured_at"), F.desc("shown"))
+    newest_first = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = spread(demand, _DAY).where(scoring.IS_POINT).withColumnRenamed("searches", "shown")
+    compared = rows.withColumn("day_hash", F.xxhash64(*_DAY)).select(
+        "*",
+        F.first("shown").over(newest_first).alias("searches"),
+        F.lag("captured_at").over(day).alias("later_at"),
     )
-    finals = scoring.daily_series(demand).selectExpr(*_DAY, "searches", "captured_at AS final_at")
     return (
-        lookup(points, finals, _DAY)
-        .where("captured_at < final_at")
+        # This leaves the highest count of each chart but the day's latest.
+        compared.where("captured_at < later_at")
         .groupBy(F.expr("datediff(date(captured_at), search_date) AS age_days"), "part_id")
         .agg(
             F.expr("count(*) AS points"),

@@ -147,3 +147,9 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark):
     with settings(spark, NO_BROADCASTS | small_scale):
         assert summary.collect()[0][:2] == (300_000, 100_000)
     assert "skew=true" in executed_plan(summary)
+
+
+def test_chart_revisions_read_and_shuffle_the_points_once(spark, data_dir):
+    plan = executed_plan(demand.measure_chart_revisions(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert len(re.findall(r"Exchange .*search_date", plan)) == 1
