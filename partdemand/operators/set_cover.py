@@ -2,9 +2,10 @@
 
 import heapq
 import math
-from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,34 +61,51 @@ def _chain_winners(blocked: DataFrame) -> DataFrame:
     Rivals outside count with their present gains, which can only fall, so every choice is safe.
     """
 
+    def numbered(*columns: pa.ChunkedArray) -> np.ndarray:
+        values = pa.concat_arrays([column.combine_chunks() for column in columns])
+        return pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64)
+
     def choose(block: pa.Table) -> pa.Table:
-        items, rivals = defaultdict(set), {}
-        for row in block.to_pylist():
-            items[row["owner"]].add(row["item"])
-            outside = (best for best in row["leaders"] if best["block"] != row["block"])
-            rivals[row["item"]] = min(((b["loss"], b["owner"]) for b in outside), default=(0,))
-        queue = sorted((-len(own), owner) for owner, own in items.items())
-        taken, covered = [], set()
+        # A place in the greedy order is one integer: the loss, and below it the owner's number.
+        owners, outsiders = np.split(numbered(block["owner"], block["rival"]), 2)
+        items = numbered(block["item"])
+        rivals, covered = np.zeros(len(block) + 1, np.int64), np.zeros(len(block) + 1, bool)
+        rivals[items] = block["rival_loss"].to_numpy() << 32 | outsiders
+        order, sizes = np.argsort(owners), np.bincount(owners)
+        items, starts = items[order], np.cumsum(sizes) - sizes
+        present = np.flatnonzero(sizes)
+        queue, taken = np.sort(-sizes[present] << 32 | present).tolist(), []
         while queue:
-            loss, owner = place = heapq.heappop(queue)
-            own = items[owner] = items[owner] - covered
+            place = heapq.heappop(queue)
+            loss, owner = divmod(place, 1 << 32)
+            own = items[starts[owner] : starts[owner] + sizes[owner]]
+            own = own[~covered[own]]
+            if not len(own):
+                continue
             if len(own) < -loss:
-                heapq.heappush(queue, (-len(own), owner))
-            elif own and all(place < rivals[item] for item in own):
+                heapq.heappush(queue, -len(own) << 32 | owner)
+            elif place < rivals[own].min():
                 taken.append(owner)
-                covered |= own
+                covered[own] = True
             else:
                 # It has to wait, and so has everyone behind it who wants one of its items.
-                rivals.update(dict.fromkeys(own, place))
-        return pa.table({"owner": pa.array(taken, block["owner"].type)})
+                rivals[own] = place
+        return block.select(["owner"]).take(order[starts[taken]])
 
     by_block = blocked.groupBy("item", "block").agg(F.min(F.struct("loss", "owner")).alias("best"))
     leaders = (
         top_per_key(by_block, ["item"], ["best"], 2)
         .groupBy("item")
-        .agg(F.collect_list(F.struct("block", "best.*")).alias("leaders"))
+        .agg(F.collect_list(F.struct("block", "best")).alias("leaders"))
+    )
+    outside = "transform(filter(leaders, b -> NOT b.block <=> block), b -> b.best)"
+    rows = (
+        lookup(blocked.where("block IS NOT NULL"), leaders, "item")
+        .withColumn("best", F.array_min(F.expr(outside)))
+        .selectExpr(
+            "block", "owner", "item", "best.owner AS rival", "coalesce(best.loss, 0) AS rival_loss"
+        )
     )
-    rows = lookup(blocked.where("block IS NOT NULL"), leaders, "item")
     return rows.groupBy("block").applyInArrow(choose, blocked.select("owner").schema)
 
 

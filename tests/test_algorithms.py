@@ -1,11 +1,13 @@
 """The general-purpose operators, against brute force."""
 
 import random
+import tracemalloc
 from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from partdemand.models.neighbours import nearest_profiles
@@ -167,3 +169,20 @@ def test_neighbours_among_noise_and_a_crowd_of_equal_profiles(spark, parts):
     rows = [(str(number), profile) for number, profile in enumerate(profiles.tolist())]
     table = frame(spark, "part_id string, profile array<bigint>", rows)
     assert_good_neighbours(nearest_profiles(table, count=5, block_size=128, seed=1), dict(rows))
+
+
+def test_a_block_of_a_cover_takes_few_bytes_for_each_row(spark, monkeypatch):
+    monkeypatch.setattr(
+        GroupedData, "applyInArrow", lambda groups, choose, _: (choose, groups._df.toArrow())
+    )
+    blocked = spark.range(20_000).selectExpr(
+        "string(id DIV 10) AS owner", "string(id) AS item", "-10L AS loss", "0 AS block"
+    )
+    choose, block = set_cover._chain_winners(blocked)
+    tracemalloc.start()
+    try:
+        winners = choose(block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(winners) == 2000 and peak < 150 * len(block)
