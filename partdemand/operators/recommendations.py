@@ -6,6 +6,8 @@ counted by group. A broker whom that leaves short, such as a small one among lar
 hottest parts of everyone who stocks one of its own.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,14 +58,19 @@ def recommend_parts(offers: DataFrame, ratings: DataFrame, count: int = 5) -> Da
     # copied to all of them. The hot parts are handed out from the top instead, in growing portions,
     # and only to the groups that still have a broker with places left.
     sharers = materialize(_part_groups(links), "part-groups")
+    waiting, settled = sharers, []
     for tiers in _portions(hot_links):
-        portion = hot_links.where(_rating_tier().between(min(tiers), max(tiers)))
         served = ranked.where(F.col("place") == count).select("company")
-        has_all = portion.groupBy("company").count().where(F.col("count") == sum(tiers.values()))
-        short = lookup(sharers, served.union(has_all.drop("count")), "company", "left_anti")
-        distant = short.join(_shelves(_others_in_groups(short, sharers), portion), "group_id")
-        proposals = ranked.unionByName(distant, allowMissingColumns=True)
+        waiting = materialize(lookup(waiting, served, "company", "left_anti"), "waiting")
+        if waiting.isEmpty():
+            break
+        settled.append(ranked.join(served, "company", "left_semi"))
+        portion = hot_links.where(_rating_tier().between(min(tiers), max(tiers)))
+        distant = _distant(waiting, sharers, portion, sum(tiers.values()), count)
+        unsettled = ranked.join(served, "company", "left_anti")
+        proposals = unsettled.unionByName(distant, allowMissingColumns=True)
         ranked = materialize(_best(proposals, portion, count), "advice")
+    ranked = reduce(lambda rows, more: rows.unionByName(more), settled, ranked)
     basis = F.expr("if(is_close, 'similar_list', 'shared_part')")
     return ranked.withColumn("basis", basis).drop("is_close")
 
@@ -82,9 +89,33 @@ def _portions(hot_links: DataFrame) -> list[dict[int, int]]:
     return list(portions.values())
 
 
+def _distant(
+    waiting: DataFrame, members: DataFrame, portion: DataFrame, n_parts: int, count: int
+) -> DataFrame:
+    """The parts of a portion that can be among a waiting broker's best, from each of its groups.
+
+    At worst a group's hottest parts are the broker's own, so it reads to the `depth` of these and
+    `count` more. A part within that depth of a group is so in the stock of each of its holders too.
+    """
+
+    def rank_in(key: str) -> Column:
+        return F.row_number().over(Window.partitionBy(key).orderBy(F.desc("rating"), "part_id"))
+
+    own = portion.groupBy("company").agg(F.count("*").alias("own"))
+    readers = lookup(waiting, own, "company", "left").fillna(0, "own").where(F.col("own") < n_parts)
+    readers = readers.withColumn("depth", F.col("own") + count).drop("own")
+    is_read = F.expr("rank <= depth")
+    stock = portion.withColumn("rank", rank_in("company"))
+    shelves = _shelves(_others_in_groups(readers, members), stock, is_read)
+    proposals = readers.join(shelves.withColumn("rank", rank_in("group_id")), "group_id")
+    return proposals.where(is_read).drop("rank", "depth")
+
+
 def _others_in_groups(readers: DataFrame, members: DataFrame) -> DataFrame:
     """The members of the readers' groups, except where one would only hear from itself."""
-    groups = readers.groupBy("group_id").agg(F.expr("if(count(*) = 1, min(company), NULL) AS sole"))
+    groups = readers.groupBy("group_id").agg(
+        F.expr("if(count(*) = 1, min(company), NULL) AS sole"), F.max("depth").alias("depth")
+    )
     return lookup(members, groups, "group_id").where("NOT company <=> sole").drop("sole")
 
 
@@ -109,10 +140,11 @@ def _part_groups(links: DataFrame) -> DataFrame:
     return lookup(links, groups.where("group_size > 1"), "part_id").drop("part_id").distinct()
 
 
-def _shelves(members: DataFrame, hot_links: DataFrame) -> DataFrame:
+def _shelves(members: DataFrame, hot_links: DataFrame, wanted: Column | str = "true") -> DataFrame:
     """Each group's parts, with the number of its members that stock them, `peers`."""
     return (
         lookup(hot_links, members, "company")
+        .where(wanted)
         .groupBy("group_id", "part_id", "rating")
         .agg(F.count("*").alias("peers"))
     )

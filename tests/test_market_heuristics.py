@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from partdemand.operators import recommendations
 from partdemand.operators.aliases import resolve_manufacturer_aliases
 from partdemand.operators.brokers import stock_lists
 from partdemand.operators.offers import clean_offers, current_offers
@@ -175,3 +176,24 @@ def test_a_broker_that_stocks_the_hottest_parts_hears_of_the_next(spark):
         found.select("company", "part_id", "place", "peers", "basis"),
         [("Small", parts[-25 - place], place, 1, "shared_part") for place in range(1, 6)],
     )
+
+
+def test_small_brokers_are_offered_no_more_parts_than_they_can_use(spark, monkeypatch):
+    sizes, best = [], recommendations._best
+
+    def counted(proposals, *others):
+        sizes.append(proposals.where("company <> 'Large'").count())
+        return best(proposals, *others)
+
+    monkeypatch.setattr(recommendations, "_best", counted)
+    parts = [f"p{number:03}" for number in range(200)]
+    small = [(f"Small {part}", part) for part in parts[:100]]
+    found = recommend_parts(
+        frame(spark, "company string, part_id string", small + [("Large", p) for p in parts]),
+        frame(spark, "part_id string, rating double", [(p, 2.0 + n) for n, p in enumerate(parts)]),
+    )
+    assert_same_rows(
+        found.select("company", "part_id", "place"),
+        [(company, parts[-place], place) for company, _ in small for place in range(1, 6)],
+    )
+    assert sum(sizes) < 8 * len(small)
