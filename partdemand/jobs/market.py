@@ -1,5 +1,7 @@
 """Adding a capture run of the marketplace to the stored `offers` and `demand` tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from partdemand.extraction.charts import chart_points
 from partdemand.extraction.offers import offer_rows
 from partdemand.extraction.reader import read_html
 from partdemand.functions.text import is_filled
+from partdemand.operators.joins import prefilter
 from partdemand.operators.offers import VISIT, current_offers, stock_totals
 from partdemand.operators.ordering import last_per_key
 from partdemand.operators.scoring import ratings_of
@@ -30,14 +33,24 @@ def append_market_run(tables: Tables, as_of: date, output: str, months: int = 12
     page = F.col("document")
     rows = F.transform(offer_rows(page), lambda row, at: row.withField("row_no", at + 1))
     points = F.filter(chart_points("html"), lambda point: F.isnotnull(point["search_date"]))
-    visits = _last_pages(read_html(tables.pages("offers"), records=rows))
-    charts = _last_pages(tables.pages("chart").withColumn("records", points))
-    offers, new_visits = _append(tables, "offers", visits, output)
-    demand, new_charts = _append(tables, "demand", charts, output)
+    parsed = {
+        "offers": read_html(tables.pages("offers"), records=rows),
+        "demand": tables.pages("chart").withColumn("records", points),
+    }
+
+    def load(name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        taken = _last_pages(parsed[name])
+        return taken, *_append(tables, name, taken, output)
+
+    # Pages of one kind crowd in some of the files, so either load alone would leave cores idle.
+    with ThreadPoolExecutor(len(parsed)) as pool:
+        loads = [pool.submit(copy_context().run, load, name) for name in parsed]
+    (visits, offers, new_visits), (charts, demand, new_charts) = (one.result() for one in loads)
     pages = visits.drop("records").union(charts.drop("records"))
     publish(pages.where("NOT has_rows").drop("has_rows"), f"{output}/empty_pages")
 
-    parts = pages.select("part_id").distinct()
+    parts = materialize(pages.select("part_id").distinct(), "captured-parts")
+    (offers,) = prefilter([offers], parts, "part_id")
     summary = parts
     for facts in (
         new_visits.toDF("part_id", "visits_added", "offer_rows_added"),

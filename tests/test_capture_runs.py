@@ -1,8 +1,10 @@
 """Successive capture runs of another host become the tables that the reports read."""
 
 from datetime import datetime
+from threading import Barrier
 
 from partdemand.cli import main
+from partdemand.jobs import market
 from partdemand.jobs.catalog import listing_report
 from partdemand.jobs.market import append_market_run
 from partdemand.operators.catalog import load_changes
@@ -90,3 +92,24 @@ def test_a_stopped_market_run_is_finished_and_a_failed_page_empties_nothing(spar
     assert rows_of(latest_version(spark, tmp_path / "empty_pages")) == [
         ("offers", "failed", NOON, 2)
     ]
+
+
+def test_offers_and_charts_are_loaded_at_the_same_time(spark, tmp_path, monkeypatch):
+    both_began, last_pages = Barrier(2, timeout=60), market._last_pages
+
+    def together(parsed):
+        both_began.wait()
+        return last_pages(parsed)
+
+    monkeypatch.setattr(market, "_last_pages", together)
+    tables = make_tables(
+        spark,
+        tmp_path,
+        offers=[("not captured", 4, "8", "M", "B", "X", NOON)],
+        snapshots=[
+            site.snapshot("offers", "a", site.offers_page(site.offer_row("5", "M", "B", "X"))),
+            site.snapshot("chart", "a", site.chart_page(site.chart_record(TODAY, 62))),
+        ],
+    )
+    found = append_market_run(tables, TODAY, str(tmp_path))
+    assert rows_of(found) == [("a", 1, 1, 4, 1, NOON, 1, 5, 62)]
