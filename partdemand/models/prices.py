@@ -41,8 +41,9 @@ def estimate_prices(catalog_rows: DataFrame, folds: int = 4) -> DataFrame:
     distinct_words = words.agg(F.approx_count_distinct("word")).first()[0]
     weights = min(max(_WEIGHTS_PER_WORD * distinct_words, 1), _MAX_WEIGHTS)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=weights, binary=True)
-    hashed = materialize(hashing.transform(products).drop("words"), "hashed-words")
-    products, used_weights = _without_unused_features(hashed)
+    products = materialize(hashing.transform(products).drop("words"), "hashed-words")
+    if weights * folds > _WEIGHTS_AT_ONCE:
+        products, weights = _without_unused_features(products)
 
     def estimate_fold(fold: int) -> DataFrame:
         held_out = products.where(F.col("fold") == fold)
@@ -53,7 +54,7 @@ def estimate_prices(catalog_rows: DataFrame, folds: int = 4) -> DataFrame:
         estimate = f"exp(least(greatest(prediction, -{_MAX_LOG_PRICE}), {_MAX_LOG_PRICE}))"
         return model.transform(held_out).selectExpr(*PRODUCT, "price", f"{estimate} AS estimate")
 
-    with ThreadPoolExecutor(min(max(_WEIGHTS_AT_ONCE // used_weights, 1), folds)) as pool:
+    with ThreadPoolExecutor(min(max(_WEIGHTS_AT_ONCE // weights, 1), folds)) as pool:
         return reduce(lambda done, fold: done.union(fold), pool.map(estimate_fold, range(folds)))
 
 
@@ -71,7 +72,8 @@ def held_out_error(estimates: DataFrame) -> DataFrame:
 def _without_unused_features(hashed: DataFrame) -> tuple[DataFrame, int]:
     """Renumber the sparse `features` so that only those that occur are left, and count these.
 
-    A weight that no word is hashed to stays zero, so leaving it out changes no estimate.
+    A weight that no word is hashed to stays zero, so the regression is the same without it.
+    Only the rounding differs, which can move an estimate a little.
     """
     slots = hashed.select(F.explode(F.unwrap_udt("features")["indices"]).alias("slot")).distinct()
     used = np.sort(slots.toArrow()["slot"].to_numpy())

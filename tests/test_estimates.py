@@ -212,6 +212,7 @@ def test_the_price_model_has_no_more_weights_than_there_are_words(spark, monkeyp
         return model
 
     monkeypatch.setattr(prices.LinearRegression, "fit", measured)
+    monkeypatch.setattr(prices, "_WEIGHTS_AT_ONCE", 100)
     rows = [("u", str(n), "", "", f"IC W{n % 3}", str(10 ** (n % 3))) for n in range(60)]
     table = prices.estimate_prices(frame(spark, "catalog_rows", rows)).toPandas()
     # IC, W0 to W2, the supplier and the status.
