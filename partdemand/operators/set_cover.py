@@ -25,7 +25,27 @@ def greedy_cover(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     so each pass takes all such owners, and within blocks of about `block_rows` rows also those that
     this frees in turn. The choice is exactly the greedy one, whatever the blocks. Owners that turn
     out to be spare are then dropped.
+
+    The choice is made on numbers in place of names, so a block takes the same few bytes for each
+    row however long the names are.
     """
+    owners, items = _numbers(members, "owner"), _numbers(members, "item")
+    numbered = lookup(lookup(members, owners, "owner").drop("owner"), items, "item")
+    chosen = _greedy_owners(numbered.selectExpr("owner_no AS owner", "item_no AS item"), block_rows)
+    named = owners.join(chosen.toDF("owner_no"), "owner_no", "left_semi").select("owner")
+    cover = _without_spares(lookup(members, named, "owner"))
+    discard(owners, items)
+    return cover
+
+
+def _numbers(members: DataFrame, column: str) -> DataFrame:
+    """Each value of the column with a number, `<column>_no`, that sorts as the value does."""
+    values = members.select(column).distinct().sort(column)
+    return materialize(values.withColumn(f"{column}_no", F.monotonically_increasing_id()), column)
+
+
+def _greedy_owners(members: DataFrame, block_rows: int) -> DataFrame:
+    """The owners that the greedy rule takes, some of them twice."""
     chosen, uncovered, passes = members.select("owner").limit(0), materialize(members, "cover"), 0
     while n_rows := uncovered.count():
         gains = uncovered.groupBy("owner").agg((-F.count("*")).alias("loss"))
@@ -39,7 +59,7 @@ def greedy_cover(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         chosen, passes = chosen.union(winners), passes + 1
         if passes % _UNIONS_PER_PLAN == 0:
             chosen = materialize(chosen, "chosen")
-    return _without_spares(lookup(members, chosen.distinct(), "owner"))
+    return chosen
 
 
 def _in_blocks(members: DataFrame, gains: DataFrame, n_rows: int, block_rows: int) -> DataFrame:

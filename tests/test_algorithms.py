@@ -186,3 +186,30 @@ def test_a_block_of_a_cover_takes_few_bytes_for_each_row(spark, monkeypatch):
     finally:
         tracemalloc.stop()
     assert len(winners) == 2000 and peak < 150 * len(block)
+
+
+def test_long_names_do_not_enlarge_the_blocks_of_a_cover(spark, monkeypatch):
+    sent, apply_in_arrow = [], GroupedData.applyInArrow
+
+    def recorded(groups, choose, schema):
+        sent.append(groups._df.toArrow())
+        return apply_in_arrow(groups, choose, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recorded)
+    large, common = "o" * 2000, "i" * 2000
+    rows = [(large, str(item)) for item in range(60)]
+    rows += [(str(owner), item) for owner in range(60) for item in (str(owner), common)]
+    cover = greedy_cover(frame(spark, "owner string, item string", rows), block_rows=60)
+    assert_same_rows(cover.select("owner", "item"), [*rows[1:60], ("0", "0"), ("0", common)])
+    assert max(blocks.nbytes / len(blocks) for blocks in sent) < 40
+
+
+def test_ties_in_a_cover_go_to_the_smallest_name_across_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(0)
+    names = rng.sample([f"{letter}{number}" for letter in "aZé商😀" for number in range(20)], 100)
+    rows = [(name, place // 2) for place, name in enumerate(names)]
+    cover = greedy_cover(frame(session, "owner string, item int", rows))
+    expected = [(min(names[2 * item : 2 * item + 2]), item) for item in range(50)]
+    assert_same_rows(cover.select("owner", "item"), expected)
