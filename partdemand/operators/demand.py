demand_spikes: shuffle once by part, and only parts that can spike

Symptom: demand_spikes shuffled 338 MB to read 11 MB of charts (14.7 million points).
Evidence: Every point was shuffled by part and day (113 MB) and again by part (225 MB), the second time with six derived columns, three of them wide decimals. Parts that never reach the minimum count went along.
Fix: A count by part now drops those quiet parts at the scan, and only parts with over two points a day or over 10,000 in all, hot ones among them, are thinned by day first. One narrow shuffle by part and one sort then serve both the daily series and the baselines. The two Bloom filters are capped at 32 MB of bits each, and tasks follow the number of rows.
Effect: at 1 GB of input CPU 1050 -> 609 s, shuffle 4.84 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.32 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 738 -> 235 MB; at 6 GB of input CPU 5154 -> 2465 s, shuffle 32.77 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.93 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 1023 -> 640 s, shuffle 4.22 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.48 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 738 -> 235 MB.

@@ -1,5 +1,6 @@
 """Views of the daily search history: windows, distributions, spikes, spells and gaps."""
 
+import math
 from datetime import date
 from decimal import Decimal
 from itertools import combinations_with_replacement
@@ -8,10 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partdemand.operators import scoring
-from partdemand.operators.joins import lookup
+from partdemand.operators.joins import lookup, split
+from partdemand.operators.sizing import ROWS_PER_TASK, spread
+from partdemand.sources.scratch import materialize
 
 # Counts are split at this base, so that the products of their halves fit in a decimal.
 _HALF = 10**9
+# A part with more points than this is thinned before it meets in one task, whatever its dates.
+_MAX_RAW_POINTS = ROWS_PER_TASK // 100
 
 
 def demand_history(demand: DataFrame, as_of: date, months: int = 12) -> DataFrame:
@@ -103,6 +108,30 @@ def hot_spells(demand: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _series_by_part(demand: DataFrame, min_peak: int) -> DataFrame:
+    """The daily series of at least the parts that ever reach `min_peak`, dealt out by part.
+
+    Most parts are shuffled once. One with over two points a day gains from a shuffle by day before
+    that, which thins it on the map side and keeps a much charted part from crowding a task.
+    """
+    points = demand.where(scoring.IS_POINT)
+    parts = materialize(
+        points.groupBy("part_id").agg(
+            F.count("*").alias("points"),
+            F.expr("bigint(unix_date(max(search_date))) - unix_date(min(search_date)) + 1 AS days"),
+            F.max("searches").alias("peak"),
+        ),
+        "charted-parts",
+    )
+    searched = parts.where(F.col("peak") >= min_peak)
+    recharted = parts.where(f"points > least(2 * days, {_MAX_RAW_POINTS})")
+    wanted, _ = split(points, searched, "part_id")
+    overlapping, others = split(wanted, recharted, "part_id")
+    thinned = scoring.daily_series(overlapping).unionByName(others)
+    tasks = math.ceil((searched.agg(F.sum("points")).first()[0] or 0) / ROWS_PER_TASK)
+    return scoring.daily_series(spread(thinned, ["part_id"], tasks))
+
+
 def demand_spikes(
     demand: DataFrame,
     baseline_days: int = 28,
@@ -116,12 +145,14 @@ def demand_spikes(
     let through by a square root. A baseline is the difference of two running sums. Squares of
     64-bit counts overflow even a decimal, so each count is taken as a high and a low half.
     """
-    by_day = Window.partitionBy("part_id").orderBy("day_no")
-    before = by_day.rangeBetween(Window.unboundedPreceding, -1)
-    before_baseline = by_day.rangeBetween(Window.unboundedPreceding, -baseline_days - 1)
 
-    def over_baseline(total: Column) -> Column:
-        return total.over(before) - F.coalesce(total.over(before_baseline), F.lit(0))
+    def until(total: str, days_before: int) -> Column:
+        # Only SQL takes a range over dates, and in that order the series needs no second sort.
+        days = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days_before} PRECEDING"
+        return F.expr(f"{total} OVER (PARTITION BY part_id ORDER BY search_date {days})")
+
+    def over_baseline(total: str) -> Column:
+        return until(total, 1) - F.coalesce(until(total, baseline_days + 1), F.lit(0))
 
     def exact(name: str) -> Column:
         return F.col(name).cast("decimal(18, 0)")
@@ -131,21 +162,21 @@ def demand_spikes(
 
     def margin(a: str, b: str) -> Column:
         """What two halves add to the squared excess less the squared limit, both times n * n."""
-        spread = F.col("n") * F.col(f"sum_{a}_{b}") - exact(f"sum_{a}") * exact(f"sum_{b}")
-        return excess(a) * excess(b) - deviations**2 * spread
+        scatter = F.col("n") * F.col(f"sum_{a}_{b}") - exact(f"sum_{a}") * exact(f"sum_{b}")
+        return excess(a) * excess(b) - deviations**2 * scatter
 
     halves = {"high": F.expr(f"searches DIV {_HALF}"), "low": F.col("searches") % _HALF}
-    sums = {"n": F.count("*"), "sum_high": F.sum("high"), "sum_low": F.sum("low")}
+    sums = {"n": "count(*)", "sum_high": "sum(high)", "sum_low": "sum(low)"}
     for a, b in combinations_with_replacement(halves, 2):
-        sums[f"sum_{a}_{b}"] = F.sum(exact(a) * exact(b))
+        sums[f"sum_{a}_{b}"] = f"sum(CAST({a} AS decimal(18, 0)) * CAST({b} AS decimal(18, 0)))"
     # Beyond this bound the lowest term cannot change the sign, and within it nothing overflows.
     bound = F.lit(Decimal(10**28))
     leading = margin("high", "high") * _HALF + 2 * margin("high", "low")
     is_beyond = F.greatest(-bound, F.least(leading, bound)) * _HALF + margin("low", "low") > 0
     total = exact("sum_high") * _HALF + F.col("sum_low")
     return (
-        scoring.daily_series(demand)
-        .withColumns({"day_no": F.unix_date("search_date"), **halves})
+        _series_by_part(demand, min_searches)
+        .withColumns(halves)
         .withColumns({name: over_baseline(own) for name, own in sums.items()})
         .where(f"searches >= {min_searches} AND n >= {min_baseline_points}")
         .where((excess("high") * _HALF + excess("low") > 0) & is_beyond)

@@ -62,6 +62,20 @@ def prefilter(
     return [table.join(F.broadcast(summary), may_be_wanted, "left_semi") for table in tables]
 
 
+def split(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and the rest, which surely have none.
+
+    The keys are counted now. Only a Bloom filter of bounded size is broadcast, and no row is
+    shuffled. If the session has broadcasts turned off, the rest is empty.
+    """
+    if keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows, rows.limit(0)
+    blocks = min(keys.count() // _KEYS_PER_BLOCK + 1, MAX_BLOOM_BLOCKS)
+    summary, may_have_key = _bloom_filter(keys, F.xxhash64(on), blocks)
+    summary = F.broadcast(summary)
+    return rows.join(summary, may_have_key, "semi"), rows.join(summary, may_have_key, "anti")
+
+
 def _bloom_filter(keys: DataFrame, key_hash: Column, blocks: int) -> tuple[DataFrame, Column]:
     """A split-block Bloom filter as a table of its blocks, and the join condition that probes it.
 
